@@ -1,0 +1,129 @@
+"""Avro's binary encoding of single values, for clusters without the spark-avro package.
+
+A schema is parsed Avro JSON with its named types written out. A union of null and one type is an optional value; a
+union of records is a dict with one entry per record name, of which one is set.
+"""
+
+from __future__ import annotations
+
+import struct
+from io import BytesIO
+from typing import Any
+
+Schema = str | dict | list
+
+_FIXED_WIDTH = {"float": "<f", "double": "<d", "boolean": "?"}
+
+
+def kind_of(schema: Schema) -> str:
+    """The name of a schema's type, or `union`."""
+    return "union" if isinstance(schema, list) else schema if isinstance(schema, str) else schema["type"]
+
+
+def branches_of(union: list) -> list:
+    """The branches of a union other than null."""
+    return [branch for branch in union if branch != "null"]
+
+
+def encode(value: Any, schema: Schema) -> bytes:
+    """The encoding of a value that fits its schema."""
+    kind = kind_of(schema)
+    if kind in ("string", "bytes"):
+        data = value.encode() if kind == "string" else value
+        return _varint(len(data)) + data
+    if kind in _FIXED_WIDTH:
+        return struct.pack(_FIXED_WIDTH[kind], value)
+    if kind in ("int", "long"):
+        return _varint(value)
+    if kind == "enum":
+        return _varint(schema["symbols"].index(value))
+    if kind == "record":
+        return b"".join([encode(value[field["name"]], field["type"]) for field in schema["fields"]])
+    if kind == "union":
+        if value is None:
+            return _varint(schema.index("null"))
+        branch, *others = branches_of(schema)
+        if others:
+            branch = next(record for record in (branch, *others) if value[record["name"]] is not None)
+            value = value[branch["name"]]
+        return _varint(schema.index(branch)) + encode(value, branch)
+    if kind == "array":
+        items = [encode(item, schema["items"]) for item in value]
+    else:
+        items = [encode(key, "string") + encode(item, schema["values"]) for key, item in value]
+    return (_varint(len(items)) + b"".join(items) if items else b"") + b"\x00"
+
+
+def decode(data: bytes, schema: Schema) -> Any:
+    """The value that `data` encodes, or None unless it is exactly one value of the schema."""
+    stream = BytesIO(data)
+    try:
+        value = _read(stream, schema)
+    except (ValueError, OverflowError):
+        return None
+    return None if stream.read(1) else value
+
+
+def _read(stream: BytesIO, schema: Schema) -> Any:
+    kind = kind_of(schema)
+    if kind in ("string", "bytes"):
+        data = _take(stream, _read_varint(stream))
+        return data.decode() if kind == "string" else data
+    if kind in _FIXED_WIDTH:
+        return struct.unpack(_FIXED_WIDTH[kind], _take(stream, struct.calcsize(_FIXED_WIDTH[kind])))[0]
+    if kind in ("int", "long"):
+        return _read_varint(stream, 32 if kind == "int" else 64)
+    if kind == "enum":
+        return _choose(stream, schema["symbols"])
+    if kind == "record":
+        return {field["name"]: _read(stream, field["type"]) for field in schema["fields"]}
+    if kind == "union":
+        branch = _choose(stream, schema)
+        if branch == "null":
+            return None
+        value = _read(stream, branch)
+        return value if len(branches_of(schema)) == 1 else {branch["name"]: value}
+    items = []
+    while count := _read_varint(stream):
+        # A negative count announces the block's size in bytes.
+        if count < 0:
+            _read_varint(stream)
+        for _ in range(abs(count)):
+            if kind == "array":
+                items.append(_read(stream, schema["items"]))
+            else:
+                items.append((_read(stream, "string"), _read(stream, schema["values"])))
+    return items
+
+
+def _varint(number: int) -> bytes:
+    rest, data = (number << 1) ^ (number >> 63), bytearray()
+    while rest > 0x7F:
+        data.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    data.append(rest)
+    return bytes(data)
+
+
+def _read_varint(stream: BytesIO, bits: int = 64) -> int:
+    zigzag = 0
+    for shift in range(0, bits, 7):
+        byte = _take(stream, 1)[0]
+        zigzag |= (byte & 0x7F) << shift
+        if byte < 0x80 and zigzag >> bits == 0:
+            return (zigzag >> 1) ^ -(zigzag & 1)
+    raise ValueError("integer out of range")
+
+
+def _choose(stream: BytesIO, options: list) -> Any:
+    index = _read_varint(stream)
+    if not 0 <= index < len(options):
+        raise ValueError("no such symbol or branch")
+    return options[index]
+
+
+def _take(stream: BytesIO, size: int) -> bytes:
+    data = stream.read(max(size, 0))
+    if len(data) != size:
+        raise ValueError("message cut off")
+    return data
