@@ -52,11 +52,11 @@ def schema_fault(record: str, schema: Schema) -> Column:
 
 
 def to_avro_bytes(record: Expression, schema: Schema) -> Column:
-    """Encode a struct column that has no `schema_fault`. Null stays null."""
+    """Encode a column of the schema's `spark_type` that has no `schema_fault`. Null stays null."""
 
     @F.arrow_udf(T.BinaryType())
     def encode_batch(records: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else encode(row, schema) for row in records.to_pylist()], pa.binary())
+        return encode(records, schema)
 
     return encode_batch(as_column(record))
 
@@ -82,13 +82,13 @@ def resolve(value: Column, writer: Schema, reader: Schema, renames: Mapping[str,
     renames = renames or {}
     writer, reader = _without_null(writer), _without_null(reader)
     kind = kind_of(reader)
+    if writer == reader or kind in _PLAIN_TYPES:
+        return value.try_cast(spark_type(reader))
     if kind == "array":
         return F.transform(value, lambda item: resolve(item, writer["items"], reader["items"], renames))
     if kind == "map":
         return F.transform_values(value, lambda _, item: resolve(item, writer["values"], reader["values"], renames))
-    if kind in _PLAIN_TYPES:
-        return value.try_cast(spark_type(reader))
-
+    
     written = {renames.get(field["name"], field["name"]): field for field in _fields(writer)}
 
     def member(field: dict) -> Column:

@@ -1,4 +1,4 @@
-"""Avro's binary encoding of single values, for clusters without the spark-avro package.
+"""Avro's binary encoding, for clusters without the spark-avro package.
 
 A schema is parsed Avro JSON with its named types written out. A union of null and one type is an optional value; a
 union of records is a dict with one entry per record name, of which one is set.
@@ -10,6 +10,10 @@ import struct
 from io import BytesIO
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 Schema = str | dict | list
 
 _FIXED_WIDTH = {"float": "<f", "double": "<d", "boolean": "?"}
@@ -25,33 +29,47 @@ def branches_of(union: list) -> list:
     return [branch for branch in union if branch != "null"]
 
 
-def encode(value: Any, schema: Schema) -> bytes:
-    """The encoding of a value that fits its schema."""
+def encode(values: pa.Array, schema: Schema) -> pa.Array:
+    """Encode a whole array of values that fit the schema, a field at a time. Other nulls stay null."""
     kind = kind_of(schema)
     if kind in ("string", "bytes"):
-        data = value.encode() if kind == "string" else value
-        return _varint(len(data)) + data
+        return _join(_varints(pc.binary_length(values)), values.cast(pa.binary()))
     if kind in _FIXED_WIDTH:
-        return struct.pack(_FIXED_WIDTH[kind], value)
+        numbers = values.cast(pa.uint8()) if kind == "boolean" else values
+        return numbers.view(pa.binary(numbers.type.byte_width)).cast(pa.binary())
     if kind in ("int", "long"):
-        return _varint(value)
+        return _varints(values)
     if kind == "enum":
-        return _varint(schema["symbols"].index(value))
+        return _varints(pc.index_in(values, pa.array(schema["symbols"])))
     if kind == "record":
-        return b"".join([encode(value[field["name"]], field["type"]) for field in schema["fields"]])
+        return _join(*(encode(column, field["type"]) for column, field in zip(values.flatten(), schema["fields"])))
     if kind == "union":
-        if value is None:
-            return _varint(schema.index("null"))
-        branch, *others = branches_of(schema)
-        if others:
-            branch = next(record for record in (branch, *others) if value[record["name"]] is not None)
-            value = value[branch["name"]]
-        return _varint(schema.index(branch)) + encode(value, branch)
+        tags, branches = _varints(pa.array(range(len(schema)))), branches_of(schema)
+        members = values.flatten() if len(branches) > 1 else [values]
+        tagged = [_join(tags[schema.index(branch)], encode(member, branch)) for member, branch in zip(members, branches)]
+        return pc.coalesce(*tagged, *([tags[schema.index("null")]] if "null" in schema else []))
     if kind == "array":
-        items = [encode(item, schema["items"]) for item in value]
+        items = encode(values.values, schema["items"])
     else:
-        items = [encode(key, "string") + encode(item, schema["values"]) for key, item in value]
-    return (_varint(len(items)) + b"".join(items) if items else b"") + b"\x00"
+        items = _join(encode(values.keys, "string"), encode(values.items, schema["values"]))
+    lists = pa.ListArray.from_arrays(values.offsets, items)
+    counts = pc.if_else(values.is_valid(), lists.value_lengths(), None)
+    return _join(_varints(counts), pc.binary_join(lists, b""), pc.if_else(pc.equal(counts, 0), b"", b"\x00"))
+
+
+def _join(*parts: pa.Array | pa.Scalar) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _varints(values: pa.Array) -> pa.Array:
+    numbers = values.fill_null(0).to_numpy().astype(np.int64)
+    rests = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)[:, None] >> np.arange(0, 64, 7, dtype=np.uint64)
+    is_written = rests > 0
+    is_written[:, 0] = True
+    data = np.where(rests > 0x7F, rests | 0x80, rests).astype(np.uint8)[is_written]
+    offsets = np.concatenate([[0], is_written.sum(axis=1).cumsum()]).astype(np.int32)
+    encoded = pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pc.if_else(values.is_valid(), encoded, None)
 
 
 def decode(data: bytes, schema: Schema) -> Any:
@@ -96,15 +114,6 @@ def _read(stream: BytesIO, schema: Schema) -> Any:
     return items
 
 
-def _varint(number: int) -> bytes:
-    rest, data = (number << 1) ^ (number >> 63), bytearray()
-    while rest > 0x7F:
-        data.append(rest & 0x7F | 0x80)
-        rest >>= 7
-    data.append(rest)
-    return bytes(data)
-
-
 def _read_varint(stream: BytesIO, bits: int = 64) -> int:
     zigzag = 0
     for shift in range(0, bits, 7):

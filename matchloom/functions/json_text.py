@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,31 +12,40 @@ from matchloom.functions.columns import Expression, as_column, let
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# A key that no input can know, and so none can forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 # The escape of half a surrogate pair that lacks its other half, after an even number of backslashes.
 _HIGH, _LOW = "d[89ab][0-9a-f]{2}", "d[c-f][0-9a-f]{2}"
 _LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*+)\\u(?i:{_HIGH}(?!\\u{_LOW})|(?<!\\u{_HIGH}\\u){_LOW})"
 
 
-def parse_object(text: Expression, fields: str = "") -> Column:
+def parse_object(text: Expression, fields: str) -> Column:
     """Parse exactly one JSON object into a struct of the declared `fields`; anything else gives null.
 
-    Undeclared fields are checked for syntax and skipped. Spark's parser stops after the first value and ignores the
-    rest, so the text is parsed as the first item of a two-item list: whatever follows the object breaks that list.
+    Undeclared fields are checked for syntax and skipped.
     """
-    wrapped = F.concat(F.lit('{"items":['), as_column(text), F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, corrupt string", _STRICT)
-
-    def only_item(document: Column) -> Column:
-        items = document["items"]
-        return F.when(document["corrupt"].isNull() & (F.size(items) == 2) & items[1].isNull(), items[0])
-
-    return let(parsed, only_item)
+    return _parse_sealed(text, [fields], lambda item: item.dropFields(_SEAL))
 
 
 def is_object(text: Expression) -> Column:
     """Whether the text is one complete JSON object, with nothing but white space around it."""
-    return parse_object(text).isNotNull()
+    return _parse_sealed(text, [], lambda item: item).isNotNull()
+
+
+def _parse_sealed(text: Expression, fields: list[str], finish: Callable[[Column], Column]) -> Column:
+    """Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first item of a
+    list that must end with a seal in second place, which it does only if nothing follows the object.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    item_fields = ", ".join([*fields, f"{_SEAL} boolean"])
+    parsed = F.from_json(wrapped, f"{_SEAL} array<struct<{item_fields}>>, corrupt string", _STRICT)
+
+    def first_item(document: Column) -> Column:
+        items = document[_SEAL]
+        return F.when(document["corrupt"].isNull() & F.get(items, 1)[_SEAL], finish(items[0]))
+
+    return let(parsed, first_item)
 
 
 def mark_lone_surrogates(text: Expression) -> Column:

@@ -16,7 +16,7 @@ from matchloom.operators.messages import encode_statuses, screen_statuses
 from matchloom.operators.pairing import paired_matches
 from matchloom.operators.profiles import ITEMS_LAYOUT, SPIDER_KEYS, SPIDER_LAYOUT, club_profiles, profile_rows
 from matchloom.operators.wire import encode_feed, log_feeds, statistics_feeds
-from matchloom.session import cached, run_together
+from matchloom.session import cached, materialize, run_together
 from matchloom.sources.outputs import OutputTable
 from matchloom.sources.registry import STANDARD_REGISTRY, Registry
 
@@ -71,12 +71,8 @@ def publish_binary_feeds(
     output: str,
     registry: Registry = STANDARD_REGISTRY,
 ) -> None:
-    """Write all ten feeds as framed Avro `messages` by topic, and the records that fit no schema to `rejected`."""
-    spark = envelopes.sparkSession
-    with cached(enrich(keep_events(paired_matches(envelopes)))) as enriched:
-        feeds = {**log_feeds(requests, statuses, envelopes), **statistics_feeds(enriched, players)}
-        encoded = [encode_feed(records, topic, registry) for topic, records in feeds.items()]
-        with cached(union_all(*encoded)) as rows:
-            messages = OutputTable(spark, f"{output}/messages", partition_by=["topic"])
-            messages.replace(rows.where("reason IS NULL").select("key", "value", "topic"))
-            OutputTable(spark, f"{output}/rejected").replace(rows.where("reason IS NOT NULL").drop("value"))
+    """Write all ten feeds as framed Avro `messages` by topic; records that fit no schema get a topic of their own."""
+    enriched = materialize(enrich(keep_events(paired_matches(envelopes))))
+    feeds = {**log_feeds(requests, statuses, envelopes), **statistics_feeds(enriched, players)}
+    messages = union_all(*(encode_feed(records, topic, registry) for topic, records in feeds.items()))
+    OutputTable(envelopes.sparkSession, f"{output}/messages", partition_by=["topic"]).replace(messages)

@@ -10,24 +10,28 @@ from matchloom.operators.documents import Layout
 from matchloom.operators.match_stats import player_rows
 from matchloom.operators.pairing import decided
 from matchloom.operators.skew import lookup
-from matchloom.session import stage
+from matchloom.session import materialize, stage
 
 CLUBS_LAYOUT = Layout.of(result="team100Id team200Id")
 
+# Checkpoints are cheaper than staged tables, but their size estimates compound until a staged one resets them.
+_STAGE_EVERY = 5
+
 START_RATING = 1500
 # A month moves a rating by this much per unit of mean surprise, for each of up to `_COUNTED_MATCHES` matches.
 _STEP = 32
 _COUNTED_MATCHES = 10
 
 
-def club_strength(pairs: DataFrame, iterations: int = 20) -> DataFrame:
+def club_strength(pairs: DataFrame, iterations: int = 20, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Bradley-Terry strengths of clubs, by the minorise-maximise update of Hunter (2004).
 
     Each club is also given one win and one loss against an opponent of strength 1, which keeps every strength positive
     and finite. Repeated meetings are counted once beforehand, so an iteration's work follows the number of rivalries.
+    The strengths are broadcast if they measure at most `broadcast_bytes`, and are joined by shuffle otherwise.
     """
     sides = "stack(2, team100Id, team200Id, winningTeam = 100, team200Id, team100Id, winningTeam = 200)"
-    rivalries = stage(
+    rivalries = materialize(
         decided(pairs)
         .select("result.*")
         .where("team100Id != team200Id")
@@ -37,13 +41,17 @@ def club_strength(pairs: DataFrame, iterations: int = 20) -> DataFrame:
     )
     update = "(sum(victories) + 1) / (2 / (max(own) + 1) + sum(meetings / (own + other)))"
     rated = rivalries.selectExpr("*", "1D AS own", "1D AS other")
-    for remaining in reversed(range(iterations)):
-        clubs = rated.groupBy("club_id").agg(*named(matches="sum(meetings)", wins="sum(victories)", strength=update))
-        if remaining:
-            strengths = stage(clubs.select("club_id", "strength"))
-            rated = lookup(rivalries, strengths.toDF("club_id", "own"), "club_id", "inner")
-            rated = lookup(rated, strengths.toDF("opponent_id", "other"), "opponent_id", "inner")
-    return clubs
+    table_bytes = rivalries.select("club_id").distinct().selectExpr("sum(octet_length(club_id) + 48)").first()[0]
+    can_broadcast = (table_bytes or 0) <= broadcast_bytes
+    for done in range(1, iterations):
+        strengths = rated.groupBy("club_id").agg(*named(strength=update))
+        strengths = materialize(strengths) if done % _STAGE_EVERY else stage(strengths)
+        own, other = strengths.toDF("club_id", "own"), strengths.toDF("opponent_id", "other")
+        if can_broadcast:
+            rated = rivalries.join(F.broadcast(own), "club_id").join(F.broadcast(other), "opponent_id")
+        else:
+            rated = lookup(lookup(rivalries, own, "club_id"), other, "opponent_id")
+    return rated.groupBy("club_id").agg(*named(matches="sum(meetings)", wins="sum(victories)", strength=update))
 
 
 def player_ratings(pairs: DataFrame) -> DataFrame:

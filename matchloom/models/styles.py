@@ -54,7 +54,7 @@ def infer_positions(pairs: DataFrame, train_before: date) -> DataFrame:
     if training.isEmpty():
         scored = rows.where(~is_training).withColumn("prediction", F.lit(None))
     else:
-        model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-3).fit(training)
+        model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=15, tol=1e-3).fit(training)
         scored = model.transform(rows.where(~is_training))
     return scored.selectExpr("match_id", "slot", "known_position", f"{positions}[int(prediction)] AS predicted_position")
 

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import named
+from matchloom.functions.columns import named, with_columns_once
 from matchloom.functions.metrics import gold_at, gold_lead, team_gold, team_of_slot
 from matchloom.functions.periods import first_second
 from matchloom.models.logistic import LogisticModel, fit_logistic, sigmoid
 from matchloom.operators.documents import Layout
-from matchloom.operators.match_stats import IS_OBJECTIVE, enrich, player_rows
+from matchloom.operators.match_stats import IS_OBJECTIVE, player_rows, with_participant_fields
 from matchloom.operators.pairing import decided
 from matchloom.operators.skew import spread
 from matchloom.session import materialize
@@ -124,7 +124,7 @@ def player_impact(pairs: DataFrame) -> DataFrame:
         "objectiveImpact": """aggregate(
             credits, 0D, (sum, c) -> sum + IF(array_contains(c.takers, p.slot), c.swing / size(c.takers), 0))""",
     }
-    return player_rows(enrich(_with_swings(matches, model), impacts), "swing_100").selectExpr(
+    return player_rows(with_participant_fields(_with_swings(matches, model), impacts), "swing_100").selectExpr(
         *["match_id", "slot", "puuid", "team_id", "won", "gold_impact", "objective_impact"],
         "gold_impact + objective_impact AS impact",
         "swing_100",
@@ -147,8 +147,7 @@ def _with_swings(matches: DataFrame, model: LogisticModel) -> DataFrame:
         'takers', filter({involved}, slot -> {_side("slot")} = {_side("e.slot")}),
         'swing', CASE e.kind {worth} END
             * coalesce(get(filter(steps, s -> s.from.t < e.t AND e.t <= s.to.t), 0).slope, 0)))"""
-    return (
-        matches.withColumn("valued", F.expr(valued))
-        .selectExpr("*", f"{steps} AS steps", "element_at(valued, -1).p100 - valued[0].p100 AS swing_100")
-        .withColumn("credits", F.expr(credits))
+    swung = with_columns_once(
+        with_columns_once(matches, valued=valued), steps=steps, swing_100="element_at(valued, -1).p100 - valued[0].p100"
     )
+    return with_columns_once(swung, credits=credits)

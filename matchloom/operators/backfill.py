@@ -71,7 +71,9 @@ def covered_window(covered: DataFrame) -> DataFrame:
 
 def month_windows(covered: DataFrame) -> DataFrame:
     """One window for each covered `month`. The current month is not cut short."""
-    months = covered.withColumn("first_month", F.expr("explode(sequence(first_month, last_month, INTERVAL 1 MONTH))"))
+    # With a fixed date the optimizer works this out ahead of the filter, and a falling sequence would be an error.
+    in_turn = "sequence(first_month, greatest(first_month, last_month), INTERVAL 1 MONTH)"
+    months = covered.withColumn("first_month", F.explode(F.expr(in_turn)))
     return covered_window(months.withColumns({"last_month": F.col("first_month"), "month": month_of("first_month")}))
 
 

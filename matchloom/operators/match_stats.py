@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.domain import ELITE_EVENTS, OBJECTIVE_EVENTS, POSITIONS
-from matchloom.functions.columns import named, sql_list
+from matchloom.functions.columns import named, sql_list, with_columns_once
 from matchloom.functions.identifiers import server_of
 from matchloom.functions.metrics import array_sum, count_events, kda, team_of_slot
 from matchloom.functions.periods import month_of, utc_date
@@ -23,14 +23,28 @@ HAS_POSITION = f"team_position IN {sql_list(POSITIONS)}"
 IS_OBJECTIVE = f"e.kind IN {sql_list(OBJECTIVE_EVENTS)}"
 _IS_ELITE = f"e.kind IN {sql_list(ELITE_EVENTS)}"
 
+# Per match, the slots behind each kind of objective, once for every event that they had a part in.
+_OBJECTIVE_SLOTS = {
+    "building_killers": "filter(timeline.events, e -> e.kind = 'BUILDING').slot",
+    "building_helpers": """flatten(transform(
+        filter(timeline.events, e -> e.kind = 'BUILDING'), e -> array_distinct(coalesce(e.assists, array()))))""",
+    "elite_takers": f"""flatten(transform(
+        filter(timeline.events, e -> {_IS_ELITE}), e -> array_union(array(e.slot), coalesce(e.assists, array()))))""",
+}
+
+
+def _times_in(slots: str) -> str:
+    return f"coalesce(array_size({slots}) - array_size(array_remove({slots}, p.slot)), 0L)"
+
+
 PLAYER_METRICS = {
     "won": "p.teamId <=> result.winningTeam",
     "kda": kda("p.kills", "p.deaths", "p.assists"),
     "timeSpentLiving": "1 - try_divide(p.secondsDead, result.durationS)",
     "goldUsage": "try_divide(p.goldSpent, p.goldEarned)",
-    "buildingsKilled": count_events("e.slot = p.slot AND e.kind = 'BUILDING'"),
-    "buildingsKillsAssisted": count_events("e.kind = 'BUILDING' AND array_contains(e.assists, p.slot)"),
-    "eliteMonsterKillsAssisted": count_events(f"{_IS_ELITE} AND (e.slot = p.slot OR array_contains(e.assists, p.slot))"),
+    "buildingsKilled": _times_in("building_killers"),
+    "buildingsKillsAssisted": _times_in("building_helpers"),
+    "eliteMonsterKillsAssisted": _times_in("elite_takers"),
 }
 PLAYER_LAYOUT = Layout.of(
     participant="puuid position championId kills deaths assists secondsDead goldSpent goldEarned", event="slot assists"
@@ -93,8 +107,13 @@ def game_month() -> Column:
 
 def enrich(pairs: DataFrame, metrics: Mapping[str, str] = PLAYER_METRICS) -> DataFrame:
     """Add metrics to every participant of the result, now that both halves are there."""
+    return with_participant_fields(with_columns_once(pairs, **_OBJECTIVE_SLOTS), metrics).drop(*_OBJECTIVE_SLOTS)
+
+
+def with_participant_fields(pairs: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Add fields to every participant `p` of the result."""
     fields = pairs.schema["result"].dataType["participants"].dataType.elementType.names
-    participant = _struct({**{name: f"p.{name}" for name in fields}, **metrics})
+    participant = _struct({**{name: f"p.{name}" for name in fields}, **formulas})
     participants = F.expr(f"transform(result.participants, p -> {participant})")
     return pairs.withColumn("result", F.col("result").withField("participants", participants))
 
@@ -113,7 +132,7 @@ def with_contribution(pairs: DataFrame, score: str = DEFAULT_SCORE) -> DataFrame
         "matchContribution": f"try_divide(double({score}), score_100 + score_200)",
     }
     scored = pairs.withColumns({"score_100": team_score(100), "score_200": team_score(200)})
-    return enrich(scored, shares).selectExpr(
+    return with_participant_fields(scored, shares).selectExpr(
         "* EXCEPT (score_100, score_200)",
         "try_divide(score_100, score_100 + score_200) AS dominance_100",
         "try_divide(score_200, score_100 + score_200) AS dominance_200",

@@ -12,20 +12,22 @@ from matchloom.functions.columns import Expression, as_column
 Aggregate = tuple[Callable[[str], Column], Expression]
 """`F.sum`, `F.min` or `F.max`, and the value to feed it."""
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
 _KEY_HASH = "_key_hash"
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly work on each row.
+    """Deal out an input that is too small to give every core a split, ahead of costly work on each row.
 
     A large input already has enough splits and is left alone, as is a stream.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, unique_key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores, unique_key) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:

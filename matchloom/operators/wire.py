@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.avro import from_avro_bytes, resolve, schema_fault, to_avro_bytes
-from matchloom.functions.columns import Expression, named
+from matchloom.functions.columns import Expression, named, with_columns_once
 from matchloom.functions.encodings import utf8_text
 from matchloom.functions.frames import frame, frame_body, frame_fault, frame_schema_id
+from matchloom.functions.json_text import to_json_with_nulls
 from matchloom.operators.feeds import archive_records, club_records, match_feeds, match_records, player_records
 from matchloom.operators.match_stats import player_rows, team_rows, with_contribution
 from matchloom.operators.messages import status_timestamp_ms
 from matchloom.operators.profiles import club_profiles
 from matchloom.sources.registry import FEED_SCHEMAS, STANDARD_REGISTRY, Registry
 
+REJECTED_TOPIC = "rejected"
+
 # The columns of the three input logs, by the field that carries them in the log's feed.
 _LOG_FIELDS = {
     "download-start": {"riotId": "riot_id", "server": "server", "userId": "user_id", "puuid": "puuid"},
@@ -91,17 +94,18 @@ def _keyed(rows: DataFrame, key: str, /, *columns: str, **fields: Expression) ->
 
 
 def encode_feed(records: DataFrame, topic: str, registry: Registry = STANDARD_REGISTRY) -> DataFrame:
-    """Turn rows of `key` and `record` into messages in the topic's newest schema.
+    """Turn rows of `key` and `record` into messages of `topic`, `key` and `value`, in the topic's newest schema.
 
-    A record that does not fit has no `value`; it keeps its content as JSON in `record`, beside the `reason`.
+    A record that does not fit goes to the `REJECTED_TOPIC` instead, as JSON with its topic and the reason.
     """
     schema_id, writer = registry.newest(topic)
     renames = {ours: theirs for theirs, ours in registry.renames.items()}
-    checked = records.withColumn("record", resolve(F.col("record"), FEED_SCHEMAS[topic], writer, renames))
-    body = to_avro_bytes("IF(reason IS NULL, record, NULL)", writer)
-    return checked.withColumn("reason", schema_fault("record", writer)).select(
-        *named(topic=F.lit(topic), key="binary(key)", value=frame(schema_id, body)),
-        *named(record="IF(reason IS NULL, NULL, to_json(record))", reason="reason"),
+    written = with_columns_once(records, written=resolve(F.col("record"), FEED_SCHEMAS[topic], writer, renames))
+    message = frame(schema_id, to_avro_bytes("IF(reason IS NULL, written, NULL)", writer))
+    rejection = to_json_with_nulls(F.struct(*named(topic=F.lit(topic), reason="reason", record="written")))
+    return with_columns_once(written, reason=schema_fault("written", writer)).select(
+        F.when(F.isnull("reason"), topic).otherwise(REJECTED_TOPIC).alias("topic"),
+        *named(key="binary(key)", value=F.coalesce(message, rejection.cast("binary"))),
     )
 
 
@@ -116,20 +120,16 @@ def decode_feed(messages: DataFrame, topic: str, registry: Registry = STANDARD_R
         f"written_{schema_id}": from_avro_bytes(F.when(F.col("schema_id") == schema_id, frame_body("value")), writer)
         for schema_id, writer in writers.items()
     }
-    record = F.coalesce(
-        *(resolve(F.col(name), writer, reader, registry.renames) for name, writer in zip(bodies, writers.values()))
-    )
+    records = [resolve(F.col(name), writer, reader, registry.renames) for name, writer in zip(bodies, writers.values())]
     outcome = F.coalesce(
         frame_fault("value", writers),
         F.expr("IF(record IS NULL, 'bad_body', NULL)"),
         schema_fault("record", reader),
         F.lit("ok"),
     )
-    return (
-        messages.withColumn("schema_id", frame_schema_id("value"))
-        .withColumns(bodies)
-        .withColumn("record", record)
-        .select(*messages.columns, "schema_id", outcome.alias("outcome"), "record")
+    decoded = messages.withColumn("schema_id", frame_schema_id("value")).withColumns(bodies)
+    return with_columns_once(decoded, record=F.coalesce(*records)).select(
+        *messages.columns, "schema_id", outcome.alias("outcome"), "record"
     )
 
 

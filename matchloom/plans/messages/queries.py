@@ -10,7 +10,7 @@ from matchloom.functions.columns import named, union_all
 from matchloom.jobs.files import export_log, load_rosters, recover_dump, split_dump
 from matchloom.jobs.publish import publish_binary_feeds, publish_statuses
 from matchloom.operators.messages import REQUEST_COLUMNS, decode_messages
-from matchloom.operators.wire import decode_feed
+from matchloom.operators.wire import REJECTED_TOPIC, decode_feed
 from matchloom.plans.common import fresh_run
 from matchloom.session import work_folder
 from matchloom.sources.inputs import raw_records_of, read_table, read_tables, stream_table
@@ -68,7 +68,9 @@ def binary_feed_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_binary_feeds(*tables, output)
     messages = read_output(spark, f"{output}/messages")
     decoded = [decode_feed(messages.where(F.col("topic") == topic), topic).drop("record") for topic in FEED_SCHEMAS]
-    refused = read_output(spark, f"{output}/rejected").selectExpr("topic", "reason AS outcome")
+    refused = messages.where(F.col("topic") == REJECTED_TOPIC).selectExpr(
+        "json_tuple(string(value), 'topic', 'reason') AS (topic, outcome)"
+    )
     return (
         union_all(*decoded, refused)
         .groupBy("topic", "schema_id", "outcome")

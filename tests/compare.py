@@ -44,3 +44,9 @@ def _close(got, wanted):
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     return got == wanted
+
+
+def final_plan(rows):
+    """The physical plan that adaptive execution settles on when a DataFrame runs."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

@@ -2,11 +2,16 @@
 
 import os
 import sys
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from matchloom.session import build_session
+from matchloom.sources.outputs import OutputTable
+from matchloom.sources.schemas import TABLE_SCHEMAS
+from tests.builders import add_file
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,23 +19,86 @@ def spark():
     """A local session in a time zone with daylight saving, which no result may depend on."""
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.sql.session.timeZone": "America/Santiago",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("matchloom-tests", "local[4]", settings)
+    session = build_session("matchloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    """Sample tables with about a thousand envelopes."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    """Sample tables with about a thousand envelopes."""
-    return str(data_root / "sf0.01")
+def large_sample_dir():
+    """Sample tables that are large enough to judge a model on held-out matches."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """Tiny tables full of odd rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables(seed=1).items():
+        add_file(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """All tables without a row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_SCHEMAS:
+        add_file(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture
+def output(tmp_path):
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def crash_after():
+    """A context in which a job must fail once it has written the given number of tables, as if its process had died."""
+
+    @contextmanager
+    def crashing(writes):
+        commit, turns = OutputTable._commit, iter(range(1, 1_000))
+
+        def commit_or_crash(*args, **kwargs):
+            turn = next(turns)
+            written = turn <= writes and commit(*args, **kwargs)
+            if turn >= writes:
+                raise OSError("simulated crash")
+            return written
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(OutputTable, "_commit", commit_or_crash)
+            yield
+
+    return crashing

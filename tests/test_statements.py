@@ -1,14 +1,48 @@
-"""Every query that has an SQL statement gives what that statement gives."""
+"""Every query gives what its SQL statement gives, on sample and odd tables, and copes with empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from matchloom.plans.index import all_queries, all_statements
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = all_statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The columns and rows of every selected case. Small queries mostly wait for planning, so several run at a time."""
+
+    def run(name, data_dir):
+        rows = QUERIES[name](spark, data_dir)
+        return rows.columns, rows.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_query_equals_its_statement(request, results, tables, name):
+    columns, rows = run_sql(STATEMENTS[name], request.getfixturevalue(tables))
+    actual_columns, actual_rows = results[name, tables].result()
+    assert rows
+    assert actual_columns == columns
+    assert_same_rows(actual_rows, rows)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables_give_no_rows(results, tables, name):
+    _, rows = results[name, tables].result()
+    if name == "queue_depth":
+        assert [row.pending for row in rows] == [0] * 15
+    else:
+        assert rows == []
