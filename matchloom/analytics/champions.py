@@ -5,7 +5,6 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchloom.domain import POSITIONS
 from matchloom.functions.columns import named, sql_list
@@ -94,7 +93,8 @@ def frequent_item_builds(
     extended = "IF({0} = '', item, concat({0}, ',', item))"
     subsets = f"""aggregate(IF({is_long}, array(), rest), array(item_set),
         (sets, item) -> concat(sets, transform(sets, subset -> {extended.format("subset")})))"""
-    is_frequent = f"builds >= {min_builds} AND builds * {min_support.denominator} >= all_builds * {min_support.numerator}"
+    has_support = f"builds * {min_support.denominator} >= all_builds * {min_support.numerator}"
+    is_frequent = f"builds >= {min_builds} AND {has_support}"
 
     counts = None
     while True:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchloom.domain import OBJECTIVE_EVENTS
 from matchloom.functions.columns import named, sql_list
@@ -20,7 +21,7 @@ def gold_lead_swings(pairs: DataFrame) -> DataFrame:
     lead = f"IF(result.winningTeam = 100, 1, -1) * {gold_lead('f.gold')}"
     return (
         decided(pairs)
-        .selectExpr("match_id", f"sort_array(transform(timeline.frames, f -> struct(f.t AS t, {lead} AS lead))) AS trace")
+        .withColumn("trace", F.expr(f"sort_array(transform(timeline.frames, f -> struct(f.t AS t, {lead} AS lead)))"))
         .selectExpr(
             "*",
             "array_min(trace.lead) AS lowest",

@@ -51,7 +51,9 @@ def season_leaderboard(pairs: DataFrame, players: DataFrame, top: int = 10, min_
     """The best site users by KDA for each season, region and position. Each task keeps only its own best."""
     users = site_users(players, region_of("server").alias("region")).where("region IS NOT NULL")
     rows = player_rows(decided(pairs)).where(HAS_POSITION)
-    records = roll_up_users(rows, users, ["team_position"], RECORD_SUMS, periods=lambda month: F.array(season_of(month)))
+    records = roll_up_users(
+        rows, users, ["team_position"], RECORD_SUMS, periods=lambda month: F.array(season_of(month))
+    )
     board = ["season", "region", "team_position"]
     place = F.row_number().over(Window.partitionBy(*board).orderBy(F.desc("kda"), F.desc("matches"), "user_id"))
     return (

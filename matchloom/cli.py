@@ -14,16 +14,21 @@ from matchloom.jobs import catalog, downloads, files, matches, publish, refresh
 from matchloom.operators.wire import decode_feed, feed_as_log
 from matchloom.plans.index import all_queries
 from matchloom.session import build_session
+from matchloom.sources.catalog_store import Catalog, load_catalog, read_catalog_jdbc, write_catalog_jdbc
 from matchloom.sources.inputs import raw_records_of, read_lines, read_table, stream_table
-from matchloom.sources.outputs import OutputTable
+from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.sources.registry import STANDARD_REGISTRY, Registry
-from matchloom.sources.topics import read_topic
+from matchloom.sources.topics import as_raw_records, read_topic, send_to_kafka
 from matchloom.streaming import aggregates, pairing
 from matchloom.streaming import downloads as download_streams
 from matchloom.streaming.runner import StreamRun
 
 # The topic that carries each input log.
-_TOPICS = {"download_requests": "download-start", "download_statuses": "download-status", "match_envelopes": "match-data"}
+_TOPICS = {
+    "download_requests": "download-start",
+    "download_statuses": "download-status",
+    "match_envelopes": "match-data",
+}
 # Inputs that are one kind of raw record rather than a table.
 _RAW_KINDS = ("topic", "roster", "dump")
 
@@ -78,7 +83,9 @@ JOBS = {
     "play-slices": Job(aggregates.keep_play_slices, ["player_events"], streams=1),
     "latest-status": Job(aggregates.keep_latest_status, ["download_statuses"], streams=1),
     "fetch-health": Job(aggregates.watch_fetch_health, ["fetch_attempts"], streams=1, options=["lateness"]),
-    "queue-windows": Job(downloads.queue_windows, ["queue_tasks", "download_requests", "players"], options=["lower_month"]),
+    "queue-windows": Job(
+        downloads.queue_windows, ["queue_tasks", "download_requests", "players"], options=["lower_month"]
+    ),
     "write-manifest": Job(downloads.write_manifest, ["queue_tasks"], options=["host"]),
     "publish-fetched": Job(downloads.publish_fetched, ["queue_tasks", "fetch_attempts"]),
     "requests-to-statistics": Job(
@@ -109,7 +116,7 @@ JOBS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser, with one command per job plus `query` and `queries`."""
+    """The parser, with one command per job and a few for queries and outside systems."""
     parser = argparse.ArgumentParser(prog="matchloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the ready-made queries.")
@@ -118,6 +125,13 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder of the input tables")
     query.add_argument("--output", help="store the result as a table here")
 
+    send = commands.add_parser("send-messages", help=_summary(send_to_kafka))
+    send.add_argument("--messages", required=True, help="the `messages` table of a publishing job")
+    send.add_argument("--to", required=True, help="kafka://HOSTS")
+    load = commands.add_parser("export-catalog", help=_summary(write_catalog_jdbc))
+    load.add_argument("--catalog", required=True, help="the output folder of sync-catalog")
+    load.add_argument("--to", required=True, help="a JDBC address")
+
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job.run), description=inspect.getdoc(job.run))
         command.add_argument("--data", help=f"the folder of the input tables ({', '.join(job.inputs)})")
@@ -128,6 +142,10 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--topics", help="read logs from Avro topics at kafka://HOSTS or in this folder")
             command.add_argument("--schemas", help="a folder of registered schemas, as <subject>/<id>.avsc")
             command.add_argument("--user-field", default="userId", help="what those schemas call the site user")
+        if job.inputs[0] == "topic":
+            command.add_argument("--topic", nargs=2, metavar=("LOCATION", "NAME"), help="instead of raw_records")
+        if set(Catalog._fields) & set(job.inputs):
+            command.add_argument("--catalog-url", help="read the catalogue tables from this JDBC address")
         if job.streams:
             command.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
             command.add_argument("--interval", help="keep running, with a batch this often, such as '30 seconds'")
@@ -146,8 +164,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     spark = SparkSession.getActiveSession() or build_session(f"matchloom {args['command']}")
-    if args["command"] != "query":
+    if args["command"] in JOBS:
         _run_job(spark, JOBS[args["command"]], args)
+    elif args["command"] == "send-messages":
+        send_to_kafka(read_output(spark, args["messages"]), args["to"])
+    elif args["command"] == "export-catalog":
+        write_catalog_jdbc(load_catalog(spark, args["catalog"]), args["to"])
     elif args["output"]:
         OutputTable(spark, args["output"]).replace(all_queries()[args["name"]](spark, args["data"]))
     else:
@@ -155,7 +177,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(spark: SparkSession, job: Job, args: dict) -> None:
-    registry = Registry.load(args["schemas"], {args["user_field"]: "userId"}) if args.get("schemas") else STANDARD_REGISTRY
+    registry = STANDARD_REGISTRY
+    if args.get("schemas"):
+        registry = Registry.load(args["schemas"], {args["user_field"]: "userId"})
     inputs = [_open(spark, name, place < job.streams, args, registry) for place, name in enumerate(job.inputs)]
     target = StreamRun(args["output"], args["checkpoint"], args["interval"]) if job.streams else args["output"]
     options = {name: args[name] for name in job.options if name in args}
@@ -169,6 +193,10 @@ def _open(spark: SparkSession, name: str, streaming: bool, args: dict, registry:
         return read_lines(spark, args["files"])
     if args.get("topics") and (topic := _TOPICS.get(name)):
         return feed_as_log(decode_feed(read_topic(spark, args["topics"], topic, streaming), topic, registry), topic)
+    if args.get("topic"):
+        return as_raw_records(read_topic(spark, *args["topic"], streaming), args["topic"][1])
+    if args.get("catalog_url") and name in Catalog._fields:
+        return getattr(read_catalog_jdbc(spark, args["catalog_url"]), name)
     table = "raw_records" if name in _RAW_KINDS else name
     if not args["data"]:
         raise SystemExit(f"--data is needed to read {table}")

@@ -25,7 +25,7 @@ DATA_TYPES = (RESULT, TIMELINE)
 RANKED_QUEUE_ID = 420
 RANKED_MATCH_TYPE = "ranked"
 
-TEAMS = (100, 200)
+# Team 100 holds slots 1 to 5 and team 200 slots 6 to 10; each has one player per position.
 POSITIONS = ("TOP", "JUNGLE", "MID", "BOT", "UTILITY")
 
 # The kinds of timeline event that statistics count.

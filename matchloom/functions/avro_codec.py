@@ -46,7 +46,7 @@ def encode(values: pa.Array, schema: Schema) -> pa.Array:
     if kind == "union":
         tags, branches = _varints(pa.array(range(len(schema)))), branches_of(schema)
         members = values.flatten() if len(branches) > 1 else [values]
-        tagged = [_join(tags[schema.index(branch)], encode(member, branch)) for member, branch in zip(members, branches)]
+        tagged = [_join(tags[schema.index(branch)], encode(part, branch)) for part, branch in zip(members, branches)]
         return pc.coalesce(*tagged, *([tags[schema.index("null")]] if "null" in schema else []))
     if kind == "array":
         items = encode(values.values, schema["items"])

@@ -9,7 +9,6 @@ from matchloom.operators.catalog import (
     APPLIED_OUTCOMES,
     CHANGING_CALLS,
     ROSTER_LAYOUT,
-    Catalog,
     apply_calls,
     downloaded_rosters,
     integrity_faults,
@@ -18,7 +17,7 @@ from matchloom.operators.catalog import (
 )
 from matchloom.operators.pairing import paired_matches
 from matchloom.session import cached, run_together
-from matchloom.sources.catalog_store import store_catalog
+from matchloom.sources.catalog_store import Catalog, store_catalog
 from matchloom.sources.outputs import OutputTable
 
 _FAULTS_SHOWN = 5

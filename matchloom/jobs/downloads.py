@@ -83,7 +83,8 @@ def requests_to_statistics(
             .groupBy(*account, "first_month")
             .agg(F.max("last_month").alias("last_month"))
         )
-        planned = backfill.list_matches(backfill.covered_window(reach), listings).select(*account, "match_id").distinct()
+        listed = backfill.list_matches(backfill.covered_window(reach), listings)
+        planned = listed.select(*account, "match_id").distinct()
         matches = lookup(planned, newest_halves(usable_halves(envelopes, RECORD_LAYOUT)), "match_id").selectExpr(
             *account,
             "match_id",

@@ -13,11 +13,13 @@ from matchloom.sources.outputs import OutputTable
 
 
 def load_rosters(lines: DataFrame, output: str) -> None:
-    """Write the sound lines of roster files to `requests`, and the others to `quarantine` with file, line and reason."""
+    """Write the sound lines of roster files to `requests`, and others to `quarantine` with file, line and reason."""
     spark = lines.sparkSession
     with cached(decode_roster_lines(lines)) as decoded:
         accepted = decoded.where("outcome = 'ok'").select("file_name", "line_no", *REQUEST_COLUMNS)
-        refused = decoded.where("outcome != 'ok'").selectExpr("file_name", "line_no", "outcome AS reason", "record_bytes")
+        refused = decoded.where("outcome != 'ok'").selectExpr(
+            "file_name", "line_no", "outcome AS reason", "record_bytes"
+        )
         run_together(
             spark,
             lambda: OutputTable(spark, f"{output}/requests").replace(accepted),

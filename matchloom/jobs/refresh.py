@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,9 @@ def refresh_monthly_stats(envelopes: DataFrame, players: DataFrame, output: str)
     if ledger.batches():
         with cached(arrived):
             newest = named(
-                result_offset="max(result_offset)", has_timeline="any(has_timeline)", credits="max_by(credits, result_offset)"
+                result_offset="max(result_offset)",
+                has_timeline="any(has_timeline)",
+                credits="max_by(credits, result_offset)",
             )
             known = ledger.read(matching=arrived.select("match_id"))
             ledger.upsert(arrived.unionByName(known).groupBy("match_id").agg(*newest))
@@ -52,7 +52,7 @@ def refresh_monthly_stats(envelopes: DataFrame, players: DataFrame, output: str)
         add_to_totals(stats, changes, batch)
 
 
-def add_to_totals(totals: OutputTable, changes: DataFrame, batch: int, derived: Mapping[str, str] | None = None) -> None:
+def add_to_totals(totals: OutputTable, changes: DataFrame, batch: int, **derived: str) -> None:
     """Add rows of numbers to a keyed table of sums, once per batch. A key whose `matches` fall to 0 is removed.
 
     `derived` columns are worked out from the new sums and stored beside them.
@@ -63,7 +63,7 @@ def add_to_totals(totals: OutputTable, changes: DataFrame, batch: int, derived:
         return rows.groupBy(*totals.keys).agg(*named(**{name: f"sum({name})" for name in numbers}))
 
     def store(sums: DataFrame) -> None:
-        totals.upsert(sums.where("matches != 0").select("*", *named(**derived or {})), batch, sums.where("matches = 0"))
+        totals.upsert(sums.where("matches != 0").select("*", *named(**derived)), batch, sums.where("matches = 0"))
 
     if not totals.batches(before=batch):
         store(summed(changes))
@@ -82,7 +82,8 @@ def _ledger_entries(envelopes: DataFrame, players: DataFrame) -> DataFrame:
         F.inline_outer("result.participants"),
     )
     credit = "IF(user_id IS NULL, NULL, struct(user_id, month, teamId <=> winning_team AS won, kills, deaths, assists))"
-    return lookup(participants, site_users(players), "puuid").groupBy(*match).agg(*named(credits=f"collect_list({credit})"))
+    credited = lookup(participants, site_users(players), "puuid")
+    return credited.groupBy(*match).agg(*named(credits=f"collect_list({credit})"))
 
 
 def _credits(entries: DataFrame, sign: int) -> DataFrame:

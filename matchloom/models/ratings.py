@@ -72,7 +72,8 @@ def player_ratings(pairs: DataFrame) -> DataFrame:
     history = [ratings]
     for month in months:
         held = ratings.select("puuid", "rating")
-        played = lookup(games.where(F.col("month") == month), held, "puuid").selectExpr("puuid", f"{surprise} AS surprise")
+        rated = lookup(games.where(F.col("month") == month), held, "puuid")
+        played = rated.selectExpr("puuid", f"{surprise} AS surprise")
         ratings = stage(
             played.unionByName(held, allowMissingColumns=True)
             .groupBy("puuid")

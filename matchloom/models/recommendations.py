@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
 from matchloom.operators.skew import lookup, numbered
-from matchloom.session import stage
+from matchloom.session import materialize, stage
 
 _ID_BLOCKS = 4_096
+# Champions are scored in shelves of at most this many, so that no row grows with the number of champions.
+_SHELF_SIZE = 1_024
 
 
 def recommend_champions(events: DataFrame, train_before: date, top: int = 5, seed: int = 1) -> DataFrame:
@@ -26,12 +28,12 @@ def recommend_champions(events: DataFrame, train_before: date, top: int = 5, see
         .groupBy("player", "champion")
         .agg(*named(confidence="log1p(count(*))"))
     )
-    players, champions = _with_ids(plays, "player"), _with_ids(plays, "champion")
-    widest_pool = players.agg(F.max("partners")).first()[0]
-    if widest_pool is None:
+    players, champions = _with_ids(plays, "player"), stage(_with_ids(plays, "champion"))
+    roster_size = champions.count()
+    if not roster_size:
         return plays.selectExpr("player", "0 AS place", "champion", "0D AS score")
 
-    ratings = lookup(plays.join(players.drop("partners"), "player"), champions.drop("partners"), "champion", "inner")
+    ratings = materialize(lookup(lookup(plays, players, "player"), champions, "champion"))
     blocks = events.sparkSession.sparkContext.defaultParallelism
     model = ALS(
         userCol="player_no",
@@ -42,25 +44,39 @@ def recommend_champions(events: DataFrame, train_before: date, top: int = 5, see
         regParam=0.3,
         maxIter=5,
         numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numItemBlocks=min(blocks, roster_size),
         seed=seed,
     ).fit(ratings)
 
-    # Enough candidates that `top` remain even for the player who has tried the most champions.
-    candidates = model.recommendForAllUsers(top + widest_pool)
-    pools = ratings.groupBy("player_no", "player").agg(*named(pool="collect_list(champion_no)"))
-    untried = f"slice(filter(recommendations, r -> NOT array_contains(pool, r.champion_no)), 1, {top})"
-    picks = (
-        candidates.join(pools, "player_no")
-        .selectExpr("player", f"posexplode({untried}) AS (index, pick)")
-        .selectExpr("player", "index + 1 AS place", "pick.champion_no", "double(pick.rating) AS score")
+    tastes = (
+        ratings.groupBy("player_no", "player")
+        .agg(*named(pool="collect_list(champion_no)"))
+        .join(model.userFactors.toDF("player_no", "taste"), "player_no")
     )
-    return lookup(picks, champions, "champion_no", "inner").select("player", "place", "champion", "score")
+    traits = champions.join(model.itemFactors.toDF("champion_no", "traits"), "champion_no")
+    return _best_untried(tastes, traits, roster_size, top)
 
 
 def _with_ids(plays: DataFrame, column: str) -> DataFrame:
-    """The distinct values of a column, with the dense integer ids that ALS needs and their numbers of rows."""
-    values = plays.groupBy(column).agg(*named(partners="count(*)"))
-    number = f"{column}_no"
-    ids = numbered(values, [], [column], f"pmod(xxhash64({column}), {_ID_BLOCKS})", number)
-    return stage(ids.withColumn(number, F.col(number).cast("int")))
+    """The distinct values of a column, with the integer ids from 1 that ALS needs."""
+    block = f"pmod(xxhash64({column}), {_ID_BLOCKS})"
+    ids = numbered(plays.select(column).distinct(), [], [column], block, "number")
+    return ids.selectExpr(column, f"int(number) AS {column}_no")
+
+
+def _best_untried(tastes: DataFrame, champions: DataFrame, roster_size: int, top: int) -> DataFrame:
+    """Score a shelf of champions inside each player's row and keep its best, then the best of all shelves."""
+    shelves = champions.groupBy(*named(shelf=f"champion_no div {_SHELF_SIZE}")).agg(
+        *named(stock="collect_list(struct(champion_no, champion, traits))")
+    )
+    visits = tastes.withColumn("shelf", F.expr(f"explode(sequence(0L, {roster_size // _SHELF_SIZE}))"))
+    score = "aggregate(zip_with(taste, c.traits, (a, b) -> a * b), 0D, (total, product) -> total + product)"
+    untried = "filter(stock, c -> NOT array_contains(pool, c.champion_no))"
+    ranked = f"sort_array(transform({untried}, c -> struct({score} AS score, c.champion AS champion)), false)"
+    place = "row_number() OVER (PARTITION BY player ORDER BY score DESC, champion DESC)"
+    return (
+        lookup(visits, shelves, "shelf", "inner")
+        .selectExpr("player", f"inline(slice({ranked}, 1, {top}))")
+        .selectExpr("player", f"{place} AS place", "champion", "score")
+        .where(f"place <= {top}")
+    )

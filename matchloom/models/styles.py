@@ -49,18 +49,19 @@ def infer_positions(pairs: DataFrame, train_before: date) -> DataFrame:
         )
     ).withColumn("features", array_to_vector("numbers"))
     is_training = F.col("known_position").isNotNull() & (F.col("game_start") < first_second(f"DATE '{train_before}'"))
-    training = rows.where(is_training).selectExpr("features", f"array_position({positions}, known_position) - 1 AS label")
+    training = rows.where(is_training).withColumn("label", F.expr(f"array_position({positions}, known_position) - 1"))
 
     if training.isEmpty():
         scored = rows.where(~is_training).withColumn("prediction", F.lit(None))
     else:
         model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=15, tol=1e-3).fit(training)
         scored = model.transform(rows.where(~is_training))
-    return scored.selectExpr("match_id", "slot", "known_position", f"{positions}[int(prediction)] AS predicted_position")
+    predicted = f"{positions}[int(prediction)] AS predicted_position"
+    return scored.selectExpr("match_id", "slot", "known_position", predicted)
 
 
 def play_styles(pairs: DataFrame, styles: int = 8, min_matches: int = 3, seed: int = 1) -> DataFrame:
-    """Cluster accounts by k-means on six standardised per-minute rates, with each one's distance to its cluster's mean."""
+    """Cluster accounts by k-means on six standardised per-minute rates; `distance` is to the cluster's mean."""
     if not 2 <= styles <= _MAX_STYLES:
         raise ValueError(f"the number of styles must be from 2 to {_MAX_STYLES}")
     accounts = materialize(
@@ -84,7 +85,8 @@ def play_styles(pairs: DataFrame, styles: int = 8, min_matches: int = 3, seed: i
 
     profiles = accounts.select("puuid", "matches", *named(**{name: standardised(name) for name in _STYLE_NUMBERS}))
     profiles = profiles.withColumn("features", array_to_vector(F.array(*_STYLE_NUMBERS)))
-    clustered = KMeans(k=styles, seed=seed, maxIter=100, tol=0.02, predictionCol="style_id").fit(profiles).transform(profiles)
+    model = KMeans(k=styles, seed=seed, maxIter=100, tol=0.02, predictionCol="style_id").fit(profiles)
+    clustered = model.transform(profiles)
 
     means = clustered.groupBy("style_id").agg(*named(**{f"mean_{name}": f"avg({name})" for name in _STYLE_NUMBERS}))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in _STYLE_NUMBERS)

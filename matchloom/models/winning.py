@@ -120,7 +120,8 @@ def player_impact(pairs: DataFrame) -> DataFrame:
         return f"{frame}.gold_worth * ({frame}.gold[p.slot - 1] - {frame}.mean_gold)"
 
     impacts = {
-        "goldImpact": f"aggregate(steps, 0D, (sum, s) -> sum + s.slope * ({gold_part('s.to')} - {gold_part('s.from')}))",
+        "goldImpact": f"""aggregate(
+            steps, 0D, (sum, s) -> sum + s.slope * ({gold_part("s.to")} - {gold_part("s.from")}))""",
         "objectiveImpact": """aggregate(
             credits, 0D, (sum, c) -> sum + IF(array_contains(c.takers, p.slot), c.swing / size(c.takers), 0))""",
     }

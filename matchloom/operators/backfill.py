@@ -91,9 +91,8 @@ def list_matches(windows: DataFrame, listings: DataFrame) -> DataFrame:
     matches exist, so a window of any width costs no more than the matches in it.
     """
     dated = (
-        ranked_listings(listings)
+        lookup(ranked_listings(listings), windows.select("puuid").distinct(), "puuid", "left_semi")
         .where("game_start IS NOT NULL")
-        .join(windows.select("puuid").distinct(), "puuid", "left_semi")
         .distinct()
         .withColumn("day", F.expr(f"game_start div {DAY_S}"))
     )
@@ -135,18 +134,15 @@ def request_tasks(covered: DataFrame, listings: DataFrame) -> DataFrame:
 def new_fetch_tasks(listings: DataFrame, players: DataFrame, match_status: DataFrame) -> DataFrame:
     """Fetch tasks for the ranked matches of registered accounts that the catalogue does not know yet."""
     listed = ranked_listings(listings).select("puuid", "match_id")
-    wanted = listed.join(site_users(players), "puuid").distinct()
-    return fetch_tasks(wanted.join(match_status, "match_id", "left_anti")).select(
-        "puuid", "match_id", "data_type", "user_id"
-    )
+    wanted = lookup(lookup(listed, site_users(players), "puuid", "inner"), match_status, "match_id", "left_anti")
+    return fetch_tasks(wanted.distinct()).select("puuid", "match_id", "data_type", "user_id")
 
 
 def backfill_coverage(listings: DataFrame, players: DataFrame, halves: DataFrame) -> DataFrame:
     """Per user and month, how many ranked matches exist and how many have both, one or none of their documents."""
     wanted = (
-        ranked_listings(listings)
+        lookup(ranked_listings(listings), site_users(players), "puuid", "inner")
         .where("game_start IS NOT NULL")
-        .join(site_users(players), "puuid")
         .select("user_id", month_of(utc_date("game_start")).alias("month"), "match_id")
         .distinct()
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from matchloom.operators.documents import Layout
 from matchloom.operators.pairing import IS_PAIRED, newest_halves
 from matchloom.operators.skew import lookup, offset_block, running
 from matchloom.session import materialize
+from matchloom.sources.catalog_store import Catalog
 
 CALL_TYPES = ("lookup", "players", "insert", "mark", "delete")
 CHANGING_CALLS = ("insert", "mark", "delete")
@@ -23,14 +22,6 @@ ROSTER_LAYOUT = Layout.of(participant="puuid")
 _BEFORE_ALL_CALLS = f"{-(2**63)}L"
 
 
-class Catalog(NamedTuple):
-    """The three tables of the catalogue."""
-
-    match_status: DataFrame
-    players: DataFrame
-    player_match: DataFrame
-
-
 def lookup_statuses(calls: DataFrame, match_status: DataFrame) -> DataFrame:
     """Answer the `lookup` calls from the catalogue as it stands."""
     stored = match_status.where(is_match_id("match_id")).withColumn("known", F.lit(True))
@@ -41,10 +32,9 @@ def lookup_statuses(calls: DataFrame, match_status: DataFrame) -> DataFrame:
 def lookup_rosters(calls: DataFrame, match_status: DataFrame, player_match: DataFrame) -> DataFrame:
     """Answer the `players` calls with each match's sorted accounts. Only the rosters asked for are assembled."""
     asked = calls.where("call_type = 'players'").select("call_id", "match_id")
-    wanted = match_status.where(is_match_id("match_id")).join(asked.select("match_id").distinct(), "match_id", "left_semi")
+    wanted = asked.where(is_match_id("match_id")).select("match_id").distinct().join(match_status, "match_id")
     rosters = (
-        wanted.select("match_id")
-        .unionByName(lookup(player_match, wanted.select("match_id"), "match_id", "left_semi"), allowMissingColumns=True)
+        union_all(wanted, lookup(player_match, wanted, "match_id", "left_semi"))
         .groupBy("match_id")
         .agg(*named(known="true", puuids="sort_array(collect_list(puuid))"))
     )
@@ -163,9 +153,9 @@ def integrity_faults(catalog: Catalog) -> DataFrame:
 
 def catalog_changes(before: Catalog, after: Catalog) -> DataFrame:
     """Per match of `after`: what happened to its row, and how many of its links and linked accounts are new."""
-    links = after.player_match.join(
-        before.player_match.withColumn("old_link", F.lit(True)), ["match_id", "puuid"], "left"
-    ).join(before.players.selectExpr("puuid", "true AS old_player"), "puuid", "left")
+    old_links = before.player_match.withColumn("old_link", F.lit(True))
+    old_players = before.players.selectExpr("puuid", "true AS old_player")
+    links = lookup(after.player_match.join(old_links, ["match_id", "puuid"], "left"), old_players, "puuid")
     counts = links.groupBy("match_id").agg(
         *named(links="count(*)", new_links="count_if(old_link IS NULL)", new_players="count_if(old_player IS NULL)")
     )

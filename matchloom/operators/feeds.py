@@ -124,7 +124,8 @@ def player_records(rows: DataFrame, players: DataFrame) -> DataFrame:
         .join(items, SPIDER_KEYS, "left")
         .select(
             *SPIDER_KEYS,
-            *named(kind="'SpiderGraph'", record_key="concat(period, '-', user_id)", SpiderGraph=F.struct(*spider_graph)),
+            *named(kind="'SpiderGraph'", record_key="concat(period, '-', user_id)"),
+            F.struct(*spider_graph).alias("SpiderGraph"),
         )
     )
     overall = player_global(rows, players).select(

@@ -14,6 +14,7 @@ from matchloom.operators.skew import lookup
 MAX_RETRIES = 3
 DELIVERY_KEYS = ["user_id", "match_id", "data_type"]
 
+_LONGEST_BACKOFF_S = 30
 _SUCCEEDED = "http_status BETWEEN 200 AND 299"
 # A null status is a transport error.
 _SERVICE_ERROR = "(http_status IS NULL OR http_status = 408 OR http_status >= 500)"
@@ -50,6 +51,26 @@ def fetch_outcomes(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataF
     )
 
 
+def retry_schedule(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """For each task that should be retried: its next attempt, the wait, and the epoch second from which it is due.
+
+    A throttled task waits as long as the service asked. Any other waits a second after its first attempt and twice as
+    long after each further one, up to half a minute. The wait starts when the last attempt ended.
+    """
+    attempt = "struct(attempt_no, region, sent_at, duration_ms, http_status, retry_after)"
+    backoff = f"least(bigint(pow(2, least(attempt_no - 1, 5))), {_LONGEST_BACKOFF_S})"
+    ended_s = F.ceil((epoch_units("sent_at", MICROS) + F.expr("1000L * coalesce(duration_ms, 0)")) / MICROS)
+    return (
+        attempts.groupBy("task_id")
+        .agg(*named(last=f"max_by({attempt}, attempt_no)"))
+        .select("task_id", "last.*")
+        .where(f"{_RETRYABLE} AND attempt_no <= {max_retries}")
+        .withColumn("wait_s", F.expr(f"IF(http_status = 429, greatest(try_cast(retry_after AS bigint), 0), {backoff})"))
+        .withColumns({"next_attempt": F.col("attempt_no") + 1, "due_at": ended_s + F.col("wait_s")})
+        .select("task_id", "region", "next_attempt", "wait_s", "due_at")
+    )
+
+
 def attach_replies(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each match task as an envelope holding its last reply, with the `reason` why it cannot be published, or null.
 
@@ -105,7 +126,8 @@ def rate_limit_peaks(attempts: DataFrame, span_s: int = 120) -> DataFrame:
     changes = instants.withColumn(
         "stretch", F.expr(f"explode(sequence(sent div {stretch}, (sent + {span}) div {stretch}))")
     ).selectExpr("*", f"stack(2, sent, attempts, sent + {span}, -attempts) AS (moment, change)")
-    so_far = Window.partitionBy("region", "stretch").orderBy("moment", "change").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("region", "stretch").orderBy("moment", "change")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
         changes.withColumn("load", F.sum("change").over(so_far))
         .where(f"change > 0 AND stretch = sent div {stretch}")
@@ -148,7 +170,11 @@ def task_deliveries(starts: DataFrame, arrivals: DataFrame, within_s: int = HOUR
     period = f"floor(second / {within_s})"
     asked = starts.selectExpr(*DELIVERY_KEYS, "second", f"{period} AS period", "0 AS arrivals", "true AS is_start")
     arrived = arrivals.selectExpr(
-        *DELIVERY_KEYS, "second", f"explode(array({period} - 1, {period})) AS period", "1 AS arrivals", "false AS is_start"
+        *DELIVERY_KEYS,
+        "second",
+        f"explode(array({period} - 1, {period})) AS period",
+        "1 AS arrivals",
+        "false AS is_start",
     )
     ahead = Window.partitionBy(*DELIVERY_KEYS, "period").orderBy("second").rangeBetween(0, within_s)
     answers = (

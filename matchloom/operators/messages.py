@@ -136,4 +136,4 @@ def encode_statuses(statuses: DataFrame, schema_id: int = STATUS_SCHEMA_ID) -> D
         failureReason=wrap_union("failure_reason", "FailureReason"),
     )
     value = frame(schema_id, to_json_with_nulls(F.struct(*record)))
-    return statuses.select("log_offset", *named(key="binary(user_id)", value=value))
+    return statuses.select("log_offset", *named(topic="'download-status'", key="binary(user_id)", value=value))

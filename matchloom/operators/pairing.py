@@ -1,8 +1,6 @@
-"""Bringing a match's result and timeline together.
+"""Pairing the newest result of each match with its newest timeline, so that a match counts once in all statistics.
 
-There are two rules. Statistics use the *newest* copy of each half, so that a match counts once however often it was
-fetched. The live feeds use *arrival order*: a match holds one waiting half, a newer half of the same type replaces it,
-and a half of the other type completes the pair and leaves nothing waiting, so a match can be paired again.
+The live feeds pair in order of arrival instead; see `arrivals`.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from matchloom.domain import RESULT, TIMELINE
 from matchloom.functions.columns import named
 from matchloom.operators.documents import FULL, Layout, usable_halves
-from matchloom.operators.skew import numbered, offset_block, running
+from matchloom.operators.skew import offset_block, running
 from matchloom.session import materialize
 
 IS_PAIRED = "result_offset IS NOT NULL AND timeline_offset IS NOT NULL"
@@ -49,133 +47,6 @@ def decided(pairs: DataFrame) -> DataFrame:
     return pairs.where("result.winningTeam IN (100, 200)")
 
 
-def trace_pairing(halves: DataFrame, max_wait_s: int | None = None) -> DataFrame:
-    """Apply the arrival-order rule, and add each half's `outcome` and `partner_offset`.
-
-    The outcome is `paired`; `replaced` by a newer half of its type; `unpaired`, if the next half was obtained more than
-    `max_wait_s` later; or still `waiting`. Pass narrow rows, since every column travels through the windows.
-
-    Only neighbours in a match's log can pair. Call a run of halves in which each could pair with the one before a
-    chain: its first and second pair, then its third and fourth, and so on. A half's outcome thus follows from its
-    neighbours and its place in the chain. Windows find these within blocks of the log, and one row per block carries
-    the chain across block borders, so a match with very many copies is still spread over many tasks.
-    """
-
-    def in_time(first: str, second: str) -> str:
-        return "true" if max_wait_s is None else f"bigint({second}.obtained_at) - {first}.obtained_at <= {max_wait_s}"
-
-    def could_pair(first: str, second: str) -> str:
-        return f"({first}.data_type != {second}.data_type AND {in_time(first, second)})"
-
-    in_block = "OVER (PARTITION BY match_id, block ORDER BY log_offset)"
-    placed = (
-        halves.select("match_id", "log_offset", *named(block=offset_block("log_offset"), half="struct(*)"))
-        .selectExpr(
-            "*",
-            f"row_number() {in_block} AS place",
-            f"first(half) {in_block} AS block_head",
-            f"lag(half) {in_block} AS previous",
-            f"lead(half) {in_block} AS following",
-        )
-        .selectExpr("*", f"max(IF(NOT {could_pair('previous', 'half')}, place, NULL)) {in_block} AS chain_start")
-    )
-
-    by_block = "PARTITION BY match_id ORDER BY block"
-    borders = (
-        placed.where("following IS NULL")
-        .selectExpr(
-            "*",
-            f"sum(place) OVER ({by_block}) - place AS earlier",
-            f"lag(half) OVER ({by_block}) AS before_block",
-            f"lead(block_head) OVER ({by_block}) AS after_block",
-        )
-        .withColumn("head_start", F.expr(f"IF({could_pair('before_block', 'block_head')}, NULL, 1)"))
-        .selectExpr(
-            "match_id",
-            "block",
-            "before_block",
-            "after_block",
-            f"""coalesce(
-                head_start,
-                max(earlier + coalesce(chain_start, head_start))
-                    OVER ({by_block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - earlier
-            ) AS carried_start""",
-        )
-        .where("before_block IS NOT NULL OR after_block IS NOT NULL")
-    )
-
-    neighbours = placed.join(borders, ["match_id", "block"], "left").selectExpr(
-        "half",
-        "coalesce(previous, before_block) AS previous",
-        "coalesce(following, after_block) AS following",
-        "(place - coalesce(chain_start, carried_start, 1)) % 2 = 1 AS completes",
-    )
-    is_completed = could_pair("half", "following")
-    return neighbours.selectExpr(
-        "half.*",
-        f"""CASE WHEN completes OR {is_completed} THEN 'paired'
-                 WHEN following IS NULL THEN 'waiting'
-                 WHEN {in_time("half", "following")} THEN 'replaced'
-                 ELSE 'unpaired' END AS outcome""",
-        f"""CASE WHEN completes THEN previous.log_offset
-                 WHEN {is_completed} THEN following.log_offset END AS partner_offset""",
-    )
-
-
-def replay_pairs(halves: DataFrame) -> DataFrame:
-    """The pairs that the arrival-order rule emits, numbered per match."""
-    traced = trace_pairing(halves.select("match_id", "log_offset", "data_type"))
-    pairs = traced.where("partner_offset < log_offset").selectExpr(
-        "match_id",
-        f"coalesce({_RESULT_OFFSET}, partner_offset) AS result_offset",
-        f"coalesce({_TIMELINE_OFFSET}, partner_offset) AS timeline_offset",
-    )
-    in_order = numbered(materialize(pairs), ["match_id"], ["result_offset"], offset_block("result_offset"), "pair_no")
-    return in_order.select("match_id", "pair_no", "result_offset", "timeline_offset")
-
-
-def assemble_pairs(traced: DataFrame) -> DataFrame:
-    """Merge traced halves that carry their documents into one row per pair.
-
-    `pair_offset` and `obtained_at` are those of the half that completed the pair.
-    """
-    return (
-        traced.where("outcome = 'paired'")
-        .groupBy("match_id", F.greatest("log_offset", "partner_offset").alias("pair_offset"))
-        .agg(
-            *named(
-                obtained_at="max_by(obtained_at, log_offset)",
-                result_offset=f"max({_RESULT_OFFSET})",
-                timeline_offset=f"max({_TIMELINE_OFFSET})",
-                result="any_value(result, true)",
-                timeline="any_value(timeline, true)",
-            )
-        )
-    )
-
-
-def pending_halves(envelopes: DataFrame) -> DataFrame:
-    """The half that each match still holds at the end of the log, and how long it has waited by the log's own clock."""
-    halves = usable_halves(envelopes).select("match_id", "log_offset", "data_type", "obtained_at", "user_id")
-    now = envelopes.agg(F.max("obtained_at").cast("bigint")).scalar()
-    return (
-        trace_pairing(halves)
-        .where("outcome = 'waiting'")
-        .select(
-            "match_id",
-            *named(held_type="data_type", missing_type=other_type("data_type")),
-            "log_offset",
-            "user_id",
-            (now - F.col("obtained_at")).alias("waiting_s"),
-        )
-    )
-
-
-def other_type(data_type: str) -> str:
-    """SQL for the data type that completes a half."""
-    return f"IF({data_type} = '{RESULT}', '{TIMELINE}', '{RESULT}')"
-
-
 def repeat_download_cost(halves: DataFrame) -> DataFrame:
     """Per user, the fetches of documents that had been fetched before: how many, how large, and whether they changed.
 

@@ -1,7 +1,6 @@
 """Statistics of users and clubs per month and season.
 
-Rows are first summed per account and month. That shrinks even the busiest account to a handful of rows before it is
-joined to its user and counted in both its periods.
+Both periods come out of one aggregation: each row is counted in its month and its season, and summed on the map side.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from matchloom.operators.match_stats import (
     player_rows,
     with_contribution,
 )
+from matchloom.operators.skew import lookup
 
 RECORD_LAYOUT = Layout.of(participant="puuid kills deaths assists")
 GLOBAL_LAYOUT = RECORD_LAYOUT | CONTRIBUTION_LAYOUT
@@ -76,19 +76,14 @@ def roll_up_users(
     `users` maps each `puuid` to the columns that identify a user. `periods` gives the periods that a month counts in;
     pass another function for another season calendar.
     """
-    means = means or {}
-    partial = {name: f"sum({value})" for name, value in {**sums, **means}.items()}
-    counts = {f"{name}_count": f"count({value})" for name, value in means.items()}
-    totals = {name: f"sum({name})" for name in sums}
-    averages = {name: f"try_divide(sum({name}), sum({name}_count))" for name in means}
-    return (
-        rows.groupBy("puuid", "month", *keys)
-        .agg(*named(**partial, **counts))
-        .join(users, "puuid")
-        .withColumn("period", F.explode(periods("month")))
-        .groupBy(*users.drop("puuid").columns, "period", *keys)
-        .agg(*named(**totals, **averages))
-    )
+    totals = {name: f"sum({value})" for name, value in sums.items()}
+    averages = {name: f"avg({value})" for name, value in (means or {}).items()}
+    user = [name for name in users.columns if name != "puuid"]
+    return _by_user_and_period(rows, users, periods).groupBy(*user, "period", *keys).agg(*named(**totals, **averages))
+
+
+def _by_user_and_period(rows: DataFrame, users: DataFrame, periods: Callable[[str], Column] = periods_of) -> DataFrame:
+    return lookup(rows, users, "puuid", "inner").withColumn("period", F.explode(periods("month")))
 
 
 def player_global(rows: DataFrame, players: DataFrame) -> DataFrame:
@@ -115,8 +110,13 @@ def player_spider(rows: DataFrame, players: DataFrame) -> DataFrame:
 
 def most_used_items(rows: DataFrame, players: DataFrame, top: int = 6) -> DataFrame:
     """The items that each user holds most often per period, champion and position. Item 0 is an empty place."""
-    held = rows.where(HAS_POSITION).withColumn("item_id", F.explode("item_ids")).where("item_id != 0")
-    uses = roll_up_users(held, site_users(players), [*SPIDER_KEYS[2:], "item_id"], {"uses": "1"})
+    uses = (
+        _by_user_and_period(rows.where(HAS_POSITION), site_users(players))
+        .withColumn("item_id", F.explode("item_ids"))
+        .where("item_id != 0")
+        .groupBy(*SPIDER_KEYS, "item_id")
+        .agg(*named(uses="count(*)"))
+    )
     rank = F.row_number().over(Window.partitionBy(*SPIDER_KEYS).orderBy(F.desc("uses"), "item_id"))
     return uses.select(*SPIDER_KEYS, rank.alias("item_rank"), "item_id", "uses").where(F.col("item_rank") <= top)
 

@@ -15,9 +15,10 @@ from matchloom.domain import (
     RANKED_QUEUE_ID,
     RESULT,
 )
-from matchloom.functions.columns import first_fault, named, sql_list
+from matchloom.functions.columns import first_fault, named, sql_list, union_all
 from matchloom.functions.encodings import percent_encode
 from matchloom.functions.identifiers import is_match_id, is_uuid, queue_of, split_player_tag
+from matchloom.operators.skew import lookup
 
 # The game service's routes. The default host is a placeholder that never resolves.
 DEFAULT_HOST = "game.invalid"
@@ -67,6 +68,53 @@ def queue_depth(tasks: DataFrame) -> DataFrame:
     return pending.unionByName(empty).groupBy("queue").agg(F.sum("pending").alias("pending"))
 
 
+def queue_backlog(tasks: DataFrame) -> DataFrame:
+    """Per queue and day with traffic: tasks pushed and taken, the mean wait of those taken, and what is left pending.
+
+    The running total is taken over daily counts, of which a queue has one a day.
+    """
+    waited = "bigint(taken_at - pushed_at)"
+    moves = f"stack(2, date(pushed_at), 1, bigint(NULL), date(taken_at), 0, {waited}) AS (day, is_push, wait_s)"
+    return (
+        tasks.where(f"{_HAS_REGION} AND {_HAS_QUEUE}")
+        .selectExpr("concat(region, '-', queue_name) AS queue", moves)
+        .where("day IS NOT NULL")
+        .groupBy("queue", "day")
+        .agg(*named(pushed="sum(is_push)", taken="count(wait_s)", mean_wait_s="avg(wait_s)"))
+        .selectExpr(
+            *["queue", "string(day) AS day", "pushed", "taken", "mean_wait_s"],
+            "sum(pushed - taken) OVER (PARTITION BY queue ORDER BY day) AS backlog",
+        )
+    )
+
+
+def redundant_tasks(tasks: DataFrame, halves: DataFrame) -> DataFrame:
+    """The pending match tasks that would only spend request quota on a document that is already provided for.
+
+    The `reason` is `downloaded` if a usable copy exists, with the first one's `log_offset`. Otherwise it is `queued`,
+    with the `kept_task_id` of the earliest pending task for the same document.
+    """
+    document = ["match_id", "data_type"]
+    pending = tasks.where(f"taken_at IS NULL AND queue_name = '{MATCH_QUEUE}' AND {_HAS_REGION}")
+    pending = pending.select("task_id", "user_id", *document)
+    providers = (
+        union_all(pending, halves.select(*document, "log_offset"))
+        .groupBy(*document)
+        .agg(*named(first_task="min(task_id)", log_offset="min(log_offset)"))
+        .where("first_task IS NOT NULL")
+    )
+    return (
+        lookup(pending, providers, document, "inner")
+        .where("log_offset IS NOT NULL OR task_id != first_task")
+        .selectExpr(
+            *pending.columns,
+            "IF(log_offset IS NULL, 'queued', 'downloaded') AS reason",
+            "log_offset",
+            "IF(log_offset IS NULL, first_task, NULL) AS kept_task_id",
+        )
+    )
+
+
 def request_urls(tasks: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """The `url` of every pending task, or null if it lacks something that its address needs.
 
@@ -86,7 +134,9 @@ def request_urls(tasks: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     match = F.concat(F.lit(_MATCH_ROUTE), required("match_id"), half)
 
     queue = F.col("queue_name")
-    path = F.when(queue == ACCOUNT_QUEUE, account).when(queue == LISTING_QUEUE, listing).when(queue == MATCH_QUEUE, match)
+    path = (
+        F.when(queue == ACCOUNT_QUEUE, account).when(queue == LISTING_QUEUE, listing).when(queue == MATCH_QUEUE, match)
+    )
     url = F.when(F.expr(_HAS_REGION), F.concat(F.lit("https://"), "region", F.lit(f".{host}/"), path))
     return tasks.where("taken_at IS NULL").select(
         "task_id", *named(url=url, region=f"IF({_HAS_REGION}, region, 'unroutable')")

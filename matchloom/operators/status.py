@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.domain import DOWNLOAD_STATUSES
-from matchloom.functions.columns import named
+from matchloom.functions.columns import named, union_all
 from matchloom.functions.periods import HOUR_S, epoch_units
-from matchloom.operators.fetching import DELIVERY_KEYS, match_tasks
-from matchloom.operators.skew import offset_block, running
+from matchloom.operators.fetching import DELIVERY_KEYS, fetch_outcomes, match_tasks
+from matchloom.operators.skew import lookup, offset_block, running
 
 
 def latest_status(statuses: DataFrame) -> DataFrame:
@@ -38,22 +38,50 @@ def download_progress(tasks: DataFrame, halves: DataFrame) -> DataFrame:
     )
 
 
+def closing_statuses(statuses: DataFrame, tasks: DataFrame, attempts: DataFrame, halves: DataFrame) -> DataFrame:
+    """The status that ends the download of each user who is still PROCESSING but has nothing left to wait for.
+
+    It is COMPLETED if all their planned documents have arrived. It is FAILED if some have not and every task for those
+    has failed for good, with the reason of the last such task. Until it is logged, the user's new requests are blocked.
+    """
+    planned = match_tasks(tasks).select("task_id", *DELIVERY_KEYS).dropna()
+    tried = planned.join(fetch_outcomes(attempts).select("task_id", "failure_reason"), "task_id", "left")
+    documents = (
+        union_all(tried, halves.select(*DELIVERY_KEYS))
+        .groupBy(*DELIVERY_KEYS)
+        .agg(
+            *named(
+                arrived="any(task_id IS NULL)",
+                given_up="count(failure_reason) = count(task_id)",
+                last_task="max(struct(task_id, failure_reason))",
+            )
+        )
+        .where("last_task.task_id IS NOT NULL")
+    )
+    downloads = documents.groupBy("user_id").agg(
+        *named(
+            is_over="every(arrived OR given_up)",
+            status="IF(every(arrived), 'COMPLETED', 'FAILED')",
+            failure_reason="max(IF(arrived, NULL, last_task)).failure_reason",
+            expected="count(*)",
+            received="count_if(arrived)",
+        )
+    )
+    active = latest_status(statuses).where("status = 'PROCESSING'").select("user_id", "riot_id", "server", "puuid")
+    return active.join(downloads.where("is_over").drop("is_over"), "user_id")
+
+
 def block_active_downloads(requests: DataFrame, statuses: DataFrame) -> DataFrame:
     """For each request, its user's last status logged strictly before it; it is `blocked` if that is PROCESSING.
 
-    This as-of join is a running maximum over both logs in time order. Requests have no `logged` record and so sort
-    before statuses of the same instant.
+    This as-of join reduces both logs to one row per user and instant, and takes a running maximum over earlier ones.
     """
-    asked = requests.selectExpr("user_id", "requested_at AS time", "log_offset")
+    asked = requests.selectExpr("log_offset", "user_id", "requested_at AS time")
     logged = statuses.selectExpr("user_id", "logged_at AS time", "struct(logged_at, log_offset, status) AS logged")
-    merged = running(
-        asked.unionByName(logged, allowMissingColumns=True),
-        ["user_id"],
-        ["time", "logged"],
-        F.floor(epoch_units("time") / HOUR_S),
-        last=(F.max, "logged"),
-    )
-    return merged.where("logged IS NULL").selectExpr(
+    instants = union_all(asked, logged).groupBy("user_id", "time").agg(*named(logged="max(logged)"))
+    hour = F.floor(epoch_units("time") / HOUR_S)
+    history = running(instants, ["user_id"], ["time"], hour, inclusive=False, last=(F.max, "logged"))
+    return lookup(asked, history, ["user_id", "time"]).selectExpr(
         "log_offset",
         "user_id",
         "last.log_offset AS status_offset",

@@ -1,4 +1,4 @@
-"""The feeds in their binary form: framed Avro messages that other producers and consumers exchange with this library."""
+"""The feeds in their binary form: the framed Avro messages that other producers and consumers exchange."""
 
 from __future__ import annotations
 
@@ -79,12 +79,16 @@ def statistics_feeds(enriched: DataFrame, players: DataFrame) -> dict[str, DataF
         **{path: known(f"stats.{path}") for path in shares},
     )
     users = player_records(player_rows(with_contribution(enriched)), players)
+    matches = match_records(enriched)
     clubs = club_records(club_profiles(team_rows(enriched)))
     return {
         "match-to-store": _keyed(archive_records(enriched), "matchId", "matchId", "POSTMATCH", "BYTIME"),
-        **{f"match-{name}-data": _keyed(feed, "matchId", "matchId", "data") for name, feed in match_feeds(enriched).items()},
+        **{
+            f"match-{name}-data": _keyed(feed, "matchId", "matchId", "data")
+            for name, feed in match_feeds(enriched).items()
+        },
         "stats-player": _keyed(users, "record_key", userId="user_id", period="period", stats=player_stats),
-        "stats-match": _keyed(match_records(enriched), "matchId", "matchId", "team100Id", "team200Id", stats=match_stats),
+        "stats-match": _keyed(matches, "matchId", "matchId", "team100Id", "team200Id", stats=match_stats),
         "stats-team-period": _keyed(clubs, "teamId", "teamId", "period", spiderGraph=known("spiderGraph")),
     }
 

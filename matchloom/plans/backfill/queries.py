@@ -37,7 +37,8 @@ def month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked matches inside each queued listing window, planned or hand-made."""
     tasks, listings = read_tables(spark, data_dir, "queue_tasks", "match_listings")
-    windows = tasks.where(F.col("queue_name") == LISTING_QUEUE).select("task_id", "user_id", "puuid", "start_ts", "end_ts")
+    listing_tasks = tasks.where(F.col("queue_name") == LISTING_QUEUE)
+    windows = listing_tasks.select("task_id", "user_id", "puuid", "start_ts", "end_ts")
     return backfill.list_matches(windows, listings).select("task_id", "match_id", "user_id", "puuid", "game_start")
 
 

@@ -26,7 +26,8 @@ def monthly_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into monthly averages; returns the live store and the history store together."""
     run = fresh_run(spark, "averages")
     keep_monthly_averages(stream_table(spark, data_dir, "player_events"), run, f"{AS_OF:%Y-%m}")
-    return union_all(*(read_output(spark, f"{run.output}/{route}").withColumn("route", F.lit(route)) for route in ROUTES))
+    stores = [read_output(spark, f"{run.output}/{route}").withColumn("route", F.lit(route)) for route in ROUTES]
+    return union_all(*stores)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

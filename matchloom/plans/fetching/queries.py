@@ -25,6 +25,16 @@ def queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.queue_depth(read_table(spark, data_dir, "queue_tasks"))
 
 
+def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each queue's traffic, waiting time and backlog day by day, to show where workers fall behind."""
+    return queues.queue_backlog(read_table(spark, data_dir, "queue_tasks"))
+
+
+def redundant_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending tasks whose document is already downloaded or queued, so that no quota need be spent on them."""
+    return queues.redundant_tasks(read_table(spark, data_dir, "queue_tasks"), read_halves(spark, data_dir))
+
+
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the address of every pending task for an outside fetcher; returns the written manifest."""
     output = work_folder(spark, "manifest")
@@ -37,6 +47,11 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.fetch_outcomes(read_table(spark, data_dir, "fetch_attempts"))
 
 
+def retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each task that should be retried is due, by the service's own waiting time or an exponential back-off."""
+    return fetching.retry_schedule(read_table(spark, data_dir, "fetch_attempts"))
+
+
 def rate_limit_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily peak of requests in two minutes, and the waiting time that rate limits imposed."""
     return fetching.rate_limit_peaks(read_table(spark, data_dir, "fetch_attempts"))
@@ -64,5 +79,6 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_task_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream tasks and envelopes together; returns which match tasks were delivered within an hour."""
     run = fresh_run(spark, "deliveries")
-    track_deliveries(stream_table(spark, data_dir, "queue_tasks"), stream_table(spark, data_dir, "match_envelopes"), run)
+    tasks, envelopes = stream_table(spark, data_dir, "queue_tasks"), stream_table(spark, data_dir, "match_envelopes")
+    track_deliveries(tasks, envelopes, run)
     return read_output(spark, f"{run.output}/deliveries")

@@ -47,7 +47,7 @@ def status_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish status records as framed messages; returns every record's outcome and what its message holds."""
     output = work_folder(spark, "statuses")
     publish_statuses(read_table(spark, data_dir, "download_statuses"), output)
-    messages = read_output(spark, f"{output}/messages").toDF("log_offset", "record_key", "record_bytes")
+    messages = read_output(spark, f"{output}/messages").toDF("log_offset", "topic", "record_key", "record_bytes")
     published = decode_messages(messages).selectExpr(
         "log_offset",
         "'published' AS outcome",

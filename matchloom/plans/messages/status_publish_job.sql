@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT *,
            CASE WHEN server NOT IN (SELECT server FROM regions) THEN 'bad_server'
                 WHEN status NOT IN ('PROCESSING', 'COMPLETED', 'FAILED') THEN 'bad_status'
-                WHEN failure_reason NOT IN ('NOT_FOUND', 'RETRIES_EXCEEDED', 'NETWORK_ERROR', 'TIMEOUT', 'UNKNOWN_ERROR')
+                WHEN failure_reason NOT IN (
+                    'NOT_FOUND', 'RETRIES_EXCEEDED', 'NETWORK_ERROR', 'TIMEOUT', 'UNKNOWN_ERROR')
                     THEN 'bad_reason'
                 ELSE 'published' END AS outcome
     FROM download_statuses

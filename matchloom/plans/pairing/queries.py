@@ -11,7 +11,7 @@ from matchloom.functions.columns import named, union_all, with_columns_once
 from matchloom.functions.metrics import array_sum, count_events
 from matchloom.functions.periods import DAY_S
 from matchloom.jobs.matches import quarantine_envelopes, rebuild_archive
-from matchloom.operators import documents, pairing
+from matchloom.operators import arrivals, documents
 from matchloom.operators.documents import FULL, Layout
 from matchloom.operators.feeds import archived_pairs
 from matchloom.operators.match_stats import IS_OBJECTIVE
@@ -48,12 +48,12 @@ def pair_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the pairs that the pairing stream emits, repeats included, worked out in batch."""
-    return pairing.replay_pairs(read_halves(spark, data_dir))
+    return arrivals.replay_pairs(read_halves(spark, data_dir))
 
 
 def pending_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches still waiting for their other half, so that it can be fetched again."""
-    return pairing.pending_halves(read_table(spark, data_dir, "match_envelopes"))
+    return arrivals.pending_halves(read_table(spark, data_dir, "match_envelopes"))
 
 
 def approx_pairing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "transform(result.participants, p -> struct(bigint(p.kills) AS kills, bigint(p.goldEarned) AS gold)) AS stats",
     )
 
-    def contents(feed: str, key: str, gold: str) -> DataFrame:
+    def contents(feed: str, key: str, gold: str = "gold") -> DataFrame:
         # A single JSON object is read as a list of one.
         stats = f"from_json(get_json_object(data, '$.{key}'), 'array<struct<kills bigint, {gold} bigint>>')"
         return read_output(spark, f"{run.output}/{feed}").selectExpr(
@@ -103,7 +103,7 @@ def match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
             f"cast({stats} AS array<struct<kills bigint, gold bigint>>) AS stats",
         )
 
-    feeds = [contents("player", "player", "goldEarned"), contents("team", "team", "gold"), contents("game", "team", "gold")]
+    feeds = [contents("player", "player", gold="goldEarned"), contents("team", "team"), contents("game", "team")]
     return union_all(archive, *feeds).selectExpr(
         "* EXCEPT (documents, stats)",
         "coalesce(documents, size(stats)) AS entries",

@@ -3,7 +3,8 @@ WITH newest AS (
     SELECT match_id, cutoff, max(result_offset) AS result_offset
     FROM (
         SELECT *, unnest([epoch(TIMESTAMP '2025-01-01'), 'infinity'::DOUBLE]) AS cutoff
-        FROM results JOIN (SELECT match_id, min(timeline_at) AS timeline_at FROM timelines GROUP BY ALL) USING (match_id)
+        FROM results
+        JOIN (SELECT match_id, min(timeline_at) AS timeline_at FROM timelines GROUP BY ALL) USING (match_id)
     )
     WHERE result_at < cutoff AND timeline_at < cutoff
     GROUP BY ALL

@@ -62,7 +62,7 @@ def team_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store users' monthly totals from the older envelopes, then apply the rest; returns each row and how it changed."""
+    """Store users' monthly totals from older envelopes, then apply the rest; returns each row and how it changed."""
     output = work_folder(spark, "refresh")
     envelopes, players = read_tables(spark, data_dir, "match_envelopes", "players")
     stats = OutputTable(spark, f"{output}/stats")
@@ -79,5 +79,6 @@ def period_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_player_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the envelopes into users' monthly statistics, counting each match once; returns the kept table."""
     run = fresh_run(spark, "user-months")
-    keep_monthly_user_stats(stream_table(spark, data_dir, "match_envelopes"), read_table(spark, data_dir, "players"), run)
+    envelopes = stream_table(spark, data_dir, "match_envelopes")
+    keep_monthly_user_stats(envelopes, read_table(spark, data_dir, "players"), run)
     return read_output(spark, f"{run.output}/stats").select(*USER_MONTH, "matches", "winrate", "kda", "contribution")

@@ -16,6 +16,12 @@ def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.download_progress(read_table(spark, data_dir, "queue_tasks"), read_halves(spark, data_dir))
 
 
+def closing_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The COMPLETED or FAILED status that is owed to each user whose download is over but still shows as PROCESSING."""
+    logs = read_tables(spark, data_dir, "download_statuses", "queue_tasks", "fetch_attempts")
+    return status.closing_statuses(*logs, read_halves(spark, data_dir))
+
+
 def block_active_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request, flagged if it was made while the same user's download was still in progress."""
     return status.block_active_downloads(*read_tables(spark, data_dir, "download_requests", "download_statuses"))

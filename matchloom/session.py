@@ -67,11 +67,13 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write `rows` to the shared folder as Parquet and read them back.
 
     Loops use this in place of a checkpoint: the files tell the optimizer their true size, whereas a checkpoint
-    inherits an estimate that every join multiplies.
+    inherits an estimate that every join multiplies. The new folder is removed when the application ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 

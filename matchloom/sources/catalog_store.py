@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.operators.catalog import Catalog
 from matchloom.session import run_together
 from matchloom.sources.inputs import read_table
 from matchloom.sources.outputs import OutputTable
 
 
+class Catalog(NamedTuple):
+    """The three tables of the catalogue."""
+
+    match_status: DataFrame
+    players: DataFrame
+    player_match: DataFrame
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """The catalogue among the input tables."""
     return Catalog(*(read_table(spark, data_dir, name) for name in Catalog._fields))
@@ -35,22 +42,20 @@ def load_catalog(spark: SparkSession, output: str) -> Catalog:
     return Catalog(*(table.read_batch(max(versions)) for table in tables))
 
 
-def read_catalog_jdbc(spark: SparkSession, url: str, properties: Mapping[str, str], connections: int = 16) -> Catalog:
+def read_catalog_jdbc(spark: SparkSession, url: str, connections: int = 16, **properties: str) -> Catalog:
     """The catalogue from PostgreSQL, each table read over several connections by a hash of its key."""
-    keys = {"match_status": "match_id", "players": "puuid", "player_match": "match_id"}
 
-    def slices(key: str) -> list[str]:
-        return [f"abs(mod(hashtext({key}), {connections})) = {index}" for index in range(connections)]
+    def read(name: str, key: str) -> DataFrame:
+        slices = [f"abs(mod(hashtext({key}), {connections})) = {index}" for index in range(connections)]
+        return spark.read.jdbc(url, name, predicates=slices, properties=properties)
 
-    return Catalog(
-        *(spark.read.jdbc(url, name, predicates=slices(keys[name]), properties=dict(properties)) for name in Catalog._fields)
-    )
+    return Catalog(read("match_status", "match_id"), read("players", "puuid"), read("player_match", "match_id"))
 
 
-def write_catalog_jdbc(catalog: Catalog, url: str, properties: Mapping[str, str], connections: int = 16) -> None:
-    """Append the catalogue's rows to a database's tables, the links last so that foreign keys hold."""
+def write_catalog_jdbc(catalog: Catalog, url: str, connections: int = 16, **properties: str) -> None:
+    """Load the catalogue into a database's empty tables, the links last so that foreign keys hold."""
     for name, rows in catalog._asdict().items():
-        rows.write.option("numPartitions", connections).jdbc(url, name, "append", dict(properties))
+        rows.write.option("numPartitions", connections).jdbc(url, name, "append", properties)
 
 
 def _tables(spark: SparkSession, output: str) -> list[OutputTable]:

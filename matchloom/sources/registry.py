@@ -135,7 +135,8 @@ def _write_out_names(schema: Schema, defined: dict[str, Schema]) -> Schema:
         return defined.get(schema.rpartition(".")[2], schema)
     if isinstance(schema, list):
         return [_write_out_names(item, defined) for item in schema]
-    nested = {key: _write_out_names(schema[key], defined) for key in ("type", "fields", "items", "values") if key in schema}
+    parts = schema.keys() & {"type", "fields", "items", "values"}
+    nested = {key: _write_out_names(schema[key], defined) for key in parts}
     schema = {**schema, **nested}
     if schema["type"] in ("record", "enum"):
         schema["name"] = schema["name"].rpartition(".")[2]

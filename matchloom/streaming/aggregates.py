@@ -49,7 +49,7 @@ def keep_monthly_averages(events: DataFrame, run: StreamRun, current_month: str)
 
     def store(changed: DataFrame, _batch: int) -> None:
         with cached(changed):
-            run_together(spark, *(partial(table.upsert, changed.where(route == name)) for name, table in stores.items()))
+            run_together(spark, *(partial(stores[name].upsert, changed.where(route == name)) for name in ROUTES))
 
     quarantine = OutputTable(spark, f"{run.output}/quarantine")
     await_all(

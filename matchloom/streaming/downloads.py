@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
 from matchloom.functions.periods import HOUR_S, epoch_units, parse_month
@@ -11,13 +10,14 @@ from matchloom.operators import backfill
 from matchloom.operators.documents import usable_halves
 from matchloom.operators.fetching import DELIVERY_KEYS, match_tasks, task_deliveries
 from matchloom.operators.messages import REQUEST_COLUMNS, STATUS_COLUMNS, decode_messages
+from matchloom.operators.skew import lookup
 from matchloom.session import cached, run_together
 from matchloom.sources.outputs import OutputTable
 from matchloom.streaming.runner import StreamRun
 
 
 def decode_topic(messages: DataFrame, run: StreamRun) -> None:
-    """Decode framed messages into `requests` and `statuses`, and set bad ones aside in `quarantine` with their bytes."""
+    """Decode framed messages into `requests` and `statuses`, and keep bad ones in `quarantine` with their bytes."""
     origin = ["record_id", "source_name", "schema_id"]
 
     def handle(records: DataFrame, batch: int) -> None:
@@ -25,7 +25,9 @@ def decode_topic(messages: DataFrame, run: StreamRun) -> None:
         with cached(decode_messages(records)) as decoded:
             requests = decoded.where("outcome = 'ok' AND kind = 'request'").select(*origin, *REQUEST_COLUMNS)
             statuses = decoded.where("outcome = 'ok' AND kind = 'status'").select(*origin, *STATUS_COLUMNS)
-            rejected = decoded.where("outcome != 'ok'").selectExpr(*origin, "outcome AS reason", "record_key", "record_bytes")
+            rejected = decoded.where("outcome != 'ok'").selectExpr(
+                *origin, "outcome AS reason", "record_key", "record_bytes"
+            )
             run_together(
                 spark,
                 lambda: OutputTable(spark, f"{run.output}/requests").append(requests, batch),
@@ -87,10 +89,13 @@ def track_deliveries(tasks: DataFrame, envelopes: DataFrame, run: StreamRun, wit
             relevant = events
             if history.batches(before=batch):
                 first, last = events.selectExpr("coalesce(min(second), 0)", "coalesce(max(second), 0)").first()
-                reach = f"second BETWEEN {first - within_s} AND IF(task_id IS NULL, {last + within_s}, {last})"
-                earlier = history.read(batch, matching=events.select(*DELIVERY_KEYS).distinct()).where(reach)
+                reach = f"""second >= {first - within_s}
+                    AND (second <= {last} OR (task_id IS NULL AND second <= {last + within_s}))"""
+                touched = events.select(*DELIVERY_KEYS).distinct()
+                earlier = lookup(history.read(batch).where(reach), touched, DELIVERY_KEYS, "left_semi")
                 relevant = events.unionByName(earlier)
-            answers = task_deliveries(relevant.where("task_id IS NOT NULL"), relevant.where("task_id IS NULL"), within_s)
+            asked, arrived = relevant.where("task_id IS NOT NULL"), relevant.where("task_id IS NULL")
+            answers = task_deliveries(asked, arrived, within_s)
             run_together(spark, lambda: deliveries.upsert(answers, batch), lambda: history.append(events, batch))
 
     run.process(starts.unionByName(arrivals, allowMissingColumns=True), "deliveries", handle)

@@ -1,14 +1,13 @@
 """Pairing the halves of matches as they stream in, and the jobs that consume the pairs.
 
 Waiting halves live in a keyed table beside the outputs. Each batch adds those of the matches it touches to its own
-envelopes and applies the same pairing operator as a batch replay. So everything stays in the JVM, a flood of copies of
+envelopes and applies the same rule as a batch replay. So everything stays in the JVM, a flood of copies of
 one match is spread over many tasks, and the waiting halves can be queried like any table. A replayed batch reads that
 table as it was before the batch, and every output skips a batch it already has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
 
@@ -19,44 +18,40 @@ from matchloom.functions.columns import named
 from matchloom.functions.metrics import kda
 from matchloom.jobs.refresh import USER_MONTH, add_to_totals
 from matchloom.operators.accounts import site_users
+from matchloom.operators.arrivals import ARRIVAL_COLUMNS, MISSING_TYPE, emitted_pairs, settle_halves
 from matchloom.operators.documents import FULL, Layout, keep_events, rejected_envelopes, screen_envelopes
 from matchloom.operators.feeds import archive_records, hourly_lines, match_feeds
 from matchloom.operators.match_stats import enrich, player_rows, with_contribution
-from matchloom.operators.pairing import assemble_pairs, other_type, trace_pairing
 from matchloom.operators.profiles import GLOBAL_LAYOUT, RECORD_SUMS, roll_up_users
 from matchloom.session import cached, run_together
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming.runner import BatchHandler, StreamRun, await_all
 
-_PLACE = ["match_id", "log_offset", "data_type", "obtained_at"]
-
 
 def pairing_step(
-    output: str, publish: Callable[[DataFrame, int], object], layout: Layout = FULL, max_wait_s: int | None = None
+    output: str, publish: BatchHandler, layout: Layout = FULL, max_wait_s: int | None = None
 ) -> BatchHandler:
     """A batch handler that pairs envelopes, keeping `waiting` and `quarantine` in the output folder.
 
-    `publish` gets the batch's halves and the waiting ones they met, with their documents and the `outcome` and
-    `partner_offset` of `trace_pairing`. Batches must come in log order; within one, any order will do.
+    `publish` gets what `settle_halves` makes of the batch's halves and the waiting ones that they meet. Batches must
+    come in log order; within one, any order will do.
     """
 
     def handle(envelopes: DataFrame, batch: int) -> None:
         spark = envelopes.sparkSession
         waiting = OutputTable(spark, f"{output}/waiting", keys=["match_id"])
+        screened = keep_events(screen_envelopes(envelopes, layout))
+        screened = screened.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
         with ExitStack() as kept:
-            screened = keep_events(screen_envelopes(envelopes, layout))
-            screened = kept.enter_context(cached(screened.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))))
-            halves = screened.where("reason IS NULL").drop("payload", "reason")
+            halves = kept.enter_context(cached(screened)).where("reason IS NULL").drop("payload", "reason")
             held = halves.limit(0)
             if waiting.batches(before=batch):
                 held = kept.enter_context(cached(waiting.read(batch, matching=halves.select("match_id").distinct())))
-            halves = halves.unionByName(held)
-            outcomes = trace_pairing(halves.select(*_PLACE), max_wait_s).select("log_offset", "outcome", "partner_offset")
-            traced = kept.enter_context(cached(halves.join(outcomes, "log_offset")))
-            still_waiting = traced.where("outcome = 'waiting'").select(*halves.columns)
+            settled = kept.enter_context(cached(settle_halves(halves.unionByName(held), max_wait_s)))
+            still_waiting = settled.where("outcome = 'waiting'").select(*halves.columns)
             run_together(
                 spark,
-                lambda: publish(traced, batch),
+                lambda: publish(settled, batch),
                 lambda: waiting.upsert(still_waiting, batch, remove=held.join(still_waiting, "match_id", "left_anti")),
                 lambda: OutputTable(spark, f"{output}/quarantine").append(rejected_envelopes(screened), batch),
             )
@@ -65,17 +60,17 @@ def pairing_step(
 
 
 def log_pairs(envelopes: DataFrame, run: StreamRun, max_wait_s: int | None = None) -> None:
-    """Append every emitted pair with its reduced documents to `pairs`, and the halves that lost their place to `released`.
+    """Append every emitted pair with its reduced documents to `pairs`, and the halves given up to `released`.
 
     With `max_wait_s`, a half is given up as `unpaired` when the next one for its match was obtained that much later.
     """
 
-    def publish(traced: DataFrame, batch: int) -> None:
-        spark = traced.sparkSession
-        released = traced.where("outcome IN ('replaced', 'unpaired')").drop("result", "timeline", "partner_offset")
+    def publish(settled: DataFrame, batch: int) -> None:
+        spark = settled.sparkSession
+        released = settled.where("outcome IN ('replaced', 'unpaired')").drop("result", "timeline", "partner_offset")
         run_together(
             spark,
-            lambda: OutputTable(spark, f"{run.output}/pairs").append(assemble_pairs(traced), batch),
+            lambda: OutputTable(spark, f"{run.output}/pairs").append(emitted_pairs(settled), batch),
             lambda: OutputTable(spark, f"{run.output}/released").append(released, batch),
         )
 
@@ -84,21 +79,21 @@ def log_pairs(envelopes: DataFrame, run: StreamRun, max_wait_s: int | None = Non
 
 def write_refetch_list(spark: SparkSession, output: str) -> None:
     """Write the halves that `log_pairs` gave up or still holds to `refetch`, each with the type that it lacks."""
-    half = [*_PLACE, "user_id", "puuid"]
-    given_up = read_output(spark, f"{output}/released").where("outcome = 'unpaired'").select(*half)
-    lonely = given_up.unionByName(read_output(spark, f"{output}/waiting").select(*half))
-    OutputTable(spark, f"{output}/refetch").replace(lonely.withColumn("missing_type", F.expr(other_type("data_type"))))
+    half = [*ARRIVAL_COLUMNS, "user_id", "puuid", f"{MISSING_TYPE} AS missing_type"]
+    given_up = read_output(spark, f"{output}/released").where("outcome = 'unpaired'").selectExpr(*half)
+    waiting = read_output(spark, f"{output}/waiting").selectExpr(*half)
+    OutputTable(spark, f"{output}/refetch").replace(given_up.unionByName(waiting))
 
 
 def fan_out(envelopes: DataFrame, run: StreamRun, game_key: str = "team") -> None:
     """Enrich every emitted pair and append it to the `archive` and to the `player`, `team` and `game` feeds."""
 
-    def publish(traced: DataFrame, batch: int) -> None:
-        spark = traced.sparkSession
-        with cached(enrich(assemble_pairs(traced))) as pairs:
-            feeds = {"archive": archive_records(pairs, "pair_offset"), **match_feeds(pairs, "pair_offset", game_key=game_key)}
-            writes = [partial(OutputTable(spark, f"{run.output}/{name}").append, rows, batch) for name, rows in feeds.items()]
-            run_together(spark, *writes)
+    def publish(settled: DataFrame, batch: int) -> None:
+        spark, pairs = settled.sparkSession, enrich(emitted_pairs(settled))
+        feeds = match_feeds(pairs, "pair_offset", game_key=game_key)
+        feeds["archive"] = archive_records(pairs, "pair_offset")
+        tables = {name: OutputTable(spark, f"{run.output}/{name}") for name in feeds}
+        run_together(spark, *(partial(tables[name].append, rows, batch) for name, rows in feeds.items()))
 
     run.process(envelopes, "pairing", pairing_step(run.output, publish))
 
@@ -110,10 +105,10 @@ def write_hourly_files(envelopes: DataFrame, run: StreamRun) -> None:
     """
     outbox = f"{run.output}/outbox"
 
-    def publish(traced: DataFrame, batch: int) -> None:
+    def publish(settled: DataFrame, batch: int) -> None:
         # Gathering each hour keeps the number of files down; a very busy hour is still split.
-        lines = hourly_lines(enrich(assemble_pairs(traced))).hint("rebalance", "hour")
-        OutputTable(traced.sparkSession, outbox).append(lines, batch)
+        lines = hourly_lines(enrich(emitted_pairs(settled))).hint("rebalance", "hour")
+        OutputTable(settled.sparkSession, outbox).append(lines, batch)
 
     pairing = run.start_batches(envelopes, "pairing", pairing_step(run.output, publish))
     if not run.interval:
@@ -128,21 +123,26 @@ def keep_monthly_user_stats(envelopes: DataFrame, players: DataFrame, run: Strea
 
     A match counts with its first pair only; `counted` remembers the matches that have had theirs.
     """
-    sums = {**RECORD_SUMS, "share_total": "coalesce(team_contribution, 0)", "shares": "int(team_contribution IS NOT NULL)"}
+    sums = {
+        **RECORD_SUMS,
+        "share_total": "coalesce(team_contribution, 0)",
+        "shares": "int(team_contribution IS NOT NULL)",
+    }
     ratios = {"winrate": "wins / matches", "kda": kda(), "contribution": "try_divide(share_total, shares)"}
 
-    def publish(traced: DataFrame, batch: int) -> None:
-        spark = traced.sparkSession
+    def publish(settled: DataFrame, batch: int) -> None:
+        spark = settled.sparkSession
         counted = OutputTable(spark, f"{run.output}/counted")
         stats = OutputTable(spark, f"{run.output}/stats", keys=USER_MONTH)
-        results = traced.where("outcome = 'paired' AND result IS NOT NULL")
-        fresh = results.groupBy("match_id").agg(*named(result="min_by(result, log_offset)"))
+        pairs = emitted_pairs(settled)
+        fresh = pairs.groupBy("match_id").agg(*named(result="min_by(result, pair_offset)"))
         if counted.batches(before=batch):
-            fresh = fresh.join(counted.read(batch, matching=results.select("match_id").distinct()), "match_id", "left_anti")
+            known = counted.read(batch, matching=pairs.select("match_id").distinct())
+            fresh = fresh.join(known, "match_id", "left_anti")
         changes = roll_up_users(player_rows(with_contribution(fresh)), site_users(players), [], sums, periods=F.array)
         run_together(
             spark,
-            lambda: add_to_totals(stats, changes.withColumnRenamed("period", "month"), batch, ratios),
+            lambda: add_to_totals(stats, changes.withColumnRenamed("period", "month"), batch, **ratios),
             lambda: counted.append(fresh.select("match_id"), batch),
         )
 

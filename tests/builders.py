@@ -93,7 +93,8 @@ def result(each=lambda slot: {}, **fields):
 
 def timeline(frames=None, events=()):
     """A timeline from a dict of second to ten gold values, and events."""
-    return {"frames": [{"t": t, "gold": gold} for t, gold in (frames or {0: [500] * 10}).items()], "events": list(events)}
+    frames = frames or {0: [500] * 10}
+    return {"frames": [{"t": t, "gold": gold} for t, gold in frames.items()], "events": list(events)}
 
 
 def envelope(offset, document, match_id=MATCH, **columns):

@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 from itertools import accumulate
 
-from matchloom.domain import POSITIONS, RESULT, TIMELINE
+from matchloom.domain import POSITIONS, TIMELINE
 from tests.builders import envelope, epoch, result, timeline
 
 USERS = [f"00000000-0000-4000-8000-00000000000{digit}" for digit in "12Aa"] + ["", "not a uuid"]
@@ -29,6 +29,8 @@ MOMENTS = [
     "2025-03-01T00:00:00",
     "2025-04-06T02:59:59",
 ]
+COUNTS = "kills deaths assists damageDealt damageDealtToBuildings goldEarned goldSpent minionsKilled level".split()
+OPTIONAL_COUNTS = ["visionScore", "minionsConceded", "secondsDead"]
 BAD_PAYLOADS = [
     None,
     "",
@@ -60,15 +62,20 @@ def odd_tables(seed):
         for player in maker.sample(players, maker.randint(1, len(players)))
     ]
     envelopes = [maker.envelope(offset) for offset in maker.offsets(260)]
+    statuses = [maker.status(offset) for offset in maker.offsets(250)]
+    for number, (fetched, status) in enumerate(zip(envelopes[::4], statuses[::4])):
+        fetched["user_id"] = status["user_id"] = f"one-time user {number}"
     tasks = [maker.task(task_id, maker.choice(envelopes)) for task_id in maker.offsets(300)]
     attempts = [
-        maker.attempt(task["task_id"], number) for task in tasks for number in maker.sample(range(1, 6), maker.randint(0, 3))
+        maker.attempt(task["task_id"], number)
+        for task in tasks
+        for number in maker.sample(range(1, 6), maker.randint(0, 3))
     ]
     return {
         "match_envelopes": envelopes,
         "player_events": [maker.event(offset) for offset in maker.offsets(400)],
         "download_requests": [maker.request(offset) for offset in maker.offsets(120)],
-        "download_statuses": [maker.status(offset) for offset in maker.offsets(250)],
+        "download_statuses": statuses,
         "players": players,
         "match_status": catalogue,
         "player_match": links,
@@ -111,7 +118,7 @@ class _Maker(random.Random):
     def result(self):
         accounts = self.choice([ACCOUNTS[:10], self.sample(ACCOUNTS, 10)])
         top = self.choice([0, 4, 4, 4, 2**31 - 1])
-        counts = "kills deaths assists damageDealt damageDealtToBuildings goldEarned goldSpent minionsKilled level".split()
+        items = [0, None, 9, 10, 11, 100, 101, 102, 103, 104]
         unknown = self.choice([0.1, 1])
 
         def each(slot):
@@ -119,9 +126,9 @@ class _Maker(random.Random):
                 "puuid": accounts[slot - 1],
                 "position": self.choice([POSITIONS[(slot - 1) % 5]] * 6 + ["MID", "mid", "", None]),
                 "championId": self.randint(0, 3),
-                "itemIds": self.maybe(self.choices([0, None, 9, 10, 11, 100, 101, 102, 103, 104], k=self.randint(0, 9))),
-                **{name: self.randint(0, top) for name in counts},
-                **{name: self.maybe(self.randint(0, top), unknown) for name in ("visionScore", "minionsConceded", "secondsDead")},
+                "itemIds": self.maybe(self.choices(items, k=self.randint(0, 9))),
+                **{name: self.randint(0, top) for name in COUNTS},
+                **{name: self.maybe(self.randint(0, top), unknown) for name in OPTIONAL_COUNTS},
             }
 
         clubs = [None, "", "club", "Club", "klub é 😀"]

@@ -44,8 +44,9 @@ def test_windows_and_starts_may_be_any_number(spark):
     lowest, highest = -(2**63), 2**63 - 1
     starts = [("a", lowest), ("b", -1), ("b", 1), ("c", highest)]
     ranked = {"puuid": "p1", "queue_id": 420, "match_type": "ranked"}
-    listings = table(spark, "match_listings", [{**ranked, "match_id": name, "game_start": start} for name, start in starts])
+    listings = table(spark, "match_listings", [{**ranked, "match_id": name, "game_start": at} for name, at in starts])
     bounds = [(1, "p1", lowest, highest), (2, "p1", 0, 1), (3, "p1", 1, -1), (4, "p1", None, highest)]
-    listed = list_matches(spark.createDataFrame(bounds, "id int, puuid string, start_ts bigint, end_ts bigint"), listings)
+    queued = spark.createDataFrame(bounds, "id int, puuid string, start_ts bigint, end_ts bigint")
+    listed = list_matches(queued, listings)
     expected = [(1, "a", lowest), (1, "b", -1), (1, "c", highest), (2, "b", 1)]
     assert_same_rows(listed.select("id", "match_id", "game_start").collect(), expected)

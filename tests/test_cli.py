@@ -8,6 +8,7 @@ import pytest
 from matchloom.cli import JOBS, main
 from matchloom.plans.index import all_queries
 from matchloom.sources.outputs import read_output
+from matchloom.sources.topics import MESSAGE_SCHEMA
 from tests.compare import assert_same_rows
 
 
@@ -48,3 +49,17 @@ def test_rosters_load_from_a_folder_of_files(spark, output, tmp_path):
     assert sorted(row.line_no for row in read_output(spark, f"{output}/requests").collect()) == [1, 4]
     quarantine = read_output(spark, f"{output}/quarantine").select("line_no", "reason")
     assert_same_rows(quarantine.collect(), [(2, "blank"), (3, "bad_json")])
+
+
+def test_a_topic_in_a_folder_is_decoded_and_resumes_after_a_crash(spark, output, tmp_path, crash_after):
+    # A made-up request, and a message cut off on purpose.
+    request = b"\0\0\0\0\x05" + json.dumps({"riotId": "a#b", "server": "KR", "userId": "u"}).encode()
+    command = ["decode-topic", "--topic", str(tmp_path), "mixed", "--output", output, "--checkpoint", f"{output}-state"]
+    for partition in range(2):
+        messages = [(None, request, partition, 0, None), (None, request[:3], partition, 1, None)]
+        spark.createDataFrame(messages, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "mixed"), mode="append")
+        with crash_after(2):
+            main(command)
+        main(command)
+    assert sorted(row.record_id for row in read_output(spark, f"{output}/requests").collect()) == [0, 1]
+    assert [row.reason for row in read_output(spark, f"{output}/quarantine").collect()] == ["too_short"] * 2

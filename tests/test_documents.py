@@ -24,7 +24,8 @@ NOT_OBJECTS = [
 
 def test_only_one_standard_json_object_parses(spark):
     texts = spark.createDataFrame([(text,) for text in OBJECTS + NOT_OBJECTS], "text string")
-    parsed = {row[0]: row[1:] for row in texts.select("text", is_object("text"), parse_object("text", "a array<int>")).collect()}
+    rows = texts.select("text", is_object("text"), parse_object("text", "a array<int>")).collect()
+    parsed = {row[0]: row[1:] for row in rows}
     assert parsed == {**dict.fromkeys(OBJECTS, (True, ([1],))), **dict.fromkeys(NOT_OBJECTS, (False, None))}
 
 
@@ -63,7 +64,8 @@ def test_reduced_documents_keep_exactly_what_is_declared(request, spark, tables)
             assert (row.entries, row.events_kept) == (len(reduced["frames"]), len(reduced["events"]))
             assert row.events_kept + row.events_dropped == len(original["events"])
 
-    again = table(spark, "match_envelopes", [envelope(row.log_offset, row.reduced, data_type=row.data_type) for row in rows])
+    resent = [envelope(row.log_offset, row.reduced, data_type=row.data_type) for row in rows]
+    again = table(spark, "match_envelopes", resent)
     twice = documents.reduce_documents(usable_halves(again, FULL)).collect()
     assert {row.log_offset: row.reduced for row in twice} == {row.log_offset: row.reduced for row in rows}
 

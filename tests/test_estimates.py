@@ -27,8 +27,9 @@ def assert_quantiles(estimates, ascending):
 def test_active_players(spark, data_dir):
     exact = """
         SELECT champion, period, count(*), count(DISTINCT player)
-        FROM (SELECT *, unnest([strftime(event_time, '%Y-%m'), year(event_time) || '-S' || (month(event_time) + 3) // 4])
-              AS period FROM player_events)
+        FROM (SELECT *, year(event_time) || '-S' || (month(event_time) + 3) // 4 AS season,
+                     unnest([strftime(event_time, '%Y-%m'), season]) AS period
+              FROM player_events)
         WHERE champion || period || player IS NOT NULL GROUP BY ALL"""
     truth = {row[:2]: row[2:] for row in run_sql(exact, data_dir)[1]}
     rows = approx_active_players(spark, data_dir).collect()

@@ -6,10 +6,10 @@ import pytest
 
 from matchloom.jobs import catalog, downloads, files, publish
 from matchloom.jobs.refresh import refresh_monthly_stats
-from matchloom.operators.catalog import Catalog, integrity_faults
+from matchloom.operators.catalog import integrity_faults
 from matchloom.plans.index import all_statements
 from matchloom.sources import outputs
-from matchloom.sources.catalog_store import load_catalog, read_catalog, store_catalog
+from matchloom.sources.catalog_store import Catalog, load_catalog, read_catalog, store_catalog
 from matchloom.sources.inputs import read_table, read_tables
 from matchloom.sources.outputs import OutputTable, read_output
 from tests.builders import USER, envelope, epoch, result, table, timeline
@@ -27,7 +27,8 @@ def test_fetched_documents_are_published_and_audited_once(spark, odd_dir, output
     for name in ("envelopes", "audit"):
         assert_matches_sql(read_output(spark, f"{output}/{name}"), STATEMENTS["match_fetch_job"], odd_dir)
     misses = read_output(spark, f"{output}/misses").collect()
-    assert len(misses) + read_output(spark, f"{output}/envelopes").count() == tasks.where("queue_name = 'match'").count()
+    published = read_output(spark, f"{output}/envelopes").count()
+    assert len(misses) + published == tasks.where("queue_name = 'match'").count()
     assert {"no_user", "not_attempted", "transport_error", "error_status", "bad_body"} <= {row.reason for row in misses}
 
 
@@ -121,7 +122,8 @@ def test_an_export_loads_again_without_loss_and_only_grows_by_newer_records(spar
 def test_a_refresh_completes_corrects_and_ignores_what_it_has_seen(spark, output, crash_after, monkeypatch):
     monkeypatch.setattr(outputs, "COMPACT_EVERY", 3)
     players = table(spark, "players", [{"puuid": "p1", "user_id": USER, "registered": True}])
-    first, corrected = envelope(1, result()), envelope(3, result(gameStart=epoch("2024-09-30T23:59:59"), winningTeam=200))
+    first = envelope(1, result())
+    corrected = envelope(3, result(gameStart=epoch("2024-09-30T23:59:59"), winningTeam=200))
 
     def refresh(*arrived):
         refresh_monthly_stats(table(spark, "match_envelopes", arrived), players, output)

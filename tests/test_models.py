@@ -59,7 +59,9 @@ def test_player_ratings(spark, data_dir):
     for month, games in sorted(by_month.items()):
         surprises = defaultdict(list)
         for game in games:
-            side = {team: np.mean([ratings[p["puuid"]] for p in game["participants"] if p["teamId"] == team]) for team in (100, 200)}
+            side = Counter()
+            for p in game["participants"]:
+                side[p["teamId"]] += ratings[p["puuid"]] / 5
             for p in game["participants"]:
                 chance = 1 / (1 + 10 ** ((side[300 - p["teamId"]] - side[p["teamId"]]) / 400))
                 surprises[p["puuid"]].append((p["teamId"] == game["winningTeam"]) - chance)
@@ -89,7 +91,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 def test_long_item_lists_are_counted_exactly(spark):
     chance = random.Random(5)
-    builds = [chance.sample(range(1, 6), 3) + list(range(100 * n, 100 * n + chance.choice([0, 40]))) for n in range(1, 21)]
+    rare_items = [list(range(100 * n, 100 * n + chance.choice([0, 40]))) for n in range(1, 21)]
+    builds = [chance.sample(range(1, 6), 3) + items for items in rare_items]
     games = [result(lambda slot, n=n: {"championId": 1, "itemIds": builds[10 * n + slot - 1]}) for n in range(2)]
     counts = Counter(items for build in builds for size in (2, 3) for items in combinations(sorted(build[:3]), size))
     expected = [(",".join(map(str, items)), count) for items, count in counts.items() if count >= 3]
@@ -98,10 +101,11 @@ def test_long_item_lists_are_counted_exactly(spark):
 
 def test_contribution_weights_minimise_their_loss(spark, data_dir):
     games = decided_results(data_dir)
-    totals = [
-        np.array([[sum(p[name] for p in game["participants"] if p["teamId"] == team) for name in MEASURES] for game in games])
-        for team in (100, 200)
-    ]
+
+    def total(game, team, name):
+        return sum(p[name] for p in game["participants"] if p["teamId"] == team)
+
+    totals = [np.array([[total(game, team, name) for name in MEASURES] for game in games]) for team in (100, 200)]
     outcomes = np.array([[1 if game["winningTeam"] == 100 else -1] for game in games])
     edges = outcomes * (totals[0] - totals[1]) / np.maximum(totals[0] + totals[1], 1)
     rows = {row.measure: row for row in queries.contribution_weights(spark, data_dir).collect()}
@@ -142,7 +146,8 @@ def test_a_prediction_sees_neither_the_late_game_nor_the_scored_outcomes(spark):
         for number, winner in enumerate(winners):
             early = [600 - 200 * (number % 2)] * 5 + [500] * 5
             game = result(winningTeam=winner, gameStart=LATER - (number < 2))
-            frames = timeline({0: [0] * 10, 900: early, 901: late_gold}, [{"t": 901, "kind": "DRAGON", "slot": winner // 20}])
+            late_dragon = {"t": 901, "kind": "DRAGON", "slot": winner // 20}
+            frames = timeline({0: [0] * 10, 900: early, 901: late_gold}, [late_dragon])
             rows += [envelope(2 * number, game, str(number)), envelope(2 * number + 1, frames, str(number))]
         (scored,) = win_prediction(paired_matches(table(spark, "match_envelopes", rows)), HISTORY_END).collect()
         return scored.p100, scored.gold_leader
@@ -194,7 +199,9 @@ def test_every_later_or_unplaced_participant_gets_a_position(spark, odd_dir):
     assert {row.predicted_position for row in rows} <= set(POSITIONS)
 
 
-@pytest.mark.parametrize(("train_before", "position"), [(date(2020, 1, 1), None), (HISTORY_END, "TOP"), (HISTORY_END, "BOT")])
+@pytest.mark.parametrize(
+    ("train_before", "position"), [(date(2020, 1, 1), None), (HISTORY_END, "TOP"), (HISTORY_END, "BOT")]
+)
 def test_positions_with_nothing_or_one_thing_to_learn(spark, train_before, position):
     pairs = pairs_of(spark, [result(lambda slot: {"position": position}), result(gameStart=LATER)])
     assert {row.predicted_position for row in infer_positions(pairs, train_before).collect()} == {position}
@@ -203,7 +210,9 @@ def test_positions_with_nothing_or_one_thing_to_learn(spark, train_before, posit
 def test_play_styles_are_tight_and_distances_exact(spark, data_dir):
     numbers = ["kills", "deaths", "assists", "damageDealt", "damageDealtToBuildings", "minionsKilled"]
     games = [game for game in results_of(data_dir).values() if game["durationS"] > 0]
-    played = pd.DataFrame({**p, "minutes": game["durationS"] / 60, "matches": 1} for game in games for p in game["participants"])
+    played = pd.DataFrame(
+        {**p, "minutes": game["durationS"] / 60, "matches": 1} for game in games for p in game["participants"]
+    )
     totals = played.groupby("puuid")[[*numbers, "minutes", "matches"]].sum().query("matches >= 3")
     rates = totals[numbers].div(totals.minutes, axis=0)
     profiles = (rates - rates.mean()) / rates.std(ddof=0)
@@ -231,7 +240,8 @@ def test_recommendations_are_new_ranked_and_better_than_popularity(spark, sample
     fans = Counter(champion for pool in played.values() for champion in pool)
     popular = sorted(fans, key=lambda champion: (-fans[champion], champion))
 
-    picks = dict(list(queries.champion_recommendations(spark, sample_dir).toPandas().sort_values("place").groupby("player")))
+    suggested = queries.champion_recommendations(spark, sample_dir).toPandas()
+    picks = dict(list(suggested.sort_values("place").groupby("player")))
     assert picks.keys() == played.keys()
     hits = popular_hits = 0
     for player, rows in picks.items():
@@ -244,7 +254,7 @@ def test_recommendations_are_new_ranked_and_better_than_popularity(spark, sample
 
 def test_players_who_tried_almost_everything_get_what_is_left(spark):
     plays = [("all", "a"), ("all", "b"), ("all", ""), ("one", "a"), ("one", "a"), (None, "c"), ("none", None)]
-    events = [{"event_time": datetime(2024, 1, 1), "player": player, "champion": champion} for player, champion in plays]
+    events = [{"event_time": datetime(2024, 1, 1), "player": who, "champion": champion} for who, champion in plays]
     events.append({"event_time": datetime(2025, 1, 1), "player": "one", "champion": "late"})
     picks = recommend_champions(table(spark, "player_events", events), HISTORY_END).collect()
     assert_same_rows([(row.player, row.champion) for row in picks], [("one", "b"), ("one", "")])

@@ -5,13 +5,15 @@ from itertools import accumulate, product
 
 import pytest
 
-from matchloom.domain import DATA_TYPES
+from matchloom.domain import DATA_TYPES, RESULT
+from matchloom.operators.arrivals import pending_halves, replay_pairs, settle_halves, trace_pairing
 from matchloom.operators.documents import usable_halves
-from matchloom.operators.pairing import paired_matches, pending_halves, replay_pairs, trace_pairing
+from matchloom.operators.pairing import paired_matches
 from tests.builders import envelope, result, table, timeline
 from tests.compare import assert_same_rows
 
 HALF = "match_id string, log_offset bigint, data_type string, obtained_at int"
+DOCUMENTS = ("result", "timeline")
 
 
 def walk(halves, max_wait_s):
@@ -50,6 +52,21 @@ def test_long_chains_that_span_many_blocks(spark, max_wait_s):
     assert_same_rows(trace_pairing(spark.createDataFrame(halves, HALF), max_wait_s).collect(), walk(halves, max_wait_s))
 
 
+@pytest.mark.parametrize("crowd", [0, 50, 1_000])
+def test_settling_keeps_each_document_with_its_half_whether_or_not_a_match_is_crowded(spark, crowd):
+    chance = random.Random(11)
+    matches = ["hot"] * 15 + [str(number) for number in range(30)]
+    halves = [(chance.choice(matches), 7 * n, chance.choice(DATA_TYPES), chance.randint(0, 13)) for n in range(500)]
+    documents = [f"IF(data_type = '{kind}', log_offset, NULL) AS {name}" for kind, name in zip(DATA_TYPES, DOCUMENTS)]
+    settled = settle_halves(spark.createDataFrame(halves, HALF).selectExpr("*", *documents), 10, crowd)
+    expected = [
+        (offset, outcome, *((offset, partner) if data_type == RESULT else (partner, offset)))
+        for _, offset, data_type, _, outcome, partner in walk(halves, 10)
+        if partner is None or partner < offset
+    ]
+    assert_same_rows(settled.select("log_offset", "outcome", *DOCUMENTS).collect(), expected)
+
+
 def test_the_two_rules_differ_on_repeats(spark):
     documents = [result(), result(), timeline(), timeline(), result(), timeline(), "cut off"]
     envelopes = table(spark, "match_envelopes", [envelope(offset, doc) for offset, doc in enumerate(documents, 1)])

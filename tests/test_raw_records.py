@@ -15,14 +15,21 @@ from tests.compare import assert_same_rows
 
 # Made-up records, most of them broken on purpose.
 REQUEST = {"riotId": " a#é😀", "server": "KR", "userId": "", "puuid": {"string": ""}}
-STATUS = {"riotId": "a#b", "server": "RU", "status": "FAILED", "timestamp": -1, "failureReason": {"FailureReason": "TIMEOUT"}}
+STATUS = {
+    "riotId": "a#b",
+    "server": "RU",
+    "status": "FAILED",
+    "timestamp": -1,
+    "failureReason": {"FailureReason": "TIMEOUT"},
+}
 ODD_VALUES = [None, 1, 1.0, True, "kr", "5", [], {}, {"string": None}, {"string": 1}, {"FailureReason": "x"}]
 NOISE = [None, b"", b" \t\r", b"\x0c", b"\xff", b"null", b"[]", b"{}", b'{"riotId": "\xed\xa0\x80"}', b"BYTIME \xc3"]
 DOCUMENTS = [
     *("{é😀﻿}".encode(encoding) for encoding in ("utf-16", "utf-16-le")),
     *("﻿﻿{😀}".encode(encoding) for encoding in ("utf-16-le", "utf-16-be")),
     ("x😀" * 100_000).encode("utf-16"),
-    *[b"", b"\xff\xfe", b"\xff\xfe\xfe\xff", b"\xff\xfe{", b"\xff\xfe\x00\xd8", b"\x00\xdcx\x00", b"\xfe\xff\xd8\x00\x00x"],
+    *[b"", b"\xff\xfe", b"\xff\xfe\xfe\xff"],
+    *[b"\xff\xfe{", b"\xff\xfe\x00\xd8", b"\x00\xdcx\x00", b"\xfe\xff\xd8\x00\x00x"],
 ]
 
 
@@ -31,7 +38,8 @@ def variants(record):
     changed = [{**record, name: value} for name in (*record, "extra") for value in ODD_VALUES]
     lacking = [{name: value for name, value in record.items() if name != absent} for absent in record]
     whole = json.dumps(record, ensure_ascii=False).encode()
-    return [whole, b" " + whole + b"\r", whole + b"x", whole[:-1], *(json.dumps(item).encode() for item in changed + lacking)]
+    damaged = [json.dumps(item).encode() for item in changed + lacking]
+    return [whole, b" " + whole + b"\r", whole + b"x", whole[:-1], *damaged]
 
 
 def odd_records():

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however the input is cut, and whenever they are stopped or crash."""
 
 import sys
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -68,19 +69,22 @@ def test_a_waiting_half_keeps_its_document_until_a_later_batch(spark, run, inbox
     log_pairs(stream_table(spark, inbox, "match_envelopes", files_per_batch=1), run)
     pairs = OutputTable(spark, f"{run.output}/pairs")
     assert pairs.batches() == [0, 1]
-    assert_same_rows(pairs.read().select("result_offset", "timeline_offset", "result.durationS").collect(), [(1, 3, 77)])
+    assert pairs.read().select("result_offset", "timeline_offset", "result.durationS").collect() == [(1, 3, 77)]
     assert read_output(spark, f"{run.output}/waiting").isEmpty()
     quarantine = read_output(spark, f"{run.output}/quarantine").select("log_offset", "payload", "reason")
     assert_same_rows(quarantine.collect(), [(2, "made-up, broken payload", "bad_json")])
 
 
 def test_the_planner_writes_a_status_per_request_and_its_windows(spark, run, odd_dir):
-    plan_backfill(stream_table(spark, odd_dir, "download_requests"), *read_tables(spark, odd_dir, "players", "match_listings"), run)
-    statuses = read_output(spark, f"{run.output}/statuses").selectExpr("request_offset AS log_offset", "user_id", "status")
+    players, listings = read_tables(spark, odd_dir, "players", "match_listings")
+    plan_backfill(stream_table(spark, odd_dir, "download_requests"), players, listings, run)
+    statuses = read_output(spark, f"{run.output}/statuses").select("request_offset", "user_id", "status")
     assert statuses.count() == len(stored_rows(odd_dir, "download_requests"))
-    assert_matches_sql(statuses, f"SELECT log_offset, user_id, status FROM ({all_statements()['request_statuses']})", odd_dir)
+    issued = f"SELECT log_offset AS request_offset, user_id, status FROM ({all_statements()['request_statuses']})"
+    assert_matches_sql(statuses, issued, odd_dir)
     windows = read_output(spark, f"{run.output}/windows").selectExpr("request_offset AS source_id", "start_ts", "queue")
-    planned = f"SELECT source_id, start_ts, queue FROM ({all_statements()['manual_window_job']}) WHERE origin = 'planner'"
+    planned = f"""SELECT source_id, start_ts, queue FROM ({all_statements()["manual_window_job"]})
+                  WHERE origin = 'planner'"""
     assert_matches_sql(windows, planned, odd_dir)
 
 
@@ -116,6 +120,6 @@ def test_a_job_with_an_interval_keeps_taking_new_files_until_it_fails(spark, run
 
     add_file(inbox, "players", [{"puuid": "first"}])
     with pytest.raises(Exception, match="seen enough"):
-        StreamRun(run.output, run.checkpoint, "1 second").process(stream_table(spark, inbox, "players"), "watch", handle)
+        replace(run, interval="1 second").process(stream_table(spark, inbox, "players"), "watch", handle)
     assert seen == ["first", "later"]
     assert spark.streams.active == []

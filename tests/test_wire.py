@@ -96,7 +96,11 @@ def test_extreme_values_encode_as_apache_avro_does_and_come_back(spark):
         (0, 0, False, 0.0, None, b"", {}),
         (-(2**31), -(2**63), True, -1e300, "", b"\xff\0", {"": []}),
         (2**31 - 1, 2**63 - 1, True, 0.1, "é😀" * 9_000, b"x" * 64, {"a": [0.5] * 200}),
-        *((sign * 64, sign * 2**bits, False, 1.0, "x", b"x" * 63, {"b": [1.0]}) for sign in (1, -1) for bits in (13, 55, 62)),
+        *(
+            (sign * 64, sign * 2**bits, False, 1.0, "x", b"x" * 63, {"b": [1.0]})
+            for sign in (1, -1)
+            for bits in (13, 55, 62)
+        ),
     ]
     records = spark.createDataFrame(values, spark_type(schema)).select(F.struct("*").alias("record"))
     encoded = records.withColumn("data", to_avro_bytes("record", schema))
@@ -138,7 +142,8 @@ def test_the_exchange_accounts_for_every_record(spark, odd_dir):
         "download-start": len(stored_rows(odd_dir, "download_requests")),
         "download-status": len(stored_rows(odd_dir, "download_statuses")),
         "match-data": len(stored_rows(odd_dir, "match_envelopes")),
-        **dict.fromkeys(["match-to-store", "match-player-data", "match-team-data", "match-game-data"], rows_of("pair_latest")),
+        "match-to-store": rows_of("pair_latest"),
+        **dict.fromkeys(["match-player-data", "match-team-data", "match-game-data"], rows_of("pair_latest")),
         "stats-player": rows_of("player_stats_publish_job"),
         "stats-match": 2 * rows_of("pair_latest"),
         "stats-team-period": rows_of("team_period_job"),
@@ -180,7 +185,8 @@ def test_each_message_is_read_with_the_schema_that_wrote_it(spark, registry):
         b"\x01\0\0\0\x02": ("bad_magic", None),
         None: ("too_short", None),
     }
-    decoded = decode_feed(spark.createDataFrame([(value,) for value in cases], "value binary"), "download-start", registry)
+    received = spark.createDataFrame([(value,) for value in cases], "value binary")
+    decoded = decode_feed(received, "download-start", registry)
     assert {row.value: (row.outcome, row.record) for row in decoded.collect()} == cases
 
 
@@ -203,4 +209,4 @@ def test_a_streaming_job_reads_a_binary_topic(spark, tmp_path):
     stream = read_topic(spark, str(tmp_path), "download-status", streaming=True)
     run = StreamRun(str(tmp_path / "output"), str(tmp_path / "checkpoint"))
     keep_latest_status(feed_as_log(decode_feed(stream, "download-status"), "download-status"), run)
-    assert_same_rows(read_output(spark, f"{run.output}/latest").select("user_id", "status").collect(), [("user", "COMPLETED")])
+    assert read_output(spark, f"{run.output}/latest").select("user_id", "status").collect() == [("user", "COMPLETED")]
