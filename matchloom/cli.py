@@ -50,6 +50,7 @@ _OPTIONS = {
     "max_wait_s": {"type": int, "help": "give a half up when the next one comes this many seconds later"},
     "within_s": {"type": int, "help": "the seconds in which a task must be delivered"},
     "lateness": {"help": "drop rows that are later than this, such as '2 days', to bound the state"},
+    "strict": {"action": "store_true", "help": "fail instead of writing a catalogue that has faults"},
     "stores": {"nargs": "+", "help": "the folders of the result stores"},
 }
 
@@ -94,7 +95,7 @@ JOBS = {
         options=["lower_month"],
     ),
     "merge-calls": Job(catalog.merge_calls, ["catalog_calls", "match_status", "player_match"]),
-    "sync-catalog": Job(catalog.sync_catalog, ["match_envelopes", "match_status", "players", "player_match"]),
+    "sync-catalog": Job(catalog.sync_catalog, ["match_envelopes", *Catalog._fields], options=["strict"]),
     "quarantine": Job(matches.quarantine_envelopes, ["match_envelopes"]),
     "rebuild-archive": Job(matches.rebuild_archive, ["match_envelopes"]),
     "store-player-stats": Job(matches.store_player_stats, ["match_envelopes"]),

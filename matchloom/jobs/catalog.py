@@ -47,11 +47,23 @@ def merge_calls(calls: DataFrame, match_status: DataFrame, player_match: DataFra
 
 
 def sync_catalog(
-    envelopes: DataFrame, match_status: DataFrame, players: DataFrame, player_match: DataFrame, output: str
+    envelopes: DataFrame,
+    match_status: DataFrame,
+    players: DataFrame,
+    player_match: DataFrame,
+    output: str,
+    strict: bool = False,
 ) -> None:
-    """Add the downloaded matches and their players to the catalogue, and write its three tables if they are sound."""
+    """Add the downloaded matches and their players to the catalogue, and write its three tables.
+
+    The result is checked for repeated keys and dangling links, which it can only have inherited from its input. They
+    are listed in `faults`; with `strict` they also keep the tables from being written.
+    """
+    spark = envelopes.sparkSession
     with cached(downloaded_rosters(paired_matches(envelopes, ROSTER_LAYOUT))) as rosters:
         merged = merge_rosters(Catalog(match_status, players, player_match), rosters)
-        if faults := integrity_faults(merged).take(_FAULTS_SHOWN):
-            raise CatalogIntegrityError("; ".join(f"{fault.fault}: {fault.key}" for fault in faults))
+        faults = OutputTable(spark, f"{output}/faults")
+        faults.replace(integrity_faults(merged))
+        if strict and (found := faults.read().take(_FAULTS_SHOWN)):
+            raise CatalogIntegrityError("; ".join(f"{row.fault}: {row.key}" for row in found))
         store_catalog(merged, output)

@@ -78,13 +78,13 @@ def requests_to_statistics(
     spark = requests.sparkSession
     account = ["user_id", "puuid"]
     with cached(backfill.resolve_requests(requests, players)) as resolved:
+        # The months that a user's requests for one account cover always adjoin, so they merge into one window.
         reach = (
             backfill.covered_months(resolved, "requested_at", lower_month)
-            .groupBy(*account, "first_month")
-            .agg(F.max("last_month").alias("last_month"))
+            .groupBy(*account)
+            .agg(*named(first_month="min(first_month)", last_month="max(last_month)"))
         )
-        listed = backfill.list_matches(backfill.covered_window(reach), listings)
-        planned = listed.select(*account, "match_id").distinct()
+        planned = backfill.list_matches(backfill.covered_window(reach), listings)
         matches = lookup(planned, newest_halves(usable_halves(envelopes, RECORD_LAYOUT)), "match_id").selectExpr(
             *account,
             "match_id",

@@ -30,9 +30,11 @@ def load_rosters(lines: DataFrame, output: str) -> None:
 def export_log(log: DataFrame, output: str) -> None:
     """Append a log to `export` as JSON lines that load again without loss. Later runs add only newer records."""
     export = OutputTable(log.sparkSession, f"{output}/export", file_format="json")
-    if export.batches():
-        last_exported = export.read().selectExpr("max(log_offset)").first()[0]
-        log = log if last_exported is None else log.where(log.log_offset > last_exported)
+    for batch in reversed(export.batches()):
+        last_exported = export.read_batch(batch).selectExpr("max(log_offset)").first()[0]
+        if last_exported is not None:
+            log = log.where(log.log_offset > last_exported)
+            break
     export.append(log)
 
 

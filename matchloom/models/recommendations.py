@@ -12,9 +12,12 @@ from matchloom.functions.columns import named
 from matchloom.operators.skew import lookup, numbered
 from matchloom.session import materialize, stage
 
+_FACTORS = 12
 _ID_BLOCKS = 4_096
 # Champions are scored in shelves of at most this many, so that no row grows with the number of champions.
 _SHELF_SIZE = 1_024
+# At about a hundred bytes each, this many champions make a broadcast of ten megabytes.
+_BROADCAST_CHAMPIONS = 100_000
 
 
 def recommend_champions(events: DataFrame, train_before: date, top: int = 5, seed: int = 1) -> DataFrame:
@@ -40,7 +43,7 @@ def recommend_champions(events: DataFrame, train_before: date, top: int = 5, see
         itemCol="champion_no",
         ratingCol="confidence",
         implicitPrefs=True,
-        rank=12,
+        rank=_FACTORS,
         regParam=0.3,
         maxIter=5,
         numUserBlocks=blocks,
@@ -52,9 +55,10 @@ def recommend_champions(events: DataFrame, train_before: date, top: int = 5, see
         ratings.groupBy("player_no", "player")
         .agg(*named(pool="collect_list(champion_no)"))
         .join(model.userFactors.toDF("player_no", "taste"), "player_no")
+        .repartition(blocks, "player")
     )
-    traits = champions.join(model.itemFactors.toDF("champion_no", "traits"), "champion_no")
-    return _best_untried(tastes, traits, roster_size, top)
+    picks = _best_untried(tastes, model.itemFactors.toDF("champion_no", "traits"), roster_size, top)
+    return lookup(picks, champions, "champion_no").select("player", "place", "champion", "score")
 
 
 def _with_ids(plays: DataFrame, column: str) -> DataFrame:
@@ -64,19 +68,20 @@ def _with_ids(plays: DataFrame, column: str) -> DataFrame:
     return ids.selectExpr(column, f"int(number) AS {column}_no")
 
 
-def _best_untried(tastes: DataFrame, champions: DataFrame, roster_size: int, top: int) -> DataFrame:
+def _best_untried(tastes: DataFrame, traits: DataFrame, roster_size: int, top: int) -> DataFrame:
     """Score a shelf of champions inside each player's row and keep its best, then the best of all shelves."""
-    shelves = champions.groupBy(*named(shelf=f"champion_no div {_SHELF_SIZE}")).agg(
-        *named(stock="collect_list(struct(champion_no, champion, traits))")
+    shelves = traits.groupBy(*named(shelf=f"champion_no div {_SHELF_SIZE}")).agg(
+        *named(stock="collect_list(struct(champion_no, traits))")
     )
+    if roster_size <= _BROADCAST_CHAMPIONS:
+        shelves = F.broadcast(shelves)
     visits = tastes.withColumn("shelf", F.expr(f"explode(sequence(0L, {roster_size // _SHELF_SIZE}))"))
-    score = "aggregate(zip_with(taste, c.traits, (a, b) -> a * b), 0D, (total, product) -> total + product)"
+    score = " + ".join(f"taste[{factor}] * c.traits[{factor}]" for factor in range(_FACTORS))
     untried = "filter(stock, c -> NOT array_contains(pool, c.champion_no))"
-    ranked = f"sort_array(transform({untried}, c -> struct({score} AS score, c.champion AS champion)), false)"
-    place = "row_number() OVER (PARTITION BY player ORDER BY score DESC, champion DESC)"
+    scored = f"transform({untried}, c -> struct(double({score}) AS score, c.champion_no AS champion_no))"
     return (
         lookup(visits, shelves, "shelf", "inner")
-        .selectExpr("player", f"inline(slice({ranked}, 1, {top}))")
-        .selectExpr("player", f"{place} AS place", "champion", "score")
+        .selectExpr("player", f"inline(slice(sort_array({scored}, false), 1, {top}))")
+        .withColumn("place", F.expr("row_number() OVER (PARTITION BY player ORDER BY score DESC, champion_no DESC)"))
         .where(f"place <= {top}")
     )

@@ -1,4 +1,4 @@
-"""What wins matches: an early prediction, the worth of each team measure, and each player's impact."""
+"""What wins matches: an early prediction, and the worth of each team measure."""
 
 from __future__ import annotations
 
@@ -7,55 +7,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import named, with_columns_once
-from matchloom.functions.metrics import gold_at, gold_lead, team_gold, team_of_slot
+from matchloom.functions.columns import named
+from matchloom.functions.metrics import gold_at
 from matchloom.functions.periods import first_second
-from matchloom.models.logistic import LogisticModel, fit_logistic, sigmoid
+from matchloom.models.logistic import fit_logistic, sigmoid
+from matchloom.models.standing import FEATURES, standing, with_objective_takes
 from matchloom.operators.documents import Layout
-from matchloom.operators.match_stats import IS_OBJECTIVE, player_rows, with_participant_fields
 from matchloom.operators.pairing import decided
-from matchloom.operators.skew import spread
 from matchloom.session import materialize
 
 MEASURES = ("kills", "assists", "damageDealt", "damageDealtToBuildings", "damageDealtToEliteMonsters", "goldEarned")
 MEASURES_LAYOUT = Layout.of(participant=" ".join(MEASURES))
-STANDING_LAYOUT = Layout.of(frame="gold", event="t slot")
-IMPACT_LAYOUT = STANDING_LAYOUT | Layout.of(participant="puuid", event="assists")
 
-_OBJECTIVES = {"buildings": "BUILDING", "dragons": "DRAGON", "void_monsters": "VOID"}
-_STANDING = ["gold_lead", "relative_lead", *_OBJECTIVES]
-_PENALTY = 1e-3
 
-
-def _side(slot: str) -> str:
-    """1 for a player of team 100, -1 for one of team 200, and 0 for no player."""
-    return f"CASE {team_of_slot(slot)} WHEN 100 THEN 1 WHEN 200 THEN -1 ELSE 0 END"
-
-
-def _gold_scales(gold: str) -> dict[str, str]:
-    """What one gold of lead adds to each gold feature: thousands of gold, and tenths of all the gold in the game."""
-    return {"gold_lead": "1e-3", "relative_lead": f"10 / greatest({team_gold(gold, 100)} + {team_gold(gold, 200)}, 1)"}
-
-
-def _standing(gold: str, second: str) -> dict[str, str]:
-    """How far team 100 is ahead at a moment. Swapping the teams negates every feature."""
-
-    def taken(kind: str) -> str:
-        events = f"filter(timeline.events, e -> e.t <= {second} AND e.kind = '{kind}')"
-        return f"coalesce(aggregate({events}, 0D, (lead, e) -> lead + {_side('e.slot')}), 0)"
-
-    leads = {name: f"{gold_lead(gold)} * ({scale})" for name, scale in _gold_scales(gold).items()}
-    return {**leads, **{name: taken(kind) for name, kind in _OBJECTIVES.items()}}
-
-
-def win_prediction(pairs: DataFrame, train_before: date, at_s: int = 900) -> DataFrame:
+def win_prediction(pairs: DataFrame, train_before: date, at_s: int = 900, penalty: float = 1e-3) -> DataFrame:
     """Learn the winner from the standing at `at_s` in matches before a date, and score the later ones.
 
     `p100` is the probability that team 100 wins; `gold_leader` is the plain guess that the model has to beat.
     """
     standings = materialize(
-        decided(pairs)
-        .where(f"result.durationS > {at_s}")
+        with_objective_takes(decided(pairs).where(f"result.durationS > {at_s}"))
         .withColumn("gold", F.expr(gold_at(at_s)))
         .select(
             "match_id",
@@ -63,11 +34,11 @@ def win_prediction(pairs: DataFrame, train_before: date, at_s: int = 900) -> Dat
                 is_training=F.col("result.gameStart") < first_second(f"DATE '{train_before}'"),
                 won_100="result.winningTeam = 100",
                 side_bias="1D",
-                **_standing("gold", str(at_s)),
+                **standing("gold", str(at_s)),
             ),
         )
     )
-    model = fit_logistic(standings.where("is_training"), ["side_bias", *_STANDING], "won_100", _PENALTY, tolerance=1e-5)
+    model = fit_logistic(standings.where("is_training"), ["side_bias", *FEATURES], "won_100", penalty, tolerance=1e-5)
     p100 = sigmoid(model.margin()) if 0 < model.positives < model.examples else "0.5D"
     return standings.where("NOT is_training").selectExpr(
         "match_id",
@@ -93,62 +64,3 @@ def contribution_weights(pairs: DataFrame, penalty: float = 0.005) -> DataFrame:
     return pairs.sparkSession.sql(
         f"SELECT stack({len(MEASURES)}, {weights}) AS (measure, weight), {model.examples}L AS matches"
     ).where("matches > 0")
-
-
-def player_impact(pairs: DataFrame) -> DataFrame:
-    """Learn the win probability at every frame of a match, and credit its swings to the players who caused them.
-
-    The model's log-odds are a sum of one part per player: their gold above the game's mean, and their share of the
-    objectives that they took or assisted. A swing between two frames is divided in proportion to the changes in those
-    parts. `impact` is the win probability that a player gained for their own team, so team 100's impacts minus team
-    200's add up to exactly `swing_100`, the change in its win probability over the match.
-    """
-    moment = ", ".join(f"{value} AS {name}" for name, value in _standing("f.gold", "f.t").items())
-    frames = "sort_array(filter(timeline.frames, f -> f.t <= result.durationS))"
-    matches = materialize(
-        spread(materialize(pairs), "match_id").selectExpr(
-            "match_id",
-            "result",
-            f"filter(timeline.events, e -> {IS_OBJECTIVE} AND {_side('e.slot')} != 0) AS objectives",
-            f"transform({frames}, f -> struct(f.t AS t, f.gold AS gold, {moment})) AS moments",
-        )
-    )
-    examples = decided(matches).selectExpr("result.winningTeam = 100 AS won_100", "inline(moments)")
-    model = fit_logistic(examples.where("t > 0"), _STANDING, "won_100", _PENALTY, tolerance=1e-5)
-
-    def gold_part(frame: str) -> str:
-        return f"{frame}.gold_worth * ({frame}.gold[p.slot - 1] - {frame}.mean_gold)"
-
-    impacts = {
-        "goldImpact": f"""aggregate(
-            steps, 0D, (sum, s) -> sum + s.slope * ({gold_part("s.to")} - {gold_part("s.from")}))""",
-        "objectiveImpact": """aggregate(
-            credits, 0D, (sum, c) -> sum + IF(array_contains(c.takers, p.slot), c.swing / size(c.takers), 0))""",
-    }
-    return player_rows(with_participant_fields(_with_swings(matches, model), impacts), "swing_100").selectExpr(
-        *["match_id", "slot", "puuid", "team_id", "won", "gold_impact", "objective_impact"],
-        "gold_impact + objective_impact AS impact",
-        "swing_100",
-    )
-
-
-def _with_swings(matches: DataFrame, model: LogisticModel) -> DataFrame:
-    """Add the `steps` between frames, each with the win probability per unit of log-odds, and objective `credits`."""
-    gold_worth = " + ".join(f"{model.weights[name]!r}D * ({scale})" for name, scale in _gold_scales("m.gold").items())
-    valued = f"""transform(moments, m -> named_struct(
-        't', m.t, 'margin', {model.margin("m.")}, 'p100', {sigmoid(model.margin("m."))}, 'gold', m.gold,
-        'mean_gold', ({team_gold("m.gold", 100)} + {team_gold("m.gold", 200)}) / 10, 'gold_worth', {gold_worth}))"""
-    steps = """zip_with(slice(valued, 1, size(valued) - 1), slice(valued, 2, size(valued)), (a, b) -> named_struct(
-        'from', a, 'to', b,
-        'slope', IF(abs(b.margin - a.margin) < 1e-9, a.p100 * (1 - a.p100), (b.p100 - a.p100) / (b.margin - a.margin))
-    ))"""
-    worth = " ".join(f"WHEN '{kind}' THEN {model.weights[name]!r}D" for name, kind in _OBJECTIVES.items())
-    involved = "array_union(array(e.slot), coalesce(e.assists, array()))"
-    credits = f"""transform(coalesce(objectives, array()), e -> named_struct(
-        'takers', filter({involved}, slot -> {_side("slot")} = {_side("e.slot")}),
-        'swing', CASE e.kind {worth} END
-            * coalesce(get(filter(steps, s -> s.from.t < e.t AND e.t <= s.to.t), 0).slope, 0)))"""
-    swung = with_columns_once(
-        with_columns_once(matches, valued=valued), steps=steps, swing_100="element_at(valued, -1).p100 - valued[0].p100"
-    )
-    return with_columns_once(swung, credits=credits)

@@ -21,9 +21,12 @@ def gold_series(pairs: DataFrame) -> DataFrame:
     spans = """transform(frames, (f, i) -> named_struct(
         'gold', f.gold, 'seconds', coalesce(get(frames, i + 1).t, duration_s + 1) - f.t))"""
 
-    def series_by(owners: str, value: str) -> Column:
-        series = f"flatten(transform(spans, s -> array_repeat({value}, s.seconds)))"
-        return F.expr(f"map_from_arrays(cast({owners} AS array<string>), transform({owners}, owner -> {series}))")
+    def series_by(values: dict[int, str]) -> Column:
+        series = [
+            f"'{owner}', flatten(transform(spans, s -> array_repeat({value}, s.seconds)))"
+            for owner, value in values.items()
+        ]
+        return F.expr(f"map({', '.join(series)})")
 
     return (
         pairs.selectExpr(
@@ -34,24 +37,19 @@ def gold_series(pairs: DataFrame) -> DataFrame:
         .withColumn("spans", F.expr(spans))
         .select(
             "match_id",
-            *named(
-                playerGold=series_by("sequence(1, 10)", "bigint(s.gold[owner - 1])"),
-                teamGold=series_by(
-                    "array(100, 200)", f"IF(owner = 100, {team_gold('s.gold', 100)}, {team_gold('s.gold', 200)})"
-                ),
-            ),
+            series_by({slot: f"s.gold[{slot - 1}]" for slot in range(1, 11)}).alias("playerGold"),
+            series_by({team_id: team_gold("s.gold", team_id) for team_id in (100, 200)}).alias("teamGold"),
         )
     )
 
 
 def summarize_gold(series: DataFrame) -> DataFrame:
     """One row per match and slot or team: the length, sum and end of its series, and its value every minute."""
-    owners = series.selectExpr("match_id", "explode(map_concat(playerGold, teamGold)) AS (owner, gold)")
-    return owners.selectExpr(
-        "match_id",
-        "int(owner) AS owner_id",
-        "size(gold) AS points",
-        "aggregate(gold, 0L, (total, value) -> total + value) AS gold_sum",
-        "element_at(gold, -1) AS last_gold",
-        "transform(sequence(0, size(gold) - 1, 60), second -> gold[second]) AS by_minute",
-    )
+    summary = """(owner, gold) -> named_struct(
+        'owner_id', int(owner),
+        'points', size(gold),
+        'gold_sum', aggregate(gold, 0L, (total, value) -> total + value),
+        'last_gold', bigint(element_at(gold, -1)),
+        'by_minute', transform(sequence(0, size(gold) - 1, 60), second -> bigint(gold[second])))"""
+    summaries = [F.expr(f"map_values(transform_values({name}, {summary}))") for name in ("playerGold", "teamGold")]
+    return series.select("match_id", F.inline(F.concat(*summaries)))

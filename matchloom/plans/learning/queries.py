@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.models import groups, ratings, styles, winning
+from matchloom.models import groups, impact, ratings, standing, styles, winning
 from matchloom.models.recommendations import recommend_champions
 from matchloom.operators.catalog import ROSTER_LAYOUT
 from matchloom.plans.common import HISTORY_END, read_pairs
@@ -28,7 +28,7 @@ def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted winner of each recent match after fifteen minutes, learned from the older ones."""
-    return winning.win_prediction(read_pairs(spark, data_dir, winning.STANDING_LAYOUT), HISTORY_END)
+    return winning.win_prediction(read_pairs(spark, data_dir, standing.STANDING_LAYOUT), HISTORY_END)
 
 
 def contribution_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def contribution_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_impact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win probability that each player gained or lost for their team in each match."""
-    return winning.player_impact(read_pairs(spark, data_dir, winning.IMPACT_LAYOUT))
+    return impact.player_impact(read_pairs(spark, data_dir, impact.IMPACT_LAYOUT))
 
 
 def position_inference(spark: SparkSession, data_dir: str) -> DataFrame:

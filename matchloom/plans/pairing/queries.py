@@ -22,6 +22,7 @@ from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming.pairing import fan_out, log_pairs, write_hourly_files, write_refetch_list
 from matchloom.streaming.replay import replay_log
 
+_TOTALS = "struct<kills bigint, gold bigint>"
 _TOTALS_LAYOUT = Layout.of(result="team100Id team200Id", participant="kills goldEarned", event="kind")
 
 
@@ -92,19 +93,24 @@ def match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "transform(result.participants, p -> struct(bigint(p.kills) AS kills, bigint(p.goldEarned) AS gold)) AS stats",
     )
 
-    def contents(feed: str, key: str, gold: str = "gold") -> DataFrame:
-        # A single JSON object is read as a list of one.
-        stats = f"from_json(get_json_object(data, '$.{key}'), 'array<struct<kills bigint, {gold} bigint>>')"
-        return read_output(spark, f"{run.output}/{feed}").selectExpr(
+    def contents(feed: str, shape: str, as_list: str = "{}") -> DataFrame:
+        keys = ("player", "team", "game")
+        data = F.from_json("data", ", ".join(f"{key} {shape}" for key in keys))
+        stats = as_list.format("coalesce(" + ", ".join(f"parsed.{key}" for key in keys) + ")")
+        return with_columns_once(read_output(spark, f"{run.output}/{feed}"), parsed=data).selectExpr(
             "pair_offset",
             f"'{feed}' AS feed",
             "matchId AS match_id",
-            "array_remove(json_object_keys(data), 'metadata')[0] AS stats_key",
-            f"cast({stats} AS array<struct<kills bigint, gold bigint>>) AS stats",
+            "CASE " + " ".join(f"WHEN parsed.{key} IS NOT NULL THEN '{key}'" for key in keys) + " END AS stats_key",
+            f"cast({stats} AS array<{_TOTALS}>) AS stats",
         )
 
-    feeds = [contents("player", "player", gold="goldEarned"), contents("team", "team"), contents("game", "team")]
-    return union_all(archive, *feeds).selectExpr(
+    return union_all(
+        archive,
+        contents("player", "array<struct<kills bigint, goldEarned bigint>>"),
+        contents("team", f"array<{_TOTALS}>"),
+        contents("game", _TOTALS, as_list="array({})"),
+    ).selectExpr(
         "* EXCEPT (documents, stats)",
         "coalesce(documents, size(stats)) AS entries",
         f"{array_sum('stats.kills')} AS kills",

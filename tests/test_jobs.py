@@ -6,7 +6,6 @@ import pytest
 
 from matchloom.jobs import catalog, downloads, files, publish
 from matchloom.jobs.refresh import refresh_monthly_stats
-from matchloom.operators.catalog import integrity_faults
 from matchloom.plans.index import all_statements
 from matchloom.sources import outputs
 from matchloom.sources.catalog_store import Catalog, load_catalog, read_catalog, store_catalog
@@ -69,21 +68,23 @@ def test_syncing_the_same_matches_again_changes_no_table(spark, odd_dir, output)
     catalog.sync_catalog(envelopes, *once, output)
     for before, after in zip(once, load_catalog(spark, output)):
         assert_same_rows(after.collect(), before.collect())
+    assert read_output(spark, f"{output}/faults").isEmpty()
     newcomers = once.players.join(read_table(spark, odd_dir, "players"), "puuid", "left_anti")
     assert {row[1:] for row in newcomers.collect()} == {(None, None, False, None)}
 
 
-def test_an_unsound_catalogue_is_not_written(spark, output):
+def test_an_unsound_catalogue_is_reported_and_in_strict_mode_not_written(spark, output):
     unsound = Catalog(
         table(spark, "match_status", [{"match_id": "m"}] * 2),
         table(spark, "players", [{"puuid": "p"}] * 2),
         table(spark, "player_match", [{"match_id": "x", "puuid": "y"}] * 2),
     )
-    faults = {row.fault for row in integrity_faults(unsound).collect()}
-    assert faults == {"repeated_match", "repeated_player", "repeated_link", "missing_match", "missing_player"}
     with pytest.raises(catalog.CatalogIntegrityError, match="missing_player: y"):
-        catalog.sync_catalog(table(spark, "match_envelopes", []), *unsound, output)
-    assert not Path(output).exists()
+        catalog.sync_catalog(table(spark, "match_envelopes", []), *unsound, output, strict=True)
+    faults = {row.fault for row in read_output(spark, f"{output}/faults").collect()}
+    assert faults == {"repeated_match", "repeated_player", "repeated_link", "missing_match", "missing_player"}
+    with pytest.raises(FileNotFoundError):
+        load_catalog(spark, output)
 
 
 def test_a_half_written_catalogue_is_never_read(spark, odd_dir, empty_dir, output, crash_after):

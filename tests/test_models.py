@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from matchloom.analytics.champions import frequent_item_builds
 from matchloom.analytics.players import player_form
 from matchloom.domain import POSITIONS
+from matchloom.models import recommendations
 from matchloom.models.groups import connected_components
+from matchloom.models.impact import player_impact
 from matchloom.models.logistic import fit_logistic
 from matchloom.models.ratings import club_strength
-from matchloom.models.recommendations import recommend_champions
 from matchloom.models.styles import infer_positions, play_styles
-from matchloom.models.winning import MEASURES, player_impact, win_prediction
+from matchloom.models.winning import MEASURES, win_prediction
 from matchloom.operators.documents import FULL
 from matchloom.operators.pairing import paired_matches
 from matchloom.plans.common import HISTORY_END, read_pairs
@@ -252,10 +253,17 @@ def test_recommendations_are_new_ranked_and_better_than_popularity(spark, sample
     assert hits > 2 * popular_hits
 
 
+def test_recommendations_are_the_same_from_small_shelves_without_a_broadcast(spark, sample_dir, monkeypatch):
+    whole = queries.champion_recommendations(spark, sample_dir).drop("score").collect()
+    monkeypatch.setattr(recommendations, "_SHELF_SIZE", 7)
+    monkeypatch.setattr(recommendations, "_BROADCAST_CHAMPIONS", 0)
+    assert_same_rows(queries.champion_recommendations(spark, sample_dir).drop("score").collect(), whole)
+
+
 def test_players_who_tried_almost_everything_get_what_is_left(spark):
     plays = [("all", "a"), ("all", "b"), ("all", ""), ("one", "a"), ("one", "a"), (None, "c"), ("none", None)]
     events = [{"event_time": datetime(2024, 1, 1), "player": who, "champion": champion} for who, champion in plays]
     events.append({"event_time": datetime(2025, 1, 1), "player": "one", "champion": "late"})
-    picks = recommend_champions(table(spark, "player_events", events), HISTORY_END).collect()
+    picks = recommendations.recommend_champions(table(spark, "player_events", events), HISTORY_END).collect()
     assert_same_rows([(row.player, row.champion) for row in picks], [("one", "b"), ("one", "")])
     assert sorted(row.place for row in picks) == [1, 2]
