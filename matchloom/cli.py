@@ -1,212 +1,147 @@
-"""The command line: run a job on a data folder, or run a ready-made query."""
+"""Run a job on a data folder, or run a ready-made query."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.functions.periods import parse_month
-from matchloom.jobs import catalog, downloads, files, matches, publish, refresh
+from matchloom.commands import JOBS, OPTIONS, Job
 from matchloom.operators.wire import decode_feed, feed_as_log
 from matchloom.plans.index import all_queries
 from matchloom.session import build_session
 from matchloom.sources.catalog_store import Catalog, load_catalog, read_catalog_jdbc, write_catalog_jdbc
 from matchloom.sources.inputs import raw_records_of, read_lines, read_table, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
-from matchloom.sources.registry import STANDARD_REGISTRY, Registry
+from matchloom.sources.registry import ENVELOPE_TOPIC, REQUEST_TOPIC, STANDARD_REGISTRY, STATUS_TOPIC, Registry
 from matchloom.sources.topics import as_raw_records, read_topic, send_to_kafka
-from matchloom.streaming import aggregates, pairing
-from matchloom.streaming import downloads as download_streams
+from matchloom.streaming.pairing import write_refetch_list
 from matchloom.streaming.runner import StreamRun
 
 # The topic that carries each input log.
-_TOPICS = {
-    "download_requests": "download-start",
-    "download_statuses": "download-status",
-    "match_envelopes": "match-data",
-}
+_TOPICS = {"download_requests": REQUEST_TOPIC, "download_statuses": STATUS_TOPIC, "match_envelopes": ENVELOPE_TOPIC}
 # Inputs that are one kind of raw record rather than a table.
 _RAW_KINDS = ("topic", "roster", "dump")
 
 
-def _month(text: str) -> str:
-    try:
-        parse_month(text)
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-    return text
-
-
-_OPTIONS = {
-    "lower_month": {"type": _month, "help": "downloads reach back to the end of this month, YYYYMM"},
-    "include_lower_month": {"action": "store_true", "help": "download the lower month too"},
-    "current_month": {"type": _month, "required": True, "help": "the month that is live, YYYY-MM"},
-    "host": {"help": "the game service's domain, below the region"},
-    "game_key": {"help": "the JSON key of the statistics in the game feed"},
-    "max_wait_s": {"type": int, "help": "give a half up when the next one comes this many seconds later"},
-    "within_s": {"type": int, "help": "the seconds in which a task must be delivered"},
-    "lateness": {"help": "drop rows that are later than this, such as '2 days', to bound the state"},
-    "strict": {"action": "store_true", "help": "fail instead of writing a catalogue that has faults"},
-    "stores": {"nargs": "+", "help": "the folders of the result stores"},
-}
-
-
-@dataclass(frozen=True)
-class Job:
-    """A job's function, its inputs in the order that it takes them, how many of the first are streams, and options."""
-
-    run: Callable[..., None]
-    inputs: Sequence[str]
-    streams: int = 0
-    options: Sequence[str] = ()
-
-
-JOBS = {
-    "plan-backfill": Job(
-        download_streams.plan_backfill,
-        ["download_requests", "players", "match_listings"],
-        streams=1,
-        options=["lower_month", "include_lower_month"],
-    ),
-    "decode-topic": Job(download_streams.decode_topic, ["topic"], streams=1),
-    "track-deliveries": Job(
-        download_streams.track_deliveries, ["queue_tasks", "match_envelopes"], streams=2, options=["within_s"]
-    ),
-    "pair-matches": Job(pairing.log_pairs, ["match_envelopes"], streams=1, options=["max_wait_s"]),
-    "fan-out": Job(pairing.fan_out, ["match_envelopes"], streams=1, options=["game_key"]),
-    "hourly-files": Job(pairing.write_hourly_files, ["match_envelopes"], streams=1),
-    "live-user-stats": Job(pairing.keep_monthly_user_stats, ["match_envelopes", "players"], streams=1),
-    "monthly-averages": Job(aggregates.keep_monthly_averages, ["player_events"], streams=1, options=["current_month"]),
-    "play-slices": Job(aggregates.keep_play_slices, ["player_events"], streams=1),
-    "latest-status": Job(aggregates.keep_latest_status, ["download_statuses"], streams=1),
-    "fetch-health": Job(aggregates.watch_fetch_health, ["fetch_attempts"], streams=1, options=["lateness"]),
-    "queue-windows": Job(
-        downloads.queue_windows, ["queue_tasks", "download_requests", "players"], options=["lower_month"]
-    ),
-    "write-manifest": Job(downloads.write_manifest, ["queue_tasks"], options=["host"]),
-    "publish-fetched": Job(downloads.publish_fetched, ["queue_tasks", "fetch_attempts"]),
-    "requests-to-statistics": Job(
-        downloads.requests_to_statistics,
-        ["download_requests", "players", "match_listings", "match_envelopes"],
-        options=["lower_month"],
-    ),
-    "merge-calls": Job(catalog.merge_calls, ["catalog_calls", "match_status", "player_match"]),
-    "sync-catalog": Job(catalog.sync_catalog, ["match_envelopes", *Catalog._fields], options=["strict"]),
-    "quarantine": Job(matches.quarantine_envelopes, ["match_envelopes"]),
-    "rebuild-archive": Job(matches.rebuild_archive, ["match_envelopes"]),
-    "store-player-stats": Job(matches.store_player_stats, ["match_envelopes"]),
-    "store-gold-series": Job(matches.store_gold_series, ["match_envelopes"]),
-    "refresh-user-stats": Job(refresh.refresh_monthly_stats, ["match_envelopes", "players"]),
-    "publish-player-stats": Job(publish.publish_player_stats, ["match_envelopes", "players"], options=["stores"]),
-    "publish-match-stats": Job(publish.publish_match_stats, ["match_envelopes"]),
-    "publish-club-stats": Job(publish.publish_club_stats, ["match_envelopes"]),
-    "publish-sketches": Job(publish.publish_player_sketches, ["player_events"]),
-    "publish-statuses": Job(publish.publish_statuses, ["download_statuses"]),
-    "publish-binary-feeds": Job(
-        publish.publish_binary_feeds, ["download_requests", "download_statuses", "match_envelopes", "players"]
-    ),
-    "load-rosters": Job(files.load_rosters, ["roster"]),
-    "export-envelopes": Job(files.export_log, ["match_envelopes"]),
-    "split-dump": Job(files.split_dump, ["dump"]),
-    "recover-dump": Job(files.recover_dump, ["dump"]),
-}
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    args = build_parser().parse_args(argv)
+    args.execute(args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one command per job and a few for queries and outside systems."""
     parser = argparse.ArgumentParser(prog="matchloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("queries", help="List the ready-made queries.")
-    query = commands.add_parser("query", help="Run a ready-made query, and show or store its result.")
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder of the input tables")
-    query.add_argument("--output", help="store the result as a table here")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    send = commands.add_parser("send-messages", help=_summary(send_to_kafka))
-    send.add_argument("--messages", required=True, help="the `messages` table of a publishing job")
-    send.add_argument("--to", required=True, help="kafka://HOSTS")
-    load = commands.add_parser("export-catalog", help=_summary(write_catalog_jdbc))
-    load.add_argument("--catalog", required=True, help="the output folder of sync-catalog")
-    load.add_argument("--to", required=True, help="a JDBC address")
+    def add(name: str, summary: str, execute: Callable, **required: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
+        command.set_defaults(execute=execute)
+        for option, meaning in required.items():
+            command.add_argument(f"--{option}", required=True, help=meaning)
+        return command
 
+    add("queries", "List the ready-made queries.", _list_queries)
+    query = add("query", "Run a ready-made query.", _run_query, data="the folder of the input tables")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--output", help="store the result as a table here instead of showing it")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job.run), description=inspect.getdoc(job.run))
-        command.add_argument("--data", help=f"the folder of the input tables ({', '.join(job.inputs)})")
-        command.add_argument("--output", required=True, help="the folder of the job's output tables")
-        if job.inputs[0] in ("roster", "dump"):
-            command.add_argument("--files", help="read a folder of text files instead of raw_records")
-        if _TOPICS.keys() & job.inputs:
-            command.add_argument("--topics", help="read logs from Avro topics at kafka://HOSTS or in this folder")
-            command.add_argument("--schemas", help="a folder of registered schemas, as <subject>/<id>.avsc")
-            command.add_argument("--user-field", default="userId", help="what those schemas call the site user")
-        if job.inputs[0] == "topic":
-            command.add_argument("--topic", nargs=2, metavar=("LOCATION", "NAME"), help="instead of raw_records")
-        if set(Catalog._fields) & set(job.inputs):
-            command.add_argument("--catalog-url", help="read the catalogue tables from this JDBC address")
-        if job.streams:
-            command.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
-            command.add_argument("--interval", help="keep running, with a batch this often, such as '30 seconds'")
-            command.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
-        for option in job.options:
-            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
+        _add_job_arguments(add(name, inspect.getdoc(job.run), _run_job, output="the folder of the output tables"), job)
+    add(
+        "list-refetch",
+        inspect.getdoc(write_refetch_list),
+        lambda args: write_refetch_list(_session(), args.output),
+        output="the output folder of pair-matches",
+    )
+    add(
+        "send-messages",
+        inspect.getdoc(send_to_kafka),
+        lambda args: send_to_kafka(read_output(_session(), args.messages), args.to),
+        messages="the `messages` table of a publishing job",
+        to="kafka://HOSTS",
+    )
+    add(
+        "export-catalog",
+        inspect.getdoc(write_catalog_jdbc),
+        lambda args: write_catalog_jdbc(load_catalog(_session(), args.catalog), args.to),
+        catalog="the output folder of sync-catalog",
+        to="a JDBC address",
+    )
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    args = vars(build_parser().parse_args(argv))
-    if args["command"] == "queries":
-        for name, query in all_queries().items():
-            print(f"{name:27}{_summary(query)}")
-        return
-
-    spark = SparkSession.getActiveSession() or build_session(f"matchloom {args['command']}")
-    if args["command"] in JOBS:
-        _run_job(spark, JOBS[args["command"]], args)
-    elif args["command"] == "send-messages":
-        send_to_kafka(read_output(spark, args["messages"]), args["to"])
-    elif args["command"] == "export-catalog":
-        write_catalog_jdbc(load_catalog(spark, args["catalog"]), args["to"])
-    elif args["output"]:
-        OutputTable(spark, args["output"]).replace(all_queries()[args["name"]](spark, args["data"]))
+def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(job=job, files=None, topic=None, topics=None, envelopes=None, catalog_url=None, schemas=None)
+    command.add_argument("--data", help=f"the folder of the input tables ({', '.join(job.inputs)})")
+    if job.inputs[0] in ("roster", "dump"):
+        command.add_argument("--files", help="read a folder of text files instead of raw_records")
+    if job.inputs[0] == "topic":
+        command.add_argument("--topic", nargs=2, metavar=("LOCATION", "NAME"), help="read this instead of raw_records")
+    if _TOPICS.keys() & job.inputs:
+        command.add_argument("--topics", help="read logs from Avro topics at kafka://HOSTS or in this folder")
+    if "match_envelopes" in job.inputs:
+        command.add_argument("--envelopes", help="read the `envelopes` table that publish-fetched writes")
+    if set(Catalog._fields) & set(job.inputs):
+        command.add_argument("--catalog-url", help="read the catalogue tables from this JDBC address")
+    if _TOPICS.keys() & job.inputs or job.uses_registry:
+        command.add_argument("--schemas", help="a folder of registered schemas, as <subject>/<id>.avsc")
+        command.add_argument("--user-field", default="userId", help="what those schemas call the site user")
+    if job.streams:
+        command.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
+        command.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
+        command.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
+    for option in job.options:
+        command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _list_queries(_args: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run_query(args: argparse.Namespace) -> None:
+    result = all_queries()[args.name](_session(), args.data)
+    if args.output:
+        OutputTable(result.sparkSession, args.output).replace(result)
     else:
-        all_queries()[args["name"]](spark, args["data"]).show()
-
-
-def _run_job(spark: SparkSession, job: Job, args: dict) -> None:
-    registry = STANDARD_REGISTRY
-    if args.get("schemas"):
-        registry = Registry.load(args["schemas"], {args["user_field"]: "userId"})
-    inputs = [_open(spark, name, place < job.streams, args, registry) for place, name in enumerate(job.inputs)]
-    target = StreamRun(args["output"], args["checkpoint"], args["interval"]) if job.streams else args["output"]
-    options = {name: args[name] for name in job.options if name in args}
-    if job.run is publish.publish_binary_feeds:
-        options["registry"] = registry
-    job.run(*inputs, target, **options)
-
-
-def _open(spark: SparkSession, name: str, streaming: bool, args: dict, registry: Registry) -> DataFrame:
-    if args.get("files"):
-        return read_lines(spark, args["files"])
-    if args.get("topics") and (topic := _TOPICS.get(name)):
-        return feed_as_log(decode_feed(read_topic(spark, args["topics"], topic, streaming), topic, registry), topic)
-    if args.get("topic"):
-        return as_raw_records(read_topic(spark, *args["topic"], streaming), args["topic"][1])
-    if args.get("catalog_url") and name in Catalog._fields:
-        return getattr(read_catalog_jdbc(spark, args["catalog_url"]), name)
+        result.show()
+
+
+def _run_job(args: argparse.Namespace) -> None:
+    job = args.job
+    registry = Registry.load(args.schemas, {args.user_field: "userId"}) if args.schemas else STANDARD_REGISTRY
+    inputs = [_open_input(name, place < job.streams, args, registry) for place, name in enumerate(job.inputs)]
+    target = StreamRun(args.output, args.checkpoint, args.interval) if job.streams else args.output
+    options = {name: getattr(args, name) for name in job.options if name in args}
+    job.run(*inputs, target, **options, **({"registry": registry} if job.uses_registry else {}))
+
+
+def _open_input(name: str, streaming: bool, args: argparse.Namespace, registry: Registry) -> DataFrame:
+    """An input from the special source that the arguments give for it, or else from the data folder."""
+    spark = _session()
+    if args.files:
+        return read_lines(spark, args.files)
+    if args.topic:
+        return as_raw_records(read_topic(spark, *args.topic, streaming), args.topic[1])
+    if args.envelopes and name == "match_envelopes":
+        published = OutputTable(spark, args.envelopes)
+        return published.stream(published.read().schema) if streaming else published.read()
+    if args.topics and (topic := _TOPICS.get(name)):
+        return feed_as_log(decode_feed(read_topic(spark, args.topics, topic, streaming), topic, registry), topic)
+    if args.catalog_url and name in Catalog._fields:
+        return getattr(read_catalog_jdbc(spark, args.catalog_url), name)
     table = "raw_records" if name in _RAW_KINDS else name
-    if not args["data"]:
+    if not args.data:
         raise SystemExit(f"--data is needed to read {table}")
     if streaming:
-        rows = stream_table(spark, args["data"], table, args["files_per_batch"])
+        rows = stream_table(spark, args.data, table, args.files_per_batch)
     else:
-        rows = read_table(spark, args["data"], table)
+        rows = read_table(spark, args.data, table)
     return raw_records_of(rows, name) if name in _RAW_KINDS else rows
-
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]

@@ -45,9 +45,28 @@ def spark_type(schema: Schema) -> T.DataType:
     return _PLAIN_TYPES[kind]
 
 
+def fits(value: str, schema: Schema) -> str:
+    """SQL for whether a value fits a schema."""
+    kind = kind_of(schema)
+    if kind == "union" and _without_null(schema) != schema:
+        return f"({value} IS NULL OR {fits(value, _without_null(schema))})"
+    if kind == "enum":
+        return f"{value} IN {sql_list(schema['symbols'])}"
+    if kind == "array":
+        return f"forall({value}, item -> {fits('item', schema['items'])})"
+    if kind == "map":
+        return f"forall(map_values({value}), item -> {fits('item', schema['values'])})"
+    rules = [f"{value} IS NOT NULL"]
+    if kind in ("record", "union"):
+        rules += [fits(f"{value}.`{field['name']}`", field["type"]) for field in _fields(schema)]
+    if kind == "union":
+        rules.append(" + ".join(f"int({value}.`{branch['name']}` IS NOT NULL)" for branch in schema) + " = 1")
+    return "(" + " AND ".join(rules) + ")"
+
+
 def schema_fault(record: str, schema: Schema) -> Column:
     """`bad_<field>` for the first field of a struct column that does not fit the schema, or null if all do."""
-    rules = {f"bad_{field['name']}": _fits(f"{record}.`{field['name']}`", field["type"]) for field in _fields(schema)}
+    rules = {f"bad_{field['name']}": fits(f"{record}.`{field['name']}`", field["type"]) for field in _fields(schema)}
     return first_fault(**rules)
 
 
@@ -115,22 +134,3 @@ def _fields(schema: Schema) -> list[dict]:
     if kind_of(schema) != "union" or any(kind_of(branch) != "record" for branch in schema):
         raise ValueError(f"expected a record or a union of records, not {schema}")
     return [{"name": branch["name"], "type": ["null", branch], "default": None} for branch in schema]
-
-
-def _fits(value: str, schema: Schema) -> str:
-    """SQL for whether a value fits a schema."""
-    kind = kind_of(schema)
-    if kind == "union" and _without_null(schema) != schema:
-        return f"({value} IS NULL OR {_fits(value, _without_null(schema))})"
-    if kind == "enum":
-        return f"{value} IN {sql_list(schema['symbols'])}"
-    if kind == "array":
-        return f"forall({value}, item -> {_fits('item', schema['items'])})"
-    if kind == "map":
-        return f"forall(map_values({value}), item -> {_fits('item', schema['values'])})"
-    rules = [f"{value} IS NOT NULL"]
-    if kind in ("record", "union"):
-        rules += [_fits(f"{value}.`{field['name']}`", field["type"]) for field in _fields(schema)]
-    if kind == "union":
-        rules.append(" + ".join(f"int({value}.`{branch['name']}` IS NOT NULL)" for branch in schema) + " = 1")
-    return "(" + " AND ".join(rules) + ")"

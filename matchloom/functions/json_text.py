@@ -60,25 +60,7 @@ def to_json_with_nulls(value: Expression) -> Column:
     return F.to_json(as_column(value), KEEP_NULLS)
 
 
-def json_type(variant: Expression) -> Column:
-    """The type of a JSON value, such as STRING or BIGINT. Null and absent values are both VOID."""
-    return F.coalesce(F.schema_of_variant(as_column(variant)), F.lit("VOID"))
-
-
 def json_string(variant: Expression) -> Column:
     """A JSON value if it is a string. Numbers and objects give null rather than their text."""
     value = as_column(variant)
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def wrap_union(value: Expression, branch: str) -> Column:
-    """An optional value in the form `{"<branch>": value}` that the JSON encoding of a union uses."""
-    value = as_column(value)
-    return F.when(value.isNotNull(), F.struct(value.alias(branch)))
-
-
-def unwrap_union(variant: Expression, branch: str) -> Column:
-    """The text of a JSON value of exactly the form `{"<branch>": text}`, else null."""
-    value = as_column(variant)
-    is_wrapped = F.schema_of_variant(value) == f"OBJECT<{branch}: STRING>"
-    return F.when(is_wrapped, F.variant_get(value, f"$.{branch}", "string"))

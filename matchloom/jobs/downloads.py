@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import named
-from matchloom.functions.metrics import kda
 from matchloom.operators import backfill, queues
 from matchloom.operators.backfill import LOWER_MONTH
 from matchloom.operators.documents import usable_halves
 from matchloom.operators.fetching import attach_replies
-from matchloom.operators.pairing import IS_PAIRED, newest_halves
-from matchloom.operators.profiles import RECORD_LAYOUT
-from matchloom.operators.skew import lookup
+from matchloom.operators.profiles import RECORD_LAYOUT, account_records, with_own_results
 from matchloom.session import cached, run_together
 from matchloom.sources.outputs import OutputTable
 
@@ -42,19 +38,24 @@ def write_manifest(tasks: DataFrame, output: str, host: str = queues.DEFAULT_HOS
 def publish_fetched(tasks: DataFrame, attempts: DataFrame, output: str) -> None:
     """Append newly fetched documents to `envelopes` and, as JSON lines, to `audit`; list the other tasks in `misses`.
 
-    A task is published once: later runs consider only those that are not in `envelopes` yet.
+    A task is published once: later runs consider only those that are not in `envelopes` yet. Each run's `log_offset`
+    values lie above all earlier ones, so `envelopes` is a log that the pairing jobs can read.
     """
     spark = tasks.sparkSession
     envelopes = OutputTable(spark, f"{output}/envelopes")
     audit = OutputTable(spark, f"{output}/audit", file_format="json")
+    log_offset = F.col("task_id")
     if envelopes.batches():
-        published = envelopes.read().select("task_id")
+        published = envelopes.read()
+        gap = published.agg(F.max("log_offset") + 1).scalar() - tasks.agg(F.min("task_id")).scalar()
+        log_offset = log_offset + F.greatest(gap, F.lit(0))
         tasks, attempts = (rows.join(published, "task_id", "left_anti") for rows in (tasks, attempts))
     with cached(attach_replies(tasks, attempts)) as replies:
+        fetched = replies.where("reason IS NULL").drop("reason").withColumn("log_offset", log_offset)
         misses = replies.where("reason IS NOT NULL").drop("obtained_at", "payload")
         run_together(
             spark,
-            lambda: envelopes.append(replies.where("reason IS NULL").drop("reason")),
+            lambda: envelopes.append(fetched),
             lambda: OutputTable(spark, f"{output}/misses").replace(misses),
         )
     # Copying from what was published also fills the gap that an interrupted run may have left.
@@ -76,40 +77,13 @@ def requests_to_statistics(
     `statistics`, with a row per user and requested account.
     """
     spark = requests.sparkSession
-    account = ["user_id", "puuid"]
     with cached(backfill.resolve_requests(requests, players)) as resolved:
-        # The months that a user's requests for one account cover always adjoin, so they merge into one window.
-        reach = (
-            backfill.covered_months(resolved, "requested_at", lower_month)
-            .groupBy(*account)
-            .agg(*named(first_month="min(first_month)", last_month="max(last_month)"))
-        )
-        planned = backfill.list_matches(backfill.covered_window(reach), listings)
-        matches = lookup(planned, newest_halves(usable_halves(envelopes, RECORD_LAYOUT)), "match_id").selectExpr(
-            *account,
-            "match_id",
-            "result_offset IS NULL AS lacks_result",
-            "timeline_offset IS NULL AS lacks_timeline",
-            f"IF({IS_PAIRED}, get(filter(result.participants, p -> p.puuid = puuid), 0), NULL) AS own",
-            "result.winningTeam AS winning_team",
-        )
-        with cached(matches):
-            statistics = (
-                matches.unionByName(resolved.where("puuid IS NOT NULL").select(*account), allowMissingColumns=True)
-                .groupBy(*account)
-                .agg(
-                    *named(
-                        planned="count(match_id)",
-                        played="count(own)",
-                        wins="count_if(own.teamId = winning_team)",
-                        kda=kda("sum(own.kills)", "sum(own.deaths)", "sum(own.assists)"),
-                    )
-                )
-            )
+        planned = backfill.planned_matches(backfill.covered_months(resolved, "requested_at", lower_month), listings)
+        with cached(with_own_results(planned, usable_halves(envelopes, RECORD_LAYOUT))) as matches:
             missing = matches.where("lacks_result OR lacks_timeline").drop("own", "winning_team")
             run_together(
                 spark,
                 lambda: OutputTable(spark, f"{output}/statuses").replace(resolved),
                 lambda: OutputTable(spark, f"{output}/missing").replace(missing),
-                lambda: OutputTable(spark, f"{output}/statistics").replace(statistics),
+                lambda: OutputTable(spark, f"{output}/statistics").replace(account_records(resolved, matches)),
             )

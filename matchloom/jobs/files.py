@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchloom.domain import RESULT, TIMELINE
+from matchloom.functions.avro_json import to_avro_json, with_json_record
 from matchloom.functions.columns import named
+from matchloom.functions.encodings import utf8_text
 from matchloom.operators.dumps import recover_records, split_by_marker
-from matchloom.operators.messages import REQUEST_COLUMNS, decode_roster_lines
+from matchloom.operators.messages import REQUEST_COLUMNS, decode_roster_lines, number_lines
+from matchloom.operators.wire import decode_feed, encode_feed
 from matchloom.session import cached, run_together
 from matchloom.sources.outputs import OutputTable
+from matchloom.sources.registry import FEED_SCHEMAS, STANDARD_REGISTRY, Registry
 
 
 def load_rosters(lines: DataFrame, output: str) -> None:
@@ -38,6 +42,33 @@ def export_log(log: DataFrame, output: str) -> None:
     export.append(log)
 
 
+def load_feed(lines: DataFrame, output: str, feed: str, registry: Registry = STANDARD_REGISTRY) -> None:
+    """Turn JSON lines of any feed into framed Avro `messages`, and write those that do not fit to `quarantine`."""
+    spark = lines.sparkSession
+    parsed = with_json_record(number_lines(lines), "record", utf8_text("record_bytes"), FEED_SCHEMAS[feed])
+    with cached(parsed):
+        sound = parsed.where("record_fault IS NULL").selectExpr("string(NULL) AS key", "record")
+        refused = parsed.where("record_fault IS NOT NULL").drop("record").withColumnRenamed("record_fault", "reason")
+        run_together(
+            spark,
+            lambda: OutputTable(spark, f"{output}/messages").replace(encode_feed(sound, feed, registry)),
+            lambda: OutputTable(spark, f"{output}/quarantine").replace(refused),
+        )
+
+
+def export_feed(messages: DataFrame, output: str, feed: str, registry: Registry = STANDARD_REGISTRY) -> None:
+    """Write a feed's framed Avro messages as JSON `lines`, and those that do not decode to `quarantine`."""
+    spark = messages.sparkSession
+    with cached(decode_feed(messages.withColumnRenamed("record_bytes", "value"), feed, registry)) as decoded:
+        lines = decoded.where("outcome = 'ok'").select(to_avro_json("record", FEED_SCHEMAS[feed]).alias("line"))
+        refused = decoded.where("outcome != 'ok'").drop("record").withColumnRenamed("outcome", "reason")
+        run_together(
+            spark,
+            lambda: OutputTable(spark, f"{output}/lines", file_format="text").replace(lines),
+            lambda: OutputTable(spark, f"{output}/quarantine").replace(refused),
+        )
+
+
 def split_dump(lines: DataFrame, output: str) -> None:
     """Write a dump's `lines` as text in one folder per kind, and their `counts` per file and kind."""
     spark = lines.sparkSession

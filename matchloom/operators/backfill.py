@@ -131,6 +131,16 @@ def request_tasks(covered: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def planned_matches(covered: DataFrame, listings: DataFrame) -> DataFrame:
+    """The distinct matches that covered requests ask for, per user and account.
+
+    The months that several requests for one account cover always adjoin, so they merge into one window.
+    """
+    widest = named(first_month="min(first_month)", last_month="max(last_month)")
+    reach = covered.groupBy("user_id", "puuid").agg(*widest)
+    return list_matches(covered_window(reach), listings).select("user_id", "puuid", "match_id")
+
+
 def new_fetch_tasks(listings: DataFrame, players: DataFrame, match_status: DataFrame) -> DataFrame:
     """Fetch tasks for the ranked matches of registered accounts that the catalogue does not know yet."""
     listed = ranked_listings(listings).select("puuid", "match_id")

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import named
 from matchloom.functions.metrics import team_gold
 from matchloom.operators.documents import Layout
 
 GOLD_LAYOUT = Layout.of(frame="gold")
 
 
-def gold_series(pairs: DataFrame) -> DataFrame:
-    """One row per match with `playerGold` by slot and `teamGold` by team, each a value for every second of the match.
+def gold_series(pairs: DataFrame, step_s: int = 1) -> DataFrame:
+    """One row per match with `playerGold` by slot and `teamGold` by team, each with a value every `step_s` seconds.
 
     A frame's gold holds until the next frame. Each series is built by repeating that value, so the work per match
     follows the number of frames, not of seconds.
     """
-    spans = """transform(frames, (f, i) -> named_struct(
-        'gold', f.gold, 'seconds', coalesce(get(frames, i + 1).t, duration_s + 1) - f.t))"""
+    until = "coalesce(get(frames, i + 1).t, duration_s + 1)"
+    points = f"int(ceil({until} / {step_s}) - ceil(f.t / {step_s}))"
+    spans = f"transform(frames, (f, i) -> struct(f.gold AS gold, {points} AS points))"
 
     def series_by(values: dict[int, str]) -> Column:
         series = [
-            f"'{owner}', flatten(transform(spans, s -> array_repeat({value}, s.seconds)))"
+            f"'{owner}', flatten(transform(spans, s -> array_repeat({value}, s.points)))"
             for owner, value in values.items()
         ]
         return F.expr(f"map({', '.join(series)})")
@@ -44,7 +44,7 @@ def gold_series(pairs: DataFrame) -> DataFrame:
 
 
 def summarize_gold(series: DataFrame) -> DataFrame:
-    """One row per match and slot or team: the length, sum and end of its series, and its value every minute."""
+    """Per match and slot or team: the length, sum and end of its per-second series, and each minute's value."""
     summary = """(owner, gold) -> named_struct(
         'owner_id', int(owner),
         'points', size(gold),

@@ -7,42 +7,25 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.domain import DOWNLOAD_STATUSES, FAILURE_REASONS, SERVERS
-from matchloom.functions.columns import Expression, first_fault, named, sql_list, with_columns_once
+from matchloom.functions.avro import schema_fault
+from matchloom.functions.avro_json import to_avro_json, with_json_record
+from matchloom.functions.columns import first_fault, named
 from matchloom.functions.encodings import utf8_text
 from matchloom.functions.frames import frame, frame_body, frame_fault, frame_schema_id
-from matchloom.functions.json_text import (
-    json_string,
-    json_type,
-    parse_object,
-    to_json_with_nulls,
-    unwrap_union,
-    wrap_union,
-)
 from matchloom.operators.skew import numbered, offset_block
-
-STATUS_SCHEMA_ID = 4
-REQUEST_SCHEMA_IDS = (5, 266)
+from matchloom.sources.registry import FEED_SCHEMAS, LOG_FIELDS, REQUEST_TOPIC, STANDARD_IDS, STATUS_TOPIC
 
 REQUEST_COLUMNS = ["riot_id", "server", "user_id", "puuid"]
 STATUS_COLUMNS = [*REQUEST_COLUMNS, "status", "timestamp_ms", "failure_reason"]
 
-# Read as variants, because a string field would also accept a number or an object as its text.
-_BODY_FIELDS = "riotId variant, server variant, userId variant, puuid variant"
-_STATUS_FIELDS = "status variant, timestamp variant, failureReason variant"
-
-_KNOWN_SERVER = f"server IN {sql_list(SERVERS)}"
-_KNOWN_STATUS = f"status IN {sql_list(DOWNLOAD_STATUSES)}"
-_KNOWN_REASON = f"failure_reason IN {sql_list(FAILURE_REASONS)}"
-
 # Some producers write seconds where milliseconds belong. As milliseconds, this would be a time in 1973.
 _LAST_EPOCH_SECOND = 99_999_999_999
 
 
 def decode_messages(
     messages: DataFrame,
-    request_ids: Collection[int] = REQUEST_SCHEMA_IDS,
-    status_ids: Collection[int] = (STATUS_SCHEMA_ID,),
+    request_ids: Collection[int] = STANDARD_IDS[REQUEST_TOPIC],
+    status_ids: Collection[int] = STANDARD_IDS[STATUS_TOPIC],
 ) -> DataFrame:
     """Decode `record_bytes` by the schema that each frame names, adding its `kind`, `outcome` and `STATUS_COLUMNS`.
 
@@ -51,89 +34,70 @@ def decode_messages(
     """
     schema_id = frame_schema_id("record_bytes")
     kind = F.when(schema_id.isin(*request_ids), "request").when(schema_id.isin(*status_ids), "status")
-    parsed = _with_request_fields(
-        messages.withColumns({"schema_id": schema_id, "kind": kind}),
-        frame_body("record_bytes"),
-        f"{_BODY_FIELDS}, {_STATUS_FIELDS}",
-    )
-    is_status = F.col("kind") == "status"
-    has_timestamp = json_type("body.timestamp") == "BIGINT"
-    records = parsed.withColumns(
-        {
-            "user_id": F.when(is_status, utf8_text("record_key")).otherwise(F.col("user_id")),
-            "status": F.when(is_status, json_string("body.status")),
-            "timestamp_ms": F.when(is_status & has_timestamp, F.col("body.timestamp").try_cast("bigint")),
-            "failure_reason": F.when(is_status, unwrap_union("body.failureReason", "FailureReason")),
-        }
+    records = messages.withColumns({"schema_id": schema_id, "kind": kind})
+    for name, topic in (("request", REQUEST_TOPIC), ("status", STATUS_TOPIC)):
+        body = F.when(F.col("kind") == name, utf8_text(frame_body("record_bytes")))
+        records = with_json_record(records, name, body, FEED_SCHEMAS[topic])
+    fault = F.coalesce(
+        frame_fault("record_bytes", [*request_ids, *status_ids]),
+        first_fault(bad_body="request_fault IS NULL OR status_fault IS NULL"),
     )
-    sound_status = F.expr(f"{_KNOWN_STATUS} AND timestamp_ms IS NOT NULL") & (
-        F.expr(_KNOWN_REASON) | (json_type("body.failureReason") == "VOID")
+    return _conclude(
+        records,
+        fault,
+        [*messages.columns, "schema_id", "kind"],
+        riot_id="coalesce(request.riotId, status.riotId)",
+        server="coalesce(request.server, status.server)",
+        user_id="coalesce(request.userId, try_validate_utf8(string(record_key)))",
+        puuid="coalesce(request.puuid, status.puuid)",
+        status="status.status",
+        timestamp_ms="status.timestamp",
+        failure_reason="status.failureReason",
     )
-    sound_body = (
-        F.expr(f"riot_id IS NOT NULL AND {_KNOWN_SERVER}")
-        & _sound_puuid()
-        & F.when(is_status, sound_status).otherwise(F.col("user_id").isNotNull())
-    )
-    fault = F.coalesce(frame_fault("record_bytes", [*request_ids, *status_ids]), first_fault(bad_body=sound_body))
-    return _conclude(records, fault, STATUS_COLUMNS)
 
 
-def decode_roster_lines(lines: DataFrame) -> DataFrame:
-    """Check raw lines against the request schema, adding `line_no`, `outcome` and, if `ok`, the `REQUEST_COLUMNS`."""
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines as `file_name`, `line_no` from 1, and `record_bytes`."""
     in_order = numbered(lines, ["source_name"], ["record_id"], offset_block("record_id"), "line_no")
-    fault = first_fault(
+    return in_order.selectExpr("source_name AS file_name", "line_no", "record_bytes")
+
+
+def decode_roster_lines(lines: DataFrame) -> DataFrame:
+    """Number raw lines and check them against the request schema, adding `outcome` and the `REQUEST_COLUMNS`."""
+    lines = number_lines(lines)
+    records = with_json_record(lines, "request", utf8_text("record_bytes"), FEED_SCHEMAS[REQUEST_TOPIC])
+    incomplete = first_fault(
         blank=r"string(record_bytes) RLIKE r'[^ \t\r]'",
-        bad_json="body IS NOT NULL",
-        missing_field="riot_id IS NOT NULL AND server IS NOT NULL AND user_id IS NOT NULL",
-        bad_server=_KNOWN_SERVER,
-        bad_puuid=_sound_puuid(),
-    )
-    records = _conclude(_with_request_fields(in_order, "record_bytes", _BODY_FIELDS), fault, REQUEST_COLUMNS)
-    return records.withColumnRenamed("source_name", "file_name")
-
-
-def _with_request_fields(rows: DataFrame, body: Expression, fields: str) -> DataFrame:
-    return with_columns_once(rows, body=parse_object(utf8_text(body), fields)).withColumns(
-        {
-            "riot_id": json_string("body.riotId"),
-            "server": json_string("body.server"),
-            "user_id": json_string("body.userId"),
-            "puuid": unwrap_union("body.puuid", "string"),
-        }
+        bad_json="request IS NOT NULL",
+        missing_field="request.riotId IS NOT NULL AND request.server IS NOT NULL AND request.userId IS NOT NULL",
     )
+    values = {column: f"request.{field}" for field, column in LOG_FIELDS[REQUEST_TOPIC].items()}
+    return _conclude(records, F.coalesce(incomplete, "request_fault"), lines.columns, **values)
 
 
-def _sound_puuid() -> Column:
-    return F.col("puuid").isNotNull() | (json_type("body.puuid") == "VOID")
+def _conclude(records: DataFrame, fault: Column, keep: list[str], **values: str) -> DataFrame:
+    """The kept columns, the `outcome`, and values that are null unless it is `ok`."""
+    judged = records.withColumn("outcome", F.coalesce(fault, F.lit("ok")))
+    accepted = [f"IF(outcome = 'ok', {value}, NULL) AS {name}" for name, value in values.items()]
+    return judged.selectExpr(*keep, "outcome", *accepted)
 
 
-def _conclude(records: DataFrame, fault: Column, columns: list[str]) -> DataFrame:
-    judged = records.withColumn("outcome", F.coalesce(fault, F.lit("ok"))).drop("body")
-    return judged.withColumns({name: F.expr(f"IF(outcome = 'ok', {name}, NULL)") for name in columns})
+def status_records(statuses: DataFrame) -> DataFrame:
+    """Add each status as the `record` of its feed, with the time in milliseconds whichever unit its producer used."""
+    in_milliseconds = f"epoch_time * IF(epoch_time BETWEEN 0 AND {_LAST_EPOCH_SECOND}, 1000, 1)"
+    fields = {**LOG_FIELDS[STATUS_TOPIC], "timestamp": in_milliseconds}
+    return statuses.withColumn("record", F.struct(*named(**fields)))
 
 
-def status_timestamp_ms() -> Column:
-    """A status record's `epoch_time` in milliseconds, whichever of the two units its producer used."""
-    return F.expr(f"epoch_time * IF(epoch_time BETWEEN 0 AND {_LAST_EPOCH_SECOND}, 1000, 1)")
+def screen_statuses(statuses: DataFrame) -> DataFrame:
+    """Add the `reason` why a status does not fit its schema, such as `bad_server` or `bad_reason`, or null."""
+    fault = schema_fault("record", FEED_SCHEMAS[STATUS_TOPIC])
+    screened = status_records(statuses).withColumn("reason", fault).drop("record")
+    return screened.replace("bad_failureReason", "bad_reason", "reason")
 
 
-def screen_statuses(statuses: DataFrame) -> DataFrame:
-    """Add the `reason` why a status record does not fit its schema, or null."""
-    reason = first_fault(
-        bad_server=_KNOWN_SERVER, bad_status=_KNOWN_STATUS, bad_reason=f"failure_reason IS NULL OR {_KNOWN_REASON}"
-    )
-    return statuses.withColumn("reason", reason)
-
-
-def encode_statuses(statuses: DataFrame, schema_id: int = STATUS_SCHEMA_ID) -> DataFrame:
-    """Sound status records as messages: the user as a plain `key`, and the framed record as the `value`."""
-    record = named(
-        riotId="riot_id",
-        server="server",
-        puuid=wrap_union("puuid", "string"),
-        status="status",
-        timestamp=status_timestamp_ms(),
-        failureReason=wrap_union("failure_reason", "FailureReason"),
-    )
-    value = frame(schema_id, to_json_with_nulls(F.struct(*record)))
-    return statuses.select("log_offset", *named(topic="'download-status'", key="binary(user_id)", value=value))
+def encode_statuses(statuses: DataFrame, schema_id: int = STANDARD_IDS[STATUS_TOPIC][-1]) -> DataFrame:
+    """Sound statuses as messages: the user as a plain `key`, and the framed record as the `value`."""
+    value = frame(schema_id, to_avro_json("record", FEED_SCHEMAS[STATUS_TOPIC]))
+    message = named(topic=F.lit(STATUS_TOPIC), key="binary(user_id)", value=value)
+    return status_records(statuses).select("log_offset", *message)

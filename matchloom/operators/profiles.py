@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import named
+from matchloom.functions.columns import named, union_all
 from matchloom.functions.metrics import kda
 from matchloom.functions.periods import periods_of
 from matchloom.operators.accounts import site_users
@@ -23,6 +23,7 @@ from matchloom.operators.match_stats import (
     player_rows,
     with_contribution,
 )
+from matchloom.operators.pairing import IS_PAIRED, newest_halves
 from matchloom.operators.skew import lookup
 
 RECORD_LAYOUT = Layout.of(participant="puuid kills deaths assists")
@@ -121,6 +122,33 @@ def most_used_items(rows: DataFrame, players: DataFrame, top: int = 6) -> DataFr
     return uses.select(*SPIDER_KEYS, rank.alias("item_rank"), "item_id", "uses").where(F.col("item_rank") <= top)
 
 
+def with_own_results(planned: DataFrame, halves: DataFrame) -> DataFrame:
+    """Add to each account's planned matches which halves they lack and, if paired, its `own` participant."""
+    return lookup(planned, newest_halves(halves), "match_id").selectExpr(
+        *planned.columns,
+        "result_offset IS NULL AS lacks_result",
+        "timeline_offset IS NULL AS lacks_timeline",
+        f"IF({IS_PAIRED}, get(filter(result.participants, p -> p.puuid = puuid), 0), NULL) AS own",
+        "result.winningTeam AS winning_team",
+    )
+
+
+def account_records(resolved: DataFrame, matches: DataFrame) -> DataFrame:
+    """The playing record of every requested account over `with_own_results`, even if that holds no match for it."""
+    return (
+        union_all(matches, resolved.where("puuid IS NOT NULL").select("user_id", "puuid"))
+        .groupBy("user_id", "puuid")
+        .agg(
+            *named(
+                planned="count(match_id)",
+                played="count(own)",
+                wins="count_if(own.teamId = winning_team)",
+                kda=kda("sum(own.kills)", "sum(own.deaths)", "sum(own.assists)"),
+            )
+        )
+    )
+
+
 def club_profiles(teams: DataFrame) -> DataFrame:
     """Each club's eight-axis profile per period, from team rows. Sides without a club are skipped."""
     return (

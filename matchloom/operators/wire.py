@@ -12,42 +12,28 @@ from matchloom.functions.frames import frame, frame_body, frame_fault, frame_sch
 from matchloom.functions.json_text import to_json_with_nulls
 from matchloom.operators.feeds import archive_records, club_records, match_feeds, match_records, player_records
 from matchloom.operators.match_stats import player_rows, team_rows, with_contribution
-from matchloom.operators.messages import status_timestamp_ms
+from matchloom.operators.messages import status_records
 from matchloom.operators.profiles import club_profiles
-from matchloom.sources.registry import FEED_SCHEMAS, STANDARD_REGISTRY, Registry
+from matchloom.sources.registry import (
+    ENVELOPE_TOPIC,
+    FEED_SCHEMAS,
+    LOG_FIELDS,
+    REQUEST_TOPIC,
+    STANDARD_REGISTRY,
+    STATUS_TOPIC,
+    Registry,
+)
 
 REJECTED_TOPIC = "rejected"
 
-# The columns of the three input logs, by the field that carries them in the log's feed.
-_LOG_FIELDS = {
-    "download-start": {"riotId": "riot_id", "server": "server", "userId": "user_id", "puuid": "puuid"},
-    "download-status": {
-        "riotId": "riot_id",
-        "server": "server",
-        "puuid": "puuid",
-        "status": "status",
-        "timestamp": "epoch_time",
-        "failureReason": "failure_reason",
-    },
-    "match-data": {
-        "matchId": "match_id",
-        "obtainedAt": "obtained_at",
-        "userId": "user_id",
-        "puuid": "puuid",
-        "dataType": "data_type",
-        "data": "payload",
-    },
-}
-
 
 def log_feeds(requests: DataFrame, statuses: DataFrame, envelopes: DataFrame) -> dict[str, DataFrame]:
     """The three input logs as rows of `key` and `record`, by topic."""
-    logs = {
-        "download-start": (requests, "user_id"),
-        "download-status": (statuses.withColumn("epoch_time", status_timestamp_ms()), "user_id"),
-        "match-data": (envelopes, "match_id"),
+    return {
+        REQUEST_TOPIC: _keyed(requests, "user_id", **LOG_FIELDS[REQUEST_TOPIC]),
+        STATUS_TOPIC: _keyed(status_records(statuses), "user_id", "record.*"),
+        ENVELOPE_TOPIC: _keyed(envelopes, "match_id", **LOG_FIELDS[ENVELOPE_TOPIC]),
     }
-    return {topic: _keyed(log, key, **_LOG_FIELDS[topic]) for topic, (log, key) in logs.items()}
 
 
 def statistics_feeds(enriched: DataFrame, players: DataFrame) -> dict[str, DataFrame]:
@@ -140,9 +126,9 @@ def decode_feed(messages: DataFrame, topic: str, registry: Registry = STANDARD_R
 def feed_as_log(decoded: DataFrame, topic: str) -> DataFrame:
     """The sound messages of an input topic, from `read_topic` and `decode_feed`, as the table that the jobs take."""
     context = {
-        "download-start": {"requested_at": "logged_at"},
-        "download-status": {"logged_at": "logged_at", "user_id": utf8_text("key")},
-        "match-data": {},
+        REQUEST_TOPIC: {"requested_at": "logged_at"},
+        STATUS_TOPIC: {"logged_at": "logged_at", "user_id": utf8_text("key")},
+        ENVELOPE_TOPIC: {},
     }
-    columns = {column: f"record.`{field}`" for field, column in _LOG_FIELDS[topic].items()}
+    columns = {column: f"record.`{field}`" for field, column in LOG_FIELDS[topic].items()}
     return decoded.where("outcome = 'ok'").select("log_offset", *named(**context[topic], **columns))

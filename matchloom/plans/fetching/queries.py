@@ -66,7 +66,7 @@ def match_fetch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish fetched documents as match envelopes; returns the written envelopes."""
     output = work_folder(spark, "fetched")
     publish_fetched(*read_tables(spark, data_dir, "queue_tasks", "fetch_attempts"), output)
-    return read_output(spark, f"{output}/envelopes")
+    return read_output(spark, f"{output}/envelopes").drop("log_offset")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

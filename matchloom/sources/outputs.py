@@ -56,8 +56,8 @@ class OutputTable:
         return [number for number in numbers if before is None or number < before]
 
     def first_live_batch(self) -> int:
-        """The lowest batch that the table's present content needs."""
-        return self._manifest(self.batches()[-1])["base"]
+        """The lowest batch that is still needed, for the present content or for a replay of the newest batch."""
+        return min(self._manifest(batch)["base"] for batch in self.batches()[-2:])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Add rows as the given batch, or as the next one. Returns false if that batch was already written."""
@@ -115,6 +115,11 @@ class OutputTable:
         rows = self._load(manifest, [batch])
         return (rows.where(~F.col(_REMOVED)) if manifest["keys"] else rows).drop(BATCH, _REMOVED)
 
+    def stream(self, schema: StructType | str) -> DataFrame:
+        """A table that is appended to, as a stream of the given columns. It need not have a batch yet."""
+        reader = self.spark.readStream.format(self.file_format).schema(schema).option("recursiveFileLookup", True)
+        return reader.load(f"{self.path}/{BATCH}=*")
+
     def _next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 

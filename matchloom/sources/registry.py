@@ -10,15 +10,21 @@ from pathlib import Path
 from matchloom.domain import DOWNLOAD_STATUSES, FAILURE_REASONS, POSITIONS, SERVERS
 from matchloom.functions.avro_codec import Schema
 
+REQUEST_TOPIC = "download-start"
+STATUS_TOPIC = "download-status"
+ENVELOPE_TOPIC = "match-data"
 
-def _record(name: str, **fields: Schema) -> dict:
+
+def _record(full_name: str, **fields: Schema) -> dict:
     """A record schema. Optional fields default to null."""
 
     def declare(field_name: str, schema: Schema) -> dict:
         is_optional = isinstance(schema, list) and "null" in schema
         return {"name": field_name, "type": schema, **({"default": None} if is_optional else {})}
 
-    return {"type": "record", "name": name, "fields": [declare(*item) for item in fields.items()]}
+    namespace, _, name = full_name.rpartition(".")
+    record = {"type": "record", "name": name, "fields": [declare(*item) for item in fields.items()]}
+    return {**record, "namespace": namespace} if namespace else record
 
 
 def _enum(name: str, symbols: Sequence[str]) -> dict:
@@ -31,8 +37,8 @@ _SERVER = _enum("Server", SERVERS)
 
 # The wire format of each feed, by topic. The order of fields, symbols and branches is part of that format.
 FEED_SCHEMAS = {
-    "download-start": _record("StartDownload", riotId="string", server=_SERVER, userId="string", puuid=_OPTIONAL_TEXT),
-    "download-status": _record(
+    REQUEST_TOPIC: _record("StartDownload", riotId="string", server=_SERVER, userId="string", puuid=_OPTIONAL_TEXT),
+    STATUS_TOPIC: _record(
         "DownloadStatus",
         riotId="string",
         server=_SERVER,
@@ -41,7 +47,7 @@ FEED_SCHEMAS = {
         timestamp={"type": "long", "logicalType": "timestamp-millis"},
         failureReason=["null", _enum("FailureReason", FAILURE_REASONS)],
     ),
-    "match-data": _record(
+    ENVELOPE_TOPIC: _record(
         "Match", matchId="string", obtainedAt="int", userId="string", puuid="string", dataType="string", data="string"
     ),
     "match-to-store": _record("MatchToStore", matchId="string", POSTMATCH="bytes", BYTIME="bytes"),
@@ -54,7 +60,7 @@ FEED_SCHEMAS = {
         period="string",
         stats=[
             _record(
-                "SpiderGraph",
+                "statistics.player.SpiderGraph",
                 championId="int",
                 position=_enum("Position", POSITIONS),
                 spiderGraph=_METRICS,
@@ -63,7 +69,7 @@ FEED_SCHEMAS = {
                 winrate="float",
                 contribution="float",
             ),
-            _record("Global", kda="float", winrate="float", contribution="float"),
+            _record("statistics.player.Global", kda="float", winrate="float", contribution="float"),
         ],
     ),
     "stats-match": _record(
@@ -72,9 +78,9 @@ FEED_SCHEMAS = {
         team100Id=_OPTIONAL_TEXT,
         team200Id=_OPTIONAL_TEXT,
         stats=[
-            _record("Summary", team100Metrics=_METRICS, team200Metrics=_METRICS),
+            _record("statistics.match.Summary", team100Metrics=_METRICS, team200Metrics=_METRICS),
             _record(
-                "Contribution",
+                "statistics.match.Contribution",
                 winningTeam="int",
                 predictedWinningTeam="int",
                 teamContribution=_METRICS,
@@ -86,11 +92,32 @@ FEED_SCHEMAS = {
     "stats-team-period": _record("StatsTeamPeriod", teamId="string", period="string", spiderGraph=_METRICS),
 }
 
+# The columns of the three input logs, by the field that carries them in the log's feed.
+LOG_FIELDS = {
+    REQUEST_TOPIC: {"riotId": "riot_id", "server": "server", "userId": "user_id", "puuid": "puuid"},
+    STATUS_TOPIC: {
+        "riotId": "riot_id",
+        "server": "server",
+        "puuid": "puuid",
+        "status": "status",
+        "timestamp": "epoch_time",
+        "failureReason": "failure_reason",
+    },
+    ENVELOPE_TOPIC: {
+        "matchId": "match_id",
+        "obtainedAt": "obtained_at",
+        "userId": "user_id",
+        "puuid": "puuid",
+        "dataType": "data_type",
+        "data": "payload",
+    },
+}
+
 # The schema ids of a standard installation, oldest first.
-_STANDARD_IDS = {
-    "download-start": (5, 266),
-    "download-status": (4,),
-    "match-data": (6,),
+STANDARD_IDS = {
+    REQUEST_TOPIC: (5, 266),
+    STATUS_TOPIC: (4,),
+    ENVELOPE_TOPIC: (6,),
     "match-to-store": (11,),
     "match-player-data": (12,),
     "match-team-data": (13,),
@@ -144,4 +171,4 @@ def _write_out_names(schema: Schema, defined: dict[str, Schema]) -> Schema:
     return schema
 
 
-STANDARD_REGISTRY = Registry({topic: dict.fromkeys(ids, FEED_SCHEMAS[topic]) for topic, ids in _STANDARD_IDS.items()})
+STANDARD_REGISTRY = Registry({topic: dict.fromkeys(ids, FEED_SCHEMAS[topic]) for topic, ids in STANDARD_IDS.items()})

@@ -1,13 +1,16 @@
 """Pairing the halves of matches as they stream in, and the jobs that consume the pairs.
 
-Waiting halves live in a keyed table beside the outputs. Each batch adds those of the matches it touches to its own
-envelopes and applies the same rule as a batch replay. So everything stays in the JVM, a flood of copies of
-one match is spread over many tasks, and the waiting halves can be queried like any table. A replayed batch reads that
-table as it was before the batch, and every output skips a batch it already has.
+Waiting halves live in a keyed table beside the outputs, and each batch settles its envelopes together with the waiting
+halves of the same matches. So everything stays in the JVM, a flood of copies of one match is spread over many tasks,
+and the waiting halves can be queried like any table. The price is one scan of that table per batch, which suits batches
+of minutes better than batches of seconds.
+
+A replayed batch reads the table as it was before the batch, and every output skips a batch that it already has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
 
@@ -21,7 +24,7 @@ from matchloom.operators.accounts import site_users
 from matchloom.operators.arrivals import ARRIVAL_COLUMNS, MISSING_TYPE, emitted_pairs, settle_halves
 from matchloom.operators.documents import FULL, Layout, keep_events, rejected_envelopes, screen_envelopes
 from matchloom.operators.feeds import archive_records, hourly_lines, match_feeds
-from matchloom.operators.match_stats import enrich, player_rows, with_contribution
+from matchloom.operators.match_stats import PLAYER_METRICS, enrich, player_rows, with_contribution
 from matchloom.operators.profiles import GLOBAL_LAYOUT, RECORD_SUMS, roll_up_users
 from matchloom.session import cached, run_together
 from matchloom.sources.outputs import OutputTable, read_output
@@ -85,36 +88,42 @@ def write_refetch_list(spark: SparkSession, output: str) -> None:
     OutputTable(spark, f"{output}/refetch").replace(given_up.unionByName(waiting))
 
 
-def fan_out(envelopes: DataFrame, run: StreamRun, game_key: str = "team") -> None:
+def fan_out(
+    envelopes: DataFrame,
+    run: StreamRun,
+    game_key: str = "team",
+    layout: Layout = FULL,
+    metrics: Mapping[str, str] = PLAYER_METRICS,
+) -> None:
     """Enrich every emitted pair and append it to the `archive` and to the `player`, `team` and `game` feeds."""
 
     def publish(settled: DataFrame, batch: int) -> None:
-        spark, pairs = settled.sparkSession, enrich(emitted_pairs(settled))
+        spark, pairs = settled.sparkSession, enrich(emitted_pairs(settled), metrics)
         feeds = match_feeds(pairs, "pair_offset", game_key=game_key)
         feeds["archive"] = archive_records(pairs, "pair_offset")
         tables = {name: OutputTable(spark, f"{run.output}/{name}") for name in feeds}
         run_together(spark, *(partial(tables[name].append, rows, batch) for name, rows in feeds.items()))
 
-    run.process(envelopes, "pairing", pairing_step(run.output, publish))
+    run.process(envelopes, "pairing", pairing_step(run.output, publish, layout))
 
 
-def write_hourly_files(envelopes: DataFrame, run: StreamRun) -> None:
+def write_hourly_files(
+    envelopes: DataFrame, run: StreamRun, layout: Layout = FULL, metrics: Mapping[str, str] = PLAYER_METRICS
+) -> None:
     """Write every emitted pair, enriched, as a JSON line under `hourly/hour=<yyyy-MM-dd--HH>`.
 
     Lines pass through an `outbox` table to Spark's own file sink, which adds files to existing folders exactly once.
     """
-    outbox = f"{run.output}/outbox"
+    outbox = OutputTable(envelopes.sparkSession, f"{run.output}/outbox")
 
     def publish(settled: DataFrame, batch: int) -> None:
         # Gathering each hour keeps the number of files down; a very busy hour is still split.
-        lines = hourly_lines(enrich(emitted_pairs(settled))).hint("rebalance", "hour")
-        OutputTable(settled.sparkSession, outbox).append(lines, batch)
+        outbox.append(hourly_lines(enrich(emitted_pairs(settled), metrics)).hint("rebalance", "hour"), batch)
 
-    pairing = run.start_batches(envelopes, "pairing", pairing_step(run.output, publish))
+    pairing = run.start_batches(envelopes, "pairing", pairing_step(run.output, publish, layout))
     if not run.interval:
         await_all(pairing)
-    reader = envelopes.sparkSession.readStream.schema("line string, hour string").option("recursiveFileLookup", True)
-    writer = reader.parquet(f"{outbox}/batch=*").writeStream.format("text").partitionBy("hour")
+    writer = outbox.stream("line string, hour string").writeStream.format("text").partitionBy("hour")
     await_all(pairing, run.start(writer.option("path", f"{run.output}/hourly"), "files"))
 
 
@@ -132,7 +141,7 @@ def keep_monthly_user_stats(envelopes: DataFrame, players: DataFrame, run: Strea
 
     def publish(settled: DataFrame, batch: int) -> None:
         spark = settled.sparkSession
-        counted = OutputTable(spark, f"{run.output}/counted")
+        counted = OutputTable(spark, f"{run.output}/counted", keys=["match_id"])
         stats = OutputTable(spark, f"{run.output}/stats", keys=USER_MONTH)
         pairs = emitted_pairs(settled)
         fresh = pairs.groupBy("match_id").agg(*named(result="min_by(result, pair_offset)"))
@@ -143,7 +152,7 @@ def keep_monthly_user_stats(envelopes: DataFrame, players: DataFrame, run: Strea
         run_together(
             spark,
             lambda: add_to_totals(stats, changes.withColumnRenamed("period", "month"), batch, **ratios),
-            lambda: counted.append(fresh.select("match_id"), batch),
+            lambda: counted.upsert(fresh.select("match_id"), batch),
         )
 
     run.process(envelopes, "pairing", pairing_step(run.output, publish, GLOBAL_LAYOUT))

@@ -2,13 +2,16 @@
 
 import inspect
 import json
+from datetime import datetime
 
 import pytest
 
-from matchloom.cli import JOBS, main
+from matchloom.cli import main
+from matchloom.commands import JOBS
 from matchloom.plans.index import all_queries
 from matchloom.sources.outputs import read_output
 from matchloom.sources.topics import MESSAGE_SCHEMA
+from tests.builders import MATCH, USER, add_file, result, timeline
 from tests.compare import assert_same_rows
 
 
@@ -63,3 +66,19 @@ def test_a_topic_in_a_folder_is_decoded_and_resumes_after_a_crash(spark, output,
         main(command)
     assert sorted(row.record_id for row in read_output(spark, f"{output}/requests").collect()) == [0, 1]
     assert [row.reason for row in read_output(spark, f"{output}/quarantine").collect()] == ["too_short"] * 2
+
+
+def test_fetched_halves_flow_through_to_pairs_in_separate_runs(spark, tmp_path):
+    data, fetched, paired, state = (str(tmp_path / name) for name in ("data", "fetched", "paired", "state"))
+    task = {"queue_name": "match", "user_id": USER, "puuid": "p1", "match_id": MATCH}
+    reply = {"attempt_no": 1, "sent_at": datetime(2024, 10, 2), "http_status": 200}
+    lacking = []
+    for task_id, data_type, document in ((9, "POSTMATCH", result()), (1, "BYTIME", timeline())):
+        add_file(data, "queue_tasks", [{**task, "task_id": task_id, "data_type": data_type}])
+        add_file(data, "fetch_attempts", [{**reply, "task_id": task_id, "body": json.dumps(document)}])
+        main(["publish-fetched", "--data", data, "--output", fetched])
+        main(["pair-matches", "--envelopes", f"{fetched}/envelopes", "--output", paired, "--checkpoint", state])
+        main(["list-refetch", "--output", paired])
+        lacking.append([row.missing_type for row in read_output(spark, f"{paired}/refetch").collect()])
+    assert lacking == [["BYTIME"], []]
+    assert read_output(spark, f"{paired}/pairs").select("result_offset", "timeline_offset").collect() == [(9, 10)]

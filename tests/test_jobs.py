@@ -6,6 +6,7 @@ import pytest
 
 from matchloom.jobs import catalog, downloads, files, publish
 from matchloom.jobs.refresh import refresh_monthly_stats
+from matchloom.operators.catalog import integrity_faults
 from matchloom.plans.index import all_statements
 from matchloom.sources import outputs
 from matchloom.sources.catalog_store import Catalog, load_catalog, read_catalog, store_catalog
@@ -20,11 +21,14 @@ STATEMENTS = all_statements()
 def test_fetched_documents_are_published_and_audited_once(spark, odd_dir, output, crash_after):
     tasks, attempts = read_tables(spark, odd_dir, "queue_tasks", "fetch_attempts")
     with crash_after(2):
-        downloads.publish_fetched(tasks, attempts.where("task_id < 2000000"), output)
+        downloads.publish_fetched(tasks, attempts.where("task_id > 2000000"), output)
     for _ in range(2):
         downloads.publish_fetched(tasks, attempts, output)
     for name in ("envelopes", "audit"):
-        assert_matches_sql(read_output(spark, f"{output}/{name}"), STATEMENTS["match_fetch_job"], odd_dir)
+        log = read_output(spark, f"{output}/{name}").drop("log_offset")
+        assert_matches_sql(log, STATEMENTS["match_fetch_job"], odd_dir)
+    first, second = (OutputTable(spark, f"{output}/envelopes").read_batch(batch).collect() for batch in (0, 1))
+    assert max(row.log_offset for row in first) < min(row.log_offset for row in second)
     misses = read_output(spark, f"{output}/misses").collect()
     published = read_output(spark, f"{output}/envelopes").count()
     assert len(misses) + published == tasks.where("queue_name = 'match'").count()
@@ -81,8 +85,10 @@ def test_an_unsound_catalogue_is_reported_and_in_strict_mode_not_written(spark,
     )
     with pytest.raises(catalog.CatalogIntegrityError, match="missing_player: y"):
         catalog.sync_catalog(table(spark, "match_envelopes", []), *unsound, output, strict=True)
-    faults = {row.fault for row in read_output(spark, f"{output}/faults").collect()}
+    faults = {row.fault for row in integrity_faults(unsound).collect()}
     assert faults == {"repeated_match", "repeated_player", "repeated_link", "missing_match", "missing_player"}
+    # Merging keeps each link once, and leaves the other faults as they were.
+    assert {row.fault for row in read_output(spark, f"{output}/faults").collect()} == faults - {"repeated_link"}
     with pytest.raises(FileNotFoundError):
         load_catalog(spark, output)
 

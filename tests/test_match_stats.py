@@ -49,6 +49,7 @@ def test_gold_holds_from_one_frame_to_the_next(spark):
     series = gold_series(pair(spark, result(durationS=5), frames)).first()
     assert series.playerGold == {str(slot): [slot, slot, 5, 5, 9, 9] for slot in range(1, 11)}
     assert series.teamGold == {"100": [15, 15, 25, 25, 45, 45], "200": [40, 40, 25, 25, 45, 45]}
+    assert gold_series(pair(spark, result(durationS=5), frames), step_s=3).first().teamGold["100"] == [15, 25]
 
 
 @pytest.mark.parametrize(("options", "game_key"), [({}, "team"), ({"game_key": "game"}, "game")])

@@ -23,6 +23,7 @@ STATUS = {
     "failureReason": {"FailureReason": "TIMEOUT"},
 }
 ODD_VALUES = [None, 1, 1.0, True, "kr", "5", [], {}, {"string": None}, {"string": 1}, {"FailureReason": "x"}]
+ODD_VALUES += [{"string": "x", "other": 1}, '{"string": "x"}']
 NOISE = [None, b"", b" \t\r", b"\x0c", b"\xff", b"null", b"[]", b"{}", b'{"riotId": "\xed\xa0\x80"}', b"BYTIME \xc3"]
 DOCUMENTS = [
     *("{é😀﻿}".encode(encoding) for encoding in ("utf-16", "utf-16-le")),

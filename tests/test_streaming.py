@@ -14,7 +14,7 @@ from matchloom.streaming.downloads import plan_backfill
 from matchloom.streaming.pairing import log_pairs
 from matchloom.streaming.runner import StreamRun
 from tests.builders import add_file, envelope, result, stored_rows, timeline
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.odd_tables import odd_tables
 
 IN_ORDER, OUT_OF_ORDER = (0, 1, 2), (2, 0, 1)
@@ -123,3 +123,9 @@ def test_a_job_with_an_interval_keeps_taking_new_files_until_it_fails(spark, run
         replace(run, interval="1 second").process(stream_table(spark, inbox, "players"), "watch", handle)
     assert seen == ["first", "later"]
     assert spark.streams.active == []
+
+
+def test_joins_inside_a_batch_can_still_split_hot_keys(spark, run, odd_dir):
+    players, plans = stream_table(spark, odd_dir, "players"), []
+    run.process(players, "plan", lambda rows, _: plans.append(final_plan(rows.distinct())))
+    assert plans[0].startswith("AdaptiveSparkPlan")

@@ -3,16 +3,19 @@
 import json
 from datetime import datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from matchloom.functions.avro import from_avro_bytes, spark_type, to_avro_bytes
 from matchloom.functions.avro_codec import branches_of, kind_of
+from matchloom.jobs.files import export_feed, load_feed
 from matchloom.jobs.publish import publish_binary_feeds
+from matchloom.operators.dumps import recover_records
 from matchloom.operators.wire import REJECTED_TOPIC, decode_feed, encode_feed, feed_as_log
 from matchloom.plans.index import all_statements
 from matchloom.plans.messages.queries import binary_feed_exchange
-from matchloom.sources.inputs import read_table, read_tables
+from matchloom.sources.inputs import read_lines, read_table, read_tables
 from matchloom.sources.outputs import read_output
 from matchloom.sources.registry import FEED_SCHEMAS, STANDARD_REGISTRY, Registry
 from matchloom.sources.topics import MESSAGE_SCHEMA, read_topic
@@ -34,7 +37,8 @@ def as_avro_json(value, schema):
         if others:
             (branch,) = (record for record in schema if value[record["name"]])
             value = value[branch["name"]]
-        return {branch if isinstance(branch, str) else branch["name"]: as_avro_json(value, branch)}
+        tag = branch if isinstance(branch, str) else f"{branch.get('namespace', '')}.{branch['name']}".lstrip(".")
+        return {tag: as_avro_json(value, branch)}
     if kind == "bytes":
         return value.decode("latin-1")
     return None if value != value else value
@@ -122,6 +126,32 @@ def test_every_feed_decodes_and_apache_avro_writes_the_same_records(spark, messa
     assert [as_avro_json(row.record, schema) for row in again] == [as_avro_json(row.record, schema) for row in examples]
 
 
+@pytest.mark.parametrize("topic", ["download-status", "match-to-store", "stats-player", "stats-match"])
+def test_a_feed_exported_as_json_lines_loads_again_unchanged(spark, messages, output, topic):
+    sent = messages.where(F.col("topic") == topic)
+    export_feed(sent, f"{output}/exported", topic)
+    load_feed(read_lines(spark, f"{output}/exported/lines"), f"{output}/loaded", topic)
+    assert read_output(spark, f"{output}/loaded/quarantine").isEmpty()
+    loaded = read_output(spark, f"{output}/loaded/messages")
+    assert sorted(sorted(row.value) for row in loaded.collect()) == sorted(sorted(row.value) for row in sent.collect())
+
+    schema = FEED_SCHEMAS[topic]
+    lines = [row.line.replace('"NaN"', "null") for row in read_output(spark, f"{output}/exported/lines").collect()]
+    written = [json.loads(line, parse_float=lambda text: float(np.float32(text))) for line in lines]
+    expected = [as_avro_json(row.record, schema) for row in decode_feed(loaded, topic).collect()]
+    assert sorted(json.dumps(item, sort_keys=True) for item in written) == sorted(
+        json.dumps(item, sort_keys=True) for item in expected
+    )
+
+
+def test_an_exported_archive_is_recovered_as_text(spark, messages, output):
+    archive = messages.where("topic = 'match-to-store'")
+    export_feed(archive, output, "match-to-store")
+    recovered = recover_records(read_lines(spark, f"{output}/lines")).select("match_id", "result_text")
+    records = [row.record for row in decode_feed(archive, "match-to-store").collect()]
+    assert_same_rows(recovered.collect(), [(record.matchId, record.POSTMATCH.decode("utf-16")) for record in records])
+
+
 def test_the_envelope_log_survives_the_wire_and_nothing_vanishes(spark, odd_dir, messages):
     log = read_table(spark, odd_dir, "match_envelopes").withColumn("log_offset", F.lit(0))
     sent = messages.where("topic = 'match-data'").withColumn("log_offset", F.lit(0))
