@@ -28,7 +28,7 @@ def rebuild_archive(envelopes: DataFrame, output: str) -> None:
 
 def store_player_stats(envelopes: DataFrame, output: str) -> None:
     """Write every player's metrics for every match by month to `player_match_stats`, for later roll-ups."""
-    rows = player_match_stats(paired_matches(envelopes, PLAYER_LAYOUT)).hint("rebalance", "month")
+    rows = player_match_stats(paired_matches(envelopes, PLAYER_LAYOUT))
     OutputTable(envelopes.sparkSession, f"{output}/player_match_stats", partition_by=["month"]).replace(rows)
 
 

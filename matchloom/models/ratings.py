@@ -9,7 +9,7 @@ from matchloom.functions.columns import named, union_all
 from matchloom.operators.documents import Layout
 from matchloom.operators.match_stats import player_rows
 from matchloom.operators.pairing import decided
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import fits_broadcast, lookup
 from matchloom.session import materialize, stage
 
 CLUBS_LAYOUT = Layout.of(result="team100Id team200Id")
@@ -23,12 +23,12 @@ _STEP = 32
 _COUNTED_MATCHES = 10
 
 
-def club_strength(pairs: DataFrame, iterations: int = 20, broadcast_bytes: int = 32 << 20) -> DataFrame:
+def club_strength(pairs: DataFrame, iterations: int = 20) -> DataFrame:
     """Bradley-Terry strengths of clubs, by the minorise-maximise update of Hunter (2004).
 
     Each club is also given one win and one loss against an opponent of strength 1, which keeps every strength positive
     and finite. Repeated meetings are counted once beforehand, so an iteration's work follows the number of rivalries.
-    The strengths are broadcast if they measure at most `broadcast_bytes`, and are joined by shuffle otherwise.
+    The strengths are broadcast if they measure small enough, and are joined by shuffle otherwise.
     """
     sides = "stack(2, team100Id, team200Id, winningTeam = 100, team200Id, team100Id, winningTeam = 200)"
     rivalries = materialize(
@@ -41,8 +41,7 @@ def club_strength(pairs: DataFrame, iterations: int = 20, broadcast_bytes: int =
     )
     update = "(sum(victories) + 1) / (2 / (max(own) + 1) + sum(meetings / (own + other)))"
     rated = rivalries.selectExpr("*", "1D AS own", "1D AS other")
-    table_bytes = rivalries.select("club_id").distinct().selectExpr("sum(octet_length(club_id) + 48)").first()[0]
-    can_broadcast = (table_bytes or 0) <= broadcast_bytes
+    can_broadcast = fits_broadcast(rated.select("club_id", "own").distinct())
     for done in range(1, iterations):
         strengths = rated.groupBy("club_id").agg(*named(strength=update))
         strengths = materialize(strengths) if done % _STAGE_EVERY else stage(strengths)

@@ -11,7 +11,7 @@ from matchloom.functions.identifiers import queue_of, region_of, split_player_ta
 from matchloom.functions.periods import DAY_S, first_second, month_of, month_start, parse_month, utc_date
 from matchloom.operators.accounts import account_directory, site_users
 from matchloom.operators.documents import halves_per_match
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import keep_matching, lookup
 
 # Downloads reach back to the end of this month.
 LOWER_MONTH = "202407"
@@ -91,7 +91,7 @@ def list_matches(windows: DataFrame, listings: DataFrame) -> DataFrame:
     matches exist, so a window of any width costs no more than the matches in it.
     """
     dated = (
-        lookup(ranked_listings(listings), windows.select("puuid").distinct(), "puuid", "left_semi")
+        keep_matching(ranked_listings(listings), windows.select("puuid").distinct())
         .where("game_start IS NOT NULL")
         .distinct()
         .withColumn("day", F.expr(f"game_start div {DAY_S}"))

@@ -9,7 +9,7 @@ from matchloom.functions.columns import first_fault, named, union_all
 from matchloom.functions.identifiers import is_match_id
 from matchloom.operators.documents import Layout
 from matchloom.operators.pairing import IS_PAIRED, newest_halves
-from matchloom.operators.skew import lookup, offset_block, running
+from matchloom.operators.skew import keep_matching, lookup, offset_block, running
 from matchloom.session import materialize
 from matchloom.sources.catalog_store import Catalog
 
@@ -32,11 +32,12 @@ def lookup_statuses(calls: DataFrame, match_status: DataFrame) -> DataFrame:
 def lookup_rosters(calls: DataFrame, match_status: DataFrame, player_match: DataFrame) -> DataFrame:
     """Answer the `players` calls with each match's sorted accounts. Only the rosters asked for are assembled."""
     asked = calls.where("call_type = 'players'").select("call_id", "match_id")
-    wanted = asked.where(is_match_id("match_id")).select("match_id").distinct().join(match_status, "match_id")
+    wanted = asked.where(is_match_id("match_id")).select("match_id").distinct()
     rosters = (
-        union_all(wanted, lookup(player_match, wanted, "match_id", "left_semi"))
+        keep_matching(union_all(match_status.withColumn("known", F.lit(True)), player_match), wanted)
         .groupBy("match_id")
-        .agg(*named(known="true", puuids="sort_array(collect_list(puuid))"))
+        .agg(*named(known="any(known)", puuids="sort_array(collect_list(puuid))"))
+        .where("known")
     )
     return lookup(asked, rosters, "match_id").select("call_id", "match_id", _read_outcome(), "puuids")
 
@@ -54,10 +55,11 @@ def replay_calls(calls: DataFrame, match_status: DataFrame, player_match: DataFr
     """
     calls = calls.where(F.col("call_type").isin(*CALL_TYPES)).select("match_id", "call_id", "call_type", "status")
     valid = calls.where(is_match_id("match_id"))
-    stored = match_status.selectExpr("match_id", "'stored' AS call_type", "status").unionByName(
-        player_match.selectExpr("match_id", "'linked' AS call_type").distinct(), allowMissingColumns=True
+    stored = union_all(
+        match_status.selectExpr("match_id", "'stored' AS call_type", "status"),
+        player_match.selectExpr("match_id", "'linked' AS call_type"),
     )
-    start = stored.join(valid.select("match_id").distinct(), "match_id", "left_semi")
+    start = keep_matching(stored, valid.select("match_id").distinct()).distinct()
     history = valid.unionByName(start.withColumn("call_id", F.expr(_BEFORE_ALL_CALLS)))
 
     in_order = {"order": ["call_id"], "block": offset_block("call_id"), "inclusive": False}

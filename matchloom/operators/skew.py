@@ -12,6 +12,9 @@ from matchloom.functions.columns import Expression, as_column
 Aggregate = tuple[Callable[[str], Column], Expression]
 """`F.sum`, `F.min` or `F.max`, and the value to feed it."""
 
+BROADCAST_BYTES = 64 << 20
+
+_ROW_OVERHEAD_BYTES = 32
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
@@ -26,8 +29,7 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, unique_key) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores, unique_key) if _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -42,6 +44,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return joined.drop(_KEY_HASH)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure narrow rows, with a pass over them, to tell whether they are small enough to send to every executor."""
+    size = rows.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key values are among `keys`. A large table is not shuffled for the sake of a few keys."""
+    if _estimated_bytes(rows) > BROADCAST_BYTES and fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def offset_block(offset: str) -> Column:
     """Cut a log's unique offsets into consecutive blocks, without a pass over the data.
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchloom.functions.json_text import KEEP_NULLS
+from matchloom.operators.skew import keep_matching
 
 BATCH = "batch"
 # A keyed table stores only what each batch changed, and is written out in full after this many batches.
@@ -103,7 +104,7 @@ class OutputTable:
         manifest = self._manifest(batches[-1])
         rows = self._load(manifest, batches)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = keep_matching(rows, matching)
         if manifest["keys"]:
             rows = rows if manifest["base"] == batches[-1] else _newest(rows, manifest["keys"])
             rows = rows.where(~F.col(_REMOVED))

@@ -10,7 +10,7 @@ from matchloom.operators import backfill
 from matchloom.operators.documents import usable_halves
 from matchloom.operators.fetching import DELIVERY_KEYS, match_tasks, task_deliveries
 from matchloom.operators.messages import REQUEST_COLUMNS, STATUS_COLUMNS, decode_messages
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import keep_matching
 from matchloom.session import cached, run_together
 from matchloom.sources.outputs import OutputTable
 from matchloom.streaming.runner import StreamRun
@@ -46,7 +46,10 @@ def plan_backfill(
     lower_month: str = backfill.LOWER_MONTH,
     include_lower_month: bool = False,
 ) -> None:
-    """Turn each arriving request into a row of `statuses`, and by region its month `windows` and fetch `tasks`."""
+    """Turn each arriving request into a row of `statuses`, and by region its month `windows` and fetch `tasks`.
+
+    `players` and `listings` are taken as they are when the job starts.
+    """
     parse_month(lower_month)
 
     def handle(arrived: DataFrame, batch: int) -> None:
@@ -55,7 +58,8 @@ def plan_backfill(
         def by_region(name: str) -> OutputTable:
             return OutputTable(spark, f"{run.output}/{name}", partition_by=["region"])
 
-        with cached(backfill.resolve_requests(arrived, players)) as resolved:
+        namesakes = keep_matching(players, arrived.select("riot_id").distinct())
+        with cached(backfill.resolve_requests(arrived, namesakes)) as resolved:
             statuses = resolved.select(
                 "user_id",
                 *named(request_offset="log_offset", epoch_time=epoch_units("requested_at", 1_000)),
@@ -91,8 +95,7 @@ def track_deliveries(tasks: DataFrame, envelopes: DataFrame, run: StreamRun, wit
                 first, last = events.selectExpr("coalesce(min(second), 0)", "coalesce(max(second), 0)").first()
                 reach = f"""second >= {first - within_s}
                     AND (second <= {last} OR (task_id IS NULL AND second <= {last + within_s}))"""
-                touched = events.select(*DELIVERY_KEYS).distinct()
-                earlier = lookup(history.read(batch).where(reach), touched, DELIVERY_KEYS, "left_semi")
+                earlier = keep_matching(history.read(batch).where(reach), events.select(*DELIVERY_KEYS).distinct())
                 relevant = events.unionByName(earlier)
             asked, arrived = relevant.where("task_id IS NOT NULL"), relevant.where("task_id IS NULL")
             answers = task_deliveries(asked, arrived, within_s)

@@ -1,17 +1,13 @@
 """Pairing the halves of matches as they stream in, and the jobs that consume the pairs.
 
-Waiting halves live in a keyed table beside the outputs, and each batch settles its envelopes together with the waiting
-halves of the same matches. So everything stays in the JVM, a flood of copies of one match is spread over many tasks,
-and the waiting halves can be queried like any table. The price is one scan of that table per batch, which suits batches
-of minutes better than batches of seconds.
-
-A replayed batch reads the table as it was before the batch, and every output skips a batch that it already has.
+Each batch settles its envelopes together with the stored `WaitingHalves` of the same matches. Unlike with a stateful
+Python function per match, everything stays in the JVM, and a flood of copies of one match is spread over many tasks.
+A replayed batch finds the waiting halves as they were before it, and every output skips a batch that it already has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +25,13 @@ from matchloom.operators.profiles import GLOBAL_LAYOUT, RECORD_SUMS, roll_up_use
 from matchloom.session import cached, run_together
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming.runner import BatchHandler, StreamRun, await_all
+from matchloom.streaming.waiting import WaitingHalves
 
 
 def pairing_step(
     output: str, publish: BatchHandler, layout: Layout = FULL, max_wait_s: int | None = None
 ) -> BatchHandler:
-    """A batch handler that pairs envelopes, keeping `waiting` and `quarantine` in the output folder.
+    """A batch handler that pairs envelopes, keeping its waiting halves and a `quarantine` in the output folder.
 
     `publish` gets what `settle_halves` makes of the batch's halves and the waiting ones that they meet. Batches must
     come in log order; within one, any order will do.
@@ -42,22 +39,19 @@ def pairing_step(
 
     def handle(envelopes: DataFrame, batch: int) -> None:
         spark = envelopes.sparkSession
-        waiting = OutputTable(spark, f"{output}/waiting", keys=["match_id"])
+        waiting = WaitingHalves(spark, output)
         screened = keep_events(screen_envelopes(envelopes, layout))
-        screened = screened.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
-        with ExitStack() as kept:
-            halves = kept.enter_context(cached(screened)).where("reason IS NULL").drop("payload", "reason")
-            held = halves.limit(0)
-            if waiting.batches(before=batch):
-                held = kept.enter_context(cached(waiting.read(batch, matching=halves.select("match_id").distinct())))
-            settled = kept.enter_context(cached(settle_halves(halves.unionByName(held), max_wait_s)))
-            still_waiting = settled.where("outcome = 'waiting'").select(*halves.columns)
-            run_together(
-                spark,
-                lambda: publish(settled, batch),
-                lambda: waiting.upsert(still_waiting, batch, remove=held.join(still_waiting, "match_id", "left_anti")),
-                lambda: OutputTable(spark, f"{output}/quarantine").append(rejected_envelopes(screened), batch),
-            )
+        with cached(screened.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as reduced:
+            halves = reduced.where("reason IS NULL").drop("payload", "reason")
+            met = waiting.met_by(halves, batch)
+            with cached(settle_halves(halves.unionByName(met), max_wait_s)) as settled:
+                left_waiting = settled.where("outcome = 'waiting'").select(*halves.columns)
+                run_together(
+                    spark,
+                    lambda: waiting.update(met, left_waiting, batch),
+                    lambda: publish(settled, batch),
+                    lambda: OutputTable(spark, f"{output}/quarantine").append(rejected_envelopes(reduced), batch),
+                )
 
     return handle
 
@@ -84,7 +78,7 @@ def write_refetch_list(spark: SparkSession, output: str) -> None:
     """Write the halves that `log_pairs` gave up or still holds to `refetch`, each with the type that it lacks."""
     half = [*ARRIVAL_COLUMNS, "user_id", "puuid", f"{MISSING_TYPE} AS missing_type"]
     given_up = read_output(spark, f"{output}/released").where("outcome = 'unpaired'").selectExpr(*half)
-    waiting = read_output(spark, f"{output}/waiting").selectExpr(*half)
+    waiting = WaitingHalves(spark, output).read().selectExpr(*half)
     OutputTable(spark, f"{output}/refetch").replace(given_up.unionByName(waiting))
 
 

@@ -1,0 +1,50 @@
+"""The halves that wait between the batches of a pairing stream.
+
+Some never find a partner, so over time they far outweigh a batch. Their documents are therefore written once, to
+`held`, and never rewritten. The narrow table `waiting` says which half each match holds and in which file it lies, and
+a batch opens only the files of the halves that it meets.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchloom.session import materialize
+from matchloom.sources.outputs import OutputTable
+
+# A row's file, relative to its table so that the output folder can be moved.
+_FILE = "substring_index(_metadata.file_path, '/', -2) AS file"
+
+
+class WaitingHalves:
+    """The waiting halves of the job that writes to `output`."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.spark = spark
+        self.index = OutputTable(spark, f"{output}/waiting", keys=["match_id"])
+        self.held = OutputTable(spark, f"{output}/held")
+
+    def read(self) -> DataFrame:
+        """All halves that are waiting now, with their documents."""
+        return _listed(self.held.read(), self.index.read())
+
+    def met_by(self, halves: DataFrame, batch: int) -> DataFrame:
+        """The halves that were waiting, before a batch, for the matches of its own `halves`."""
+        if not self.index.batches(before=batch):
+            return halves.limit(0)
+        entries = materialize(self.index.read(batch, matching=halves.select("match_id").distinct()))
+        files = [f"{self.held.path}/{row.file}" for row in entries.select("file").distinct().collect()]
+        if not files:
+            return halves.limit(0)
+        return _listed(self.spark.read.schema(halves.schema).parquet(*files), entries)
+
+    def update(self, met: DataFrame, left_waiting: DataFrame, batch: int) -> None:
+        """Release the halves that a batch `met`, and keep those that it `left_waiting`."""
+        self.held.append(left_waiting, batch)
+        entries = self.held.read_batch(batch).selectExpr("match_id", "log_offset", _FILE)
+        self.index.upsert(entries, batch, remove=met.join(entries, "match_id", "left_anti"))
+
+
+def _listed(held: DataFrame, entries: DataFrame) -> DataFrame:
+    """The held halves that index entries point to."""
+    return held.selectExpr("*", _FILE).join(entries, ["log_offset", "file"], "left_semi").drop("file")

@@ -21,6 +21,7 @@ from matchloom.models.logistic import fit_logistic
 from matchloom.models.ratings import club_strength
 from matchloom.models.styles import infer_positions, play_styles
 from matchloom.models.winning import MEASURES, win_prediction
+from matchloom.operators import skew
 from matchloom.operators.documents import FULL
 from matchloom.operators.pairing import paired_matches
 from matchloom.plans.common import HISTORY_END, read_pairs
@@ -72,9 +73,11 @@ def test_player_ratings(spark, data_dir):
     assert_same_rows(queries.player_ratings(spark, data_dir).collect(), expected)
 
 
-def test_club_strength_is_the_same_without_broadcasts(spark, odd_dir):
+def test_club_strength_is_the_same_without_broadcasts(spark, odd_dir, monkeypatch):
     pairs = read_pairs(spark, odd_dir, FULL)
-    assert_same_rows(club_strength(pairs, 3, broadcast_bytes=0).collect(), club_strength(pairs, 3).collect())
+    broadcast = club_strength(pairs, 3).collect()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert_same_rows(club_strength(pairs, 3).collect(), broadcast)
 
 
 def test_form_is_the_same_in_small_blocks(spark, sample_dir):

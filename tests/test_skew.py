@@ -9,7 +9,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchloom.operators.skew import lookup, offset_block, running, spread, trailing_sums
+from matchloom.operators import skew
+from matchloom.operators.skew import keep_matching, lookup, offset_block, running, spread, trailing_sums
 from tests.compare import assert_same_rows, final_plan
 
 KEYED_VALUES = st.lists(st.tuples(st.sampled_from(["a", "a", "b", None]), st.none() | st.integers(-9, 9)), max_size=30)
@@ -73,6 +74,15 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, settings)
     assert "skew=true" in final_plan(lookup(rows, table, "key"))
 
 
+@pytest.mark.parametrize(("keys", "join"), [(10, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
+def test_keys_are_broadcast_only_if_they_measure_small(spark, settings, monkeypatch, keys, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_000)
+    kept = keep_matching(spark.range(5_000), spark.range(keys))
+    assert join in final_plan(kept)
+    assert kept.count() == keys
+
+
 def test_only_small_inputs_are_spread(spark):
     large = spark.range(10**9)
     assert spread(large, "id") is large

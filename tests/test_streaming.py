@@ -13,6 +13,7 @@ from matchloom.streaming.aggregates import keep_monthly_averages
 from matchloom.streaming.downloads import plan_backfill
 from matchloom.streaming.pairing import log_pairs
 from matchloom.streaming.runner import StreamRun
+from matchloom.streaming.waiting import WaitingHalves
 from tests.builders import add_file, envelope, result, stored_rows, timeline
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.odd_tables import odd_tables
@@ -75,6 +76,19 @@ def test_a_waiting_half_keeps_its_document_until_a_later_batch(spark, run, inbox
     assert_same_rows(quarantine.collect(), [(2, "made-up, broken payload", "bad_json")])
 
 
+def test_a_batch_opens_only_the_files_of_the_halves_that_it_meets(spark, output):
+    def half(match_id, offset):
+        return spark.sql(f"SELECT '{match_id}' AS match_id, {offset}L AS log_offset, 'document {offset}' AS result")
+
+    waiting = WaitingHalves(spark, output)
+    for batch, match_id in enumerate("aba"):
+        waiting.update(waiting.met_by(half(match_id, batch), batch), half(match_id, batch), batch)
+    met = waiting.met_by(half("b", 3), 3)
+    assert [row.result for row in met.collect()] == ["document 1"]
+    assert [path.split("/")[-2] for path in met.inputFiles()] == ["batch=1"]
+    assert sorted(row.result for row in waiting.read().collect()) == ["document 1", "document 2"]
+
+
 def test_the_planner_writes_a_status_per_request_and_its_windows(spark, run, odd_dir):
     players, listings = read_tables(spark, odd_dir, "players", "match_listings")
     plan_backfill(stream_table(spark, odd_dir, "download_requests"), players, listings, run)
