@@ -85,9 +85,16 @@ def spider_percentiles(pairs: DataFrame) -> DataFrame:
         .unpivot(["puuid", "season", "team_position"], None, "axis", "axis_value")
         .where("axis_value IS NOT NULL")
     )
-    ties = values.groupBy(*group, "axis_value").agg(*named(equal="count(*)"))
-    ranked = running(ties, group, ["axis_value"], "floor(1000 * log1p(axis_value))", up_to=(F.sum, "equal"))
-    levels = lookup(ranked, values.groupBy(*group).agg(*named(peers="count(*)")), group, "inner")
+    # Each group's total has no value, so it sorts first and reaches all the others as a running maximum.
+    ties = values.groupingSets([[*group, "axis_value"], group], *group, "axis_value").agg(*named(equal="count(*)"))
+    levels = running(
+        ties,
+        group,
+        ["axis_value"],
+        "floor(1000 * log1p(axis_value))",
+        peers=(F.max, "equal"),
+        up_to=(F.sum, "IF(axis_value IS NULL, 0, equal)"),
+    )
     return lookup(values, levels, [*group, "axis_value"], "inner").selectExpr(
         "puuid", *group, "axis_value", "peers", "(up_to - equal / 2) / peers AS percentile"
     )

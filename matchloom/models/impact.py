@@ -45,7 +45,13 @@ def player_impact(pairs: DataFrame, penalty: float = 1e-3) -> DataFrame:
     sloped = _with_slopes(matches, model)
     valued = with_columns_once(sloped, gold_values=_gold_values(model), credits=_credits(model))
     return player_rows(with_participant_fields(valued, _IMPACTS), "swing_100").selectExpr(
-        *["match_id", "slot", "puuid", "team_id", "won", "gold_impact", "objective_impact"],
+        "match_id",
+        "slot",
+        "puuid",
+        "team_id",
+        "won",
+        "gold_impact",
+        "objective_impact",
         "gold_impact + objective_impact AS impact",
         "swing_100",
     )

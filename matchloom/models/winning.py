@@ -20,7 +20,7 @@ MEASURES = ("kills", "assists", "damageDealt", "damageDealtToBuildings", "damage
 MEASURES_LAYOUT = Layout.of(participant=" ".join(MEASURES))
 
 
-def win_prediction(pairs: DataFrame, train_before: date, at_s: int = 900, penalty: float = 1e-3) -> DataFrame:
+def win_prediction(pairs: DataFrame, train_before: date, at_s: int = 900, penalty: float = 0.05) -> DataFrame:
     """Learn the winner from the standing at `at_s` in matches before a date, and score the later ones.
 
     `p100` is the probability that team 100 wins; `gold_leader` is the plain guess that the model has to beat.

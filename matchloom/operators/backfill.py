@@ -91,7 +91,7 @@ def list_matches(windows: DataFrame, listings: DataFrame) -> DataFrame:
     matches exist, so a window of any width costs no more than the matches in it.
     """
     dated = (
-        keep_matching(ranked_listings(listings), windows.select("puuid").distinct())
+        keep_matching(ranked_listings(listings), windows.select("puuid").distinct(), optional=True)
         .where("game_start IS NOT NULL")
         .distinct()
         .withColumn("day", F.expr(f"game_start div {DAY_S}"))
@@ -116,7 +116,12 @@ def request_windows(covered: DataFrame) -> DataFrame:
     """The listing tasks of covered requests."""
     return month_windows(covered).select(
         *named(request_offset="log_offset", queue=queue_of("region", LISTING_QUEUE)),
-        *["user_id", "puuid", "month", "start_ts", "end_ts", "region"],
+        "user_id",
+        "puuid",
+        "month",
+        "start_ts",
+        "end_ts",
+        "region",
     )
 
 
@@ -125,7 +130,10 @@ def request_tasks(covered: DataFrame, listings: DataFrame) -> DataFrame:
     windows = covered_window(covered).select("log_offset", "user_id", "puuid", "region", "start_ts", "end_ts")
     return fetch_tasks(list_matches(windows, listings)).select(
         *named(request_offset="log_offset"),
-        *["match_id", "data_type", "user_id", "puuid"],
+        "match_id",
+        "data_type",
+        "user_id",
+        "puuid",
         *named(queue=queue_of("region", MATCH_QUEUE)),
         "region",
     )

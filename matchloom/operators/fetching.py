@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchloom.domain import MATCH_QUEUE
+from matchloom.functions.avro import schema_fault
 from matchloom.functions.columns import first_fault, named, with_columns_once
 from matchloom.functions.json_text import is_object
 from matchloom.functions.periods import HOUR_S, MICROS, epoch_units
 from matchloom.operators.skew import lookup
+from matchloom.sources.registry import ENVELOPE_TOPIC, FEED_SCHEMAS, LOG_FIELDS
 
 MAX_RETRIES = 3
 DELIVERY_KEYS = ["user_id", "match_id", "data_type"]
@@ -74,28 +76,31 @@ def retry_schedule(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataF
 def attach_replies(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each match task as an envelope holding its last reply, with the `reason` why it cannot be published, or null.
 
-    An envelope must have all its fields, and an error reply is never passed off as a document.
+    An envelope must fit the schema of its feed, and an error reply is never passed off as a document.
     """
     replies = attempts.groupBy("task_id").agg(*named(reply="max_by(struct(sent_at, http_status, body), attempt_no)"))
     answered = (
         match_tasks(tasks)
         .join(replies, "task_id", "left")
         .select(
-            *["task_id", "match_id", "data_type", "user_id", "puuid", "reply.http_status"],
+            "task_id",
+            "match_id",
+            "data_type",
+            "user_id",
+            "puuid",
+            "reply.http_status",
             *named(obtained_at=epoch_units("reply.sent_at"), payload="reply.body"),
         )
     )
-    reason = first_fault(
-        no_user="user_id IS NOT NULL",
-        no_account="puuid IS NOT NULL",
-        no_match_id="match_id IS NOT NULL",
-        no_data_type="data_type IS NOT NULL",
+    failure = first_fault(
         not_attempted="obtained_at IS NOT NULL",
         transport_error="http_status IS NOT NULL",
         error_status=_SUCCEEDED,
         bad_body=is_object("payload"),
     )
-    return with_columns_once(answered, reason=reason).drop("http_status")
+    reason = F.coalesce(failure, schema_fault("envelope", FEED_SCHEMAS[ENVELOPE_TOPIC]))
+    wrapped = answered.withColumn("envelope", F.struct(*named(**LOG_FIELDS[ENVELOPE_TOPIC])))
+    return with_columns_once(wrapped, reason=reason).drop("http_status", "envelope")
 
 
 def rate_limit_peaks(attempts: DataFrame, span_s: int = 120) -> DataFrame:
@@ -182,7 +187,9 @@ def task_deliveries(starts: DataFrame, arrivals: DataFrame, within_s: int = HOUR
         .groupBy(*DELIVERY_KEYS, "period", "second")
         .agg(*named(arrivals="sum(arrivals)", is_start="max(is_start)"))
         .select(
-            *[*DELIVERY_KEYS, "second", "is_start"],
+            *DELIVERY_KEYS,
+            "second",
+            "is_start",
             F.sum("arrivals").over(ahead).alias("arrivals"),
             F.min(F.expr("IF(arrivals > 0, second, NULL)")).over(ahead).alias("first_arrival"),
         )

@@ -82,7 +82,11 @@ def queue_backlog(tasks: DataFrame) -> DataFrame:
         .groupBy("queue", "day")
         .agg(*named(pushed="sum(is_push)", taken="count(wait_s)", mean_wait_s="avg(wait_s)"))
         .selectExpr(
-            *["queue", "string(day) AS day", "pushed", "taken", "mean_wait_s"],
+            "queue",
+            "string(day) AS day",
+            "pushed",
+            "taken",
+            "mean_wait_s",
             "sum(pushed - taken) OVER (PARTITION BY queue ORDER BY day) AS backlog",
         )
     )

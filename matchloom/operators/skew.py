@@ -50,10 +50,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key values are among `keys`. A large table is not shuffled for the sake of a few keys."""
+def keep_matching(rows: DataFrame, keys: DataFrame, optional: bool = False) -> DataFrame:
+    """The rows whose key values are among `keys`. A large table is not shuffled for the sake of a few keys.
+
+    An `optional` filter only saves work, and is applied only where a broadcast makes it nearly free.
+    """
     if _estimated_bytes(rows) > BROADCAST_BYTES and fits_broadcast(keys):
         keys = F.broadcast(keys)
+    elif optional:
+        return rows
     return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
 

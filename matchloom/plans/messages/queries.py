@@ -53,7 +53,11 @@ def status_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "'published' AS outcome",
         "user_id AS record_key",
         "hex(substring(record_bytes, 1, 5)) AS header_hex",
-        *["riot_id", "status", "timestamp_ms", "puuid", "failure_reason"],
+        "riot_id",
+        "status",
+        "timestamp_ms",
+        "puuid",
+        "failure_reason",
     )
     return union_all(published, read_output(spark, f"{output}/rejected").selectExpr("log_offset", "reason AS outcome"))
 

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from matchloom.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # These affect speed and housekeeping only; results are the same in any session.
@@ -72,8 +74,7 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = work_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    FileSystem(spark, path).remove_at_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,14 +4,13 @@ A table is a folder of `batch=<n>` subfolders with ordinary Parquet, JSON or tex
 folder and is then renamed into place, so readers see all of it or none, and writing a batch number again does nothing.
 Like a streaming checkpoint, a table needs a file system with atomic renames and one writer at a time.
 
-Nothing here deletes. Hidden `_staging-*` folders of failed writes, and batches below `first_live_batch()`, are never
-read again and can be left to a retention policy.
+Nothing here deletes. Hidden `_staging-*` folders of failed writes, and the `obsolete_batches()`, are never read again
+and can be left to a retention policy.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -19,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchloom.functions.columns import union_all
 from matchloom.functions.json_text import KEEP_NULLS
 from matchloom.operators.skew import keep_matching
+from matchloom.sources.filesystem import FileSystem
 
 BATCH = "batch"
-# A keyed table stores only what each batch changed, and is written out in full after this many batches.
-COMPACT_EVERY = 16
+# A keyed table merges batches once reading it takes this many.
+MAX_LIVE_BATCHES = 16
 
 _REMOVED = "_removed"
 _MANIFEST = "_batch.json"
@@ -49,42 +50,46 @@ class OutputTable:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self.options = {**(KEEP_NULLS if file_format == "json" else {}), **(options or {})}
-        self._files = _Files(spark, self.path)
+        self._files = FileSystem(spark, self.path)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the written batches, ascending."""
-        numbers = sorted(int(number) for number in re.findall(rf"/{BATCH}=(\d+)[,}}]", self._files.listing(self.path)))
+        numbers = self._files.numbered_entries(self.path, f"{BATCH}=")
         return [number for number in numbers if before is None or number < before]
 
-    def first_live_batch(self) -> int:
-        """The lowest batch that is still needed, for the present content or for a replay of the newest batch."""
-        return min(self._manifest(batch)["base"] for batch in self.batches()[-2:])
+    def obsolete_batches(self) -> list[int]:
+        """The batches that neither the present content nor a replay of the newest batch needs."""
+        batches = self.batches()
+        needed = {number for batch in batches[-2:] for number in self._live(batch, batches)}
+        return [batch for batch in batches if batch not in needed]
 
     def append(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Add rows as the given batch, or as the next one. Returns false if that batch was already written."""
-        return self._commit(rows, self._next_batch() if batch is None else batch, base=0)
+        return self._commit(rows, batch, builds_on=None)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Make `rows` the table's whole content."""
-        batch = self._next_batch() if batch is None else batch
-        return self._commit(rows, batch, base=batch)
+        return self._commit(rows, batch, builds_on=[])
 
     def upsert(self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None) -> bool:
-        """Insert or replace `rows` by key, and drop the keys in `remove`. No key may come twice in the two."""
-        batch = self._next_batch() if batch is None else batch
+        """Insert or replace `rows` by key, and drop the keys in `remove`. No key may come twice in the two.
+
+        A batch stores only its changes. When too many have piled up, it also takes in the smaller recent batches, so a
+        large old one is rewritten only once the changes since then outweigh it.
+        """
         earlier = self.batches(before=batch)
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if not earlier:
-            return self._commit(changes, batch, base=batch)
+            return self._commit(changes, batch, builds_on=[])
         if remove is not None:
-            removals = remove.select(*self.keys, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        base = self._manifest(earlier[-1])["base"]
-        if batch - base < COMPACT_EVERY:
-            return self._commit(changes, batch, base)
-        stored = self._load(self._manifest(earlier[-1]), earlier)
-        merged = _newest(stored.unionByName(changes.withColumn(BATCH, F.lit(batch))), self.keys)
-        return self._commit(merged.where(~F.col(_REMOVED)), batch, base=batch)
+            changes = union_all(changes, remove.select(*self.keys, F.lit(True).alias(_REMOVED)))
+        live = self._live(earlier[-1], earlier)
+        if len(live) < MAX_LIVE_BATCHES:
+            return self._commit(changes, batch, builds_on=live)
+        sizes = [self._files.size(self._folder(number)) for number in live]
+        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 1)
+        merged = _newest(union_all(self._load(live[kept:]), changes.withColumn(BATCH, F.lit(live[-1] + 1))), self.keys)
+        return self._commit(merged if kept else merged.where(~F.col(_REMOVED)), batch, builds_on=live[:kept])
 
     def sync(self, rows: DataFrame) -> bool:
         """Upsert and remove just what makes the table equal to `rows`. Returns false if it was equal already."""
@@ -101,47 +106,49 @@ class OutputTable:
         batches = self.batches(before)
         if not batches:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        manifest = self._manifest(batches[-1])
-        rows = self._load(manifest, batches)
+        live = self._live(batches[-1], batches)
+        rows = self._load(live)
         if matching is not None:
             rows = keep_matching(rows, matching)
-        if manifest["keys"]:
-            rows = rows if manifest["base"] == batches[-1] else _newest(rows, manifest["keys"])
-            rows = rows.where(~F.col(_REMOVED))
-        return rows.drop(BATCH, _REMOVED)
+        if len(live) > 1 and (keys := self._manifest(live[-1])["keys"]):
+            rows = _newest(rows, keys)
+        return _visible(rows)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        manifest = self._manifest(batch)
-        rows = self._load(manifest, [batch])
-        return (rows.where(~F.col(_REMOVED)) if manifest["keys"] else rows).drop(BATCH, _REMOVED)
+        return _visible(self._load([batch]))
 
     def stream(self, schema: StructType | str) -> DataFrame:
         """A table that is appended to, as a stream of the given columns. It need not have a batch yet."""
         reader = self.spark.readStream.format(self.file_format).schema(schema).option("recursiveFileLookup", True)
         return reader.load(f"{self.path}/{BATCH}=*")
 
-    def _next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
-
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
     def _manifest(self, batch: int) -> dict:
         return json.loads(self._files.read(f"{self._folder(batch)}/{_MANIFEST}"))
 
-    def _load(self, manifest: dict, batches: list[int]) -> DataFrame:
+    def _live(self, batch: int, batches: list[int]) -> list[int]:
+        """The batches that make up the table's content as of `batch`."""
+        builds_on = self._manifest(batch)["builds_on"]
+        return [number for number in batches if number <= batch] if builds_on is None else [*builds_on, batch]
+
+    def _load(self, batches: list[int]) -> DataFrame:
+        manifest = self._manifest(batches[-1])
         schema = StructType.fromJson(manifest["schema"]).add(BATCH, "long")
-        folders = [self._folder(batch) for batch in batches if batch >= manifest["base"]]
+        folders = [self._folder(batch) for batch in batches]
         return self.spark.read.load(folders, manifest["format"], schema, basePath=self.path).select(*schema.names)
 
-    def _commit(self, rows: DataFrame, batch: int, base: int) -> bool:
+    def _commit(self, rows: DataFrame, batch: int | None, builds_on: list[int] | None) -> bool:
+        """Publish a batch that adds to the earlier ones in `builds_on`, or to all of them if that is None."""
+        batch = max(self.batches(), default=-1) + 1 if batch is None else batch
         if self._files.exists(self._folder(batch)):
             return False
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        manifest = {"base": base, "keys": self.keys, "format": self.file_format, "schema": rows.schema.jsonValue()}
         rows.write.save(staging, self.file_format, partitionBy=self.partition_by, **self.options)
-        self._files.write(f"{staging}/{_MANIFEST}", json.dumps(manifest))
+        layout = {"keys": self.keys, "format": self.file_format, "schema": rows.schema.jsonValue()}
+        self._files.write(f"{staging}/{_MANIFEST}", json.dumps({"builds_on": builds_on, **layout}))
         self._files.rename(staging, self._folder(batch))
         return True
 
@@ -153,7 +160,7 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 def claim_output(spark: SparkSession, folder: str, role: str, owner: str) -> None:
     """Record that `owner` writes to a folder in the given role, or fail if another already does."""
-    files, marker = _Files(spark, folder), f"{folder}/_{role}.owner"
+    files, marker = FileSystem(spark, folder), f"{folder}/_{role}.owner"
     if not files.exists(marker):
         draft = f"{folder}/_staging-{uuid.uuid4().hex}"
         files.write(draft, owner)
@@ -168,40 +175,6 @@ def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max_by(row, BATCH).alias("_row")).select("_row.*")
 
 
-class _Files:
-    """The few calls to a path's Hadoop file system that the DataFrame API does not offer."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
-
-    def listing(self, folder: str) -> str:
-        """A folder's entries as one text, `{path,path}`, which takes one call however many there are."""
-        if not self.exists(folder):
-            return "{}"
-        entries = self._system.listStatus(self._path(folder))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        return getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-
-    def read(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def rename(self, source: str, target: str) -> None:
-        # Hadoop would move the source into an existing target rather than refuse.
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not publish {target}; is another job writing to the same table?")
+def _visible(rows: DataFrame) -> DataFrame:
+    """Stored rows without removed keys and without the table's own columns."""
+    return (rows.where(~F.col(_REMOVED)) if _REMOVED in rows.columns else rows).drop(BATCH, _REMOVED)

@@ -46,7 +46,7 @@ def plan_backfill(
     lower_month: str = backfill.LOWER_MONTH,
     include_lower_month: bool = False,
 ) -> None:
-    """Turn each arriving request into a row of `statuses`, and by region its month `windows` and fetch `tasks`.
+    """Turn arriving requests into `statuses` keyed by user, and by region into month `windows` and fetch `tasks`.
 
     `players` and `listings` are taken as they are when the job starts.
     """
@@ -58,12 +58,17 @@ def plan_backfill(
         def by_region(name: str) -> OutputTable:
             return OutputTable(spark, f"{run.output}/{name}", partition_by=["region"])
 
-        namesakes = keep_matching(players, arrived.select("riot_id").distinct())
+        namesakes = keep_matching(players, arrived.select("riot_id").distinct(), optional=True)
         with cached(backfill.resolve_requests(arrived, namesakes)) as resolved:
             statuses = resolved.select(
+                *named(key="binary(user_id)", request_offset="log_offset"),
+                *named(epoch_time=epoch_units("requested_at", 1_000)),
                 "user_id",
-                *named(request_offset="log_offset", epoch_time=epoch_units("requested_at", 1_000)),
-                *["riot_id", "server", "puuid", "status", "failure_reason"],
+                "riot_id",
+                "server",
+                "puuid",
+                "status",
+                "failure_reason",
             )
             covered = backfill.covered_months(resolved, "requested_at", lower_month, include_lower_month)
             run_together(

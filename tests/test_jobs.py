@@ -32,7 +32,8 @@ def test_fetched_documents_are_published_and_audited_once(spark, odd_dir, output
     misses = read_output(spark, f"{output}/misses").collect()
     published = read_output(spark, f"{output}/envelopes").count()
     assert len(misses) + published == tasks.where("queue_name = 'match'").count()
-    assert {"no_user", "not_attempted", "transport_error", "error_status", "bad_body"} <= {row.reason for row in misses}
+    reasons = {row.reason for row in misses}
+    assert {"bad_puuid", "not_attempted", "transport_error", "error_status", "bad_body"} <= reasons
 
 
 def test_refused_windows_are_the_faulty_manual_ones(spark, odd_dir, output):
@@ -127,7 +128,7 @@ def test_an_export_loads_again_without_loss_and_only_grows_by_newer_records(spar
 
 
 def test_a_refresh_completes_corrects_and_ignores_what_it_has_seen(spark, output, crash_after, monkeypatch):
-    monkeypatch.setattr(outputs, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(outputs, "MAX_LIVE_BATCHES", 3)
     players = table(spark, "players", [{"puuid": "p1", "user_id": USER, "registered": True}])
     first = envelope(1, result())
     corrected = envelope(3, result(gameStart=epoch("2024-09-30T23:59:59"), winningTeam=200))

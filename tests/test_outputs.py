@@ -59,7 +59,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, output):
 
 
 def test_upserts_and_removals_equal_a_dict_across_compactions(spark, rows, output, monkeypatch):
-    monkeypatch.setattr(outputs, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(outputs, "MAX_LIVE_BATCHES", 3)
     table, expected, chance = OutputTable(spark, output, keys=["key"]), {}, random.Random(3)
     for batch in range(8):
         first, second, removed = chance.sample("abcde", 3)
@@ -67,10 +67,21 @@ def test_upserts_and_removals_equal_a_dict_across_compactions(spark, rows, outpu
         expected.update({first: batch, second: batch})
         expected.pop(removed, None)
         assert content(read_output(spark, output)) == sorted(expected.items())
-    assert table.first_live_batch() == 6
+    assert table.obsolete_batches() == [0, 1, 2, 3, 4, 5]
     assert content(table.read(matching=rows(**{first: 0, removed: 0}).select("key"))) == [(first, 7)]
 
 
+def test_small_changes_never_rewrite_a_large_batch(spark, rows, output, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_LIVE_BATCHES", 3)
+    table = OutputTable(spark, output, keys=["key"])
+    table.upsert(spark.range(10_000).selectExpr("concat('k', id) AS key", "-1 AS value"))
+    for batch in range(1, 7):
+        table.upsert(rows(k0=batch), remove=rows(**{f"k{batch}": 0}))
+    assert table.obsolete_batches() and 0 not in table.obsolete_batches()
+    assert table.read().count() == 10_000 - 6
+    assert content(table.read().where("value > 0")) == [("k0", 6)]
+
+
 def test_sync_writes_only_differences(spark, rows, output):
     table = OutputTable(spark, output, keys=["key"])
     assert table.sync(rows(a=1, b=2, c=3))
