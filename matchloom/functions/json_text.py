@@ -34,8 +34,10 @@ def is_object(text: Expression) -> Column:
 
 
 def _parse_sealed(text: Expression, fields: list[str], finish: Callable[[Column], Column]) -> Column:
-    """Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first item of a
-    list that must end with a seal in second place, which it does only if nothing follows the object.
+    """Parse the text as the first item of a list whose second item must be the seal.
+
+    Spark's parser stops after the first value and ignores the rest. In a list, anything after the object either breaks
+    the syntax or pushes the seal out of its place.
     """
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
     item_fields = ", ".join([*fields, f"{_SEAL} boolean"])

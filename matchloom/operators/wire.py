@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.avro import from_avro_bytes, resolve, schema_fault, to_avro_bytes
+from matchloom.functions.avro import from_avro_bytes, resolve, schema_fault, spark_type, to_avro_bytes
 from matchloom.functions.columns import Expression, named, with_columns_once
 from matchloom.functions.encodings import utf8_text
 from matchloom.functions.frames import frame, frame_body, frame_fault, frame_schema_id
@@ -43,27 +43,19 @@ def statistics_feeds(enriched: DataFrame, players: DataFrame) -> dict[str, DataF
     contribution is NaN, and the winner of an undecided match is team 0.
     """
 
-    def stats_with(**changes: Column) -> Column:
-        stats = F.col("stats")
-        for path, value in changes.items():
-            stats = stats.withField(path, value)
-        return stats
-
     def known(metrics: str) -> Column:
         return F.expr(f"map_filter({metrics}, (name, value) -> value IS NOT NULL)")
 
-    def or_nan(number: str) -> Column:
-        return F.expr(f"coalesce({number}, double('NaN'))")
-
-    shares = ("Contribution.teamContribution", "Contribution.matchContribution", "Contribution.dominance")
-    player_stats = stats_with(
-        **{"SpiderGraph.spiderGraph": known("stats.SpiderGraph.spiderGraph")},
-        **{path: or_nan(f"stats.{path}") for path in ("SpiderGraph.contribution", "Global.contribution")},
-    )
-    match_stats = stats_with(
-        **{"Contribution.winningTeam": F.expr("coalesce(stats.Contribution.winningTeam, 0)")},
-        **{path: known(f"stats.{path}") for path in shares},
+    player_stats = (
+        F.col("stats")
+        .withField("SpiderGraph.spiderGraph", known("stats.SpiderGraph.spiderGraph"))
+        .withField("SpiderGraph.contribution", F.expr("coalesce(stats.SpiderGraph.contribution, double('NaN'))"))
+        .withField("Global.contribution", F.expr("coalesce(stats.Global.contribution, double('NaN'))"))
     )
+    match_stats = F.col("stats").withField("Contribution.winningTeam", F.expr("nvl(stats.Contribution.winningTeam, 0)"))
+    for shares in ("teamContribution", "matchContribution", "dominance"):
+        match_stats = match_stats.withField(f"Contribution.{shares}", known(f"stats.Contribution.{shares}"))
+
     users = player_records(player_rows(with_contribution(enriched)), players)
     matches = match_records(enriched)
     clubs = club_records(club_profiles(team_rows(enriched)))
@@ -88,6 +80,9 @@ def encode_feed(records: DataFrame, topic: str, registry: Registry = STANDARD_RE
 
     A record that does not fit goes to the `REJECTED_TOPIC` instead, as JSON with its topic and the reason.
     """
+    fields = spark_type(FEED_SCHEMAS[topic]).names
+    if records.schema["record"].dataType.names != fields:
+        raise ValueError(f"a record of {topic} must have the fields {fields}, in that order")
     schema_id, writer = registry.newest(topic)
     renames = {ours: theirs for theirs, ours in registry.renames.items()}
     written = with_columns_once(records, written=resolve(F.col("record"), FEED_SCHEMAS[topic], writer, renames))

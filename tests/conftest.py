@@ -23,6 +23,10 @@ def spark():
         "spark.default.parallelism": "3",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        # Checksum files would double the number of tiny files that the jobs write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("matchloom-tests", "local[*]", settings)

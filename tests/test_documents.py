@@ -1,6 +1,7 @@
 """Strict parsing, reducing and archiving of match documents."""
 
 import json
+import random
 
 import pytest
 
@@ -9,7 +10,7 @@ from matchloom.functions.json_text import is_object, parse_object
 from matchloom.operators import documents
 from matchloom.operators.documents import FULL, MINIMAL, Layout, usable_halves
 from matchloom.plans.pairing.queries import archive_encode, envelope_quarantine, pair_latest, reduce_documents
-from tests.builders import envelope, result, stored_rows, table
+from tests.builders import envelope, result, stored_rows, table, timeline
 
 # Made-up texts, most of them broken on purpose.
 OBJECTS = ['{"a": [1]}', ' \n{"a": [1], "b": {"c": [[]]}}\r\t', '{"a": [0], "a": [1]}', '{"a": [1], "A": "x"}']
@@ -29,6 +30,31 @@ def test_only_one_standard_json_object_parses(spark):
     assert parsed == {**dict.fromkeys(OBJECTS, (True, ([1],))), **dict.fromkeys(NOT_OBJECTS, (False, None))}
 
 
+def test_randomly_damaged_payloads_are_judged_as_pythons_parser_judges_them(spark):
+    chance = random.Random(13)
+    events = [{"t": 1, "kind": "DRAGON", "slot": 1, "assists": [2, 3]}]
+    originals = [envelope(0, result()), envelope(0, timeline({0: [1] * 10, 60: [2] * 10}, events))]
+    rows = []
+    for offset in range(5_000):
+        row = chance.choice(originals)
+        start = chance.randrange(len(row["payload"]) + 1)
+        # Made-up damage: a stretch of the payload gives way to a few JSON characters.
+        patch = "".join(chance.choices('{}[]",:\\ -.e0x', k=chance.randint(0, 2)))
+        payload = row["payload"][:start] + patch + row["payload"][start + chance.choice([0, 1, 2, 9, 10**6]) :]
+        rows.append({**row, "log_offset": offset, "payload": payload})
+
+    def is_json_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    screened = documents.screen_envelopes(table(spark, "match_envelopes", rows), FULL)
+    refused = {row.log_offset for row in screened.where("reason = 'bad_json'").select("log_offset").collect()}
+    assert refused == {row["log_offset"] for row in rows if not is_json_object(row["payload"])}
+    screened.write.format("noop").mode("append").save()
+
+
 def test_a_layout_can_add_fields_of_its_own(spark):
     envelopes = table(spark, "match_envelopes", [envelope(1, result(lambda slot: {"pings": slot}, build="7.7"))])
     layout = MINIMAL | Layout({"build": "string"}, {"pings": "int"}, {}, {})
