@@ -19,6 +19,10 @@ PICKS_LAYOUT = Layout.of(participant="position championId")
 DUELS_LAYOUT = PICKS_LAYOUT | Layout.of(frame="gold")
 BUILDS_LAYOUT = Layout.of(participant="championId itemIds")
 
+_SET_KEYS = ["champion_id", "item_set"]
+# Up to this length, a list of items has at most 128 subsets.
+_IS_LONG = "size(rest) > 7"
+
 
 def champion_meta(pairs: DataFrame) -> DataFrame:
     """Picks, wins and pick rate per month, position and champion, beside the rate of the month before.
@@ -72,14 +76,12 @@ def lane_matchups(pairs: DataFrame, at_s: int = 600) -> DataFrame:
     )
 
 
-def frequent_item_builds(
-    pairs: DataFrame, min_builds: int = 3, min_support: Fraction = Fraction(1, 10), expand_up_to: int = 7
-) -> DataFrame:
+def frequent_item_builds(pairs: DataFrame, min_builds: int = 3, min_support: Fraction = Fraction(1, 10)) -> DataFrame:
     """The sets of two or more items that enough of a champion's builds contain, with their win rates.
 
-    A build of at most `expand_up_to` items, which is any ordinary inventory, lists all its subsets in one pass. A
-    longer one grows its sets an item at a time, and only those that have proved frequent (Agrawal and Srikant, 1994),
-    so it is counted exactly without an exponential expansion.
+    Each distinct build starts as an empty `item_set` and the `rest` of its items. An ordinary inventory lists all its
+    subsets in one pass. A longer list grows its sets an item at a time, and only those that have proved frequent
+    (Agrawal and Srikant, 1994), so it is counted exactly without an exponential expansion.
     """
     items = "cast(sort_array(array_distinct(filter(coalesce(item_ids, array()), id -> id != 0))) AS array<string>)"
     growing = materialize(
@@ -89,46 +91,46 @@ def frequent_item_builds(
     )
     totals = growing.groupBy("champion_id").agg(*named(all_builds="sum(builds)"))
 
-    is_long = f"size(rest) > {expand_up_to}"
-    extended = "IF({0} = '', item, concat({0}, ',', item))"
-    subsets = f"""aggregate(IF({is_long}, array(), rest), array(item_set),
-        (sets, item) -> concat(sets, transform(sets, subset -> {extended.format("subset")})))"""
-    has_support = f"builds * {min_support.denominator} >= all_builds * {min_support.numerator}"
-    is_frequent = f"builds >= {min_builds} AND {has_support}"
-
-    counts = None
-    while True:
-        found = spread(growing, "rest").selectExpr("champion_id", f"explode({subsets}) AS item_set", "builds", "wins")
-        counts = (
-            (found if counts is None else counts.unionByName(found))
-            .groupBy("champion_id", "item_set")
-            .agg(*named(builds="sum(builds)", wins="sum(wins)"))
-        )
-        if growing.where(is_long).isEmpty():
-            break
+    def frequent(counts: DataFrame) -> DataFrame:
+        has_support = f"builds * {min_support.denominator} >= all_builds * {min_support.numerator}"
+        return lookup(counts.where(f"builds >= {min_builds}"), totals, "champion_id").where(has_support)
+
+    counts = _count_sets(_reachable_sets(growing))
+    while not growing.where(_IS_LONG).isEmpty():
         counts = stage(counts)
-        frequent = lookup(counts, totals, "champion_id").where(is_frequent).select("champion_id", "item_set")
-        growing = stage(
-            lookup(growing.where(is_long), frequent, ["champion_id", "item_set"], "left_semi")
-            .selectExpr("*", "posexplode(rest) AS (place, item)")
-            .selectExpr(
-                "champion_id",
-                f"{extended.format('item_set')} AS item_set",
-                "slice(rest, place + 2, size(rest)) AS rest",
-                "builds",
-                "wins",
-            )
-        )
+        growing = stage(_grow(lookup(growing.where(_IS_LONG), frequent(counts), _SET_KEYS, "left_semi")))
+        counts = _count_sets(counts.unionByName(_reachable_sets(growing)))
+
+    return frequent(counts.where("contains(item_set, ',')")).selectExpr(
+        *_SET_KEYS,
+        "size(split(item_set, ',')) AS item_count",
+        "builds",
+        "builds / all_builds AS support",
+        "wins / builds AS winrate",
+    )
 
-    return (
-        lookup(counts.where(f"contains(item_set, ',') AND builds >= {min_builds}"), totals, "champion_id")
-        .where(is_frequent)
-        .selectExpr(
-            "champion_id",
-            "item_set",
-            "size(split(item_set, ',')) AS item_count",
-            "builds",
-            "builds / all_builds AS support",
-            "wins / builds AS winrate",
-        )
+
+def _with_item(item_set: str) -> str:
+    return f"IF({item_set} = '', item, concat({item_set}, ',', item))"
+
+
+def _reachable_sets(growing: DataFrame) -> DataFrame:
+    """Each row's own set and, unless its `rest` is long, every set that the rest can extend it to."""
+    subsets = f"""aggregate(IF({_IS_LONG}, array(), rest), array(item_set),
+        (sets, item) -> concat(sets, transform(sets, subset -> {_with_item("subset")})))"""
+    return spread(growing, "rest").selectExpr("champion_id", f"explode({subsets}) AS item_set", "builds", "wins")
+
+
+def _grow(growing: DataFrame) -> DataFrame:
+    """Extend each set by each item of its `rest`, which leaves the items after that one."""
+    return growing.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
+        "champion_id",
+        f"{_with_item('item_set')} AS item_set",
+        "slice(rest, place + 2, size(rest)) AS rest",
+        "builds",
+        "wins",
     )
+
+
+def _count_sets(sets: DataFrame) -> DataFrame:
+    return sets.groupBy(*_SET_KEYS).agg(*named(builds="sum(builds)", wins="sum(wins)"))

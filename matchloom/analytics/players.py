@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.columns import named
 from matchloom.functions.identifiers import region_of
 from matchloom.functions.metrics import kda
-from matchloom.functions.periods import DAY_S, season_of
+from matchloom.functions.periods import HOUR_S, season_of
 from matchloom.operators.accounts import site_users
 from matchloom.operators.documents import Layout
 from matchloom.operators.match_stats import HAS_POSITION, player_rows
@@ -28,7 +28,7 @@ def player_form(pairs: DataFrame, recent: int = 10, block_rows: int = 65_536) ->
     An account's history is handled in blocks of `block_rows` matches.
     """
     rows = player_rows(decided(pairs)).select("puuid", "game_start", "match_id", "won", "kills", "deaths", "assists")
-    history = numbered(materialize(rows), ["puuid"], ["game_start", "match_id"], f"game_start div {DAY_S}", "match_no")
+    history = numbered(materialize(rows), ["puuid"], ["game_start", "match_id"], f"game_start div {HOUR_S}", "match_no")
     streaks = running(
         materialize(history),
         ["puuid"],

@@ -9,10 +9,10 @@ from matchloom.operators.feeds import archive_records
 from matchloom.operators.gold import GOLD_LAYOUT, gold_series
 from matchloom.operators.match_stats import PLAYER_LAYOUT, enrich, player_match_stats
 from matchloom.operators.pairing import paired_matches
-from matchloom.sources.outputs import OutputTable
+from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable
 
-# A match's series hold some twenty thousand values, and readers decode a row group's rows in batches of thousands.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "64"}
+# A match's series hold some twenty thousand values.
+_SERIES_PER_GROUP = 64
 
 
 def quarantine_envelopes(envelopes: DataFrame, output: str) -> None:
@@ -23,7 +23,7 @@ def quarantine_envelopes(envelopes: DataFrame, output: str) -> None:
 def rebuild_archive(envelopes: DataFrame, output: str) -> None:
     """Write every paired match's reduced and enriched documents to `archive`."""
     records = archive_records(enrich(keep_events(paired_matches(envelopes))))
-    OutputTable(envelopes.sparkSession, f"{output}/archive").replace(records)
+    OutputTable(envelopes.sparkSession, f"{output}/archive", rows_per_group=DOCUMENTS_PER_GROUP).replace(records)
 
 
 def store_player_stats(envelopes: DataFrame, output: str) -> None:
@@ -35,4 +35,4 @@ def store_player_stats(envelopes: DataFrame, output: str) -> None:
 def store_gold_series(envelopes: DataFrame, output: str) -> None:
     """Write every match's gold per second, by slot and by team, to `gold`."""
     series = gold_series(paired_matches(envelopes, GOLD_LAYOUT))
-    OutputTable(envelopes.sparkSession, f"{output}/gold", options=_SMALL_ROW_GROUPS).replace(series)
+    OutputTable(envelopes.sparkSession, f"{output}/gold", rows_per_group=_SERIES_PER_GROUP).replace(series)

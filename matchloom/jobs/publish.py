@@ -17,7 +17,7 @@ from matchloom.operators.pairing import paired_matches
 from matchloom.operators.profiles import ITEMS_LAYOUT, SPIDER_KEYS, SPIDER_LAYOUT, club_profiles, profile_rows
 from matchloom.operators.wire import encode_feed, log_feeds, statistics_feeds
 from matchloom.session import cached, materialize, run_together
-from matchloom.sources.outputs import OutputTable
+from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable
 from matchloom.sources.registry import STANDARD_REGISTRY, Registry
 
 
@@ -75,4 +75,5 @@ def publish_binary_feeds(
     enriched = materialize(enrich(keep_events(paired_matches(envelopes))))
     feeds = {**log_feeds(requests, statuses, envelopes), **statistics_feeds(enriched, players)}
     messages = union_all(*(encode_feed(records, topic, registry) for topic, records in feeds.items()))
-    OutputTable(envelopes.sparkSession, f"{output}/messages", partition_by=["topic"]).replace(messages)
+    layout = {"partition_by": ["topic"], "rows_per_group": DOCUMENTS_PER_GROUP}
+    OutputTable(envelopes.sparkSession, f"{output}/messages", **layout).replace(messages)

@@ -62,6 +62,7 @@ def player_ratings(pairs: DataFrame) -> DataFrame:
     games = stage(player_rows(decided(pairs)).select("match_id", "puuid", "won", "month"), "month")
     months = sorted(row.month for row in games.select("month").distinct().collect())
 
+    # The winners' surprise is the chance that the losers were given, and the losers' is its negative.
     winners_edge = f"sum(IF(won, 1, -1) * coalesce(rating, {START_RATING})) OVER (PARTITION BY match_id) / 5"
     surprise = f"IF(won, 1, -1) / (1 + pow(10, {winners_edge} / 400))"
     gain = f"{_STEP} * least(count(surprise), {_COUNTED_MATCHES}) * avg(surprise)"

@@ -102,7 +102,7 @@ def running(
         blocked.groupBy(*keys, _BLOCK)
         .agg(*(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(earlier_blocks) for name, total in combined.items()})
-        .dropna(how="all", subset=list(aggregates))
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
     )
 
     so_far = (

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,18 @@ from matchloom.sources.filesystem import FileSystem
 BATCH = "batch"
 # A keyed table merges batches once reading it takes this many.
 MAX_LIVE_BATCHES = 16
+# The `rows_per_group` of tables whose rows are whole documents.
+DOCUMENTS_PER_GROUP = 1_024
 
 _REMOVED = "_removed"
 _MANIFEST = "_batch.json"
 
 
 class OutputTable:
-    """A job's output at `path`, written with one of `append`, `replace` or `upsert`."""
+    """A job's output at `path`, written with one of `append`, `replace` or `upsert`.
+
+    Readers decode thousands of a Parquet row group's rows at a time. For wide rows, `rows_per_group` bounds that.
+    """
 
     def __init__(
         self,
@@ -42,14 +47,16 @@ class OutputTable:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        rows_per_group: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.partition_by = list(partition_by)
         self.file_format = file_format
-        self.options = {**(KEEP_NULLS if file_format == "json" else {}), **(options or {})}
+        self.options = dict(KEEP_NULLS) if file_format == "json" else {}
+        if rows_per_group:
+            self.options["parquet.block.row.count.limit"] = str(rows_per_group)
         self._files = FileSystem(spark, self.path)
 
     def batches(self, before: int | None = None) -> list[int]:

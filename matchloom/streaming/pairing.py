@@ -23,7 +23,7 @@ from matchloom.operators.feeds import archive_records, hourly_lines, match_feeds
 from matchloom.operators.match_stats import PLAYER_METRICS, enrich, player_rows, with_contribution
 from matchloom.operators.profiles import GLOBAL_LAYOUT, RECORD_SUMS, roll_up_users
 from matchloom.session import cached, run_together
-from matchloom.sources.outputs import OutputTable, read_output
+from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable, read_output
 from matchloom.streaming.runner import BatchHandler, StreamRun, await_all
 from matchloom.streaming.waiting import WaitingHalves
 
@@ -95,8 +95,8 @@ def fan_out(
         spark, pairs = settled.sparkSession, enrich(emitted_pairs(settled), metrics)
         feeds = match_feeds(pairs, "pair_offset", game_key=game_key)
         feeds["archive"] = archive_records(pairs, "pair_offset")
-        tables = {name: OutputTable(spark, f"{run.output}/{name}") for name in feeds}
-        run_together(spark, *(partial(tables[name].append, rows, batch) for name, rows in feeds.items()))
+        tables = [OutputTable(spark, f"{run.output}/{name}", rows_per_group=DOCUMENTS_PER_GROUP) for name in feeds]
+        run_together(spark, *(partial(table.append, rows, batch) for table, rows in zip(tables, feeds.values())))
 
     run.process(envelopes, "pairing", pairing_step(run.output, publish, layout))
 

@@ -1,17 +1,21 @@
 """Streaming jobs give the same result however the input is cut, and whenever they are stopped or crash."""
 
+import json
 import sys
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from matchloom.plans.index import all_queries, all_statements
 from matchloom.sources.inputs import read_tables, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
-from matchloom.streaming.aggregates import keep_monthly_averages
+from matchloom.streaming.aggregates import keep_monthly_averages, watch_fetch_health
 from matchloom.streaming.downloads import plan_backfill
-from matchloom.streaming.pairing import log_pairs
+from matchloom.streaming.pairing import log_pairs, write_hourly_files
 from matchloom.streaming.runner import StreamRun
 from matchloom.streaming.waiting import WaitingHalves
 from tests.builders import add_file, envelope, result, stored_rows, timeline
@@ -143,3 +147,29 @@ def test_joins_inside_a_batch_can_still_split_hot_keys(spark, run, odd_dir):
     players, plans = stream_table(spark, odd_dir, "players"), []
     run.process(players, "plan", lambda rows, _: plans.append(final_plan(rows.distinct())))
     assert plans[0].startswith("AdaptiveSparkPlan")
+
+
+@pytest.mark.parametrize(("lateness", "counted"), [(None, 3), ("1 day", 2)])
+def test_a_late_attempt_is_dropped_only_on_request(spark, run, inbox, lateness, counted):
+    for task_id, day in enumerate([20, 21, 1]):
+        attempt = {"task_id": task_id, "attempt_no": 1, "sent_at": datetime(2025, 3, day), "region": "asia"}
+        add_file(inbox, "fetch_attempts", [attempt])
+        watch_fetch_health(stream_table(spark, inbox, "fetch_attempts"), run, lateness)
+    assert read_output(spark, f"{run.output}/health").count() == 4 * counted
+
+
+def test_hourly_files_appear_while_the_job_keeps_running(spark, run, inbox):
+    add_file(inbox, "match_envelopes", [envelope(1, result()), envelope(2, timeline())])
+    published = Path(run.output, "hourly", "_spark_metadata", "0")
+    with ThreadPoolExecutor(1) as pool:
+        envelopes = stream_table(spark, inbox, "match_envelopes")
+        job = pool.submit(write_hourly_files, envelopes, replace(run, interval="1 second"))
+        deadline = time.monotonic() + 120
+        while not (published.exists() or job.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        job.result()
+    (line,) = spark.read.text(f"{run.output}/hourly").collect()
+    assert line.hour == "2024-10-02--09"
+    assert list(json.loads(line.value)) == ["matchId", "POSTMATCH", "BYTIME"]
