@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.avro import fits
 from matchloom.functions.avro_codec import Schema, branches_of, kind_of
-from matchloom.functions.columns import Expression, first_fault, with_columns_once
+from matchloom.functions.columns import Expression, as_column, first_fault, with_columns_once
 from matchloom.functions.json_text import parse_object
 
 # For each plain Avro type: the JSON types that may stand for it, and its Spark type. NaN is written as a string.
@@ -34,7 +34,8 @@ def with_json_record(rows: DataFrame, name: str, text: Expression, schema: Schem
     Fields are read as variants, because a string column would also accept a number or an object as its text.
     """
     types = {field["name"]: field["type"] for field in schema["fields"]}
-    parsed = with_columns_once(rows, _json=parse_object(text, ", ".join(f"`{field}` variant" for field in types)))
+    texts = rows.withColumn("_text", as_column(text))
+    parsed = with_columns_once(texts, _json=parse_object("_text", dict.fromkeys(types, "variant")))
     members = ", ".join(f"{_read(f'_json.`{field}`', kind)} AS `{field}`" for field, kind in types.items())
     records = with_columns_once(parsed, **{name: f"IF(_json IS NULL, NULL, struct({members}))"})
 
@@ -43,7 +44,7 @@ def with_json_record(rows: DataFrame, name: str, text: Expression, schema: Schem
         return f"IF({name}.`{field}` IS NULL, {was_null}, true) AND {fits(f'{name}.`{field}`', types[field])}"
 
     fault = first_fault(bad_json="_json IS NOT NULL", **{f"bad_{field}": is_sound(field) for field in types})
-    return with_columns_once(records, **{f"{name}_fault": fault}).drop("_json")
+    return with_columns_once(records, **{f"{name}_fault": fault}).drop("_text", "_json")
 
 
 def to_avro_json(record: str, schema: Schema) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,11 @@ def sql_list(words: Iterable[str]) -> str:
     return "(" + ", ".join(f"'{word}'" for word in words) + ")"
 
 
+def ddl(fields: Mapping[str, str]) -> str:
+    """Field names and their types as a schema."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
+
+
 def map_of(entries: Mapping[str, str]) -> Column:
     """A `map<string,double>` from keys to SQL expressions."""
     return F.expr("map(" + ", ".join(f"'{key}', double({value})" for key, value in entries.items()) + ")")
@@ -40,11 +45,6 @@ def first_fault(**rules: Expression) -> Column:
     return F.coalesce(*(F.when(as_column(rule), None).otherwise(fault) for fault, rule in rules.items()))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_columns_once(rows: DataFrame, **expressions: Expression) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import Expression, as_column, let
+from matchloom.functions.columns import Expression, as_column, ddl
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 # A key that no input can know, and so none can forge.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
@@ -20,34 +20,25 @@ _HIGH, _LOW = "d[89ab][0-9a-f]{2}", "d[c-f][0-9a-f]{2}"
 _LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*+)\\u(?i:{_HIGH}(?!\\u{_LOW})|(?<!\\u{_HIGH}\\u){_LOW})"
 
 
-def parse_object(text: Expression, fields: str) -> Column:
-    """Parse exactly one JSON object into a struct of the declared `fields`; anything else gives null.
+def parse_object(text: str, fields: Mapping[str, str]) -> Column:
+    """Parse exactly one JSON object into a struct of `fields`, given as names and types; anything else gives null.
 
-    Undeclared fields are checked for syntax and skipped.
+    Undeclared fields are checked for syntax and skipped. Spark's parser would stop after the first value and ignore the
+    rest, so the text is parsed as the first item of a list whose second item must be a seal. Anything after the object
+    then either breaks the syntax or pushes the seal out of its place.
     """
-    return _parse_sealed(text, [fields], lambda item: item.dropFields(_SEAL))
+    sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    schema = f"{_SEAL} array<struct<{ddl({**fields, _SEAL: 'boolean'})}>>, corrupt string"
+    is_whole = f"parsed.corrupt IS NULL AND get(parsed.{_SEAL}, 1).{_SEAL} AND parsed.{_SEAL}[0] IS NOT NULL"
+    members = ", ".join(f"parsed.{_SEAL}[0].`{name}` AS `{name}`" for name in fields)
+    # A list of one binds the parsed value to a name, so that it is parsed once however often it is used.
+    parsed = f"array(from_json({sealed}, '{schema}', {_STRICT}))"
+    return F.expr(f"transform({parsed}, parsed -> IF({is_whole}, struct({members}), NULL))[0]")
 
 
-def is_object(text: Expression) -> Column:
+def is_object(text: str) -> Column:
     """Whether the text is one complete JSON object, with nothing but white space around it."""
-    return _parse_sealed(text, [], lambda item: item).isNotNull()
-
-
-def _parse_sealed(text: Expression, fields: list[str], finish: Callable[[Column], Column]) -> Column:
-    """Parse the text as the first item of a list whose second item must be the seal.
-
-    Spark's parser stops after the first value and ignores the rest. In a list, anything after the object either breaks
-    the syntax or pushes the seal out of its place.
-    """
-    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
-    item_fields = ", ".join([*fields, f"{_SEAL} boolean"])
-    parsed = F.from_json(wrapped, f"{_SEAL} array<struct<{item_fields}>>, corrupt string", _STRICT)
-
-    def first_item(document: Column) -> Column:
-        items = document[_SEAL]
-        return F.when(document["corrupt"].isNull() & F.get(items, 1)[_SEAL], finish(items[0]))
-
-    return let(parsed, first_item)
+    return parse_object(text, {}).isNotNull()
 
 
 def mark_lone_surrogates(text: Expression) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.domain import DATA_TYPES, OBJECTIVE_EVENTS, RESULT, TIMELINE
-from matchloom.functions.columns import first_fault, named, sql_list, with_columns_once
+from matchloom.functions.columns import ddl, first_fault, named, sql_list, with_columns_once
 from matchloom.functions.json_text import is_object, parse_object
 from matchloom.operators.skew import spread
 
@@ -82,36 +82,31 @@ class Layout:
         )
 
     @property
-    def result_schema(self) -> str:
-        """The fields of a result, as DDL."""
-        return f"{_ddl(self.result)}, participants array<struct<{_ddl(self.participant)}>>"
+    def result_fields(self) -> dict[str, str]:
+        """The top-level fields of a result."""
+        return {**self.result, "participants": f"array<struct<{ddl(self.participant)}>>"}
 
     @property
-    def timeline_schema(self) -> str:
-        """The fields of a timeline, as DDL."""
-        events = f", events array<struct<{_ddl(self.event)}>>" if self.event else ""
-        return f"frames array<struct<{_ddl(self.frame)}>>{events}"
+    def timeline_fields(self) -> dict[str, str]:
+        """The top-level fields of a timeline."""
+        lists = {"frames": self.frame, "events": self.event}
+        return {name: f"array<struct<{ddl(fields)}>>" for name, fields in lists.items() if fields}
 
 
 def _pick(fields: Mapping[str, str], names: str) -> dict[str, str]:
     return {name: fields[name] for name in names.split()}
 
 
-def _ddl(fields: Mapping[str, str]) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
-
-
 MINIMAL = Layout.of()
 FULL = Layout(RESULT_FIELDS, PARTICIPANT_FIELDS, FRAME_FIELDS, EVENT_FIELDS)
 
 
 def parse_envelopes(envelopes: DataFrame, layout: Layout = FULL) -> DataFrame:
     """Add the payload as a `result` or a `timeline` struct. The other is null, as are both if it does not parse."""
-    data_type = F.col("data_type")
     return with_columns_once(
         spread(envelopes, "log_offset"),
-        result=F.when(data_type == RESULT, parse_object("payload", layout.result_schema)),
-        timeline=F.when(data_type == TIMELINE, parse_object("payload", layout.timeline_schema)),
+        result=parse_object(f"IF(data_type = '{RESULT}', payload, NULL)", layout.result_fields),
+        timeline=parse_object(f"IF(data_type = '{TIMELINE}', payload, NULL)", layout.timeline_fields),
     )
 
 

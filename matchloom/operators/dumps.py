@@ -39,7 +39,7 @@ def recover_records(lines: DataFrame) -> DataFrame:
     texts = with_columns_once(spread(lines, "record_id"), text=mark_lone_surrogates(utf8_text("record_bytes")))
     parsed = with_columns_once(
         texts,
-        record=parse_object("text", f"matchId variant, {RESULT} variant, {TIMELINE} variant"),
+        record=parse_object("text", dict.fromkeys(("matchId", RESULT, TIMELINE), "variant")),
         is_game="array_contains(json_object_keys(text), 'data')",
     )
     decoded = with_columns_once(

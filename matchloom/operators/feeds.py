@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import map_of, named
+from matchloom.functions.columns import ddl, map_of, named
 from matchloom.functions.encodings import decode_utf16, encode_utf16
 from matchloom.functions.identifiers import server_of
 from matchloom.functions.json_text import to_json_with_nulls
@@ -69,8 +69,8 @@ def archived_pairs(archive: DataFrame, layout: Layout = FULL) -> DataFrame:
         "*",
         *named(
             match_id="matchId",
-            result=F.from_json(decode_utf16("POSTMATCH"), layout.result_schema),
-            timeline=F.from_json(decode_utf16("BYTIME"), layout.timeline_schema),
+            result=F.from_json(decode_utf16("POSTMATCH"), ddl(layout.result_fields)),
+            timeline=F.from_json(decode_utf16("BYTIME"), ddl(layout.timeline_fields)),
         ),
     )
 

@@ -112,8 +112,7 @@ def enrich(pairs: DataFrame, metrics: Mapping[str, str] = PLAYER_METRICS) -> Dat
 
 def with_participant_fields(pairs: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add fields to every participant `p` of the result."""
-    fields = pairs.schema["result"].dataType["participants"].dataType.elementType.names
-    participant = _struct({**{name: f"p.{name}" for name in fields}, **formulas})
+    participant = _struct({**{name: f"p.{name}" for name in _participant_fields(pairs)}, **formulas})
     participants = F.expr(f"transform(result.participants, p -> {participant})")
     return pairs.withColumn("result", F.col("result").withField("participants", participants))
 
@@ -159,14 +158,22 @@ def game_stats() -> Column:
 
 def player_rows(pairs: DataFrame, *match_columns: str) -> DataFrame:
     """One row per match and participant, with the participant's fields as snake-case columns."""
-    context = named(game_start="result.gameStart", duration_s="result.durationS", winning_team="result.winningTeam")
-    rows = pairs.select("match_id", game_month(), *context, *match_columns, F.inline("result.participants"))
-    return _snake_case(rows).withColumn("won", F.expr("team_id <=> winning_team"))
+    fields = ", ".join(map(_column_name, _participant_fields(pairs)))
+    rows = pairs.withColumn("month", game_month()).selectExpr(
+        "match_id",
+        "month",
+        "result.gameStart AS game_start",
+        "result.durationS AS duration_s",
+        "result.winningTeam AS winning_team",
+        *match_columns,
+        f"inline(result.participants) AS ({fields})",
+    )
+    return rows.withColumn("won", F.expr("team_id <=> winning_team"))
 
 
 def team_rows(pairs: DataFrame) -> DataFrame:
     """One row per match and team, with the team's totals and objectives."""
-    return _snake_case(pairs.select("match_id", game_month(), F.inline(team_stats())))
+    return pairs.select("match_id", game_month(), F.inline(team_stats()).alias(*map(_column_name, _TEAM_METRICS)))
 
 
 def game_rows(pairs: DataFrame) -> DataFrame:
@@ -179,7 +186,8 @@ def game_rows(pairs: DataFrame) -> DataFrame:
         queue_id="result.queueId",
         winning_team="result.winningTeam",
     )
-    return _snake_case(pairs.select("match_id", *metadata, *named(**_GAME_METRICS)))
+    totals = named(**{_column_name(name): formula for name, formula in _GAME_METRICS.items()})
+    return pairs.select("match_id", *metadata, *totals)
 
 
 def player_match_stats(pairs: DataFrame) -> DataFrame:
@@ -209,5 +217,9 @@ def _struct(fields: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {formula}" for name, formula in fields.items()) + ")"
 
 
-def _snake_case(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(_COLUMN_NAMES.get(name) or re.sub("(?=[A-Z])", "_", name).lower() for name in rows.columns))
+def _participant_fields(pairs: DataFrame) -> list[str]:
+    return pairs.schema["result"].dataType["participants"].dataType.elementType.names
+
+
+def _column_name(field: str) -> str:
+    return _COLUMN_NAMES.get(field) or re.sub("(?=[A-Z])", "_", field).lower()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.analytics.estimates import pairing_delay
 from matchloom.domain import RESULT, TIMELINE
-from matchloom.functions.columns import named, union_all, with_columns_once
+from matchloom.functions.columns import ddl, named, union_all, with_columns_once
 from matchloom.functions.metrics import array_sum, count_events
 from matchloom.functions.periods import DAY_S
 from matchloom.jobs.matches import quarantine_envelopes, rebuild_archive
@@ -122,8 +122,8 @@ def match_hourly_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pairs into hourly folders of JSON lines; returns what the files hold per folder and match."""
     run = fresh_run(spark, "hourly")
     write_hourly_files(stream_table(spark, data_dir, "match_envelopes"), run)
-    schema = f"""matchId string, {RESULT} struct<{_TOTALS_LAYOUT.result_schema}>,
-                 {TIMELINE} struct<{_TOTALS_LAYOUT.timeline_schema}>"""
+    schema = f"""matchId string, {RESULT} struct<{ddl(_TOTALS_LAYOUT.result_fields)}>,
+                 {TIMELINE} struct<{ddl(_TOTALS_LAYOUT.timeline_fields)}>"""
     lines = spark.read.text(f"{run.output}/hourly").select(
         F.regexp_extract("_metadata.file_path", "hour=([^/]+)/[^/]+$", 1).alias("folder"), "value"
     )

@@ -25,7 +25,7 @@ NOT_OBJECTS = [
 
 def test_only_one_standard_json_object_parses(spark):
     texts = spark.createDataFrame([(text,) for text in OBJECTS + NOT_OBJECTS], "text string")
-    rows = texts.select("text", is_object("text"), parse_object("text", "a array<int>")).collect()
+    rows = texts.select("text", is_object("text"), parse_object("text", {"a": "array<int>"})).collect()
     parsed = {row[0]: row[1:] for row in rows}
     assert parsed == {**dict.fromkeys(OBJECTS, (True, ([1],))), **dict.fromkeys(NOT_OBJECTS, (False, None))}
 
