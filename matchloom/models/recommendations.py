@@ -51,6 +51,7 @@ def recommend_champions(events: DataFrame, train_before: date, top: int = 5, see
         seed=seed,
     ).fit(ratings)
 
+    # Tastes are small but costly to score, so they are dealt out to all cores.
     tastes = (
         ratings.groupBy("player_no", "player")
         .agg(*named(pool="collect_list(champion_no)"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from matchloom.functions.columns import named
 from matchloom.functions.periods import HOUR_S, epoch_units, parse_month
 from matchloom.operators import backfill
 from matchloom.operators.documents import usable_halves
@@ -50,6 +49,7 @@ def plan_backfill(
 
     `players` and `listings` are taken as they are when the job starts.
     """
+    # Refuse a bad month now, rather than in the first batch.
     parse_month(lower_month)
 
     def handle(arrived: DataFrame, batch: int) -> None:
@@ -59,24 +59,18 @@ def plan_backfill(
             return OutputTable(spark, f"{run.output}/{name}", partition_by=["region"])
 
         namesakes = keep_matching(players, arrived.select("riot_id").distinct(), optional=True)
-        with cached(backfill.resolve_requests(arrived, namesakes)) as resolved:
-            statuses = resolved.select(
-                *named(key="binary(user_id)", request_offset="log_offset"),
-                *named(epoch_time=epoch_units("requested_at", 1_000)),
-                "user_id",
-                "riot_id",
-                "server",
-                "puuid",
-                "status",
-                "failure_reason",
-            )
-            covered = backfill.covered_months(resolved, "requested_at", lower_month, include_lower_month)
-            run_together(
-                spark,
-                lambda: OutputTable(spark, f"{run.output}/statuses").append(statuses, batch),
-                lambda: by_region("windows").append(backfill.request_windows(covered), batch),
-                lambda: by_region("tasks").append(backfill.request_tasks(covered, listings), batch),
-            )
+        statuses = OutputTable(spark, f"{run.output}/statuses")
+        resolved = backfill.resolve_requests(arrived, namesakes)
+        keyed = resolved.selectExpr("binary(user_id) AS key", "log_offset AS request_offset", "* EXCEPT (log_offset)")
+        statuses.append(keyed, batch)
+        # Planning from the written statuses keeps a replayed batch true to them, even if `players` has changed since.
+        issued = statuses.read_batch(batch).withColumnRenamed("request_offset", "log_offset")
+        covered = backfill.covered_months(issued, "requested_at", lower_month, include_lower_month)
+        run_together(
+            spark,
+            lambda: by_region("windows").append(backfill.request_windows(covered), batch),
+            lambda: by_region("tasks").append(backfill.request_tasks(covered, listings), batch),
+        )
 
     run.process(requests, "backfill", handle)
 

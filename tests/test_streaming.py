@@ -18,7 +18,7 @@ from matchloom.streaming.downloads import plan_backfill
 from matchloom.streaming.pairing import log_pairs, write_hourly_files
 from matchloom.streaming.runner import StreamRun
 from matchloom.streaming.waiting import WaitingHalves
-from tests.builders import add_file, envelope, result, stored_rows, timeline
+from tests.builders import add_file, envelope, result, stored_rows, table, timeline
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.odd_tables import odd_tables
 
@@ -106,6 +106,22 @@ def test_the_planner_writes_a_status_per_request_and_its_windows(spark, run, odd
     assert_matches_sql(windows, planned, odd_dir)
 
 
+def test_a_replayed_plan_follows_the_statuses_already_issued(spark, run, inbox, crash_after):
+    name = {"riot_id": "a#b", "server": "KR"}
+    request = {**name, "log_offset": 1, "requested_at": datetime(2024, 8, 5), "user_id": "u"}
+    add_file(inbox, "download_requests", [request])
+
+    def plan(puuid):
+        players, listings = table(spark, "players", [{**name, "puuid": puuid}]), table(spark, "match_listings", [])
+        plan_backfill(stream_table(spark, inbox, "download_requests"), players, listings, run)
+
+    with crash_after(1):
+        plan("first owner")
+    plan("next owner")
+    for written in ("statuses", "windows"):
+        assert [row.puuid for row in read_output(spark, f"{run.output}/{written}").collect()] == ["first owner"]
+
+
 def test_averages_move_when_the_month_turns(spark, run, inbox):
     event = {"player": "p1", "team_position": "MID", "champion": "c", "metric": 1.0}
     times = [datetime(2025, 3, 1), datetime(2025, 4, 1), None]
