@@ -5,16 +5,12 @@ from pathlib import Path
 
 import duckdb
 
-from matchloom.sources.schemas import TABLE_SCHEMAS
-
 
 def run_sql(statement, data_dir):
     """The column names and rows that a statement gives over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
