@@ -5,10 +5,10 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchloom.analytics.players import regular_teammates, team_lineups
 from matchloom.functions.columns import named
+from matchloom.operators.graph import connected_components
 from matchloom.operators.skew import lookup
 from matchloom.session import materialize, stage
 
@@ -25,38 +25,8 @@ def premade_groups(pairs: DataFrame, min_together: int = 3, min_share: Fraction
         .selectExpr("stack(2, puuid_a, puuid_b, puuid_b, puuid_a) AS (node, neighbour)")
     )
     members = connected_components(links)
-    groups = members.groupBy("component").agg(*named(group_id="min(node)", group_size="count(*)"))
+    groups = members.groupBy("component").agg(*named(group_size="count(*)"))
     partners = links.groupBy("node").agg(*named(partners="count(*)"))
     return lookup(members.join(partners, "node"), groups, "component", "inner").selectExpr(
-        "node AS puuid", "group_id", "group_size", "partners"
+        "node AS puuid", "component AS group_id", "group_size", "partners"
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` with its `component`, given every edge in both directions as `node` and `neighbour`.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into whichever of itself and its
-    neighbours comes first in a fresh pseudo-random order. The graph shrinks by a constant factor each time, so even a
-    long chain takes a logarithmic number of steps, and no step gathers a component in one place.
-    """
-    levels = []
-    while True:
-        priority = f"xxhash64({len(levels)}, candidate)"
-        merges = stage(
-            edges.selectExpr("node", "explode(array(node, neighbour)) AS candidate")
-            .groupBy("node")
-            .agg(*named(component=f"min(struct({priority}, candidate)).candidate"))
-        )
-        levels.append(merges)
-        merged = lookup(edges, merges.toDF("node", "source"), "node", "inner")
-        merged = lookup(merged, merges.toDF("neighbour", "target"), "neighbour", "inner")
-        edges = stage(merged.where("source != target").selectExpr("source AS node", "target AS neighbour").distinct())
-        if edges.isEmpty():
-            break
-
-    labels = levels.pop()
-    for merges in reversed(levels):
-        labels = lookup(merges, labels.toDF("component", "final"), "component").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels

@@ -35,16 +35,28 @@ def spark():
     session.stop()
 
 
+def _sample_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    """Sample tables that are small enough for a comparison of all pairs."""
+    return _sample_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables with about a thousand envelopes."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Sample tables that are large enough to judge a model on held-out matches."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -15,12 +15,12 @@ from matchloom.analytics.champions import frequent_item_builds
 from matchloom.analytics.players import player_form
 from matchloom.domain import POSITIONS
 from matchloom.models import recommendations
-from matchloom.models.groups import connected_components
 from matchloom.models.impact import player_impact
 from matchloom.models.logistic import fit_logistic
 from matchloom.models.ratings import club_strength
 from matchloom.models.styles import infer_positions, play_styles
 from matchloom.models.winning import MEASURES, win_prediction
+from matchloom.operators.graph import connected_components
 from matchloom.operators import skew
 from matchloom.operators.documents import FULL
 from matchloom.operators.pairing import paired_matches
