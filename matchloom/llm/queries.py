@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
+from matchloom.llm.bpe import BpeTokenizer, decode_ids, encode_texts
+from matchloom.llm.decontamination import find_contamination
 from matchloom.llm.exact_dedup import collapse_spaces, find_exact_duplicates
 from matchloom.llm.expressions import text_of
+from matchloom.llm.joins import annotate
+from matchloom.llm.line_dedup import remove_repeated_lines
+from matchloom.llm.near_dedup import Similarity, find_near_duplicates
 from matchloom.llm.pii import BASE_RECOGNIZERS, find_pii
-from matchloom.llm.tables import read_documents
+from matchloom.llm.tables import read_documents, read_text_table
+from matchloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+"""The quarter of the documents whose labels no model sees, so that it can be judged on them."""
 
 
 def statement(name: str) -> str:
@@ -19,6 +31,22 @@ def statement(name: str) -> str:
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def word_tokenizer(folder: str | None = None) -> BpeTokenizer:
+    """The tokenizer of the ready-made queries, from the given folder or the one that TOKENIZER_DIR names."""
+    return BpeTokenizer(Path(folder or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A classifier learned from the labelled documents that are not held out."""
+    known = labels.where(f"NOT ({HELD_OUT})").selectExpr("doc_id AS key", "toxic")
+    return train_toxicity(annotate(docs, F.col("doc_id"), known, lambda label: {"toxic": label["toxic"]}))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the first of its group of near copies, by four-word shingles at a similarity of 0.8."""
+    return find_near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=4, percent=80))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest for the four base kinds, and the spans of all kinds."""
     kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
@@ -41,3 +69,33 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     digests = docs.select("doc_id", F.sha2(collapse_spaces(text_of("text")), 256).alias("text_sha256"))
     return find_exact_duplicates(docs).join(digests, "doc_id")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document and decode it again; returns its number of tokens and the digests of ids and text."""
+    tokenizer = word_tokenizer()
+    return decode_ids(encode_texts(read_documents(spark, data_dir), tokenizer), tokenizer).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, verbatim or reordered, and which."""
+    found = find_contamination(read_documents(spark, data_dir), read_text_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "contaminated", "coverage", "item_ids")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus."""
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed", "removed_lines")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that has not seen the labels of the held-out ones."""
+    docs = read_documents(spark, data_dir)
+    scored = score_toxicity(docs, toxicity_model(docs, read_text_table(spark, data_dir, "labels")))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
