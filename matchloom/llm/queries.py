@@ -13,7 +13,9 @@ from matchloom.llm.bpe import BpeTokenizer, decode_ids, encode_texts
 from matchloom.llm.decontamination import find_contamination
 from matchloom.llm.exact_dedup import collapse_spaces, find_exact_duplicates
 from matchloom.llm.expressions import text_of
+from matchloom.llm.html_extraction import extract_main_text, infer_wrappers
 from matchloom.llm.joins import annotate
+from matchloom.llm.language_model import score_pseudo_likelihood, train_language_model
 from matchloom.llm.line_dedup import remove_repeated_lines
 from matchloom.llm.near_dedup import Similarity, find_near_duplicates
 from matchloom.llm.pii import BASE_RECOGNIZERS, find_pii
@@ -47,6 +49,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=4, percent=80))
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood and pseudo-perplexity under a model that is trained on all of them."""
+    docs = read_documents(spark, data_dir)
+    return score_pseudo_likelihood(docs, train_language_model(docs))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest for the four base kinds, and the spans of all kinds."""
     kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
@@ -64,6 +72,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the page's furniture and markup."""
+    pages = read_text_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, infer_wrappers(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the first of its exact copies, their number, and the digest of its normalised text."""
     docs = read_documents(spark, data_dir)
