@@ -5,20 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from matchloom.commands import JOBS, OPTIONS, Job
-from matchloom.operators.wire import decode_feed, feed_as_log
+from matchloom.operators.wire import decode_feed, feed_as_log, undecodable
 from matchloom.plans.index import all_queries
 from matchloom.session import build_session
-from matchloom.sources.catalog_store import Catalog, load_catalog, read_catalog_jdbc, write_catalog_jdbc
-from matchloom.sources.inputs import raw_records_of, read_lines, read_table, stream_table
+from matchloom.sources.catalog_store import Catalog, read_catalog_jdbc
+from matchloom.sources.inputs import raw_records_of, read_lines, read_seasons, read_table, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.sources.registry import ENVELOPE_TOPIC, REQUEST_TOPIC, STANDARD_REGISTRY, STATUS_TOPIC, Registry
 from matchloom.sources.topics import as_raw_records, read_topic, send_to_kafka
 from matchloom.streaming.pairing import write_refetch_list
-from matchloom.streaming.runner import StreamRun
+from matchloom.streaming.runner import StreamRun, await_all
 
 # The topic that carries each input log.
 _TOPICS = {"download_requests": REQUEST_TOPIC, "download_statuses": STATUS_TOPIC, "match_envelopes": ENVELOPE_TOPIC}
@@ -63,35 +65,36 @@ def build_parser() -> argparse.ArgumentParser:
         messages="the `messages` table of a publishing job",
         to="kafka://HOSTS",
     )
-    add(
-        "export-catalog",
-        inspect.getdoc(write_catalog_jdbc),
-        lambda args: write_catalog_jdbc(load_catalog(_session(), args.catalog), args.to),
-        catalog="the output folder of sync-catalog",
-        to="a JDBC address",
-    )
     return parser
 
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
-    command.set_defaults(job=job, files=None, topic=None, topics=None, envelopes=None, catalog_url=None, schemas=None)
+    unset = ("files", "topic", "topics", "envelopes", "catalog_url", "schemas", "files_per_batch")
+    command.set_defaults(job=job, binary=False, **dict.fromkeys(unset))
     command.add_argument("--data", help=f"the folder of the input tables ({', '.join(job.inputs)})")
     if job.inputs[0] in ("roster", "dump"):
         command.add_argument("--files", help="read a folder of text files instead of raw_records")
     if job.inputs[0] == "topic":
         command.add_argument("--topic", nargs=2, metavar=("LOCATION", "NAME"), help="read this instead of raw_records")
     if _TOPICS.keys() & job.inputs:
-        command.add_argument("--topics", help="read logs from Avro topics at kafka://HOSTS or in this folder")
+        command.add_argument("--topics", help="read logs from framed topics at kafka://HOSTS or in this folder")
     if "match_envelopes" in job.inputs:
         command.add_argument("--envelopes", help="read the `envelopes` table that publish-fetched writes")
     if set(Catalog._fields) & set(job.inputs):
         command.add_argument("--catalog-url", help="read the catalogue tables from this JDBC address")
+        if "names" not in job.options:
+            command.add_argument("--names", **OPTIONS["names"])
+    if "player_rows" in job.inputs:
+        command.add_argument("--rows", required=True, help="the `player_match_stats` table of store-player-stats")
+        command.add_argument("--seasons", help="a Parquet table of season, first_day and last_day")
     if _TOPICS.keys() & job.inputs or job.uses_registry:
         command.add_argument("--schemas", help="a folder of registered schemas, as <subject>/<id>.avsc")
         command.add_argument("--user-field", default="userId", help="what those schemas call the site user")
+        command.add_argument("--binary", action="store_true", help="bodies are binary Avro, not JSON; needs spark-avro")
     if job.streams:
         command.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
         command.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
+    if job.streams and "rows_per_batch" not in job.options:
         command.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
     for option in job.options:
         command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
@@ -117,15 +120,42 @@ def _run_query(args: argparse.Namespace) -> None:
 def _run_job(args: argparse.Namespace) -> None:
     job = args.job
     registry = Registry.load(args.schemas, {args.user_field: "userId"}) if args.schemas else STANDARD_REGISTRY
+    registry = replace(registry, binary=args.binary)
     inputs = [_open_input(name, place < job.streams, args, registry) for place, name in enumerate(job.inputs)]
     target = StreamRun(args.output, args.checkpoint, args.interval) if job.streams else args.output
     options = {name: getattr(args, name) for name in job.options if name in args}
-    job.run(*inputs, target, **options, **({"registry": registry} if job.uses_registry else {}))
+    watchers = []
+    try:
+        for place, name in enumerate(job.inputs):
+            if args.topics and name in _TOPICS:
+                watchers += _keep_undecodable(_TOPICS[name], target if place < job.streams else None, args, registry)
+        job.run(*inputs, target, **options, **({"registry": registry} if job.uses_registry else {}))
+        await_all(*watchers)
+    finally:
+        for watcher in watchers:
+            watcher.stop()
+
+
+def _keep_undecodable(
+    topic: str, run: StreamRun | None, args: argparse.Namespace, registry: Registry
+) -> list[StreamingQuery]:
+    """Keep the messages of an input topic that no job can read in `undecodable/<topic>`, by a stream if it is one."""
+    spark = _session()
+    refused = undecodable(decode_feed(read_topic(spark, args.topics, topic, run is not None), topic, registry))
+    table = OutputTable(spark, f"{args.output}/undecodable/{topic}")
+    if run:
+        return [run.start_batches(refused, f"undecodable-{topic}", table.append)]
+    table.replace(refused)
+    return []
 
 
 def _open_input(name: str, streaming: bool, args: argparse.Namespace, registry: Registry) -> DataFrame:
     """An input from the special source that the arguments give for it, or else from the data folder."""
     spark = _session()
+    if name == "player_rows":
+        return read_output(spark, args.rows)
+    if name == "seasons":
+        return read_seasons(spark, args.seasons)
     if args.files:
         return read_lines(spark, args.files)
     if args.topic:
@@ -136,7 +166,7 @@ def _open_input(name: str, streaming: bool, args: argparse.Namespace, registry:
     if args.topics and (topic := _TOPICS.get(name)):
         return feed_as_log(decode_feed(read_topic(spark, args.topics, topic, streaming), topic, registry), topic)
     if args.catalog_url and name in Catalog._fields:
-        return getattr(read_catalog_jdbc(spark, args.catalog_url), name)
+        return getattr(read_catalog_jdbc(spark, args.catalog_url, vars(args).get("names")), name)
     table = "raw_records" if name in _RAW_KINDS else name
     if not args.data:
         raise SystemExit(f"--data is needed to read {table}")

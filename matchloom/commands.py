@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from matchloom.functions.periods import parse_month
-from matchloom.jobs import catalog, downloads, files, matches, publish, refresh
+from matchloom.jobs import catalog, downloads, files, matches, publish, refresh, rollups
 from matchloom.sources.catalog_store import Catalog
 from matchloom.sources.registry import FEED_SCHEMAS
-from matchloom.streaming import aggregates, pairing
+from matchloom.streaming import aggregates, pairing, topics
 from matchloom.streaming import downloads as download_streams
 
 
@@ -30,7 +31,12 @@ OPTIONS = {
     "game_key": {"help": "the JSON key of the statistics in the game feed"},
     "max_wait_s": {"type": int, "help": "give a half up when the next one comes this many seconds later"},
     "within_s": {"type": int, "help": "the seconds in which a task must be delivered"},
-    "lateness": {"help": "drop rows that are later than this, such as '2 days', to bound the state"},
+    "rows_per_batch": {"type": int, "help": "work off a backlog in ranges of the log with about this many records"},
+    "partitions": {"type": int, "help": "the number of partitions of each topic"},
+    "compacted": {"nargs": "*", "help": "the topics that keep only each key's last message"},
+    "periods": {"nargs": "+", "help": "rebuild only these months and seasons"},
+    "target": {"help": "the JDBC address of the database to compare with and send the changes to"},
+    "names": {"type": json.loads, "help": "a JSON object of the database's own names for tables and columns"},
     "feed": {"required": True, "choices": list(FEED_SCHEMAS), "help": "the feed whose schema the records have"},
     "strict": {"action": "store_true", "help": "fail instead of writing a catalogue that has faults"},
     "stores": {"nargs": "+", "help": "the folders of the result stores"},
@@ -41,7 +47,7 @@ OPTIONS = {
 class Job:
     """A job's function, its inputs in the order that it takes them, how many of the first are streams, and options."""
 
-    run: Callable[..., None]
+    run: Callable[..., object]
     inputs: Sequence[str]
     streams: int = 0
     options: Sequence[str] = ()
@@ -59,18 +65,38 @@ JOBS = {
     "track-deliveries": Job(
         download_streams.track_deliveries, ["queue_tasks", "match_envelopes"], streams=2, options=["within_s"]
     ),
-    "pair-matches": Job(pairing.log_pairs, ["match_envelopes"], streams=1, options=["max_wait_s"]),
-    "fan-out": Job(pairing.fan_out, ["match_envelopes"], streams=1, options=["game_key"]),
-    "hourly-files": Job(pairing.write_hourly_files, ["match_envelopes"], streams=1),
-    "live-user-stats": Job(pairing.keep_monthly_user_stats, ["match_envelopes", "players"], streams=1),
+    "plan-gated-backfill": Job(
+        download_streams.plan_gated_backfill,
+        ["download_requests", "players", "match_listings", "download_statuses", "match_status"],
+        streams=1,
+        options=["lower_month", "include_lower_month"],
+    ),
+    "pair-matches": Job(pairing.log_pairs, ["match_envelopes"], streams=1, options=["max_wait_s", "rows_per_batch"]),
+    "fan-out": Job(pairing.fan_out, ["match_envelopes"], streams=1, options=["game_key", "rows_per_batch"]),
+    "hourly-files": Job(pairing.write_hourly_files, ["match_envelopes"], streams=1, options=["rows_per_batch"]),
+    "live-user-stats": Job(
+        pairing.keep_monthly_user_stats, ["match_envelopes", "players"], streams=1, options=["rows_per_batch"]
+    ),
+    "publish-topics": Job(
+        topics.publish_topics,
+        ["download_statuses", "match_envelopes"],
+        streams=2,
+        options=["partitions", "rows_per_batch"],
+        uses_registry=True,
+    ),
+    "replicate-topics": Job(topics.replicate_topics, ["wire_messages"], streams=1, options=["compacted"]),
     "monthly-averages": Job(aggregates.keep_monthly_averages, ["player_events"], streams=1, options=["current_month"]),
     "play-slices": Job(aggregates.keep_play_slices, ["player_events"], streams=1),
     "latest-status": Job(aggregates.keep_latest_status, ["download_statuses"], streams=1),
-    "fetch-health": Job(aggregates.watch_fetch_health, ["fetch_attempts"], streams=1, options=["lateness"]),
+    "fetch-health": Job(aggregates.watch_fetch_health, ["fetch_attempts"], streams=1),
     "queue-windows": Job(
         downloads.queue_windows, ["queue_tasks", "download_requests", "players"], options=["lower_month"]
     ),
     "write-manifest": Job(downloads.write_manifest, ["queue_tasks"], options=["host"]),
+    "write-worklist": Job(downloads.write_worklist, ["queue_tasks", "fetch_attempts"], options=["host"]),
+    "close-downloads": Job(
+        downloads.close_downloads, ["download_statuses", "queue_tasks", "fetch_attempts", "match_envelopes"]
+    ),
     "publish-fetched": Job(downloads.publish_fetched, ["queue_tasks", "fetch_attempts"]),
     "requests-to-statistics": Job(
         downloads.requests_to_statistics,
@@ -79,9 +105,13 @@ JOBS = {
     ),
     "merge-calls": Job(catalog.merge_calls, ["catalog_calls", "match_status", "player_match"]),
     "sync-catalog": Job(catalog.sync_catalog, ["match_envelopes", *Catalog._fields], options=["strict"]),
+    "export-catalog": Job(
+        catalog.export_catalog, ["catalog_calls", "match_envelopes", *Catalog._fields], options=["names", "target"]
+    ),
     "quarantine": Job(matches.quarantine_envelopes, ["match_envelopes"]),
     "rebuild-archive": Job(matches.rebuild_archive, ["match_envelopes"]),
     "store-player-stats": Job(matches.store_player_stats, ["match_envelopes"]),
+    "roll-up-stored": Job(rollups.roll_up_stored, ["player_rows", "players", "seasons"], options=["periods"]),
     "store-gold-series": Job(matches.store_gold_series, ["match_envelopes"]),
     "refresh-user-stats": Job(refresh.refresh_monthly_stats, ["match_envelopes", "players"]),
     "publish-player-stats": Job(publish.publish_player_stats, ["match_envelopes", "players"], options=["stores"]),
@@ -89,8 +119,8 @@ JOBS = {
     "publish-club-stats": Job(publish.publish_club_stats, ["match_envelopes"]),
     "publish-sketches": Job(publish.publish_player_sketches, ["player_events"]),
     "publish-statuses": Job(publish.publish_statuses, ["download_statuses"]),
-    "publish-binary-feeds": Job(
-        publish.publish_binary_feeds,
+    "publish-feeds": Job(
+        publish.publish_feeds,
         ["download_requests", "download_statuses", "match_envelopes", "players"],
         uses_registry=True,
     ),

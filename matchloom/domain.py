@@ -25,6 +25,13 @@ DATA_TYPES = (RESULT, TIMELINE)
 RANKED_QUEUE_ID = 420
 RANKED_MATCH_TYPE = "ranked"
 
+# The ranked seasons with their first and last day, for callers that bring no calendar of their own.
+RANKED_SEASONS = (
+    ("2024-S2", "2024-05-15", "2024-09-24"),
+    ("2024-S3", "2024-09-25", "2025-01-06"),
+    ("2025-S1", "2025-01-09", "2025-04-29"),
+)
+
 # Team 100 holds slots 1 to 5 and team 200 slots 6 to 10; each has one player per position.
 POSITIONS = ("TOP", "JUNGLE", "MID", "BOT", "UTILITY")
 

@@ -1,22 +1,21 @@
-"""Avro-encoded columns: their Spark types, validation, encoding, decoding and schema resolution."""
+"""Avro schemas: their Spark types, validation and resolution, and the binary encoding of the spark-avro package.
+
+A schema is parsed Avro JSON with its named types written out.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.avro import functions as spark_avro
 
-from matchloom.functions import avro_codec
-from matchloom.functions.avro_codec import Schema, branches_of, decode, encode, kind_of
 from matchloom.functions.columns import Expression, as_column, first_fault, sql_list
 
-# The codec travels with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(avro_codec)
+Schema = str | dict | list
 
 _PLAIN_TYPES = {
     "string": T.StringType(),
@@ -30,16 +29,33 @@ _PLAIN_TYPES = {
 }
 
 
-def spark_type(schema: Schema) -> T.DataType:
-    """The Spark type of a schema's values. A union of records is a struct with one member per record."""
+def kind_of(schema: Schema) -> str:
+    """The name of a schema's type, or `union`."""
+    return "union" if isinstance(schema, list) else schema if isinstance(schema, str) else schema["type"]
+
+
+def branches_of(union: list) -> list:
+    """The branches of a union other than null."""
+    return [branch for branch in union if branch != "null"]
+
+
+def spark_type(schema: Schema, numbered: bool = False) -> T.DataType:
+    """The Spark type of a schema's values.
+
+    A union of records is a struct with one member per record, named after it or `numbered` as spark-avro has them.
+    """
     schema = _without_null(schema)
     kind = kind_of(schema)
     if kind in ("record", "union"):
-        return T.StructType([T.StructField(field["name"], spark_type(field["type"])) for field in _fields(schema)])
+        struct = T.StructType()
+        for place, field in enumerate(_fields(schema)):
+            name = f"member{place}" if numbered and kind == "union" else field["name"]
+            struct.add(name, spark_type(field["type"], numbered))
+        return struct
     if kind == "array":
-        return T.ArrayType(spark_type(schema["items"]))
+        return T.ArrayType(spark_type(schema["items"], numbered))
     if kind == "map":
-        return T.MapType(T.StringType(), spark_type(schema["values"]))
+        return T.MapType(T.StringType(), spark_type(schema["values"], numbered))
     if kind not in _PLAIN_TYPES:
         raise ValueError(f"unsupported Avro type: {kind}")
     return _PLAIN_TYPES[kind]
@@ -70,26 +86,39 @@ def schema_fault(record: str, schema: Schema) -> Column:
     return first_fault(**rules)
 
 
+def has_spark_avro() -> bool:
+    """Whether the session has the package that binary bodies need."""
+    utilities = getattr(SparkSession.active()._jvm, "org.apache.spark.util.Utils")
+    return utilities.classIsLoadable("org.apache.spark.sql.avro.AvroDataToCatalyst")
+
+
 def to_avro_bytes(record: Expression, schema: Schema) -> Column:
     """Encode a column of the schema's `spark_type` that has no `schema_fault`. Null stays null."""
+    _require_spark_avro()
+    return spark_avro.to_avro(as_column(record).cast(spark_type(schema, numbered=True)), declaration(schema))
 
-    @F.arrow_udf(T.BinaryType())
-    def encode_batch(records: pa.Array) -> pa.Array:
-        return encode(records, schema)
 
-    return encode_batch(as_column(record))
+def from_avro_bytes(data: Expression, schema: Schema) -> Column:
+    """Decode a binary column with the schema that wrote it. Bytes that do not decode give a record of nulls."""
+    _require_spark_avro()
+    return spark_avro.from_avro(as_column(data), declaration(schema), {"mode": "PERMISSIVE"}).cast(spark_type(schema))
 
 
-def from_avro_bytes(data: Expression, schema: Schema) -> Column:
-    """Decode a binary column with the schema that wrote it. Bytes that do not decode give null."""
-    result_type = spark_type(schema)
-    arrow_type = to_arrow_type(result_type)
+def declaration(schema: Schema) -> str:
+    """A schema as Avro's parser takes it: each named type defined once, and numbers without logical types."""
+    defined: set[str] = set()
 
-    @F.arrow_udf(result_type)
-    def decode_batch(bodies: pa.Array) -> pa.Array:
-        return pa.array([None if body is None else decode(body, schema) for body in bodies.to_pylist()], arrow_type)
+    def declare(part: Schema) -> Schema:
+        if not isinstance(part, dict):
+            return part if isinstance(part, str) else [declare(item) for item in part]
+        if part["type"] in ("record", "enum"):
+            if part["name"] in defined:
+                return part["name"]
+            defined.add(part["name"])
+        kept = {key: part[key] for key in ("name", "symbols") if key in part}
+        return kept | {key: declare(part[key]) for key in ("type", "fields", "items", "values") if key in part}
 
-    return decode_batch(as_column(data))
+    return json.dumps(declare(schema))
 
 
 def resolve(value: Column, writer: Schema, reader: Schema, renames: Mapping[str, str] | None = None) -> Column:
@@ -107,7 +136,7 @@ def resolve(value: Column, writer: Schema, reader: Schema, renames: Mapping[str,
         return F.transform(value, lambda item: resolve(item, writer["items"], reader["items"], renames))
     if kind == "map":
         return F.transform_values(value, lambda _, item: resolve(item, writer["values"], reader["values"], renames))
-    
+
     written = {renames.get(field["name"], field["name"]): field for field in _fields(writer)}
 
     def member(field: dict) -> Column:
@@ -120,6 +149,11 @@ def resolve(value: Column, writer: Schema, reader: Schema, renames: Mapping[str,
     return F.when(value.isNotNull(), F.struct(*(member(field).alias(field["name"]) for field in _fields(reader))))
 
 
+def _require_spark_avro() -> None:
+    if not has_spark_avro():
+        raise RuntimeError("binary bodies need the spark-avro package; add it with --packages, or use JSON bodies")
+
+
 def _without_null(schema: Schema) -> Schema:
     if kind_of(schema) != "union":
         return schema

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.avro import fits
-from matchloom.functions.avro_codec import Schema, branches_of, kind_of
+from matchloom.functions.avro import Schema, branches_of, fits, kind_of
 from matchloom.functions.columns import Expression, as_column, first_fault, with_columns_once
 from matchloom.functions.json_text import parse_object
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ from matchloom.operators.catalog import (
     downloaded_rosters,
     integrity_faults,
     merge_rosters,
+    net_changes,
     replay_calls,
 )
 from matchloom.operators.pairing import paired_matches
-from matchloom.session import cached, run_together
-from matchloom.sources.catalog_store import Catalog, store_catalog
+from matchloom.session import cached, materialize, run_together
+from matchloom.sources.catalog_store import Catalog, Changes, Names, read_catalog_jdbc, store_catalog, write_changes_jdbc
 from matchloom.sources.outputs import OutputTable
 
 _FAULTS_SHOWN = 5
@@ -67,3 +70,34 @@ def sync_catalog(
         if strict and (found := faults.read().take(_FAULTS_SHOWN)):
             raise CatalogIntegrityError("; ".join(f"{row.fault}: {row.key}" for row in found))
         store_catalog(merged, output)
+
+
+def export_catalog(
+    calls: DataFrame,
+    envelopes: DataFrame,
+    match_status: DataFrame,
+    players: DataFrame,
+    player_match: DataFrame,
+    output: str,
+    names: Names | None = None,
+    target: Catalog | str | None = None,
+) -> Changes:
+    """Apply the calls, then the downloaded matches, and write only the net changes, to `<table>/<action>`.
+
+    They are the changes that a `target` lacks: by default the given tables, or else another catalogue, or the database
+    at a JDBC address, which then also gets them. Returns what was written, new links after their matches and players.
+    """
+    spark, given, names = calls.sparkSession, Catalog(match_status, players, player_match), dict(names or {})
+    present = read_catalog_jdbc(spark, target, names) if isinstance(target, str) else target or given
+    answered = replay_calls(calls.where(F.col("call_type").isin(*CHANGING_CALLS)), match_status, player_match)
+    with cached(downloaded_rosters(paired_matches(envelopes, ROSTER_LAYOUT))) as rosters:
+        wanted = merge_rosters(given._replace(match_status=apply_calls(match_status, answered)), rosters)
+        changes = net_changes(present, wanted._replace(match_status=materialize(wanted.match_status)))
+        renamed = {(names.get(table, table), action): rows for (table, action), rows in changes.items()}
+        tables = {change: OutputTable(spark, "/".join([output, *change])) for change in renamed}
+        writes = (partial(tables[change].replace, rows.withColumnsRenamed(names)) for change, rows in renamed.items())
+        run_together(spark, *writes)
+    written = {change: table.read() for change, table in tables.items()}
+    if isinstance(target, str):
+        write_changes_jdbc(written, target)
+    return written

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.functions.periods import HOUR_S, epoch_units
 from matchloom.operators import backfill, queues
 from matchloom.operators.backfill import LOWER_MONTH
 from matchloom.operators.documents import usable_halves
 from matchloom.operators.fetching import attach_replies
 from matchloom.operators.profiles import RECORD_LAYOUT, account_records, with_own_results
-from matchloom.session import cached, run_together
+from matchloom.operators.skew import numbered
+from matchloom.operators.status import closing_statuses, open_downloads
+from matchloom.session import cached, materialize, run_together
 from matchloom.sources.outputs import OutputTable
 
 
@@ -35,24 +38,43 @@ def write_manifest(tasks: DataFrame, output: str, host: str = queues.DEFAULT_HOS
     manifest.replace(queues.request_urls(tasks, host))
 
 
+def write_worklist(tasks: DataFrame, attempts: DataFrame, output: str, host: str = queues.DEFAULT_HOST) -> None:
+    """Replace `worklist` with each region's retries and pending tasks, in the order that a fetcher should take them."""
+    worklist = OutputTable(tasks.sparkSession, f"{output}/worklist", partition_by=["region"])
+    worklist.replace(queues.fetch_worklist(tasks, attempts, host))
+
+
+def close_downloads(statuses: DataFrame, tasks: DataFrame, attempts: DataFrame, envelopes: DataFrame, output: str) -> None:
+    """Write the status `log` extended by the final status of every finished download, and all open `downloads`.
+
+    A new record is dated just after its download's last activity. Run on its own log, the job adds nothing.
+    """
+    spark = statuses.sparkSession
+    downloads = OutputTable(spark, f"{output}/downloads")
+    downloads.replace(open_downloads(statuses, tasks, attempts, usable_halves(envelopes)))
+    logged_at = F.expr("last_activity + INTERVAL 1 MILLISECOND")
+    closing = closing_statuses(statuses, downloads.read()).withColumns(
+        {"logged_at": logged_at, "epoch_time": epoch_units(logged_at, 1_000)}
+    )
+    added = _continue_log(materialize(closing), statuses, "logged_at", "user_id")
+    OutputTable(spark, f"{output}/log").replace(statuses.unionByName(added.select(*statuses.columns)))
+
+
 def publish_fetched(tasks: DataFrame, attempts: DataFrame, output: str) -> None:
     """Append newly fetched documents to `envelopes` and, as JSON lines, to `audit`; list the other tasks in `misses`.
 
     A task is published once: later runs consider only those that are not in `envelopes` yet. Each run's `log_offset`
-    values lie above all earlier ones, so `envelopes` is a log that the pairing jobs can read.
+    values lie above all earlier ones and follow the time of the fetch, so `envelopes` is a log for the pairing jobs.
     """
     spark = tasks.sparkSession
     envelopes = OutputTable(spark, f"{output}/envelopes")
     audit = OutputTable(spark, f"{output}/audit", file_format="json")
-    log_offset = F.col("task_id")
-    if envelopes.batches():
-        published = envelopes.read()
-        gap = published.agg(F.max("log_offset") + 1).scalar() - tasks.agg(F.min("task_id")).scalar()
-        log_offset = log_offset + F.greatest(gap, F.lit(0))
+    published = envelopes.read() if envelopes.batches() else None
+    if published is not None:
         tasks, attempts = (rows.join(published, "task_id", "left_anti") for rows in (tasks, attempts))
     with cached(attach_replies(tasks, attempts)) as replies:
-        fetched = replies.where("reason IS NULL").drop("reason").withColumn("log_offset", log_offset)
-        misses = replies.where("reason IS NOT NULL").drop("obtained_at", "payload")
+        fetched = _continue_log(replies.where("reason IS NULL"), published, "sent_at", "task_id").drop("reason", "sent_at")
+        misses = replies.where("reason IS NOT NULL").drop("obtained_at", "sent_at", "payload")
         run_together(
             spark,
             lambda: envelopes.append(fetched),
@@ -87,3 +109,11 @@ def requests_to_statistics(
                 lambda: OutputTable(spark, f"{output}/missing").replace(missing),
                 lambda: OutputTable(spark, f"{output}/statistics").replace(account_records(resolved, matches)),
             )
+
+
+def _continue_log(rows: DataFrame, log: DataFrame | None, time: str, tie: str) -> DataFrame:
+    """Give rows the `log_offset` values that follow a log's last, in order of time."""
+    hour = F.floor(epoch_units(time) / HOUR_S)
+    counted = numbered(rows.withColumn("log", F.lit(0)), ["log"], [time, tie], hour, "log_offset").drop("log")
+    last = F.lit(0) if log is None else F.coalesce(log.agg(F.max("log_offset")).scalar(), F.lit(0))
+    return counted.withColumn("log_offset", F.col("log_offset") + last)

@@ -10,8 +10,9 @@ from matchloom.functions.columns import named
 from matchloom.functions.encodings import utf8_text
 from matchloom.operators.dumps import recover_records, split_by_marker
 from matchloom.operators.messages import REQUEST_COLUMNS, decode_roster_lines, number_lines
-from matchloom.operators.wire import decode_feed, encode_feed
-from matchloom.session import cached, run_together
+from matchloom.operators.skew import keep_matching
+from matchloom.operators.wire import decode_feed, encode_feed, undecodable
+from matchloom.session import cached, run_together, stage
 from matchloom.sources.outputs import OutputTable
 from matchloom.sources.registry import FEED_SCHEMAS, STANDARD_REGISTRY, Registry
 
@@ -32,18 +33,22 @@ def load_rosters(lines: DataFrame, output: str) -> None:
 
 
 def export_log(log: DataFrame, output: str) -> None:
-    """Append a log to `export` as JSON lines that load again without loss. Later runs add only newer records."""
-    export = OutputTable(log.sparkSession, f"{output}/export", file_format="json")
-    for batch in reversed(export.batches()):
-        last_exported = export.read_batch(batch).selectExpr("max(log_offset)").first()[0]
-        if last_exported is not None:
-            log = log.where(log.log_offset > last_exported)
-            break
+    """Append a log to `export` as JSON lines that load again without loss.
+
+    Later runs add every record that is not among the `exported` offsets, so a slow partition's are not passed over.
+    """
+    spark = log.sparkSession
+    export, exported = OutputTable(spark, f"{output}/export", file_format="json"), OutputTable(spark, f"{output}/exported")
+    for batch in sorted(set(export.batches()) - set(exported.batches())):
+        exported.append(export.read_batch(batch).select("log_offset"), batch)
+    if exported.batches():
+        # The offsets are compared by themselves, so the records that are already out are not shuffled.
+        log = keep_matching(log, stage(log.select("log_offset").join(exported.read(), "log_offset", "left_anti")))
     export.append(log)
 
 
 def load_feed(lines: DataFrame, output: str, feed: str, registry: Registry = STANDARD_REGISTRY) -> None:
-    """Turn JSON lines of any feed into framed Avro `messages`, and write those that do not fit to `quarantine`."""
+    """Turn JSON lines of any feed into framed `messages`, and write those that do not fit to `quarantine`."""
     spark = lines.sparkSession
     parsed = with_json_record(number_lines(lines), "record", utf8_text("record_bytes"), FEED_SCHEMAS[feed])
     with cached(parsed):
@@ -57,11 +62,11 @@ def load_feed(lines: DataFrame, output: str, feed: str, registry: Registry = STA
 
 
 def export_feed(messages: DataFrame, output: str, feed: str, registry: Registry = STANDARD_REGISTRY) -> None:
-    """Write a feed's framed Avro messages as JSON `lines`, and those that do not decode to `quarantine`."""
+    """Write a feed's framed messages as JSON `lines`, and those that do not decode to `quarantine`."""
     spark = messages.sparkSession
     with cached(decode_feed(messages.withColumnRenamed("record_bytes", "value"), feed, registry)) as decoded:
         lines = decoded.where("outcome = 'ok'").select(to_avro_json("record", FEED_SCHEMAS[feed]).alias("line"))
-        refused = decoded.where("outcome != 'ok'").drop("record").withColumnRenamed("outcome", "reason")
+        refused = undecodable(decoded)
         run_together(
             spark,
             lambda: OutputTable(spark, f"{output}/lines", file_format="text").replace(lines),

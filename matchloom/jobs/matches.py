@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from matchloom.operators.documents import keep_events, rejected_envelopes, screen_envelopes
 from matchloom.operators.feeds import archive_records
 from matchloom.operators.gold import GOLD_LAYOUT, gold_series
-from matchloom.operators.match_stats import PLAYER_LAYOUT, enrich, player_match_stats
+from matchloom.operators.match_stats import enrich
 from matchloom.operators.pairing import paired_matches
+from matchloom.operators.profiles import ITEMS_LAYOUT, SPIDER_LAYOUT, profile_rows
 from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable
 
 # A match's series hold some twenty thousand values.
@@ -27,8 +28,8 @@ def rebuild_archive(envelopes: DataFrame, output: str) -> None:
 
 
 def store_player_stats(envelopes: DataFrame, output: str) -> None:
-    """Write every player's metrics for every match by month to `player_match_stats`, for later roll-ups."""
-    rows = player_match_stats(paired_matches(envelopes, PLAYER_LAYOUT))
+    """Write each player's row of each match by month to `player_match_stats`, with every input of the profiles."""
+    rows = profile_rows(paired_matches(envelopes, SPIDER_LAYOUT | ITEMS_LAYOUT))
     OutputTable(envelopes.sparkSession, f"{output}/player_match_stats", partition_by=["month"]).replace(rows)
 
 

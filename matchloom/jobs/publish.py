@@ -63,7 +63,7 @@ def publish_statuses(statuses: DataFrame, output: str) -> None:
     )
 
 
-def publish_binary_feeds(
+def publish_feeds(
     requests: DataFrame,
     statuses: DataFrame,
     envelopes: DataFrame,
@@ -71,7 +71,7 @@ def publish_binary_feeds(
     output: str,
     registry: Registry = STANDARD_REGISTRY,
 ) -> None:
-    """Write all ten feeds as framed Avro `messages` by topic; records that fit no schema get a topic of their own."""
+    """Write all ten feeds as framed `messages` by topic; records that fit no schema get a topic of their own."""
     enriched = materialize(enrich(keep_events(paired_matches(envelopes))))
     feeds = {**log_feeds(requests, statuses, envelopes), **statistics_feeds(enriched, players)}
     messages = union_all(*(encode_feed(records, topic, registry) for topic, records in feeds.items()))

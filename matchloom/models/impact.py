@@ -34,13 +34,14 @@ _IMPACTS = {
 }
 
 
-def player_impact(pairs: DataFrame, penalty: float = 1e-3) -> DataFrame:
+def player_impact(pairs: DataFrame, penalty: float = 1e-3, learn_from: str = "true") -> DataFrame:
     """One row per match and player, with their `impact` and the parts of it that come from gold and from objectives.
 
     Team 100's impacts minus team 200's add up to `swing_100`, the change in its win probability over the match.
+    The model is fitted to the pairs for which the SQL condition `learn_from` holds, and applied to all.
     """
     matches = materialize(_with_moments(pairs))
-    examples = decided(matches).selectExpr("result.winningTeam = 100 AS won_100", "inline(moments)")
+    examples = decided(matches.where(learn_from)).selectExpr("result.winningTeam = 100 AS won_100", "inline(moments)")
     model = fit_logistic(examples.where("t > 0"), FEATURES, "won_100", penalty, tolerance=1e-5)
     sloped = _with_slopes(matches, model)
     valued = with_columns_once(sloped, gold_values=_gold_values(model), credits=_credits(model))

@@ -125,10 +125,15 @@ def request_windows(covered: DataFrame) -> DataFrame:
     )
 
 
-def request_tasks(covered: DataFrame, listings: DataFrame) -> DataFrame:
-    """The fetch tasks of covered requests."""
+def request_matches(covered: DataFrame, listings: DataFrame) -> DataFrame:
+    """The ranked matches of each covered request."""
     windows = covered_window(covered).select("log_offset", "user_id", "puuid", "region", "start_ts", "end_ts")
-    return fetch_tasks(list_matches(windows, listings)).select(
+    return list_matches(windows, listings)
+
+
+def request_tasks(matches: DataFrame) -> DataFrame:
+    """The fetch tasks for `request_matches`."""
+    return fetch_tasks(matches).select(
         *named(request_offset="log_offset"),
         "match_id",
         "data_type",

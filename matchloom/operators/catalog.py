@@ -11,7 +11,7 @@ from matchloom.operators.documents import Layout
 from matchloom.operators.pairing import IS_PAIRED, newest_halves
 from matchloom.operators.skew import keep_matching, lookup, offset_block, running
 from matchloom.session import materialize
-from matchloom.sources.catalog_store import Catalog
+from matchloom.sources.catalog_store import SERVICE_COLUMNS, Catalog, Changes
 
 CALL_TYPES = ("lookup", "players", "insert", "mark", "delete")
 CHANGING_CALLS = ("insert", "mark", "delete")
@@ -170,6 +170,20 @@ def catalog_changes(before: Catalog, after: Catalog) -> DataFrame:
     )
 
 
+def net_changes(present: Catalog, wanted: Catalog) -> Changes:
+    """What turns one catalogue into another, in the service's own columns. Players and links are only ever added."""
+    old = present.match_status.withColumnRenamed("status", "old_status")
+    changes = {
+        ("match_status", "insert"): wanted.match_status.join(old, "match_id", "left_anti"),
+        ("match_status", "update"): wanted.match_status.join(old, "match_id").where("NOT status <=> old_status"),
+        ("player", "insert"): wanted.players.join(present.players, "puuid", "left_anti"),
+        ("player_match", "insert"): wanted.player_match.join(present.player_match, ["match_id", "puuid"], "left_anti"),
+    }
+    deleted = old.join(wanted.match_status, "match_id", "left_anti").select("match_id")
+    shaped = {(table, action): rows.select(*SERVICE_COLUMNS[table]) for (table, action), rows in changes.items()}
+    return shaped | {("match_status", "delete"): deleted}
+
+
 def reconcile(match_status: DataFrame, player_match: DataFrame, halves: DataFrame) -> DataFrame:
     """The matches on which the catalogue and the downloaded documents disagree, each with its first `finding`."""
     fetched = materialize(

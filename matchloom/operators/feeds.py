@@ -124,18 +124,19 @@ def player_records(rows: DataFrame, players: DataFrame) -> DataFrame:
         .join(items, SPIDER_KEYS, "left")
         .select(
             *SPIDER_KEYS,
-            *named(kind="'SpiderGraph'", record_key="concat(period, '-', user_id)"),
+            *named(kind="'SpiderGraph'", record_key="concat(period, '-', user_id)", matches="matches_played"),
             F.struct(*spider_graph).alias("SpiderGraph"),
         )
     )
     overall = player_global(rows, players).select(
         "user_id",
         "period",
+        "matches",
         *named(champion_id="0", team_position="'ALL'"),
         *named(kind="'Global'", record_key="user_id", Global="struct(kda, winrate, contribution)"),
     )
     records = spiders.unionByName(overall, allowMissingColumns=True)
-    return records.select("kind", *SPIDER_KEYS, "record_key", F.struct("SpiderGraph", "Global").alias("stats"))
+    return records.select("kind", *SPIDER_KEYS, "record_key", "matches", *named(stats="struct(SpiderGraph, Global)"))
 
 
 def match_records(pairs: DataFrame) -> DataFrame:

@@ -56,10 +56,12 @@ def fetch_outcomes(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataF
 def retry_schedule(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """For each task that should be retried: its next attempt, the wait, and the epoch second from which it is due.
 
-    A throttled task waits as long as the service asked. Any other waits a second after its first attempt and twice as
-    long after each further one, up to half a minute. The wait starts when the last attempt ended.
+    A task that hit the application's or a method's rate limit waits as long as the service asked, and one throttled
+    for another cause not at all. Any other waits a second after its first attempt and twice as long after each further
+    one, up to half a minute. The wait starts when the last attempt ended.
     """
-    attempt = "struct(attempt_no, region, sent_at, duration_ms, http_status, retry_after)"
+    attempt = "struct(attempt_no, region, sent_at, duration_ms, http_status, retry_after, limit_type)"
+    asked = "IF(limit_type IN ('application', 'method'), greatest(try_cast(retry_after AS bigint), 0), 0)"
     backoff = f"least(bigint(pow(2, least(attempt_no - 1, 5))), {_LONGEST_BACKOFF_S})"
     ended_s = F.ceil((epoch_units("sent_at", MICROS) + F.expr("1000L * coalesce(duration_ms, 0)")) / MICROS)
     return (
@@ -67,7 +69,7 @@ def retry_schedule(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataF
         .agg(*named(last=f"max_by({attempt}, attempt_no)"))
         .select("task_id", "last.*")
         .where(f"{_RETRYABLE} AND attempt_no <= {max_retries}")
-        .withColumn("wait_s", F.expr(f"IF(http_status = 429, greatest(try_cast(retry_after AS bigint), 0), {backoff})"))
+        .withColumn("wait_s", F.expr(f"IF(http_status = 429, {asked}, {backoff})"))
         .withColumns({"next_attempt": F.col("attempt_no") + 1, "due_at": ended_s + F.col("wait_s")})
         .select("task_id", "region", "next_attempt", "wait_s", "due_at")
     )
@@ -89,6 +91,7 @@ def attach_replies(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
             "user_id",
             "puuid",
             "reply.http_status",
+            "reply.sent_at",
             *named(obtained_at=epoch_units("reply.sent_at"), payload="reply.body"),
         )
     )
@@ -141,17 +144,15 @@ def rate_limit_peaks(attempts: DataFrame, span_s: int = 120) -> DataFrame:
     )
 
 
-def fetch_health(attempts: DataFrame, lateness: str | None = None) -> DataFrame:
+def fetch_health(attempts: DataFrame) -> DataFrame:
     """Throttling, errors and response time per region, over one-hour windows that start every quarter hour.
 
-    It works on a table or a stream. A stream keeps all its state, so that no late or repeated row is miscounted;
-    `lateness`, such as "2 days", trades that for bounded state.
+    It works on a table or a stream. A stream keeps all its state, so that no late or repeated row is miscounted.
     """
     timed = attempts.withColumn("sent", F.timestamp_micros(epoch_units("sent_at", MICROS)))
     timed = timed.select("task_id", "attempt_no", "sent", "region", "http_status", "duration_ms")
     return (
-        (timed.withWatermark("sent", lateness) if lateness else timed)
-        .dropDuplicates(["task_id", "attempt_no", "sent"])
+        timed.dropDuplicates(["task_id", "attempt_no", "sent"])
         .groupBy("region", F.window("sent", "1 hour", "15 minutes"))
         .agg(
             *named(

@@ -173,7 +173,8 @@ def player_rows(pairs: DataFrame, *match_columns: str) -> DataFrame:
 
 def team_rows(pairs: DataFrame) -> DataFrame:
     """One row per match and team, with the team's totals and objectives."""
-    return pairs.select("match_id", game_month(), F.inline(team_stats()).alias(*map(_column_name, _TEAM_METRICS)))
+    totals = F.inline(team_stats()).alias(*map(_column_name, _TEAM_METRICS))
+    return pairs.select("match_id", game_month(), *named(game_start="result.gameStart"), totals)
 
 
 def game_rows(pairs: DataFrame) -> DataFrame:
@@ -190,12 +191,12 @@ def game_rows(pairs: DataFrame) -> DataFrame:
     return pairs.select("match_id", *metadata, *totals)
 
 
-def player_match_stats(pairs: DataFrame) -> DataFrame:
-    """One row per match and player, with the metrics that need both documents."""
+def player_match_stats(rows: DataFrame) -> DataFrame:
+    """Of enriched player rows, who played and the metrics that need both documents."""
     identity = ["match_id", "slot", "puuid", "team_id", "team_position", "champion_id"]
     result = ["kills", "deaths", "assists", "won", "kda", "time_spent_living", "gold_usage"]
     objectives = ["buildings_killed", "buildings_assisted", "elite_assisted"]
-    return player_rows(enrich(pairs)).select(*identity, *result, *objectives, "month")
+    return rows.select(*identity, *result, *objectives, "month")
 
 
 def match_contribution(pairs: DataFrame, score: str = DEFAULT_SCORE) -> DataFrame:

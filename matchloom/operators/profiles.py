@@ -1,6 +1,7 @@
 """Statistics of users and clubs per month and season.
 
 Both periods come out of one aggregation: each row is counted in its month and its season, and summed on the map side.
+A season is a third of the year, unless the rows have been through `with_seasons`.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named, union_all
 from matchloom.functions.metrics import kda
-from matchloom.functions.periods import periods_of
+from matchloom.functions.periods import periods_of, utc_date
 from matchloom.operators.accounts import site_users
 from matchloom.operators.documents import Layout
 from matchloom.operators.match_stats import (
@@ -64,18 +65,30 @@ def profile_rows(pairs: DataFrame) -> DataFrame:
     return player_rows(with_contribution(enrich(pairs)))
 
 
+def season_days(seasons: DataFrame) -> DataFrame:
+    """A calendar of `season`, `first_day` and `last_day` as one row per season and `day`."""
+    return seasons.where("first_day <= last_day").selectExpr("season", "explode(sequence(first_day, last_day)) AS day")
+
+
+def with_seasons(rows: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Add the `periods` that rows count in: their `month`, and any season of the calendar that holds `game_start`."""
+    calendar = season_days(seasons).groupBy("day").agg(*named(seasons="collect_set(season)"))
+    dated = lookup(rows.withColumn("day", utc_date("game_start")), calendar, "day")
+    return dated.select(*rows.columns, *named(periods="array_prepend(coalesce(seasons, array()), month)"))
+
+
 def roll_up_users(
     rows: DataFrame,
     users: DataFrame,
     keys: Sequence[str],
     sums: Mapping[str, str],
     means: Mapping[str, str] | None = None,
-    periods: Callable[[str], Column] = periods_of,
+    periods: Callable[[str], Column] | None = None,
 ) -> DataFrame:
     """Sums and means of player rows per user, `period` and `keys`.
 
-    `users` maps each `puuid` to the columns that identify a user. `periods` gives the periods that a month counts in;
-    pass another function for another season calendar.
+    `users` maps each `puuid` to the columns that identify a user. `periods` can give the periods that a month counts
+    in, in place of the rows' own.
     """
     totals = {name: f"sum({value})" for name, value in sums.items()}
     averages = {name: f"avg({value})" for name, value in (means or {}).items()}
@@ -83,8 +96,13 @@ def roll_up_users(
     return _by_user_and_period(rows, users, periods).groupBy(*user, "period", *keys).agg(*named(**totals, **averages))
 
 
-def _by_user_and_period(rows: DataFrame, users: DataFrame, periods: Callable[[str], Column] = periods_of) -> DataFrame:
-    return lookup(rows, users, "puuid", "inner").withColumn("period", F.explode(periods("month")))
+def _by_user_and_period(rows: DataFrame, users: DataFrame, periods: Callable[[str], Column] | None = None) -> DataFrame:
+    return _by_period(lookup(rows, users, "puuid", "inner"), periods)
+
+
+def _by_period(rows: DataFrame, periods: Callable[[str], Column] | None = None) -> DataFrame:
+    own = F.col("periods") if "periods" in rows.columns else periods_of("month")
+    return rows.withColumn("period", F.explode(periods("month") if periods else own))
 
 
 def player_global(rows: DataFrame, players: DataFrame) -> DataFrame:
@@ -152,8 +170,7 @@ def account_records(resolved: DataFrame, matches: DataFrame) -> DataFrame:
 def club_profiles(teams: DataFrame) -> DataFrame:
     """Each club's eight-axis profile per period, from team rows. Sides without a club are skipped."""
     return (
-        teams.where("club_id IS NOT NULL")
-        .withColumn("period", F.explode(periods_of("month")))
+        _by_period(teams.where("club_id IS NOT NULL"))
         .groupBy("club_id", "period")
         .agg(*named(matches="count(*)", **{axis: f"avg({value})" for axis, value in _CLUB_AXES.items()}))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.domain import (
     ACCOUNT_QUEUE,
+    DATA_TYPES,
     LISTING_QUEUE,
     MATCH_QUEUE,
     QUEUE_REGIONS,
@@ -14,11 +15,15 @@ from matchloom.domain import (
     RANKED_MATCH_TYPE,
     RANKED_QUEUE_ID,
     RESULT,
+    SERVERS_BY_REGION,
 )
 from matchloom.functions.columns import first_fault, named, sql_list, union_all
 from matchloom.functions.encodings import percent_encode
 from matchloom.functions.identifiers import is_match_id, is_uuid, queue_of, split_player_tag
-from matchloom.operators.skew import lookup
+from matchloom.functions.periods import HOUR_S, MICROS, epoch_units
+from matchloom.operators.fetching import DELIVERY_KEYS, match_tasks, retry_schedule
+from matchloom.operators.skew import lookup, numbered
+from matchloom.session import materialize
 
 # The game service's routes. The default host is a placeholder that never resolves.
 DEFAULT_HOST = "game.invalid"
@@ -96,11 +101,12 @@ def redundant_tasks(tasks: DataFrame, halves: DataFrame) -> DataFrame:
     """The pending match tasks that would only spend request quota on a document that is already provided for.
 
     The `reason` is `downloaded` if a usable copy exists, with the first one's `log_offset`. Otherwise it is `queued`,
-    with the `kept_task_id` of the earliest pending task for the same document.
+    with the `kept_task_id` of the earliest pending task for the same document. Only the same user's copies and tasks
+    count, since a download waits for its own. A task that breaks a queue rule provides nothing and is not listed.
     """
-    document = ["match_id", "data_type"]
-    pending = tasks.where(f"taken_at IS NULL AND queue_name = '{MATCH_QUEUE}' AND {_HAS_REGION}")
-    pending = pending.select("task_id", "user_id", *document)
+    document = DELIVERY_KEYS
+    pending = screen_tasks(match_tasks(tasks).where(f"taken_at IS NULL AND data_type IN {sql_list(DATA_TYPES)}"))
+    pending = pending.where("reason IS NULL").select("task_id", *document)
     providers = (
         union_all(pending, halves.select(*document, "log_offset"))
         .groupBy(*document)
@@ -124,7 +130,39 @@ def request_urls(tasks: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
 
     A task with an unknown region gets the `region` `unroutable`.
     """
+    return tasks.where("taken_at IS NULL").select(
+        "task_id", *named(url=_task_url(host), region=f"IF({_HAS_REGION}, region, 'unroutable')")
+    )
+
+
+def fetch_worklist(tasks: DataFrame, attempts: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """The remaining work of each region that has servers, with its `url` and its `place` in line from 1.
+
+    Tasks of `kind` `retry` come first, by `due_at` and id. The `new` ones follow queue by queue, from accounts over
+    listings to matches, and within a queue the one pushed last comes first.
+    """
+    served = tasks.where(f"region IN {sql_list(SERVERS_BY_REGION)} AND {_HAS_QUEUE}")
+    is_new = F.col("taken_at").isNull()
+    work = served.join(retry_schedule(attempts).select("task_id", "due_at"), "task_id", "left")
+    work = work.where(is_new | F.col("due_at").isNotNull()).select(
+        "task_id",
+        "region",
+        "queue_name",
+        *named(
+            kind=F.when(is_new, "new").otherwise("retry"),
+            due_at=F.when(~is_new, F.col("due_at")),
+            url=_task_url(host),
+            priority=F.when(is_new, F.array_position(F.lit(list(QUEUES)), F.col("queue_name"))).otherwise(0),
+            moment=F.when(is_new, -epoch_units("pushed_at", MICROS)).otherwise(F.col("due_at")),
+            tie=F.when(is_new, F.bitwise_not("task_id")).otherwise(F.col("task_id")),
+        ),
+    )
+    order = ["priority", "moment", "tie"]
+    hour = f"struct(priority, moment div IF(priority = 0, {HOUR_S}, {HOUR_S * MICROS}))"
+    return numbered(materialize(work), ["region"], order, hour, "place").drop(*order)
+
 
+def _task_url(host: str) -> Column:
     def required(name: str) -> Column:
         return percent_encode(f"nullif({name}, '')")
 
@@ -141,7 +179,4 @@ def request_urls(tasks: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     path = (
         F.when(queue == ACCOUNT_QUEUE, account).when(queue == LISTING_QUEUE, listing).when(queue == MATCH_QUEUE, match)
     )
-    url = F.when(F.expr(_HAS_REGION), F.concat(F.lit("https://"), "region", F.lit(f".{host}/"), path))
-    return tasks.where("taken_at IS NULL").select(
-        "task_id", *named(url=url, region=f"IF({_HAS_REGION}, region, 'unroutable')")
-    )
+    return F.when(F.expr(_HAS_REGION), F.concat(F.lit("https://"), "region", F.lit(f".{host}/"), path))

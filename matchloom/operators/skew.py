@@ -14,6 +14,10 @@ Aggregate = tuple[Callable[[str], Column], Expression]
 
 BROADCAST_BYTES = 64 << 20
 
+# A key with no more rows than this is never worth cutting.
+CROWD_ROWS = 20_000
+
+_KEY_BUCKETS = 1 << 16
 _ROW_OVERHEAD_BYTES = 32
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BLOCK = "_block"
@@ -87,29 +91,32 @@ def running(
 ) -> DataFrame:
     """Add running aggregates per key, as a window over `keys` in `order` would, without giving a key to one task.
 
-    `block` cuts each key's rows into pieces and must never fall as `order` rises. Each block is first reduced to one
-    row of totals, on the map side. A window over those few rows gives each block the aggregate of everything before it,
-    which then enters the block's own window as an extra first row. With `inclusive` false a row sees only earlier rows.
+    Only a key with more than a task's fair share of the rows is cut, by `block`, which must never fall as `order` rises.
+    Each of its blocks is reduced to one row of totals, on the map side. A window over those few rows gives each block
+    the aggregate of everything before it, which then enters the block's own window as an extra first row. Either way
+    the rows are shuffled once. With `inclusive` false a row sees only earlier rows.
 
-    `rows` is read twice, so materialize it first if it is costly.
+    `rows` is read more than once, so materialize it first if it is costly.
     """
-    values = {name: as_column(value) for name, (_, value) in aggregates.items()}
-    blocked = rows.withColumns({_BLOCK: as_column(block), _IS_ROW: F.lit(True), **values})
+    valued = rows.withColumns({name: as_column(value) for name, (_, value) in aggregates.items()})
     combined = {name: function(name) for name, (function, _) in aggregates.items()}
+    frame = (Window.unboundedPreceding, 0 if inclusive else -1)
+    is_crowded = _crowded(rows, keys)
+    if is_crowded is None:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
+        return valued.withColumns({name: total.over(so_far) for name, total in combined.items()})
 
+    blocked = valued.withColumns({_BLOCK: F.when(is_crowded, as_column(block)), _IS_ROW: F.lit(True)})
     earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(*keys, _BLOCK)
+        blocked.where(is_crowded)
+        .groupBy(*keys, _BLOCK)
         .agg(*(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(earlier_blocks) for name, total in combined.items()})
         .where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
     )
 
-    so_far = (
-        Window.partitionBy(*keys, _BLOCK)
-        .orderBy(_IS_ROW, *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    )
+    so_far = Window.partitionBy(*keys, _BLOCK).orderBy(_IS_ROW, *order).rowsBetween(*frame)
     return (
         blocked.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: total.over(so_far) for name, total in combined.items()})
@@ -118,6 +125,16 @@ def running(
     )
 
 
+def _crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row's key may be too large for one task, or None if none is. Keys are counted in a bounded histogram."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    total, large = counts.selectExpr("sum(count)", f"collect_list(struct(*)) FILTER (WHERE count > {CROWD_ROWS})").first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = [number for number, count in large if count * tasks >= total]
+    return bucket.isin(crowded) if crowded else None
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Expression, name: str) -> DataFrame:
     """Number each key's rows from 1, in the manner of `running`."""
     return running(rows, keys, order, block, **{name: (F.sum, "1L")})

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.domain import DOWNLOAD_STATUSES
+from matchloom.domain import DOWNLOAD_STATUSES, MATCH_QUEUE
 from matchloom.functions.columns import named, union_all
 from matchloom.functions.periods import HOUR_S, epoch_units
+from matchloom.operators.documents import usable_halves
 from matchloom.operators.fetching import DELIVERY_KEYS, fetch_outcomes, match_tasks
 from matchloom.operators.skew import lookup, offset_block, running
 
@@ -38,37 +39,59 @@ def download_progress(tasks: DataFrame, halves: DataFrame) -> DataFrame:
     )
 
 
-def closing_statuses(statuses: DataFrame, tasks: DataFrame, attempts: DataFrame, halves: DataFrame) -> DataFrame:
-    """The status that ends the download of each user who is still PROCESSING but has nothing left to wait for.
+def open_downloads(statuses: DataFrame, tasks: DataFrame, attempts: DataFrame, halves: DataFrame) -> DataFrame:
+    """How many tasks of each running download are `done`, `waiting` and `failed`, and the first failure's reason.
 
-    It is COMPLETED if all their planned documents have arrived. It is FAILED if some have not and every task for those
-    has failed for good, with the reason of the last such task. Until it is logged, the user's new requests are blocked.
+    A download runs while its user's records end in PROCESSING, and began with the first of that unbroken run. Its tasks
+    are the planner's, in any queue, that had not been taken by then. A task is done once its last reply succeeded, for
+    a match with a usable document, or once its user got that document after it was pushed. Otherwise it waits until it
+    has had a reply that is not retried. `last_activity` is the latest time that the download's records show.
     """
-    planned = match_tasks(tasks).select("task_id", *DELIVERY_KEYS).dropna()
-    tried = planned.join(fetch_outcomes(attempts).select("task_id", "failure_reason"), "task_id", "left")
-    documents = (
-        union_all(tried, halves.select(*DELIVERY_KEYS))
-        .groupBy(*DELIVERY_KEYS)
+    broken_at = statuses.groupBy("user_id").agg(*named(broken_at="max(IF(status = 'PROCESSING', NULL, log_offset))"))
+    began = (
+        lookup(statuses, broken_at, "user_id", "inner")
+        .where("broken_at IS NULL OR log_offset > broken_at")
+        .groupBy("user_id")
+        .agg(*named(began="min_by(logged_at, log_offset)", last_logged="max(logged_at)"))
+    )
+    own = lookup(tasks.where("origin = 'planner'"), began, "user_id", "inner").where("NOT (taken_at < began) <=> true")
+
+    replies = attempts.groupBy("task_id").agg(*named(replied_at="max(sent_at)", payload="max_by(body, attempt_no)"))
+    answered = own.join(replies, "task_id", "left").join(fetch_outcomes(attempts), "task_id", "left")
+    as_envelopes = match_tasks(answered).selectExpr("task_id AS log_offset", "match_id", "data_type", "payload")
+    usable = usable_halves(as_envelopes).selectExpr("log_offset AS task_id", "true AS usable")
+    received = halves.groupBy(*DELIVERY_KEYS).agg(*named(received_at="max(obtained_at)"))
+
+    succeeded = F.expr(f"last_status BETWEEN 200 AND 299 AND (usable OR NOT queue_name <=> '{MATCH_QUEUE}')")
+    state = (
+        F.when(succeeded | (F.col("received_at") >= epoch_units("pushed_at")), "done")
+        .when(F.expr("retry IS NOT FALSE"), "waiting")
+        .otherwise("failed")
+    )
+    return (
+        lookup(answered.join(usable, "task_id", "left"), received, DELIVERY_KEYS)
+        .withColumn("state", state)
+        .groupBy("user_id")
         .agg(
             *named(
-                arrived="any(task_id IS NULL)",
-                given_up="count(failure_reason) = count(task_id)",
-                last_task="max(struct(task_id, failure_reason))",
+                **{name: f"count_if(state = '{name}')" for name in ("done", "waiting", "failed")},
+                failure_reason="min_by(nvl(failure_reason, 'UNKNOWN_ERROR'), IF(state = 'failed', task_id, NULL))",
+                last_activity="max(greatest(last_logged, pushed_at, replied_at))",
             )
         )
-        .where("last_task.task_id IS NOT NULL")
     )
-    downloads = documents.groupBy("user_id").agg(
-        *named(
-            is_over="every(arrived OR given_up)",
-            status="IF(every(arrived), 'COMPLETED', 'FAILED')",
-            failure_reason="max(IF(arrived, NULL, last_task)).failure_reason",
-            expected="count(*)",
-            received="count_if(arrived)",
-        )
+
+
+def closing_statuses(statuses: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The status that ends each of the `open_downloads` that has nothing left to wait for: FAILED if a task has.
+
+    Until it is logged, the user's new requests are blocked.
+    """
+    over = downloads.where("waiting = 0").withColumn("status", F.expr("IF(failed > 0, 'FAILED', 'COMPLETED')"))
+    accounts = latest_status(statuses).select("user_id", "riot_id", "server", "puuid")
+    return accounts.join(over, "user_id").select(
+        *accounts.columns, "status", "failure_reason", "done", "failed", "last_activity"
     )
-    active = latest_status(statuses).where("status = 'PROCESSING'").select("user_id", "riot_id", "server", "puuid")
-    return active.join(downloads.where("is_over").drop("is_over"), "user_id")
 
 
 def block_active_downloads(requests: DataFrame, statuses: DataFrame) -> DataFrame:

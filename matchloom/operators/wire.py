@@ -1,11 +1,14 @@
-"""The feeds in their binary form: the framed Avro messages that other producers and consumers exchange."""
+"""The feeds as the framed messages that other producers and consumers exchange, with JSON or binary bodies."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.avro import from_avro_bytes, resolve, schema_fault, spark_type, to_avro_bytes
+from matchloom.functions.avro_json import to_avro_json, with_json_record
 from matchloom.functions.columns import Expression, named, with_columns_once
 from matchloom.functions.encodings import utf8_text
 from matchloom.functions.frames import frame, frame_body, frame_fault, frame_schema_id
@@ -28,11 +31,21 @@ REJECTED_TOPIC = "rejected"
 
 
 def log_feeds(requests: DataFrame, statuses: DataFrame, envelopes: DataFrame) -> dict[str, DataFrame]:
-    """The three input logs as rows of `key` and `record`, by topic."""
+    """The three input logs as rows of `log_offset`, `key` and `record`, by topic."""
+    keep = ["log_offset"]
     return {
-        REQUEST_TOPIC: _keyed(requests, "user_id", **LOG_FIELDS[REQUEST_TOPIC]),
-        STATUS_TOPIC: _keyed(status_records(statuses), "user_id", "record.*"),
-        ENVELOPE_TOPIC: _keyed(envelopes, "match_id", **LOG_FIELDS[ENVELOPE_TOPIC]),
+        REQUEST_TOPIC: _keyed(requests, "user_id", keep=keep, **LOG_FIELDS[REQUEST_TOPIC]),
+        STATUS_TOPIC: _keyed(status_records(statuses), "user_id", "record.*", keep=keep),
+        ENVELOPE_TOPIC: _keyed(envelopes, "match_id", keep=keep, **LOG_FIELDS[ENVELOPE_TOPIC]),
+    }
+
+
+def pair_feeds(enriched: DataFrame, *keep: str) -> dict[str, DataFrame]:
+    """The four feeds that have a record per enriched pair, as rows of the kept columns, `key` and `record`, by topic."""
+    archive = _keyed(archive_records(enriched, *keep), "matchId", "matchId", "POSTMATCH", "BYTIME", keep=keep)
+    return {"match-to-store": archive} | {
+        f"match-{name}-data": _keyed(feed, "matchId", "matchId", "data", keep=keep)
+        for name, feed in match_feeds(enriched, *keep).items()
     }
 
 
@@ -60,25 +73,22 @@ def statistics_feeds(enriched: DataFrame, players: DataFrame) -> dict[str, DataF
     matches = match_records(enriched)
     clubs = club_records(club_profiles(team_rows(enriched)))
     return {
-        "match-to-store": _keyed(archive_records(enriched), "matchId", "matchId", "POSTMATCH", "BYTIME"),
-        **{
-            f"match-{name}-data": _keyed(feed, "matchId", "matchId", "data")
-            for name, feed in match_feeds(enriched).items()
-        },
+        **pair_feeds(enriched),
         "stats-player": _keyed(users, "record_key", userId="user_id", period="period", stats=player_stats),
         "stats-match": _keyed(matches, "matchId", "matchId", "team100Id", "team200Id", stats=match_stats),
         "stats-team-period": _keyed(clubs, "teamId", "teamId", "period", spiderGraph=known("spiderGraph")),
     }
 
 
-def _keyed(rows: DataFrame, key: str, /, *columns: str, **fields: Expression) -> DataFrame:
-    return rows.select(F.col(key).alias("key"), F.struct(*columns, *named(**fields)).alias("record"))
+def _keyed(rows: DataFrame, key: str, /, *columns: str, keep: Sequence[str] = (), **fields: Expression) -> DataFrame:
+    return rows.select(*keep, F.col(key).alias("key"), F.struct(*columns, *named(**fields)).alias("record"))
 
 
 def encode_feed(records: DataFrame, topic: str, registry: Registry = STANDARD_REGISTRY) -> DataFrame:
     """Turn rows of `key` and `record` into messages of `topic`, `key` and `value`, in the topic's newest schema.
 
     A record that does not fit goes to the `REJECTED_TOPIC` instead, as JSON with its topic and the reason.
+    Other columns, such as the `log_offset` by which messages are sent, are kept.
     """
     fields = spark_type(FEED_SCHEMAS[topic]).names
     if records.schema["record"].dataType.names != fields:
@@ -86,11 +96,13 @@ def encode_feed(records: DataFrame, topic: str, registry: Registry = STANDARD_RE
     schema_id, writer = registry.newest(topic)
     renames = {ours: theirs for theirs, ours in registry.renames.items()}
     written = with_columns_once(records, written=resolve(F.col("record"), FEED_SCHEMAS[topic], writer, renames))
-    message = frame(schema_id, to_avro_bytes("IF(reason IS NULL, written, NULL)", writer))
+    body = (to_avro_bytes if registry.binary else to_avro_json)("written", writer)
+    message = F.when(F.isnull("reason"), frame(schema_id, body))
     rejection = to_json_with_nulls(F.struct(*named(topic=F.lit(topic), reason="reason", record="written")))
     return with_columns_once(written, reason=schema_fault("written", writer)).select(
         F.when(F.isnull("reason"), topic).otherwise(REJECTED_TOPIC).alias("topic"),
         *named(key="binary(key)", value=F.coalesce(message, rejection.cast("binary"))),
+        *(name for name in records.columns if name not in ("key", "record")),
     )
 
 
@@ -101,25 +113,33 @@ def decode_feed(messages: DataFrame, topic: str, registry: Registry = STANDARD_R
     the present schema does not allow.
     """
     writers, reader = registry.writers[topic], FEED_SCHEMAS[topic]
-    bodies = {
-        f"written_{schema_id}": from_avro_bytes(F.when(F.col("schema_id") == schema_id, frame_body("value")), writer)
-        for schema_id, writer in writers.items()
-    }
-    records = [resolve(F.col(name), writer, reader, registry.renames) for name, writer in zip(bodies, writers.values())]
+    decoded, records = messages.withColumn("schema_id", frame_schema_id("value")), []
+    for schema_id, writer in writers.items():
+        name, body = f"written_{schema_id}", F.when(F.col("schema_id") == schema_id, frame_body("value"))
+        if registry.binary:
+            decoded = with_columns_once(decoded, **{name: from_avro_bytes(body, writer)})
+            decoded = decoded.withColumn(f"{name}_fault", schema_fault(name, writer))
+        else:
+            decoded = with_json_record(decoded, name, utf8_text(body), writer)
+        records.append(F.when(F.isnull(f"{name}_fault"), resolve(F.col(name), writer, reader, registry.renames)))
     outcome = F.coalesce(
         frame_fault("value", writers),
         F.expr("IF(record IS NULL, 'bad_body', NULL)"),
         schema_fault("record", reader),
         F.lit("ok"),
     )
-    decoded = messages.withColumn("schema_id", frame_schema_id("value")).withColumns(bodies)
     return with_columns_once(decoded, record=F.coalesce(*records)).select(
         *messages.columns, "schema_id", outcome.alias("outcome"), "record"
     )
 
 
+def undecodable(decoded: DataFrame) -> DataFrame:
+    """The messages that `decode_feed` could not use, with their bytes and the `reason`."""
+    return decoded.where("outcome != 'ok'").drop("record").withColumnRenamed("outcome", "reason")
+
+
 def feed_as_log(decoded: DataFrame, topic: str) -> DataFrame:
-    """The sound messages of an input topic, from `read_topic` and `decode_feed`, as the table that the jobs take."""
+    """The sound messages of an input topic as the table that the jobs take. All others are `undecodable`."""
     context = {
         REQUEST_TOPIC: {"requested_at": "logged_at"},
         STATUS_TOPIC: {"logged_at": "logged_at", "user_id": utf8_text("key")},

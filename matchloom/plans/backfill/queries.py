@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.domain import LISTING_QUEUE
+from matchloom.functions.columns import named, union_all
 from matchloom.jobs.downloads import queue_windows, requests_to_statistics
 from matchloom.operators import backfill
 from matchloom.operators.accounts import site_users
@@ -13,7 +14,7 @@ from matchloom.plans.common import AS_OF, fresh_run, read_halves
 from matchloom.session import work_folder
 from matchloom.sources.inputs import read_table, read_tables, stream_table
 from matchloom.sources.outputs import read_output
-from matchloom.streaming.downloads import plan_backfill
+from matchloom.streaming.downloads import plan_backfill, plan_gated_backfill
 
 
 def request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,24 @@ def backfill_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, f"{run.output}/tasks").drop("region")
 
 
+def gated_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan without blocked requests and known matches; returns what was written for each request."""
+    run = fresh_run(spark, "gated-backfill")
+    tables = read_tables(spark, data_dir, "players", "match_listings", "download_statuses", "match_status")
+    plan_gated_backfill(stream_table(spark, data_dir, "download_requests"), *tables, run)
+    written = {
+        "blocked": ["log_offset AS request_offset", "'blocked' AS outcome"],
+        "statuses": ["request_offset", "puuid", "IF(status = 'FAILED', 'not_found', 'planned') AS outcome"],
+        "known": ["request_offset", "true AS known"],
+        "tasks": ["request_offset", "match_id"],
+    }
+    rows = union_all(*(read_output(spark, f"{run.output}/{name}").selectExpr(*read) for name, read in written.items()))
+    return rows.groupBy(*named(log_offset="request_offset")).agg(
+        *named(outcome="max(outcome)", puuid="max(puuid)", known="count(known)", tasks="count(match_id)"),
+        *named(match_ids="sort_array(collect_set(match_id))"),
+    )
+
+
 def manual_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the sound hand-made windows to the planned ones; returns the written listing queues."""
     output = work_folder(spark, "windows")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.jobs.catalog import merge_calls, sync_catalog
+from matchloom.functions.columns import union_all
+from matchloom.jobs.catalog import export_catalog, merge_calls, sync_catalog
 from matchloom.operators import catalog
 from matchloom.plans.common import read_halves
 from matchloom.session import work_folder
@@ -48,3 +49,11 @@ def catalog_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     before = read_catalog(spark, data_dir)
     sync_catalog(read_table(spark, data_dir, "match_envelopes"), *before, output)
     return catalog.catalog_changes(before, load_catalog(spark, output))
+
+
+def catalog_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the catalogue's net changes in the service's own layout; returns each written change."""
+    logs = read_tables(spark, data_dir, "catalog_calls", "match_envelopes")
+    written = export_catalog(*logs, *read_catalog(spark, data_dir), work_folder(spark, "catalog-export"))
+    labelled = (rows.selectExpr("*", f"'{name}' AS table_name", f"'{how}' AS action") for (name, how), rows in written.items())
+    return union_all(*labelled).fillna("", ["match_id", "puuid"]).select("table_name", "match_id", "puuid", "action", "status")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.jobs.downloads import publish_fetched, write_manifest
+from matchloom.jobs.downloads import publish_fetched, write_manifest, write_worklist
 from matchloom.operators import fetching, pairing, queues
 from matchloom.plans.common import fresh_run, read_halves
 from matchloom.session import work_folder
@@ -31,7 +31,7 @@ def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundant_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending tasks whose document is already downloaded or queued, so that no quota need be spent on them."""
+    """The pending tasks whose user already has or awaits their document, so that no quota need be spent on them."""
     return queues.redundant_tasks(read_table(spark, data_dir, "queue_tasks"), read_halves(spark, data_dir))
 
 
@@ -42,6 +42,13 @@ def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, f"{output}/manifest").drop("region")
 
 
+def fetch_worklist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each region's retries and pending tasks in the order of fetching; returns the written list."""
+    output = work_folder(spark, "worklist")
+    write_worklist(*read_tables(spark, data_dir, "queue_tasks", "fetch_attempts"), output)
+    return read_output(spark, f"{output}/worklist").drop("url")
+
+
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each attempted task succeeded, should be retried or has failed, and why."""
     return fetching.fetch_outcomes(read_table(spark, data_dir, "fetch_attempts"))

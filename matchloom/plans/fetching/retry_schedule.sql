@@ -1,6 +1,2 @@
--- uses: last_attempts
-SELECT task_id, region, attempt_no + 1 AS next_attempt,
-       CASE WHEN http_status = 429 THEN greatest(retry_after::BIGINT, 0) ELSE [1, 2, 4][attempt_no] END AS wait_s,
-       (epoch_us(sent_at) + 1000::BIGINT * coalesce(duration_ms, 0) + 999999) // 1000000 + wait_s AS due_at
-FROM last_attempts
-WHERE retry
+-- uses: retries
+SELECT * FROM retries

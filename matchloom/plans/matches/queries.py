@@ -19,13 +19,14 @@ def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive and store each player's metrics for each match; returns the stored rows."""
     output = work_folder(spark, "player-stats")
     store_player_stats(read_table(spark, data_dir, "match_envelopes"), output)
-    return read_output(spark, f"{output}/player_match_stats").drop("month")
+    return match_stats.player_match_stats(read_output(spark, f"{output}/player_match_stats")).drop("month")
 
 
 def team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's totals and objectives in each match."""
     teams = match_stats.team_rows(read_pairs(spark, data_dir, match_stats.TEAM_LAYOUT))
-    return teams.drop("month", "damage_dealt_to_buildings", "damage_dealt_to_elite_monsters", "legendary_items")
+    details = ("damage_dealt_to_buildings", "damage_dealt_to_elite_monsters", "legendary_items")
+    return teams.drop("month", "game_start", *details)
 
 
 def game_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from matchloom.domain import RESULT, TIMELINE
 from matchloom.functions.columns import named, union_all
+from matchloom.functions.encodings import decode_utf16
+from matchloom.functions.metrics import array_sum
 from matchloom.jobs.files import export_log, load_rosters, recover_dump, split_dump
-from matchloom.jobs.publish import publish_binary_feeds, publish_statuses
+from matchloom.jobs.publish import publish_feeds, publish_statuses
 from matchloom.operators.messages import REQUEST_COLUMNS, decode_messages
+from matchloom.operators.skew import numbered, offset_block
 from matchloom.operators.wire import REJECTED_TOPIC, decode_feed
 from matchloom.plans.common import fresh_run
-from matchloom.session import work_folder
+from matchloom.session import materialize, work_folder
 from matchloom.sources.inputs import raw_records_of, read_table, read_tables, stream_table
-from matchloom.sources.outputs import read_output
-from matchloom.sources.registry import FEED_SCHEMAS
-from matchloom.sources.topics import log_head
+from matchloom.sources.outputs import OutputTable, read_output
+from matchloom.sources.registry import FEED_SCHEMAS, STATUS_TOPIC
+from matchloom.sources.topics import log_head, read_topic
 from matchloom.streaming.downloads import decode_topic
+from matchloom.streaming.replay import replay_log
+from matchloom.streaming.topics import publish_topics, read_replica, replicate_topics
 
 
 def topic_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +67,14 @@ def status_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(published, read_output(spark, f"{output}/rejected").selectExpr("log_offset", "reason AS outcome"))
 
 
-def binary_feed_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all ten feeds as framed Avro and decode them again; returns the records and bytes per topic and outcome.
+def json_feed_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all ten feeds as framed JSON and decode them again; returns the records and bytes per topic and outcome.
 
     Rows without a schema id count the records that were refused before publishing.
     """
-    output = work_folder(spark, "binary-feeds")
+    output = work_folder(spark, "feeds")
     tables = read_tables(spark, data_dir, "download_requests", "download_statuses", "match_envelopes", "players")
-    publish_binary_feeds(*tables, output)
+    publish_feeds(*tables, output)
     messages = read_output(spark, f"{output}/messages")
     decoded = [decode_feed(messages.where(F.col("topic") == topic), topic).drop("record") for topic in FEED_SCHEMAS]
     refused = messages.where(F.col("topic") == REJECTED_TOPIC).selectExpr(
@@ -82,6 +87,47 @@ def binary_feed_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream statuses and pairs into partitioned topics; returns each message, read back as a consumer would."""
+    run = fresh_run(spark, "topics")
+    publish_topics(*(stream_table(spark, data_dir, log) for log in ("download_statuses", "match_envelopes")), run)
+    each, one = "array<struct<kills bigint>>", "struct<kills bigint>"
+    contents = {
+        STATUS_TOPIC: named(status="record.status"),
+        "match-to-store": named(stats=F.from_json(decode_utf16("record.POSTMATCH"), f"participants {each}").participants),
+        "match-player-data": named(stats=F.from_json("record.data", f"player {each}").player),
+        "match-team-data": named(stats=F.from_json("record.data", f"team {each}").team),
+        "match-game-data": named(stats=F.array(F.from_json("record.data", f"team {one}").team)),
+    }
+
+    def consume(topic: str) -> DataFrame:
+        place = named(topic=F.lit(topic), record_key="string(key)", partition_no="`partition`", partition_offset="`offset`")
+        return decode_feed(read_topic(spark, f"{run.output}/topics", topic), topic).select(*place, *contents[topic])
+
+    messages = union_all(*map(consume, contents)).selectExpr("* EXCEPT (stats)", f"{array_sum('stats.kills')} AS kills")
+    key, order = ["topic", "record_key"], "partition_offset"
+    in_order = numbered(materialize(messages), key, [order], offset_block(order), "key_seq")
+    return in_order.select(*key, "key_seq", "partition_no", order, "status", "kills")
+
+
+def topic_replica_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy all partitioned topics in three runs, compacting the statuses; returns each message that the copy holds."""
+    run = fresh_run(spark, "replica")
+    arrival = F.expr("1 + int(date(appended_at) >= DATE '2024-10-01') + int(date(appended_at) >= DATE '2025-01-01')")
+    first_batches = []
+    for messages in replay_log(read_table(spark, data_dir, "wire_messages"), arrival, 3):
+        first_batches.append(len(OutputTable(spark, f"{run.output}/log").batches()))
+        replicate_topics(messages, run)
+    return read_replica(spark, run.output).select(
+        "topic",
+        "partition_no",
+        "partition_offset",
+        "message_id",
+        *named(run_no=F.size(F.filter(F.lit(first_batches), lambda first: first <= F.col("copied_in")))),
+        *named(key_hex="hex(record_key)", value_sha256="sha2(record_bytes, 256)"),
+    )
+
+
 def roster_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load roster files as download requests; returns every line's outcome and, if accepted, its request."""
     output = work_folder(spark, "rosters")

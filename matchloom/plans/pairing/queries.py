@@ -17,10 +17,11 @@ from matchloom.operators.feeds import archived_pairs
 from matchloom.operators.match_stats import IS_OBJECTIVE
 from matchloom.plans.common import fresh_run, read_halves, read_pairs
 from matchloom.session import work_folder
+from matchloom.sources.folders import NamedFolders
 from matchloom.sources.inputs import read_table, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming.pairing import fan_out, log_pairs, write_hourly_files, write_refetch_list
-from matchloom.streaming.replay import replay_log
+from matchloom.streaming.replay import offset_instalments, replay_log
 
 _TOTALS = "struct<kills bigint, gold bigint>"
 _TOTALS_LAYOUT = Layout.of(result="team100Id team200Id", participant="kills goldEarned", event="kind")
@@ -124,9 +125,8 @@ def match_hourly_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_hourly_files(stream_table(spark, data_dir, "match_envelopes"), run)
     schema = f"""matchId string, {RESULT} struct<{ddl(_TOTALS_LAYOUT.result_fields)}>,
                  {TIMELINE} struct<{ddl(_TOTALS_LAYOUT.timeline_fields)}>"""
-    lines = spark.read.text(f"{run.output}/hourly").select(
-        F.regexp_extract("_metadata.file_path", "hour=([^/]+)/[^/]+$", 1).alias("folder"), "value"
-    )
+    files = NamedFolders(spark, f"{run.output}/hourly", "text").read("value string")
+    lines = files.select(F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("folder"), "value")
     return (
         with_columns_once(lines, pair=F.from_json("value", schema))
         .groupBy("folder", F.col("pair.matchId").alias("match_id"))
@@ -145,7 +145,8 @@ def match_pairing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_run(spark, "restart")
     pairs = OutputTable(spark, f"{run.output}/pairs")
     run_of_batch: dict[int, int] = {}
-    for run_no, envelopes in enumerate(replay_log(spark, data_dir, "match_envelopes", steps=3), start=1):
+    log = read_table(spark, data_dir, "match_envelopes")
+    for run_no, envelopes in enumerate(replay_log(log, offset_instalments(log, 3), 3), start=1):
         log_pairs(envelopes, run)
         run_of_batch = {batch: run_of_batch.get(batch, run_no) for batch in pairs.batches()}
     emitted = [pairs.read_batch(batch).withColumn("run_no", F.lit(run_no)) for batch, run_no in run_of_batch.items()]

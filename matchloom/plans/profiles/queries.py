@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.periods import first_second
+from matchloom.jobs.matches import store_player_stats
 from matchloom.jobs.publish import publish_club_stats, publish_player_stats
 from matchloom.jobs.refresh import USER_MONTH, refresh_monthly_stats
+from matchloom.jobs.rollups import roll_up_stored
 from matchloom.operators import averages, profiles
 from matchloom.operators.feeds import CLUB_SPIDER_GRAPH
 from matchloom.operators.match_stats import player_rows, with_contribution
 from matchloom.plans.common import HISTORY_END, fresh_run, read_pairs
 from matchloom.session import work_folder
-from matchloom.sources.inputs import read_table, read_tables, stream_table
+from matchloom.sources.inputs import read_seasons, read_table, read_tables, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming.pairing import keep_monthly_user_stats
 
@@ -46,13 +48,31 @@ def player_stats_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "player-feed")
     publish_player_stats(*read_tables(spark, data_dir, "match_envelopes", "players"), output)
     return read_output(spark, f"{output}/primary").selectExpr(
-        "* EXCEPT (stats)",
+        "* EXCEPT (matches, stats)",
         "coalesce(stats.Global.kda, stats.SpiderGraph.spiderGraph['kda']) AS kda",
         "coalesce(stats.Global.winrate, stats.SpiderGraph.winrate) AS winrate",
         "coalesce(stats.Global.contribution, stats.SpiderGraph.contribution) AS contribution",
     )
 
 
+def stored_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the player rows, then roll them up by month and ranked season; returns the written records' main values."""
+    output = work_folder(spark, "stored-rollup")
+    envelopes, players = read_tables(spark, data_dir, "match_envelopes", "players")
+    store_player_stats(envelopes, output)
+    roll_up_stored(read_output(spark, f"{output}/player_match_stats"), players, read_seasons(spark), output)
+    axes = "stats.SpiderGraph.spiderGraph"
+    return read_output(spark, f"{output}/records").selectExpr(
+        "* EXCEPT (record_key, stats)",
+        "coalesce(stats.Global.winrate, stats.SpiderGraph.winrate) AS winrate",
+        f"coalesce(stats.Global.kda, {axes}['kda']) AS kda",
+        "coalesce(stats.Global.contribution, stats.SpiderGraph.contribution) AS contribution",
+        f"{axes}['visionScore'] AS vision_score",
+        f"coalesce({axes}['minionsKilled'], {axes}['minionsConceded']) AS minions",
+        "stats.SpiderGraph.mostUsedItemIds AS item_ids",
+    )
+
+
 def team_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each club's eight-axis profile per month and season; returns the stored profiles."""
     output = work_folder(spark, "club-feed")

@@ -1,17 +1,5 @@
--- uses: usable, last_attempts
-WITH planned AS (
-    SELECT task_id, user_id, (match_id, data_type) AS document, failure_reason,
-           (user_id, match_id, data_type) IN (SELECT (user_id, match_id, data_type) FROM usable) AS arrived
-    FROM queue_tasks LEFT JOIN last_attempts USING (task_id)
-    WHERE queue_name = 'match' AND user_id || match_id || data_type IS NOT NULL
-), active AS (
-    SELECT user_id, riot_id, server, puuid
-    FROM download_statuses
-    QUALIFY log_offset = max(log_offset) OVER (PARTITION BY user_id) AND status = 'PROCESSING'
-)
-SELECT user_id, riot_id, server, puuid, if(bool_and(arrived), 'COMPLETED', 'FAILED') AS status,
-       arg_max(planned.failure_reason, task_id) FILTER (NOT arrived) AS failure_reason,
-       count(DISTINCT document) AS expected, count(DISTINCT document) FILTER (arrived) AS received
-FROM active JOIN planned USING (user_id)
-GROUP BY ALL
-HAVING bool_and(arrived OR planned.failure_reason IS NOT NULL)
+-- uses: open_downloads
+SELECT user_id, riot_id, server, puuid, if(failed > 0, 'FAILED', 'COMPLETED') AS status, first_reason AS failure_reason,
+       done, failed
+FROM open_downloads
+WHERE waiting = 0 AND done + failed > 0

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchloom.jobs.downloads import close_downloads
 from matchloom.operators import status
 from matchloom.plans.common import fresh_run, read_halves
+from matchloom.session import work_folder
 from matchloom.sources.inputs import read_table, read_tables, stream_table
 from matchloom.sources.outputs import read_output
 from matchloom.streaming.aggregates import keep_latest_status
@@ -18,8 +20,19 @@ def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closing_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The COMPLETED or FAILED status that is owed to each user whose download is over but still shows as PROCESSING."""
-    logs = read_tables(spark, data_dir, "download_statuses", "queue_tasks", "fetch_attempts")
-    return status.closing_statuses(*logs, read_halves(spark, data_dir))
+    statuses, *work = read_tables(spark, data_dir, "download_statuses", "queue_tasks", "fetch_attempts")
+    downloads = status.open_downloads(statuses, *work, read_halves(spark, data_dir))
+    return status.closing_statuses(statuses, downloads).drop("last_activity")
+
+
+def download_closing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the end of every finished download; returns each user's task counts and latest status in the extended log."""
+    output = work_folder(spark, "closing")
+    logs = read_tables(spark, data_dir, "download_statuses", "queue_tasks", "fetch_attempts", "match_envelopes")
+    close_downloads(*logs, output)
+    counts = read_output(spark, f"{output}/downloads").select("user_id", "done", "waiting", "failed")
+    latest = status.latest_status(read_output(spark, f"{output}/log"))
+    return latest.join(counts, "user_id", "left").select(*counts.columns, "status", "failure_reason").fillna(0)
 
 
 def block_active_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchloom.functions.columns import named
 from matchloom.session import run_together
 from matchloom.sources.inputs import read_table
 from matchloom.sources.outputs import OutputTable
 
+# The tables of the service's own database and their columns. Unlike ours, its players have no server.
+SERVICE_COLUMNS = {
+    "match_status": ("match_id", "status"),
+    "player": ("puuid", "user_id", "riot_id", "registered"),
+    "player_match": ("match_id", "puuid"),
+}
+
+Names = Mapping[str, str]
+"""What a database calls those tables and columns, where it differs."""
+
+Changes = dict[tuple[str, str], DataFrame]
+"""Changed rows by table and action, in an order in which applying them breaks no key."""
+
 
 class Catalog(NamedTuple):
     """The three tables of the catalogue."""
@@ -42,20 +57,31 @@ def load_catalog(spark: SparkSession, output: str) -> Catalog:
     return Catalog(*(table.read_batch(max(versions)) for table in tables))
 
 
-def read_catalog_jdbc(spark: SparkSession, url: str, connections: int = 16, **properties: str) -> Catalog:
-    """The catalogue from PostgreSQL, each table read over several connections by a hash of its key."""
+def read_catalog_jdbc(
+    spark: SparkSession, url: str, names: Names | None = None, connections: int = 16, **properties: str
+) -> Catalog:
+    """The catalogue from the service's PostgreSQL, each table read over several connections by a hash of its key."""
+    names = names or {}
+
+    def read(table: str) -> DataFrame:
+        columns = [names.get(column, column) for column in SERVICE_COLUMNS[table]]
+        slices = [f"abs(mod(hashtext({columns[0]}), {connections})) = {index}" for index in range(connections)]
+        rows = spark.read.jdbc(url, names.get(table, table), predicates=slices, properties=properties)
+        return rows.select(*columns).toDF(*SERVICE_COLUMNS[table])
 
-    def read(name: str, key: str) -> DataFrame:
-        slices = [f"abs(mod(hashtext({key}), {connections})) = {index}" for index in range(connections)]
-        return spark.read.jdbc(url, name, predicates=slices, properties=properties)
+    return Catalog(read("match_status"), read("player").select("*", *named(server="string(NULL)")), read("player_match"))
 
-    return Catalog(read("match_status", "match_id"), read("players", "puuid"), read("player_match", "match_id"))
 
+def write_changes_jdbc(changes: Changes, url: str, connections: int = 16, **properties: str) -> None:
+    """Insert the new rows into their tables, in the order given.
 
-def write_catalog_jdbc(catalog: Catalog, url: str, connections: int = 16, **properties: str) -> None:
-    """Load the catalogue into a database's empty tables, the links last so that foreign keys hold."""
-    for name, rows in catalog._asdict().items():
-        rows.write.option("numPartitions", connections).jdbc(url, name, "append", properties)
+    Spark's connector can only insert, so rows to update or delete are added to `<table>_update` and `<table>_delete`,
+    from which the database applies them.
+    """
+    for (table, action), rows in changes.items():
+        if not rows.isEmpty():
+            target = table if action == "insert" else f"{table}_{action}"
+            rows.write.option("numPartitions", connections).jdbc(url, target, "append", properties)
 
 
 def _tables(spark: SparkSession, output: str) -> list[OutputTable]:

@@ -23,15 +23,15 @@ class FileSystem:
         """The bytes of all files below a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()
 
-    def numbered_entries(self, folder: str, prefix: str) -> list[int]:
-        """The numbers of a folder's entries that are named `<prefix><number>`, ascending."""
+    def entries(self, folder: str, prefix: str) -> list[str]:
+        """What follows the prefix in the names of those entries of a folder that begin with it."""
         if not self.exists(folder):
             return []
         entries = self._system.listStatus(self._path(folder))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # As one text, `{path,path}`, the listing takes one call to the JVM however long it is.
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(int(number) for number in re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing))
+        return re.findall(rf"/{re.escape(prefix)}([^/,}}]+)[,}}]", listing)
 
     def read(self, path: str) -> str:
         """The text of a small file."""

@@ -1,0 +1,42 @@
+"""An output whose rows are filed by a name, such as their hour, in folders that all batches share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from matchloom.sources.filesystem import FileSystem
+from matchloom.sources.outputs import OutputTable
+
+
+class NamedFolders:
+    """The folders `<path>/<name>`. Reading some of them costs the same however many others there are."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        self.spark, self.path, self.file_format = spark, path, file_format
+        self._files = FileSystem(spark, path)
+        self._outbox = OutputTable(spark, f"{path}/_outbox", partition_by=["folder"], file_format=file_format)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """File rows by their `folder` column, exactly once per batch.
+
+        They are written once, as a batch of a hidden table, and its files are then moved. A replay moves what is left.
+        """
+        # Gathering each folder's rows keeps the number of files down; a very large one is still split.
+        self._outbox.append(rows.hint("rebalance", "folder"), batch)
+        written = self._outbox.folder(batch)
+        for name in self._files.entries(written, "folder="):
+            source, target = f"{written}/folder={name}", f"{self.path}/{name}"
+            if not self._files.exists(target):
+                self._files.rename(source, target)
+                continue
+            for file in self._files.entries(source, "part-"):
+                self._files.rename(f"{source}/part-{file}", f"{target}/part-{file}")
+
+    def read(self, schema: StructType | str, names: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the named folders, or of all."""
+        folders = [self.path] if names is None else [f"{self.path}/{name}" for name in names]
+        present = [folder for folder in folders if self._files.exists(folder)]
+        return self.spark.read.load(present, self.file_format, schema, recursiveFileLookup=True)

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchloom.domain import RANKED_SEASONS
+from matchloom.functions.columns import sql_list
 from matchloom.sources.schemas import TABLE_SCHEMAS
 
 
@@ -24,8 +26,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream, from its earliest file.
 
-    By default a batch takes all files that are new. Set `files_per_batch` to work off a backlog in steps; files are
-    then taken oldest first, so they must have been written in log order.
+    By default a batch takes all files that are new. Set `files_per_batch` to work off a backlog in steps, but not
+    for a job that depends on log order: those bound their batches by offset themselves.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
@@ -34,6 +36,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def read_seasons(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """A calendar of `season`, `first_day` and `last_day` (UTC, both included): a Parquet table, or the ranked seasons."""
+    known = f"SELECT * FROM VALUES {', '.join(map(sql_list, RANKED_SEASONS))} AS ranked(season, first_day, last_day)"
+    seasons = spark.read.parquet(path) if path else spark.sql(known)
+    return seasons.selectExpr("season", "date(first_day) AS first_day", "date(last_day) AS last_day")
+
+
 def raw_records_of(raw_records: DataFrame, source_kind: str) -> DataFrame:
     """The undecoded records of one kind of source: `topic`, `roster` or `dump`."""
     return raw_records.where(F.col("source_kind") == source_kind).drop("source_kind")

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ class OutputTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the written batches, ascending."""
-        numbers = self._files.numbered_entries(self.path, f"{BATCH}=")
+        numbers = sorted(int(name) for name in self._files.entries(self.path, f"{BATCH}=") if name.isdigit())
         return [number for number in numbers if before is None or number < before]
 
     def obsolete_batches(self) -> list[int]:
@@ -93,7 +94,7 @@ class OutputTable:
         live = self._live(earlier[-1], earlier)
         if len(live) < MAX_LIVE_BATCHES:
             return self._commit(changes, batch, builds_on=live)
-        sizes = [self._files.size(self._folder(number)) for number in live]
+        sizes = [self._files.size(self.folder(number)) for number in live]
         kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 1)
         merged = _newest(union_all(self._load(live[kept:]), changes.withColumn(BATCH, F.lit(live[-1] + 1))), self.keys)
         return self._commit(merged if kept else merged.where(~F.col(_REMOVED)), batch, builds_on=live[:kept])
@@ -121,20 +122,21 @@ class OutputTable:
             rows = _newest(rows, keys)
         return _visible(rows)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return _visible(self._load([batch]))
+    def read_batch(self, *batches: int) -> DataFrame:
+        """The rows that one batch wrote, or several."""
+        return _visible(self._load(list(batches)))
 
     def stream(self, schema: StructType | str) -> DataFrame:
         """A table that is appended to, as a stream of the given columns. It need not have a batch yet."""
         reader = self.spark.readStream.format(self.file_format).schema(schema).option("recursiveFileLookup", True)
         return reader.load(f"{self.path}/{BATCH}=*")
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where a batch lies."""
         return f"{self.path}/{BATCH}={batch}"
 
     def _manifest(self, batch: int) -> dict:
-        return json.loads(self._files.read(f"{self._folder(batch)}/{_MANIFEST}"))
+        return json.loads(self._files.read(f"{self.folder(batch)}/{_MANIFEST}"))
 
     def _live(self, batch: int, batches: list[int]) -> list[int]:
         """The batches that make up the table's content as of `batch`."""
@@ -144,19 +146,19 @@ class OutputTable:
     def _load(self, batches: list[int]) -> DataFrame:
         manifest = self._manifest(batches[-1])
         schema = StructType.fromJson(manifest["schema"]).add(BATCH, "long")
-        folders = [self._folder(batch) for batch in batches]
+        folders = [self.folder(batch) for batch in batches]
         return self.spark.read.load(folders, manifest["format"], schema, basePath=self.path).select(*schema.names)
 
     def _commit(self, rows: DataFrame, batch: int | None, builds_on: list[int] | None) -> bool:
         """Publish a batch that adds to the earlier ones in `builds_on`, or to all of them if that is None."""
         batch = max(self.batches(), default=-1) + 1 if batch is None else batch
-        if self._files.exists(self._folder(batch)):
+        if self._files.exists(self.folder(batch)):
             return False
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         rows.write.save(staging, self.file_format, partitionBy=self.partition_by, **self.options)
         layout = {"keys": self.keys, "format": self.file_format, "schema": rows.schema.jsonValue()}
         self._files.write(f"{staging}/{_MANIFEST}", json.dumps({"builds_on": builds_on, **layout}))
-        self._files.rename(staging, self._folder(batch))
+        self._files.rename(staging, self.folder(batch))
         return True
 
 
@@ -165,17 +167,32 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return OutputTable(spark, path).read()
 
 
+def recall(spark: SparkSession, path: str) -> Any:
+    """The value that `remember` noted at a path, or None."""
+    files = FileSystem(spark, path)
+    return json.loads(files.read(path)) if files.exists(path) else None
+
+
+def remember(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """A small decision that a replay must find unchanged: made and noted as JSON the first time, and read after that."""
+    return json.loads(_written_once(spark, path, lambda: json.dumps(decide())))
+
+
 def claim_output(spark: SparkSession, folder: str, role: str, owner: str) -> None:
     """Record that `owner` writes to a folder in the given role, or fail if another already does."""
-    files, marker = FileSystem(spark, folder), f"{folder}/_{role}.owner"
-    if not files.exists(marker):
-        draft = f"{folder}/_staging-{uuid.uuid4().hex}"
-        files.write(draft, owner)
-        files.rename(draft, marker)
-    elif files.read(marker) != owner:
+    if _written_once(spark, f"{folder}/_{role}.owner", lambda: owner) != owner:
         raise RuntimeError(f"{folder} was written under another checkpoint; resume with that one or use a new folder")
 
 
+def _written_once(spark: SparkSession, path: str, make_text: Callable[[], str]) -> str:
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        draft = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+        files.write(draft, make_text())
+        files.rename(draft, path)
+    return files.read(path)
+
+
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row from its latest batch."""
     row = F.struct(*(name for name in rows.columns if name != BATCH))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 from matchloom.domain import DOWNLOAD_STATUSES, FAILURE_REASONS, POSITIONS, SERVERS
-from matchloom.functions.avro_codec import Schema
+from matchloom.functions.avro import Schema
 
 REQUEST_TOPIC = "download-start"
 STATUS_TOPIC = "download-status"
@@ -133,10 +133,12 @@ class Registry:
     """The schemas that each topic's messages may be written in, by id.
 
     `renames` maps field names in those schemas to the names of `FEED_SCHEMAS`, where an installation has its own.
+    Bodies are in Avro's JSON encoding, or with `binary` in its binary one, which needs the spark-avro package.
     """
 
     writers: Mapping[str, Mapping[int, Schema]]
     renames: Mapping[str, str] = field(default_factory=dict)
+    binary: bool = False
 
     def newest(self, topic: str) -> tuple[int, Schema]:
         """The id and schema that new messages of a topic are written in."""

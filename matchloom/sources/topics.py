@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MESSAGE_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+MESSAGE_COLUMNS = ("key", "value", "partition", "offset", "timestamp")
 MAX_PARTITIONS = 4_096
 
 _KAFKA = "kafka://"
 
 
 def read_topic(spark: SparkSession, location: str, topic: str, streaming: bool = False, **options: str) -> DataFrame:
-    """A topic's messages from the earliest one, as `log_offset`, `logged_at`, `key` and `value`.
+    """A topic's messages from the earliest one, as `log_offset`, `logged_at`, `key`, `value`, `partition`, `offset`.
 
     `log_offset` is unique in the topic and rises within a partition. Order across partitions means nothing, so a topic
-    with several must be keyed by whatever its consumer groups by.
+    with several must be keyed by whatever its consumer groups by. A topic beyond `MAX_PARTITIONS` fails to be read.
     """
     reader = (spark.readStream if streaming else spark.read).options(**options)
     if location.startswith(_KAFKA):
@@ -27,22 +28,37 @@ def read_topic(spark: SparkSession, location: str, topic: str, streaming: bool =
         messages = reader.format("kafka").options(startingOffsets="earliest", **kafka).load()
     else:
         messages = reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{location}/{topic}")
+    too_many = f"raise_error('a topic may have at most {MAX_PARTITIONS} partitions')"
     return messages.selectExpr(
-        f"`offset` * {MAX_PARTITIONS} + `partition` AS log_offset",
+        f"`offset` * {MAX_PARTITIONS} + IF(`partition` < {MAX_PARTITIONS}, `partition`, {too_many}) AS log_offset",
         "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_micros(`timestamp`) * 0.000001) AS logged_at",
         "key",
         "value",
+        "`partition`",
+        "`offset`",
     )
 
 
 def send_to_kafka(messages: DataFrame, location: str, **options: str) -> None:
-    """Send rows of `topic`, `key` and `value` to Kafka. Delivery is at least once."""
+    """Send rows of `topic`, `key` and `value` to Kafka. Delivery is at least once.
+
+    Rows that have a `log_offset` are sent in that order within each key, which a compacted topic relies on. Only one
+    producer can keep an order, so one task sends all of a key's messages, streaming them from a sort that can spill.
+    """
     if not location.startswith(_KAFKA):
         raise ValueError(f"not a Kafka location: {location}")
-    writer = messages.select("topic", "key", "value").write.format("kafka").options(**options)
+    writer = in_sending_order(messages).select("topic", "key", "value").write.format("kafka").options(**options)
     writer.option("kafka.bootstrap.servers", location.removeprefix(_KAFKA)).save()
 
 
+def in_sending_order(messages: DataFrame) -> DataFrame:
+    """Messages with those of each key together and in log order. Those without a key or an offset have no order."""
+    if "log_offset" not in messages.columns:
+        return messages
+    lane = F.expr("IF(key IS NULL OR log_offset IS NULL, xxhash64(value), xxhash64(topic, key))")
+    return messages.repartition(lane).sortWithinPartitions("log_offset")
+
+
 def as_raw_records(messages: DataFrame, topic: str) -> DataFrame:
     """A topic's messages in the form that the decoding job takes."""
     return messages.select(

@@ -27,9 +27,9 @@ def keep_latest_status(statuses: DataFrame, run: StreamRun) -> None:
     _mirror(latest_status(statuses), run, "latest", ["user_id"])
 
 
-def watch_fetch_health(attempts: DataFrame, run: StreamRun, lateness: str | None = None) -> None:
+def watch_fetch_health(attempts: DataFrame, run: StreamRun) -> None:
     """Keep each region's throttling, errors and response time per sliding hour in `health`."""
-    _mirror(fetch_health(attempts, lateness), run, "health", ["region", "window_start"])
+    _mirror(fetch_health(attempts), run, "health", ["region", "window_start"])
 
 
 def keep_play_slices(events: DataFrame, run: StreamRun) -> None:

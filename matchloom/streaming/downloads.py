@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchloom.functions.periods import HOUR_S, epoch_units, parse_month
+from matchloom.functions.periods import DAY_S, HOUR_S, epoch_units, parse_month
 from matchloom.operators import backfill
 from matchloom.operators.documents import usable_halves
 from matchloom.operators.fetching import DELIVERY_KEYS, match_tasks, task_deliveries
 from matchloom.operators.messages import REQUEST_COLUMNS, STATUS_COLUMNS, decode_messages
-from matchloom.operators.skew import keep_matching
+from matchloom.operators.skew import keep_matching, lookup
+from matchloom.operators.status import block_active_downloads
 from matchloom.session import cached, run_together
+from matchloom.sources.folders import NamedFolders
 from matchloom.sources.outputs import OutputTable
 from matchloom.streaming.runner import StreamRun
 
@@ -44,10 +47,14 @@ def plan_backfill(
     run: StreamRun,
     lower_month: str = backfill.LOWER_MONTH,
     include_lower_month: bool = False,
+    status_log: DataFrame | None = None,
+    match_status: DataFrame | None = None,
 ) -> None:
     """Turn arriving requests into `statuses` keyed by user, and by region into month `windows` and fetch `tasks`.
 
-    `players` and `listings` are taken as they are when the job starts.
+    With a `status_log`, a request made while its user's download was in progress only goes to `blocked`. With the
+    catalogue's `match_status`, a match that it knows gets no tasks and is listed in `known`. All tables are taken as
+    they are when the job starts.
     """
     # Refuse a bad month now, rather than in the first batch.
     parse_month(lower_month)
@@ -58,6 +65,14 @@ def plan_backfill(
         def by_region(name: str) -> OutputTable:
             return OutputTable(spark, f"{run.output}/{name}", partition_by=["region"])
 
+        if status_log is not None:
+            blocked = OutputTable(spark, f"{run.output}/blocked")
+            own_statuses = keep_matching(status_log, arrived.select("user_id").distinct(), optional=True)
+            refusals = block_active_downloads(arrived, own_statuses).where("blocked")
+            refusals = refusals.selectExpr("log_offset", "status_offset", "'download_in_progress' AS reason")
+            blocked.append(arrived.join(refusals, "log_offset"), batch)
+            arrived = arrived.join(blocked.read_batch(batch), "log_offset", "left_anti")
+
         namesakes = keep_matching(players, arrived.select("riot_id").distinct(), optional=True)
         statuses = OutputTable(spark, f"{run.output}/statuses")
         resolved = backfill.resolve_requests(arrived, namesakes)
@@ -66,38 +81,59 @@ def plan_backfill(
         # Planning from the written statuses keeps a replayed batch true to them, even if `players` has changed since.
         issued = statuses.read_batch(batch).withColumnRenamed("request_offset", "log_offset")
         covered = backfill.covered_months(issued, "requested_at", lower_month, include_lower_month)
-        run_together(
-            spark,
-            lambda: by_region("windows").append(backfill.request_windows(covered), batch),
-            lambda: by_region("tasks").append(backfill.request_tasks(covered, listings), batch),
-        )
+
+        def write_tasks() -> None:
+            matches = backfill.request_matches(covered, listings)
+            if match_status is None:
+                by_region("tasks").append(backfill.request_tasks(matches), batch)
+                return
+            with cached(lookup(matches, match_status.selectExpr("match_id", "true AS known"), "match_id")) as marked:
+                by_region("tasks").append(backfill.request_tasks(marked.where("known IS NULL")), batch)
+                known = marked.where("known").selectExpr("log_offset AS request_offset", "match_id")
+                OutputTable(spark, f"{run.output}/known").append(known, batch)
+
+        run_together(spark, lambda: by_region("windows").append(backfill.request_windows(covered), batch), write_tasks)
 
     run.process(requests, "backfill", handle)
 
 
+def plan_gated_backfill(
+    requests: DataFrame,
+    players: DataFrame,
+    listings: DataFrame,
+    status_log: DataFrame,
+    match_status: DataFrame,
+    run: StreamRun,
+    lower_month: str = backfill.LOWER_MONTH,
+    include_lower_month: bool = False,
+) -> None:
+    """Plan requests as `plan_backfill` does, but none during its user's running download, and no known match."""
+    plan_backfill(requests, players, listings, run, lower_month, include_lower_month, status_log, match_status)
+
+
 def track_deliveries(tasks: DataFrame, envelopes: DataFrame, run: StreamRun, within_s: int = HOUR_S) -> None:
     """Follow the task and envelope streams, and keep in `deliveries` how each match task was answered in time.
 
-    Either side may come first or arbitrarily late. The ids and times of both are kept in `history`, and each batch
-    works out afresh the tasks that it could affect, reading only the history around the batch's own times.
+    Either side may come first or arbitrarily late. The ids and times of both are kept in `history` by day, and each
+    batch works out afresh the tasks that it could affect, reading only the days around its own.
     """
     starts = match_tasks(tasks).select(*DELIVERY_KEYS, epoch_units("pushed_at").alias("second"), "task_id")
     arrivals = usable_halves(envelopes).selectExpr(*DELIVERY_KEYS, "bigint(obtained_at) AS second")
 
     def handle(events: DataFrame, batch: int) -> None:
         spark = events.sparkSession
-        history = OutputTable(spark, f"{run.output}/history")
-        deliveries = OutputTable(spark, f"{run.output}/deliveries", keys=["task_id"])
+        history = NamedFolders(spark, f"{run.output}/history")
+        day = F.floor(F.col("second") / DAY_S)
         with cached(events):
-            relevant = events
-            if history.batches(before=batch):
-                first, last = events.selectExpr("coalesce(min(second), 0)", "coalesce(max(second), 0)").first()
-                reach = f"""second >= {first - within_s}
-                    AND (second <= {last} OR (task_id IS NULL AND second <= {last + within_s}))"""
-                earlier = keep_matching(history.read(batch).where(reach), events.select(*DELIVERY_KEYS).distinct())
-                relevant = events.unionByName(earlier)
-            asked, arrived = relevant.where("task_id IS NOT NULL"), relevant.where("task_id IS NULL")
-            answers = task_deliveries(asked, arrived, within_s)
-            run_together(spark, lambda: deliveries.upsert(answers, batch), lambda: history.append(events, batch))
+            history.add(events.withColumn("folder", day), batch)
+            own_days = [own for (own,) in events.select(day).distinct().collect()]
+            reach = range(-(-within_s // DAY_S) + 1)
+            task_days = {own - days for own in own_days for days in reach}
+            around = history.read(events.schema, {start + days for start in task_days for days in reach})
+            relevant = keep_matching(around, events.select(*DELIVERY_KEYS).distinct())
+            # A task with a null key matches nothing, not even itself, and is overdue from the start.
+            asked = relevant.where(day.isin(task_days)).unionByName(events).where("task_id IS NOT NULL").distinct()
+            answers = task_deliveries(asked, relevant.where("task_id IS NULL"), within_s)
+            OutputTable(spark, f"{run.output}/deliveries", keys=["task_id"]).upsert(answers, batch)
 
     run.process(starts.unionByName(arrivals, allowMissingColumns=True), "deliveries", handle)

@@ -1,0 +1,71 @@
+"""Working off a stream in ranges of `log_offset`, for jobs whose result depends on the order of their log.
+
+Files say nothing about that order, so such a job takes all new files at once, and bounds its batches by offset instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchloom.session import stage
+from matchloom.sources.outputs import recall, remember
+from matchloom.streaming.runner import BatchHandler
+
+ROWS_PER_BATCH = 5_000_000
+
+
+@dataclass(frozen=True)
+class LogRange:
+    """A range's `batch` number for the outputs, and the earlier batches that got further than its stream's batch began.
+
+    `overtaken_by` is empty as long as records arrive in log order.
+    """
+
+    batch: int
+    overtaken_by: range
+
+
+def in_log_order(
+    folder: str, handle: Callable[[DataFrame, LogRange], object], rows_per_batch: int = ROWS_PER_BATCH
+) -> BatchHandler:
+    """A batch handler that cuts its rows into ranges of about `rows_per_batch` and hands them on, lowest first.
+
+    The cuts are noted in `folder` before any range is handled, so a replay makes the same ranges, and it skips those
+    that were finished. A backlog of several ranges is copied once, by range, so that each reads only its own rows.
+    """
+
+    def plan(rows: DataFrame, number: int) -> dict:
+        before = recall(rows.sparkSession, f"{folder}/{number - 1}") or {"end": 0, "reached": None}
+        count, lowest, highest = rows.selectExpr("count(*)", "min(log_offset)", "max(log_offset)").first()
+        parts, cuts = -(-count // rows_per_batch), []
+        if parts > 1:
+            quantiles = F.percentile_approx("log_offset", [part / parts for part in range(1, parts)], 100 * parts)
+            cuts = sorted(set(rows.select(quantiles).first()[0]))
+        reached = max({before["reached"], highest} - {None}, default=None)
+
+        start = overtaken_from = before["end"]
+        while count and before and before["reached"] is not None and before["reached"] >= lowest:
+            overtaken_from, number = before["start"], number - 1
+            before = recall(rows.sparkSession, f"{folder}/{number - 1}")
+        end = start + len(cuts) + 1
+        return {"start": start, "end": end, "cuts": cuts, "reached": reached, "overtaken_from": overtaken_from}
+
+    def handle_ranges(rows: DataFrame, number: int) -> None:
+        spark = rows.sparkSession
+        ranges = remember(spark, f"{folder}/{number}", lambda: plan(rows, number))
+        overtaken_by = range(ranges["overtaken_from"], ranges["start"])
+        if not ranges["cuts"]:
+            handle(rows, LogRange(ranges["start"], overtaken_by))
+            return
+        cuts_below = F.size(F.filter(F.lit(ranges["cuts"]), lambda cut: cut < F.col("log_offset")))
+        by_range = stage(rows.withColumn("log_range", ranges["start"] + cuts_below), "log_range")
+        for batch in range(ranges["start"], ranges["end"]):
+            if not recall(spark, finished := f"{folder}/{number}-finished-{batch}"):
+                handle(by_range.where(F.col("log_range") == batch).drop("log_range"), LogRange(batch, overtaken_by))
+                remember(spark, finished, lambda: True)
+
+    return handle_ranges

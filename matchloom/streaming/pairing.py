@@ -1,7 +1,7 @@
 """Pairing the halves of matches as they stream in, and the jobs that consume the pairs.
 
-Each batch settles its envelopes together with the stored `WaitingHalves` of the same matches. Unlike with a stateful
-Python function per match, everything stays in the JVM, and a flood of copies of one match is spread over many tasks.
+Each batch settles its envelopes together with the `waiting` halves of the same matches. Unlike with a stateful Python
+function per match, everything stays in the JVM, and a flood of copies of one match is spread over many tasks.
 A replayed batch finds the waiting halves as they were before it, and every output skips a batch that it already has.
 """
 
@@ -22,41 +22,61 @@ from matchloom.operators.documents import FULL, Layout, keep_events, rejected_en
 from matchloom.operators.feeds import archive_records, hourly_lines, match_feeds
 from matchloom.operators.match_stats import PLAYER_METRICS, enrich, player_rows, with_contribution
 from matchloom.operators.profiles import GLOBAL_LAYOUT, RECORD_SUMS, roll_up_users
+from matchloom.operators.skew import lookup
 from matchloom.session import cached, run_together
+from matchloom.sources.folders import NamedFolders
 from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable, read_output
-from matchloom.streaming.runner import BatchHandler, StreamRun, await_all
-from matchloom.streaming.waiting import WaitingHalves
+from matchloom.streaming.ordered import ROWS_PER_BATCH, LogRange, in_log_order
+from matchloom.streaming.runner import BatchHandler, StreamRun
 
 
 def pairing_step(
-    output: str, publish: BatchHandler, layout: Layout = FULL, max_wait_s: int | None = None
+    output: str,
+    publish: BatchHandler,
+    layout: Layout = FULL,
+    max_wait_s: int | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> BatchHandler:
-    """A batch handler that pairs envelopes, keeping its waiting halves and a `quarantine` in the output folder.
+    """A batch handler that pairs envelopes in log order, keeping `waiting` halves and a `quarantine` in the output.
 
-    `publish` gets what `settle_halves` makes of the batch's halves and the waiting ones that they meet. Batches must
-    come in log order; within one, any order will do.
+    `publish` gets what `settle_halves` makes of each range of the log and the waiting halves that it meets. An envelope
+    that arrives after its match was `settled` beyond it can no longer be paired rightly, and is quarantined as
+    `out_of_order`. A released half leaves `waiting`, so a batch reads only what still waits, however old the stream is.
     """
 
-    def handle(envelopes: DataFrame, batch: int) -> None:
-        spark = envelopes.sparkSession
-        waiting = WaitingHalves(spark, output)
+    def handle(envelopes: DataFrame, at: LogRange) -> None:
+        spark, batch = envelopes.sparkSession, at.batch
+        waiting = OutputTable(spark, f"{output}/waiting", keys=["match_id"], rows_per_group=DOCUMENTS_PER_GROUP)
+        positions = OutputTable(spark, f"{output}/settled")
         screened = keep_events(screen_envelopes(envelopes, layout))
+        if at.overtaken_by:
+            screened = _refuse_overtaken(screened, positions.read_batch(*at.overtaken_by))
         with cached(screened.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as reduced:
             halves = reduced.where("reason IS NULL").drop("payload", "reason")
-            met = waiting.met_by(halves, batch)
+            met = waiting.read(batch, matching=halves.select("match_id").distinct()) if batch else halves.limit(0)
             with cached(settle_halves(halves.unionByName(met), max_wait_s)) as settled:
                 left_waiting = settled.where("outcome = 'waiting'").select(*halves.columns)
+                released = met.join(left_waiting, "match_id", "left_anti")
                 run_together(
                     spark,
-                    lambda: waiting.update(met, left_waiting, batch),
+                    lambda: waiting.upsert(left_waiting, batch, remove=released),
+                    lambda: positions.append(halves.select("match_id", "log_offset"), batch),
                     lambda: publish(settled, batch),
                     lambda: OutputTable(spark, f"{output}/quarantine").append(rejected_envelopes(reduced), batch),
                 )
 
-    return handle
+    return in_log_order(f"{output}/_envelope_ranges", handle, rows_per_batch)
+
+
+def _refuse_overtaken(screened: DataFrame, positions: DataFrame) -> DataFrame:
+    reached = positions.groupBy("match_id").agg(*named(reached="max(log_offset)"))
+    reason = F.expr("coalesce(reason, IF(log_offset <= reached, 'out_of_order', NULL))")
+    return lookup(screened, reached, "match_id").withColumn("reason", reason).select(*screened.columns)
 
 
-def log_pairs(envelopes: DataFrame, run: StreamRun, max_wait_s: int | None = None) -> None:
+def log_pairs(
+    envelopes: DataFrame, run: StreamRun, max_wait_s: int | None = None, rows_per_batch: int = ROWS_PER_BATCH
+) -> None:
     """Append every emitted pair with its reduced documents to `pairs`, and the halves given up to `released`.
 
     With `max_wait_s`, a half is given up as `unpaired` when the next one for its match was obtained that much later.
@@ -71,14 +91,14 @@ def log_pairs(envelopes: DataFrame, run: StreamRun, max_wait_s: int | None = Non
             lambda: OutputTable(spark, f"{run.output}/released").append(released, batch),
         )
 
-    run.process(envelopes, "pairing", pairing_step(run.output, publish, max_wait_s=max_wait_s))
+    run.process(envelopes, "pairing", pairing_step(run.output, publish, FULL, max_wait_s, rows_per_batch))
 
 
 def write_refetch_list(spark: SparkSession, output: str) -> None:
     """Write the halves that `log_pairs` gave up or still holds to `refetch`, each with the type that it lacks."""
     half = [*ARRIVAL_COLUMNS, "user_id", "puuid", f"{MISSING_TYPE} AS missing_type"]
     given_up = read_output(spark, f"{output}/released").where("outcome = 'unpaired'").selectExpr(*half)
-    waiting = WaitingHalves(spark, output).read().selectExpr(*half)
+    waiting = read_output(spark, f"{output}/waiting").selectExpr(*half)
     OutputTable(spark, f"{output}/refetch").replace(given_up.unionByName(waiting))
 
 
@@ -88,40 +108,40 @@ def fan_out(
     game_key: str = "team",
     layout: Layout = FULL,
     metrics: Mapping[str, str] = PLAYER_METRICS,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> None:
     """Enrich every emitted pair and append it to the `archive` and to the `player`, `team` and `game` feeds."""
 
     def publish(settled: DataFrame, batch: int) -> None:
-        spark, pairs = settled.sparkSession, enrich(emitted_pairs(settled), metrics)
-        feeds = match_feeds(pairs, "pair_offset", game_key=game_key)
-        feeds["archive"] = archive_records(pairs, "pair_offset")
-        tables = [OutputTable(spark, f"{run.output}/{name}", rows_per_group=DOCUMENTS_PER_GROUP) for name in feeds]
-        run_together(spark, *(partial(table.append, rows, batch) for table, rows in zip(tables, feeds.values())))
+        spark = settled.sparkSession
+        with cached(enrich(emitted_pairs(settled), metrics)) as pairs:
+            feeds = match_feeds(pairs, "pair_offset", game_key=game_key)
+            feeds["archive"] = archive_records(pairs, "pair_offset")
+            tables = [OutputTable(spark, f"{run.output}/{name}", rows_per_group=DOCUMENTS_PER_GROUP) for name in feeds]
+            run_together(spark, *(partial(table.append, rows, batch) for table, rows in zip(tables, feeds.values())))
 
-    run.process(envelopes, "pairing", pairing_step(run.output, publish, layout))
+    run.process(envelopes, "pairing", pairing_step(run.output, publish, layout, rows_per_batch=rows_per_batch))
 
 
 def write_hourly_files(
-    envelopes: DataFrame, run: StreamRun, layout: Layout = FULL, metrics: Mapping[str, str] = PLAYER_METRICS
+    envelopes: DataFrame,
+    run: StreamRun,
+    layout: Layout = FULL,
+    metrics: Mapping[str, str] = PLAYER_METRICS,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> None:
-    """Write every emitted pair, enriched, as a JSON line under `hourly/hour=<yyyy-MM-dd--HH>`.
-
-    Lines pass through an `outbox` table to Spark's own file sink, which adds files to existing folders exactly once.
-    """
-    outbox = OutputTable(envelopes.sparkSession, f"{run.output}/outbox")
+    """Write every emitted pair, enriched, as a JSON line under `hourly/<yyyy-MM-dd--HH>`."""
 
     def publish(settled: DataFrame, batch: int) -> None:
-        # Gathering each hour keeps the number of files down; a very busy hour is still split.
-        outbox.append(hourly_lines(enrich(emitted_pairs(settled), metrics)).hint("rebalance", "hour"), batch)
+        lines = hourly_lines(enrich(emitted_pairs(settled), metrics)).withColumnRenamed("hour", "folder")
+        NamedFolders(settled.sparkSession, f"{run.output}/hourly", "text").add(lines, batch)
 
-    pairing = run.start_batches(envelopes, "pairing", pairing_step(run.output, publish, layout))
-    if not run.interval:
-        await_all(pairing)
-    writer = outbox.stream("line string, hour string").writeStream.format("text").partitionBy("hour")
-    await_all(pairing, run.start(writer.option("path", f"{run.output}/hourly"), "files"))
+    run.process(envelopes, "pairing", pairing_step(run.output, publish, layout, rows_per_batch=rows_per_batch))
 
 
-def keep_monthly_user_stats(envelopes: DataFrame, players: DataFrame, run: StreamRun) -> None:
+def keep_monthly_user_stats(
+    envelopes: DataFrame, players: DataFrame, run: StreamRun, rows_per_batch: int = ROWS_PER_BATCH
+) -> None:
     """Keep each user's monthly win rate, KDA and contribution current in `stats`.
 
     A match counts with its first pair only; `counted` remembers the matches that have had theirs.
@@ -149,4 +169,4 @@ def keep_monthly_user_stats(envelopes: DataFrame, players: DataFrame, run: Strea
             lambda: counted.upsert(fresh.select("match_id"), batch),
         )
 
-    run.process(envelopes, "pairing", pairing_step(run.output, publish, GLOBAL_LAYOUT))
+    run.process(envelopes, "pairing", pairing_step(run.output, publish, GLOBAL_LAYOUT, rows_per_batch=rows_per_batch))

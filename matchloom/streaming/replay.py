@@ -1,27 +1,34 @@
-"""Feeding a stored log to a streaming job in log order, whatever the order of its files."""
+"""Feeding a stored log to a streaming job in instalments, as it would have arrived over several runs."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.session import work_folder
-from matchloom.sources.inputs import read_table, stream_table
-from matchloom.sources.outputs import OutputTable
+from matchloom.sources.filesystem import FileSystem
 
 
-def replay_log(spark: SparkSession, data_dir: str, name: str, steps: int) -> Iterator[DataFrame]:
-    """Deliver a log to a new inbox in `steps` equal ranges of `log_offset`, yielding the inbox's stream after each.
+def replay_log(log: DataFrame, instalment: Column, count: int) -> Iterator[DataFrame]:
+    """Deliver a log's instalments 1 to `count` to a new inbox, yielding the inbox's stream after each.
 
-    Running a job on every yielded stream with one checkpoint works off a large backlog in bounded steps.
+    The log is copied once, and each instalment's folder is then moved into the inbox.
     """
-    log = read_table(spark, data_dir, name)
+    spark = log.sparkSession
+    folder = work_folder(spark, "replay")
+    files = FileSystem(spark, folder)
+    log.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{folder}/coming")
+    # An empty file makes even the first run over an empty log write its outputs.
+    log.limit(0).write.parquet(f"{folder}/inbox/0")
+    for number in range(1, count + 1):
+        if files.exists(coming := f"{folder}/coming/instalment={number}"):
+            files.rename(coming, f"{folder}/inbox/{number}")
+        yield spark.readStream.schema(log.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+
+
+def offset_instalments(log: DataFrame, count: int) -> Column:
+    """Which of `count` equally wide ranges of the log's offsets a record lies in, from 1."""
     first, last = log.selectExpr("coalesce(min(log_offset), 0)", "coalesce(max(log_offset), 0)").first()
-    starts = [first + (step * (last - first + 1) + steps - 1) // steps for step in range(steps + 1)]
-    folder = work_folder(spark, "inbox")
-    inbox = OutputTable(spark, f"{folder}/{name}.parquet")
-    for start, following in zip(starts, starts[1:]):
-        inbox.append(log.where(F.col("log_offset").between(start, following - 1)))
-        yield stream_table(spark, folder, name)
+    return F.expr(f"1 + {count} * (CAST(log_offset AS decimal(20)) - {first}) div {last - first + 1}")

@@ -83,6 +83,7 @@ def odd_tables(seed):
         "match_listings": [maker.listing() for _ in range(500)],
         "queue_tasks": tasks,
         "fetch_attempts": maker.sample(attempts + attempts[::4], len(attempts + attempts[::4])),
+        "wire_messages": [maker.message(number, time) for number, time in enumerate(sorted(maker.times(200)))],
     }
 
 
@@ -197,6 +198,21 @@ class _Maker(random.Random):
             "puuid": self.choice([None, "", self.hot(ACCOUNTS), "stranger"]),
         }
 
+    def times(self, count):
+        return [self.time() for _ in range(count)]
+
+    def message(self, number, time):
+        partition = self.randrange(3)
+        return {
+            "message_id": -number,
+            "topic": self.choice(["download-status", "download-status", "match-data"]),
+            "partition_no": partition,
+            "partition_offset": number + 1_000 * partition,
+            "appended_at": time,
+            "record_key": self.choice([None, b"", b"a", b"A", b"\xff", b"\xfe", bytes([number // 20])]),
+            "record_bytes": self.choice([None, b"", bytes([number])]),
+        }
+
     def status(self, offset):
         return {
             **self.request(offset),

@@ -43,6 +43,12 @@ def test_a_bad_month_stops_before_anything_runs(capsys, output):
     assert "not a month" in capsys.readouterr().err
 
 
+def test_a_job_that_depends_on_log_order_cannot_be_cut_by_files(capsys, output):
+    with pytest.raises(SystemExit):
+        main(["pair-matches", "--output", output, "--checkpoint", output, "--files-per-batch", "1"])
+    assert "unrecognized arguments" in capsys.readouterr().err
+
+
 def test_rosters_load_from_a_folder_of_files(spark, output, tmp_path):
     # A made-up request, then a blank line and one cut off on purpose.
     line = json.dumps({"riotId": "a#b", "server": "KR", "userId": "u"})
@@ -81,4 +87,4 @@ def test_fetched_halves_flow_through_to_pairs_in_separate_runs(spark, tmp_path):
         main(["list-refetch", "--output", paired])
         lacking.append([row.missing_type for row in read_output(spark, f"{paired}/refetch").collect()])
     assert lacking == [["BYTIME"], []]
-    assert read_output(spark, f"{paired}/pairs").select("result_offset", "timeline_offset").collect() == [(9, 10)]
+    assert read_output(spark, f"{paired}/pairs").select("result_offset", "timeline_offset").collect() == [(1, 2)]

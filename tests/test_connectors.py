@@ -5,7 +5,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from matchloom.sources.catalog_store import read_catalog, read_catalog_jdbc, write_catalog_jdbc
+from matchloom.operators.catalog import net_changes
+from matchloom.sources.catalog_store import read_catalog, read_catalog_jdbc, write_changes_jdbc
 from matchloom.sources.topics import MESSAGE_SCHEMA, read_topic, send_to_kafka
 
 # Made-up addresses.
@@ -18,7 +19,7 @@ def test_a_kafka_topic_is_read_from_its_earliest_message(spark):
         patch.object(DataFrameReader, "options", autospec=True, side_effect=DataFrameReader.options) as options,
         patch.object(DataFrameReader, "load", return_value=spark.createDataFrame([], MESSAGE_SCHEMA)),
     ):
-        assert read_topic(spark, BROKERS, "match-data").columns == ["log_offset", "logged_at", "key", "value"]
+        assert read_topic(spark, BROKERS, "match-data").columns[:4] == ["log_offset", "logged_at", "key", "value"]
     assert options.call_args.kwargs == {
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
         "subscribe": "match-data",
@@ -35,15 +36,20 @@ def test_messages_are_sent_only_to_kafka(spark):
     save.assert_called_once_with()
 
 
-def test_catalogue_tables_are_read_in_parallel_slices(spark):
-    with patch.object(DataFrameReader, "jdbc") as jdbc:
-        read_catalog_jdbc(spark, DATABASE, connections=4)
-    assert [call.args[1] for call in jdbc.call_args_list] == ["match_status", "players", "player_match"]
+def test_catalogue_tables_are_read_in_parallel_slices_under_the_names_of_the_database(spark, odd_dir):
+    ours = read_catalog(spark, odd_dir)
+    theirs = ours._replace(players=ours.players.drop("server").withColumnRenamed("user_id", "member_id"))
+    with patch.object(DataFrameReader, "jdbc", side_effect=theirs) as jdbc:
+        read = read_catalog_jdbc(spark, DATABASE, {"user_id": "member_id"}, connections=4)
+    assert [call.args[1] for call in jdbc.call_args_list] == ["match_status", "player", "player_match"]
     assert all(len(set(call.kwargs["predicates"])) == 4 for call in jdbc.call_args_list)
+    assert [rows.dtypes for rows in read] == [rows.dtypes for rows in ours]
 
 
-def test_links_are_written_after_their_matches_and_players(spark, odd_dir):
+def test_only_changes_are_written_and_links_after_their_matches_and_players(spark, odd_dir, empty_dir):
+    empty, full = read_catalog(spark, empty_dir), read_catalog(spark, odd_dir)
     with patch.object(DataFrameWriter, "jdbc") as jdbc:
-        write_catalog_jdbc(read_catalog(spark, odd_dir), DATABASE)
+        for present, wanted in ((empty, full), (full, full), (full, empty)):
+            write_changes_jdbc(net_changes(present, wanted), DATABASE)
     written = [call.args[1:3] for call in jdbc.call_args_list]
-    assert written == [("match_status", "append"), ("players", "append"), ("player_match", "append")]
+    assert written == [(name, "append") for name in ("match_status", "player", "player_match", "match_status_delete")]

@@ -25,7 +25,7 @@ def pair(spark, game=None, frames=None):
 
 
 def test_player_metrics(spark):
-    rows = {row.slot: row for row in player_match_stats(pair(spark)).collect()}
+    rows = {row.slot: row for row in player_match_stats(player_rows(enrich(pair(spark)))).collect()}
     assert (rows[1].won, rows[1].kda, rows[1].time_spent_living, rows[1].gold_usage) == (True, 5.0, 0.9, 0.75)
     objectives = {n: (row.buildings_killed, row.buildings_assisted, row.elite_assisted) for n, row in rows.items()}
     assert (objectives[1], objectives[5], objectives[6]) == ((1, 0, 1), (0, 1, 1), (0, 0, 0))

@@ -170,6 +170,15 @@ def test_impacts_add_up_to_the_swing_of_every_match(spark, data_dir):
     np.testing.assert_allclose(balance, rows.groupby("match_id").swing_100.first(), atol=1e-6)
 
 
+def test_swings_of_later_matches_beat_a_constant_guess(spark, sample_dir):
+    pairs = paired_matches(spark.read.parquet(f"{sample_dir}/match_envelopes.parquet"))
+    earlier = "result.gameStart < unix_date(DATE '2025-01-01') * 86400L"
+    later = pairs.where(f"NOT {earlier} AND result.winningTeam IN (100, 200)").select("match_id")
+    rows = player_impact(pairs, learn_from=earlier).where("slot = 1").join(later, "match_id").toPandas()
+    assert len(rows) > 50
+    assert ((0.5 + rows.swing_100 - rows.won) ** 2).mean() < 0.6 * rows.won.var(ddof=0)
+
+
 def test_impact_goes_to_the_players_who_made_the_difference(spark):
     rows = []
     for number, (winner, earner, killer) in enumerate([(100, 1, 2), (200, 6, 7)] * 3):

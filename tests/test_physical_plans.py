@@ -29,6 +29,7 @@ def shuffles(plan):
         ("task_validation", 0),
         ("reduce_documents", 0),
         ("pair_latest", 1),
+        ("running_player_average", 1),
         ("team_match_stats", 1),
         ("match_contribution", 1),
         ("gold_lead_swings", 1),

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -11,25 +12,27 @@ from pyspark.sql import functions as F
 
 from matchloom.operators import skew
 from matchloom.operators.skew import keep_matching, lookup, offset_block, running, spread, trailing_sums
-from tests.compare import assert_same_rows, final_plan
+from matchloom.plans.index import all_queries, all_statements
+from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 
 KEYED_VALUES = st.lists(st.tuples(st.sampled_from(["a", "a", "b", None]), st.none() | st.integers(-9, 9)), max_size=30)
 
 
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(KEYED_VALUES, st.integers(1, 7), st.booleans())
-def test_running_aggregates_equal_a_scan_for_any_block_size(spark, values, width, inclusive):
+@given(KEYED_VALUES, st.integers(1, 7), st.booleans(), st.sampled_from([0, 0, 100]))
+def test_running_aggregates_equal_a_scan_for_any_block_size(spark, values, width, inclusive, crowd):
     rows = [(key, place, value) for place, (key, value) in enumerate(values)]
-    actual = running(
-        spark.createDataFrame(rows, "key string, place int, value int"),
-        ["key"],
-        ["place"],
-        f"place div {width}",
-        inclusive=inclusive,
-        total=(F.sum, "value"),
-        lowest=(F.min, "value"),
-        highest=(F.max, "value"),
-    )
+    with patch.object(skew, "CROWD_ROWS", crowd):
+        actual = running(
+            spark.createDataFrame(rows, "key string, place int, value int"),
+            ["key"],
+            ["place"],
+            f"place div {width}",
+            inclusive=inclusive,
+            total=(F.sum, "value"),
+            lowest=(F.min, "value"),
+            highest=(F.max, "value"),
+        )
 
     def scan(key, place):
         seen = [value for other, value in values[: place + inclusive] if other == key and value is not None]
@@ -38,6 +41,15 @@ def test_running_aggregates_equal_a_scan_for_any_block_size(spark, values, width
     assert_same_rows(actual.collect(), [(*row, *scan(*row[:2])) for row in rows])
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["running_player_average", "catalog_call_outcomes", "block_active_downloads", "player_form", "fetch_worklist_job"],
+)
+def test_queries_give_the_same_rows_when_every_key_is_cut(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "_crowded", lambda rows, keys: F.lit(True))
+    assert_matches_sql(all_queries()[name](spark, odd_dir), all_statements()[name], odd_dir)
+
+
 @pytest.mark.parametrize("block_rows", [3, 4, 100])
 def test_trailing_sums_cross_block_borders(spark, block_rows):
     rows = spark.range(1, 21).selectExpr("'a' AS key", "id AS position")

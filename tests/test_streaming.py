@@ -7,17 +7,20 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from matchloom.plans.index import all_queries, all_statements
+from matchloom.sources import outputs
+from matchloom.sources.folders import NamedFolders
 from matchloom.sources.inputs import read_tables, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming.aggregates import keep_monthly_averages, watch_fetch_health
 from matchloom.streaming.downloads import plan_backfill
 from matchloom.streaming.pairing import log_pairs, write_hourly_files
 from matchloom.streaming.runner import StreamRun
-from matchloom.streaming.waiting import WaitingHalves
+from matchloom.streaming.topics import read_replica, replicate_topics
 from tests.builders import add_file, envelope, result, stored_rows, table, timeline
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.odd_tables import odd_tables
@@ -80,17 +83,71 @@ def test_a_waiting_half_keeps_its_document_until_a_later_batch(spark, run, inbox
     assert_same_rows(quarantine.collect(), [(2, "made-up, broken payload", "bad_json")])
 
 
-def test_a_batch_opens_only_the_files_of_the_halves_that_it_meets(spark, output):
-    def half(match_id, offset):
-        return spark.sql(f"SELECT '{match_id}' AS match_id, {offset}L AS log_offset, 'document {offset}' AS result")
-
-    waiting = WaitingHalves(spark, output)
-    for batch, match_id in enumerate("aba"):
-        waiting.update(waiting.met_by(half(match_id, batch), batch), half(match_id, batch), batch)
-    met = waiting.met_by(half("b", 3), 3)
-    assert [row.result for row in met.collect()] == ["document 1"]
-    assert [path.split("/")[-2] for path in met.inputFiles()] == ["batch=1"]
-    assert sorted(row.result for row in waiting.read().collect()) == ["document 1", "document 2"]
+@pytest.mark.parametrize("rows_per_batch", [1, 2, 5])
+def test_files_that_interleave_pair_alike_at_every_batch_size(spark, run, inbox, rows_per_batch):
+    add_file(inbox, "match_envelopes", [envelope(1, result()), envelope(4, timeline())])
+    add_file(inbox, "match_envelopes", [envelope(2, result()), envelope(3, timeline()), envelope(5, result())])
+    log_pairs(stream_table(spark, inbox, "match_envelopes"), run, rows_per_batch=rows_per_batch)
+    pairs = OutputTable(spark, f"{run.output}/pairs")
+    assert len(pairs.batches()) == -(-5 // rows_per_batch)
+    assert_same_rows(pairs.read().select("result_offset", "timeline_offset").collect(), [(2, 3), (5, 4)])
+
+
+def test_a_shuffled_backlog_equals_the_replay_even_if_the_batch_size_changes_in_a_crash(spark, run, inbox, crash_after):
+    log = odd_tables(seed=4)["match_envelopes"]
+    Random(1).shuffle(log)
+    for first in range(3):
+        add_file(inbox, "match_envelopes", log[first::3])
+    with crash_after(8):
+        log_pairs(stream_table(spark, inbox, "match_envelopes"), run, rows_per_batch=70)
+    log_pairs(stream_table(spark, inbox, "match_envelopes"), run, rows_per_batch=1_000)
+    pairs = read_output(spark, f"{run.output}/pairs").select("result_offset", "timeline_offset")
+    assert_matches_sql(pairs, f"SELECT result_offset, timeline_offset FROM ({all_statements()['pair_replay']})", inbox)
+
+
+def test_an_envelope_that_its_match_has_passed_is_quarantined(spark, run, inbox):
+    arrivals = [
+        [envelope(1, result()), envelope(5, timeline()), envelope(2, result(), "other")],
+        [envelope(9, result(), "third")],
+        [envelope(3, timeline()), envelope(4, timeline(), "other")],
+    ]
+    for arrived in arrivals:
+        add_file(inbox, "match_envelopes", arrived)
+        log_pairs(stream_table(spark, inbox, "match_envelopes"), run)
+    assert sorted(row.pair_offset for row in read_output(spark, f"{run.output}/pairs").collect()) == [4, 5]
+    assert read_output(spark, f"{run.output}/quarantine").select("log_offset", "reason").collect() == [(3, "out_of_order")]
+
+
+def test_the_files_of_waiting_halves_do_not_grow_with_the_age_of_the_stream(spark, run, inbox, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_LIVE_BATCHES", 3)
+    log = [envelope(offset, timeline() if offset % 2 else result(), f"m{offset // 2}") for offset in range(9)]
+    add_file(inbox, "match_envelopes", log)
+    log_pairs(stream_table(spark, inbox, "match_envelopes"), run, rows_per_batch=1)
+    waiting = OutputTable(spark, f"{run.output}/waiting")
+    folders = [{Path(file).parent for file in waiting.read(batch).inputFiles()} for batch in range(1, 10)]
+    assert max(map(len, folders)) == 3
+    assert [row.log_offset for row in waiting.read().collect()] == [8]
+
+
+def test_named_folders_hold_each_row_once_and_are_read_singly(spark, output):
+    folders = NamedFolders(spark, output)
+    for batch in (0, 1, 1):
+        folders.add(spark.range(4 * batch, 4 * batch + 4).selectExpr("id", "id % 3 AS folder"), batch)
+    assert sorted(row.id for row in folders.read("id long").collect()) == list(range(8))
+    chosen = folders.read("id long", [1, "absent"])
+    assert {Path(file).parent.name for file in chosen.inputFiles()} == {"1"}
+    assert not list(Path(output, "_outbox").rglob("part-*"))
+
+
+def test_a_replica_is_the_same_whatever_the_order_of_arrival(spark, run, inbox, crash_after):
+    messages = odd_tables(seed=5)["wire_messages"]
+    for third in OUT_OF_ORDER:
+        add_file(inbox, "wire_messages", messages[70 * third : 70 * third + 70])
+        with crash_after(1):
+            replicate_topics(stream_table(spark, inbox, "wire_messages"), run)
+        replicate_topics(stream_table(spark, inbox, "wire_messages"), run)
+    kept = f"SELECT message_id FROM ({all_statements()['topic_replica_job']})"
+    assert_matches_sql(read_replica(spark, run.output).select("message_id"), kept, inbox)
 
 
 def test_the_planner_writes_a_status_per_request_and_its_windows(spark, run, odd_dir):
@@ -165,18 +222,17 @@ def test_joins_inside_a_batch_can_still_split_hot_keys(spark, run, odd_dir):
     assert plans[0].startswith("AdaptiveSparkPlan")
 
 
-@pytest.mark.parametrize(("lateness", "counted"), [(None, 3), ("1 day", 2)])
-def test_a_late_attempt_is_dropped_only_on_request(spark, run, inbox, lateness, counted):
+def test_a_late_attempt_counts(spark, run, inbox):
     for task_id, day in enumerate([20, 21, 1]):
         attempt = {"task_id": task_id, "attempt_no": 1, "sent_at": datetime(2025, 3, day), "region": "asia"}
         add_file(inbox, "fetch_attempts", [attempt])
-        watch_fetch_health(stream_table(spark, inbox, "fetch_attempts"), run, lateness)
-    assert read_output(spark, f"{run.output}/health").count() == 4 * counted
+        watch_fetch_health(stream_table(spark, inbox, "fetch_attempts"), run)
+    assert read_output(spark, f"{run.output}/health").count() == 4 * 3
 
 
 def test_hourly_files_appear_while_the_job_keeps_running(spark, run, inbox):
     add_file(inbox, "match_envelopes", [envelope(1, result()), envelope(2, timeline())])
-    published = Path(run.output, "hourly", "_spark_metadata", "0")
+    published = Path(run.output, "hourly", "2024-10-02--09")
     with ThreadPoolExecutor(1) as pool:
         envelopes = stream_table(spark, inbox, "match_envelopes")
         job = pool.submit(write_hourly_files, envelopes, replace(run, interval="1 second"))
@@ -186,6 +242,5 @@ def test_hourly_files_appear_while_the_job_keeps_running(spark, run, inbox):
         for query in spark.streams.active:
             query.stop()
         job.result()
-    (line,) = spark.read.text(f"{run.output}/hourly").collect()
-    assert line.hour == "2024-10-02--09"
+    (line,) = spark.read.text(str(published)).collect()
     assert list(json.loads(line.value)) == ["matchId", "POSTMATCH", "BYTIME"]

@@ -1,20 +1,21 @@
-"""The binary feeds, checked against the Apache Avro library that ships inside Spark."""
+"""The framed feeds, checked against the Apache Avro library that ships inside Spark."""
 
 import json
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchloom.functions.avro import from_avro_bytes, spark_type, to_avro_bytes
-from matchloom.functions.avro_codec import branches_of, kind_of
+from matchloom.functions.avro import branches_of, declaration, has_spark_avro, kind_of, spark_type
+from matchloom.functions.avro_json import to_avro_json, with_json_record
 from matchloom.jobs.files import export_feed, load_feed
-from matchloom.jobs.publish import publish_binary_feeds
+from matchloom.jobs.publish import publish_feeds
 from matchloom.operators.dumps import recover_records
 from matchloom.operators.wire import REJECTED_TOPIC, decode_feed, encode_feed, feed_as_log
 from matchloom.plans.index import all_statements
-from matchloom.plans.messages.queries import binary_feed_exchange
+from matchloom.plans.messages.queries import json_feed_exchange
 from matchloom.sources.inputs import read_lines, read_table, read_tables
 from matchloom.sources.outputs import read_output
 from matchloom.sources.registry import FEED_SCHEMAS, STANDARD_REGISTRY, Registry
@@ -44,31 +45,17 @@ def as_avro_json(value, schema):
     return None if value != value else value
 
 
-def java_encode(spark, value, schema):
-    """The bytes that Apache Avro's own writer makes of a value."""
+def java_rewrite(spark, text, schema):
+    """A JSON body as Apache Avro writes it again after reading it with the schema."""
     avro = spark._jvm.org.apache.avro
     parsed = avro.Schema.Parser().parse(json.dumps(schema))
-    source = avro.io.DecoderFactory.get().jsonDecoder(parsed, json.dumps(as_avro_json(value, schema)))
-    return java_copy(spark, source, parsed)
-
-
-def java_copy(spark, source, parsed):
-    avro = spark._jvm.org.apache.avro
-    sink = spark._jvm.java.io.ByteArrayOutputStream()
-    encoder = avro.io.EncoderFactory.get().directBinaryEncoder(sink, None)
+    source, sink = avro.io.DecoderFactory.get().jsonDecoder(parsed, text), spark._jvm.java.io.ByteArrayOutputStream()
+    encoder = avro.io.EncoderFactory.get().jsonEncoder(parsed, sink)
     avro.generic.GenericDatumWriter(parsed).write(avro.generic.GenericDatumReader(parsed).read(None, source), encoder)
+    encoder.flush()
     return bytes(sink.toByteArray())
 
 
-def java_rewrite(spark, data, schema):
-    """Bytes as Apache Avro writes them again after reading all of them."""
-    avro = spark._jvm.org.apache.avro
-    source = avro.io.DecoderFactory.get().binaryDecoder(spark._jvm.java.io.ByteArrayInputStream(data), None)
-    rewritten = java_copy(spark, source, avro.Schema.Parser().parse(json.dumps(schema)))
-    assert source.isEnd()
-    return rewritten
-
-
 def framed(schema_id, body):
     return b"\0" + schema_id.to_bytes(4, "big") + body
 
@@ -81,7 +68,7 @@ def record_schema(name, **fields):
 def messages(spark, odd_dir, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("feeds"))
     logs = read_tables(spark, odd_dir, "download_requests", "download_statuses", "match_envelopes", "players")
-    publish_binary_feeds(*logs, output)
+    publish_feeds(*logs, output)
     return read_output(spark, f"{output}/messages")
 
 
@@ -107,9 +94,9 @@ def test_extreme_values_encode_as_apache_avro_does_and_come_back(spark):
         ),
     ]
     records = spark.createDataFrame(values, spark_type(schema)).select(F.struct("*").alias("record"))
-    encoded = records.withColumn("data", to_avro_bytes("record", schema))
-    for row in encoded.withColumn("back", from_avro_bytes("data", schema)).collect():
-        assert row.data == java_encode(spark, row.record, schema)
+    encoded = records.withColumn("body", to_avro_json("record", schema))
+    for row in with_json_record(encoded, "back", "body", schema).collect():
+        assert json.loads(java_rewrite(spark, row.body, schema)) == as_avro_json(row.record, schema)
         assert row.back == row.record
 
 
@@ -119,10 +106,9 @@ def test_every_feed_decodes_and_apache_avro_writes_the_same_records(spark, messa
     rows = decode_feed(messages.where(F.col("topic") == topic), topic).collect()
     assert {(row.schema_id, row.outcome) for row in rows} == {(schema_id, "ok")}
     examples = rows[:: len(rows) // 8 + 1]
-    rewritten = [(framed(schema_id, java_rewrite(spark, row.value[5:], schema)),) for row in examples]
+    rewritten = [(framed(schema_id, java_rewrite(spark, row.value[5:].decode(), schema)),) for row in examples]
     again = decode_feed(spark.createDataFrame(rewritten, "value binary"), topic).collect()
-    # The order of a map's entries is free, so the bytes are the same only up to their order.
-    assert [sorted(row.value) for row in again] == [sorted(row.value) for row in examples]
+    assert [json.loads(row.value[5:]) for row in again] == [json.loads(row.value[5:]) for row in examples]
     assert [as_avro_json(row.record, schema) for row in again] == [as_avro_json(row.record, schema) for row in examples]
 
 
@@ -133,7 +119,10 @@ def test_a_feed_exported_as_json_lines_loads_again_unchanged(spark, messages, ou
     load_feed(read_lines(spark, f"{output}/exported/lines"), f"{output}/loaded", topic)
     assert read_output(spark, f"{output}/loaded/quarantine").isEmpty()
     loaded = read_output(spark, f"{output}/loaded/messages")
-    assert sorted(sorted(row.value) for row in loaded.collect()) == sorted(sorted(row.value) for row in sent.collect())
+    before, after = (
+        sorted(json.dumps(json.loads(row.value[5:]), sort_keys=True) for row in rows.collect()) for rows in (sent, loaded)
+    )
+    assert before == after
 
     schema = FEED_SCHEMAS[topic]
     lines = [row.line.replace('"NaN"', "null") for row in read_output(spark, f"{output}/exported/lines").collect()]
@@ -167,7 +156,7 @@ def test_the_exchange_accounts_for_every_record(spark, odd_dir):
     def rows_of(name):
         return len(run_sql(all_statements()[name], odd_dir)[1])
 
-    totals = dict(binary_feed_exchange(spark, odd_dir).groupBy("topic").sum("records").collect())
+    totals = dict(json_feed_exchange(spark, odd_dir).groupBy("topic").sum("records").collect())
     assert totals == {
         "download-start": len(stored_rows(odd_dir, "download_requests")),
         "download-status": len(stored_rows(odd_dir, "download_statuses")),
@@ -200,16 +189,21 @@ def registry(tmp_path):
 
 def test_each_message_is_read_with_the_schema_that_wrote_it(spark, registry):
     # Made-up messages, most of them broken on purpose.
+    old = {"memberId": "u", "riotId": "a#b", "server": "KR"}
+
+    def body(**changes):
+        return json.dumps(old | changes).encode()
+
     cases = {
-        framed(2, b"\x02u\x06a#b\x02"): ("ok", ("a#b", "KR", "u", None)),
-        framed(10, b"\x00\x02p\x06a#b\x02\x02u\x0e"): ("ok", ("a#b", "KR", "u", "p")),
-        framed(2, b"\x02u\x06a#b\x00"): ("bad_server", ("a#b", "MOON1", "u", None)),
-        framed(2, b"\x02u\x06a#b\x04"): ("bad_body", None),
-        framed(2, b"\x02u\x06a#b\x02\x00"): ("bad_body", None),
-        framed(2, b"\x02\xff\x06a#b\x02"): ("bad_body", None),
-        framed(2, b"\x01u"): ("bad_body", None),
-        framed(2, b"\xfe" + b"\xff" * 8 + b"\x01"): ("bad_body", None),
-        framed(2, b"\xff" * 20): ("bad_body", None),
+        framed(2, body()): ("ok", ("a#b", "KR", "u", None)),
+        framed(10, body(puuid={"string": "p"}, priority=7)): ("ok", ("a#b", "KR", "u", "p")),
+        framed(2, body(server="MOON1")): ("bad_server", ("a#b", "MOON1", "u", None)),
+        framed(2, body(server="EUW1")): ("bad_body", None),
+        framed(10, body()): ("bad_body", None),
+        framed(2, body() + b"x"): ("bad_body", None),
+        framed(2, body().replace(b"#", b"\xff")): ("bad_body", None),
+        framed(2, body(riotId=5)): ("bad_body", None),
+        framed(2, body()[:-3]): ("bad_body", None),
         framed(2, b""): ("bad_body", None),
         framed(3, b""): ("unknown_schema", None),
         b"\x01\0\0\0\x02": ("bad_magic", None),
@@ -223,13 +217,32 @@ def test_each_message_is_read_with_the_schema_that_wrote_it(spark, registry):
 def test_messages_are_written_in_the_newest_registered_schema(spark, registry):
     record = "named_struct('riotId', 'a#b', 'server', 'KR', 'userId', 'u', 'puuid', string(NULL))"
     message = encode_feed(spark.sql(f"SELECT 'u' AS key, {record} AS record"), "download-start", registry).first()
-    assert tuple(message) == ("download-start", b"u", framed(10, b"\x02\x06a#b\x02\x02u\x02"))
+    body = b'{"puuid":null,"riotId":"a#b","server":"KR","memberId":"u","priority":1}'
+    assert tuple(message) == ("download-start", b"u", framed(10, body))
+
+
+def test_apache_avro_accepts_every_declaration(spark):
+    colour = {"type": "enum", "name": "Colour", "symbols": ["RED"]}
+    for schema in [*FEED_SCHEMAS.values(), record_schema("Twice", one=colour, other=["null", colour])]:
+        parsed = spark._jvm.org.apache.avro.Schema.Parser().parse(declaration(schema))
+        assert [field.name() for field in parsed.getFields()] == spark_type(schema).names
+
+
+def test_binary_bodies_go_through_spark_avro_or_ask_for_it(spark, messages):
+    binary = replace(STANDARD_REGISTRY, binary=True)
+    records = decode_feed(messages.where("topic = 'download-status'"), "download-status").select("key", "record")
+    if has_spark_avro():
+        again = decode_feed(encode_feed(records, "download-status", binary), "download-status", binary)
+        assert_same_rows(again.select("key", "record").collect(), records.collect())
+    else:
+        with pytest.raises(RuntimeError, match="spark-avro"):
+            encode_feed(records, "download-status", binary)
 
 
-def test_a_streaming_job_reads_a_binary_topic(spark, tmp_path):
+def test_a_streaming_job_reads_a_topic(spark, tmp_path):
     def status(offset, name):
         record = {"riotId": "a#b", "server": "KR", "puuid": None, "status": name, "timestamp": 5, "failureReason": None}
-        value = framed(4, java_encode(spark, record, FEED_SCHEMAS["download-status"]))
+        value = framed(4, json.dumps(record).encode())
         return b"user", value, 3, offset, datetime(2024, 9, 8, 0, 30, 0, 1, timezone.utc)
 
     topic = spark.createDataFrame([status(8, "COMPLETED"), status(7, "PROCESSING")], MESSAGE_SCHEMA)
