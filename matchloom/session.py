@@ -73,14 +73,23 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
 
     Loops use this in place of a checkpoint: the files tell the optimizer their true size, whereas a checkpoint
     inherits an estimate that every join multiplies. The new folder is removed when the application ends.
+    It gets no more files than its inputs have splits or the cluster has cores, however many partitions a shuffle has.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.coalesce(_input_splits(rows)).write.partitionBy(*partition_by).parquet(path)
     FileSystem(spark, path).remove_at_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _input_splits(rows: DataFrame) -> int:
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
+    # Splits are rarely full, so there are up to twice as many as the bytes alone suggest.
+    splits = -(-2 * input_bytes // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return min(max(splits, spark.sparkContext.defaultParallelism), 2**31 - 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block writes several outputs from them. Lost parts are recomputed."""
