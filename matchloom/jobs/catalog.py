@@ -20,7 +20,14 @@ from matchloom.operators.catalog import (
 )
 from matchloom.operators.pairing import paired_matches
 from matchloom.session import cached, materialize, run_together
-from matchloom.sources.catalog_store import Catalog, Changes, Names, read_catalog_jdbc, store_catalog, write_changes_jdbc
+from matchloom.sources.catalog_store import (
+    Catalog,
+    Changes,
+    Names,
+    read_catalog_jdbc,
+    store_catalog,
+    write_changes_jdbc,
+)
 from matchloom.sources.outputs import OutputTable
 
 _FAULTS_SHOWN = 5

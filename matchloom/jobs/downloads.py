@@ -44,7 +44,9 @@ def write_worklist(tasks: DataFrame, attempts: DataFrame, output: str, host: str
     worklist.replace(queues.fetch_worklist(tasks, attempts, host))
 
 
-def close_downloads(statuses: DataFrame, tasks: DataFrame, attempts: DataFrame, envelopes: DataFrame, output: str) -> None:
+def close_downloads(
+    statuses: DataFrame, tasks: DataFrame, attempts: DataFrame, envelopes: DataFrame, output: str
+) -> None:
     """Write the status `log` extended by the final status of every finished download, and all open `downloads`.
 
     A new record is dated just after its download's last activity. Run on its own log, the job adds nothing.
@@ -73,7 +75,8 @@ def publish_fetched(tasks: DataFrame, attempts: DataFrame, output: str) -> None:
     if published is not None:
         tasks, attempts = (rows.join(published, "task_id", "left_anti") for rows in (tasks, attempts))
     with cached(attach_replies(tasks, attempts)) as replies:
-        fetched = _continue_log(replies.where("reason IS NULL"), published, "sent_at", "task_id").drop("reason", "sent_at")
+        sound = replies.where("reason IS NULL").drop("reason")
+        fetched = _continue_log(sound, published, "sent_at", "task_id").drop("sent_at")
         misses = replies.where("reason IS NOT NULL").drop("obtained_at", "sent_at", "payload")
         run_together(
             spark,

@@ -38,7 +38,8 @@ def export_log(log: DataFrame, output: str) -> None:
     Later runs add every record that is not among the `exported` offsets, so a slow partition's are not passed over.
     """
     spark = log.sparkSession
-    export, exported = OutputTable(spark, f"{output}/export", file_format="json"), OutputTable(spark, f"{output}/exported")
+    export = OutputTable(spark, f"{output}/export", file_format="json")
+    exported = OutputTable(spark, f"{output}/exported")
     for batch in sorted(set(export.batches()) - set(exported.batches())):
         exported.append(export.read_batch(batch).select("log_offset"), batch)
     if exported.batches():

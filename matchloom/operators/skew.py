@@ -91,7 +91,7 @@ def running(
 ) -> DataFrame:
     """Add running aggregates per key, as a window over `keys` in `order` would, without giving a key to one task.
 
-    Only a key with more than a task's fair share of the rows is cut, by `block`, which must never fall as `order` rises.
+    Only a key with more than a task's share of the rows is cut, by `block`, which must never fall as `order` rises.
     Each of its blocks is reduced to one row of totals, on the map side. A window over those few rows gives each block
     the aggregate of everything before it, which then enters the block's own window as an extra first row. Either way
     the rows are shuffled once. With `inclusive` false a row sees only earlier rows.
@@ -126,10 +126,11 @@ def running(
 
 
 def _crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Whether a row's key may be too large for one task, or None if none is. Keys are counted in a bounded histogram."""
+    """Whether a row's key may be too large for one task, or None if none is. Keys are counted by hash bucket."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
     counts = rows.groupBy(bucket.alias("bucket")).count()
-    total, large = counts.selectExpr("sum(count)", f"collect_list(struct(*)) FILTER (WHERE count > {CROWD_ROWS})").first()
+    large_buckets = f"collect_list(struct(*)) FILTER (WHERE count > {CROWD_ROWS})"
+    total, large = counts.selectExpr("sum(count)", large_buckets).first()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = [number for number, count in large if count * tasks >= total]
     return bucket.isin(crowded) if crowded else None

@@ -41,7 +41,7 @@ def log_feeds(requests: DataFrame, statuses: DataFrame, envelopes: DataFrame) ->
 
 
 def pair_feeds(enriched: DataFrame, *keep: str) -> dict[str, DataFrame]:
-    """The four feeds that have a record per enriched pair, as rows of the kept columns, `key` and `record`, by topic."""
+    """The four feeds with a record per enriched pair, as rows of the kept columns, `key` and `record`, by topic."""
     archive = _keyed(archive_records(enriched, *keep), "matchId", "matchId", "POSTMATCH", "BYTIME", keep=keep)
     return {"match-to-store": archive} | {
         f"match-{name}-data": _keyed(feed, "matchId", "matchId", "data", keep=keep)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.functions.columns import union_all
+from matchloom.functions.columns import named, union_all
 from matchloom.jobs.catalog import export_catalog, merge_calls, sync_catalog
 from matchloom.operators import catalog
 from matchloom.plans.common import read_halves
@@ -55,5 +55,9 @@ def catalog_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the catalogue's net changes in the service's own layout; returns each written change."""
     logs = read_tables(spark, data_dir, "catalog_calls", "match_envelopes")
     written = export_catalog(*logs, *read_catalog(spark, data_dir), work_folder(spark, "catalog-export"))
-    labelled = (rows.selectExpr("*", f"'{name}' AS table_name", f"'{how}' AS action") for (name, how), rows in written.items())
-    return union_all(*labelled).fillna("", ["match_id", "puuid"]).select("table_name", "match_id", "puuid", "action", "status")
+    changes = [
+        rows.select("*", *named(table_name=F.lit(table), action=F.lit(action)))
+        for (table, action), rows in written.items()
+    ]
+    key = ["match_id", "puuid"]
+    return union_all(*changes).fillna("", key).select("table_name", *key, "action", "status")

@@ -92,17 +92,19 @@ def topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_run(spark, "topics")
     publish_topics(*(stream_table(spark, data_dir, log) for log in ("download_statuses", "match_envelopes")), run)
     each, one = "array<struct<kills bigint>>", "struct<kills bigint>"
+    archived = F.from_json(decode_utf16(f"record.{RESULT}"), f"participants {each}")
     contents = {
         STATUS_TOPIC: named(status="record.status"),
-        "match-to-store": named(stats=F.from_json(decode_utf16("record.POSTMATCH"), f"participants {each}").participants),
+        "match-to-store": named(stats=archived.participants),
         "match-player-data": named(stats=F.from_json("record.data", f"player {each}").player),
         "match-team-data": named(stats=F.from_json("record.data", f"team {each}").team),
         "match-game-data": named(stats=F.array(F.from_json("record.data", f"team {one}").team)),
     }
 
     def consume(topic: str) -> DataFrame:
-        place = named(topic=F.lit(topic), record_key="string(key)", partition_no="`partition`", partition_offset="`offset`")
-        return decode_feed(read_topic(spark, f"{run.output}/topics", topic), topic).select(*place, *contents[topic])
+        decoded = decode_feed(read_topic(spark, f"{run.output}/topics", topic), topic)
+        place = named(record_key="string(key)", partition_no="`partition`", partition_offset="`offset`")
+        return decoded.select(F.lit(topic).alias("topic"), *place, *contents[topic])
 
     messages = union_all(*map(consume, contents)).selectExpr("* EXCEPT (stats)", f"{array_sum('stats.kills')} AS kills")
     key, order = ["topic", "record_key"], "partition_offset"

@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.functions.columns import named
 from matchloom.session import run_together
 from matchloom.sources.inputs import read_table
 from matchloom.sources.outputs import OutputTable
@@ -69,7 +68,8 @@ def read_catalog_jdbc(
         rows = spark.read.jdbc(url, names.get(table, table), predicates=slices, properties=properties)
         return rows.select(*columns).toDF(*SERVICE_COLUMNS[table])
 
-    return Catalog(read("match_status"), read("player").select("*", *named(server="string(NULL)")), read("player_match"))
+    players = read("player").selectExpr("*", "string(NULL) AS server")
+    return Catalog(read("match_status"), players, read("player_match"))
 
 
 def write_changes_jdbc(changes: Changes, url: str, connections: int = 16, **properties: str) -> None:

@@ -37,7 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def read_seasons(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """A calendar of `season`, `first_day` and `last_day` (UTC, both included): a Parquet table, or the ranked seasons."""
+    """A calendar of `season`, `first_day` and `last_day` (both included): a Parquet table, or the ranked seasons."""
     known = f"SELECT * FROM VALUES {', '.join(map(sql_list, RANKED_SEASONS))} AS ranked(season, first_day, last_day)"
     seasons = spark.read.parquet(path) if path else spark.sql(known)
     return seasons.selectExpr("season", "date(first_day) AS first_day", "date(last_day) AS last_day")

@@ -174,7 +174,7 @@ def recall(spark: SparkSession, path: str) -> Any:
 
 
 def remember(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
-    """A small decision that a replay must find unchanged: made and noted as JSON the first time, and read after that."""
+    """A small decision that a replay must find unchanged: noted as JSON the first time, and read after that."""
     return json.loads(_written_once(spark, path, lambda: json.dumps(decide())))
 
 

@@ -14,7 +14,7 @@ def match(number):
 
 def catalog_of(spark, statuses, players, links):
     return Catalog(
-        table(spark, "match_status", [{"match_id": match(number), "status": state} for number, state in statuses.items()]),
+        table(spark, "match_status", [{"match_id": match(n), "status": state} for n, state in statuses.items()]),
         table(spark, "players", [{"puuid": f"p{slot}"} for slot in players]),
         table(spark, "player_match", [{"match_id": match(number), "puuid": f"p{slot}"} for number, slot in links]),
     )
@@ -57,7 +57,8 @@ def test_disagreements_between_the_catalogue_and_the_documents(spark):
 
 
 def test_only_net_changes_are_exported_under_the_names_of_the_target(spark, output):
-    given = catalog_of(spark, {0: "QUEUED", 1: None, 2: "QUEUED", 3: None}, range(1, 10), [(0, n) for n in range(1, 10)])
+    nine = range(1, 10)
+    given = catalog_of(spark, {0: "QUEUED", 1: None, 2: "QUEUED", 3: None}, nine, [(0, slot) for slot in nine])
     calls = calls_of(spark, [("delete", 1, None), ("delete", 2, None), ("insert", 2, "QUEUED"), ("insert", 4, "new")])
     inputs = calls, table(spark, "match_envelopes", envelopes_of([result()])), *given
     written = export_catalog(*inputs, output, names={"player": "account", "user_id": "member_id"})

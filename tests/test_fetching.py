@@ -32,7 +32,7 @@ def attempt(task_id, http_status, number=1, second=0, **columns):
 
 def statuses_of(spark, records):
     rows = [
-        {"log_offset": offset, "user_id": user, "status": state, "logged_at": at(second), "riot_id": "a#b", "server": "KR"}
+        {"log_offset": offset, "user_id": user, "status": state, "logged_at": at(second), "riot_id": "a#b"}
         for offset, (user, state, second) in enumerate(records)
     ]
     return table(spark, "download_statuses", rows)
@@ -72,7 +72,7 @@ def test_addresses(spark):
 def test_the_work_list_has_retries_first_and_then_the_newest_of_each_queue(spark):
     tasks = [task(1), task(2), task(3, pushed_at=at(-5)), task(4, queue_name="riotId", pushed_at=at(-9))]
     tasks += [task(number, taken_at=at(0)) for number in (5, 6, 7, 8)] + [task(9, region="esports")]
-    log = [attempt(5, 429, retry_after="30", limit_type="method"), attempt(6, 429, retry_after="30", limit_type="service")]
+    log = [attempt(number, 429, retry_after="30", limit_type=hit) for number, hit in ((5, "method"), (6, "service"))]
     log += [attempt(7, 500, 3, duration_ms=1), attempt(8, 200), attempt(1, 500)]
     work = queues.fetch_worklist(table(spark, "queue_tasks", tasks), table(spark, "fetch_attempts", log))
     expected = [(6, START), (7, START + 5), (5, START + 30), (4, None), (2, None), (1, None), (3, None)]
@@ -88,7 +88,8 @@ def test_only_a_sound_task_or_a_copy_of_the_same_user_makes_a_task_redundant(spa
 
 
 def test_repeated_downloads_are_charged_to_whoever_fetched_them(spark):
-    copies = [(USER, DOCUMENT), (OTHER_USER, DOCUMENT), (OTHER_USER, DOCUMENT + " "), (USER, DOCUMENT + " "), (USER, "")]
+    copies = [(USER, DOCUMENT), (OTHER_USER, DOCUMENT), (OTHER_USER, DOCUMENT + " ")]
+    copies += [(USER, DOCUMENT + " "), (USER, "")]
     log = [envelope(offset, payload, user_id=user) for offset, (user, payload) in enumerate(copies)]
     cost = repeat_download_cost(usable_halves(table(spark, "match_envelopes", log)))
     size = len(DOCUMENT)
@@ -98,7 +99,8 @@ def test_repeated_downloads_are_charged_to_whoever_fetched_them(spark):
 def test_envelopes_are_numbered_by_the_time_of_their_fetch(spark, output):
     log = [attempt(number, 200, second=second, body=DOCUMENT) for number, second in ((1, 9_000), (2, 0.5), (3, 0.25))]
     publish_fetched(table(spark, "queue_tasks", map(task, (1, 2, 3))), table(spark, "fetch_attempts", log), output)
-    assert [row.task_id for row in read_output(spark, f"{output}/envelopes").orderBy("log_offset").collect()] == [3, 2, 1]
+    published = read_output(spark, f"{output}/envelopes").orderBy("log_offset")
+    assert [row.task_id for row in published.collect()] == [3, 2, 1]
 
 
 def test_only_finished_downloads_are_closed_and_only_once(spark, output):
@@ -112,8 +114,10 @@ def test_only_finished_downloads_are_closed_and_only_once(spark, output):
     tasks += [task(7, user_id="fetched", **taken), task(8, user_id="delivered"), task(9, user_id="stale copy")]
     log = [attempt(number, 200, body=DOCUMENT) for number in (1, 2, 3, 7)]
     log += [attempt(5, 404), attempt(6, 200, body=DOCUMENT[:-9])]
-    copies = [envelope(1, result(), user_id="delivered"), envelope(2, result(), user_id="stale copy", obtained_at=START - 1)]
-    work = table(spark, "queue_tasks", tasks), table(spark, "fetch_attempts", log), table(spark, "match_envelopes", copies)
+    copies = [envelope(1, result(), user_id="delivered")]
+    copies.append(envelope(2, result(), user_id="stale copy", obtained_at=START - 1))
+    inputs = {"queue_tasks": tasks, "fetch_attempts": log, "match_envelopes": copies}
+    work = [table(spark, name, rows) for name, rows in inputs.items()]
 
     close_downloads(statuses, *work, output)
     extended = read_output(spark, f"{output}/log")

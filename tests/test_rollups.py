@@ -18,7 +18,8 @@ PLAYERS = [{"puuid": "p1", "user_id": USER, "registered": True}]
 
 
 def played(spark, *times):
-    return table(spark, "match_envelopes", envelopes_of([result(gameStart=epoch(at), team100Id="club") for at in times]))
+    results = [result(gameStart=epoch(time), team100Id="club") for time in times]
+    return table(spark, "match_envelopes", envelopes_of(results))
 
 
 def stored(spark, output, *times):
@@ -28,17 +29,20 @@ def stored(spark, output, *times):
 
 def test_stored_rows_give_the_same_records_as_the_documents(spark, output):
     times, players = ("2024-09-01T00:00", "2024-12-31T23:59"), table(spark, "players", PLAYERS)
-    third = spark.createDataFrame([("2024-S3", date(2024, 9, 1), date(2024, 12, 31))], ["season", "first_day", "last_day"])
+    season = ("2024-S3", date(2024, 9, 1), date(2024, 12, 31))
+    third = spark.createDataFrame([season], ["season", "first_day", "last_day"])
     roll_up_stored(stored(spark, output, *times), players, third, output)
     publish_player_stats(played(spark, *times), players, output)
-    rolled, published = (sorted(read_output(spark, f"{output}/{name}").toJSON().collect()) for name in ("records", "feed"))
+    outputs = (read_output(spark, f"{output}/{name}") for name in ("records", "feed"))
+    rolled, published = (sorted(rows.toJSON().collect()) for rows in outputs)
     assert rolled == published and len(rolled) == 6
 
 
 def test_chosen_periods_are_rebuilt_from_their_own_months(spark, output):
     def matches(rows, *periods):
         roll_up_stored(rows, table(spark, "players", PLAYERS), read_seasons(spark), output, periods)
-        return dict(read_output(spark, f"{output}/records").where("kind = 'Global'").select("period", "matches").collect())
+        overall = read_output(spark, f"{output}/records").where("kind = 'Global'")
+        return dict(overall.select("period", "matches").collect())
 
     first = stored(spark, output, "2024-08-01T00:00", "2024-09-24T23:59", "2025-01-07T00:00")
     assert matches(first) == {"2024-08": 1, "2024-09": 1, "2024-S2": 2, "2025-01": 1}

@@ -115,7 +115,8 @@ def test_an_envelope_that_its_match_has_passed_is_quarantined(spark, run, inbox)
         add_file(inbox, "match_envelopes", arrived)
         log_pairs(stream_table(spark, inbox, "match_envelopes"), run)
     assert sorted(row.pair_offset for row in read_output(spark, f"{run.output}/pairs").collect()) == [4, 5]
-    assert read_output(spark, f"{run.output}/quarantine").select("log_offset", "reason").collect() == [(3, "out_of_order")]
+    quarantine = read_output(spark, f"{run.output}/quarantine")
+    assert quarantine.select("log_offset", "reason").collect() == [(3, "out_of_order")]
 
 
 def test_the_files_of_waiting_halves_do_not_grow_with_the_age_of_the_stream(spark, run, inbox, monkeypatch):

@@ -30,7 +30,8 @@ def envelope_message(match_id):
 
 
 def test_topics_keep_each_key_in_order_through_a_crash_and_a_rerun(spark, tmp_path, monkeypatch, crash_after):
-    run, inbox, tables = StreamRun(f"{tmp_path}/output", f"{tmp_path}/checkpoint"), f"{tmp_path}/data", odd_tables(seed=3)
+    run = StreamRun(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    inbox, tables = f"{tmp_path}/data", odd_tables(seed=3)
     monkeypatch.setattr(queries, "fresh_run", lambda *_: run)
     logs = ("download_statuses", "match_envelopes")
     for part in (slice(120), slice(120, None)):

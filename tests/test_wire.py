@@ -120,7 +120,8 @@ def test_a_feed_exported_as_json_lines_loads_again_unchanged(spark, messages, ou
     assert read_output(spark, f"{output}/loaded/quarantine").isEmpty()
     loaded = read_output(spark, f"{output}/loaded/messages")
     before, after = (
-        sorted(json.dumps(json.loads(row.value[5:]), sort_keys=True) for row in rows.collect()) for rows in (sent, loaded)
+        sorted(json.dumps(json.loads(row.value[5:]), sort_keys=True) for row in rows.collect())
+        for rows in (sent, loaded)
     )
     assert before == after
 
