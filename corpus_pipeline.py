@@ -57,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of what the ids decode to. Null text is empty."""
+    """Each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of the decoded ids. A null text is empty."""
     tokenizer = word_tokenizer()
     return decode_ids(encode_texts(docs, tokenizer), tokenizer).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
