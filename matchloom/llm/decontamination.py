@@ -90,7 +90,8 @@ def tile_lengths(item: np.ndarray, text: np.ndarray, min_match: int) -> list[int
         return set(ours.runs(length)[1]).isdisjoint(theirs.runs(length)[1])
 
     tiles, longest = [], min(len(item), len(text))
-    while (longest := min_match - 1 + bisect_left(range(min_match, longest + 1), True, key=nothing_common)) >= min_match:
+    while common_lengths := bisect_left(range(min_match, longest + 1), True, key=nothing_common):
+        longest = min_match + common_lengths - 1
         places = defaultdict(deque)
         for start, run in zip(*theirs.runs(longest)):
             places[run].append(start)

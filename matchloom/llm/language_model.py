@@ -85,7 +85,8 @@ def train_language_model(
     part, parts_read = F.pmod(F.xxhash64("text"), F.lit(sum(parts for parts, _ in schedule))), 0
     for parts, learning_rate in schedule:
         train = partial(_train_copy, parameters, lexicon, learning_rate)
-        moved = sum_over_partitions(texts.where(part.between(parts_read, parts_read + parts - 1)), train, len(parameters) + 1)
+        unread = texts.where(part.between(parts_read, parts_read + parts - 1))
+        moved = sum_over_partitions(unread, train, len(parameters) + 1)
         parameters, parts_read = parameters + moved[:-1] / max(moved[-1], 1), parts_read + parts
     return LanguageModel(parameters, lexicon, word_counts)
 

@@ -26,7 +26,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies copyright discussion footer header hidden masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe widget".split()
+    " notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe"
+    " widget".split()
 )
 
 _MAX_DEPTH = 48

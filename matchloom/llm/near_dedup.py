@@ -127,11 +127,12 @@ def find_near_duplicates(
     components = connected_components(links).join(nodes, "node").selectExpr("digest", "component.id AS reached")
     firsts = nodes.join(components, "digest", "left").selectExpr("digest", "coalesce(reached, node.id) AS first")
     labelled = lookup(sketches, firsts, "digest").withColumn("first", F.expr("nvl2(id, coalesce(first, id), NULL)"))
-    return labelled.select(F.col("id").alias(id_col), *named(n_shingles="size", component_id="first", kept="id <=> first"))
+    verdict = named(n_shingles="size", component_id="first", kept="id <=> first")
+    return labelled.select(F.col("id").alias(id_col), *verdict)
 
 
 def _prefixes(sketches: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that can reach the match threshold, with the shared lists of their prefix and those lists' total length.
+    """The nodes that can reach the match threshold, with their `prefix` lists and, as `pull`, their total length.
 
     A signature's value names its list, since every coordinate hashes differently. Lists of one come first in any
     prefix and hold no pair, so they only shorten it.
@@ -147,7 +148,7 @@ def _prefixes(sketches: DataFrame, nodes: DataFrame, similarity: Similarity) ->
         .where(f"size(lists) > {skipped}")
         .withColumn("lists", F.expr(f"slice(lists, 1, size(lists) - {skipped})"))
         .join(firsts, "row")
-        .selectExpr("digest", "node", "lists.list AS prefix", "aggregate(lists, 0L, (sum, l) -> sum + l.length) AS pull")
+        .selectExpr("digest", "node", "lists.list AS prefix", "aggregate(lists.length, 0L, (a, b) -> a + b) AS pull")
     )
 
 
@@ -187,5 +188,6 @@ def _other_candidates(members: DataFrame, spokes: DataFrame, similarity: Similar
 def _confirm(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `node` and `neighbour` that are links."""
     sets = members.selectExpr("node", "struct(size, signature, shingles)")
-    both = lookup(lookup(pairs, sets.toDF("node", "a"), "node", "inner"), sets.toDF("neighbour", "b"), "neighbour", "inner")
+    one = lookup(pairs, sets.toDF("node", "a"), "node", "inner")
+    both = lookup(one, sets.toDF("neighbour", "b"), "neighbour", "inner")
     return both.where(similarity.confirmed()).select("node", "neighbour")

@@ -110,8 +110,8 @@ def _align_siblings(ours: Sequence[Node], theirs: Sequence[Node]) -> list[Node]:
         return list(map(align, ours, theirs))
     units = {node.label for node in (*ours, *theirs) if isinstance(node.label, tuple)}
     ours, theirs = _fold_groups(ours, units), _fold_groups(theirs, units)
-    aligned = []
-    for outcome, start, end, other_start, other_end in SequenceMatcher(None, _labels(ours), _labels(theirs)).get_opcodes():
+    aligned, stretches = [], SequenceMatcher(None, _labels(ours), _labels(theirs)).get_opcodes()
+    for outcome, start, end, other_start, other_end in stretches:
         left, right = ours[start:end], theirs[other_start:other_end]
         if outcome == "equal":
             aligned += map(align, left, right)

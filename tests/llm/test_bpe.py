@@ -1,91 +1,91 @@
-"""Byte-pair\u2003encoding\u2003and\u2003decoding,\u2003against\u2003the\u2003tokenizers\u2003library."""
+"""Byte-pair encoding and decoding, against the tokenizers library."""
 
-import\u2003hashlib
-import\u2003json
-import\u2003os
-from\u2003itertools\u2003import\u2003product
-from\u2003pathlib\u2003import\u2003Path
-from\u2003random\u2003import\u2003Random
+import hashlib
+import json
+import os
+from itertools import product
+from pathlib import Path
+from random import Random
 
-import\u2003numpy\u2003as\u2003np
-import\u2003pyarrow\u2003as\u2003pa
-import\u2003pytest
-from\u2003tokenizers\u2003import\u2003Tokenizer
+import numpy as np
+import pyarrow as pa
+import pytest
+from tokenizers import Tokenizer
 
-from\u2003matchloom.llm\u2003import\u2003queries
-from\u2003matchloom.llm.bpe\u2003import\u2003BpeTokenizer,\u2003decode_ids,\u2003encode_texts
-from\u2003matchloom.llm.merges\u2003import\u2003MergeTable
-from\u2003matchloom.llm.tables\u2003import\u2003read_documents
-from\u2003tests.llm.corpus\u2003import\u2003documents
+from matchloom.llm import queries
+from matchloom.llm.bpe import BpeTokenizer, decode_ids, encode_texts
+from matchloom.llm.merges import MergeTable
+from matchloom.llm.tables import read_documents
+from tests.llm.corpus import documents
 
-FOLDER\u2003=\u2003Path(os.environ["TOKENIZER_DIR"])
+FOLDER = Path(os.environ["TOKENIZER_DIR"])
 
 
-@pytest.fixture(scope="module",\u2003params=["word_bpe_49k.json",\u2003"byte_bpe_50k.json"])
-def\u2003tokenizers(request):
-\u2003\u2003\u2003\u2003return\u2003BpeTokenizer(FOLDER\u2003/\u2003request.param),\u2003Tokenizer.from_file(str(FOLDER\u2003/\u2003request.param))
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def tokenizers(request):
+    return BpeTokenizer(FOLDER / request.param), Tokenizer.from_file(str(FOLDER / request.param))
 
 
-def\u2003library_ids(library,\u2003text):
-\u2003\u2003\u2003\u2003return\u2003library.encode(text\u2003or\u2003"",\u2003add_special_tokens=False).ids
+def library_ids(library, text):
+    return library.encode(text or "", add_special_tokens=False).ids
 
 
-def\u2003test_the_query_matches_the_library(spark,\u2003sample_dir):
-\u2003\u2003\u2003\u2003library\u2003=\u2003Tokenizer.from_file(str(FOLDER\u2003/\u2003queries.TOKENIZER_FILE))
+def test_the_query_matches_the_library(spark, sample_dir):
+    library = Tokenizer.from_file(str(FOLDER / queries.TOKENIZER_FILE))
 
-\u2003\u2003\u2003\u2003def\u2003digests(text):
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003ids\u2003=\u2003library_ids(library,\u2003text)
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003spelled\u2003=\u2003("\u2003".join(map(str,\u2003ids)),\u2003library.decode(ids,\u2003skip_special_tokens=False))
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003return\u2003len(ids),\u2003*(hashlib.sha256(value.encode()).hexdigest()\u2003for\u2003value\u2003in\u2003spelled)
+    def digests(text):
+        ids = library_ids(library, text)
+        spelled = (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
+        return len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in spelled)
 
-\u2003\u2003\u2003\u2003expected\u2003=\u2003{row.doc_id:\u2003digests(row.text)\u2003for\u2003row\u2003in\u2003read_documents(spark,\u2003sample_dir).collect()}
-\u2003\u2003\u2003\u2003assert\u2003{row[0]:\u2003row[1:]\u2003for\u2003row\u2003in\u2003queries.token_digests(spark,\u2003sample_dir).collect()}\u2003==\u2003expected
+    expected = {row.doc_id: digests(row.text) for row in read_documents(spark, sample_dir).collect()}
+    assert {row[0]: row[1:] for row in queries.token_digests(spark, sample_dir).collect()} == expected
 
 
-def\u2003test_random_fragments_and_very_long_words_match_the_library(tokenizers):
-\u2003\u2003\u2003\u2003ours,\u2003library\u2003=\u2003tokenizers
-\u2003\u2003\u2003\u2003random\u2003=\u2003Random(7)
-\u2003\u2003\u2003\u2003pieces\u2003=\u2003[*"aab\u2003\u2003\u2003\n\t\0\x1c'sΣİé1²!.😀語",\u2003"\u0301",\u2003"\xa0",\u2003" ",\u2003"\x85",\u2003"\ua7cb",\u2003"'ll",\u2003"\u2003the",\u2003"<|"]
-\u2003\u2003\u2003\u2003pieces\u2003+=\u2003["<|endoftext|>",\u2003"<|startoftext|>",\u2003"<|ENDOFTEXT|>"]
-\u2003\u2003\u2003\u2003texts\u2003=\u2003["".join(random.choices(pieces,\u2003k=random.randrange(14)))\u2003for\u2003_\u2003in\u2003range(20_000)]
-\u2003\u2003\u2003\u2003texts\u2003+=\u2003["a"\u2003*\u200350_001,\u2003"".join(random.choices("etaoinshr",\u2003k=10_000)),\u2003"\u2003"\u2003*\u20031_000,\u2003"-="\u2003*\u20035_000]
-\u2003\u2003\u2003\u2003for\u2003text,\u2003ids\u2003in\u2003zip(texts,\u2003ours.encode(pa.array(texts)).to_pylist(),\u2003strict=True):
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003assert\u2003ids\u2003==\u2003library_ids(library,\u2003text),\u2003repr(text)
+def test_random_fragments_and_very_long_words_match_the_library(tokenizers):
+    ours, library = tokenizers
+    random = Random(7)
+    pieces = [*"aab   \n\t\0\x1c'sΣİé1²!.😀語", "\u0301", "\xa0", "\u2003", "\x85", "\ua7cb", "'ll", " the", "<|"]
+    pieces += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(20_000)]
+    texts += ["a" * 50_001, "".join(random.choices("etaoinshr", k=10_000)), " " * 1_000, "-=" * 5_000]
+    for text, ids in zip(texts, ours.encode(pa.array(texts)).to_pylist(), strict=True):
+        assert ids == library_ids(library, text), repr(text)
 
 
-def\u2003test_exactly_the_wrong_proposals_are_refuted():
-\u2003\u2003\u2003\u2003table\u2003=\u2003MergeTable(np.array([(1,\u20030,\u20032),\u2003(0,\u20030,\u20033),\u2003(0,\u20031,\u20034),\u2003(3,\u20033,\u20035),\u2003(4,\u20030,\u20036),\u2003(2,\u20034,\u20037),\u2003(3,\u20030,\u20038)]),\u20039)
-\u2003\u2003\u2003\u2003words\u2003=\u2003[word\u2003for\u2003length\u2003in\u2003range(1,\u200310)\u2003for\u2003word\u2003in\u2003product((0,\u20031),\u2003repeat=length)]
-\u2003\u2003\u2003\u2003symbols,\u2003lengths\u2003=\u2003np.concatenate(words),\u2003np.array([len(word)\u2003for\u2003word\u2003in\u2003words])
-\u2003\u2003\u2003\u2003proposed\u2003=\u2003table.propose(symbols,\u2003lengths)
-\u2003\u2003\u2003\u2003wrong\u2003=\u2003np.logical_or.reduceat(proposed\u2003!=\u2003table.merge(symbols,\u2003lengths),\u2003np.cumsum(lengths)\u2003-\u2003lengths)
-\u2003\u2003\u2003\u2003assert\u20030\u2003<\u2003wrong.sum()\u2003<\u2003len(words)
-\u2003\u2003\u2003\u2003assert\u2003(table.refute(proposed,\u2003lengths)\u2003==\u2003wrong).all()
+def test_exactly_the_wrong_proposals_are_refuted():
+    table = MergeTable(np.array([(1, 0, 2), (0, 0, 3), (0, 1, 4), (3, 3, 5), (4, 0, 6), (2, 4, 7), (3, 0, 8)]), 9)
+    words = [word for length in range(1, 10) for word in product((0, 1), repeat=length)]
+    symbols, lengths = np.concatenate(words), np.array([len(word) for word in words])
+    proposed = table.propose(symbols, lengths)
+    wrong = np.logical_or.reduceat(proposed != table.merge(symbols, lengths), np.cumsum(lengths) - lengths)
+    assert 0 < wrong.sum() < len(words)
+    assert (table.refute(proposed, lengths) == wrong).all()
 
 
-def\u2003test_nulls_repeats_clashing_columns_and_an_empty_table(spark,\u2003tokenizers):
-\u2003\u2003\u2003\u2003ours,\u2003library\u2003=\u2003tokenizers
-\u2003\u2003\u2003\u2003rows\u2003=\u2003[(1,\u2003None),\u2003(2,\u2003""),\u2003(None,\u2003"Héllo\u2003\u2003😀<|endoftext|>"),\u2003(3,\u2003"twice"),\u2003(3,\u2003"twice"),\u2003(4,\u2003"word\u2003"\u2003*\u2003200_000)]
-\u2003\u2003\u2003\u2003docs\u2003=\u2003documents(spark,\u2003rows).selectExpr("*",\u2003"1\u2003AS\u2003token_ids",\u2003"2\u2003AS\u2003decoded")
-\u2003\u2003\u2003\u2003result\u2003=\u2003decode_ids(encode_texts(docs,\u2003ours),\u2003ours).collect()
-\u2003\u2003\u2003\u2003assert\u2003len(result)\u2003==\u2003len(rows)
-\u2003\u2003\u2003\u2003for\u2003row\u2003in\u2003result:
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003assert\u2003row.token_ids\u2003==\u2003library_ids(library,\u2003row.text)
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003assert\u2003row.decoded\u2003==\u2003library.decode(row.token_ids,\u2003skip_special_tokens=False)
-\u2003\u2003\u2003\u2003assert\u2003decode_ids(encode_texts(documents(spark,\u2003[]),\u2003ours),\u2003ours).collect()\u2003==\u2003[]
+def test_nulls_repeats_clashing_columns_and_an_empty_table(spark, tokenizers):
+    ours, library = tokenizers
+    rows = [(1, None), (2, ""), (None, "Héllo  😀<|endoftext|>"), (3, "twice"), (3, "twice"), (4, "word " * 200_000)]
+    docs = documents(spark, rows).selectExpr("*", "1 AS token_ids", "2 AS decoded")
+    result = decode_ids(encode_texts(docs, ours), ours).collect()
+    assert len(result) == len(rows)
+    for row in result:
+        assert row.token_ids == library_ids(library, row.text)
+        assert row.decoded == library.decode(row.token_ids, skip_special_tokens=False)
+    assert decode_ids(encode_texts(documents(spark, []), ours), ours).collect() == []
 
 
-def\u2003test_broken_sequences_decode_as_in_the_library(spark,\u2003tokenizers):
-\u2003\u2003\u2003\u2003ours,\u2003library\u2003=\u2003tokenizers
-\u2003\u2003\u2003\u2003random\u2003=\u2003Random(1)
-\u2003\u2003\u2003\u2003rows\u2003=\u2003[([random.choice([random.randrange(256),\u200399_999])\u2003for\u2003_\u2003in\u2003range(12)],)\u2003for\u2003_\u2003in\u2003range(300)]
-\u2003\u2003\u2003\u2003for\u2003row\u2003in\u2003decode_ids(spark.createDataFrame(rows,\u2003"token_ids\u2003array<int>"),\u2003ours).collect():
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003assert\u2003row.decoded\u2003==\u2003library.decode(row.token_ids,\u2003skip_special_tokens=False)
+def test_broken_sequences_decode_as_in_the_library(spark, tokenizers):
+    ours, library = tokenizers
+    random = Random(1)
+    rows = [([random.choice([random.randrange(256), 99_999]) for _ in range(12)],) for _ in range(300)]
+    for row in decode_ids(spark.createDataFrame(rows, "token_ids array<int>"), ours).collect():
+        assert row.decoded == library.decode(row.token_ids, skip_special_tokens=False)
 
 
-def\u2003test_an_unsupported_tokenizer_is_refused(tmp_path):
-\u2003\u2003\u2003\u2003spec\u2003=\u2003json.loads((FOLDER\u2003/\u2003"byte_bpe_50k.json").read_text())
-\u2003\u2003\u2003\u2003spec["model"]["dropout"]\u2003=\u20030.1
-\u2003\u2003\u2003\u2003(tmp_path\u2003/\u2003"tokenizer.json").write_text(json.dumps(spec))
-\u2003\u2003\u2003\u2003with\u2003pytest.raises(ValueError,\u2003match="dropout"):
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003BpeTokenizer(tmp_path\u2003/\u2003"tokenizer.json")
+def test_an_unsupported_tokenizer_is_refused(tmp_path):
+    spec = json.loads((FOLDER / "byte_bpe_50k.json").read_text())
+    spec["model"]["dropout"] = 0.1
+    (tmp_path / "tokenizer.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="dropout"):
+        BpeTokenizer(tmp_path / "tokenizer.json")

@@ -38,7 +38,8 @@ def test_hostile_texts_nulls_ties_and_repeats_survive_a_round_trip(spark):
     def role():
         return random.choice(["user", "assistant", "assistant", "system", text()])
 
-    rows = [(random.choice([None, *range(150)]), random.choice([None, *range(8)]), role(), text()) for _ in range(1_500)]
+    conversations, numbers = [None, *range(150)], [None, *range(8)]
+    rows = [(random.choice(conversations), random.choice(numbers), role(), text()) for _ in range(1_500)]
     rows += rows[:100]
     expected = {}
     for conv_id, _, who, said in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):

@@ -56,7 +56,8 @@ def test_reordered_partial_and_odd_rows(spark, filter_bits):
     def run(first, end, letter="q"):
         return " ".join(f"{letter}{number}" for number in range(first, end))
 
-    items = [(1, run(0, 20)), (1, run(0, 20)), (2, run(0, 60, "é")), (3, "too short"), (4, None), (None, run(0, 8, "n"))]
+    items = [(1, run(0, 20)), (1, run(0, 20)), (2, run(0, 60, "é"))]
+    items += [(3, "too short"), (4, None), (None, run(0, 8, "n"))]
     cases = {
         f"{run(15, 20)} and {run(5, 15)}, then {run(0, 5)}": (True, [1], 1.0),
         run(0, 10).upper().replace(" ", "…\n"): (True, [1], 0.5),

@@ -17,7 +17,8 @@ from tests.llm.corpus import words
 
 LINKS = '<ul><li><a href="/a">{noise}</a><li><a href="/b">Home</a></ul>'
 LAYOUTS = [
-    f"<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>{{title}}</h1><p>By {{noise}}</p></header>{{body}}"
+    f"<header><h1>Site</h1>{LINKS}</header><main>"
+    "<article><header><h1>{title}</h1><p>By {noise}</p></header>{body}"
     "<div>Thanks for reading.</div><div class='share-bar'>{noise}</div></article><section id=comments>"
     "<article><p>{long}</p></article></section></main><aside>{long}</aside><footer>{noise}</footer>",
     f"<div class=a>{LINKS}</div><div class=b><div class=c><h1>{{title}}</h1><div class=d>{{body}}</div></div>"

@@ -57,7 +57,8 @@ def test_poor_documents_are_more_perplexing(spark, sample_dir):
 def test_words_outside_the_lexicon_get_their_exact_counts(spark):
     random = Random(1)
     docs = documents(spark, [" ".join(words(random, 3_000, vocabulary=30_000)) for _ in range(50)])
-    small, large = (likelihoods(docs, train_language_model(docs, lexicon_words=n, schedule=())) for n in (5_000, 50_000))
+    models = (train_language_model(docs, lexicon_words=size, schedule=()) for size in (5_000, 50_000))
+    small, large = (likelihoods(docs, model) for model in models)
     assert small == pytest.approx(large)
 
 

@@ -29,7 +29,8 @@ def test_held_out_labels_are_not_learned(spark, sample_dir):
 
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     rows = [(f"you utter grobnak number {n}", 1) for n in range(30)] + [(f"a fine day, {n}", 0) for n in range(90)]
-    model = train_toxicity(labelled(spark, [*rows, *rows[:5], (None, 0), ("", 0), ("x", None), ("y", 7)]), sample_rows=80)
+    rows += [*rows[:5], (None, 0), ("", 0), ("x", None), ("y", 7)]
+    model = train_toxicity(labelled(spark, rows), sample_rows=80)
     texts = [(0, "GROBNAKS!"), (0, "GROBNAKS!"), (None, None), (2, ""), (3, "a fine day " * 200_000), (4, "😀")]
     scored = score_toxicity(documents(spark, texts).selectExpr("*", "'x' AS score"), model)
     assert scored.columns == ["doc_id", "text", "score", "predicted"]
