@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def build_session(
     app_name: str = "matchloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,16 +77,42 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write `rows` to the shared folder as Parquet and read them back.
 
     Loops use this in place of a checkpoint: the files tell the optimizer their true size, whereas a checkpoint
-    inherits an estimate that every join multiplies. The new folder is removed when the application ends.
-    It gets no more files than its inputs have splits or the cluster has cores, however many partitions a shuffle has.
+    inherits an estimate that every join multiplies. There are no more files than the inputs have splits or the cluster
+    has cores. The new folder is removed when the surrounding `scratch` block ends, or else the application.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "stage")
     rows.coalesce(_input_splits(rows)).write.partitionBy(*partition_by).parquet(path)
-    FileSystem(spark, path).remove_at_exit(path)
+    if removals := _scratch_removals.get():
+        removals.callback(FileSystem(spark, path).remove, path)
+    else:
+        FileSystem(spark, path).remove_at_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """A block that gives its disk space back: each action's shuffle files at once, and its staged tables at the end."""
+    with ExitStack() as removals:
+        removals.callback(_scratch_removals.reset, _scratch_removals.set(removals))
+        removals.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        yield
+
+
+def staged_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator of many steps in a `scratch` block, and keep only its result, as a staged table."""
+
+    @wraps(operator)
+    def run(*args: object, **kwargs: object) -> DataFrame:
+        rows = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        outside = copy_context()
+        with scratch(rows.sparkSession):
+            return outside.run(stage, operator(*args, **kwargs))
+
+    return run
+
+
 def _input_splits(rows: DataFrame) -> int:
     spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
     input_bytes = sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))

@@ -54,6 +54,10 @@ class FileSystem:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not publish {target}; is another job writing to the same table?")
 
+    def remove(self, scratch_folder: str) -> None:
+        """Remove a folder that this application made for itself."""
+        self._system.delete(self._path(scratch_folder), True)
+
     def remove_at_exit(self, scratch_folder: str) -> None:
         """Have a folder that this application made for itself removed when it ends."""
         self._system.deleteOnExit(self._path(scratch_folder))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.session import stage
+from matchloom.session import scratch, stage
 from matchloom.sources.outputs import recall, remember
 from matchloom.streaming.runner import BatchHandler
 
@@ -62,10 +62,9 @@ def in_log_order(
             handle(rows, LogRange(ranges["start"], overtaken_by))
             return
         cuts_below = F.size(F.filter(F.lit(ranges["cuts"]), lambda cut: cut < F.col("log_offset")))
-        by_range = stage(rows.withColumn("log_range", ranges["start"] + cuts_below), "log_range")
-        for batch in range(ranges["start"], ranges["end"]):
-            if not recall(spark, finished := f"{folder}/{number}-finished-{batch}"):
-                handle(by_range.where(F.col("log_range") == batch).drop("log_range"), LogRange(batch, overtaken_by))
-                remember(spark, finished, lambda: True)
-
-    return handle_ranges
+        with scratch(spark):
+            by_range = stage(rows.withColumn("log_range", ranges["start"] + cuts_below), "log_range")
+            for batch in range(ranges["start"], ranges["end"]):
+                if not recall(spark, finished := f"{folder}/{number}-finished-{batch}"):
+                    handle(by_range.where(F.col("log_range") == batch).drop("log_range"), LogRange(batch, overtaken_by))
+                    remember(spark, finished, lambda: True)
