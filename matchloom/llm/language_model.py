@@ -23,7 +23,7 @@ from matchloom.llm.expressions import text_of
 from matchloom.llm.window_network import N_TOKENS, Trainer, WindowNetwork
 from matchloom.llm.words import mix, spaced_words
 from matchloom.operators.skew import lookup
-from matchloom.session import stage
+from matchloom.session import stage, staged_result
 
 SCHEDULE = ((1, 0.02), (3, 0.01), (12, 0.005))
 """The phases of training: how many parts of the corpus each reads, and its learning rate."""
@@ -91,13 +91,15 @@ def train_language_model(
     return LanguageModel(parameters, lexicon, word_counts)
 
 
+@staged_result
 def score_pseudo_likelihood(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per input row: its id, `n_tokens`, `log_likelihood` and `pseudo_perplexity`, which is lower the better.
+    """One row per input row: its id, `n_tokens`, `log_likelihood` and `pseudo_perplexity`.
 
     The likelihood is the sum, over all words, of the natural logarithm of the word's probability given its neighbours.
     Words lie between ASCII white space, with A to Z in lower case; one that the model never saw counts as seen once.
+    Garbled text has a high perplexity and repetitive text a very low one, so a quality filter should cut at both ends.
 
     Every row is scored on its own, whether its id is null or repeated. A null or empty text has no words, likelihood 0
     and a null perplexity. Other columns are ignored, and an empty table gives an empty result.
@@ -154,7 +156,7 @@ def _train_copy(
     parameters: np.ndarray, lexicon: Lexicon, learning_rate: float, texts: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
     """How far the texts move the parameters, times their number of words, followed by that number."""
-    network, n_words = WindowNetwork(parameters), 0
+    network, n_words = WindowNetwork(parameters.copy()), 0
     trainer = Trainer(network, learning_rate)
     for slab in texts:
         words, counts = _words_of(slab["text"])

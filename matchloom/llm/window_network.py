@@ -14,8 +14,8 @@ import numpy as np
 
 from matchloom.llm.batches import bounds_of
 
-GROUP_SIZE = 64
-N_TOKENS = GROUP_SIZE * GROUP_SIZE
+N_GROUPS, GROUP_SIZE = 64, 64
+N_TOKENS = N_GROUPS * GROUP_SIZE
 REACH = 2
 """How many tokens the network sees on each side."""
 
@@ -25,8 +25,8 @@ _NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 _SHAPES = (
     (N_TOKENS + 1, _EMBEDDING),
     (2 * REACH * _EMBEDDING, _HIDDEN),
-    (GROUP_SIZE, _HIDDEN),
-    (GROUP_SIZE, GROUP_SIZE, _HIDDEN),
+    (N_GROUPS, _HIDDEN),
+    (N_GROUPS, GROUP_SIZE, _HIDDEN),
 )
 _BOUNDS = bounds_of([prod(shape) for shape in _SHAPES])
 
@@ -35,7 +35,7 @@ class WindowNetwork:
     """The layers are views of one vector of `parameters`. The last hidden unit is always 1 and carries the biases."""
 
     def __init__(self, parameters: np.ndarray) -> None:
-        self.parameters = parameters.astype(np.float32)
+        self.parameters = np.asarray(parameters, np.float32)
         self.embeddings, self.hidden, self.groups, self.members = (
             self.parameters[start:end].reshape(shape) for (start, end), shape in zip(pairwise(_BOUNDS), _SHAPES)
         )
@@ -44,7 +44,7 @@ class WindowNetwork:
     def untrained(cls, counts: np.ndarray, seed: int) -> WindowNetwork:
         """A network that gives each token about its share of the counts, whatever its neighbours."""
         network = cls(np.random.default_rng(seed).normal(0, 0.1, _BOUNDS[-1]))
-        by_group = counts.reshape(GROUP_SIZE, GROUP_SIZE) + 1.0
+        by_group = counts.reshape(N_GROUPS, GROUP_SIZE) + 1.0
         network.groups[:, -1] = np.log(by_group.sum(axis=1) / by_group.sum())
         network.members[:, :, -1] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
         return network
@@ -70,7 +70,7 @@ class WindowNetwork:
         slopes.groups[:] = group_errors @ states
         state_errors = group_errors.T @ self.groups
         for group, rows in _by_group(targets):
-            slopes.members[group] = member_errors[:, rows] @ states[rows]
+            np.matmul(member_errors[:, rows], states[rows], out=slopes.members[group])
             state_errors[rows] += member_errors[:, rows].T @ self.members[group]
         state_errors *= 1 - states * states
         slopes.hidden[:] = inputs.T @ state_errors
@@ -87,7 +87,7 @@ class WindowNetwork:
         states[:, -1] = 1
         in_group = np.empty((GROUP_SIZE, len(targets)), np.float32)
         for group, rows in _by_group(targets):
-            in_group[:, rows] = self.members[group] @ states[rows].T
+            np.matmul(self.members[group], states[rows].T, out=in_group[:, rows])
         return inputs, states, _softmax(self.groups @ states.T), _softmax(in_group)
 
 
@@ -110,13 +110,12 @@ class Trainer:
 def _batches(tokens: np.ndarray, counts: np.ndarray, batch_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Deal the tokens out so that each batch draws on all texts. Gives their places, by group, and their neighbours."""
     places = np.arange(len(tokens)) + REACH * np.repeat(np.arange(1, len(counts) + 1), counts)
-    bordered = np.full(len(tokens) + REACH * (len(counts) + 1), _BORDER)
+    bordered = np.full(len(tokens) + REACH * (len(counts) + 1), _BORDER, np.int16)
     bordered[places] = tokens
-    n_batches = -(-len(tokens) // batch_tokens)
+    groups, n_batches = (tokens // GROUP_SIZE).astype(np.uint8), -(-len(tokens) // batch_tokens)
     for first in range(n_batches):
-        order = np.argsort((tokens[first::n_batches] // GROUP_SIZE).astype(np.uint8), kind="stable")
-        contexts = bordered[places[first::n_batches, None] + _NEIGHBOURS]
-        yield first + n_batches * order, contexts.take(order, axis=0)
+        chosen = first + n_batches * np.argsort(groups[first::n_batches], kind="stable")
+        yield chosen, bordered.take(_NEIGHBOURS[:, None] + places[chosen]).astype(np.intp).T
 
 
 def _by_group(targets: np.ndarray) -> Iterator[tuple[int, slice]]:
