@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
 from matchloom.operators.skew import fits_broadcast, lookup
+from matchloom.session import stage
 
 TILE_ROWS = 1_024
 
@@ -37,10 +38,11 @@ def meet_in_tiles(probes: DataFrame, postings: DataFrame, condition: str) -> Dat
     grids = sides.groupBy("list").agg(
         *named(height=f"ceil(count_if(probe) / {TILE_ROWS})", width=f"ceil(count_if(NOT probe) / {TILE_ROWS})")
     )
-    grids = grids.where("height > 0 AND width > 0")
+    grids = stage(grids.where("height > 1 OR width > 1"))
 
     def with_grid(rows: DataFrame, name: str) -> DataFrame:
-        return lookup(rows.selectExpr("list", f"struct(* EXCEPT (list)) AS {name}"), grids, "list", "inner")
+        sized = lookup(rows.selectExpr("list", f"struct(* EXCEPT (list)) AS {name}"), grids, "list")
+        return sized.fillna(1, ["height", "width"]).where("height > 0 AND width > 0")
 
     left = with_grid(probes, "a").selectExpr(
         "a", "list", "pmod(xxhash64(a.node), height) AS y", "explode(sequence(0, width - 1)) AS x"

@@ -25,14 +25,17 @@ from matchloom.session import stage
 
 _CROWD = 16
 
-# A token's key holds its level of frequency above 53 bits of its hash; a level is an eighth of a doubling.
+# A token's key holds its level of frequency above 53 bits of its hash; a level is a third of a doubling.
 _HASH_BITS = 53
-_LEVELS_PER_DOUBLING = 8
+_LEVELS_PER_DOUBLING = 3
 
 # A token below this key occurs under 2 ** 16 times, so one task can hold its list.
 _FIRST_FREQUENT_KEY = (16 * _LEVELS_PER_DOUBLING) << _HASH_BITS
 
-# The bitmap says little about long lines. For every so many tokens their prefix is one longer, and must share one more.
+# From this many tokens on, a line has a second word of bitmap, for the tokens with odd keys.
+_LONG_LINE = 56
+
+# That still says little about the longest lines. Per so many tokens, a prefix is one longer and must share one more.
 _TOKENS_PER_EXTRA_HIT = 64
 _EXTRA_HITS = f"(least(a.size, b.size) div {_TOKENS_PER_EXTRA_HIT})"
 
@@ -61,84 +64,93 @@ def remove_repeated_lines(
 
     lines = stage(_different_lines(texts, percent, rarity_bits))
     postings = stage(_open_postings(lines, percent))
-    suspects = stage(_tokens_at(texts, postings.select("node").distinct()))
+    suspects = stage(_lines_at(texts, postings.select("node").distinct()))
 
     settled = stage(_verify(_pairs_with_heads(postings, percent), suspects, percent))
     postings = postings.drop("copies")
-    hits = meet_in_tiles(postings.join(settled, "node", "left_anti"), postings, f"{_filters(percent)} AND b.node < a.node")
+    probes = postings.join(settled, "node", "left_anti")
+    hits = meet_in_tiles(probes, postings, f"{_filters(percent)} AND b.node < a.node")
     pairs = hits.groupBy(*named(node="a.node", earlier="b.node", extra=_EXTRA_HITS)).count().where("count > extra")
     removed = settled.unionByName(_verify(pairs, suspects, percent))
 
-    staying = lines.selectExpr("node", "true AS stays").unionByName(removed.selectExpr("node", "false AS stays"))
-    numbers = "collect_set(node.number) FILTER (WHERE stays), collect_set(node.number) FILTER (WHERE NOT stays)"
-    kept = stage(staying.groupBy(*named(key="node.doc")).agg(*named(numbers=f"array_except({numbers})")))
+    kept = stage(_kept_bits(lines, removed))
+    marked = annotate(docs, document, kept, lambda finding: {"removed_lines": finding["bits"]})
+    return _without_lines(marked, id_col, text_col)
+
 
-    def removed_lines(finding: Column) -> dict[str, Column]:
-        worded = F.array_compact(F.transform(F.split(text, "\n"), lambda line, at: F.when(line.rlike(r"\S"), at)))
-        gone = F.array_except(worded, F.coalesce(finding["numbers"], F.array()))
-        return {"removed_lines": F.when(F.col(id_col).isNotNull(), gone).otherwise(F.array())}
+def _kept_bits(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each document's kept lines as words of 64 `bits`. A removed line comes twice, and so its bit cancels."""
+    return (
+        lines.select("node")
+        .union(removed)
+        .groupBy(*named(key="node.doc", word="shiftright(node.number, 6)"))
+        .agg(*named(bits="bit_xor(shiftleft(1L, node.number))"))
+        .groupBy("key")
+        .agg(*named(bits="map_from_entries(collect_list(struct(word, bits)))"))
+    )
 
-    return _without_lines(annotate(docs, document, kept, removed_lines), text_col)
 
+def _without_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Take out each line with tokens that is not among the kept ones, whose bits arrive in `removed_lines`."""
 
-def _without_lines(docs: DataFrame, text_col: str) -> DataFrame:
-    """Take the `removed_lines` out of each text."""
-    text, n_removed = text_of(text_col), F.size("removed_lines")
+    def sift(lines: Column) -> Column:
+        def stays(line: Column, number: Column) -> Column:
+            is_kept = F.getbit(F.col("removed_lines")[F.shiftright(number, 6)], number % 64) == 1
+            return F.when(is_kept | F.col(id_col).isNull(), True).otherwise(~line.rlike(r"\S"))
 
-    def join_rest(lines: Column) -> Column:
-        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
-        return F.array_join(F.transform(rest, lambda number: lines[number]), "\n")
+        gone = F.array_compact(F.transform(lines, lambda line, number: F.when(~stays(line, number), number)))
+        return F.struct(*named(rest=F.array_join(F.filter(lines, stays), "\n"), gone=gone, total=F.size(lines)))
 
-    return docs.withColumns(
+    sifted, given = F.col("removed_lines"), F.col(text_col)
+    return docs.withColumn("removed_lines", let(F.split(text_of(text_col), "\n"), sift)).withColumns(
         {
-            text_col: F.when(n_removed > 0, let(F.split(text, "\n"), join_rest)).otherwise(F.col(text_col)),
-            "n_lines": F.when(text != "", F.regexp_count(text, F.lit("\n")) + 1).otherwise(0),
-            "n_removed": n_removed,
+            text_col: F.when(F.size(sifted["gone"]) > 0, sifted["rest"]).otherwise(given),
+            "n_lines": F.when(given != "", sifted["total"]).otherwise(0),
+            "n_removed": F.size(sifted["gone"]),
+            "removed_lines": sifted["gone"],
         }
     )
 
 
-def _tokens(text: str) -> Column:
-    """The tokens in a column, with repeats. Splitting at one plain character is much faster than at a pattern."""
-    spaced = reduce(lambda rest, blank: F.replace(rest, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", F.col(text))
-    return F.array_remove(F.split(spaced, " "), "")
+def _pieces(line: str) -> Column:
+    """A line's tokens, with repeats and empty strings. Splitting at one character is much faster than at a pattern."""
+    return F.split(reduce(lambda rest, blank: F.replace(rest, F.lit(blank), F.lit(" ")), "\t\v\f\r", F.col(line)), " ")
 
 
-def _rarity_levels(texts: DataFrame, bits: int) -> Column:
-    """An array of each hash bucket's level of frequency, already shifted to its place in a token's key."""
-    seen = texts.select(F.explode(_tokens("text")).alias("token")).selectExpr(f"xxhash64(token) & {(1 << bits) - 1}")
-    counts = texts.sparkSession.range(1 << bits).union(seen).groupBy("id").count()
-    level = f"shiftleft(floor({_LEVELS_PER_DOUBLING} * log2(count)), {_HASH_BITS})"
-    return counts.selectExpr(f"sort_array(collect_list(struct(id, {level} AS level))).level").scalar()
+def _rarity_levels(lines: DataFrame, bits: int) -> Column:
+    """An array of each hash bucket's level of frequency. At a byte each, it stays in a processor's cache."""
+    tokens = lines.select(F.explode(_pieces("line")).alias("token"))
+    counts = tokens.groupBy(*named(id=f"xxhash64(token) & {(1 << bits) - 1}")).count()
+    level = f"tinyint(least({_LEVELS_PER_DOUBLING} * log2(coalesce(count, 1)), 127))"
+    buckets = lines.sparkSession.range(1 << bits).join(counts, "id", "left")
+    return buckets.selectExpr(f"sort_array(collect_list(struct(id, {level} AS level))).level").scalar()
 
 
 def _different_lines(texts: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
-    """For each set of tokens: its first line as `node`, its `copies`, `size`, `prefix` and bitmap, and a `row` number."""
+    """A numbered `row` per set of tokens: its first line as `node`, its `copies`, `size`, `prefix` and bitmap."""
     lines = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (number, line)")
-    hashes = F.array_distinct(F.transform(_tokens("line"), lambda token: F.xxhash64(token)))
+    hashes = F.array_distinct(F.transform(_pieces("line"), lambda piece: F.xxhash64(piece)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
 
     def key(code: Column) -> Column:
-        level = F.col("levels")[code.bitwiseAND((1 << rarity_bits) - 1)]
-        return level.bitwiseOR(F.shiftrightunsigned(code, 64 - _HASH_BITS))
-
-    def parities(first_bit: int) -> str:
-        flip = f"if(bit - {first_bit} BETWEEN 0 AND 63, word ^ shiftleft(1L, bit), word)"
-        return f"aggregate(bits, 0L, (word, bit) -> {flip})"
+        level = F.col("levels")[code.bitwiseAND((1 << rarity_bits) - 1)].cast("long")
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(code, 64 - _HASH_BITS))
 
     # A lambda may not hold a subquery, but it may refer to a column that is one.
-    leveled = lines.withColumn("levels", _rarity_levels(texts, rarity_bits))
+    leveled = lines.withColumn("levels", _rarity_levels(lines, rarity_bits))
     ordered = leveled.select("doc", "number", F.sort_array(F.transform(hashes, key)).alias("keys"))
     prefix_length = f"size(keys) * {100 - percent}L div 100 + 1 + size(keys) div {_TOKENS_PER_EXTRA_HIT}"
+    flip = "word ^ shiftleft(1L, hash(key))"
+    odd_parity = f"aggregate(keys, 0L, (word, key) -> if(key & 1 = 0, word, {flip}))"
     outline = named(
         node="struct(doc, number)",
         size="size(keys)",
-        low=parities(0),
-        high=parities(64),
+        parity=f"aggregate(keys, 0L, (word, key) -> {flip})",
+        odd_parity=f"if(size(keys) < {_LONG_LINE}, 0, {odd_parity})",
         prefix=f"slice(keys, 1, int({prefix_length}))",
     )
     return (
-        ordered.withColumn("bits", F.expr("transform(keys, key -> int(key & 127))"))
-        .select(*named(digest="xxhash64(keys)", check="xxhash64(1, keys)", outline=F.struct(*outline)))
+        ordered.select(*named(digest="xxhash64(keys)", check="xxhash64(1, keys)", outline=F.struct(*outline)))
         .groupBy("digest", "check")
         .agg(*named(outline="min(outline)", copies="count(*)"))
         .where("outline.size > 0")
@@ -147,12 +159,13 @@ def _different_lines(texts: DataFrame, percent: int, rarity_bits: int) -> DataFr
 
 
 def _filters(percent: int) -> str:
-    """SQL for the length, positional and bitmap filters on postings `a` and `b`. `rest` counts from the posted token."""
-    total, differing = "(a.size + b.size)", "bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)"
+    """SQL for the positional, bitmap and length filters on `a` and `b`, whose `rest` starts at the posted token."""
+    odd = f"if(least(a.size, b.size) < {_LONG_LINE}, 0, a.odd_parity ^ b.odd_parity)"
+    total, differing = "(a.size + b.size)", f"bit_count(a.parity ^ b.parity ^ {odd}) + bit_count({odd})"
     return (
-        f"100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size) "
-        f"AND {100 + percent}L * (least(a.rest, b.rest) + {_EXTRA_HITS}) >= {percent}L * {total} "
-        f"AND {100 + percent}L * ({differing}) <= {100 - percent}L * {total}"
+        f"{100 + percent}L * (least(a.rest, b.rest) + {_EXTRA_HITS}) >= {percent}L * {total} "
+        f"AND {100 + percent}L * ({differing}) <= {100 - percent}L * {total} "
+        f"AND 100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size)"
     )
 
 
@@ -162,29 +175,34 @@ def _open_postings(lines: DataFrame, percent: int) -> DataFrame:
     Most postings have no partner that passes the filters, and a semi-join, which stops at the first, finds that out.
     The lists of frequent tokens may be too long for a task and go on unscreened.
     """
-    postings = lines.selectExpr("row", "size", "low", "high", "posexplode(prefix) AS (place, list)").selectExpr(
-        "list", "row", "size", "size - place AS rest", "low", "high"
-    )
-    rare = postings.where(f"list < {_FIRST_FREQUENT_KEY}")
+
+    def post(chosen: DataFrame) -> DataFrame:
+        outline = ("row", "size", "parity", "odd_parity")
+        posted = chosen.selectExpr(*outline, "posexplode(prefix) AS (place, list)")
+        return posted.selectExpr("list", *outline, "size - place AS rest")
+
+    rare = post(lines).where(f"list < {_FIRST_FREQUENT_KEY}")
+    frequent = post(lines.where(f"array_max(prefix) >= {_FIRST_FREQUENT_KEY}")).where(f"list >= {_FIRST_FREQUENT_KEY}")
     has_partner = F.expr(f"a.list = b.list AND {_filters(percent)} AND a.row != b.row")
     screened = rare.alias("a").join(rare.alias("b"), has_partner, "left_semi")
-    remaining = screened.unionByName(postings.where(f"list >= {_FIRST_FREQUENT_KEY}"))
-    return remaining.join(lines.select("row", "node", "copies"), "row").drop("row")
+    return screened.unionByName(frequent).join(lines.select("row", "node", "copies"), "row").drop("row")
 
 
-def _tokens_at(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The set of `tokens` of each line that a `node` names."""
+def _lines_at(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `line` that a `node` names."""
     wanted = stage(nodes.groupBy(*named(key="node.doc")).agg(*named(numbers="collect_list(node.number)")))
     found = annotate(texts, F.col("doc"), wanted, lambda finding: {"numbers": finding["numbers"]})
     split = with_columns_once(found.where("numbers IS NOT NULL"), lines=F.split("text", "\n"))
     picked = split.selectExpr("doc", "inline(transform(numbers, n -> struct(n AS number, lines[n] AS line)))")
-    return picked.select(*named(node="struct(doc, number)", tokens=F.array_distinct(_tokens("line"))))
+    return picked.selectExpr("struct(doc, number) AS node", "line")
 
 
 def _pairs_with_heads(postings: DataFrame, percent: int) -> DataFrame:
     """For each line, at most one pair with the head of a crowded list: the line with most copies, then the earliest."""
-    head = "min(struct(-copies AS rank, node, size, rest, low, high))"
-    heads = postings.groupBy("list").agg(*named(b=head, length="count(*)")).where(f"length > {_CROWD}")
+    head = "min(struct(-copies AS rank, node, size, rest, parity, odd_parity))"
+    crowded = stage(postings.groupBy("list").count().where(f"count > {_CROWD}").select("list"))
+    postings = lookup(postings, crowded, "list", "left_semi")
+    heads = postings.groupBy("list").agg(*named(b=head))
     return (
         lookup(postings.selectExpr("list", "struct(*) AS a"), heads, "list", "inner")
         .where(f"{_filters(percent)} AND a.node != b.node")
@@ -199,4 +217,5 @@ def _verify(pairs: DataFrame, suspects: DataFrame, percent: int) -> DataFrame:
     later = lookup(pairs, suspects.toDF("node", "a"), "node", "inner")
     both = lookup(later, suspects.toDF("earlier", "b"), "earlier", "inner")
     similar = f"{100 + percent}L * size(array_intersect(a, b)) >= {percent}L * (size(a) + size(b))"
-    return both.where(similar).select("node").distinct()
+    sets = named(**{line: F.array_remove(F.array_distinct(_pieces(line)), "") for line in ("a", "b")})
+    return both.select("node", F.inline(F.array(F.struct(*sets)))).where(similar).select("node").distinct()

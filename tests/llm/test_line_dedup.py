@@ -34,7 +34,7 @@ def test_the_query_matches_brute_force(spark, small_sample_dir):
     assert_same_rows(queries.deduplicated_lines(spark, small_sample_dir).collect(), brute_force(rows))
 
 
-@pytest.mark.parametrize("percent, frequent_level", [(80, 128), (55, 40)])
+@pytest.mark.parametrize("percent, frequent_level", [(80, 48), (55, 15)])
 def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent, frequent_level):
     monkeypatch.setattr(joins, "TILE_ROWS", 32)
     monkeypatch.setattr(line_dedup, "_FIRST_FREQUENT_KEY", frequent_level << 53)
