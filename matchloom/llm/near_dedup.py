@@ -30,7 +30,7 @@ from matchloom.llm.joins import meet_in_tiles
 from matchloom.llm.words import BASE, mix, spaced_words, window_hashes
 from matchloom.operators.graph import connected_components
 from matchloom.operators.skew import keep_matching, lookup
-from matchloom.session import stage
+from matchloom.session import stage, staged_result
 
 _CROWD = 16
 _BITMAP_WORDS = 16
@@ -99,6 +99,7 @@ class Similarity:
         )
 
 
+@staged_result
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

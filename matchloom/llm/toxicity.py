@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from matchloom.llm.batches import distinct, sum_over_partitions, with_computed
 from matchloom.llm.expressions import text_of
 from matchloom.llm.words import plain_characters
-from matchloom.session import stage
+from matchloom.session import scratch, stage
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 8
 
@@ -92,7 +92,25 @@ def train_toxicity(
     with the same label count once. Without any labelled text, the model gives every text a score of 0.1.
     """
     examples = labelled.select(F.col(label_col).cast("int").alias("label"), text_of(text_col).alias("text"))
-    examples = stage(examples.where("label IN (0, 1)").distinct())
+    with scratch(labelled.sparkSession):
+        return _train(stage(examples.where("label IN (0, 1)").distinct()), max_features, sample_rows, sample_cells)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
+    """Add `score`, the probability that the whole text is toxic, and `predicted`: 1 from the threshold on, else 0.
+
+    Every row is scored on its own, repeated rows too. A null or empty text gets the score of the bias alone, and an
+    empty table stays empty. Other columns pass through, except that namesakes of the new ones are replaced.
+    """
+
+    def score(texts: pa.Array) -> dict[str, np.ndarray]:
+        scores = model.probabilities(texts)
+        return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
+
+    return with_computed(docs, "score double, predicted int", score, text_of(text_col))
+
+
+def _train(examples: DataFrame, max_features: int, sample_rows: int, sample_cells: int) -> ToxicityModel:
     totals = sum_over_partitions(examples, _count_texts, 2 * _BUCKETS + 1)
     counts, n_texts = totals[:-1].reshape(2, _BUCKETS), float(totals[-1])
 
@@ -111,20 +129,6 @@ def train_toxicity(
     return ToxicityModel(NgramFeatures(buckets), weights * _log_count_ratios(counts, shares), bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
-    """Add `score`, the probability that the whole text is toxic, and `predicted`: 1 from the threshold on, else 0.
-
-    Every row is scored on its own, repeated rows too. A null or empty text gets the score of the bias alone, and an
-    empty table stays empty. Other columns pass through, except that namesakes of the new ones are replaced.
-    """
-
-    def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        scores = model.probabilities(texts)
-        return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
-
-    return with_computed(docs, "score double, predicted int", score, text_of(text_col))
-
-
 def _ngrams(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, where the n-grams start that have no space inside, and their buckets."""
     multiplier = np.uint32(0x9E3779B1)
