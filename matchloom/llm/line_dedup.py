@@ -1,4 +1,4 @@
-"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join in Spark expressions only.
+"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 1. Tokens are counted over all lines, and each line's tokens are ordered rarest first.
 2. Of the lines with the same set of tokens, only the first goes on.
@@ -12,7 +12,7 @@ those that are left are compared with all the rest. A large group of similar lin
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +20,32 @@ from pyspark.sql import functions as F
 from matchloom.functions.columns import named, with_columns_once
 from matchloom.llm.expressions import let, text_of
 from matchloom.llm.joins import annotate, meet_in_tiles
+from matchloom.llm.line_outlines import (
+    HASH_BITS,
+    LEVELS_PER_DOUBLING,
+    LONG_LINE,
+    TOKENS_PER_EXTRA_HIT,
+    arrow_outlines,
+    native_outlines,
+    pieces,
+)
 from matchloom.operators.skew import lookup
-from matchloom.session import stage
+from matchloom.session import stage, staged_result
 
 _CROWD = 16
-
-# A token's key holds its level of frequency above 53 bits of its hash; a level is a third of a doubling.
-_HASH_BITS = 53
-_LEVELS_PER_DOUBLING = 3
+_EXTRA_HITS = f"(least(a.size, b.size) div {TOKENS_PER_EXTRA_HIT})"
 
 # A token below this key occurs under 2 ** 16 times, so one task can hold its list.
-_FIRST_FREQUENT_KEY = (16 * _LEVELS_PER_DOUBLING) << _HASH_BITS
-
-# From this many tokens on, a line has a second word of bitmap, for the tokens with odd keys.
-_LONG_LINE = 56
-
-# That still says little about the longest lines. Per so many tokens, a prefix is one longer and must share one more.
-_TOKENS_PER_EXTRA_HIT = 64
-_EXTRA_HITS = f"(least(a.size, b.size) div {_TOKENS_PER_EXTRA_HIT})"
+_FIRST_FREQUENT_KEY = (16 * LEVELS_PER_DOUBLING) << HASH_BITS
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, rarity_bits: int = 19
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    percent: int = 80,
+    rarity_bits: int = 19,
+    native: bool = True,
 ) -> DataFrame:
     """Remove each line whose tokens have a Jaccard similarity of `percent` or more with those of any earlier line.
 
@@ -50,7 +54,8 @@ def remove_repeated_lines(
     exactly. An earlier line counts even if it is removed itself. Blank lines always stay.
 
     Rarity is counted in 2 ** `rarity_bits` hash buckets, a table that goes to every task. More of them make the join
-    cheaper on a large vocabulary; no number changes the result.
+    cheaper on a large vocabulary; no number changes the result. With `native`, everything is a Spark expression;
+    without it, the two passes over all tokens run in NumPy, which costs less and gives the same result.
 
     Null and empty texts, and rows without an id, stay as they are. Rows that repeat both id and text are one document
     and get the same result; different texts under one id are ordered by their hash. An empty table stays empty. Other
@@ -62,7 +67,16 @@ def remove_repeated_lines(
     document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"))
     texts = docs.where(F.col(id_col).isNotNull()).select(document.alias("doc"), text.alias("text"))
 
-    lines = stage(_different_lines(texts, percent, rarity_bits))
+    kept = _kept_lines(texts, native_outlines if native else arrow_outlines, percent, rarity_bits)
+    marked = annotate(docs, document, kept, lambda finding: {"removed_lines": finding["bits"]})
+    return _without_lines(marked, id_col, text_col)
+
+
+@staged_result
+def _kept_lines(texts: DataFrame, outline: Callable[..., DataFrame], percent: int, rarity_bits: int) -> DataFrame:
+    split = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (number, line)")
+    outlines = outline(split.selectExpr("struct(doc, number) AS node", "line"), percent, rarity_bits)
+    lines = stage(_different_lines(outlines))
     postings = stage(_open_postings(lines, percent))
     suspects = stage(_lines_at(texts, postings.select("node").distinct()))
 
@@ -72,10 +86,7 @@ def remove_repeated_lines(
     hits = meet_in_tiles(probes, postings, f"{_filters(percent)} AND b.node < a.node")
     pairs = hits.groupBy(*named(node="a.node", earlier="b.node", extra=_EXTRA_HITS)).count().where("count > extra")
     removed = settled.unionByName(_verify(pairs, suspects, percent))
-
-    kept = stage(_kept_bits(lines, removed))
-    marked = annotate(docs, document, kept, lambda finding: {"removed_lines": finding["bits"]})
-    return _without_lines(marked, id_col, text_col)
+    return _kept_bits(lines, removed)
 
 
 def _kept_bits(lines: DataFrame, removed: DataFrame) -> DataFrame:
@@ -112,55 +123,19 @@ def _without_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _pieces(line: str) -> Column:
-    """A line's tokens, with repeats and empty strings. Splitting at one character is much faster than at a pattern."""
-    return F.split(reduce(lambda rest, blank: F.replace(rest, F.lit(blank), F.lit(" ")), "\t\v\f\r", F.col(line)), " ")
-
-
-def _rarity_levels(lines: DataFrame, bits: int) -> Column:
-    """An array of each hash bucket's level of frequency. At a byte each, it stays in a processor's cache."""
-    tokens = lines.select(F.explode(_pieces("line")).alias("token"))
-    counts = tokens.groupBy(*named(id=f"xxhash64(token) & {(1 << bits) - 1}")).count()
-    level = f"tinyint(least({_LEVELS_PER_DOUBLING} * log2(coalesce(count, 1)), 127))"
-    buckets = lines.sparkSession.range(1 << bits).join(counts, "id", "left")
-    return buckets.selectExpr(f"sort_array(collect_list(struct(id, {level} AS level))).level").scalar()
-
-
-def _different_lines(texts: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
-    """A numbered `row` per set of tokens: its first line as `node`, its `copies`, `size`, `prefix` and bitmap."""
-    lines = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (number, line)")
-    hashes = F.array_distinct(F.transform(_pieces("line"), lambda piece: F.xxhash64(piece)))
-    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
-
-    def key(code: Column) -> Column:
-        level = F.col("levels")[code.bitwiseAND((1 << rarity_bits) - 1)].cast("long")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(code, 64 - _HASH_BITS))
-
-    # A lambda may not hold a subquery, but it may refer to a column that is one.
-    leveled = lines.withColumn("levels", _rarity_levels(lines, rarity_bits))
-    ordered = leveled.select("doc", "number", F.sort_array(F.transform(hashes, key)).alias("keys"))
-    prefix_length = f"size(keys) * {100 - percent}L div 100 + 1 + size(keys) div {_TOKENS_PER_EXTRA_HIT}"
-    flip = "word ^ shiftleft(1L, hash(key))"
-    odd_parity = f"aggregate(keys, 0L, (word, key) -> if(key & 1 = 0, word, {flip}))"
-    outline = named(
-        node="struct(doc, number)",
-        size="size(keys)",
-        parity=f"aggregate(keys, 0L, (word, key) -> {flip})",
-        odd_parity=f"if(size(keys) < {_LONG_LINE}, 0, {odd_parity})",
-        prefix=f"slice(keys, 1, int({prefix_length}))",
-    )
+def _different_lines(outlines: DataFrame) -> DataFrame:
+    """A numbered `row` per set of tokens, with the outline of its first line and the number of its `copies`."""
     return (
-        ordered.select(*named(digest="xxhash64(keys)", check="xxhash64(1, keys)", outline=F.struct(*outline)))
-        .groupBy("digest", "check")
-        .agg(*named(outline="min(outline)", copies="count(*)"))
-        .where("outline.size > 0")
-        .selectExpr("outline.*", "copies", "monotonically_increasing_id() AS row")
+        outlines.groupBy("digest", "checksum")
+        .agg(*named(first="min(struct(node, size, parity, odd_parity, prefix))", copies="count(*)"))
+        .where("first.size > 0")
+        .selectExpr("first.*", "copies", "monotonically_increasing_id() AS row")
     )
 
 
 def _filters(percent: int) -> str:
     """SQL for the positional, bitmap and length filters on `a` and `b`, whose `rest` starts at the posted token."""
-    odd = f"if(least(a.size, b.size) < {_LONG_LINE}, 0, a.odd_parity ^ b.odd_parity)"
+    odd = f"if(least(a.size, b.size) < {LONG_LINE}, 0, a.odd_parity ^ b.odd_parity)"
     total, differing = "(a.size + b.size)", f"bit_count(a.parity ^ b.parity ^ {odd}) + bit_count({odd})"
     return (
         f"{100 + percent}L * (least(a.rest, b.rest) + {_EXTRA_HITS}) >= {percent}L * {total} "
@@ -217,5 +192,5 @@ def _verify(pairs: DataFrame, suspects: DataFrame, percent: int) -> DataFrame:
     later = lookup(pairs, suspects.toDF("node", "a"), "node", "inner")
     both = lookup(later, suspects.toDF("earlier", "b"), "earlier", "inner")
     similar = f"{100 + percent}L * size(array_intersect(a, b)) >= {percent}L * (size(a) + size(b))"
-    sets = named(**{line: F.array_remove(F.array_distinct(_pieces(line)), "") for line in ("a", "b")})
+    sets = named(**{line: F.array_remove(F.array_distinct(pieces(line)), "") for line in ("a", "b")})
     return both.select("node", F.inline(F.array(F.struct(*sets)))).where(similar).select("node").distinct()

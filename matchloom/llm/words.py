@@ -39,9 +39,14 @@ class Words:
         return np.diff(self.bounds)
 
 
+def exact_words(texts: pa.Array) -> Words:
+    """Whatever lies between ASCII white space."""
+    return _hash_words(*_blank_out(_padded(texts), _WHITE_SPACE))
+
+
 def spaced_words(texts: pa.Array) -> Words:
-    """Whatever lies between ASCII white space, with A to Z in lower case."""
-    return _hash_words(*_blank_out(_padded(pc.ascii_lower(texts)), _WHITE_SPACE))
+    """The `exact_words` with A to Z in lower case."""
+    return exact_words(pc.ascii_lower(texts))
 
 
 def plain_words(texts: pa.Array) -> Words:

@@ -34,10 +34,11 @@ def test_the_query_matches_brute_force(spark, small_sample_dir):
     assert_same_rows(queries.deduplicated_lines(spark, small_sample_dir).collect(), brute_force(rows))
 
 
+@pytest.mark.parametrize("native", [True, False])
 @pytest.mark.parametrize("percent, frequent_level", [(80, 48), (55, 15)])
-def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent, frequent_level):
+def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent, frequent_level, native):
     monkeypatch.setattr(joins, "TILE_ROWS", 32)
-    monkeypatch.setattr(line_dedup, "_FIRST_FREQUENT_KEY", frequent_level << 53)
+    monkeypatch.setattr(line_dedup, "_FIRST_FREQUENT_KEY", frequent_level << line_dedup.HASH_BITS)
     random = Random(percent)
     lines = [words(random, random.randrange(8), vocabulary=12) for _ in range(500)]
     for length in (5, 9, 10, 20, 45, 100, 130, 400, 900):
@@ -46,19 +47,22 @@ def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent,
             lines.append(edited(random, original, random.randrange(length // 5 + 1))[random.randrange(length // 4) :])
     random.shuffle(lines)
     rows = [(at, "\n".join(map(" ".join, lines[at : at + 5]))) for at in range(0, len(lines), 5)]
-    result = remove_repeated_lines(documents(spark, rows), percent=percent, rarity_bits=10)
+    result = remove_repeated_lines(documents(spark, rows), percent=percent, rarity_bits=10, native=native)
     assert_same_rows(result.select(*COLUMNS).collect(), brute_force(rows, percent))
 
 
-def test_nulls_repeats_long_texts_and_clashing_columns(spark):
+@pytest.mark.parametrize("native", [True, False])
+def test_nulls_repeats_long_texts_and_clashing_columns(spark, native):
     long = " ".join(map(str, range(50_000)))
     rows = [(1, None), (2, ""), (3, "a b\n\n \nb\ta a\r\n\nA b"), (4, "a b"), (5, long), (6, f"new\n{long} x\n")]
     rows.append((7, "again\n" * 50_000))
     docs = documents(spark, [*rows, rows[2], (None, "a b\na b")]).selectExpr("*", "'x' AS n_lines", "1 AS doc")
     expected = brute_force(rows)
     expected += [expected[2], (None, "a b\na b", 2, 0, [])]
-    assert_same_rows(remove_repeated_lines(docs, rarity_bits=10).select(*COLUMNS).collect(), expected)
+    result = remove_repeated_lines(docs, rarity_bits=10, native=native)
+    assert_same_rows(result.select(*COLUMNS).collect(), expected)
 
 
-def test_an_empty_table(spark):
-    assert remove_repeated_lines(documents(spark, []), rarity_bits=4).collect() == []
+@pytest.mark.parametrize("native", [True, False])
+def test_an_empty_table(spark, native):
+    assert remove_repeated_lines(documents(spark, []), rarity_bits=4, native=native).collect() == []
