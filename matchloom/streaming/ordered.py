@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.functions.columns import named
+from matchloom.operators.skew import lookup
 from matchloom.session import scratch, stage
-from matchloom.sources.outputs import recall, remember
+from matchloom.sources.outputs import OutputTable, recall, remember
 from matchloom.streaming.runner import BatchHandler
 
 ROWS_PER_BATCH = 5_000_000
@@ -28,6 +30,14 @@ class LogRange:
     batch: int
     overtaken_by: range
 
+    def refuse_overtaken(self, screened: DataFrame, key: str, handled: OutputTable) -> DataFrame:
+        """Give the `reason` `out_of_order` to sound rows whose key is further on in a table of `handled` offsets."""
+        if not self.overtaken_by:
+            return screened
+        reached = handled.read_batch(*self.overtaken_by).groupBy(key).agg(*named(reached="max(log_offset)"))
+        reason = F.expr("coalesce(reason, IF(log_offset <= reached, 'out_of_order', NULL))")
+        return lookup(screened, reached, key).withColumn("reason", reason).select(*screened.columns)
+
 
 def in_log_order(
     folder: str, handle: Callable[[DataFrame, LogRange], object], rows_per_batch: int = ROWS_PER_BATCH
@@ -68,3 +78,5 @@ def in_log_order(
                 if not recall(spark, finished := f"{folder}/{number}-finished-{batch}"):
                     handle(by_range.where(F.col("log_range") == batch).drop("log_range"), LogRange(batch, overtaken_by))
                     remember(spark, finished, lambda: True)
+
+    return handle_ranges

@@ -22,7 +22,6 @@ from matchloom.operators.documents import FULL, Layout, keep_events, rejected_en
 from matchloom.operators.feeds import archive_records, hourly_lines, match_feeds
 from matchloom.operators.match_stats import PLAYER_METRICS, enrich, player_rows, with_contribution
 from matchloom.operators.profiles import GLOBAL_LAYOUT, RECORD_SUMS, roll_up_users
-from matchloom.operators.skew import lookup
 from matchloom.session import cached, run_together
 from matchloom.sources.folders import NamedFolders
 from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable, read_output
@@ -48,9 +47,7 @@ def pairing_step(
         spark, batch = envelopes.sparkSession, at.batch
         waiting = OutputTable(spark, f"{output}/waiting", keys=["match_id"], rows_per_group=DOCUMENTS_PER_GROUP)
         positions = OutputTable(spark, f"{output}/settled")
-        screened = keep_events(screen_envelopes(envelopes, layout))
-        if at.overtaken_by:
-            screened = _refuse_overtaken(screened, positions.read_batch(*at.overtaken_by))
+        screened = at.refuse_overtaken(keep_events(screen_envelopes(envelopes, layout)), "match_id", positions)
         with cached(screened.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as reduced:
             halves = reduced.where("reason IS NULL").drop("payload", "reason")
             met = waiting.read(batch, matching=halves.select("match_id").distinct()) if batch else halves.limit(0)
@@ -68,12 +65,6 @@ def pairing_step(
     return in_log_order(f"{output}/_envelope_ranges", handle, rows_per_batch)
 
 
-def _refuse_overtaken(screened: DataFrame, positions: DataFrame) -> DataFrame:
-    reached = positions.groupBy("match_id").agg(*named(reached="max(log_offset)"))
-    reason = F.expr("coalesce(reason, IF(log_offset <= reached, 'out_of_order', NULL))")
-    return lookup(screened, reached, "match_id").withColumn("reason", reason).select(*screened.columns)
-
-
 def log_pairs(
     envelopes: DataFrame, run: StreamRun, max_wait_s: int | None = None, rows_per_batch: int = ROWS_PER_BATCH
 ) -> None:

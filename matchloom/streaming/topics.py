@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,8 @@ def publish_topics(
     """Publish statuses by user, and each emitted pair's four records by match, to the folder topics under `topics`.
 
     Equal keys share a partition, where their offsets follow log order, and `read_topic` reads each topic as a log.
-    Statuses that do not fit their schema go to `refused`, and unusable envelopes to `quarantine`.
+    Unusable envelopes go to `quarantine`. Statuses go to `refused` if they do not fit their schema, or if they come
+    after a later one of their user was `sent`, since the topic keeps only the last.
     """
     spark = statuses.sparkSession
     if not 0 < partitions <= MAX_PARTITIONS:
@@ -48,22 +49,27 @@ def publish_topics(
         raise ValueError("these topics have another number of partitions; changing it would part equal keys")
 
     def send_statuses(arrived: DataFrame, at: LogRange) -> None:
-        with cached(screen_statuses(arrived)) as screened:
+        sent, refused = (OutputTable(arrived.sparkSession, f"{run.output}/{name}") for name in ("sent", "refused"))
+        with cached(at.refuse_overtaken(screen_statuses(arrived), "user_id", sent)) as screened:
             sound = status_records(screened.where("reason IS NULL")).select(
                 "log_offset",
                 "record",
                 *named(key="user_id", timestamp=F.timestamp_micros(epoch_units("logged_at", MICROS))),
             )
             placed = _place(sound, "key", "log_offset", partitions, f"{run.output}/_status_ends", at.batch)
-            _send({STATUS_TOPIC: placed}, run, at.batch, registry)
-            refused = screened.where("reason IS NOT NULL")
-            OutputTable(arrived.sparkSession, f"{run.output}/refused").append(refused, at.batch)
+            run_together(
+                arrived.sparkSession,
+                lambda: _send(STATUS_TOPIC, placed, run.output, at.batch, registry),
+                lambda: sent.append(sound.selectExpr("key AS user_id", "log_offset"), at.batch),
+                lambda: refused.append(screened.where("reason IS NOT NULL"), at.batch),
+            )
 
     def send_pairs(settled: DataFrame, batch: int) -> None:
         pairs = emitted_pairs(settled).withColumn("timestamp", F.timestamp_seconds("obtained_at"))
         placed = _place(pairs, "match_id", "pair_offset", partitions, f"{run.output}/_match_ends", batch)
         with cached(enrich(placed)) as enriched:
-            _send(pair_feeds(enriched, *_PLACE), run, batch, registry)
+            feeds = pair_feeds(enriched, *_PLACE).items()
+            run_together(settled.sparkSession, *(partial(_send, *feed, run.output, batch, registry) for feed in feeds))
 
     status_step = in_log_order(f"{run.output}/_status_ranges", send_statuses, rows_per_batch)
     await_all(
@@ -119,16 +125,13 @@ def _place(rows: DataFrame, key: str, order: str, partitions: int, notes: str, b
     return counted.withColumn("offset", F.lit(starts)[F.col("partition")] + F.col("offset") - 1)
 
 
-def _send(feeds: Mapping[str, DataFrame], run: StreamRun, batch: int, registry: Registry) -> None:
-    """Append placed records to their topics, and any that fit no schema to `unsent`."""
-
-    def send(topic: str, records: DataFrame) -> None:
-        def table(kind: str) -> OutputTable:
-            return OutputTable(records.sparkSession, f"{run.output}/{kind}/{topic}", rows_per_group=DOCUMENTS_PER_GROUP)
+def _send(topic: str, records: DataFrame, output: str, batch: int, registry: Registry) -> None:
+    """Append placed records to their topic, and any that do not fit the registry's schema to `unsent`."""
 
-        with cached(encode_feed(records, topic, registry)) as messages:
-            table("topics").append(messages.where(F.col("topic") == topic).select(*MESSAGE_COLUMNS), batch)
-            if not (unsent := messages.where(F.col("topic") != topic)).isEmpty():
-                table("unsent").append(unsent, batch)
+    def table(kind: str) -> OutputTable:
+        return OutputTable(records.sparkSession, f"{output}/{kind}/{topic}", rows_per_group=DOCUMENTS_PER_GROUP)
 
-    run_together(SparkSession.active(), *(partial(send, *feed) for feed in feeds.items()))
+    with cached(encode_feed(records, topic, registry)) as messages:
+        table("topics").append(messages.where(F.col("topic") == topic).select(*MESSAGE_COLUMNS), batch)
+        if not (unsent := messages.where(F.col("topic") != topic)).isEmpty():
+            table("unsent").append(unsent, batch)

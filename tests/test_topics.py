@@ -62,6 +62,19 @@ def test_topics_keep_each_key_in_order_through_a_crash_and_a_rerun(spark, tmp_pa
         publish_topics(*(stream_table(spark, inbox, log) for log in logs), run, partitions=3)
 
 
+def test_a_status_that_comes_after_a_later_one_of_its_user_is_refused(spark, tmp_path):
+    run, inbox = StreamRun(f"{tmp_path}/output", f"{tmp_path}/checkpoint"), f"{tmp_path}/data"
+    record = {"riot_id": "a#b", "server": "KR", "status": "COMPLETED", "epoch_time": 1}
+    add_file(inbox, "match_envelopes", [])
+    for arrived in ({5: "a"}, {3: "a", 4: "b"}):
+        statuses = [{**record, "log_offset": offset, "user_id": user} for offset, user in arrived.items()]
+        add_file(inbox, "download_statuses", statuses)
+        publish_topics(*(stream_table(spark, inbox, log) for log in ("download_statuses", "match_envelopes")), run)
+    published = read_topic(spark, f"{run.output}/topics", "download-status")
+    assert sorted(row.key for row in published.collect()) == [b"a", b"b"]
+    assert read_output(spark, f"{run.output}/refused").select("log_offset", "reason").collect() == [(3, "out_of_order")]
+
+
 def test_a_slow_partition_is_exported_whole(spark, tmp_path, output):
     for places in ([(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (1, 0)], [(1, 1), (1, 2), (1, 3)]):
         send(spark, tmp_path, [(*place, envelope_message(str(place))) for place in places])
