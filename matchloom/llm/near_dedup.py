@@ -33,6 +33,7 @@ from matchloom.operators.skew import keep_matching, lookup
 from matchloom.session import stage, staged_result
 
 _CROWD = 16
+_STAR_PASSES = 8
 _BITMAP_WORDS = 16
 _SHINGLES_PER_STEP = 512
 
@@ -154,20 +155,28 @@ def _prefixes(sketches: DataFrame, nodes: DataFrame, similarity: Similarity) ->
 
 
 def _gather_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link each `node` of a crowded list to a hub, its `neighbour`, again and again while large stars are found.
+    """Link each `node` of a crowded list to a hub, its `neighbour`, in a few passes while large stars are found.
 
-    A hub is the member whose prefix is shared most widely, as that of an original is among its edited copies.
+    A list's hub is the member whose prefix is shared most widely, as that of an original is among its edited copies.
+    A node tries its strongest hub, and that of its shortest list in case the first only shares a passage with it.
+    Stars merely save work: whatever they leave is compared in full.
     """
     loose, found = members.select("node", "pull", "prefix"), []
-    while True:
+    for _ in range(_STAR_PASSES):
         postings = loose.selectExpr("node", "pull", "explode(prefix) AS list")
         hubs = postings.groupBy("list").agg(*named(hub="max(struct(pull, node))", length="count(*)"))
-        offers = lookup(postings, hubs.where(f"length > {_CROWD}"), "list", "inner")
-        spokes = stage(_confirm(offers.groupBy("node").agg(*named(neighbour="max(hub).node")), members, similarity))
-        found.append(spokes)
+        offers = (
+            lookup(postings, hubs.where(f"length > {_CROWD}"), "list", "inner")
+            .groupBy("node")
+            .agg(*named(hubs="array_distinct(array(max(hub), min(struct(length, hub)).hub))"))
+            .selectExpr("node", "inline(hubs) AS (pull, neighbour)")
+        )
+        accepted = _confirm(offers, members, similarity).groupBy("node")
+        found.append(spokes := stage(accepted.agg(*named(neighbour="max(struct(pull, neighbour)).neighbour"))))
         if not spokes.groupBy("neighbour").count().where(f"count > {_CROWD}").count():
-            return union_all(*found)
+            break
         loose = loose.join(spokes, "node", "left_anti")
+    return union_all(*found)
 
 
 def _other_candidates(members: DataFrame, spokes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -191,4 +200,4 @@ def _confirm(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     sets = members.selectExpr("node", "struct(size, signature, shingles)")
     one = lookup(pairs, sets.toDF("node", "a"), "node", "inner")
     both = lookup(one, sets.toDF("neighbour", "b"), "neighbour", "inner")
-    return both.where(similarity.confirmed()).select("node", "neighbour")
+    return both.where(similarity.confirmed()).select(*pairs.columns)
