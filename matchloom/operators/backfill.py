@@ -16,6 +16,8 @@ from matchloom.operators.skew import keep_matching, lookup
 # Downloads reach back to the end of this month.
 LOWER_MONTH = "202407"
 
+_STRETCH_S = 30 * DAY_S
+
 
 def route_requests(requests: DataFrame) -> DataFrame:
     """Add each request's `region` and account `queue`, and split its player name from its tag."""
@@ -87,20 +89,20 @@ def list_matches(windows: DataFrame, listings: DataFrame) -> DataFrame:
     """For each distinct window, its account's ranked matches from `start_ts` to `end_ts`, both included.
 
     Joining on the account alone would compare each of a busy account's windows with each of its listings in one task.
-    Instead a window first finds the days on which its account played, and meets the listings day by day. Only days with
-    matches exist, so a window of any width costs no more than the matches in it.
+    Instead a window first finds the thirty-day stretches in which its account played, and meets the listings stretch
+    by stretch. Only stretches with matches exist, so a window of any width costs little more than the matches in it.
     """
     dated = (
         keep_matching(ranked_listings(listings), windows.select("puuid").distinct(), optional=True)
         .where("game_start IS NOT NULL")
         .distinct()
-        .withColumn("day", F.expr(f"game_start div {DAY_S}"))
+        .withColumn("stretch", F.expr(f"game_start div {_STRETCH_S}"))
     )
-    window_days = lookup(windows, dated.select("puuid", "day").distinct(), "puuid", "inner").where(
-        f"day BETWEEN start_ts div {DAY_S} AND end_ts div {DAY_S}"
+    stretches = lookup(windows, dated.select("puuid", "stretch").distinct(), "puuid", "inner").where(
+        f"stretch BETWEEN start_ts div {_STRETCH_S} AND end_ts div {_STRETCH_S}"
     )
     return (
-        window_days.join(dated, ["puuid", "day"])
+        stretches.join(dated, ["puuid", "stretch"])
         .where("game_start BETWEEN start_ts AND end_ts")
         .groupBy(*windows.columns, "match_id")
         .agg(F.min("game_start").alias("game_start"))
