@@ -13,7 +13,9 @@ _PROSE_TAGS = HEADINGS | {TEXT, "blockquote", "dd", "dl", "dt", "li", "ol", "p",
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 _NAMED_ARTICLE_FACTOR = 3
+_RECORD_DISCOUNT = 9
 _DOMINANT_SHARE = 0.6
+_TITLED_SHARE = 0.15
 _PAGES_TO_PROVE_CONSTANT = 3
 
 
@@ -24,20 +26,21 @@ class _Part(NamedTuple):
     tag: str
     parts: list[_Part]
     weight: float
-    """The text that it held over all pages of the wrapper, outside links, with a constant counted once."""
+    """The usual length of its blocks on the site, outside links. A constant is shared out among its occurrences."""
 
 
 def article_blocks(wrapper: Node) -> list[int]:
     """The numbers of the article's text blocks, in order, for the page that was last aligned with the wrapper.
 
     Furniture and slots that are mostly links are set aside. The article is the heaviest `article` or `main` element,
-    or else the innermost container that holds most of the text that varies. Texts in it that are the same on most of
-    the site's pages belong to the template and are dropped too, unless they are just one of its repeated paragraphs.
+    or else the innermost container that holds most of the text that varies, less any lists of records beside its prose.
+    Texts in it that are the same on most of the site's pages belong to the template and are dropped too, unless they
+    are just one of its repeated paragraphs.
     """
     page = _weigh(wrapper, in_article=False)
     if page is None:
         return []
-    slots = list(_slots(_narrow(page)))
+    slots = list(_slots(_without_records(_narrow(page))))
     often = max(_PAGES_TO_PROVE_CONSTANT, wrapper.count / 2)
     varying = [slot for slot, is_title in slots if is_title or slot.constant is None or slot.count < often]
     # Where little varies, the site's pages are copies of each other and say nothing about its template.
@@ -50,7 +53,8 @@ def _weigh(node: Node, in_article: bool, in_title: bool = False) -> _Part | None
     if node.label == TEXT:
         if not node.blocks or (3 * node.link_chars > 2 * node.chars and not (in_article and in_title)):
             return None
-        return _Part(node, TEXT, [], (node.chars - node.link_chars) / (1 if node.constant is None else node.count))
+        usual = len(node.blocks) * (node.chars - node.link_chars) / node.count
+        return _Part(node, TEXT, [], usual if node.constant is None else usual / node.count)
 
     tag, *words = _name(node)
     children = node.children
@@ -62,10 +66,27 @@ def _weigh(node: Node, in_article: bool, in_title: bool = False) -> _Part | None
     inside = (in_article or named_article, in_title or tag == "h1")
     parts = [part for child in children if (part := _weigh(child, *inside))]
     weight = sum(part.weight for part in parts) * (_NAMED_ARTICLE_FACTOR if named_article else 1)
-    if node.repeated and tag in ("article", "div", "li") and len(parts) > 1:
-        # Repeated records with several fields are comments or teasers more often than they are the article.
-        weight /= _NAMED_ARTICLE_FACTOR**2
-    return _Part(node, tag, parts, weight) if parts else None
+    if not parts:
+        return None
+    whole = _Part(node, tag, parts, weight)
+    return whole._replace(weight=weight / _RECORD_DISCOUNT) if _is_record(whole) else whole
+
+
+def _is_record(part: _Part) -> bool:
+    """Whether a part repeats with several fields and no section heading or inner list, as comments and teasers do."""
+    repeats = part.node.repeated and part.tag in ("article", "div", "li") and len(part.parts) > 1
+    return repeats and not any(inner.tag in ("h1", "h2", "h3", "ol", "ul") for inner in part.parts)
+
+
+def _without_records(region: _Part) -> _Part:
+    """Drop the parts that hold only records and their heading, if a run of paragraphs is left."""
+
+    def lists_records(part: _Part) -> bool:
+        content = [inner for inner in part.parts if inner.tag not in HEADINGS]
+        return _is_record(part) or (bool(content) and all(map(lists_records, content)))
+
+    rest = region._replace(parts=[part for part in region.parts if not lists_records(part)])
+    return rest if any(paragraph.node.repeated for paragraph in _outermost(rest, "p")) else region
 
 
 def _is_furniture(node: Node, tag: str, words: list[str]) -> bool:
@@ -87,17 +108,26 @@ def _narrow(page: _Part) -> _Part:
     if best and (titled or not _has_title(region)):
         return best
     while region.tag != "article":
-        heaviest = max(region.parts, key=lambda part: part.weight)
-        if heaviest.tag in _PROSE_TAGS or not heaviest.tag or heaviest.weight < _DOMINANT_SHARE * _inner_weight(region):
+        total = sum(part.weight for part in region.parts)
+        titled = [part for part in region.parts if part.weight >= _TITLED_SHARE * total and _is_story(part)]
+        best = max(titled or region.parts, key=lambda part: part.weight)
+        if best.tag in _PROSE_TAGS or not best.tag:
             break
-        if any(part.tag in HEADINGS for part in region.parts) and not _has_title(heaviest):
+        if not titled and (best.weight < _DOMINANT_SHARE * total or any(map(_is_headline, region.parts))):
             break
-        region = heaviest
+        region = best
     return region
 
 
-def _inner_weight(part: _Part) -> float:
-    return sum(inner.weight for inner in part.parts)
+def _is_story(part: _Part) -> bool:
+    """A title together with more than a byline."""
+    return _has_title(part) and sum(len(slot.blocks) for slot, is_title in _slots(part) if not is_title) > 1
+
+
+def _is_headline(part: _Part) -> bool:
+    """A heading, or a part with a title that is not the same on every page as a site's name is."""
+    titles = (slot for slot, is_title in _slots(part) if is_title)
+    return part.tag in HEADINGS or any(slot.constant is None or slot.count == 1 for slot in titles)
 
 
 def _outermost(part: _Part, tag: str) -> Iterator[_Part]:

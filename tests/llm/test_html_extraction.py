@@ -3,6 +3,7 @@
 import html
 import re
 from functools import reduce
+from itertools import product
 from random import Random
 
 import pytest
@@ -27,6 +28,9 @@ LAYOUTS = [
     "<div class=x>" + "<div class=y><div class=u>{noise}</div><p>{long}</p></div>" * 3 + "</div></div></form>",
     f"<table><tr><td class=l>{LINKS}<td class=m><h2>{{title}}</h2>{{body}}<td class=r>{{noise}}</table>"
     "<div class=cookie-notice>{long}</div><form><p>{long}</p></form>",
+    "<div class=a><h1>Site</h1></div><div class=b><div class=t><h1>{title}</h1></div><div class=d>{body}</div>"
+    "<div class=x><h3>{noise}</h3>" + "<div class=y><div class=u>{noise}</div><p>{long}</p></div>" * 2 + "</div></div>",
+    "<div class=c><h1>{title}</h1>{body}</div><div class=x>" + "<div class=y><p>{long}</p></div>" * 3 + "</div>",
 ]
 
 
@@ -64,11 +68,11 @@ def test_articles_are_found_in_other_layouts(spark):
     def sentence(count):
         return " ".join(words(random, count))
 
-    for number in range(60):
+    for number, layout in product(range(15), range(len(LAYOUTS))):
         title, *paragraphs = sentence(5), *(sentence(40) for _ in range(random.randint(2, 5)))
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-        url = f"https://site{number % 4}.example/{number}"
-        rows.append((url, LAYOUTS[number % 4].format(title=title, body=body, noise=sentence(4), long=sentence(90))))
+        url = f"https://site{layout}.example/{number}"
+        rows.append((url, LAYOUTS[layout].format(title=title, body=body, noise=sentence(4), long=sentence(90))))
         expected.append((url, "\n".join([title, *paragraphs])))
     assert sorted(extracted(spark, rows)) == sorted(expected)
 
@@ -81,8 +85,9 @@ def test_articles_are_found_in_other_layouts(spark):
         ("<p>a</p><p hidden>no</p><svg/><p>b<style>never closed", "a\nb"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         ("<div>" * 5_000 + "deep", "deep"),
+        ("<div class=a><h1>A long title</h1></div><div class=b><p>Short</p></div>", "A long title\nShort"),
     ],
-    ids=["inline", "skipped", "hidden", "empty", "deep"],
+    ids=["inline", "skipped", "hidden", "empty", "deep", "short"],
 )
 def test_broken_and_inline_markup(markup, text):
     page, blocks = read_page(markup)
