@@ -112,8 +112,10 @@ def _without_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         gone = F.array_compact(F.transform(lines, lambda line, number: F.when(~stays(line, number), number)))
         return F.struct(*named(rest=F.array_join(F.filter(lines, stays), "\n"), gone=gone, total=F.size(lines)))
 
+    # Unlike a plain column, a generator is not copied into later filters, so each text is sifted once.
+    once = F.explode(F.array(let(F.split(text_of(text_col), "\n"), sift)))
     sifted, given = F.col("removed_lines"), F.col(text_col)
-    return docs.withColumn("removed_lines", let(F.split(text_of(text_col), "\n"), sift)).withColumns(
+    return docs.withColumn("removed_lines", once).withColumns(
         {
             text_col: F.when(F.size(sifted["gone"]) > 0, sifted["rest"]).otherwise(given),
             "n_lines": F.when(given != "", sifted["total"]).otherwise(0),

@@ -105,7 +105,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus."""
-    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir), native=False)
     return cleaned.select("doc_id", "text", "n_lines", "n_removed", "removed_lines")
 
 
