@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named, with_columns_once
-from matchloom.llm.expressions import let, text_of
+from matchloom.llm.expressions import let
 from matchloom.llm.joins import annotate, meet_in_tiles
 from matchloom.llm.line_outlines import (
     HASH_BITS,
@@ -63,7 +63,7 @@ def remove_repeated_lines(
     """
     if not 5 <= percent <= 100:
         raise ValueError("percent must be from 5 to 100")
-    text = text_of(text_col)
+    text = _raw_text(text_col)
     document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"))
     texts = docs.where(F.col(id_col).isNotNull()).select(document.alias("doc"), text.alias("text"))
 
@@ -72,6 +72,11 @@ def remove_repeated_lines(
     return _without_lines(marked, id_col, text_col)
 
 
+def _raw_text(text_col: str) -> Column:
+    """The text, with null as empty. Splitting it repairs broken UTF-8 anyway, so no pass is spent on that."""
+    return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+
 @staged_result
 def _kept_lines(texts: DataFrame, outline: Callable[..., DataFrame], percent: int, rarity_bits: int) -> DataFrame:
     split = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (number, line)")
@@ -113,7 +118,7 @@ def _without_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return F.struct(*named(rest=F.array_join(F.filter(lines, stays), "\n"), gone=gone, total=F.size(lines)))
 
     # Unlike a plain column, a generator is not copied into later filters, so each text is sifted once.
-    once = F.explode(F.array(let(F.split(text_of(text_col), "\n"), sift)))
+    once = F.explode(F.array(let(F.split(_raw_text(text_col), "\n"), sift)))
     sifted, given = F.col("removed_lines"), F.col(text_col)
     return docs.withColumn("removed_lines", once).withColumns(
         {

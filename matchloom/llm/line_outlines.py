@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ OUTLINE = "digest long, checksum long, size int, parity long, odd_parity long, p
 HASH_BITS = 56
 LEVELS_PER_DOUBLING = 3
 _HIGHEST_LEVEL = 127
+_LANE_BITS = 3
 
-# From this many tokens on, a line has a second word of bitmap, for the tokens with odd keys.
+# From this many tokens on, a line has a second word of bitmap, for the half of the tokens whose keys have bit 6 set.
 LONG_LINE = 56
 
 # That still says little about the longest lines. Per so many tokens, a prefix is one longer and must share one more.
@@ -35,36 +37,57 @@ TOKENS_PER_EXTRA_HIT = 64
 
 def pieces(line: str) -> Column:
     """A line's tokens, with repeats and empty strings. Splitting at one character is much faster than at a pattern."""
-    return F.split(reduce(lambda rest, blank: F.replace(rest, F.lit(blank), F.lit(" ")), "\t\v\f\r", F.col(line)), " ")
+    has_other_blanks = reduce(or_, (F.col(line).contains(blank) for blank in "\t\v\f\r"))
+    return F.when(has_other_blanks, F.split(line, r"\s")).otherwise(F.split(line, " "))
+
+
+def _frequency_levels(lines: DataFrame, mask: int) -> DataFrame:
+    """One row with an array of each hash bucket's level of frequency. That of the empty string is the highest.
+
+    Neighbouring buckets are counted in the columns of one group, which keeps the table of counts small and fast.
+    """
+    tokens = lines.select(F.explode(pieces("line")).alias("token"))
+    buckets = tokens.selectExpr(f"int(xxhash64(token) & {mask}) AS bucket")
+    lanes = range(1 << _LANE_BITS)
+    counts = (
+        buckets.select(*named(id=f"shiftright(bucket, {_LANE_BITS})", lane=f"shiftleft(1L, bucket & {lanes[-1]})"))
+        .groupBy("id")
+        .agg(F.array(*(F.expr(f"sum(shiftright(lane, {lane}) & 1)") for lane in lanes)).alias("counts"))
+    )
+    is_empty = f"id * {len(lanes)} + lane = xxhash64('') & {mask}"
+    level = f"least(if({is_empty}, NULL, {LEVELS_PER_DOUBLING} * log2(greatest(counts[lane], 1))), {_HIGHEST_LEVEL})"
+    levels = f"transform(sequence(0, {lanes[-1]}), lane -> tinyint({level}))"
+    groups = lines.sparkSession.range((mask >> _LANE_BITS) + 1).join(counts, "id", "left")
+    return groups.selectExpr(f"flatten(sort_array(collect_list(struct(id, {levels} AS levels))).levels)")
 
 
 def native_outlines(lines: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     """The outlines, without any Python on the executors."""
     mask = (1 << rarity_bits) - 1
-    counts = lines.select(F.explode(pieces("line")).alias("token")).groupBy(*named(id=f"xxhash64(token) & {mask}"))
-    level = f"tinyint(least({LEVELS_PER_DOUBLING} * log2(coalesce(count, 1)), {_HIGHEST_LEVEL}))"
-    buckets = lines.sparkSession.range(mask + 1).join(counts.count(), "id", "left")
-    levels = buckets.selectExpr(f"sort_array(collect_list(struct(id, {level} AS level))).level")
 
     def key(code: Column) -> Column:
-        rank = F.col("levels")[code.bitwiseAND(mask)].cast("long")
+        # Spark sorts an array without boxing its elements only if it knows that none is null.
+        rank = F.coalesce(F.col("levels")[code.bitwiseAND(mask)].cast("long"), F.lit(0))
         return F.shiftleft(rank, HASH_BITS).bitwiseOR(F.shiftrightunsigned(code, 64 - HASH_BITS))
 
-    hashes = F.array_distinct(F.transform(pieces("line"), lambda piece: F.xxhash64(piece)))
-    keys = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), key))
-    flip = "word ^ shiftleft(1L, hash(key))"
-    odd_parity = f"aggregate(keys, 0L, (word, key) -> if(key & 1 = 0, word, {flip}))"
+    # Whatever feeds a lambda is interpreted, so the set operations come last, where they are compiled.
+    all_keys = F.transform(F.transform(pieces("line"), lambda piece: F.xxhash64(piece)), key)
+    empty = f"shiftleft({_HIGHEST_LEVEL}L, {HASH_BITS}) | shiftrightunsigned(xxhash64(''), {64 - HASH_BITS})"
+    keys = F.sort_array(F.array_except(all_keys, F.array(F.expr(empty))))
+    odd_parity = "aggregate(keys, 0L, (word, key) -> word ^ shiftleft(shiftright(key, 6) & 1, int(key & 63)))"
     prefix_length = f"size(keys) * {100 - percent}L div 100 + 1 + size(keys) div {TOKENS_PER_EXTRA_HIT}"
     outline = named(
         digest="xxhash64(keys)",
         checksum="xxhash64(1, keys)",
         size="size(keys)",
-        parity=f"aggregate(keys, 0L, (word, key) -> {flip})",
+        parity="aggregate(keys, 0L, (word, key) -> word ^ shiftleft(1L, int(key & 63)))",
         odd_parity=f"if(size(keys) < {LONG_LINE}, 0, {odd_parity})",
         prefix=f"slice(keys, 1, int({prefix_length}))",
     )
-    # A lambda may not hold a subquery, but it may refer to a column that is one.
-    return lines.withColumn("levels", levels.scalar()).select("node", keys.alias("keys")).select("node", *outline)
+    # A lambda may not hold a subquery, but it may refer to a column that is one. With a second reference, the optimizer
+    # would no longer inline that column, and would copy the array into every row.
+    with_levels = lines.withColumn("levels", _frequency_levels(lines, mask).scalar())
+    return with_levels.select("node", keys.alias("keys")).select("node", *outline)
 
 
 def arrow_outlines(lines: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
