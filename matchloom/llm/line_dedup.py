@@ -26,6 +26,7 @@ from matchloom.llm.line_outlines import (
     LONG_LINE,
     TOKENS_PER_EXTRA_HIT,
     arrow_outlines,
+    lines_of,
     native_outlines,
     pieces,
 )
@@ -79,7 +80,7 @@ def _raw_text(text_col: str) -> Column:
 
 @staged_result
 def _kept_lines(texts: DataFrame, outline: Callable[..., DataFrame], percent: int, rarity_bits: int) -> DataFrame:
-    split = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (number, line)")
+    split = texts.select("doc", F.posexplode(lines_of("text")).alias("number", "line"))
     outlines = outline(split.selectExpr("struct(doc, number) AS node", "line"), percent, rarity_bits)
     lines = stage(_different_lines(outlines))
     postings = stage(_open_postings(lines, percent))
@@ -114,15 +115,19 @@ def _without_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             is_kept = F.getbit(F.col("removed_lines")[F.shiftright(number, 6)], number % 64) == 1
             return F.when(is_kept | F.col(id_col).isNull(), True).otherwise(~line.rlike(r"\S"))
 
-        gone = F.array_compact(F.transform(lines, lambda line, number: F.when(~stays(line, number), number)))
-        return F.struct(*named(rest=F.array_join(F.filter(lines, stays), "\n"), gone=gone, total=F.size(lines)))
+        def without(gone: Column) -> Column:
+            rest = F.when(F.size(gone) > 0, F.concat_ws("\n", F.filter(lines, stays)))
+            return F.struct(*named(rest=rest, gone=gone, total=F.size(lines)))
+
+        numbers = F.transform(lines, lambda line, number: F.when(~stays(line, number), number))
+        return let(F.array_compact(numbers), without)
 
     # Unlike a plain column, a generator is not copied into later filters, so each text is sifted once.
     once = F.explode(F.array(let(F.split(_raw_text(text_col), "\n"), sift)))
     sifted, given = F.col("removed_lines"), F.col(text_col)
     return docs.withColumn("removed_lines", once).withColumns(
         {
-            text_col: F.when(F.size(sifted["gone"]) > 0, sifted["rest"]).otherwise(given),
+            text_col: F.coalesce(sifted["rest"], given),
             "n_lines": F.when(given != "", sifted["total"]).otherwise(0),
             "n_removed": F.size(sifted["gone"]),
             "removed_lines": sifted["gone"],
@@ -141,13 +146,17 @@ def _different_lines(outlines: DataFrame) -> DataFrame:
 
 
 def _filters(percent: int) -> str:
-    """SQL for the positional, bitmap and length filters on `a` and `b`, whose `rest` starts at the posted token."""
-    odd = f"if(least(a.size, b.size) < {LONG_LINE}, 0, a.odd_parity ^ b.odd_parity)"
-    total, differing = "(a.size + b.size)", f"bit_count(a.parity ^ b.parity ^ {odd}) + bit_count({odd})"
+    """SQL for the bitmap, length and positional filters on `a` and `b`, whose `rest` starts at the posted token.
+
+    The bitmap rejects most pairs and comes first. Its second word counts if every line long enough for `a` has one.
+    """
+    one_word = "bit_count(a.parity ^ b.parity)"
+    two_words = "bit_count(a.parity ^ b.parity ^ a.odd_parity ^ b.odd_parity) + bit_count(a.odd_parity ^ b.odd_parity)"
+    total, differing = "(a.size + b.size)", f"if(a.size > {100 * LONG_LINE // percent}, {two_words}, {one_word})"
     return (
-        f"{100 + percent}L * (least(a.rest, b.rest) + {_EXTRA_HITS}) >= {percent}L * {total} "
-        f"AND {100 + percent}L * ({differing}) <= {100 - percent}L * {total} "
-        f"AND 100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size)"
+        f"{100 + percent}L * {differing} <= {100 - percent}L * {total} "
+        f"AND 100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size) "
+        f"AND {100 + percent}L * (least(a.rest, b.rest) + {_EXTRA_HITS}) >= {percent}L * {total}"
     )
 
 
@@ -155,26 +164,23 @@ def _open_postings(lines: DataFrame, percent: int) -> DataFrame:
     """The prefix postings that may lead to a match, each with its line's `node` and `copies`.
 
     Most postings have no partner that passes the filters, and a semi-join, which stops at the first, finds that out.
-    The lists of frequent tokens may be too long for a task and go on unscreened.
+    The lists of frequent tokens may be too long for a task: their postings meet only their own line, and all go on.
     """
-
-    def post(chosen: DataFrame) -> DataFrame:
-        outline = ("row", "size", "parity", "odd_parity")
-        posted = chosen.selectExpr(*outline, "posexplode(prefix) AS (place, list)")
-        return posted.selectExpr("list", *outline, "size - place AS rest")
-
-    rare = post(lines).where(f"list < {_FIRST_FREQUENT_KEY}")
-    frequent = post(lines.where(f"array_max(prefix) >= {_FIRST_FREQUENT_KEY}")).where(f"list >= {_FIRST_FREQUENT_KEY}")
-    has_partner = F.expr(f"a.list = b.list AND {_filters(percent)} AND a.row != b.row")
-    screened = rare.alias("a").join(rare.alias("b"), has_partner, "left_semi")
-    return screened.unionByName(frequent).join(lines.select("row", "node", "copies"), "row").drop("row")
+    outline = ["row", "size", "parity", "odd_parity"]
+    # Nothing here is null, but Parquet cannot say so, and the join would test each column of each pair.
+    posted = lines.selectExpr(*outline, "posexplode(prefix) AS (place, list)").fillna(0)
+    postings = posted.selectExpr("list", *outline, "size - place AS rest")
+    meet = " = ".join(f"if({side}.list < {_FIRST_FREQUENT_KEY}, {side}.list, ~{side}.row)" for side in "ab")
+    goes_on = F.expr(f"{meet} AND ({_filters(percent)} AND a.row != b.row OR a.list >= {_FIRST_FREQUENT_KEY})")
+    screened = postings.alias("a").join(postings.alias("b"), goes_on, "left_semi")
+    return screened.join(lines.select("row", "node", "copies"), "row").drop("row")
 
 
 def _lines_at(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each `line` that a `node` names."""
     wanted = stage(nodes.groupBy(*named(key="node.doc")).agg(*named(numbers="collect_list(node.number)")))
     found = annotate(texts, F.col("doc"), wanted, lambda finding: {"numbers": finding["numbers"]})
-    split = with_columns_once(found.where("numbers IS NOT NULL"), lines=F.split("text", "\n"))
+    split = with_columns_once(found.where("numbers IS NOT NULL"), lines=lines_of("text"))
     picked = split.selectExpr("doc", "inline(transform(numbers, n -> struct(n AS number, lines[n] AS line)))")
     return picked.selectExpr("struct(doc, number) AS node", "line")
 

@@ -27,6 +27,7 @@ HASH_BITS = 56
 LEVELS_PER_DOUBLING = 3
 _HIGHEST_LEVEL = 127
 _LANE_BITS = 3
+_OTHER_BLANKS = "\t\v\f\r"
 
 # From this many tokens on, a line has a second word of bitmap, for the half of the tokens whose keys have bit 6 set.
 LONG_LINE = 56
@@ -35,10 +36,16 @@ LONG_LINE = 56
 TOKENS_PER_EXTRA_HIT = 64
 
 
+def lines_of(text: str) -> Column:
+    """A text's lines, with a space for each other kind of white space. Most texts have none and are not rewritten."""
+    has_other_blanks = reduce(or_, (F.col(text).contains(blank) for blank in _OTHER_BLANKS))
+    spaced = F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")
+    return F.split(F.when(has_other_blanks, spaced).otherwise(F.col(text)), "\n")
+
+
 def pieces(line: str) -> Column:
-    """A line's tokens, with repeats and empty strings. Splitting at one character is much faster than at a pattern."""
-    has_other_blanks = reduce(or_, (F.col(line).contains(blank) for blank in "\t\v\f\r"))
-    return F.when(has_other_blanks, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    """The tokens of one of `lines_of`, with repeats and empty strings. One character splits faster than a pattern."""
+    return F.split(line, " ")
 
 
 def _frequency_levels(lines: DataFrame, mask: int) -> DataFrame:
