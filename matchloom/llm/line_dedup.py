@@ -60,7 +60,7 @@ def remove_repeated_lines(
 
     Null and empty texts, and rows without an id, stay as they are. Rows that repeat both id and text are one document
     and get the same result; different texts under one id are ordered by their hash. An empty table stays empty. Other
-    columns pass through, except that namesakes of the new ones are replaced.
+    columns pass through, except that namesakes of the new ones are replaced. Bytes that are not UTF-8 count as U+FFFD.
     """
     if not 5 <= percent <= 100:
         raise ValueError("percent must be from 5 to 100")

@@ -63,6 +63,15 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark, native):
     assert_same_rows(result.select(*COLUMNS).collect(), expected)
 
 
+@pytest.mark.parametrize("native", [True, False])
+def test_broken_bytes_and_rare_white_space(spark, native):
+    # These texts are made up and deliberately corrupted.
+    rows = [(1, b"a\xff b c"), (2, b"c\x0bb\x0ca\xfe\nd\te")]
+    docs = spark.createDataFrame(rows, "doc_id long, raw binary").selectExpr("doc_id", "string(raw) AS text")
+    result = remove_repeated_lines(docs, rarity_bits=2, native=native)
+    assert_same_rows(result.where("n_removed > 0").select(*COLUMNS).collect(), [(2, "d\te", 2, 1, [0])])
+
+
 @pytest.mark.parametrize("native", [True, False])
 def test_an_empty_table(spark, native):
     assert remove_repeated_lines(documents(spark, []), rarity_bits=4, native=native).collect() == []
