@@ -2,40 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import groupby, islice
+import json
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from matchloom.functions.columns import named
 from matchloom.llm.article import article_blocks
 from matchloom.llm.batches import slabs, with_computed
 from matchloom.llm.expressions import text_of
 from matchloom.llm.joins import annotate
 from matchloom.llm.markup import read_page
-from matchloom.llm.wrappers import Node, align, from_json, to_json
-from matchloom.session import stage
+from matchloom.llm.wrappers import Tally, from_json, generalize, locate, to_json
+from matchloom.operators.skew import lookup
+from matchloom.session import stage, staged_result
 
-MAX_WRAPPER_NODES = 512
-
-_WRAPPERS = "host string, wrapper string"
-_MERGE_SALTS = 256
+_TALLY_SLAB_BYTES = 4 << 20
+_SUMS = ("pages", "count", "chars", "link_chars")
+_TALLIES = pa.schema(
+    {"host": pa.string(), "place": pa.binary(), "repeated": pa.bool_(), "constants": pa.list_(pa.int64())}
+    | dict.fromkeys(_SUMS, pa.int64())
+)
 
 
+@staged_result
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The `wrapper` of each `host`, as JSON for `wrappers.from_json`. Pages without a host have none.
+    """The wrapper of each `host`, as a row per `place` with a `wrappers.Tally`. Pages without a host have none.
 
-    Pages are aligned where they are read, so only wrappers are shuffled. Those are merged in two steps, the first
-    salted, so a host with most of the pages is no burden. An alignment that would take a wrapper beyond
-    `MAX_WRAPPER_NODES` is not kept; extraction aligns every page again, so such a page loses nothing by it.
+    Every page counts, whatever its size, and the result does not depend on the order or partitioning of the pages. They
+    are tallied where they are read, so only tallies are shuffled, and no task ever has to hold a host's whole wrapper.
     """
-    hosted = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html")).where("host != ''")
-    wrappers = hosted.mapInArrow(_align_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))], ["host"]):
-        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(_merge, _WRAPPERS)
-    return stage(wrappers)
+    tallies = stage(_hosted(pages, url_col, html_col).mapInArrow(_tally_pages, from_arrow_schema(_TALLIES)))
+    totals = tallies.groupBy("host", "place").agg(
+        *(F.sum(name).alias(name) for name in _SUMS), *named(repeated="bool_or(repeated)")
+    )
+    texts = tallies.selectExpr("place", "pages", "explode(constants) AS constant")
+    texts = texts.groupBy("place", "constant").agg(*named(pages="sum(pages)"))
+    on_every_page = lookup(texts, totals.select("place", "pages"), ["place", "pages"], "left_semi")
+    constants = on_every_page.groupBy("place").agg(*named(constants="sort_array(collect_list(constant))"))
+    return totals.join(constants, "place", "left")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -46,55 +58,73 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, url_col: str = "url
     Null or empty markup gives an empty text, repeated rows give the same text, and an empty table stays empty. Other
     columns pass through, except that one named `text` is replaced.
     """
-    keyed = wrappers.selectExpr("host AS key", "wrapper")
-    # The wrapper travels in the column that the result will take over.
-    paired = annotate(pages, _host(url_col), keyed, lambda found: {"text": found["wrapper"]})
-    return with_computed(paired, "text string", _extract, F.col("text"), text_of(html_col))
+    # A page gets only its own places of the wrapper. They are looked up once for all pages with the same layout.
+    hosted = _hosted(pages, url_col, html_col)
+    layouts = hosted.mapInArrow(_list_layouts, "key binary, places array<binary>").distinct()
+    met = lookup(layouts.selectExpr("key", "explode(places) AS place"), wrappers, "place", "inner")
+    entry = F.struct(F.lower(F.hex("place")), F.struct(*_SUMS, "repeated", "constants"))
+    keyed = stage(met.groupBy("key").agg(F.to_json(F.map_from_entries(F.collect_list(entry))).alias("wrapper")))
+
+    layout, wrapper, page = (f"{name}_{uuid.uuid4().hex}" for name in ("layout", "wrapper", "page"))
+
+    def read(hosts: pa.Array, markups: pa.Array) -> dict[str, tuple]:
+        return dict(zip((layout, page), zip(*map(_read, hosts.to_pylist(), markups.to_pylist()))))
+
+    parsed = with_computed(pages, f"{layout} binary, {page} string", read, _host(url_col), text_of(html_col))
+    paired = annotate(parsed, F.col(layout), keyed, lambda found: {wrapper: found["wrapper"]})
+    return with_computed(paired, "text string", _extract, F.col(wrapper), F.col(page)).drop(layout, wrapper, page)
 
 
 def _host(url_col: str) -> Column:
     return F.lower(F.regexp_extract(text_of(url_col), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    for slab in slabs(batches):
-        yield from zip(*(column.to_pylist() for column in slab.columns))
+def _hosted(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    return pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html")).where("host != ''")
 
 
-def _bounded(wrapper: Node | None, other: Node) -> Node | None:
-    aligned = align(wrapper, other) if wrapper else other
-    return wrapper if any(islice(aligned.walk(), MAX_WRAPPER_NODES, None)) else aligned
+def _rows(slab: pa.RecordBatch) -> Iterator[tuple[str, str]]:
+    return zip(*(column.to_pylist() for column in slab.columns))
 
 
-def _as_batch(wrappers: dict[str, Node]) -> pa.RecordBatch:
-    columns = {"host": list(wrappers), "wrapper": list(map(to_json, wrappers.values()))}
-    return pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
+def _tally_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slab in slabs(batches, _TALLY_SLAB_BYTES):
+        tallies: dict[tuple[str, bytes], Tally] = defaultdict(Tally)
+        for host, markup in _rows(slab):
+            page, blocks = read_page(markup)
+            if blocks:
+                for place, nodes in locate(page, host).items():
+                    tallies[host, place].add(nodes)
+        rows = [{"host": host, "place": place, **vars(tally)} for (host, place), tally in tallies.items()]
+        yield pa.RecordBatch.from_pylist(rows, _TALLIES)
 
 
-def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        wrappers: dict[str, Node] = {}
-        for host, markup in _rows([batch]):
-            page, blocks = read_page(markup)
-            if blocks and (aligned := _bounded(wrappers.get(host), page)):
-                wrappers[host] = aligned
-                for node in aligned.walk():
-                    node.blocks = ()
-        yield _as_batch(wrappers)
+def _list_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slab in slabs(batches, _TALLY_SLAB_BYTES):
+        layouts = list({tuple(locate(read_page(markup)[0], host)) for host, markup in _rows(slab)})
+        yield pa.record_batch({"key": list(map(_layout_key, layouts)), "places": list(map(list, layouts))})
+
+
+def _layout_key(places: Iterable[bytes]) -> bytes:
+    return blake2b(b"".join(places), digest_size=16).digest()
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hosts = groupby(_rows(batches), lambda row: row[0])
-    merged = ((host, reduce(_bounded, (from_json(wrapper) for _, wrapper in rows))) for host, rows in hosts)
-    while wrappers := dict(islice(merged, 256)):
-        yield _as_batch(wrappers)
+def _read(host: str, markup: str) -> tuple[bytes, str]:
+    """A page's layout, and the parsed page in lines: its host, its tree and then its blocks."""
+    page, blocks = read_page(markup)
+    return _layout_key(locate(page, host)), "\n".join([json.dumps(host), to_json(page), *blocks])
 
 
-def _extract(wrappers: pa.Array, markups: pa.Array) -> dict[str, list[str]]:
-    load = lru_cache(64)(from_json)
+def _extract(wrappers: pa.Array, pages: pa.Array) -> dict[str, list[str]]:
+    @lru_cache(64)
+    def load(wrapper: str) -> dict[bytes, Tally]:
+        return {bytes.fromhex(place): Tally(**fields) for place, fields in json.loads(wrapper).items()}
 
-    def main_text(wrapper: str | None, markup: str) -> str:
-        page, blocks = read_page(markup)
-        return "\n".join(blocks[number] for number in article_blocks(align(load(wrapper), page) if wrapper else page))
+    def main_text(wrapper: str | None, parsed: str) -> str:
+        host, tree, *blocks = parsed.split("\n")
+        page = from_json(tree)
+        if wrapper:
+            generalize(page, json.loads(host), load(wrapper))
+        return "\n".join(blocks[number] for number in article_blocks(page))
 
-    return {"text": list(map(main_text, wrappers.to_pylist(), markups.to_pylist()))}
+    return {"text": list(map(main_text, wrappers.to_pylist(), pages.to_pylist()))}

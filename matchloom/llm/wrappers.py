@@ -2,14 +2,19 @@
 
 A page is the wrapper that matches only itself. Aligning two wrappers gives one that matches the pages of both: texts
 that differ become slots, adjacent repeats become repeated groups, and what only one side has becomes optional.
+
+The repeats within a page are aligned in pairs. The pages of a site are aligned by the places of their nodes, which
+gives the same in any order and lets the site's wrapper be kept as one `Tally` per place.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 from itertools import groupby
 
 TEXT = "#text"
@@ -52,6 +57,60 @@ class Node:
         return f"({body}){quantifier}" if quantifier else body
 
 
+@dataclass
+class Tally:
+    """What the pages of a site have at one place."""
+
+    pages: int = 0
+    count: int = 0
+    chars: int = 0
+    link_chars: int = 0
+    repeated: bool = False
+    constants: Collection[int] = ()
+    """The checksums of the texts that each of those pages has there."""
+
+    def add(self, nodes: Sequence[Node]) -> None:
+        """Count one more page, given its nodes at this place."""
+        if self.constants or not self.pages:
+            texts = {node.constant for node in nodes} - {None}
+            self.constants = texts.intersection(self.constants) if self.pages else texts
+        self.pages += 1
+        for node in nodes:
+            self.count += node.count
+            self.chars += node.chars
+            self.link_chars += node.link_chars
+            self.repeated |= node.repeated
+
+
+def locate(page: Node, site: str) -> dict[bytes, list[Node]]:
+    """A page's nodes by their place: a digest of the labels that lead there, each numbered among siblings like it.
+
+    A text is also listed under its path, which leaves out the numbers, so an optional sibling cannot hide a constant.
+    """
+    found: dict[bytes, list[Node]] = {}
+    for node, place, path in _places(page, site):
+        found[place] = [node]
+        if node.label == TEXT:
+            found.setdefault(path, []).append(node)
+    return found
+
+
+def generalize(page: Node, site: str, tallies: Mapping[bytes, Tally]) -> None:
+    """Turn a page into its part of the site's wrapper, by adding what all pages have at its places."""
+    fixed = {(place, constant) for place, tally in tallies.items() for constant in tally.constants}
+    for node, place, path in _places(page, site):
+        if (path, node.constant) in fixed:
+            times = tallies[path].pages + 1
+            node.count, node.chars, node.link_chars = times * node.count, times * node.chars, times * node.link_chars
+        elif tally := tallies.get(place):
+            node.count += tally.count
+            node.chars += tally.chars
+            node.link_chars += tally.link_chars
+            node.repeated |= tally.repeated
+            if (place, node.constant) not in fixed:
+                node.constant = None
+
+
 def align(one: Node, other: Node) -> Node:
     """The node that matches whatever either of two nodes with the same label matches."""
     return Node(
@@ -81,23 +140,40 @@ def fold_repeats(siblings: Sequence[Node]) -> Sequence[Node]:
 
 
 def to_json(wrapper: Node) -> str:
-    """A wrapper as text, without its ties to a page at hand."""
+    """A wrapper as one line of text."""
 
     def fields(node: Node) -> list:
-        shape = [node.label, node.children, node.optional, node.repeated]
+        shape = [node.label, len(node.children), node.blocks, node.optional, node.repeated]
         return [*shape, node.count, node.chars, node.link_chars, node.constant]
 
-    return json.dumps(wrapper, default=fields, separators=(",", ":"))
+    return json.dumps(list(map(fields, wrapper.walk())), separators=(",", ":"))
 
 
 def from_json(text: str) -> Node:
     """Undo `to_json`."""
-
-    def build(label: str | list, children: list, *rest: object) -> Node:
-        nodes = [build(*child) for child in children]
-        return Node(label if isinstance(label, str) else _labels(nodes), nodes, *rest)
-
-    return build(*json.loads(text))
+    built: list[Node] = []
+    for label, n_children, blocks, *rest in reversed(json.loads(text)):
+        nodes = built[(first := len(built) - n_children) :]
+        built[first:] = [Node(label if isinstance(label, str) else _labels(nodes), nodes, *rest, tuple(blocks))]
+    return built[0]
+
+
+def _places(page: Node, site: str) -> Iterator[tuple[Node, bytes, bytes]]:
+    """Each element and text with its place and path. Groups add no step, since a page may have their members once."""
+    pending = [(page, _step(b"place", site, 0), _step(b"path", site, 0), {})]
+    while pending:
+        node, place, path, earlier = pending.pop()
+        if isinstance(label := node.label, str):
+            number = earlier[label] = earlier.get(label, 0) + 1
+            place, path, earlier = _step(place, label, number), _step(path, label, 0), {}
+            yield node, place, path
+        for child in reversed(node.children):
+            pending.append((child, place, path, earlier))
+
+
+@lru_cache(1 << 14)
+def _step(above: bytes, label: str, number: int) -> bytes:
+    return blake2b(above + f"{number} {label}".encode(), digest_size=16).digest()
 
 
 def _labels(siblings: Sequence[Node]) -> tuple:

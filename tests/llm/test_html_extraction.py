@@ -77,6 +77,41 @@ def test_articles_are_found_in_other_layouts(spark):
     assert sorted(extracted(spark, rows)) == sorted(expected)
 
 
+def story(number, extra=""):
+    body = f"<p>The first paragraph of story {number}.</p><p>The second paragraph of story {number}.</p>"
+    return f"<article><h1>Title {number}</h1>{extra}{body}<div>Thanks for reading.</div></article>"
+
+
+def story_text(number, *extra):
+    paragraphs = (f"The {which} paragraph of story {number}." for which in ("first", "second"))
+    return "\n".join([f"Title {number}", *extra, *paragraphs])
+
+
+def sidebar(numbers):
+    names = ("".join(chr(ord("k") + int(digit)) for digit in str(number)) for number in numbers)
+    return "<aside>" + "".join(f"<div class={name}>{name}</div>" for name in names) + "</aside>"
+
+
+def test_large_and_varied_pages_lose_their_template_text_at_any_partitioning(spark):
+    rows = [(n, "http://large.example", sidebar(range(300)) + story(n)) for n in range(6)]
+    rows += [(n, "http://varied.example", sidebar(range(200 * n, 200 * n + 200)) + story(n)) for n in range(6, 18)]
+    inferred = []
+    for partitions in (1, 7):
+        pages = spark.createDataFrame(rows, "number int, url string, html string").repartition(partitions)
+        wrappers = infer_wrappers(pages)
+        found = {row.number: row.text for row in extract_main_text(pages, wrappers).collect()}
+        assert found == {number: story_text(number) for number in range(18)}
+        assert dict(wrappers.groupBy("host").max("pages").collect()) == {"large.example": 6, "varied.example": 12}
+        inferred.append(sorted(wrappers.collect(), key=lambda row: row.place))
+    assert inferred[0] == inferred[1]
+
+
+def test_template_text_is_found_behind_an_optional_element_like_it(spark):
+    notes = {number: [f"Note {number}"] * (number % 2) for number in range(8)}
+    rows = [(f"http://a.example/{n}", story(n, "".join(f"<div>{note}</div>" for note in notes[n]))) for n in notes]
+    assert sorted(extracted(spark, rows)) == [(f"http://a.example/{n}", story_text(n, *notes[n])) for n in notes]
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
