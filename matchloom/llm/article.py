@@ -11,6 +11,7 @@ from matchloom.llm.wrappers import TEXT, Node
 # Elements that are part of running text, and the tags and attribute words that name an article.
 _PROSE_TAGS = HEADINGS | {TEXT, "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_LANDMARK_TAGS = frozenset("article h1 main p".split())
 
 _NAMED_ARTICLE_FACTOR = 3
 _RECORD_DISCOUNT = 9
@@ -27,6 +28,13 @@ class _Part(NamedTuple):
     parts: list[_Part]
     weight: float
     """The usual length of its blocks on the site, outside links. A constant is shared out among its occurrences."""
+    has_title: bool = False
+    has_own_title: bool = False
+    """Whether a title in it is not the same on every page, as a site's name is."""
+    body_blocks: int = 0
+    """How many of its blocks lie outside titles."""
+    lists_records: bool = False
+    """Whether it is a record, or holds only records and their heading."""
 
 
 def article_blocks(wrapper: Node) -> list[int]:
@@ -37,7 +45,7 @@ def article_blocks(wrapper: Node) -> list[int]:
     Texts in it that are the same on most of the site's pages belong to the template and are dropped too, unless they
     are just one of its repeated paragraphs.
     """
-    page = _weigh(wrapper, in_article=False)
+    page = _weigh(wrapper)
     if page is None:
         return []
     slots = list(_slots(_without_records(_narrow(page))))
@@ -49,63 +57,101 @@ def article_blocks(wrapper: Node) -> list[int]:
     return sorted(block for slot in varying for block in slot.blocks)
 
 
-def _weigh(node: Node, in_article: bool, in_title: bool = False) -> _Part | None:
-    if node.label == TEXT:
-        if not node.blocks or (3 * node.link_chars > 2 * node.chars and not (in_article and in_title)):
-            return None
-        usual = len(node.blocks) * (node.chars - node.link_chars) / node.count
-        return _Part(node, TEXT, [], usual if node.constant is None else usual / node.count)
-
-    tag, *words = _name(node)
-    children = node.children
-    if _is_furniture(node, tag, words):
-        if not (in_article and "header" in (tag, *words)):
-            return None
-        children = [inner for inner in node.walk() if _name(inner)[0] in HEADINGS and inner is not node]
-    named_article = not _ARTICLE_WORDS.isdisjoint((tag, *words))
-    inside = (in_article or named_article, in_title or tag == "h1")
-    parts = [part for child in children if (part := _weigh(child, *inside))]
+def _weigh(page: Node) -> _Part | None:
+    """Set furniture aside from the top down, then build the parts from the bottom up. Neither step recurses."""
+    holds_main = _holders_of_main(page)
+    top: list[_Part] = []
+    pending, kept = [(page, False, False, top)], []
+    while pending:
+        node, in_article, in_title, siblings = pending.pop()
+        if node.label == TEXT:
+            if node.blocks and (3 * node.link_chars <= 2 * node.chars or (in_article and in_title)):
+                kept.append((node, TEXT, False, [], siblings))
+            continue
+        tag, *words = _name(node)
+        children, parts = node.children, []
+        if _is_furniture(tag, words, id(node) in holds_main):
+            if not (in_article and "header" in (tag, *words)):
+                continue
+            children = [inner for inner in node.walk() if _name(inner)[0] in HEADINGS and inner is not node]
+        named_article = not _ARTICLE_WORDS.isdisjoint((tag, *words))
+        kept.append((node, tag, named_article, parts, siblings))
+        pending += [(child, in_article or named_article, in_title or tag == "h1", parts) for child in children]
+
+    for node, tag, named_article, parts, siblings in reversed(kept):
+        if tag == TEXT:
+            siblings.append(_text_part(node))
+        elif parts:
+            siblings.append(_element_part(node, tag, parts, named_article))
+    return top[0] if top else None
+
+
+def _text_part(node: Node) -> _Part:
+    usual = len(node.blocks) * (node.chars - node.link_chars) / node.count
+    return _Part(node, TEXT, [], usual if node.constant is None else usual / node.count, body_blocks=len(node.blocks))
+
+
+def _element_part(node: Node, tag: str, parts: list[_Part], named_article: bool) -> _Part:
     weight = sum(part.weight for part in parts) * (_NAMED_ARTICLE_FACTOR if named_article else 1)
-    if not parts:
-        return None
-    whole = _Part(node, tag, parts, weight)
-    return whole._replace(weight=weight / _RECORD_DISCOUNT) if _is_record(whole) else whole
-
-
-def _is_record(part: _Part) -> bool:
+    titles = [slot for part in parts for slot, _ in _slots(part)] if tag == "h1" else []
+    content = [part.lists_records for part in parts if part.tag not in HEADINGS]
+    is_record = _is_record(node, tag, parts)
+    return _Part(
+        node,
+        tag,
+        parts,
+        weight / _RECORD_DISCOUNT if is_record else weight,
+        has_title=tag == "h1" or any(part.has_title for part in parts),
+        has_own_title=(
+            any(slot.constant is None or slot.count == 1 for slot in titles)
+            or any(part.has_own_title for part in parts)
+        ),
+        body_blocks=0 if tag == "h1" else sum(part.body_blocks for part in parts),
+        lists_records=is_record or (bool(content) and all(content)),
+    )
+
+
+def _is_record(node: Node, tag: str, parts: list[_Part]) -> bool:
     """Whether a part repeats with several fields and no section heading or inner list, as comments and teasers do."""
-    repeats = part.node.repeated and part.tag in ("article", "div", "li") and len(part.parts) > 1
-    return repeats and not any(inner.tag in ("h1", "h2", "h3", "ol", "ul") for inner in part.parts)
+    repeats = node.repeated and tag in ("article", "div", "li") and len(parts) > 1
+    return repeats and not any(inner.tag in ("h1", "h2", "h3", "ol", "ul") for inner in parts)
 
 
 def _without_records(region: _Part) -> _Part:
     """Drop the parts that hold only records and their heading, if a run of paragraphs is left."""
-
-    def lists_records(part: _Part) -> bool:
-        content = [inner for inner in part.parts if inner.tag not in HEADINGS]
-        return _is_record(part) or (bool(content) and all(map(lists_records, content)))
-
-    rest = region._replace(parts=[part for part in region.parts if not lists_records(part)])
+    rest = region._replace(parts=[part for part in region.parts if not part.lists_records])
     return rest if any(paragraph.node.repeated for paragraph in _outermost(rest, "p")) else region
 
 
-def _is_furniture(node: Node, tag: str, words: list[str]) -> bool:
+def _is_furniture(tag: str, words: list[str], holds_main: bool) -> bool:
     """A form or a name such as `with-sidebar` may also wrap the whole page, and then it holds the main part."""
-    if tag in FURNITURE_TAGS - {"form"}:
+    if tag != "form" and tag in FURNITURE_TAGS:
         return True
     if tag in ("h1", "main") or (tag != "form" and FURNITURE_WORDS.isdisjoint(words)):
         return False
-    inner = [(_name(below)[0], below.repeated) for below in node.walk()]
-    return not (("main", False) in inner or (("h1", False) in inner and {("p", True), ("article", False)} & set(inner)))
+    return not holds_main
+
+
+def _holders_of_main(page: Node) -> set[int]:
+    """The ids of the nodes that hold a `main` element, or a title together with an article or a run of paragraphs."""
+    holders: set[int] = set()
+    landmarks: dict[int, set[tuple[str, bool]]] = {}
+    for node in reversed([node for node in page.walk() if node.children]):
+        inner = landmarks[id(node)] = {(tag, node.repeated)} if (tag := _name(node)[0]) in _LANDMARK_TAGS else set()
+        for child in node.children:
+            inner.update(landmarks.get(id(child), ()))
+        if ("main", False) in inner or (("h1", False) in inner and {("p", True), ("article", False)} & inner):
+            holders.add(id(node))
+    return holders
 
 
 def _narrow(page: _Part) -> _Part:
     """The part that holds the article."""
     region = max(_outermost(page, "main"), key=lambda part: part.weight, default=page)
     articles = list(_outermost(region, "article"))
-    titled = [article for article in articles if _has_title(article)]
+    titled = [article for article in articles if article.has_title]
     best = max(titled or articles, key=lambda part: part.weight, default=None)
-    if best and (titled or not _has_title(region)):
+    if best and (titled or not region.has_title):
         return best
     while region.tag != "article":
         total = sum(part.weight for part in region.parts)
@@ -121,32 +167,30 @@ def _narrow(page: _Part) -> _Part:
 
 def _is_story(part: _Part) -> bool:
     """A title together with more than a byline."""
-    return _has_title(part) and sum(len(slot.blocks) for slot, is_title in _slots(part) if not is_title) > 1
+    return part.has_title and part.body_blocks > 1
 
 
 def _is_headline(part: _Part) -> bool:
     """A heading, or a part with a title that is not the same on every page as a site's name is."""
-    titles = (slot for slot, is_title in _slots(part) if is_title)
-    return part.tag in HEADINGS or any(slot.constant is None or slot.count == 1 for slot in titles)
+    return part.tag in HEADINGS or part.has_own_title
 
 
 def _outermost(part: _Part, tag: str) -> Iterator[_Part]:
-    if part.tag == tag:
-        yield part
-    else:
-        for inner in part.parts:
-            yield from _outermost(inner, tag)
-
-
-def _has_title(part: _Part) -> bool:
-    return any(_outermost(part, "h1"))
-
-
-def _slots(part: _Part, in_title: bool = False) -> Iterator[tuple[Node, bool]]:
-    if part.tag == TEXT:
-        yield part.node, in_title
-    for inner in part.parts:
-        yield from _slots(inner, in_title or part.tag == "h1")
+    pending = [part]
+    while pending:
+        if (part := pending.pop()).tag == tag:
+            yield part
+        else:
+            pending += reversed(part.parts)
+
+
+def _slots(part: _Part) -> Iterator[tuple[Node, bool]]:
+    pending = [(part, False)]
+    while pending:
+        part, in_title = pending.pop()
+        if part.tag == TEXT:
+            yield part.node, in_title
+        pending += [(inner, in_title or part.tag == "h1") for inner in reversed(part.parts)]
 
 
 def _name(node: Node) -> list[str]:

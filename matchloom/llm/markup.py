@@ -30,7 +30,6 @@ FURNITURE_WORDS = frozenset(
     " widget".split()
 )
 
-_MAX_DEPTH = 48
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(script|style|title|noscript|template|textarea|select|button|iframe|svg)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
@@ -82,8 +81,7 @@ class _Page:
             self._end_block()
             while (inner := self._open[-1][0]) == "p" or inner in HEADINGS or inner in _CLOSES.get(tag, ()):
                 self._pop()
-            children = [] if len(self._open) < _MAX_DEPTH else self._open[-1][2]
-            self._open.append((tag, " ".join([tag, *_names(attributes)]), children))
+            self._open.append((tag, " ".join([tag, *_names(attributes)]), []))
             self._open_tags[tag] += 1
         elif tag in _BREAKS:
             self._end_block()
@@ -121,10 +119,10 @@ class _Page:
             self._pieces, self._link_chars = [], 0
 
     def _pop(self) -> str:
-        """Close the innermost element. Beyond the greatest depth, its texts already belong to an outer one."""
+        """Close the innermost element."""
         tag, label, children = self._open.pop()
         self._open_tags[tag] -= 1
-        if children and len(self._open) < _MAX_DEPTH:
+        if children:
             self._open[-1][2].append(Node(label, fold_repeats(children)))
         return tag
 

@@ -10,7 +10,7 @@ gives the same in any order and lets the site's wrapper be kept as one `Tally` p
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -48,13 +48,16 @@ class Node:
 
     def __str__(self) -> str:
         """The wrapper in the notation of regular expressions."""
-        body = "".join(map(str, self.children))
-        if self.label == TEXT:
-            body = "#slot" if self.constant is None else "#fixed"
-        elif isinstance(self.label, str):
-            body = f"<{self.label}>{body}</>"
-        quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({body}){quantifier}" if quantifier else body
+        written: dict[int, str] = {}
+        for node in reversed(list(self.walk())):
+            body = "".join(written[id(child)] for child in node.children)
+            if node.label == TEXT:
+                body = "#slot" if node.constant is None else "#fixed"
+            elif isinstance(node.label, str):
+                body = f"<{node.label}>{body}</>"
+            quantifier = ("", "?", "+", "*")[node.optional + 2 * node.repeated]
+            written[id(node)] = f"({body}){quantifier}" if quantifier else body
+        return written[id(self)]
 
 
 @dataclass
@@ -113,17 +116,30 @@ def generalize(page: Node, site: str, tallies: Mapping[bytes, Tally]) -> None:
 
 def align(one: Node, other: Node) -> Node:
     """The node that matches whatever either of two nodes with the same label matches."""
-    return Node(
-        one.label,
-        _align_siblings(one.children, other.children) if one.label != TEXT else (),
-        one.optional or other.optional,
-        one.repeated or other.repeated,
-        one.count + other.count,
-        one.chars + other.chars,
-        one.link_chars + other.link_chars,
-        one.constant if one.constant == other.constant else None,
-        one.blocks + other.blocks,
-    )
+    pending: list[tuple[Node, Node]] = []
+
+    def pair(ours: Node, theirs: Node) -> Node:
+        both = Node(
+            ours.label,
+            ours.children,
+            ours.optional or theirs.optional,
+            ours.repeated or theirs.repeated,
+            ours.count + theirs.count,
+            ours.chars + theirs.chars,
+            ours.link_chars + theirs.link_chars,
+            ours.constant if ours.constant == theirs.constant else None,
+            ours.blocks + theirs.blocks,
+        )
+        if ours.label != TEXT:
+            pending.append((both, theirs))
+        return both
+
+    # Pages may nest deeper than Python can recurse, so the children wait their turn.
+    aligned = pair(one, other)
+    while pending:
+        node, partner = pending.pop()
+        node.children = _align_siblings(node.children, partner.children, pair)
+    return aligned
 
 
 def fold_repeats(siblings: Sequence[Node]) -> Sequence[Node]:
@@ -180,17 +196,17 @@ def _labels(siblings: Sequence[Node]) -> tuple:
     return tuple([node.label for node in siblings])
 
 
-def _align_siblings(ours: Sequence[Node], theirs: Sequence[Node]) -> list[Node]:
+def _align_siblings(ours: Sequence[Node], theirs: Sequence[Node], pair: Callable[[Node, Node], Node]) -> list[Node]:
     """Explain a mismatch first as a group that one side repeats, and failing that as something optional."""
     if _labels(ours) == _labels(theirs):
-        return list(map(align, ours, theirs))
+        return list(map(pair, ours, theirs))
     units = {node.label for node in (*ours, *theirs) if isinstance(node.label, tuple)}
     ours, theirs = _fold_groups(ours, units), _fold_groups(theirs, units)
     aligned, stretches = [], SequenceMatcher(None, _labels(ours), _labels(theirs)).get_opcodes()
     for outcome, start, end, other_start, other_end in stretches:
         left, right = ours[start:end], theirs[other_start:other_end]
         if outcome == "equal":
-            aligned += map(align, left, right)
+            aligned += map(pair, left, right)
         else:
             aligned += [replace(node, optional=True) for node in (*left, *right)]
     return aligned

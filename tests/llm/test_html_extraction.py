@@ -129,6 +129,20 @@ def test_broken_and_inline_markup(markup, text):
     assert "\n".join(blocks[number] for number in article_blocks(page)) == text
 
 
+@pytest.mark.parametrize("depth", [60, 5_000])
+def test_furniture_and_articles_are_recognized_at_any_depth(spark, depth):
+    unclosed, closed = "<div>" * depth, "</div>" * depth
+    furniture = "<ul class=comments><li>Nice<li>Agreed</ul><footer>Legal</footer>"
+    markups = [
+        f"{unclosed}<nav>Menu</nav><p>One</p><p>Two</p>{furniture}",
+        f"{unclosed}<div>Elsewhere on this site</div><article><p>One</p><p>Two</p></article>",
+        f"{unclosed}<p>One</p><p>Two</p><div class=sidebar>{unclosed}A long way down in the sidebar",
+        f"{unclosed}<p>One</p>{furniture}{closed}{unclosed}<p>Two</p>{closed}",
+    ]
+    rows = [(f"http://site{number}.example", markup) for number, markup in enumerate(markups)]
+    assert sorted(extracted(spark, rows)) == [(url, "One\nTwo") for url, _ in rows]
+
+
 def test_nulls_copies_long_pages_and_an_empty_table(spark):
     random = Random(2)
     lines = [f"line {number}" for number in range(20_000)]
