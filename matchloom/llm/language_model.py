@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a model that is trained on the corpus.
 
-Each word is predicted from the words on both sides of it by a `WindowNetwork`. The most frequent words are tokens of
-their own. The others share tokens by their ending, and split their token's probability by their corpus counts, so
-every word of the corpus has a probability of its own however large the vocabulary is.
+Each word is predicted from the words on both sides of it by a `WindowNetwork`. All words that reach a minimum count are
+tokens of their own, so the network grows with the corpus. The others share tokens by their ending, and split their
+token's probability by their corpus counts, so every word of the corpus has a probability of its own.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
 from matchloom.llm.batches import slabs, sum_over_partitions, with_computed
 from matchloom.llm.expressions import text_of
-from matchloom.llm.window_network import N_TOKENS, Trainer, WindowNetwork
+from matchloom.llm.window_network import N_TOKENS, TokenTree, Trainer, WindowNetwork
 from matchloom.llm.words import mix, spaced_words
 from matchloom.operators.skew import lookup
-from matchloom.session import stage, staged_result
+from matchloom.session import scratch, stage, staged_result
 
 SCHEDULE = ((1, 0.02), (3, 0.01), (12, 0.005))
 """The phases of training: how many parts of the corpus each reads, and its learning rate."""
@@ -47,9 +48,16 @@ class Lexicon:
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's token, and its place in the lexicon or -1."""
         places = self.words.get_indexer(words)
-        has_own = (places >= 0) & (places < N_TOKENS - _SHARED_TOKENS)
+        has_own = (places >= 0) & (places < len(self.tokens) - _SHARED_TOKENS)
         return self.tokens[np.where(has_own, _SHARED_TOKENS + places, words & (_SHARED_TOKENS - 1))], places
 
+    def bases(self) -> np.ndarray:
+        """The token that each one's embedding adds to: a rarer word's ending, or else the token itself."""
+        bases, rarer = np.arange(len(self.tokens)), self.tokens[N_TOKENS:]
+        words = self.words.to_numpy()[N_TOKENS - _SHARED_TOKENS :][: len(rarer)]
+        bases[rarer] = self.tokens[words & (_SHARED_TOKENS - 1)]
+        return bases
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -58,6 +66,7 @@ class LanguageModel:
     parameters: np.ndarray
     lexicon: Lexicon
     word_counts: DataFrame
+    tree: TokenTree
 
 
 def train_language_model(
@@ -66,12 +75,16 @@ def train_language_model(
     lexicon_words: int = 1 << 18,
     schedule: Sequence[tuple[int, float]] = SCHEDULE,
     seed: int = 0,
+    min_count: int = 20,
 ) -> LanguageModel:
     """Count all words, then train the network once on every word of every document.
 
     In each phase, every partition trains a copy of the network on its own texts, and the copies are averaged by the
-    words they saw. The result therefore depends a little on the partitioning. `lexicon_words` bounds how many counts
-    are sent to the tasks; the rest are found by a join, so from a few thousand on it does not change any score.
+    words they saw. The result therefore depends a little on the partitioning.
+
+    Every word that occurs `min_count` times gets a token of its own, however many do; in a small corpus, the next most
+    frequent fill the network's spare outputs. The tasks get the counts of all those words, and of more up to a total of
+    `lexicon_words`. The rest are found by a join, so from a few thousand on that setting does not change any score.
 
     Null and empty texts add nothing, and repeated rows count as often as they occur. An empty table gives a model to
     which all words are about equally unlikely.
@@ -79,16 +92,24 @@ def train_language_model(
     texts = docs.select(text_of(text_col).alias("text"))
     counted = texts.mapInArrow(_count_words, "word long, count long")
     word_counts = stage(counted.groupBy("word").agg(*named(count="sum(count)")))
-    lexicon = _build_lexicon(word_counts, lexicon_words)
+    lexicon = _build_lexicon(word_counts, lexicon_words, min_count)
 
-    parameters = WindowNetwork.untrained(lexicon.totals, seed).parameters
+    network = WindowNetwork.untrained(lexicon.totals, seed, lexicon.bases())
+    parameters, tree = network.parameters, network.tree
     part, parts_read = F.pmod(F.xxhash64("text"), F.lit(sum(parts for parts, _ in schedule))), 0
     for parts, learning_rate in schedule:
-        train = partial(_train_copy, parameters, lexicon, learning_rate)
+        sent = docs.sparkSession.sparkContext.broadcast(parameters)
+        train = partial(_train_copy, sent, tree, lexicon, learning_rate)
         unread = texts.where(part.between(parts_read, parts_read + parts - 1))
-        moved = sum_over_partitions(unread, train, len(parameters) + 1)
-        parameters, parts_read = parameters + moved[:-1] / max(moved[-1], 1), parts_read + parts
-    return LanguageModel(parameters, lexicon, word_counts)
+        with scratch(docs.sparkSession):
+            moved = sum_over_partitions(unread, train, len(parameters) + 1)
+        moved /= max(moved[-1], 1)
+        parameters += moved[:-1]
+        parts_read += parts
+        # The parameters grow with the vocabulary, so no copy of them outlives its phase.
+        sent.destroy()
+        del moved
+    return LanguageModel(parameters, lexicon, word_counts, tree)
 
 
 @staged_result
@@ -104,7 +125,8 @@ def score_pseudo_likelihood(
     Every row is scored on its own, whether its id is null or repeated. A null or empty text has no words, likelihood 0
     and a null perplexity. Other columns are ignored, and an empty table gives an empty result.
     """
-    score = partial(_score_texts, model.parameters, model.lexicon)
+    sent = docs.sparkSession.sparkContext.broadcast(model.parameters)
+    score = partial(_score_texts, sent, model.tree, model.lexicon)
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     scored = with_computed(texts, "n_tokens long, known double, unlisted array<long>", score, F.col("text"))
     scored = stage(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
@@ -131,19 +153,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique_counts(_words_of(slab["text"])[0])), ["word", "count"])
 
 
-def _build_lexicon(word_counts: DataFrame, most_words: int) -> Lexicon:
-    """Collect the most frequent words. Only those above a count that leaves at most `most_words` are ever gathered."""
+def _build_lexicon(word_counts: DataFrame, most_words: int, min_count: int) -> Lexicon:
+    """Collect the words that reach `min_count`, and those above a count that leaves at most `most_words`."""
     levels = word_counts.groupBy(*named(level="floor(16 * log2(count))")).count().collect()
     reached, lowest = 0, -1
     for level, n_words in sorted(levels, reverse=True):
         if (reached := reached + n_words) > most_words:
             lowest = level
             break
-    listed = word_counts.where(f"floor(16 * log2(count)) > {lowest}").toArrow()
+    listed = word_counts.where(f"count >= {min_count} OR floor(16 * log2(count)) > {lowest}").toArrow()
     words, counts = (column.to_numpy() for column in listed.sort_by([("count", "descending"), ("word", "ascending")]))
 
-    own_words, own_counts = words[: N_TOKENS - _SHARED_TOKENS], counts[: N_TOKENS - _SHARED_TOKENS]
-    totals = np.ones(N_TOKENS, np.int64)
+    n_own = max(np.count_nonzero(counts >= min_count), N_TOKENS - _SHARED_TOKENS)
+    own_words, own_counts = words[:n_own], counts[:n_own]
+    totals = np.ones(_SHARED_TOKENS + n_own, np.int64)
     for ending, total in word_counts.groupBy(F.expr(f"word & {_SHARED_TOKENS - 1}")).sum("count").collect():
         totals[ending] += total
     np.subtract.at(totals, own_words & (_SHARED_TOKENS - 1), own_counts)
@@ -153,23 +176,25 @@ def _build_lexicon(word_counts: DataFrame, most_words: int) -> Lexicon:
 
 
 def _train_copy(
-    parameters: np.ndarray, lexicon: Lexicon, learning_rate: float, texts: Iterator[pa.RecordBatch]
+    parameters: Broadcast, tree: TokenTree, lexicon: Lexicon, learning_rate: float, texts: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
     """How far the texts move the parameters, times their number of words, followed by that number."""
-    network, n_words = WindowNetwork(parameters.copy()), 0
-    trainer = Trainer(network, learning_rate)
+    moved, n_words = np.append(parameters.value, np.float32(1)), 0
+    trainer = Trainer(WindowNetwork(moved[:-1], tree), learning_rate)
     for slab in texts:
         words, counts = _words_of(slab["text"])
         trainer.learn(lexicon.look_up(words)[0], counts)
         n_words += len(words)
-    return np.append(network.parameters - parameters, 1) * n_words
+    moved[:-1] -= parameters.value
+    moved *= n_words
+    return moved
 
 
-def _score_texts(parameters: np.ndarray, lexicon: Lexicon, texts: pa.Array) -> dict[str, object]:
+def _score_texts(parameters: Broadcast, tree: TokenTree, lexicon: Lexicon, texts: pa.Array) -> dict[str, object]:
     """Each text's likelihood, short of the log-counts of its `unlisted` words."""
     words, counts = _words_of(texts)
     tokens, places = lexicon.look_up(words)
-    scores = WindowNetwork(parameters).log_probabilities(tokens, counts) - np.log(lexicon.totals)[tokens]
+    scores = WindowNetwork(parameters.value, tree).log_probabilities(tokens, counts) - np.log(lexicon.totals[tokens])
     listed, owners = places >= 0, np.repeat(np.arange(len(texts)), counts)
     scores[listed] += lexicon.log_counts[places[listed]]
     unlisted = pa.ListArray.from_arrays(np.searchsorted(owners[~listed], np.arange(len(texts) + 1)), words[~listed])

@@ -41,6 +41,34 @@ def test_chances_sum_to_one_and_both_sides_are_used():
     assert chances[111] > 0.9
 
 
+def test_a_network_with_more_tokens_than_outputs_has_true_chances_and_gradients():
+    random, size = np.random.default_rng(0), 40_000
+    network = WindowNetwork.untrained(1e6 / np.arange(1, size + 1), 1, random.integers(9, size=size))
+    network.parameters += random.normal(0, 0.2, len(network.parameters))
+    texts = np.array([(size - 1, middle, 3) for middle in range(size)])
+    assert np.exp(network.log_probabilities(texts.ravel(), [3] * size)[1::3]).sum() == pytest.approx(1, abs=1e-4)
+
+    tokens = random.integers(size, size=20).repeat(2)
+    tokens = tokens[np.argsort(network.tree.outputs[tokens])]
+    bordered = np.pad(tokens, 2, constant_values=size)
+    gradient = network.gradient(np.stack([bordered[at : at + 40] for at in (0, 1, 3, 4)], axis=1), tokens)
+    for _ in range(5):
+        step = random.normal(0, 1e-3, len(gradient))
+        moved = (WindowNetwork(network.parameters + sign * step, network.tree) for sign in (-1, 1))
+        down, up = (other.log_probabilities(tokens, [40]) for other in moved)
+        assert (down - up).sum() / 2 == pytest.approx(gradient @ step, abs=1e-4)
+
+
+def test_all_words_that_reach_the_minimum_count_are_told_apart(spark):
+    common = " ".join(f"w{number}" for number in range(6_000))
+    docs = documents(spark, [f"{common} w1 walking w2 w3 talking w4 {common} once{number}" for number in range(60)])
+    model = train_language_model(docs, lexicon_words=5_000)
+    probes = documents(spark, [(1, "w1 walking w2 w3 talking w4"), (2, "w1 talking w2 w3 walking w4")])
+    scores = likelihoods(probes, model)
+    assert scores[1] > scores[2] + 0.01
+    assert len(set(model.lexicon.look_up(model.lexicon.words.to_numpy())[0])) == 6_002
+
+
 def test_training_beats_word_counts_on_held_out_documents(spark, large_sample_dir):
     docs = read_documents(spark, large_sample_dir)
     seen, held_out = docs.where("doc_id % 10 != 0"), docs.where("doc_id % 10 = 0")
