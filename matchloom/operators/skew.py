@@ -127,6 +127,8 @@ def running(
 
 def _crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Whether a row's key may be too large for one task, or None if none is. Keys are counted by hash bucket."""
+    if not keys:
+        return F.lit(True)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
     counts = rows.groupBy(bucket.alias("bucket")).count()
     large_buckets = f"collect_list(struct(*)) FILTER (WHERE count > {CROWD_ROWS})"

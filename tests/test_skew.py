@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matchloom.operators import skew
-from matchloom.operators.skew import keep_matching, lookup, offset_block, running, spread, trailing_sums
+from matchloom.operators.skew import keep_matching, lookup, numbered, offset_block, running, spread, trailing_sums
 from matchloom.plans.index import all_queries, all_statements
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 
@@ -50,6 +50,13 @@ def test_queries_give_the_same_rows_when_every_key_is_cut(spark, odd_dir, monkey
     assert_matches_sql(all_queries()[name](spark, odd_dir), all_statements()[name], odd_dir)
 
 
+def test_rows_without_a_key_are_numbered_in_blocks(spark):
+    rows = spark.range(20).selectExpr("id * 7 % 20 AS value")
+    counted = numbered(rows, [], ["value"], "value div 3", "place")
+    assert_same_rows(counted.collect(), [(value, value + 1) for value in range(20)])
+    assert "hashpartitioning(_block" in final_plan(counted)
+
+
 @pytest.mark.parametrize("block_rows", [3, 4, 100])
 def test_trailing_sums_cross_block_borders(spark, block_rows):
     rows = spark.range(1, 21).selectExpr("'a' AS key", "id AS position")
