@@ -38,10 +38,11 @@ def test_messages_are_sent_only_to_kafka(spark):
 
 def test_catalogue_tables_are_read_in_parallel_slices_under_the_names_of_the_database(spark, odd_dir):
     ours = read_catalog(spark, odd_dir)
-    theirs = ours._replace(players=ours.players.drop("server").withColumnRenamed("user_id", "member_id"))
-    with patch.object(DataFrameReader, "jdbc", side_effect=theirs) as jdbc:
+    players = ours.players.drop("server").withColumnRenamed("user_id", "member_id")
+    theirs = {"match_status": ours.match_status, "player": players, "player_match": ours.player_match}
+    with patch.object(DataFrameReader, "jdbc", side_effect=lambda url, table, **options: theirs[table]) as jdbc:
         read = read_catalog_jdbc(spark, DATABASE, {"user_id": "member_id"}, connections=4)
-    assert [call.args[1] for call in jdbc.call_args_list] == ["match_status", "player", "player_match"]
+    assert sorted(call.args[1] for call in jdbc.call_args_list) == ["match_status", "player", "player_match"]
     assert all(len(set(call.kwargs["predicates"])) == 4 for call in jdbc.call_args_list)
     assert [rows.dtypes for rows in read] == [rows.dtypes for rows in ours]
 
