@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from typing import Iterator
@@ -9,7 +10,8 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,6 +56,16 @@ def with_computed(
     return rows.drop(*added.names).select("*", f"{result}.*").drop(result)
 
 
+def send_to_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with its classes. A worker unpacks it once for all of its tasks."""
+    return spark.sparkContext.broadcast(_Parcel(cloudpickle.dumps(value)))
+
+
+class _Parcel(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def sum_over_partitions(
     rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:

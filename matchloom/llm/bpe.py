@@ -39,7 +39,7 @@ _VISIBLE = np.array([code > 0x20 and code not in (0xC2, 0xE1, 0xE2, 0xE3) for co
 
 # Byte-level vocabularies write the printable Latin-1 bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(code): code for code in _PRINTABLE} | {
+BYTE_OF = {chr(code): code for code in _PRINTABLE} | {
     chr(0x100 + place): code for place, code in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
 
@@ -58,8 +58,8 @@ class BpeTokenizer:
         ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
         tokens = {number: token for token, number in (ids | self._specials).items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
-        self._symbols = np.zeros((2, ord(max(_BYTE_OF)) + 1), np.int64)
-        for character in _BYTE_OF:
+        self._symbols = np.zeros((2, ord(max(BYTE_OF)) + 1), np.int64)
+        for character in BYTE_OF:
             self._symbols[:, ord(character)] = ids[character], ids[character + suffix]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         self.merges = MergeTable(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]), len(self._tokens))
@@ -68,14 +68,14 @@ class BpeTokenizer:
         """The token ids of each text."""
         chunks, chunk_bounds = self._cut(texts)
         chunks = chunks.dictionary_encode()
-        return _regroup(self._encode_chunks(chunks.dictionary), chunks.indices, chunk_bounds)
+        return regroup(self._encode_chunks(chunks.dictionary), chunks.indices, chunk_bounds)
 
     def spellings(self) -> tuple[list[bytes | None], str]:
         """The bytes that each id decodes to, and what stands between two tokens."""
 
         def spell(token: str) -> bytes:
             as_bytes = self._decodes_bytes and token not in self._specials
-            return bytes(map(_BYTE_OF.get, token)) if as_bytes else token.encode()
+            return bytes(map(BYTE_OF.get, token)) if as_bytes else token.encode()
 
         return [token and spell(token) for token in self._tokens.to_pylist()], "" if self._decodes_bytes else " "
 
@@ -107,7 +107,7 @@ class BpeTokenizer:
         blocks = range(0, len(words.dictionary) + 1, _WORDS_PER_CALL)
         word_ids = pa.concat_arrays([self._encode_words(words.dictionary.slice(at, _WORDS_PER_CALL)) for at in blocks])
 
-        ordinary = _regroup(word_ids, words.indices, word_bounds)
+        ordinary = regroup(word_ids, words.indices, word_bounds)
         choices = np.arange(len(chunks))
         choices[list(specials)] = len(chunks) + np.arange(len(specials))
         special_ids = pa.array([[number] for number in specials.values()], ordinary.type)
@@ -165,7 +165,7 @@ def decode_ids(rows: DataFrame, tokenizer: BpeTokenizer, ids_col: str = "token_i
     return with_vocabulary.withColumn("decoded", F.make_valid_utf8(F.array_join(pieces, separator)))
 
 
-def _regroup(lists: pa.ListArray, choices: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+def regroup(lists: pa.ListArray, choices: pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Pick lists by number, and join the picks between each two bounds into one list."""
     picked = lists.take(choices)
     return pa.ListArray.from_arrays(picked.offsets.take(bounds), picked.values)

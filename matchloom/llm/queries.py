@@ -18,11 +18,16 @@ from matchloom.llm.joins import annotate
 from matchloom.llm.language_model import score_pseudo_likelihood, train_language_model
 from matchloom.llm.line_dedup import remove_repeated_lines
 from matchloom.llm.near_dedup import Similarity, find_near_duplicates
+from matchloom.llm.packing import cut_into_pieces, pack_pieces
 from matchloom.llm.pii import BASE_RECOGNIZERS, find_pii
 from matchloom.llm.tables import read_documents, read_text_table
+from matchloom.llm.token_alignment import align_tokens, score_links
 from matchloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from matchloom.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 """The quarter of the documents whose labels no model sees, so that it can be judged on them."""
@@ -33,9 +38,16 @@ def statement(name: str) -> str:
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """A tokenizer's file in the given folder, or in the one that TOKENIZER_DIR names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder) / name
+
+
 def word_tokenizer(folder: str | None = None) -> BpeTokenizer:
-    """The tokenizer of the ready-made queries, from the given folder or the one that TOKENIZER_DIR names."""
-    return BpeTokenizer(Path(folder or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
+    """The tokenizer of the ready-made queries."""
+    return BpeTokenizer(tokenizer_path(TOKENIZER_FILE, folder))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -114,3 +126,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     scored = score_toxicity(docs, toxicity_model(docs, read_text_table(spark, data_dir, "labels")))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual its links are."""
+    byte_level = ByteLevelVocabulary(tokenizer_path(BYTE_TOKENIZER_FILE), plain_specials=True)
+    pieces = PieceVocabulary(tokenizer_path(PIECE_TOKENIZER_FILE))
+    aligned = align_tokens(read_documents(spark, data_dir), byte_level, pieces, link_rule="end")
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "a_linked"}
+    sizes = {name: F.size(column).cast("long") for name, column in lists.items()}
+    described = aligned.withColumns({**sizes, "groups_sha256": F.expr("IF(groups = '', '', sha2(groups, 256))")})
+    scored = score_links(described, "doc_id", *sizes, "groups_sha256")
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
+    vocabulary = ByteLevelVocabulary(tokenizer_path(TOKENIZER_FILE))
+    pieces = cut_into_pieces(read_documents(spark, data_dir), vocabulary, end_id=0)
+    return pack_pieces(pieces.selectExpr("* EXCEPT (tokens)", "crc32(tokens) AS ids_crc32"))

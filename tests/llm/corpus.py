@@ -25,3 +25,13 @@ def edited(random, original, edits):
 def runs_python(rows):
     """Whether a DataFrame's plan calls Python on the executors."""
     return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def hostile_texts(random, count):
+    """Made-up texts that mix all kinds of white space, punctuation, scripts and special-token strings."""
+    parts = [
+        *"az Z9'.,\n\t\r  ",
+        *("the", "'s", "'ll", "...", "\n\n", ";\r", "word", "É", "é", "é", "Σ", "İ", "ß", "日本", "🙂", "\x00", "\x1f"),
+        *("\x85", "\xa0", " ", " ", " ", "　", "—", "<|endoftext|>", "<s>", "</s>", "<0x0A>"),
+    ]
+    return ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(count)]

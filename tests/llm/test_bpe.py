@@ -2,9 +2,7 @@
 
 import hashlib
 import json
-import os
 from itertools import product
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -15,15 +13,14 @@ from tokenizers import Tokenizer
 from matchloom.llm import queries
 from matchloom.llm.bpe import BpeTokenizer, decode_ids, encode_texts
 from matchloom.llm.merges import MergeTable
+from matchloom.llm.queries import tokenizer_path
 from matchloom.llm.tables import read_documents
 from tests.llm.corpus import documents
 
-FOLDER = Path(os.environ["TOKENIZER_DIR"])
-
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def tokenizers(request):
-    return BpeTokenizer(FOLDER / request.param), Tokenizer.from_file(str(FOLDER / request.param))
+    return BpeTokenizer(tokenizer_path(request.param)), Tokenizer.from_file(str(tokenizer_path(request.param)))
 
 
 def library_ids(library, text):
@@ -31,7 +28,7 @@ def library_ids(library, text):
 
 
 def test_the_query_matches_the_library(spark, sample_dir):
-    library = Tokenizer.from_file(str(FOLDER / queries.TOKENIZER_FILE))
+    library = Tokenizer.from_file(str(tokenizer_path(queries.TOKENIZER_FILE)))
 
     def digests(text):
         ids = library_ids(library, text)
@@ -84,7 +81,7 @@ def test_broken_sequences_decode_as_in_the_library(spark, tokenizers):
 
 
 def test_an_unsupported_tokenizer_is_refused(tmp_path):
-    spec = json.loads((FOLDER / "byte_bpe_50k.json").read_text())
+    spec = json.loads(tokenizer_path("byte_bpe_50k.json").read_text())
     spec["model"]["dropout"] = 0.1
     (tmp_path / "tokenizer.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="dropout"):
