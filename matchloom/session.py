@@ -90,13 +90,23 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """A block that gives its disk space back: each action's shuffle files at once, and its staged tables at the end."""
     with ExitStack() as removals:
         removals.callback(_scratch_removals.reset, _scratch_removals.set(removals))
-        removals.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        removals.enter_context(setting(spark, _SHUFFLE_CLEANUP, "true"))
         yield
 
 
