@@ -18,6 +18,12 @@ def frame(schema_id: int, body: Expression) -> Column:
     return F.concat(F.lit(_MAGIC + schema_id.to_bytes(4, "big")), as_column(body).cast("binary"))
 
 
+def has_header(message: Expression) -> Column:
+    """Whether a message begins with byte 0 and a whole schema id."""
+    message = as_column(message)
+    return (F.length(message) >= HEADER_BYTES) & (F.substring(message, 1, 1) == F.lit(_MAGIC))
+
+
 def frame_schema_id(message: Expression) -> Column:
     """The unsigned schema id of a message, or null if it is shorter than a header."""
     message = as_column(message)

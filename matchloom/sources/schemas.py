@@ -35,6 +35,8 @@ TABLE_SCHEMAS = {
         retry_after string, limit_type string, duration_ms int, body string""",
     # Undecoded topic messages and file lines.
     "raw_records": "record_id bigint, source_kind string, source_name string, record_key binary, record_bytes binary",
+    # The schema registry. A topic's current schema is the one with its highest id.
+    "wire_schemas": "schema_id bigint, topic string, schema_json string",
     # The undecoded messages of partitioned topics; offsets compare only within a partition.
     "wire_messages": """
         message_id bigint, topic string, partition_no int, partition_offset bigint, appended_at timestamp_ntz,
