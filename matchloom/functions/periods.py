@@ -7,7 +7,7 @@ session's time zone cannot move a row into another month.
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def parse_month(text: str) -> date:
     return date(int(parts[1]), int(parts[2]), 1)
 
 
+def timestamp_of(time: datetime) -> Column:
+    """A UTC time without a zone as a literal."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def epoch_units(time: Expression, per_second: int = 1) -> Column:
     """A time as whole seconds since the epoch, or as whole units of `1 / per_second` seconds."""
     seconds = (as_column(time) - F.expr(_EPOCH)).cast("decimal(18,6)")
