@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from matchloom.commands import JOBS, OPTIONS, Job
 from matchloom.operators.wire import decode_feed, feed_as_log, undecodable
 from matchloom.plans.index import all_queries
 from matchloom.session import build_session
-from matchloom.sources.catalog_store import Catalog, read_catalog_jdbc
+from matchloom.sources.catalog_store import Catalog, load_catalog, read_catalog_jdbc
 from matchloom.sources.inputs import raw_records_of, read_lines, read_seasons, read_table, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.sources.registry import ENVELOPE_TOPIC, REQUEST_TOPIC, STANDARD_REGISTRY, STATUS_TOPIC, Registry
@@ -55,8 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         "list-refetch",
         inspect.getdoc(write_refetch_list),
-        lambda args: write_refetch_list(_session(), args.output),
+        lambda args: write_refetch_list(_session(), StreamRun(args.output, args.checkpoint)),
         output="the output folder of pair-matches",
+        checkpoint="its checkpoint folder",
     )
     add(
         "send-messages",
@@ -69,8 +71,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
-    unset = ("files", "topic", "topics", "envelopes", "catalog_url", "schemas", "files_per_batch")
-    command.set_defaults(job=job, binary=False, **dict.fromkeys(unset))
+    sources = ("files", "topic", "topics", "envelopes", "catalog", "catalog_url", "schemas")
+    command.set_defaults(job=job, binary=False, interval=None, files_per_batch=None, **dict.fromkeys(sources))
     command.add_argument("--data", help=f"the folder of the input tables ({', '.join(job.inputs)})")
     if job.inputs[0] in ("roster", "dump"):
         command.add_argument("--files", help="read a folder of text files instead of raw_records")
@@ -81,6 +83,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     if "match_envelopes" in job.inputs:
         command.add_argument("--envelopes", help="read the `envelopes` table that publish-fetched writes")
     if set(Catalog._fields) & set(job.inputs):
+        command.add_argument("--catalog", help="read the bucketed catalogue that sync-catalog or index-catalog wrote")
         command.add_argument("--catalog-url", help="read the catalogue tables from this JDBC address")
         if "names" not in job.options:
             command.add_argument("--names", **OPTIONS["names"])
@@ -94,7 +97,9 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     if job.streams:
         command.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
         command.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
-    if job.streams and "rows_per_batch" not in job.options:
+    if job.follows_stream:
+        command.add_argument("--checkpoint", required=True, help="the checkpoint of the job that wrote the output")
+    if job.streams and not job.in_order:
         command.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
     for option in job.options:
         command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
@@ -122,7 +127,7 @@ def _run_job(args: argparse.Namespace) -> None:
     registry = Registry.load(args.schemas, {args.user_field: "userId"}) if args.schemas else STANDARD_REGISTRY
     registry = replace(registry, binary=args.binary)
     inputs = [_open_input(name, place < job.streams, args, registry) for place, name in enumerate(job.inputs)]
-    target = StreamRun(args.output, args.checkpoint, args.interval) if job.streams else args.output
+    target = StreamRun(args.output, args.checkpoint, args.interval) if "checkpoint" in args else args.output
     options = {name: getattr(args, name) for name in job.options if name in args}
     watchers = []
     try:
@@ -149,8 +154,13 @@ def _keep_undecodable(
     return []
 
 
-def _open_input(name: str, streaming: bool, args: argparse.Namespace, registry: Registry) -> DataFrame:
-    """An input from the special source that the arguments give for it, or else from the data folder."""
+def _open_input(
+    name: str, streaming: bool, args: argparse.Namespace, registry: Registry
+) -> DataFrame | Callable[[], DataFrame]:
+    """An input from the special source that the arguments give for it, or else from the data folder.
+
+    The table of schemas changes while a job runs, so it comes as a function that reads it.
+    """
     spark = _session()
     if name == "player_rows":
         return read_output(spark, args.rows)
@@ -165,11 +175,15 @@ def _open_input(name: str, streaming: bool, args: argparse.Namespace, registry:
         return published.stream(published.read().schema) if streaming else published.read()
     if args.topics and (topic := _TOPICS.get(name)):
         return feed_as_log(decode_feed(read_topic(spark, args.topics, topic, streaming), topic, registry), topic)
+    if args.catalog and name in Catalog._fields:
+        return getattr(load_catalog(spark, args.catalog), name)
     if args.catalog_url and name in Catalog._fields:
         return getattr(read_catalog_jdbc(spark, args.catalog_url, vars(args).get("names")), name)
     table = "raw_records" if name in _RAW_KINDS else name
     if not args.data:
         raise SystemExit(f"--data is needed to read {table}")
+    if name == "wire_schemas":
+        return partial(read_table, spark, args.data, name)
     if streaming:
         rows = stream_table(spark, args.data, table, args.files_per_batch)
     else:

@@ -6,12 +6,13 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from matchloom.functions.periods import parse_month
-from matchloom.jobs import catalog, downloads, files, matches, publish, refresh, rollups
+from matchloom.jobs import catalog, downloads, files, matches, publish, recovery, refresh, repair, rollups
 from matchloom.sources.catalog_store import Catalog
 from matchloom.sources.registry import FEED_SCHEMAS
-from matchloom.streaming import aggregates, pairing, topics
+from matchloom.streaming import aggregates, gate, pairing, topics
 from matchloom.streaming import downloads as download_streams
 
 
@@ -31,7 +32,10 @@ OPTIONS = {
     "game_key": {"help": "the JSON key of the statistics in the game feed"},
     "max_wait_s": {"type": int, "help": "give a half up when the next one comes this many seconds later"},
     "within_s": {"type": int, "help": "the seconds in which a task must be delivered"},
-    "rows_per_batch": {"type": int, "help": "work off a backlog in ranges of the log with about this many records"},
+    "evict_after_s": {"type": int, "help": "evict a waiting half once the log has moved on by this many seconds"},
+    "now": {"type": datetime.fromisoformat, "required": True, "help": "the current time in UTC, as 2025-03-15T08:00"},
+    "grace_s": {"type": int, "help": "the seconds after which a taken task without an attempt counts as lost"},
+    "buckets": {"type": int, "help": "the number of buckets of each table; by default one per shuffle partition"},
     "partitions": {"type": int, "help": "the number of partitions of each topic"},
     "compacted": {"nargs": "*", "help": "the topics that keep only each key's last message"},
     "periods": {"nargs": "+", "help": "rebuild only these months and seasons"},
@@ -52,6 +56,10 @@ class Job:
     streams: int = 0
     options: Sequence[str] = ()
     uses_registry: bool = False
+    in_order: bool = False
+    """Whether its result depends on the order of the log, of which files say nothing."""
+    follows_stream: bool = False
+    """Whether it is a batch job that takes the output and checkpoint of a streaming one."""
 
 
 JOBS = {
@@ -71,19 +79,29 @@ JOBS = {
         streams=1,
         options=["lower_month", "include_lower_month"],
     ),
-    "pair-matches": Job(pairing.log_pairs, ["match_envelopes"], streams=1, options=["max_wait_s", "rows_per_batch"]),
-    "fan-out": Job(pairing.fan_out, ["match_envelopes"], streams=1, options=["game_key", "rows_per_batch"]),
-    "hourly-files": Job(pairing.write_hourly_files, ["match_envelopes"], streams=1, options=["rows_per_batch"]),
-    "live-user-stats": Job(
-        pairing.keep_monthly_user_stats, ["match_envelopes", "players"], streams=1, options=["rows_per_batch"]
+    "gate-downloads": Job(
+        gate.gate_downloads,
+        ["download_requests", "download_statuses", "players", "match_listings", "match_status"],
+        streams=2,
+        options=["lower_month", "include_lower_month"],
+        in_order=True,
+    ),
+    "pair-matches": Job(
+        pairing.log_pairs, ["match_envelopes"], streams=1, options=["max_wait_s", "evict_after_s"], in_order=True
     ),
+    "fan-out": Job(pairing.fan_out, ["match_envelopes"], streams=1, options=["game_key"], in_order=True),
+    "repair-feeds": Job(repair.repair_late_halves, ["match_envelopes"], options=["game_key"], follows_stream=True),
+    "hourly-files": Job(pairing.write_hourly_files, ["match_envelopes"], streams=1, in_order=True),
+    "live-user-stats": Job(pairing.keep_monthly_user_stats, ["match_envelopes", "players"], streams=1, in_order=True),
     "publish-topics": Job(
         topics.publish_topics,
         ["download_statuses", "match_envelopes"],
         streams=2,
-        options=["partitions", "rows_per_batch"],
+        options=["partitions"],
         uses_registry=True,
+        in_order=True,
     ),
+    "check-frames": Job(topics.check_frames, ["wire_messages", "wire_schemas"], streams=1),
     "replicate-topics": Job(topics.replicate_topics, ["wire_messages"], streams=1, options=["compacted"]),
     "monthly-averages": Job(aggregates.keep_monthly_averages, ["player_events"], streams=1, options=["current_month"]),
     "play-slices": Job(aggregates.keep_play_slices, ["player_events"], streams=1),
@@ -92,6 +110,12 @@ JOBS = {
     "queue-windows": Job(
         downloads.queue_windows, ["queue_tasks", "download_requests", "players"], options=["lower_month"]
     ),
+    "plan-catch-up": Job(
+        recovery.plan_catch_up, ["players", "queue_tasks", "fetch_attempts"], options=["now", "lower_month"]
+    ),
+    "recover-tasks": Job(
+        recovery.recover_lost_tasks, ["queue_tasks", "fetch_attempts", "match_envelopes"], options=["now", "grace_s"]
+    ),
     "write-manifest": Job(downloads.write_manifest, ["queue_tasks"], options=["host"]),
     "write-worklist": Job(downloads.write_worklist, ["queue_tasks", "fetch_attempts"], options=["host"]),
     "close-downloads": Job(
@@ -104,7 +128,9 @@ JOBS = {
         options=["lower_month"],
     ),
     "merge-calls": Job(catalog.merge_calls, ["catalog_calls", "match_status", "player_match"]),
-    "sync-catalog": Job(catalog.sync_catalog, ["match_envelopes", *Catalog._fields], options=["strict"]),
+    "sync-catalog": Job(catalog.sync_catalog, ["match_envelopes", *Catalog._fields], options=["strict", "buckets"]),
+    "index-catalog": Job(catalog.index_catalog, Catalog._fields, options=["buckets"]),
+    "answer-reads": Job(catalog.answer_reads, ["catalog_calls", "match_status", "player_match"]),
     "export-catalog": Job(
         catalog.export_catalog, ["catalog_calls", "match_envelopes", *Catalog._fields], options=["names", "target"]
     ),

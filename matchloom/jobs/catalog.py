@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.functions.columns import union_all
 from matchloom.operators.catalog import (
     APPLIED_OUTCOMES,
     CHANGING_CALLS,
@@ -14,6 +15,8 @@ from matchloom.operators.catalog import (
     apply_calls,
     downloaded_rosters,
     integrity_faults,
+    lookup_rosters,
+    lookup_statuses,
     merge_rosters,
     net_changes,
     replay_calls,
@@ -63,8 +66,9 @@ def sync_catalog(
     player_match: DataFrame,
     output: str,
     strict: bool = False,
+    buckets: int | None = None,
 ) -> None:
-    """Add the downloaded matches and their players to the catalogue, and write its three tables.
+    """Add the downloaded matches and their players to the catalogue, and write its three tables in buckets.
 
     The result is checked for repeated keys and dangling links, which it can only have inherited from its input. They
     are listed in `faults`; with `strict` they also keep the tables from being written.
@@ -76,7 +80,21 @@ def sync_catalog(
         faults.replace(integrity_faults(merged))
         if strict and (found := faults.read().take(_FAULTS_SHOWN)):
             raise CatalogIntegrityError("; ".join(f"{row.fault}: {row.key}" for row in found))
-        store_catalog(merged, output)
+        store_catalog(merged, output, buckets)
+
+
+def index_catalog(
+    match_status: DataFrame, players: DataFrame, player_match: DataFrame, output: str, buckets: int | None = None
+) -> None:
+    """Store the catalogue as it is, in buckets by its keys, for the jobs that look things up in it."""
+    store_catalog(Catalog(match_status, players, player_match), output, buckets)
+
+
+def answer_reads(calls: DataFrame, match_status: DataFrame, player_match: DataFrame, output: str) -> None:
+    """Write the `answers` to all status and roster lookups, from the catalogue as it stands."""
+    statuses = lookup_statuses(calls, match_status).withColumn("call_type", F.lit("lookup"))
+    rosters = lookup_rosters(calls, match_status, player_match).withColumn("call_type", F.lit("players"))
+    OutputTable(calls.sparkSession, f"{output}/answers").replace(union_all(statuses, rosters))
 
 
 def export_catalog(

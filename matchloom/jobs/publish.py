@@ -17,6 +17,7 @@ from matchloom.operators.pairing import paired_matches
 from matchloom.operators.profiles import ITEMS_LAYOUT, SPIDER_KEYS, SPIDER_LAYOUT, club_profiles, profile_rows
 from matchloom.operators.wire import encode_feed, log_feeds, statistics_feeds
 from matchloom.session import cached, materialize, run_together
+from matchloom.sources.keyed import KeyedTable
 from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable
 from matchloom.sources.registry import STANDARD_REGISTRY, Registry
 
@@ -24,14 +25,14 @@ from matchloom.sources.registry import STANDARD_REGISTRY, Registry
 def publish_player_stats(envelopes: DataFrame, players: DataFrame, output: str, stores: Sequence[str] = ()) -> None:
     """Write users' Global and SpiderGraph records to `feed`, then bring each result store in line with it.
 
-    The stores default to `primary` and `replica` in the output folder. Only records that differ are upserted.
+    The stores default to `primary` and `replica` in the output folder. Only buckets that differ are written.
     """
     spark = envelopes.sparkSession
     feed = OutputTable(spark, f"{output}/feed")
     with cached(profile_rows(paired_matches(envelopes, SPIDER_LAYOUT | ITEMS_LAYOUT))) as rows:
         feed.replace(player_records(rows, players))
     paths = stores or (f"{output}/primary", f"{output}/replica")
-    tables = [OutputTable(spark, path, keys=["kind", *SPIDER_KEYS]) for path in paths]
+    tables = [KeyedTable(spark, path, ["kind", *SPIDER_KEYS], bucket_by=["period"]) for path in paths]
     run_together(spark, *(partial(table.sync, feed.read()) for table in tables))
 
 
@@ -44,7 +45,7 @@ def publish_club_stats(envelopes: DataFrame, output: str) -> None:
     """Upsert each club's profile per month and season into `profiles`, by club and period."""
     records = club_records(club_profiles(team_rows(paired_matches(envelopes, TEAM_LAYOUT))))
     with cached(records):
-        OutputTable(envelopes.sparkSession, f"{output}/profiles", keys=["teamId", "period"]).sync(records)
+        KeyedTable(envelopes.sparkSession, f"{output}/profiles", ["teamId", "period"], ["period"]).sync(records)
 
 
 def publish_player_sketches(events: DataFrame, output: str) -> None:

@@ -2,57 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import named
+from matchloom.functions.columns import named, union_all
 from matchloom.operators.accounts import site_users
 from matchloom.operators.documents import usable_halves
 from matchloom.operators.match_stats import game_month
 from matchloom.operators.pairing import newest_halves
 from matchloom.operators.profiles import RECORD_LAYOUT, RECORD_SUMS
 from matchloom.operators.skew import lookup
-from matchloom.session import cached
-from matchloom.sources.outputs import OutputTable
+from matchloom.sources.keyed import KeyedTable
 
 USER_MONTH = ["user_id", "month"]
 
 
+def monthly_totals(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of users' monthly sums, in which a change leaves most other months' files alone."""
+    return KeyedTable(spark, path, USER_MONTH, bucket_by=["month"])
+
+
 def refresh_monthly_stats(envelopes: DataFrame, players: DataFrame, output: str) -> None:
     """Apply any new, late or corrected envelopes to `stats`, which then equals the statistics of all applied so far.
 
     The `ledger` remembers, per match, which halves have come and what the newest result credits to which user. A change
-    takes the old credits back and adds the new ones, so only the touched users and months are written, and an envelope
-    that was applied before changes nothing.
+    takes the old credits back and adds the new ones, so no old document is read again, and an envelope that was applied
+    before changes nothing.
     """
     spark = envelopes.sparkSession
-    ledger = OutputTable(spark, f"{output}/ledger", keys=["match_id"])
-    stats = OutputTable(spark, f"{output}/stats", keys=USER_MONTH)
-
-    arrived = _ledger_entries(envelopes, players)
-    if ledger.batches():
-        with cached(arrived):
-            newest = named(
-                result_offset="max(result_offset)",
-                has_timeline="any(has_timeline)",
-                credits="max_by(credits, result_offset)",
-            )
-            known = ledger.read(matching=arrived.select("match_id"))
-            ledger.upsert(arrived.unionByName(known).groupBy("match_id").agg(*newest))
-    else:
-        ledger.upsert(arrived)
-
+    ledger, stats = KeyedTable(spark, f"{output}/ledger", ["match_id"]), monthly_totals(spark, f"{output}/stats")
+    revision = max(ledger.batches(), default=-1) + 1
+
+    def revise(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
+        entries = arrived.withColumn("revision", F.lit(revision))
+        newest = named(
+            result_offset="max(result_offset)",
+            has_timeline="any(has_timeline)",
+            credits="max_by(credits, result_offset)",
+            taken_back=f"max(IF(revision < {revision} AND has_timeline, credits, NULL))",
+            revision="max(revision)",
+        )
+        return (entries if stored is None else union_all(stored, entries)).groupBy("match_id").agg(*newest)
+
+    ledger.merge(_ledger_entries(envelopes, players), revise, revision)
     # The statistics follow the ledger batch by batch, which also completes a run that stopped between the two.
-    applied = max(stats.batches(), default=-1)
-    for batch in (batch for batch in ledger.batches() if batch > applied):
-        entries = ledger.read_batch(batch)
-        changes = _credits(entries, 1)
-        if ledger.batches(before=batch):
-            changes = changes.unionByName(_credits(ledger.read(batch, matching=entries.select("match_id")), -1))
-        add_to_totals(stats, changes, batch)
+    for batch in range(max(stats.batches(), default=-1) + 1, revision + 1):
+        revised = ledger.read_batch(batch).where(f"revision = {batch} AND has_timeline")
+        add_to_totals(stats, _credits(revised, "credits", 1).union(_credits(revised, "taken_back", -1)), batch)
 
 
-def add_to_totals(totals: OutputTable, changes: DataFrame, batch: int, **derived: str) -> None:
+def add_to_totals(totals: KeyedTable, changes: DataFrame, batch: int, **derived: str) -> None:
     """Add rows of numbers to a keyed table of sums, once per batch. A key whose `matches` fall to 0 is removed.
 
     `derived` columns are worked out from the new sums and stored beside them.
@@ -62,15 +61,11 @@ def add_to_totals(totals: OutputTable, changes: DataFrame, batch: int, **derived
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*totals.keys).agg(*named(**{name: f"sum({name})" for name in numbers}))
 
-    def store(sums: DataFrame) -> None:
-        totals.upsert(sums.where("matches != 0").select("*", *named(**derived)), batch, sums.where("matches = 0"))
+    def add(stored: DataFrame | None, moved: DataFrame) -> DataFrame:
+        sums = moved if stored is None else summed(union_all(stored, moved))
+        return sums.where("matches != 0").select("*", *named(**derived))
 
-    if not totals.batches(before=batch):
-        store(summed(changes))
-        return
-    with cached(summed(changes).where(" OR ".join(f"{name} != 0" for name in numbers))) as moved:
-        stored = totals.read(before=batch, matching=moved.select(*totals.keys))
-        store(summed(moved.unionByName(stored.select(*moved.columns))))
+    totals.merge(summed(changes).where(" OR ".join(f"{name} != 0" for name in numbers)), add, batch)
 
 
 def _ledger_entries(envelopes: DataFrame, players: DataFrame) -> DataFrame:
@@ -86,7 +81,7 @@ def _ledger_entries(envelopes: DataFrame, players: DataFrame) -> DataFrame:
     return credited.groupBy(*match).agg(*named(credits=f"collect_list({credit})"))
 
 
-def _credits(entries: DataFrame, sign: int) -> DataFrame:
-    """What the paired matches among ledger entries add to the statistics, or with a negative sign take from them."""
-    rows = entries.where("has_timeline").select(F.inline("credits"))
+def _credits(entries: DataFrame, credits: str, sign: int) -> DataFrame:
+    """What a list of credits adds to the statistics, or with a negative sign takes from them."""
+    rows = entries.select(F.inline(credits))
     return rows.select(*USER_MONTH, *named(**{name: f"{sign}L * {value}" for name, value in RECORD_SUMS.items()}))

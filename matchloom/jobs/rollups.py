@@ -11,7 +11,7 @@ from matchloom.functions.periods import month_of
 from matchloom.operators.feeds import player_records
 from matchloom.operators.profiles import SPIDER_KEYS, season_days, with_seasons
 from matchloom.session import cached
-from matchloom.sources.outputs import OutputTable
+from matchloom.sources.keyed import KeyedTable
 
 
 def roll_up_stored(
@@ -22,12 +22,11 @@ def roll_up_stored(
     `seasons` is the calendar: `season`, `first_day` and `last_day`. With `periods`, only those months and seasons are
     rebuilt, from the months that they touch, and the records of all others stay as they are.
     """
-    records = OutputTable(rows.sparkSession, f"{output}/records", keys=["kind", *SPIDER_KEYS])
+    records = KeyedTable(rows.sparkSession, f"{output}/records", ["kind", *SPIDER_KEYS], bucket_by=["period"])
     chosen = F.col("period").isin(*periods) if periods else F.lit(True)
     rebuilt = player_records(with_seasons(rows_for(rows, seasons, periods), seasons), players).where(chosen)
     with cached(rebuilt):
-        gone = records.read().where(chosen).join(rebuilt, records.keys, "left_anti") if records.batches() else None
-        records.upsert(rebuilt, remove=gone)
+        records.sync(rebuilt.unionByName(records.read().where(~chosen)) if records.batches() else rebuilt)
 
 
 def rows_for(rows: DataFrame, seasons: DataFrame, periods: Sequence[str]) -> DataFrame:

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.domain import RESULT, TIMELINE
+from matchloom.domain import MATCH_QUEUE, RESULT, TIMELINE
 from matchloom.functions.columns import named
+from matchloom.functions.identifiers import region_of, server_of
 from matchloom.operators.documents import usable_halves
-from matchloom.operators.skew import lookup, numbered, offset_block
+from matchloom.operators.skew import lookup, numbered, offset_block, running
 from matchloom.session import materialize, stage
 
 ARRIVAL_COLUMNS = ["match_id", "log_offset", "data_type", "obtained_at"]
@@ -114,12 +115,15 @@ def trace_pairing(halves: DataFrame, max_wait_s: int | None = None) -> DataFrame
     return mended.selectExpr("half.*", *rule.verdict())
 
 
-def settle_halves(halves: DataFrame, max_wait_s: int | None = None, crowd: int = CROWD) -> DataFrame:
+def settle_halves(halves: DataFrame, max_wait_s: int | None = None, crowd: int | None = CROWD) -> DataFrame:
     """Like `trace_pairing`, for halves with their documents; a pair becomes one row, its second half with both.
 
     An ordinary match is settled in one window, so its documents are shuffled once. Only the matches with more than
-    `crowd` halves are traced in blocks and have their documents joined in. `halves` is read more than once.
+    `crowd` halves are traced in blocks and have their documents joined in. `halves` is read more than once, unless
+    `crowd` is None because they are known to be few.
     """
+    if crowd is None:
+        return _settle_whole_matches(halves, max_wait_s)
     crowded = halves.groupBy("match_id").count().where(F.col("count") > crowd).select("match_id")
     if crowded.isEmpty():
         return _settle_whole_matches(halves, max_wait_s)
@@ -156,6 +160,17 @@ def emitted_pairs(settled: DataFrame) -> DataFrame:
     )
 
 
+def refetch_tasks(halves: DataFrame) -> DataFrame:
+    """For each half that found no partner, the task that fetches it, with the half's own `source_offset`."""
+    return halves.select(
+        *named(source_offset="log_offset", region=region_of(server_of("match_id")), queue_name=F.lit(MATCH_QUEUE)),
+        "user_id",
+        "puuid",
+        "match_id",
+        *named(data_type=MISSING_TYPE),
+    )
+
+
 def replay_pairs(halves: DataFrame) -> DataFrame:
     """The offsets of the pairs that a whole log emits, numbered per match."""
     traced = trace_pairing(halves.select("match_id", "log_offset", "data_type"))
@@ -167,6 +182,11 @@ def replay_pairs(halves: DataFrame) -> DataFrame:
 def pending_halves(envelopes: DataFrame) -> DataFrame:
     """The half that each match still holds at the end of a log, and how long it has waited by the log's own clock."""
     waiting = trace_pairing(usable_halves(envelopes).select(*ARRIVAL_COLUMNS, "user_id")).where("outcome = 'waiting'")
+    return waiting_report(waiting, envelopes)
+
+
+def waiting_report(waiting: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """What each waiting half lacks, and how long before the latest of the envelopes it was obtained."""
     now = envelopes.agg(F.max("obtained_at").cast("bigint")).scalar()
     return waiting.select(
         "match_id",
@@ -175,3 +195,14 @@ def pending_halves(envelopes: DataFrame) -> DataFrame:
         "user_id",
         (now - F.col("obtained_at")).alias("waiting_s"),
     )
+
+
+def overtaken_halves(halves: DataFrame) -> DataFrame:
+    """The offsets of the halves that were obtained after one of their match with a higher offset.
+
+    They are the ones that come late if a log is delivered in the order of fetching.
+    """
+    backwards = materialize(halves.selectExpr("match_id", "log_offset", "obtained_at", "~log_offset AS from_end"))
+    soonest = (F.min, "obtained_at")
+    compared = running(backwards, ["match_id"], ["from_end"], offset_block("from_end"), soonest=soonest)
+    return compared.where("soonest < obtained_at").select("log_offset")

@@ -33,8 +33,10 @@ def lookup_rosters(calls: DataFrame, match_status: DataFrame, player_match: Data
     """Answer the `players` calls with each match's sorted accounts. Only the rosters asked for are assembled."""
     asked = calls.where("call_type = 'players'").select("call_id", "match_id")
     wanted = asked.where(is_match_id("match_id")).select("match_id").distinct()
+    stored = (match_status.withColumn("known", F.lit(True)), player_match)
     rosters = (
-        keep_matching(union_all(match_status.withColumn("known", F.lit(True)), player_match), wanted)
+        union_all(*(keep_matching(table, wanted) for table in stored))
+        .withMetadata("match_id", {})
         .groupBy("match_id")
         .agg(*named(known="any(known)", puuids="sort_array(collect_list(puuid))"))
         .where("known")

@@ -14,6 +14,8 @@ from matchloom.operators.documents import FULL, Layout
 from matchloom.operators.match_stats import game_stats, team_stats, with_contribution
 from matchloom.operators.profiles import SPIDER_KEYS, most_used_items, player_global, player_spider
 
+PAIR_KEY = ["result_offset", "timeline_offset"]
+
 # The metric names that consumers know, and where each value comes from.
 SPIDER_GRAPH = {
     "kda": "kda",
@@ -102,6 +104,12 @@ def match_feeds(enriched: DataFrame, *keep: str, game_key: str = "team") -> dict
     }
 
 
+def pair_records(enriched: DataFrame, game_key: str = "team") -> dict[str, DataFrame]:
+    """The `archive` and the three feeds of emitted pairs, each record with the offsets that identify its pair."""
+    offsets = ["pair_offset", *PAIR_KEY]
+    return {"archive": archive_records(enriched, *offsets), **match_feeds(enriched, *offsets, game_key=game_key)}
+
+
 def player_records(rows: DataFrame, players: DataFrame) -> DataFrame:
     """The player statistics feed. In each record's `stats`, exactly one of `SpiderGraph` and `Global` is set."""
     items = (

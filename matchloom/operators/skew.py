@@ -17,6 +17,11 @@ BROADCAST_BYTES = 64 << 20
 # A key with no more rows than this is never worth cutting.
 CROWD_ROWS = 20_000
 
+BUCKET_COUNT = "buckets"
+"""The metadata entry of a column by which its table is stored in that many buckets."""
+
+OFFSET_BLOCK = "coalesce(floor(2 * sign({0}) * sqrt(abs(double({0})))), 0)"
+
 _KEY_BUCKETS = 1 << 16
 _ROW_OVERHEAD_BYTES = 32
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -25,15 +30,16 @@ _IS_ROW = "_is_row"
 _KEY_HASH = "_key_hash"
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+def spread(rows: DataFrame, unique_key: str, backlog: DataFrame | None = None) -> DataFrame:
     """Deal out an input that is too small to give every core a split, ahead of costly work on each row.
 
-    A large input already has enough splits and is left alone, as is a stream.
+    A large input already has enough splits and is left alone, as is a stream unless its whole `backlog` is given.
     """
-    if rows.isStreaming:
+    whole = rows if backlog is None else backlog
+    if whole.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores, unique_key) if estimated_bytes(whole) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -41,8 +47,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle, and a table that
     was just aggregated by the same keys does not. Joining on the keys' hash as well gives both sides that shuffle.
+    Of a table that is bucketed by the key, only the rows that are asked for take part.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if _bucket_count(table, keys):
+        table = keep_matching(table, rows.select(*keys).distinct())
     key_hash = F.hash(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)
@@ -57,16 +66,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def keep_matching(rows: DataFrame, keys: DataFrame, optional: bool = False) -> DataFrame:
     """The rows whose key values are among `keys`. A large table is not shuffled for the sake of a few keys.
 
-    An `optional` filter only saves work, and is applied only where a broadcast makes it nearly free.
+    An `optional` filter only saves work, and is applied only where a broadcast makes it nearly free. A table that
+    is bucketed by the key stays where it is, however many keys there are: they are sent to its buckets.
     """
-    if _estimated_bytes(rows) > BROADCAST_BYTES and fits_broadcast(keys):
+    if buckets := _bucket_count(rows, keys.columns):
+        return rows.join(keys.repartition(buckets, *keys.columns), keys.columns, "left_semi").select(*rows.columns)
+    if estimated_bytes(rows) > BROADCAST_BYTES and fits_broadcast(keys):
         keys = F.broadcast(keys)
     elif optional:
         return rows
     return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def _bucket_count(table: DataFrame, keys: Sequence[str]) -> int | None:
+    return table.schema[keys[0]].metadata.get(BUCKET_COUNT) if len(keys) == 1 else None
+
+
+def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for a scan is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -77,7 +93,7 @@ def offset_block(offset: str) -> Column:
     A block is about as wide as the square root of its offsets. Up to offset n, a key therefore has at most sqrt(n)
     rows in a block and at most 2 * sqrt(n) blocks: a million or two of each in a log of a trillion records.
     """
-    return F.expr(f"coalesce(floor(2 * sign({offset}) * sqrt(abs(double({offset})))), 0)")
+    return F.expr(OFFSET_BLOCK.format(offset))
 
 
 def running(

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.domain import LISTING_QUEUE
 from matchloom.functions.columns import named, union_all
+from matchloom.functions.identifiers import queue_of
 from matchloom.jobs.downloads import queue_windows, requests_to_statistics
+from matchloom.jobs.recovery import plan_catch_up
 from matchloom.operators import backfill
 from matchloom.operators.accounts import site_users
-from matchloom.plans.common import AS_OF, fresh_run, read_halves
+from matchloom.plans.common import AS_OF, NOW, fresh_run, read_halves
 from matchloom.session import work_folder
 from matchloom.sources.inputs import read_table, read_tables, stream_table
 from matchloom.sources.outputs import read_output
 from matchloom.streaming.downloads import plan_backfill, plan_gated_backfill
+from matchloom.streaming.gate import gate_downloads
 
 
 def request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +76,35 @@ def gated_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "known": ["request_offset", "true AS known"],
         "tasks": ["request_offset", "match_id"],
     }
-    rows = union_all(*(read_output(spark, f"{run.output}/{name}").selectExpr(*read) for name, read in written.items()))
-    return rows.groupBy(*named(log_offset="request_offset")).agg(
+    return _by_request(spark, run.output, written).agg(
         *named(outcome="max(outcome)", puuid="max(puuid)", known="count(known)", tasks="count(match_id)"),
         *named(match_ids="sort_array(collect_set(match_id))"),
     )
 
 
+def live_download_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit one download per user at a time as requests and statuses stream in; returns what became of each request."""
+    run = fresh_run(spark, "gate")
+    streams = [stream_table(spark, data_dir, log) for log in ("download_requests", "download_statuses")]
+    gate_downloads(*streams, *read_tables(spark, data_dir, "players", "match_listings", "match_status"), run)
+    written = {
+        "blocked": ["log_offset AS request_offset", "user_id", "'blocked' AS outcome", "blocked_by"],
+        "statuses": ["request_offset", "user_id", "IF(status = 'FAILED', 'not_found', 'planned') AS outcome"],
+        "closed": ["opened_by AS request_offset", "closed_by"],
+        "tasks": ["request_offset", "match_id"],
+    }
+    facts = {name: f"max({name})" for name in ("user_id", "outcome", "blocked_by", "closed_by")}
+    return _by_request(spark, run.output, written).agg(*named(**facts, tasks="count(match_id)"))
+
+
+def catch_up_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue listing windows for the time that registered accounts' windows leave uncovered; returns the added ones."""
+    output = work_folder(spark, "catch-up")
+    plan_catch_up(*read_tables(spark, data_dir, "players", "queue_tasks", "fetch_attempts"), output, NOW)
+    queue = queue_of("region", LISTING_QUEUE).alias("queue")
+    return read_output(spark, f"{output}/added").select("puuid", "start_ts", "end_ts", "user_id", queue)
+
+
 def manual_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the sound hand-made windows to the planned ones; returns the written listing queues."""
     output = work_folder(spark, "windows")
@@ -93,3 +118,9 @@ def request_to_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "download_requests", "players", "match_listings", "match_envelopes")
     requests_to_statistics(*tables, output)
     return read_output(spark, f"{output}/statistics")
+
+
+def _by_request(spark: SparkSession, output: str, written: dict[str, list[str]]) -> GroupedData:
+    """The given columns of several output tables, grouped by the request that they belong to."""
+    rows = union_all(*(read_output(spark, f"{output}/{name}").selectExpr(*read) for name, read in written.items()))
+    return rows.groupBy(*named(log_offset="request_offset"))

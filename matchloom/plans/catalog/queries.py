@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named, union_all
-from matchloom.jobs.catalog import export_catalog, merge_calls, sync_catalog
+from matchloom.jobs.catalog import answer_reads, export_catalog, index_catalog, merge_calls, sync_catalog
 from matchloom.operators import catalog
+from matchloom.operators.backfill import new_fetch_tasks
 from matchloom.plans.common import read_halves
 from matchloom.session import work_folder
 from matchloom.sources.catalog_store import load_catalog, read_catalog
@@ -52,6 +53,25 @@ def catalog_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_changes(before, load_catalog(spark, output))
 
 
+def keyed_catalog_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalogue in buckets, and answer all lookups without shuffling it; returns the written answers."""
+    output = work_folder(spark, "catalog-reads")
+    index_catalog(*read_catalog(spark, data_dir), output)
+    stored = load_catalog(spark, output)
+    answer_reads(read_table(spark, data_dir, "catalog_calls"), stored.match_status, stored.player_match, output)
+    answers = read_output(spark, f"{output}/answers")
+    return answers.select("call_id", "call_type", "match_id", "outcome", "status", "puuids")
+
+
+def fetch_tasks_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the bucketed catalogue with the downloads; returns the fetch tasks for the matches that it still lacks."""
+    output = work_folder(spark, "catalog-tasks")
+    envelopes, listings = read_tables(spark, data_dir, "match_envelopes", "match_listings")
+    sync_catalog(envelopes, *read_catalog(spark, data_dir), output)
+    stored = load_catalog(spark, output)
+    return new_fetch_tasks(listings, stored.players, stored.match_status)
+
+
 def catalog_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the catalogue's net changes in the service's own layout; returns each written change."""
     logs = read_tables(spark, data_dir, "catalog_calls", "match_envelopes")

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.operators.documents import MINIMAL, Layout, usable_halves
 from matchloom.operators.pairing import paired_matches
+from matchloom.operators.skew import spread
 from matchloom.session import work_folder
-from matchloom.sources.inputs import read_table
+from matchloom.sources.inputs import read_table, stream_table
 from matchloom.streaming.runner import StreamRun
 
-# Nothing reads the clock. The ready-made queries take this as today, and this as the end of the training history.
+# Nothing reads the clock. The ready-made queries take these as today and as the end of the training history.
 AS_OF = date(2025, 3, 15)
+NOW = datetime.combine(AS_OF, time())
 HISTORY_END = date(2025, 1, 1)
 
 
@@ -27,6 +29,12 @@ def read_pairs(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return paired_matches(read_table(spark, data_dir, "match_envelopes"), layout)
 
 
+def stream_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The envelopes of a data folder as a stream, in enough partitions to keep every core busy parsing them."""
+    name = "match_envelopes"
+    return spread(stream_table(spark, data_dir, name), "log_offset", backlog=read_table(spark, data_dir, name))
+
+
 def fresh_run(spark: SparkSession, name: str) -> StreamRun:
     """New output and checkpoint folders, for a streaming job that works off its input once."""
     folder = work_folder(spark, name)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.jobs.downloads import publish_fetched, write_manifest, write_worklist
+from matchloom.jobs.recovery import recover_lost_tasks
 from matchloom.operators import fetching, pairing, queues
-from matchloom.plans.common import fresh_run, read_halves
+from matchloom.plans.common import NOW, fresh_run, read_halves
 from matchloom.session import work_folder
 from matchloom.sources.inputs import read_table, read_tables, stream_table
 from matchloom.sources.outputs import read_output
@@ -35,6 +36,15 @@ def redundant_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.redundant_tasks(read_table(spark, data_dir, "queue_tasks"), read_halves(spark, data_dir))
 
 
+def lost_task_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the fetches again that a worker took and lost; returns the new tasks of the extended queue."""
+    output = work_folder(spark, "lost-tasks")
+    recover_lost_tasks(*read_tables(spark, data_dir, "queue_tasks", "fetch_attempts", "match_envelopes"), output, NOW)
+    sources = read_output(spark, f"{output}/added").select("task_id", "source_task_id")
+    queued = read_output(spark, f"{output}/queue").join(sources, "task_id")
+    return queued.select(*fetching.DELIVERY_KEYS, "source_task_id", "region", "puuid", "task_id")
+
+
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the address of every pending task for an outside fetcher; returns the written manifest."""
     output = work_folder(spark, "manifest")

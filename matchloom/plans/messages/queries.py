@@ -17,12 +17,12 @@ from matchloom.operators.wire import REJECTED_TOPIC, decode_feed
 from matchloom.plans.common import fresh_run
 from matchloom.session import materialize, work_folder
 from matchloom.sources.inputs import raw_records_of, read_table, read_tables, stream_table
-from matchloom.sources.outputs import OutputTable, read_output
+from matchloom.sources.outputs import read_output
 from matchloom.sources.registry import FEED_SCHEMAS, STATUS_TOPIC
 from matchloom.sources.topics import log_head, read_topic
 from matchloom.streaming.downloads import decode_topic
 from matchloom.streaming.replay import replay_log
-from matchloom.streaming.topics import publish_topics, read_replica, replicate_topics
+from matchloom.streaming.topics import check_frames, publish_topics, read_replica, replicate_topics
 
 
 def topic_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,18 +116,21 @@ def topic_replica_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all partitioned topics in three runs, compacting the statuses; returns each message that the copy holds."""
     run = fresh_run(spark, "replica")
     arrival = F.expr("1 + int(date(appended_at) >= DATE '2024-10-01') + int(date(appended_at) >= DATE '2025-01-01')")
-    first_batches = []
-    for messages in replay_log(read_table(spark, data_dir, "wire_messages"), arrival, 3):
-        first_batches.append(len(OutputTable(spark, f"{run.output}/log").batches()))
-        replicate_topics(messages, run)
-    return read_replica(spark, run.output).select(
-        "topic",
-        "partition_no",
-        "partition_offset",
-        "message_id",
-        *named(run_no=F.size(F.filter(F.lit(first_batches), lambda first: first <= F.col("copied_in")))),
-        *named(key_hex="hex(record_key)", value_sha256="sha2(record_bytes, 256)"),
-    )
+    for run_no, messages in enumerate(replay_log(read_table(spark, data_dir, "wire_messages"), arrival, 3), start=1):
+        replicate_topics(messages, run, run_no=run_no)
+    digests = named(key_hex="hex(record_key)", value_sha256="sha2(record_bytes, 256)")
+    copy = read_replica(spark, run.output)
+    return copy.select("topic", "partition_no", "partition_offset", "message_id", "run_no", *digests)
+
+
+def frame_schema_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all topic messages past the schema registry; returns the kind of schema that each is on."""
+    run = fresh_run(spark, "frames")
+    messages = stream_table(spark, data_dir, "wire_messages")
+    check_frames(messages, lambda: read_table(spark, data_dir, "wire_schemas"), run)
+    refused = read_output(spark, f"{run.output}/quarantine").withColumnRenamed("reason", "outcome")
+    checked = union_all(read_output(spark, f"{run.output}/accepted"), refused)
+    return checked.select("message_id", "topic", "outcome", "schema_id", "schema_topic", "current_id")
 
 
 def roster_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

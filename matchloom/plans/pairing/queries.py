@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +13,20 @@ from matchloom.functions.columns import ddl, named, union_all, with_columns_once
 from matchloom.functions.metrics import array_sum, count_events
 from matchloom.functions.periods import DAY_S
 from matchloom.jobs.matches import quarantine_envelopes, rebuild_archive
+from matchloom.jobs.repair import corrections_of, read_feed, repair_late_halves
 from matchloom.operators import arrivals, documents
 from matchloom.operators.documents import FULL, Layout
-from matchloom.operators.feeds import archived_pairs
+from matchloom.operators.drift import field_changes, payload_fields
+from matchloom.operators.feeds import PAIR_KEY, archived_pairs
 from matchloom.operators.match_stats import IS_OBJECTIVE
-from matchloom.plans.common import fresh_run, read_halves, read_pairs
+from matchloom.plans.common import fresh_run, read_halves, read_pairs, stream_envelopes
 from matchloom.session import work_folder
-from matchloom.sources.folders import NamedFolders
-from matchloom.sources.inputs import read_table, stream_table
+from matchloom.sources.inputs import read_table
 from matchloom.sources.outputs import OutputTable, read_output
+from matchloom.streaming.halves import read_waiting_halves
 from matchloom.streaming.pairing import fan_out, log_pairs, write_hourly_files, write_refetch_list
 from matchloom.streaming.replay import offset_instalments, replay_log
+from matchloom.streaming.runner import StreamRun
 
 _TOTALS = "struct<kills bigint, gold bigint>"
 _TOTALS_LAYOUT = Layout.of(result="team100Id team200Id", participant="kills goldEarned", event="kind")
@@ -39,6 +44,11 @@ def reduce_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.reduce_documents(read_halves(spark, data_dir, FULL))
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of the fetched documents are new, have vanished or changed their type, per data type and month."""
+    return field_changes(payload_fields(read_table(spark, data_dir, "match_envelopes")))
+
+
 def pair_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's newest result and newest timeline, so that every match counts once."""
     return read_pairs(spark, data_dir, Layout.of(event="kind")).selectExpr(
@@ -83,9 +93,9 @@ def archive_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pairs to the archive and the three feeds; returns the totals that each written record holds."""
     run = fresh_run(spark, "fanout")
-    fan_out(stream_table(spark, data_dir, "match_envelopes"), run)
+    fan_out(stream_envelopes(spark, data_dir), run)
 
-    archive = archived_pairs(read_output(spark, f"{run.output}/archive"), _TOTALS_LAYOUT).selectExpr(
+    archive = archived_pairs(read_feed(spark, run.output, "archive"), _TOTALS_LAYOUT).selectExpr(
         "pair_offset",
         "'archive' AS feed",
         "match_id",
@@ -98,7 +108,7 @@ def match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = ("player", "team", "game")
         data = F.from_json("data", ", ".join(f"{key} {shape}" for key in keys))
         stats = as_list.format("coalesce(" + ", ".join(f"parsed.{key}" for key in keys) + ")")
-        return with_columns_once(read_output(spark, f"{run.output}/{feed}"), parsed=data).selectExpr(
+        return with_columns_once(read_feed(spark, run.output, feed), parsed=data).selectExpr(
             "pair_offset",
             f"'{feed}' AS feed",
             "matchId AS match_id",
@@ -122,19 +132,17 @@ def match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_hourly_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pairs into hourly folders of JSON lines; returns what the files hold per folder and match."""
     run = fresh_run(spark, "hourly")
-    write_hourly_files(stream_table(spark, data_dir, "match_envelopes"), run)
+    write_hourly_files(stream_envelopes(spark, data_dir), run)
     schema = f"""matchId string, {RESULT} struct<{ddl(_TOTALS_LAYOUT.result_fields)}>,
                  {TIMELINE} struct<{ddl(_TOTALS_LAYOUT.timeline_fields)}>"""
-    files = NamedFolders(spark, f"{run.output}/hourly", "text").read("value string")
-    lines = files.select(F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("folder"), "value")
     return (
-        with_columns_once(lines, pair=F.from_json("value", schema))
-        .groupBy("folder", F.col("pair.matchId").alias("match_id"))
+        spark.read.json(f"{run.output}/hourly", f"{schema}, hour string")
+        .groupBy(*named(folder="hour", match_id="matchId"))
         .agg(
             *named(
                 line_count="count(*)",
-                kills=F.sum(F.expr(array_sum(f"pair.{RESULT}.participants.kills"))),
-                objective_events=F.sum(F.expr(count_events(IS_OBJECTIVE, f"pair.{TIMELINE}.events"))),
+                kills=F.sum(F.expr(array_sum(f"{RESULT}.participants.kills"))),
+                objective_events=F.sum(F.expr(count_events(IS_OBJECTIVE, f"{TIMELINE}.events"))),
             )
         )
     )
@@ -142,28 +150,75 @@ def match_hourly_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_pairing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the log in three runs of one stream that is stopped and resumed; returns the pairs and the run of each."""
-    run = fresh_run(spark, "restart")
-    pairs = OutputTable(spark, f"{run.output}/pairs")
-    run_of_batch: dict[int, int] = {}
-    log = read_table(spark, data_dir, "match_envelopes")
-    for run_no, envelopes in enumerate(replay_log(log, offset_instalments(log, 3), 3), start=1):
-        log_pairs(envelopes, run)
-        run_of_batch = {batch: run_of_batch.get(batch, run_no) for batch in pairs.batches()}
-    emitted = [pairs.read_batch(batch).withColumn("run_no", F.lit(run_no)) for batch, run_no in run_of_batch.items()]
-    return union_all(*emitted).select("match_id", "result_offset", "timeline_offset", "run_no")
+    written = _pair_in_three_runs(spark, data_dir, fresh_run(spark, "restart"))
+    return written("pairs").select("match_id", *PAIR_KEY, "run_no")
 
 
 def stream_pair_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair on the stream with a one-day waiting limit; returns what became of every usable envelope."""
     run = fresh_run(spark, "expiry")
-    log_pairs(stream_table(spark, data_dir, "match_envelopes"), run, max_wait_s=DAY_S)
-    write_refetch_list(spark, run.output)
-    halves = f"stack(2, '{RESULT}', result_offset, timeline_offset, '{TIMELINE}', timeline_offset, result_offset)"
+    log_pairs(stream_envelopes(spark, data_dir), run, max_wait_s=DAY_S)
+    write_refetch_list(spark, run)
     outcomes = [
-        read_output(spark, f"{run.output}/pairs").selectExpr(
-            "match_id", "'paired' AS outcome", f"{halves} AS (data_type, log_offset, partner_offset)"
-        ),
+        _paired_halves(read_output(spark, f"{run.output}/pairs")),
         read_output(spark, f"{run.output}/released").where("outcome = 'replaced'"),
         read_output(spark, f"{run.output}/refetch").withColumn("outcome", F.lit("unpaired")),
     ]
     return union_all(*outcomes).select("log_offset", "match_id", "data_type", "outcome", "partner_offset")
+
+
+def half_eviction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair in three runs, evicting halves that are over a day old after each; returns what became of every half."""
+    run = fresh_run(spark, "eviction")
+    written = _pair_in_three_runs(spark, data_dir, run, evict_after_s=DAY_S)
+    tasks = written("tasks").selectExpr("source_offset AS log_offset", "data_type AS refetch_type")
+    outcomes = [
+        _paired_halves(written("pairs")),
+        written("released").join(tasks, "log_offset", "left"),
+        read_waiting_halves(spark, run).withColumn("outcome", F.lit("waiting")),
+    ]
+    return union_all(*outcomes).select("log_offset", "match_id", "outcome", "run_no", "partner_offset", "refetch_type")
+
+
+def live_pending_halves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the log on the stream; returns the halves that still wait, read from the stream's checkpoint."""
+    run = fresh_run(spark, "pending")
+    log_pairs(stream_envelopes(spark, data_dir), run)
+    return arrivals.waiting_report(read_waiting_halves(spark, run), read_table(spark, data_dir, "match_envelopes"))
+
+
+def late_half_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fan out a log that arrives in the order of fetching, and repair it; returns what became of each pair."""
+    run, log = fresh_run(spark, "repair"), read_table(spark, data_dir, "match_envelopes")
+    # All that pairing can tell of the order of arrival is which envelopes were overtaken, so two deliveries replay it.
+    overtaken = arrivals.overtaken_halves(documents.usable_halves(log)).withColumn("instalment", F.lit(2))
+    for envelopes in replay_log(log.join(overtaken, "log_offset", "left"), F.nvl("instalment", F.lit(1)), 2):
+        fan_out(envelopes, run)
+    repair_late_halves(log, run)
+
+    corrections = corrections_of(spark, run.output, "archive").read()
+    present = read_feed(spark, run.output, "archive").join(corrections.select(*PAIR_KEY, "action"), PAIR_KEY, "left")
+    records = union_all(present.fillna("kept", "action"), corrections.where("action = 'retracted'"))
+    kills = array_sum("result.participants.kills")
+    return archived_pairs(records, _TOTALS_LAYOUT).selectExpr("match_id", *PAIR_KEY, f"{kills} AS kills", "action")
+
+
+def _pair_in_three_runs(
+    spark: SparkSession, data_dir: str, run: StreamRun, evict_after_s: int | None = None
+) -> Callable[[str], DataFrame]:
+    """Feed `log_pairs` a third of the log at a time. Returns a reader of its outputs, with each row's `run_no`."""
+    log, run_of_batch = read_table(spark, data_dir, "match_envelopes"), {}
+    for run_no, envelopes in enumerate(replay_log(log, offset_instalments(log, 3), 3), start=1):
+        log_pairs(envelopes, run, evict_after_s=evict_after_s)
+        run_of_batch = dict.fromkeys(OutputTable(spark, f"{run.output}/pairs").batches(), run_no) | run_of_batch
+
+    def written(name: str) -> DataFrame:
+        table = OutputTable(spark, f"{run.output}/{name}")
+        return union_all(*(table.read_batch(n).withColumn("run_no", F.lit(no)) for n, no in run_of_batch.items()))
+
+    return written
+
+
+def _paired_halves(pairs: DataFrame) -> DataFrame:
+    halves = f"stack(2, '{RESULT}', result_offset, timeline_offset, '{TIMELINE}', timeline_offset, result_offset)"
+    return pairs.selectExpr("*", "'paired' AS outcome", f"{halves} AS (data_type, log_offset, partner_offset)")

@@ -13,9 +13,9 @@ from matchloom.jobs.rollups import roll_up_stored
 from matchloom.operators import averages, profiles
 from matchloom.operators.feeds import CLUB_SPIDER_GRAPH
 from matchloom.operators.match_stats import player_rows, with_contribution
-from matchloom.plans.common import HISTORY_END, fresh_run, read_pairs
+from matchloom.plans.common import HISTORY_END, fresh_run, read_pairs, stream_envelopes
 from matchloom.session import work_folder
-from matchloom.sources.inputs import read_seasons, read_table, read_tables, stream_table
+from matchloom.sources.inputs import read_seasons, read_table, read_tables
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming.pairing import keep_monthly_user_stats
 
@@ -99,6 +99,5 @@ def period_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_player_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the envelopes into users' monthly statistics, counting each match once; returns the kept table."""
     run = fresh_run(spark, "user-months")
-    envelopes = stream_table(spark, data_dir, "match_envelopes")
-    keep_monthly_user_stats(envelopes, read_table(spark, data_dir, "players"), run)
+    keep_monthly_user_stats(stream_envelopes(spark, data_dir), read_table(spark, data_dir, "players"), run)
     return read_output(spark, f"{run.output}/stats").select(*USER_MONTH, "matches", "winrate", "kda", "contribution")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.session import run_together
 from matchloom.sources.inputs import read_table
-from matchloom.sources.outputs import OutputTable
+from matchloom.sources.keyed import BucketedTable
 
 # The tables of the service's own database and their columns. Unlike ours, its players have no server.
 SERVICE_COLUMNS = {
@@ -39,16 +39,19 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(*(read_table(spark, data_dir, name) for name in Catalog._fields))
 
 
-def store_catalog(catalog: Catalog, output: str) -> None:
-    """Write a new version of all three tables under one batch number."""
+def store_catalog(catalog: Catalog, output: str, buckets: int | None = None) -> None:
+    """Write a new version of all three tables under one batch number, each in `buckets` by the key that finds it."""
     spark = catalog.match_status.sparkSession
     tables = _tables(spark, output)
     version = max((batch for table in tables for batch in table.batches()), default=-1) + 1
-    run_together(spark, *(partial(table.replace, rows, version) for table, rows in zip(tables, catalog)))
+    run_together(spark, *(partial(table.replace, rows, version, buckets) for table, rows in zip(tables, catalog)))
 
 
 def load_catalog(spark: SparkSession, output: str) -> Catalog:
-    """The newest version that `store_catalog` finished, so the three tables always belong together."""
+    """The newest version that `store_catalog` finished, so the three tables always belong together.
+
+    Lookups and anti-joins by match id, or for players by account, then shuffle only the ids that are asked for.
+    """
     tables = _tables(spark, output)
     versions = set.intersection(*(set(table.batches()) for table in tables))
     if not versions:
@@ -84,5 +87,6 @@ def write_changes_jdbc(changes: Changes, url: str, connections: int = 16, **prop
             rows.write.option("numPartitions", connections).jdbc(url, target, "append", properties)
 
 
-def _tables(spark: SparkSession, output: str) -> list[OutputTable]:
-    return [OutputTable(spark, f"{output}/{name}") for name in Catalog._fields]
+def _tables(spark: SparkSession, output: str) -> list[BucketedTable]:
+    keys = {"match_status": "match_id", "players": "puuid", "player_match": "match_id"}
+    return [BucketedTable(spark, f"{output}/{name}", keys[name]) for name in Catalog._fields]

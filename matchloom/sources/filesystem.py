@@ -19,19 +19,24 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def size(self, folder: str) -> int:
-        """The bytes of all files below a folder."""
-        return self._system.getContentSummary(self._path(folder)).getLength()
-
-    def entries(self, folder: str, prefix: str) -> list[str]:
-        """What follows the prefix in the names of those entries of a folder that begin with it."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
+    def absolute(self, path: str) -> str:
+        """A path with its file system and without reference to the working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def numbered_folders(self, folder: str, *names: str) -> list[tuple[int, ...]]:
+        """The numbers of each subfolder `<name>=<number>`, or with several names of each nest of such folders."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+        entries = self._system.globStatus(self._path("/".join([literal, *(f"{name}=*" for name in names)])))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # As one text, `{path,path}`, the listing takes one call to the JVM however long it is.
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return re.findall(rf"/{re.escape(prefix)}([^/,}}]+)[,}}]", listing)
+        ending = "".join(rf"/{name}=(\d+)" for name in names)
+        return [tuple(map(int, match.groups())) for match in re.finditer(rf"{ending}[,}}]", listing)]
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder unless it is there."""
+        if not self.exists(path):
+            self._system.mkdirs(self._path(path))
 
     def read(self, path: str) -> str:
         """The text of a small file."""

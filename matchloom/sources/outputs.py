@@ -1,41 +1,35 @@
 """Output tables that a failed, repeated or replayed write cannot damage.
 
-A table is a folder of `batch=<n>` subfolders with ordinary Parquet, JSON or text files. A write goes to a hidden
-folder and is then renamed into place, so readers see all of it or none, and writing a batch number again does nothing.
-Like a streaming checkpoint, a table needs a file system with atomic renames and one writer at a time.
+A table is a folder of `batch=<n>` subfolders with ordinary Parquet, JSON or text files and a note of their schema. A
+write goes to a hidden folder and is then renamed into place, so readers see all of it or none, and writing a batch
+number again does nothing. Like a streaming checkpoint, a table needs atomic renames and one writer at a time.
 
-Nothing here deletes. Hidden `_staging-*` folders of failed writes, and the `obsolete_batches()`, are never read again
-and can be left to a retention policy.
+Nothing here deletes. Hidden `_staging-*` folders of failed writes, and whatever is no longer among a table's
+`folders()`, can be left to a retention policy.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchloom.functions.columns import union_all
 from matchloom.functions.json_text import KEEP_NULLS
-from matchloom.operators.skew import keep_matching
 from matchloom.sources.filesystem import FileSystem
 
 BATCH = "batch"
-# A keyed table merges batches once reading it takes this many.
-MAX_LIVE_BATCHES = 16
+BUCKET = "key_bucket"
 # The `rows_per_group` of tables whose rows are whole documents.
 DOCUMENTS_PER_GROUP = 1_024
 
-_REMOVED = "_removed"
-_MANIFEST = "_batch.json"
+_SCHEMA_FILE = "_schema.json"
 
 
 class OutputTable:
-    """A job's output at `path`, written with one of `append`, `replace` or `upsert`.
+    """A job's output at `path`, written with either `append` or `replace`.
 
     Readers decode thousands of a Parquet row group's rows at a time. For wide rows, `rows_per_group` bounds that.
     """
@@ -45,14 +39,12 @@ class OutputTable:
         spark: SparkSession,
         path: str,
         *,
-        keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         rows_per_group: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self.options = dict(KEEP_NULLS) if file_format == "json" else {}
@@ -60,71 +52,38 @@ class OutputTable:
             self.options["parquet.block.row.count.limit"] = str(rows_per_group)
         self._files = FileSystem(spark, self.path)
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The numbers of the written batches, ascending."""
-        numbers = sorted(int(name) for name in self._files.entries(self.path, f"{BATCH}=") if name.isdigit())
-        return [number for number in numbers if before is None or number < before]
+        return sorted(number for (number,) in self._files.numbered_folders(self.path, BATCH))
 
-    def obsolete_batches(self) -> list[int]:
-        """The batches that neither the present content nor a replay of the newest batch needs."""
-        batches = self.batches()
-        needed = {number for batch in batches[-2:] for number in self._live(batch, batches)}
-        return [batch for batch in batches if batch not in needed]
+    def has(self, batch: int | None) -> bool:
+        """Whether a batch has been written."""
+        return batch is not None and self._files.exists(self.folder(batch))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Add rows as the given batch, or as the next one. Returns false if that batch was already written."""
-        return self._commit(rows, batch, builds_on=None)
+        return self._commit(rows, batch, "append")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Make `rows` the table's whole content."""
-        return self._commit(rows, batch, builds_on=[])
-
-    def upsert(self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None) -> bool:
-        """Insert or replace `rows` by key, and drop the keys in `remove`. No key may come twice in the two.
-
-        A batch stores only its changes. When too many have piled up, it also takes in the smaller recent batches, so a
-        large old one is rewritten only once the changes since then outweigh it.
-        """
-        earlier = self.batches(before=batch)
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if not earlier:
-            return self._commit(changes, batch, builds_on=[])
-        if remove is not None:
-            changes = union_all(changes, remove.select(*self.keys, F.lit(True).alias(_REMOVED)))
-        live = self._live(earlier[-1], earlier)
-        if len(live) < MAX_LIVE_BATCHES:
-            return self._commit(changes, batch, builds_on=live)
-        sizes = [self._files.size(self.folder(number)) for number in live]
-        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 1)
-        merged = _newest(union_all(self._load(live[kept:]), changes.withColumn(BATCH, F.lit(live[-1] + 1))), self.keys)
-        return self._commit(merged if kept else merged.where(~F.col(_REMOVED)), batch, builds_on=live[:kept])
-
-    def sync(self, rows: DataFrame) -> bool:
-        """Upsert and remove just what makes the table equal to `rows`. Returns false if it was equal already."""
-        if not self.batches():
-            return self.upsert(rows)
-        stored = self.read()
-        digest = F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("_digest")
-        changed = rows.select("*", digest).join(stored.select(digest), "_digest", "left_anti").drop("_digest")
-        gone = stored.join(rows, self.keys, "left_anti")
-        return not (changed.isEmpty() and gone.isEmpty()) and self.upsert(changed, remove=gone)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's content, or what it was before a batch; with `matching`, only rows that share its key values."""
-        batches = self.batches(before)
-        if not batches:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        live = self._live(batches[-1], batches)
-        rows = self._load(live)
-        if matching is not None:
-            rows = keep_matching(rows, matching)
-        if len(live) > 1 and (keys := self._manifest(live[-1])["keys"]):
-            rows = _newest(rows, keys)
-        return _visible(rows)
-
-    def read_batch(self, *batches: int) -> DataFrame:
-        """The rows that one batch wrote, or several."""
-        return _visible(self._load(list(batches)))
+        return self._commit(rows, batch, "replace")
+
+    def folders(self) -> list[str]:
+        """The folders of the present content: all batches, the last, or for a `KeyedTable` the last of each bucket."""
+        batches = self._written_batches()
+        mode = self._description(batches[-1])["mode"]
+        if mode == BUCKET:
+            newest = {bucket: batch for batch, bucket in sorted(self._files.numbered_folders(self.path, BATCH, BUCKET))}
+            return [f"{self.folder(batch)}/{BUCKET}={bucket}" for bucket, batch in newest.items()]
+        return [self.folder(batch) for batch in (batches if mode == "append" else batches[-1:])]
+
+    def read(self) -> DataFrame:
+        """The table's present content."""
+        return self._load(self.folders(), self._written_batches()[-1]).drop(BUCKET)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._load([self.folder(batch)], batch).drop(BUCKET)
 
     def stream(self, schema: StructType | str) -> DataFrame:
         """A table that is appended to, as a stream of the given columns. It need not have a batch yet."""
@@ -135,29 +94,33 @@ class OutputTable:
         """Where a batch lies."""
         return f"{self.path}/{BATCH}={batch}"
 
-    def _manifest(self, batch: int) -> dict:
-        return json.loads(self._files.read(f"{self.folder(batch)}/{_MANIFEST}"))
+    def _written_batches(self) -> list[int]:
+        if not (batches := self.batches()):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return batches
+
+    def _description(self, batch: int) -> dict:
+        return json.loads(self._files.read(f"{self.folder(batch)}/{_SCHEMA_FILE}"))
 
-    def _live(self, batch: int, batches: list[int]) -> list[int]:
-        """The batches that make up the table's content as of `batch`."""
-        builds_on = self._manifest(batch)["builds_on"]
-        return [number for number in batches if number <= batch] if builds_on is None else [*builds_on, batch]
+    def _load(self, folders: list[str], described_by: int) -> DataFrame:
+        description = self._description(described_by)
+        schema = StructType.fromJson(description["schema"])
+        return self.spark.read.load(folders, description["format"], schema, basePath=self.path).select(*schema.names)
 
-    def _load(self, batches: list[int]) -> DataFrame:
-        manifest = self._manifest(batches[-1])
-        schema = StructType.fromJson(manifest["schema"]).add(BATCH, "long")
-        folders = [self.folder(batch) for batch in batches]
-        return self.spark.read.load(folders, manifest["format"], schema, basePath=self.path).select(*schema.names)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
 
-    def _commit(self, rows: DataFrame, batch: int | None, builds_on: list[int] | None) -> bool:
-        """Publish a batch that adds to the earlier ones in `builds_on`, or to all of them if that is None."""
+    def _commit(self, rows: DataFrame, batch: int | None, mode: str, subfolders: Sequence[str] = ()) -> bool:
+        """Publish a batch, which has the given `subfolders` even if no rows fall into them."""
         batch = max(self.batches(), default=-1) + 1 if batch is None else batch
-        if self._files.exists(self.folder(batch)):
+        if self.has(batch):
             return False
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        rows.write.save(staging, self.file_format, partitionBy=self.partition_by, **self.options)
-        layout = {"keys": self.keys, "format": self.file_format, "schema": rows.schema.jsonValue()}
-        self._files.write(f"{staging}/{_MANIFEST}", json.dumps({"builds_on": builds_on, **layout}))
+        self._write(rows, staging)
+        for name in subfolders:
+            self._files.make_folder(f"{staging}/{name}")
+        description = {"mode": mode, "format": self.file_format, "schema": rows.schema.jsonValue()}
+        self._files.write(f"{staging}/{_SCHEMA_FILE}", json.dumps(description))
         self._files.rename(staging, self.folder(batch))
         return True
 
@@ -167,38 +130,11 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return OutputTable(spark, path).read()
 
 
-def recall(spark: SparkSession, path: str) -> Any:
-    """The value that `remember` noted at a path, or None."""
-    files = FileSystem(spark, path)
-    return json.loads(files.read(path)) if files.exists(path) else None
-
-
-def remember(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
-    """A small decision that a replay must find unchanged: noted as JSON the first time, and read after that."""
-    return json.loads(_written_once(spark, path, lambda: json.dumps(decide())))
-
-
-def claim_output(spark: SparkSession, folder: str, role: str, owner: str) -> None:
-    """Record that `owner` writes to a folder in the given role, or fail if another already does."""
-    if _written_once(spark, f"{folder}/_{role}.owner", lambda: owner) != owner:
-        raise RuntimeError(f"{folder} was written under another checkpoint; resume with that one or use a new folder")
-
-
-def _written_once(spark: SparkSession, path: str, make_text: Callable[[], str]) -> str:
-    files = FileSystem(spark, path)
+def claim_output(spark: SparkSession, folder: str, name: str, value: str) -> bool:
+    """Fix a setting that must never change for an output folder. Returns false if it was fixed to another value."""
+    files, path = FileSystem(spark, folder), f"{folder}/_{name}"
     if not files.exists(path):
-        draft = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
-        files.write(draft, make_text())
+        draft = f"{folder}/_staging-{uuid.uuid4().hex}"
+        files.write(draft, value)
         files.rename(draft, path)
-    return files.read(path)
-
-
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from its latest batch."""
-    row = F.struct(*(name for name in rows.columns if name != BATCH))
-    return rows.groupBy(*keys).agg(F.max_by(row, BATCH).alias("_row")).select("_row.*")
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    """Stored rows without removed keys and without the table's own columns."""
-    return (rows.where(~F.col(_REMOVED)) if _REMOVED in rows.columns else rows).drop(BATCH, _REMOVED)
+    return files.read(path) == value

@@ -1 +1,8 @@
-"""Streaming jobs. Each takes streams, an output folder and a checkpoint, and resumes where it stopped."""
+"""Structured Streaming jobs."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# This package's task code travels with the tasks, so executors do not need it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

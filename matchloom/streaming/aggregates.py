@@ -12,10 +12,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 
 from matchloom.analytics.sessions import SLICE_KEYS, hourly_slices
+from matchloom.functions.periods import DAY_S
 from matchloom.operators.averages import AVERAGE_KEYS, monthly_average, route_of, screen_events
 from matchloom.operators.fetching import fetch_health
 from matchloom.operators.status import latest_status
 from matchloom.session import cached, run_together
+from matchloom.sources.keyed import KeyedTable
 from matchloom.sources.outputs import OutputTable
 from matchloom.streaming.runner import StreamRun, await_all
 
@@ -29,12 +31,12 @@ def keep_latest_status(statuses: DataFrame, run: StreamRun) -> None:
 
 def watch_fetch_health(attempts: DataFrame, run: StreamRun) -> None:
     """Keep each region's throttling, errors and response time per sliding hour in `health`."""
-    _mirror(fetch_health(attempts), run, "health", ["region", "window_start"])
+    _mirror(fetch_health(attempts), run, "health", ["region", "window_start"], f"window_start div {DAY_S}")
 
 
 def keep_play_slices(events: DataFrame, run: StreamRun) -> None:
     """Keep each player's games per hour in `slices`, from which `stitch_sessions` reads their sittings."""
-    _mirror(hourly_slices(events), run, "slices", SLICE_KEYS)
+    _mirror(hourly_slices(events), run, "slices", SLICE_KEYS, "hour div 24")
 
 
 def keep_monthly_averages(events: DataFrame, run: StreamRun, current_month: str) -> None:
@@ -44,7 +46,7 @@ def keep_monthly_averages(events: DataFrame, run: StreamRun, current_month: str)
     """
     spark = events.sparkSession
     route = route_of(current_month)
-    stores = {name: OutputTable(spark, f"{run.output}/{name}", keys=AVERAGE_KEYS) for name in ROUTES}
+    stores = {name: KeyedTable(spark, f"{run.output}/{name}", AVERAGE_KEYS, ["month"]) for name in ROUTES}
     _reroute(stores, route)
 
     def store(changed: DataFrame, _batch: int) -> None:
@@ -58,16 +60,16 @@ def keep_monthly_averages(events: DataFrame, run: StreamRun, current_month: str)
     )
 
 
-def _mirror(aggregate: DataFrame, run: StreamRun, name: str, keys: Sequence[str]) -> None:
-    table = OutputTable(aggregate.sparkSession, f"{run.output}/{name}", keys=keys)
+def _mirror(aggregate: DataFrame, run: StreamRun, name: str, keys: Sequence[str], *bucket_by: str) -> None:
+    table = KeyedTable(aggregate.sparkSession, f"{run.output}/{name}", keys, bucket_by)
     run.process(aggregate, name, lambda changed, _batch: table.upsert(changed), "update")
 
 
-def _reroute(stores: dict[str, OutputTable], route: Column) -> None:
+def _reroute(stores: dict[str, KeyedTable], route: Column) -> None:
     """Copy misplaced averages to the other store and only then remove them, so that a stop in between loses none."""
     for source, target in (ROUTES, ROUTES[::-1]):
         if stores[source].batches():
             misplaced = stores[source].read().where(route == target)
             if not misplaced.isEmpty():
                 stores[target].upsert(misplaced)
-                stores[source].upsert(misplaced.limit(0), remove=misplaced)
+                stores[source].sync(stores[source].read().where(route == source))

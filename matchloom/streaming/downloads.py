@@ -13,10 +13,13 @@ from matchloom.operators.messages import REQUEST_COLUMNS, STATUS_COLUMNS, decode
 from matchloom.operators.skew import keep_matching, lookup
 from matchloom.operators.status import block_active_downloads
 from matchloom.session import cached, run_together
-from matchloom.sources.folders import NamedFolders
+from matchloom.sources.keyed import KeyedTable
 from matchloom.sources.outputs import OutputTable
 from matchloom.streaming.runner import StreamRun
 
+# Task ids rise, so the tasks that a batch answers lie in few such ranges.
+_TASK_RANGE = "task_id >> 24"
+
 
 def decode_topic(messages: DataFrame, run: StreamRun) -> None:
     """Decode framed messages into `requests` and `statuses`, and keep bad ones in `quarantine` with their bytes."""
@@ -60,13 +63,8 @@ def plan_backfill(
     parse_month(lower_month)
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        spark = arrived.sparkSession
-
-        def by_region(name: str) -> OutputTable:
-            return OutputTable(spark, f"{run.output}/{name}", partition_by=["region"])
-
         if status_log is not None:
-            blocked = OutputTable(spark, f"{run.output}/blocked")
+            blocked = OutputTable(arrived.sparkSession, f"{run.output}/blocked")
             own_statuses = keep_matching(status_log, arrived.select("user_id").distinct(), optional=True)
             refusals = block_active_downloads(arrived, own_statuses).where("blocked")
             refusals = refusals.selectExpr("log_offset", "status_offset", "'download_in_progress' AS reason")
@@ -74,29 +72,47 @@ def plan_backfill(
             arrived = arrived.join(blocked.read_batch(batch), "log_offset", "left_anti")
 
         namesakes = keep_matching(players, arrived.select("riot_id").distinct(), optional=True)
-        statuses = OutputTable(spark, f"{run.output}/statuses")
         resolved = backfill.resolve_requests(arrived, namesakes)
-        keyed = resolved.selectExpr("binary(user_id) AS key", "log_offset AS request_offset", "* EXCEPT (log_offset)")
-        statuses.append(keyed, batch)
-        # Planning from the written statuses keeps a replayed batch true to them, even if `players` has changed since.
-        issued = statuses.read_batch(batch).withColumnRenamed("request_offset", "log_offset")
-        covered = backfill.covered_months(issued, "requested_at", lower_month, include_lower_month)
-
-        def write_tasks() -> None:
-            matches = backfill.request_matches(covered, listings)
-            if match_status is None:
-                by_region("tasks").append(backfill.request_tasks(matches), batch)
-                return
-            with cached(lookup(matches, match_status.selectExpr("match_id", "true AS known"), "match_id")) as marked:
-                by_region("tasks").append(backfill.request_tasks(marked.where("known IS NULL")), batch)
-                known = marked.where("known").selectExpr("log_offset AS request_offset", "match_id")
-                OutputTable(spark, f"{run.output}/known").append(known, batch)
-
-        run_together(spark, lambda: by_region("windows").append(backfill.request_windows(covered), batch), write_tasks)
+        write_plan(resolved, listings, match_status, run.output, batch, lower_month, include_lower_month)
 
     run.process(requests, "backfill", handle)
 
 
+def write_plan(
+    resolved: DataFrame,
+    listings: DataFrame,
+    match_status: DataFrame | None,
+    output: str,
+    batch: int,
+    lower_month: str,
+    include_lower_month: bool,
+) -> None:
+    """Write one batch of `plan_backfill`'s statuses, windows and tasks, for requests whose accounts are resolved."""
+    spark = resolved.sparkSession
+
+    def by_region(name: str) -> OutputTable:
+        return OutputTable(spark, f"{output}/{name}", partition_by=["region"])
+
+    statuses = OutputTable(spark, f"{output}/statuses")
+    keyed = resolved.selectExpr("binary(user_id) AS key", "log_offset AS request_offset", "* EXCEPT (log_offset)")
+    statuses.append(keyed, batch)
+    # Planning from the written statuses keeps a replayed batch true to them, even if `players` has changed since.
+    issued = statuses.read_batch(batch).withColumnRenamed("request_offset", "log_offset")
+    covered = backfill.covered_months(issued, "requested_at", lower_month, include_lower_month)
+
+    def write_tasks() -> None:
+        matches = backfill.request_matches(covered, listings)
+        if match_status is None:
+            by_region("tasks").append(backfill.request_tasks(matches), batch)
+            return
+        with cached(lookup(matches, match_status.selectExpr("match_id", "true AS known"), "match_id")) as marked:
+            by_region("tasks").append(backfill.request_tasks(marked.where("known IS NULL")), batch)
+            known = marked.where("known").selectExpr("log_offset AS request_offset", "match_id")
+            OutputTable(spark, f"{output}/known").append(known, batch)
+
+    run_together(spark, lambda: by_region("windows").append(backfill.request_windows(covered), batch), write_tasks)
+
+
 def plan_gated_backfill(
     requests: DataFrame,
     players: DataFrame,
@@ -122,18 +138,18 @@ def track_deliveries(tasks: DataFrame, envelopes: DataFrame, run: StreamRun, wit
 
     def handle(events: DataFrame, batch: int) -> None:
         spark = events.sparkSession
-        history = NamedFolders(spark, f"{run.output}/history")
+        history = OutputTable(spark, f"{run.output}/history", partition_by=["day"])
         day = F.floor(F.col("second") / DAY_S)
         with cached(events):
-            history.add(events.withColumn("folder", day), batch)
+            history.append(events.withColumn("day", day).hint("rebalance", "day"), batch)
             own_days = [own for (own,) in events.select(day).distinct().collect()]
             reach = range(-(-within_s // DAY_S) + 1)
             task_days = {own - days for own in own_days for days in reach}
-            around = history.read(events.schema, {start + days for start in task_days for days in reach})
-            relevant = keep_matching(around, events.select(*DELIVERY_KEYS).distinct())
+            around = history.read().where(F.col("day").isin({start + days for start in task_days for days in reach}))
+            relevant = keep_matching(around.drop("day"), events.select(*DELIVERY_KEYS).distinct())
             # A task with a null key matches nothing, not even itself, and is overdue from the start.
             asked = relevant.where(day.isin(task_days)).unionByName(events).where("task_id IS NOT NULL").distinct()
             answers = task_deliveries(asked, relevant.where("task_id IS NULL"), within_s)
-            OutputTable(spark, f"{run.output}/deliveries", keys=["task_id"]).upsert(answers, batch)
+            KeyedTable(spark, f"{run.output}/deliveries", ["task_id"], [_TASK_RANGE]).upsert(answers, batch)
 
     run.process(starts.unionByName(arrivals, allowMissingColumns=True), "deliveries", handle)

@@ -1,9 +1,4 @@
-"""Pairing the halves of matches as they stream in, and the jobs that consume the pairs.
-
-Each batch settles its envelopes together with the `waiting` halves of the same matches. Unlike with a stateful Python
-function per match, everything stays in the JVM, and a flood of copies of one match is spread over many tasks.
-A replayed batch finds the waiting halves as they were before it, and every output skips a batch that it already has.
-"""
+"""The jobs that consume the pairs of the envelope stream."""
 
 from __future__ import annotations
 
@@ -13,84 +8,58 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import named
+from matchloom.functions.columns import named, union_all
 from matchloom.functions.metrics import kda
-from matchloom.jobs.refresh import USER_MONTH, add_to_totals
+from matchloom.jobs.refresh import add_to_totals, monthly_totals
 from matchloom.operators.accounts import site_users
-from matchloom.operators.arrivals import ARRIVAL_COLUMNS, MISSING_TYPE, emitted_pairs, settle_halves
-from matchloom.operators.documents import FULL, Layout, keep_events, rejected_envelopes, screen_envelopes
-from matchloom.operators.feeds import archive_records, hourly_lines, match_feeds
+from matchloom.operators.arrivals import ARRIVAL_COLUMNS, MISSING_TYPE, emitted_pairs, refetch_tasks, settle_halves
+from matchloom.operators.documents import FULL, Layout
+from matchloom.operators.feeds import hourly_lines, pair_records
 from matchloom.operators.match_stats import PLAYER_METRICS, enrich, player_rows, with_contribution
 from matchloom.operators.profiles import GLOBAL_LAYOUT, RECORD_SUMS, roll_up_users
 from matchloom.session import cached, run_together
-from matchloom.sources.folders import NamedFolders
 from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable, read_output
-from matchloom.streaming.ordered import ROWS_PER_BATCH, LogRange, in_log_order
-from matchloom.streaming.runner import BatchHandler, StreamRun
-
-
-def pairing_step(
-    output: str,
-    publish: BatchHandler,
-    layout: Layout = FULL,
-    max_wait_s: int | None = None,
-    rows_per_batch: int = ROWS_PER_BATCH,
-) -> BatchHandler:
-    """A batch handler that pairs envelopes in log order, keeping `waiting` halves and a `quarantine` in the output.
-
-    `publish` gets what `settle_halves` makes of each range of the log and the waiting halves that it meets. An envelope
-    that arrives after its match was `settled` beyond it can no longer be paired rightly, and is quarantined as
-    `out_of_order`. A released half leaves `waiting`, so a batch reads only what still waits, however old the stream is.
-    """
-
-    def handle(envelopes: DataFrame, at: LogRange) -> None:
-        spark, batch = envelopes.sparkSession, at.batch
-        waiting = OutputTable(spark, f"{output}/waiting", keys=["match_id"], rows_per_group=DOCUMENTS_PER_GROUP)
-        positions = OutputTable(spark, f"{output}/settled")
-        screened = at.refuse_overtaken(keep_events(screen_envelopes(envelopes, layout)), "match_id", positions)
-        with cached(screened.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as reduced:
-            halves = reduced.where("reason IS NULL").drop("payload", "reason")
-            met = waiting.read(batch, matching=halves.select("match_id").distinct()) if batch else halves.limit(0)
-            with cached(settle_halves(halves.unionByName(met), max_wait_s)) as settled:
-                left_waiting = settled.where("outcome = 'waiting'").select(*halves.columns)
-                released = met.join(left_waiting, "match_id", "left_anti")
-                run_together(
-                    spark,
-                    lambda: waiting.upsert(left_waiting, batch, remove=released),
-                    lambda: positions.append(halves.select("match_id", "log_offset"), batch),
-                    lambda: publish(settled, batch),
-                    lambda: OutputTable(spark, f"{output}/quarantine").append(rejected_envelopes(reduced), batch),
-                )
-
-    return in_log_order(f"{output}/_envelope_ranges", handle, rows_per_batch)
+from matchloom.streaming.halves import PairedBatch, WaitingHalf, read_waiting_halves, reduced_envelopes, start_pairing
+from matchloom.streaming.runner import StreamRun, await_all
 
 
 def log_pairs(
-    envelopes: DataFrame, run: StreamRun, max_wait_s: int | None = None, rows_per_batch: int = ROWS_PER_BATCH
+    envelopes: DataFrame, run: StreamRun, max_wait_s: int | None = None, evict_after_s: int | None = None
 ) -> None:
     """Append every emitted pair with its reduced documents to `pairs`, and the halves given up to `released`.
 
     With `max_wait_s`, a half is given up as `unpaired` when the next one for its match was obtained that much later.
-    """
-
-    def publish(settled: DataFrame, batch: int) -> None:
-        spark = settled.sparkSession
-        released = settled.where("outcome IN ('replaced', 'unpaired')").drop("result", "timeline", "partner_offset")
-        run_together(
-            spark,
-            lambda: OutputTable(spark, f"{run.output}/pairs").append(emitted_pairs(settled), batch),
-            lambda: OutputTable(spark, f"{run.output}/released").append(released, batch),
-        )
-
-    run.process(envelopes, "pairing", pairing_step(run.output, publish, FULL, max_wait_s, rows_per_batch))
 
+    With `evict_after_s` the state stays bounded. When a run ends, or after each batch of a job that keeps running, a
+    match is forgotten if its last half was obtained more than that long before the latest of any match. A half that
+    was waiting is then `expired`, and a fetch task for its partner goes to `tasks`. Eviction cannot be switched on or
+    off for an existing checkpoint.
+    """
 
-def write_refetch_list(spark: SparkSession, output: str) -> None:
+    def publish(batch: PairedBatch) -> None:
+        spark = batch.settled.sparkSession
+        given_up = batch.settled.where("outcome IN ('replaced', 'unpaired')")
+        released = union_all(given_up, batch.expired.withColumn("outcome", F.lit("expired")))
+        outputs = {"released": released.drop("result", "timeline", "partner_offset")}
+        if evict_after_s is not None:
+            outputs["tasks"] = refetch_tasks(batch.expired)
+        tables = {OutputTable(spark, f"{run.output}/{name}"): rows for name, rows in outputs.items()}
+        writes = (partial(table.append, rows, batch.number) for table, rows in tables.items())
+        run_together(spark, partial(_append_pairs, run, batch), *writes)
+
+    start = partial(start_pairing, envelopes, run, publish, FULL, WaitingHalf(max_wait_s, evict_after_s))
+    await_all(start())
+    if evict_after_s is not None and not run.interval:
+        # The second start reads the run's ticks and so fires the timers.
+        await_all(start())
+
+
+def write_refetch_list(spark: SparkSession, run: StreamRun) -> None:
     """Write the halves that `log_pairs` gave up or still holds to `refetch`, each with the type that it lacks."""
     half = [*ARRIVAL_COLUMNS, "user_id", "puuid", f"{MISSING_TYPE} AS missing_type"]
-    given_up = read_output(spark, f"{output}/released").where("outcome = 'unpaired'").selectExpr(*half)
-    waiting = read_output(spark, f"{output}/waiting").selectExpr(*half)
-    OutputTable(spark, f"{output}/refetch").replace(given_up.unionByName(waiting))
+    given_up = read_output(spark, f"{run.output}/released").where("outcome != 'replaced'").selectExpr(*half)
+    waiting = read_waiting_halves(spark, run).selectExpr(*half)
+    OutputTable(spark, f"{run.output}/refetch").replace(given_up.unionByName(waiting))
 
 
 def fan_out(
@@ -99,44 +68,42 @@ def fan_out(
     game_key: str = "team",
     layout: Layout = FULL,
     metrics: Mapping[str, str] = PLAYER_METRICS,
-    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> None:
     """Enrich every emitted pair and append it to the `archive` and to the `player`, `team` and `game` feeds."""
 
-    def publish(settled: DataFrame, batch: int) -> None:
-        spark = settled.sparkSession
-        with cached(enrich(emitted_pairs(settled), metrics)) as pairs:
-            feeds = match_feeds(pairs, "pair_offset", game_key=game_key)
-            feeds["archive"] = archive_records(pairs, "pair_offset")
-            tables = [OutputTable(spark, f"{run.output}/{name}", rows_per_group=DOCUMENTS_PER_GROUP) for name in feeds]
-            run_together(spark, *(partial(table.append, rows, batch) for table, rows in zip(tables, feeds.values())))
+    def publish(batch: PairedBatch) -> None:
+        spark = batch.settled.sparkSession
 
-    run.process(envelopes, "pairing", pairing_step(run.output, publish, layout, rows_per_batch=rows_per_batch))
+        def append(feed: str, records: DataFrame) -> None:
+            OutputTable(spark, f"{run.output}/{feed}", rows_per_group=DOCUMENTS_PER_GROUP).append(records, batch.number)
 
+        with cached(enrich(emitted_pairs(batch.settled), metrics)) as pairs:
+            run_together(spark, *(partial(append, *feed) for feed in pair_records(pairs, game_key).items()))
 
-def write_hourly_files(
-    envelopes: DataFrame,
-    run: StreamRun,
-    layout: Layout = FULL,
-    metrics: Mapping[str, str] = PLAYER_METRICS,
-    rows_per_batch: int = ROWS_PER_BATCH,
-) -> None:
-    """Write every emitted pair, enriched, as a JSON line under `hourly/<yyyy-MM-dd--HH>`."""
+    await_all(start_pairing(envelopes, run, publish, layout))
 
-    def publish(settled: DataFrame, batch: int) -> None:
-        lines = hourly_lines(enrich(emitted_pairs(settled), metrics)).withColumnRenamed("hour", "folder")
-        NamedFolders(settled.sparkSession, f"{run.output}/hourly", "text").add(lines, batch)
 
-    run.process(envelopes, "pairing", pairing_step(run.output, publish, layout, rows_per_batch=rows_per_batch))
-
-
-def keep_monthly_user_stats(
-    envelopes: DataFrame, players: DataFrame, run: StreamRun, rows_per_batch: int = ROWS_PER_BATCH
+def write_hourly_files(
+    envelopes: DataFrame, run: StreamRun, layout: Layout = FULL, metrics: Mapping[str, str] = PLAYER_METRICS
 ) -> None:
-    """Keep each user's monthly win rate, KDA and contribution current in `stats`.
+    """Write every emitted pair, enriched, as a JSON line under `hourly/hour=<yyyy-MM-dd--HH>`.
 
-    A match counts with its first pair only; `counted` remembers the matches that have had theirs.
+    One query appends to `pairs`, and a second follows that table into Spark's file sink. Read `hourly` with Spark from
+    its top, which takes exactly the committed files from the sink's log.
     """
+    spark = envelopes.sparkSession
+    nothing = settle_halves(reduced_envelopes(spark.createDataFrame([], envelopes.schema), layout), crowd=None)
+    pairs = OutputTable(spark, f"{run.output}/pairs").stream(emitted_pairs(nothing).schema)
+    # Gathering each hour's lines keeps the number of files down; a very large hour is still split.
+    lines = hourly_lines(enrich(pairs, metrics)).hint("rebalance", "hour")
+    sink = lines.writeStream.format("text").partitionBy("hour").option("path", f"{run.output}/hourly")
+    run.chain(
+        partial(start_pairing, envelopes, run, partial(_append_pairs, run), layout), partial(run.start, sink, "hourly")
+    )
+
+
+def keep_monthly_user_stats(envelopes: DataFrame, players: DataFrame, run: StreamRun) -> None:
+    """Keep users' monthly win rate, KDA and contribution current in `stats`. Only a match's first pair counts."""
     sums = {
         **RECORD_SUMS,
         "share_total": "coalesce(team_contribution, 0)",
@@ -144,20 +111,16 @@ def keep_monthly_user_stats(
     }
     ratios = {"winrate": "wins / matches", "kda": kda(), "contribution": "try_divide(share_total, shares)"}
 
-    def publish(settled: DataFrame, batch: int) -> None:
-        spark = settled.sparkSession
-        counted = OutputTable(spark, f"{run.output}/counted", keys=["match_id"])
-        stats = OutputTable(spark, f"{run.output}/stats", keys=USER_MONTH)
-        pairs = emitted_pairs(settled)
-        fresh = pairs.groupBy("match_id").agg(*named(result="min_by(result, pair_offset)"))
-        if counted.batches(before=batch):
-            known = counted.read(batch, matching=pairs.select("match_id").distinct())
-            fresh = fresh.join(known, "match_id", "left_anti")
+    def publish(batch: PairedBatch) -> None:
+        firsts = emitted_pairs(batch.settled).groupBy("match_id").agg(*named(result="min_by(result, pair_offset)"))
+        fresh = firsts.join(batch.paired_before, "match_id", "left_anti")
         changes = roll_up_users(player_rows(with_contribution(fresh)), site_users(players), [], sums, periods=F.array)
-        run_together(
-            spark,
-            lambda: add_to_totals(stats, changes.withColumnRenamed("period", "month"), batch, **ratios),
-            lambda: counted.upsert(fresh.select("match_id"), batch),
-        )
+        stats = monthly_totals(batch.settled.sparkSession, f"{run.output}/stats")
+        add_to_totals(stats, changes.withColumnRenamed("period", "month"), batch.number, **ratios)
+
+    await_all(start_pairing(envelopes, run, publish, GLOBAL_LAYOUT))
+
 
-    run.process(envelopes, "pairing", pairing_step(run.output, publish, GLOBAL_LAYOUT, rows_per_batch=rows_per_batch))
+def _append_pairs(run: StreamRun, batch: PairedBatch) -> None:
+    pairs = OutputTable(batch.settled.sparkSession, f"{run.output}/pairs", rows_per_group=DOCUMENTS_PER_GROUP)
+    pairs.append(emitted_pairs(batch.settled), batch.number)

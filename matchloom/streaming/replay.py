@@ -20,6 +20,7 @@ def replay_log(log: DataFrame, instalment: Column, count: int) -> Iterator[DataF
     folder = work_folder(spark, "replay")
     files = FileSystem(spark, folder)
     log.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{folder}/coming")
+    log = log.drop("instalment")
     # An empty file makes even the first run over an empty log write its outputs.
     log.limit(0).write.parquet(f"{folder}/inbox/0")
     for number in range(1, count + 1):

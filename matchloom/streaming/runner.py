@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchloom.session import setting
 from matchloom.sources.outputs import claim_output
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 _POLL_S = 5
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -27,10 +29,14 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
+    def checkpoint_of(self, name: str) -> str:
+        """Where one of the job's queries keeps its read position and state."""
+        return f"{self.checkpoint}/{name}"
+
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start one of the job's queries."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.checkpoint_of(name)).trigger(**trigger).start()
 
     def start_batches(self, stream: DataFrame, name: str, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Start a query that hands each batch and its number to `handle`, which may see the last batch again.
@@ -41,8 +47,12 @@ class StreamRun:
 
         def handle_own_output(batch: DataFrame, number: int) -> None:
             spark = batch.sparkSession
-            claim_output(spark, self.output, name, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
-            handle(batch, number)
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if not claim_output(spark, self.output, f"{name}.owner", query_id):
+                raise RuntimeError(f"{self.output} was written under another checkpoint; use that one or a new folder")
+            # A stateful query turns adaptive execution off, but the handler's own plans hold no state.
+            with setting(spark, _ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE)):
+                handle(batch, number)
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle_own_output), name)
 
@@ -50,6 +60,14 @@ class StreamRun:
         """Run a job that consists of one query."""
         await_all(self.start_batches(stream, name, handle, mode))
 
+    def chain(self, *starts: Callable[[], StreamingQuery]) -> None:
+        """Run queries that each read what the one before writes: in turn, or side by side if they keep running."""
+        if self.interval:
+            await_all(*(start() for start in starts))
+            return
+        for start in starts:
+            await_all(start())
+
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""

@@ -1,128 +1,151 @@
-"""Streaming jobs that write topics: publishing feeds, and keeping a copy of other topics."""
+"""Streaming jobs around topics: publishing feeds, keeping a copy of topics, and checking their frames."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
+from matchloom.functions.frames import frame_body
 from matchloom.functions.periods import MICROS, epoch_units
 from matchloom.operators.arrivals import emitted_pairs
 from matchloom.operators.match_stats import enrich
 from matchloom.operators.messages import screen_statuses, status_records
+from matchloom.operators.schema_check import IS_READABLE, classify_frames
 from matchloom.operators.skew import numbered, offset_block
 from matchloom.operators.wire import encode_feed, pair_feeds
 from matchloom.session import cached, run_together
-from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable, read_output, recall, remember
+from matchloom.sources.keyed import KeyedTable
+from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable, claim_output, read_output
 from matchloom.sources.registry import STANDARD_REGISTRY, STATUS_TOPIC, Registry
 from matchloom.sources.topics import MAX_PARTITIONS, MESSAGE_COLUMNS
-from matchloom.streaming.ordered import ROWS_PER_BATCH, LogRange, in_log_order
-from matchloom.streaming.pairing import pairing_step
+from matchloom.streaming.halves import PairedBatch, start_pairing
 from matchloom.streaming.runner import StreamRun, await_all
+from matchloom.streaming.state import Fold, StatefulBatch, start_stateful
 
 _PLACE = ("partition", "offset", "timestamp")
 _COMPACTION_KEYS = ["topic", "partition_no", "record_key"]
 
 
+class _LastSent(Fold):
+    """How far each user's statuses have been sent."""
+
+    key = "user_id"
+
+
 def publish_topics(
     statuses: DataFrame,
     envelopes: DataFrame,
     run: StreamRun,
     partitions: int = 8,
-    rows_per_batch: int = ROWS_PER_BATCH,
     registry: Registry = STANDARD_REGISTRY,
 ) -> None:
     """Publish statuses by user, and each emitted pair's four records by match, to the folder topics under `topics`.
 
     Equal keys share a partition, where their offsets follow log order, and `read_topic` reads each topic as a log.
     Unusable envelopes go to `quarantine`. Statuses go to `refused` if they do not fit their schema, or if they come
-    after a later one of their user was `sent`, since the topic keeps only the last.
+    after a later one of their user was sent, since the topic keeps only the last.
     """
-    spark = statuses.sparkSession
     if not 0 < partitions <= MAX_PARTITIONS:
         raise ValueError(f"a topic has from 1 to {MAX_PARTITIONS} partitions")
-    if remember(spark, f"{run.output}/_partitions", lambda: partitions) != partitions:
+    if not claim_output(statuses.sparkSession, run.output, "partitions", str(partitions)):
         raise ValueError("these topics have another number of partitions; changing it would part equal keys")
 
-    def send_statuses(arrived: DataFrame, at: LogRange) -> None:
-        sent, refused = (OutputTable(arrived.sparkSession, f"{run.output}/{name}") for name in ("sent", "refused"))
-        with cached(at.refuse_overtaken(screen_statuses(arrived), "user_id", sent)) as screened:
+    def send_statuses(batch: StatefulBatch) -> None:
+        spark = batch.records.sparkSession
+        with cached(batch.refusing_late(_LastSent())) as screened:
             sound = status_records(screened.where("reason IS NULL")).select(
                 "log_offset",
                 "record",
                 *named(key="user_id", timestamp=F.timestamp_micros(epoch_units("logged_at", MICROS))),
             )
-            placed = _place(sound, "key", "log_offset", partitions, f"{run.output}/_status_ends", at.batch)
+            placed = _place(sound, "key", "log_offset", partitions, f"{run.output}/status_ends", batch.number)
+            refused = OutputTable(spark, f"{run.output}/refused")
             run_together(
-                arrived.sparkSession,
-                lambda: _send(STATUS_TOPIC, placed, run.output, at.batch, registry),
-                lambda: sent.append(sound.selectExpr("key AS user_id", "log_offset"), at.batch),
-                lambda: refused.append(screened.where("reason IS NOT NULL"), at.batch),
+                spark,
+                lambda: _send(STATUS_TOPIC, placed, run.output, batch.number, registry),
+                lambda: refused.append(screened.where("reason IS NOT NULL"), batch.number),
             )
 
-    def send_pairs(settled: DataFrame, batch: int) -> None:
-        pairs = emitted_pairs(settled).withColumn("timestamp", F.timestamp_seconds("obtained_at"))
-        placed = _place(pairs, "match_id", "pair_offset", partitions, f"{run.output}/_match_ends", batch)
+    def send_pairs(batch: PairedBatch) -> None:
+        pairs = emitted_pairs(batch.settled).withColumn("timestamp", F.timestamp_seconds("obtained_at"))
+        placed = _place(pairs, "match_id", "pair_offset", partitions, f"{run.output}/match_ends", batch.number)
         with cached(enrich(placed)) as enriched:
-            feeds = pair_feeds(enriched, *_PLACE).items()
-            run_together(settled.sparkSession, *(partial(_send, *feed, run.output, batch, registry) for feed in feeds))
+            send = partial(_send, output=run.output, batch=batch.number, registry=registry)
+            run_together(pairs.sparkSession, *(partial(send, *feed) for feed in pair_feeds(enriched, *_PLACE).items()))
 
-    status_step = in_log_order(f"{run.output}/_status_ranges", send_statuses, rows_per_batch)
     await_all(
-        run.start_batches(statuses, "statuses", status_step),
-        run.start_batches(envelopes, "pairing", pairing_step(run.output, send_pairs, rows_per_batch=rows_per_batch)),
+        start_stateful(run, "statuses", screen_statuses(statuses), _LastSent(), send_statuses),
+        start_pairing(envelopes, run, send_pairs),
     )
 
 
-def replicate_topics(messages: DataFrame, run: StreamRun, compacted: Sequence[str] = (STATUS_TOPIC,)) -> None:
+def replicate_topics(
+    messages: DataFrame, run: StreamRun, compacted: Sequence[str] = (STATUS_TOPIC,), run_no: int = 0
+) -> None:
     """Keep a copy of partitioned topics, undecoded, for `read_replica`. No message is judged by another partition's.
 
-    Of the `compacted` topics only each key's highest offset stays, in `latest`; all other messages are appended to
-    `log`. A key's deletion, a message without bytes, is stored too, so that no older message can bring the key back.
+    Of the `compacted` topics only each key's highest offset stays: Spark's state store holds it, and `latest` mirrors
+    that. A key's deletion, a message without bytes, is held too, so that no older message can bring the key back. All
+    other messages go to Spark's file sink in `log`. Each is stamped with the `run_no` that copied it.
     """
     by_key = F.col("topic").isin(*compacted) & F.col("record_key").isNotNull()
-
-    def handle(arrived: DataFrame, batch: int) -> None:
-        spark = arrived.sparkSession
-        log = OutputTable(spark, f"{run.output}/log", partition_by=["topic"])
-        latest = OutputTable(spark, f"{run.output}/latest", keys=_COMPACTION_KEYS, partition_by=["topic"])
-        with cached(arrived.withColumn("copied_in", F.lit(batch))) as copied:
-            keyed = copied.where(by_key)
-            if latest.batches(before=batch):
-                keyed = keyed.unionByName(latest.read(batch, matching=keyed.select(*_COMPACTION_KEYS).distinct()))
-            newest = keyed.groupBy(*_COMPACTION_KEYS).agg(*named(last="max_by(struct(*), partition_offset)"))
-            run_together(
-                spark,
-                lambda: log.append(copied.where(~by_key), batch),
-                lambda: latest.upsert(newest.select("last.*"), batch),
-            )
-
-    run.process(messages, "replica", handle)
+    copied = messages.withColumn("run_no", F.lit(run_no))
+    newest = copied.where(by_key).groupBy(*_COMPACTION_KEYS).agg(*named(last="max_by(struct(*), partition_offset)"))
+    latest = KeyedTable(messages.sparkSession, f"{run.output}/latest", _COMPACTION_KEYS)
+    log = copied.where(~by_key).writeStream.partitionBy("topic").option("path", f"{run.output}/log")
+    run.chain(
+        partial(run.start_batches, newest.select("last.*"), "latest", lambda rows, _: latest.upsert(rows), "update"),
+        partial(run.start, log, "log"),
+    )
 
 
 def read_replica(spark: SparkSession, output: str) -> DataFrame:
-    """The messages that a copy holds now, each with the batch that it was `copied_in`."""
+    """The messages that a copy holds now."""
     present = read_output(spark, f"{output}/latest").where("record_bytes IS NOT NULL")
-    return read_output(spark, f"{output}/log").unionByName(present)
+    return present.unionByName(spark.read.schema(present.schema).parquet(f"{output}/log"))
 
 
-def _place(rows: DataFrame, key: str, order: str, partitions: int, notes: str, batch: int) -> DataFrame:
-    """Give each row its key's `partition` and the next `offset` there. `notes` keeps the ends after each batch."""
-    spark = rows.sparkSession
-    dealt = rows.withColumn("partition", F.pmod(F.hash(key), F.lit(partitions)))
-    starts = recall(spark, f"{notes}/{batch - 1}") or [0] * partitions
+def check_frames(messages: DataFrame, read_registry: Callable[[], DataFrame], run: StreamRun) -> None:
+    """Sort topic messages by the schema that their frame names, without decoding them.
+
+    The registry is read anew for every batch, so a schema counts as soon as it is registered. Messages on a current or
+    older schema of their topic go to `accepted` by topic, with their `body`; the others to `quarantine`, whole.
+    """
 
-    def ends() -> list[int]:
-        added = Counter(dict(dealt.groupBy("partition").count().collect()))
-        return [start + added[partition] for partition, start in enumerate(starts)]
+    def handle(arrived: DataFrame, batch: int) -> None:
+        spark = arrived.sparkSession
+        # Noting the registry first keeps both outputs of a replayed batch true to the same version of it.
+        registries = OutputTable(spark, f"{run.output}/registry")
+        registries.replace(read_registry(), batch)
+        with cached(classify_frames(arrived, registries.read_batch(batch))) as checked:
+            accepted = checked.where(IS_READABLE).withColumn("body", frame_body("record_bytes")).drop("record_bytes")
+            refused = checked.where(f"NOT {IS_READABLE}").withColumnRenamed("outcome", "reason")
+            run_together(
+                spark,
+                lambda: OutputTable(spark, f"{run.output}/accepted", partition_by=["topic"]).append(accepted, batch),
+                lambda: OutputTable(spark, f"{run.output}/quarantine").append(refused, batch),
+            )
 
-    remember(spark, f"{notes}/{batch}", ends)
-    counted = numbered(dealt, ["partition"], [order], offset_block(order), "offset")
-    return counted.withColumn("offset", F.lit(starts)[F.col("partition")] + F.col("offset") - 1)
+    run.process(messages, "frames", handle)
+
+
+def _place(rows: DataFrame, key: str, order: str, partitions: int, ends_path: str, batch: int) -> DataFrame:
+    """Give each row its key's `partition` and the next `offset` there. A table keeps the ends after each batch."""
+    spark, dealt = rows.sparkSession, rows.withColumn("partition", F.pmod(F.hash(key), F.lit(partitions)))
+    ends = OutputTable(spark, ends_path)
+    starts = spark.range(partitions, numPartitions=1).selectExpr("int(id) AS `partition`", "0L AS n_sent")
+    if earlier := [number for number in ends.batches() if number < batch]:
+        starts = ends.read_batch(earlier[-1])
+    sent = starts.union(dealt.selectExpr("`partition`", "1L"))
+    ends.replace(sent.groupBy("partition").agg(*named(n_sent="sum(n_sent)")), batch)
+    counted = numbered(dealt, ["partition"], [order], offset_block(order), "place")
+    # There is one start per partition, so at most `MAX_PARTITIONS`.
+    continued = counted.join(F.broadcast(starts), "partition")
+    return continued.withColumn("offset", F.expr("n_sent + place - 1")).drop("n_sent", "place")
 
 
 def _send(topic: str, records: DataFrame, output: str, batch: int, registry: Registry) -> None:

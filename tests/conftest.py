@@ -10,6 +10,7 @@ import pytest
 from matchloom.session import build_session
 from matchloom.sources.outputs import OutputTable
 from matchloom.sources.schemas import TABLE_SCHEMAS
+from matchloom.streaming.runner import StreamRun
 from tests.builders import add_file
 from tests.odd_tables import odd_tables
 
@@ -83,6 +84,18 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def run(tmp_path):
+    """New output and checkpoint folders for a streaming job."""
+    return StreamRun(str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """A data folder that does not exist yet."""
+    return str(tmp_path / "data")
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

@@ -7,7 +7,7 @@ into many blocks of the log.
 import json
 import random
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 from matchloom.domain import POSITIONS, TIMELINE
 from tests.builders import envelope, epoch, result, timeline
@@ -31,6 +31,8 @@ MOMENTS = [
 ]
 COUNTS = "kills deaths assists damageDealt damageDealtToBuildings goldEarned goldSpent minionsKilled level".split()
 OPTIONAL_COUNTS = ["visionScore", "minionsConceded", "secondsDead"]
+SCHEMAS = [(0, "match-data", "{}"), (1, "match-data", "{ }"), (2**32 - 1, "match-data", "{}"), (3, "other", "{}")]
+HEADERS = [b"", b"\0\0\0", b"\1\0\0\0\0", *(bytes([0, 0, 0, 0, number]) for number in range(4)), b"\0\xff\xff\xff\xff"]
 BAD_PAYLOADS = [
     None,
     "",
@@ -71,6 +73,9 @@ def odd_tables(seed):
         for task in tasks
         for number in maker.sample(range(1, 6), maker.randint(0, 3))
     ]
+    sound = {"queue_name": "match", "region": "sea", "user_id": USERS[1], "puuid": "p1", "data_type": TIMELINE}
+    for task, match_id in zip(tasks[:40], cycle(VALID_IDS)):
+        tasks.append({**task, **sound, "task_id": tasks[-1]["task_id"] + 1, "match_id": match_id})
     return {
         "match_envelopes": envelopes,
         "player_events": [maker.event(offset) for offset in maker.offsets(400)],
@@ -84,6 +89,7 @@ def odd_tables(seed):
         "queue_tasks": tasks,
         "fetch_attempts": maker.sample(attempts + attempts[::4], len(attempts + attempts[::4])),
         "wire_messages": [maker.message(number, time) for number, time in enumerate(sorted(maker.times(200)))],
+        "wire_schemas": [dict(zip(("schema_id", "topic", "schema_json"), schema)) for schema in SCHEMAS],
     }
 
 
@@ -210,7 +216,7 @@ class _Maker(random.Random):
             "partition_offset": number + 1_000 * partition,
             "appended_at": time,
             "record_key": self.choice([None, b"", b"a", b"A", b"\xff", b"\xfe", bytes([number // 20])]),
-            "record_bytes": self.choice([None, b"", bytes([number])]),
+            "record_bytes": self.choice([None, b"", HEADERS[number % len(HEADERS)] + bytes([number])]),
         }
 
     def status(self, offset):

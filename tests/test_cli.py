@@ -84,7 +84,14 @@ def test_fetched_halves_flow_through_to_pairs_in_separate_runs(spark, tmp_path):
         add_file(data, "fetch_attempts", [{**reply, "task_id": task_id, "body": json.dumps(document)}])
         main(["publish-fetched", "--data", data, "--output", fetched])
         main(["pair-matches", "--envelopes", f"{fetched}/envelopes", "--output", paired, "--checkpoint", state])
-        main(["list-refetch", "--output", paired])
+        main(["list-refetch", "--output", paired, "--checkpoint", state])
         lacking.append([row.missing_type for row in read_output(spark, f"{paired}/refetch").collect()])
     assert lacking == [["BYTIME"], []]
     assert read_output(spark, f"{paired}/pairs").select("result_offset", "timeline_offset").collect() == [(1, 2)]
+
+
+def test_a_stored_catalogue_answers_later_jobs(spark, odd_dir, output, tmp_path):
+    main(["index-catalog", "--data", odd_dir, "--output", str(tmp_path / "catalog"), "--buckets", "2"])
+    add_file(tmp_path, "catalog_calls", [{"call_id": 1, "call_type": "lookup", "match_id": "KR_0000000099"}])
+    main(["answer-reads", "--data", str(tmp_path), "--catalog", str(tmp_path / "catalog"), "--output", output])
+    assert [row.outcome for row in read_output(spark, f"{output}/answers").collect()] == ["not_found"]

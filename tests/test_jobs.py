@@ -8,7 +8,6 @@ from matchloom.jobs import catalog, downloads, files, publish
 from matchloom.jobs.refresh import refresh_monthly_stats
 from matchloom.operators.catalog import integrity_faults
 from matchloom.plans.index import all_statements
-from matchloom.sources import outputs
 from matchloom.sources.catalog_store import Catalog, load_catalog, read_catalog, store_catalog
 from matchloom.sources.inputs import read_table, read_tables
 from matchloom.sources.outputs import OutputTable, read_output
@@ -127,8 +126,7 @@ def test_an_export_loads_again_without_loss_and_only_grows_by_newer_records(spar
     assert_same_rows(read_output(spark, f"{output}/export").collect(), log.collect())
 
 
-def test_a_refresh_completes_corrects_and_ignores_what_it_has_seen(spark, output, crash_after, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_LIVE_BATCHES", 3)
+def test_a_refresh_completes_corrects_and_ignores_what_it_has_seen(spark, output, crash_after):
     players = table(spark, "players", [{"puuid": "p1", "user_id": USER, "registered": True}])
     first = envelope(1, result())
     corrected = envelope(3, result(gameStart=epoch("2024-09-30T23:59:59"), winningTeam=200))

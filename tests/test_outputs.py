@@ -1,4 +1,4 @@
-"""Output tables: replays, upserts, compaction and failed writes."""
+"""Output tables: replays, upserts and failed writes."""
 
 import random
 from pathlib import Path
@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from matchloom.session import CHECKPOINT_SETTING, shared_folder
-from matchloom.sources import outputs
+from matchloom.sources.keyed import KeyedTable
 from matchloom.sources.outputs import OutputTable, read_output
+from tests.compare import final_plan
 
 
 @pytest.fixture
@@ -34,7 +35,7 @@ def test_a_batch_is_appended_once(spark, rows, output, layout):
     assert table.append(rows(a=3))
     assert table.batches() == [0, 5, 6]
     assert content(read_output(spark, output)) == [("a", 1), ("a", 3)]
-    assert content(table.read(before=6)) == [("a", 1)]
+    assert content(table.read_batch(5)) == [("a", 1)]
 
 
 def test_replacing_keeps_earlier_readers_and_other_files(spark, rows, output):
@@ -58,32 +59,36 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, output):
     assert content(table.read()) == [("a", 1)]
 
 
-def test_upserts_and_removals_equal_a_dict_across_compactions(spark, rows, output, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_LIVE_BATCHES", 3)
-    table, expected, chance = OutputTable(spark, output, keys=["key"]), {}, random.Random(3)
-    for batch in range(8):
+def test_upserts_and_removals_equal_a_dict(spark, rows, output):
+    table, expected, chance = KeyedTable(spark, output, ["key"]), {}, random.Random(3)
+    for step in range(5):
         first, second, removed = chance.sample("abcde", 3)
-        table.upsert(rows(**{first: batch, second: batch}), remove=rows(**{removed: 0}))
-        expected.update({first: batch, second: batch})
+        table.upsert(rows(**{first: step, second: step}))
+        table.merge(rows(**{removed: 0}), lambda stored, gone: stored.join(gone, "key", "left_anti"))
+        expected.update({first: step, second: step})
         expected.pop(removed, None)
         assert content(read_output(spark, output)) == sorted(expected.items())
-    assert table.obsolete_batches() == [0, 1, 2, 3, 4, 5]
-    assert content(table.read(matching=rows(**{first: 0, removed: 0}).select("key"))) == [(first, 7)]
 
 
-def test_small_changes_never_rewrite_a_large_batch(spark, rows, output, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_LIVE_BATCHES", 3)
-    table = OutputTable(spark, output, keys=["key"])
+def test_a_replayed_upsert_and_a_null_key(spark, rows, output):
+    table = KeyedTable(spark, output, ["key"])
+    for batch, value in ((0, 1), (1, 2), (1, 3)):
+        table.upsert(rows(a=value).selectExpr("nullif(key, 'a') AS key", "value"), batch)
+    assert content(table.read()) == [(None, 2)]
+
+
+def test_a_change_rewrites_only_its_bucket_and_reading_merges_nothing(spark, rows, output):
+    table = KeyedTable(spark, output, ["key"])
     table.upsert(spark.range(10_000).selectExpr("concat('k', id) AS key", "-1 AS value"))
-    for batch in range(1, 7):
-        table.upsert(rows(k0=batch), remove=rows(**{f"k{batch}": 0}))
-    assert table.obsolete_batches() and 0 not in table.obsolete_batches()
-    assert table.read().count() == 10_000 - 6
+    table.upsert(rows(k0=6))
+    assert table.read_batch(1).count() < 1_000
+    assert table.read().count() == 10_000
     assert content(table.read().where("value > 0")) == [("k0", 6)]
+    assert "Exchange" not in final_plan(table.read())
 
 
 def test_sync_writes_only_differences(spark, rows, output):
-    table = OutputTable(spark, output, keys=["key"])
+    table = KeyedTable(spark, output, ["key"], bucket_by=["ascii(key)"])
     assert table.sync(rows(a=1, b=2, c=3))
     assert not table.sync(rows(a=1, b=2, c=3))
     assert table.sync(rows(a=1, b=5, d=4))

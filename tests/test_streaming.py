@@ -1,28 +1,20 @@
 """Streaming jobs give the same result however the input is cut, and whenever they are stopped or crash."""
 
-import json
 import sys
-import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
-from pathlib import Path
-from random import Random
 
 import pytest
 
 from matchloom.plans.index import all_queries, all_statements
-from matchloom.sources import outputs
-from matchloom.sources.folders import NamedFolders
 from matchloom.sources.inputs import read_tables, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming.aggregates import keep_monthly_averages, watch_fetch_health
 from matchloom.streaming.downloads import plan_backfill
-from matchloom.streaming.pairing import log_pairs, write_hourly_files
 from matchloom.streaming.runner import StreamRun
 from matchloom.streaming.topics import read_replica, replicate_topics
-from tests.builders import add_file, envelope, result, stored_rows, table, timeline
-from tests.compare import assert_matches_sql, assert_same_rows, final_plan
+from tests.builders import add_file, stored_rows, table
+from tests.compare import assert_matches_sql, final_plan
 from tests.odd_tables import odd_tables
 
 IN_ORDER, OUT_OF_ORDER = (0, 1, 2), (2, 0, 1)
@@ -31,9 +23,11 @@ IN_ORDER, OUT_OF_ORDER = (0, 1, 2), (2, 0, 1)
 DRILLS = {
     "backfill_plan_job": ({"download_requests": OUT_OF_ORDER}, 2),
     "match_fanout_job": ({"match_envelopes": IN_ORDER}, 4),
-    "match_hourly_files_job": ({"match_envelopes": IN_ORDER}, 3),
+    "match_hourly_files_job": ({"match_envelopes": IN_ORDER}, 1),
     "stream_pair_expiry": ({"match_envelopes": IN_ORDER}, 2),
-    "stream_player_month_stats": ({"match_envelopes": IN_ORDER}, 4),
+    "stream_player_month_stats": ({"match_envelopes": IN_ORDER}, 2),
+    "live_pending_halves": ({"match_envelopes": IN_ORDER}, 3),
+    "frame_schema_check_job": ({"wire_messages": OUT_OF_ORDER}, 2),
     "stream_task_delivery": ({"queue_tasks": OUT_OF_ORDER, "match_envelopes": IN_ORDER}, 1),
     "stream_fetch_health": ({"fetch_attempts": OUT_OF_ORDER}, 1),
     "stream_play_sessions": ({"player_events": OUT_OF_ORDER}, 1),
@@ -42,16 +36,6 @@ DRILLS = {
 }
 
 
-@pytest.fixture
-def run(tmp_path):
-    return StreamRun(str(tmp_path / "output"), str(tmp_path / "checkpoint"))
-
-
-@pytest.fixture
-def inbox(tmp_path):
-    return str(tmp_path / "data")
-
-
 @pytest.mark.parametrize("name", DRILLS)
 def test_three_runs_and_a_crash_equal_one_pass(spark, run, inbox, crash_after, monkeypatch, name):
     arrivals, fatal_write = DRILLS[name]
@@ -71,75 +55,6 @@ def test_three_runs_and_a_crash_equal_one_pass(spark, run, inbox, crash_after, m
     assert_matches_sql(outcome, all_statements()[name], inbox)
 
 
-def test_a_waiting_half_keeps_its_document_until_a_later_batch(spark, run, inbox):
-    add_file(inbox, "match_envelopes", [envelope(1, result(durationS=77)), envelope(2, "made-up, broken payload")])
-    add_file(inbox, "match_envelopes", [envelope(3, timeline())])
-    log_pairs(stream_table(spark, inbox, "match_envelopes", files_per_batch=1), run)
-    pairs = OutputTable(spark, f"{run.output}/pairs")
-    assert pairs.batches() == [0, 1]
-    assert pairs.read().select("result_offset", "timeline_offset", "result.durationS").collect() == [(1, 3, 77)]
-    assert read_output(spark, f"{run.output}/waiting").isEmpty()
-    quarantine = read_output(spark, f"{run.output}/quarantine").select("log_offset", "payload", "reason")
-    assert_same_rows(quarantine.collect(), [(2, "made-up, broken payload", "bad_json")])
-
-
-@pytest.mark.parametrize("rows_per_batch", [1, 2, 5])
-def test_files_that_interleave_pair_alike_at_every_batch_size(spark, run, inbox, rows_per_batch):
-    add_file(inbox, "match_envelopes", [envelope(1, result()), envelope(4, timeline())])
-    add_file(inbox, "match_envelopes", [envelope(2, result()), envelope(3, timeline()), envelope(5, result())])
-    log_pairs(stream_table(spark, inbox, "match_envelopes"), run, rows_per_batch=rows_per_batch)
-    pairs = OutputTable(spark, f"{run.output}/pairs")
-    assert len(pairs.batches()) == -(-5 // rows_per_batch)
-    assert_same_rows(pairs.read().select("result_offset", "timeline_offset").collect(), [(2, 3), (5, 4)])
-
-
-def test_a_shuffled_backlog_equals_the_replay_even_if_the_batch_size_changes_in_a_crash(spark, run, inbox, crash_after):
-    log = odd_tables(seed=4)["match_envelopes"]
-    Random(1).shuffle(log)
-    for first in range(3):
-        add_file(inbox, "match_envelopes", log[first::3])
-    with crash_after(8):
-        log_pairs(stream_table(spark, inbox, "match_envelopes"), run, rows_per_batch=70)
-    log_pairs(stream_table(spark, inbox, "match_envelopes"), run, rows_per_batch=1_000)
-    pairs = read_output(spark, f"{run.output}/pairs").select("result_offset", "timeline_offset")
-    assert_matches_sql(pairs, f"SELECT result_offset, timeline_offset FROM ({all_statements()['pair_replay']})", inbox)
-
-
-def test_an_envelope_that_its_match_has_passed_is_quarantined(spark, run, inbox):
-    arrivals = [
-        [envelope(1, result()), envelope(5, timeline()), envelope(2, result(), "other")],
-        [envelope(9, result(), "third")],
-        [envelope(3, timeline()), envelope(4, timeline(), "other")],
-    ]
-    for arrived in arrivals:
-        add_file(inbox, "match_envelopes", arrived)
-        log_pairs(stream_table(spark, inbox, "match_envelopes"), run)
-    assert sorted(row.pair_offset for row in read_output(spark, f"{run.output}/pairs").collect()) == [4, 5]
-    quarantine = read_output(spark, f"{run.output}/quarantine")
-    assert quarantine.select("log_offset", "reason").collect() == [(3, "out_of_order")]
-
-
-def test_the_files_of_waiting_halves_do_not_grow_with_the_age_of_the_stream(spark, run, inbox, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_LIVE_BATCHES", 3)
-    log = [envelope(offset, timeline() if offset % 2 else result(), f"m{offset // 2}") for offset in range(9)]
-    add_file(inbox, "match_envelopes", log)
-    log_pairs(stream_table(spark, inbox, "match_envelopes"), run, rows_per_batch=1)
-    waiting = OutputTable(spark, f"{run.output}/waiting")
-    folders = [{Path(file).parent for file in waiting.read(batch).inputFiles()} for batch in range(1, 10)]
-    assert max(map(len, folders)) == 3
-    assert [row.log_offset for row in waiting.read().collect()] == [8]
-
-
-def test_named_folders_hold_each_row_once_and_are_read_singly(spark, output):
-    folders = NamedFolders(spark, output)
-    for batch in (0, 1, 1):
-        folders.add(spark.range(4 * batch, 4 * batch + 4).selectExpr("id", "id % 3 AS folder"), batch)
-    assert sorted(row.id for row in folders.read("id long").collect()) == list(range(8))
-    chosen = folders.read("id long", [1, "absent"])
-    assert {Path(file).parent.name for file in chosen.inputFiles()} == {"1"}
-    assert not list(Path(output, "_outbox").rglob("part-*"))
-
-
 def test_a_replica_is_the_same_whatever_the_order_of_arrival(spark, run, inbox, crash_after):
     messages = odd_tables(seed=5)["wire_messages"]
     for third in OUT_OF_ORDER:
@@ -217,8 +132,10 @@ def test_a_job_with_an_interval_keeps_taking_new_files_until_it_fails(spark, run
     assert spark.streams.active == []
 
 
-def test_joins_inside_a_batch_can_still_split_hot_keys(spark, run, odd_dir):
+@pytest.mark.parametrize("stateful", [False, True])
+def test_joins_inside_a_batch_can_still_split_hot_keys(spark, run, odd_dir, stateful):
     players, plans = stream_table(spark, odd_dir, "players"), []
+    players = players.dropDuplicates() if stateful else players
     run.process(players, "plan", lambda rows, _: plans.append(final_plan(rows.distinct())))
     assert plans[0].startswith("AdaptiveSparkPlan")
 
@@ -229,19 +146,3 @@ def test_a_late_attempt_counts(spark, run, inbox):
         add_file(inbox, "fetch_attempts", [attempt])
         watch_fetch_health(stream_table(spark, inbox, "fetch_attempts"), run)
     assert read_output(spark, f"{run.output}/health").count() == 4 * 3
-
-
-def test_hourly_files_appear_while_the_job_keeps_running(spark, run, inbox):
-    add_file(inbox, "match_envelopes", [envelope(1, result()), envelope(2, timeline())])
-    published = Path(run.output, "hourly", "2024-10-02--09")
-    with ThreadPoolExecutor(1) as pool:
-        envelopes = stream_table(spark, inbox, "match_envelopes")
-        job = pool.submit(write_hourly_files, envelopes, replace(run, interval="1 second"))
-        deadline = time.monotonic() + 120
-        while not (published.exists() or job.done()) and time.monotonic() < deadline:
-            time.sleep(0.2)
-        for query in spark.streams.active:
-            query.stop()
-        job.result()
-    (line,) = spark.read.text(str(published)).collect()
-    assert list(json.loads(line.value)) == ["matchId", "POSTMATCH", "BYTIME"]
