@@ -17,13 +17,18 @@ def collapse_spaces(text: Column) -> Column:
 
 
 def find_exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 128
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    prefix_chars: int = 128,
+    digest_col: str | None = None,
 ) -> DataFrame:
     """One row per input row: its id, `keep_id` (the smallest id with an equal text), `group_size` and `kept`.
 
     Texts are equal if they are identical after `collapse_spaces`. Documents are grouped by length, those that share a
     length by a hash of their first `prefix_chars` characters, and only those that still have company are read again
-    and compared by the SHA-256 of their whole text. Every group is counted on the map side and never gathered.
+    and compared by the SHA-256 of their whole text. Every group is counted on the map side and never gathered. With a
+    `digest_col`, every row also gets that SHA-256 there, to be compared with other corpora.
 
     A null text is empty, and empty texts are equal. A row without an id takes no part and is kept. Rows that repeat
     an id are each judged by their own text, and all count in `group_size`. Other columns are ignored, and an empty
@@ -31,11 +36,12 @@ def find_exact_duplicates(
     """
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     normal = collapse_spaces(F.col("text"))
-    outlines = stage(
-        texts.select("id", normal.alias("normal")).select(
-            "id", *named(length="octet_length(normal)", prefix=f"xxhash64(left(normal, {prefix_chars}))")
-        )
+    outline = named(
+        length="octet_length(normal)",
+        prefix=f"xxhash64(left(normal, {prefix_chars}))",
+        digest="unhex(sha2(normal, 256))" if digest_col else "binary(NULL)",
     )
+    outlines = stage(texts.select("id", normal.alias("normal")).select("id", *outline))
 
     survivors = outlines.where("id IS NOT NULL")
     for keys in (["length"], ["length", "prefix"]):
@@ -45,8 +51,7 @@ def find_exact_duplicates(
 
     hashed = stage(keep_matching(texts, suspects).select("id", F.unhex(F.sha2(normal, 256)).alias("digest")))
     groups = hashed.groupBy("digest").agg(*named(keep_id="min(id)", group_size="count(*)"))
-    compared = lookup(hashed, groups, "digest", "inner").select("id", "keep_id", "group_size")
-    alone = outlines.join(suspects, "id", "left_anti").selectExpr("id", "id AS keep_id", "1L AS group_size")
-    return compared.unionByName(alone).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", *named(kept="id <=> keep_id")
-    )
+    compared = lookup(hashed, groups, "digest", "inner").select("id", "keep_id", "group_size", "digest")
+    alone = outlines.join(suspects, "id", "left_anti").selectExpr("id", "id AS keep_id", "1L AS group_size", "digest")
+    added = named(kept="id <=> keep_id", **({digest_col: "lower(hex(digest))"} if digest_col else {}))
+    return compared.unionByName(alone).select(F.col("id").alias(id_col), "keep_id", "group_size", *added)

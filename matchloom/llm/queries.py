@@ -93,9 +93,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the first of its exact copies, their number, and the digest of its normalised text."""
-    docs = read_documents(spark, data_dir)
-    digests = docs.select("doc_id", F.sha2(collapse_spaces(text_of("text")), 256).alias("text_sha256"))
-    return find_exact_duplicates(docs).join(digests, "doc_id")
+    return find_exact_duplicates(read_documents(spark, data_dir), digest_col="text_sha256")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Exact de-duplication."""
 
+import hashlib
+import re
+from random import Random
+
 from matchloom.llm import queries
 from matchloom.llm.exact_dedup import find_exact_duplicates
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -28,3 +32,16 @@ def test_nulls_repeats_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert find_exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_query_gives_one_row_per_row_as_comparing_all_pairs_does(spark, tmp_path):
+    random = Random(1)
+    rows = [(random.randrange(150), "".join(random.choices("ab \n", k=random.randrange(6)))) for _ in range(200)]
+    rows += [rows[0], (None, rows[1][1]), (7, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    normal, expected = [(doc_id, re.sub("[ \n]+", " ", text or "")) for doc_id, text in rows], []
+    for doc_id, text in normal:
+        equal = [other for other, same in normal if same == text and None not in (doc_id, other)] or [None]
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.append((doc_id, min(equal), len(equal), doc_id == min(equal), digest))
+    assert_same_rows(queries.exact_duplicates(spark, str(tmp_path)).collect(), expected)
