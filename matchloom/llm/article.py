@@ -1,198 +1,219 @@
-"""Choosing the slots of a wrapper that hold the article."""
+"""Choosing the slots of a wrapper that hold the article.
+
+The wrapper says which texts belong to the site's template, how much text each slot usually holds, and what repeats. The
+names in the markup only tip the scales.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
-from matchloom.llm.markup import FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS
+from matchloom.llm.markup import FOREIGN_WORDS, FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, checksum
 from matchloom.llm.wrappers import TEXT, Node
 
 # Elements that are part of running text, and the tags and attribute words that name an article.
-_PROSE_TAGS = HEADINGS | {TEXT, "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
+_LISTS = frozenset("dl ol ul".split())
+_PROSE_TAGS = HEADINGS | _LISTS | {TEXT, "blockquote", "dd", "dt", "figure", "li", "p", "pre"}
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_LANDMARK_TAGS = frozenset("article h1 main p".split())
 
 _NAMED_ARTICLE_FACTOR = 3
-_RECORD_DISCOUNT = 9
+_DISCOUNT = 10
 _DOMINANT_SHARE = 0.6
 _TITLED_SHARE = 0.15
-_PAGES_TO_PROVE_CONSTANT = 3
+_PAGES_TO_PROVE_TEMPLATE = 3
+# The share of a site's pages that makes a text part of the template: in a place of its own, and in a slot with others.
+_FIXED_SHARE, _FIXED_SHARE_IN_SLOT = 0.5, 0.9
 
 
-class _Part(NamedTuple):
-    """A node that is not furniture and has text on the page at hand."""
+@dataclass(slots=True)
+class _Part:
+    """A node that has text on the page at hand, with what is known of all below it."""
 
     node: Node
     tag: str
-    parts: list[_Part]
-    weight: float
-    """The usual length of its blocks on the site, outside links. A constant is shared out among its occurrences."""
-    has_title: bool = False
-    has_own_title: bool = False
-    """Whether a title in it is not the same on every page, as a site's name is."""
+    parts: list[_Part] = field(default_factory=list)
+    weight: float = 0
+    """The usual length on the site of those of its blocks that vary, outside links."""
+    first: int = 0
+    last: int = 0
+    """The numbers of its first and last block."""
+    landmarks: frozenset[str] = frozenset()
+    """Which it has of `main`, `heading`, `title`, `own title`, `paragraphs`, `body`, and text that `varies`."""
     body_blocks: int = 0
-    """How many of its blocks lie outside titles."""
+    only_links: bool = False
     lists_records: bool = False
     """Whether it is a record, or holds only records and their heading."""
+    is_suspect: bool = False
+    """Whether it is named like furniture but built like an article."""
 
 
-def article_blocks(wrapper: Node) -> list[int]:
-    """The numbers of the article's text blocks, in order, for the page that was last aligned with the wrapper.
+def main_text(page: Node, blocks: Sequence[str]) -> str:
+    """The article of a page that has been matched with its site's wrapper, or that stands for itself.
 
-    Furniture and slots that are mostly links are set aside. The article is the heaviest `article` or `main` element,
-    or else the innermost container that holds most of the text that varies, less any lists of records beside its prose.
-    Texts in it that are the same on most of the site's pages belong to the template and are dropped too, unless they
-    are just one of its repeated paragraphs.
+    The article is the heaviest `article` or `main` element, or else the innermost container that holds most of the text
+    that varies; of equals, the first. Furniture in it goes, as do menus and lists of records around its prose, and
+    texts other than the title that are the same on most pages of the site.
     """
-    page = _weigh(wrapper)
-    if page is None:
-        return []
-    slots = list(_slots(_without_records(_narrow(page))))
-    often = max(_PAGES_TO_PROVE_CONSTANT, wrapper.count / 2)
-    varying = [slot for slot, is_title in slots if is_title or slot.constant is None or slot.count < often]
-    # Where little varies, the site's pages are copies of each other and say nothing about its template.
-    if wrapper.count < often or 2 * sum(slot.chars for slot in varying) < sum(slot.chars for slot, _ in slots):
-        varying = [slot for slot, _ in slots]
-    return sorted(block for slot in varying for block in slot.blocks)
-
-
-def _weigh(page: Node) -> _Part | None:
-    """Set furniture aside from the top down, then build the parts from the bottom up. Neither step recurses."""
-    holds_main = _holders_of_main(page)
+    checksums = list(map(checksum, blocks))
+
+    def is_fixed(slot: Node, block: int) -> bool:
+        seen = slot.texts.get(checksums[block], 0)
+        share = _FIXED_SHARE if seen == slot.count else _FIXED_SHARE_IN_SLOT
+        return seen >= max(_PAGES_TO_PROVE_TEMPLATE, share * page.pages)
+
+    fixed = {block for slot in page.walk() for block in slot.blocks if is_fixed(slot, block)}
+    if not (weighed := _weigh(page, fixed)):
+        return ""
+    chosen = sorted(_article_blocks(_narrow(weighed)))
+    whole = [blocks[block] for block, _ in chosen]
+    varying = [blocks[block] for block, in_title in chosen if in_title or block not in fixed]
+    # Where little varies, the site's pages are near copies of each other and say nothing about its template.
+    return "\n".join(varying if 2 * sum(map(len, varying)) >= sum(map(len, whole)) else whole)
+
+
+def _weigh(page: Node, fixed: set[int]) -> _Part | None:
+    """Set plain furniture aside from the top down, then describe the parts from the bottom up, without recursion."""
     top: list[_Part] = []
-    pending, kept = [(page, False, False, top)], []
+    pending, found = [(page, False, top)], []
     while pending:
-        node, in_article, in_title, siblings = pending.pop()
-        if node.label == TEXT:
-            if node.blocks and (3 * node.link_chars <= 2 * node.chars or (in_article and in_title)):
-                kept.append((node, TEXT, False, [], siblings))
+        node, in_article, siblings = pending.pop()
+        part, children, names = _Part(node, node.tag), node.children, [node.tag, *node.names]
+        if in_article and "header" in names and node.tag not in HEADINGS:
+            part.tag, children = "hgroup", [inner for inner in node.walk() if inner.tag in HEADINGS]
+        elif part.tag in FURNITURE_TAGS or "hidden" in names:
             continue
-        tag, *words = _name(node)
-        children, parts = node.children, []
-        if _is_furniture(tag, words, id(node) in holds_main):
-            if not (in_article and "header" in (tag, *words)):
-                continue
-            children = [inner for inner in node.walk() if _name(inner)[0] in HEADINGS and inner is not node]
-        named_article = not _ARTICLE_WORDS.isdisjoint((tag, *words))
-        kept.append((node, tag, named_article, parts, siblings))
-        pending += [(child, in_article or named_article, in_title or tag == "h1", parts) for child in children]
-
-    for node, tag, named_article, parts, siblings in reversed(kept):
-        if tag == TEXT:
-            siblings.append(_text_part(node))
-        elif parts:
-            siblings.append(_element_part(node, tag, parts, named_article))
-    return top[0] if top else None
+        found.append((part, siblings))
+        pending += [(child, in_article or not _ARTICLE_WORDS.isdisjoint(names), part.parts) for child in children]
 
-
-def _text_part(node: Node) -> _Part:
-    usual = len(node.blocks) * (node.chars - node.link_chars) / node.count
-    return _Part(node, TEXT, [], usual if node.constant is None else usual / node.count, body_blocks=len(node.blocks))
-
-
-def _element_part(node: Node, tag: str, parts: list[_Part], named_article: bool) -> _Part:
-    weight = sum(part.weight for part in parts) * (_NAMED_ARTICLE_FACTOR if named_article else 1)
-    titles = [slot for part in parts for slot, _ in _slots(part)] if tag == "h1" else []
-    content = [part.lists_records for part in parts if part.tag not in HEADINGS]
-    is_record = _is_record(node, tag, parts)
-    return _Part(
-        node,
-        tag,
-        parts,
-        weight / _RECORD_DISCOUNT if is_record else weight,
-        has_title=tag == "h1" or any(part.has_title for part in parts),
-        has_own_title=(
-            any(slot.constant is None or slot.count == 1 for slot in titles)
-            or any(part.has_own_title for part in parts)
-        ),
-        body_blocks=0 if tag == "h1" else sum(part.body_blocks for part in parts),
-        lists_records=is_record or (bool(content) and all(content)),
-    )
-
-
-def _is_record(node: Node, tag: str, parts: list[_Part]) -> bool:
-    """Whether a part repeats with several fields and no section heading or inner list, as comments and teasers do."""
-    repeats = node.repeated and tag in ("article", "div", "li") and len(parts) > 1
-    return repeats and not any(inner.tag in ("h1", "h2", "h3", "ol", "ul") for inner in parts)
+    for part, siblings in reversed(found):
+        if _describe_text(part, fixed) if part.tag == TEXT else _describe_element(part):
+            siblings.append(part)
+    return top[0] if top else None
 
 
-def _without_records(region: _Part) -> _Part:
-    """Drop the parts that hold only records and their heading, if a run of paragraphs is left."""
-    rest = region._replace(parts=[part for part in region.parts if not part.lists_records])
-    return rest if any(paragraph.node.repeated for paragraph in _outermost(rest, "p")) else region
+def _describe_text(part: _Part, fixed: set[int]) -> bool:
+    slot = part.node
+    part.first, part.last, part.body_blocks = min(slot.blocks), max(slot.blocks), len(slot.blocks)
+    part.only_links, part.landmarks = 3 * slot.link_chars > 2 * slot.chars, frozenset(["body"])
+    usual = 0 if part.only_links else (slot.chars - slot.link_chars) / slot.count
+    part.weight = usual * sum(1 / slot.pages**2 if block in fixed else 1 for block in slot.blocks)
+    if not fixed.issuperset(slot.blocks):
+        part.landmarks |= {"varies"}
+    return True
 
 
-def _is_furniture(tag: str, words: list[str], holds_main: bool) -> bool:
-    """A form or a name such as `with-sidebar` may also wrap the whole page, and then it holds the main part."""
-    if tag != "form" and tag in FURNITURE_TAGS:
-        return True
-    if tag in ("h1", "main") or (tag != "form" and FURNITURE_WORDS.isdisjoint(words)):
+def _describe_element(part: _Part) -> bool:
+    """Fill in what follows from an element's parts. Returns false if it has none, or is furniture."""
+    node, tag, parts = part.node, part.tag, part.parts
+    if not parts:
         return False
-    return not holds_main
+    part.first, part.last = min(inner.first for inner in parts), max(inner.last for inner in parts)
+    part.only_links = all(inner.only_links for inner in parts)
+    part.body_blocks = 0 if tag == "h1" else sum(inner.body_blocks for inner in parts)
+    marks = set().union(*(inner.landmarks for inner in parts))
+    if tag in HEADINGS:
+        marks = marks - {"body"} | {"heading"}
+    if tag == "h1":
+        marks |= {"title", "own title"} if "varies" in marks else {"title"}
+    if tag == "main" or (tag == "p" and node.repeated):
+        marks.add("main" if tag == "main" else "paragraphs")
+    part.landmarks = frozenset(marks)
+
+    is_record, content = _is_record(part), [inner.lists_records for inner in parts if inner.tag not in HEADINGS]
+    part.lists_records = is_record or (bool(content) and all(content))
+    part.is_suspect = _is_named_furniture(part)
+    part.weight = sum(inner.weight for inner in parts) / _DISCOUNT ** (is_record + part.is_suspect)
+    if not _ARTICLE_WORDS.isdisjoint([tag, *node.names]):
+        part.weight *= _NAMED_ARTICLE_FACTOR
+    is_built_like_article = "main" in marks or ({"heading", "body"} <= marks and not part.lists_records)
+    return not part.is_suspect or is_built_like_article or (tag == "article" and "paragraphs" in marks)
+
+
+def _is_record(part: _Part) -> bool:
+    """Whether a part repeats with several fields and no section heading or inner list, as comments and teasers do."""
+    repeats = part.node.repeated and part.tag in ("article", "div", "li") and len(part.parts) > 1
+    return repeats and not any(inner.tag in ("h1", "h2", "h3", "ol", "ul") for inner in part.parts)
 
 
-def _holders_of_main(page: Node) -> set[int]:
-    """The ids of the nodes that hold a `main` element, or a title together with an article or a run of paragraphs."""
-    holders: set[int] = set()
-    landmarks: dict[int, set[tuple[str, bool]]] = {}
-    for node in reversed([node for node in page.walk() if node.children]):
-        inner = landmarks[id(node)] = {(tag, node.repeated)} if (tag := _name(node)[0]) in _LANDMARK_TAGS else set()
-        for child in node.children:
-            inner.update(landmarks.get(id(child), ()))
-        if ("main", False) in inner or (("h1", False) in inner and {("p", True), ("article", False)} & inner):
-            holders.add(id(node))
-    return holders
+def _is_named_furniture(part: _Part) -> bool:
+    """Headings, and sections of plain prose, are named after their topic, which may be anything."""
+    if part.tag in HEADINGS or part.tag in ("hgroup", "main"):
+        return False
+    is_prose_section = part.tag == "section" and all(inner.tag in _PROSE_TAGS for inner in _members(part))
+    words = FOREIGN_WORDS if is_prose_section and not (part.only_links or part.lists_records) else FURNITURE_WORDS
+    return part.tag == "form" or not words.isdisjoint(part.node.names)
 
 
 def _narrow(page: _Part) -> _Part:
     """The part that holds the article."""
-    region = max(_outermost(page, "main"), key=lambda part: part.weight, default=page)
-    articles = list(_outermost(region, "article"))
-    titled = [article for article in articles if article.has_title]
-    best = max(titled or articles, key=lambda part: part.weight, default=None)
-    if best and (titled or not region.has_title):
-        return best
+    region = _heaviest(page, "main") or page
+    if article := _heaviest(region, "article", "title" if "own title" in region.landmarks else "body"):
+        return article
     while region.tag != "article":
         total = sum(part.weight for part in region.parts)
-        titled = [part for part in region.parts if part.weight >= _TITLED_SHARE * total and _is_story(part)]
-        best = max(titled or region.parts, key=lambda part: part.weight)
+        stories = [part for part in region.parts if "title" in part.landmarks and part.body_blocks > 1]
+        stories = [part for part in stories if part.weight >= _TITLED_SHARE * total]
+        best = max(stories or region.parts, key=lambda part: part.weight)
+        has_headline = any("varies" in part.landmarks and _is_headline(part) for part in region.parts)
         if best.tag in _PROSE_TAGS or not best.tag:
             break
-        if not titled and (best.weight < _DOMINANT_SHARE * total or any(map(_is_headline, region.parts))):
+        if not stories and (best.weight < _DOMINANT_SHARE * total or has_headline):
             break
         region = best
     return region
 
 
-def _is_story(part: _Part) -> bool:
-    """A title together with more than a byline."""
-    return part.has_title and part.body_blocks > 1
-
-
 def _is_headline(part: _Part) -> bool:
-    """A heading, or a part with a title that is not the same on every page as a site's name is."""
-    return part.tag in HEADINGS or part.has_own_title
+    return part.tag in HEADINGS or "own title" in part.landmarks
 
 
-def _outermost(part: _Part, tag: str) -> Iterator[_Part]:
-    pending = [part]
+def _heaviest(region: _Part, tag: str, landmark: str = "body") -> _Part | None:
+    """Of the outermost elements with this tag and landmark, the heaviest, allowing for suspect ones around it."""
+    pending, found = [(region, 1.0)], []
     while pending:
-        if (part := pending.pop()).tag == tag:
-            yield part
-        else:
-            pending += reversed(part.parts)
+        part, share = pending.pop()
+        if part.tag != tag:
+            pending += [(inner, share / _DISCOUNT**part.is_suspect) for inner in reversed(part.parts)]
+        elif landmark in part.landmarks or "title" in part.landmarks:
+            found.append((share * part.weight, part))
+    return max(found, key=lambda weighed: weighed[0])[1] if found else None
 
 
-def _slots(part: _Part) -> Iterator[tuple[Node, bool]]:
-    pending = [(part, False)]
+def _article_blocks(region: _Part) -> Iterator[tuple[int, bool]]:
+    """The number of each block that belongs to the article, and whether it is in the title."""
+    pending = [(region, False)]
     while pending:
         part, in_title = pending.pop()
-        if part.tag == TEXT:
-            yield part.node, in_title
-        pending += [(inner, in_title or part.tag == "h1") for inner in reversed(part.parts)]
-
-
-def _name(node: Node) -> list[str]:
-    """A node's tag and the words that name it. A group has an empty tag."""
-    return node.label.split() if isinstance(node.label, str) else [""]
+        yield from ((block, in_title) for block in part.node.blocks)
+        members, total = _members(part), sum(inner.weight for inner in part.parts)
+        members = [inner for inner in members if not inner.is_suspect or inner.weight >= _DOMINANT_SHARE * total]
+        if part.tag not in _PROSE_TAGS:
+            members = _without_fringe(members, region.tag == "article")
+        pending += [(inner, in_title or part.tag == "h1") for inner in members]
+
+
+def _without_fringe(members: list[_Part], in_article: bool) -> list[_Part]:
+    """Drop menus and lists of records that lie before or after all the prose. A list among paragraphs is prose."""
+    among_paragraphs = any(part.tag == "p" for part in members)
+
+    def is_prose(part: _Part) -> bool:
+        if part.tag in _LISTS and among_paragraphs and (in_article or not part.only_links):
+            return True
+        return part.tag in _PROSE_TAGS - _LISTS or _is_headline(part) or not (part.only_links or part.lists_records)
+
+    prose = list(filter(is_prose, members))
+    if not any("body" in part.landmarks for part in prose):
+        return members
+    first, last = min(part.first for part in prose), max(part.last for part in prose)
+    keeps_records = not any("paragraphs" in part.landmarks for part in prose)
+    return [
+        part
+        for part in members
+        if (first <= part.last and part.first <= last) or (keeps_records and not part.only_links)
+    ]
+
+
+def _members(part: _Part) -> list[_Part]:
+    """A part's parts, with those of groups in their place."""
+    return [member for inner in part.parts for member in ([inner] if inner.tag else _members(inner))]

@@ -2,129 +2,89 @@
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchloom.functions.columns import named
-from matchloom.llm.article import article_blocks
-from matchloom.llm.batches import slabs, with_computed
+from matchloom.llm.article import main_text
+from matchloom.llm.batches import with_computed
 from matchloom.llm.expressions import text_of
 from matchloom.llm.joins import annotate
 from matchloom.llm.markup import read_page
-from matchloom.llm.wrappers import Tally, from_json, generalize, locate, to_json
+from matchloom.llm.wrappers import align_all, from_json, match, to_json
 from matchloom.operators.skew import lookup
-from matchloom.session import stage, staged_result
+from matchloom.session import setting, stage, staged_result
 
-_TALLY_SLAB_BYTES = 4 << 20
-_SUMS = ("pages", "count", "chars", "link_chars")
-_TALLIES = pa.schema(
-    {"host": pa.string(), "place": pa.binary(), "repeated": pa.bool_(), "constants": pa.list_(pa.int64())}
-    | dict.fromkeys(_SUMS, pa.int64())
-)
+LOT_SIZE = 64
+"""About how many pages, or wrappers of lots, are aligned in one step."""
 
-
-@staged_result
-def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The wrapper of each `host`, as a row per `place` with a `wrappers.Tally`. Pages without a host have none.
-
-    Every page counts, whatever its size, and the result does not depend on the order or partitioning of the pages. They
-    are tallied where they are read, so only tallies are shuffled, and no task ever has to hold a host's whole wrapper.
-    """
-    tallies = stage(_hosted(pages, url_col, html_col).mapInArrow(_tally_pages, from_arrow_schema(_TALLIES)))
-    totals = tallies.groupBy("host", "place").agg(
-        *(F.sum(name).alias(name) for name in _SUMS), *named(repeated="bool_or(repeated)")
-    )
-    texts = tallies.selectExpr("place", "pages", "explode(constants) AS constant")
-    texts = texts.groupBy("place", "constant").agg(*named(pages="sum(pages)"))
-    on_every_page = lookup(texts, totals.select("place", "pages"), ["place", "pages"], "left_semi")
-    constants = on_every_page.groupBy("place").agg(*named(constants="sort_array(collect_list(constant))"))
-    return totals.join(constants, "place", "left")
-
-
-def extract_main_text(pages: DataFrame, wrappers: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Add `text`: the blocks of the article in page order, decoded, with single spaces, and joined by line feeds.
-
-    A page is aligned with its host's wrapper, which may come from an earlier crawl; see `article_blocks` for the
-    choice of slots. A page whose host has no wrapper, or whose address is null or malformed, is judged by itself.
-    Null or empty markup gives an empty text, repeated rows give the same text, and an empty table stays empty. Other
-    columns pass through, except that one named `text` is replaced.
-    """
-    # A page gets only its own places of the wrapper. They are looked up once for all pages with the same layout.
-    hosted = _hosted(pages, url_col, html_col)
-    layouts = hosted.mapInArrow(_list_layouts, "key binary, places array<binary>").distinct()
-    met = lookup(layouts.selectExpr("key", "explode(places) AS place"), wrappers, "place", "inner")
-    entry = F.struct(F.lower(F.hex("place")), F.struct(*_SUMS, "repeated", "constants"))
-    keyed = stage(met.groupBy("key").agg(F.to_json(F.map_from_entries(F.collect_list(entry))).alias("wrapper")))
-
-    layout, wrapper, page = (f"{name}_{uuid.uuid4().hex}" for name in ("layout", "wrapper", "page"))
-
-    def read(hosts: pa.Array, markups: pa.Array) -> dict[str, tuple]:
-        return dict(zip((layout, page), zip(*map(_read, hosts.to_pylist(), markups.to_pylist()))))
-
-    parsed = with_computed(pages, f"{layout} binary, {page} string", read, _host(url_col), text_of(html_col))
-    paired = annotate(parsed, F.col(layout), keyed, lambda found: {wrapper: found["wrapper"]})
-    return with_computed(paired, "text string", _extract, F.col(wrapper), F.col(page)).drop(layout, wrapper, page)
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 
 
-def _host(url_col: str) -> Column:
-    return F.lower(F.regexp_extract(text_of(url_col), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1))
+def parse_pages(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Parse each whole page once, into a staged table for `infer_wrappers` and `extract_main_text`.
 
+    A row has the page's `host`, its `tree`, its text `blocks` as lines, and all `given` columns but the markup. Null
+    markup is empty, and a null or malformed address has an empty host. Repeated rows stay, and an empty table is fine.
+    """
 
-def _hosted(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
-    return pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html")).where("host != ''")
-
-
-def _rows(slab: pa.RecordBatch) -> Iterator[tuple[str, str]]:
-    return zip(*(column.to_pylist() for column in slab.columns))
-
+    def parse(markups: pa.Array) -> dict[str, list[str]]:
+        parsed = list(map(read_page, markups.to_pylist()))
+        return {"tree": [to_json(tree) for tree, _ in parsed], "blocks": ["\n".join(blocks) for _, blocks in parsed]}
 
-def _tally_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for slab in slabs(batches, _TALLY_SLAB_BYTES):
-        tallies: dict[tuple[str, bytes], Tally] = defaultdict(Tally)
-        for host, markup in _rows(slab):
-            page, blocks = read_page(markup)
-            if blocks:
-                for place, nodes in locate(page, host).items():
-                    tallies[host, place].add(nodes)
-        rows = [{"host": host, "place": place, **vars(tally)} for (host, place), tally in tallies.items()]
-        yield pa.RecordBatch.from_pylist(rows, _TALLIES)
+    given = F.struct(*(pages[f"`{name}`"] for name in pages.columns if name != html_col))
+    host = F.lower(F.regexp_extract(text_of(url_col), _HOST, 1))
+    rows = pages.select(*named(given=given, host=host, markup=text_of(html_col)))
+    with setting(pages.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        return stage(with_computed(rows, "tree string, blocks string", parse, F.col("markup")).drop("markup"))
 
 
-def _list_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for slab in slabs(batches, _TALLY_SLAB_BYTES):
-        layouts = list({tuple(locate(read_page(markup)[0], host)) for host, markup in _rows(slab)})
-        yield pa.record_batch({"key": list(map(_layout_key, layouts)), "places": list(map(list, layouts))})
+@staged_result
+def infer_wrappers(parsed: DataFrame) -> DataFrame:
+    """The `wrapper` of each `host`, for `wrappers.from_json`, from aligning all its pages with each other.
 
+    Pages are dealt into lots and ordered by a hash of their tree. Each lot is aligned into a wrapper, then lots of
+    those, and so on, so a large host is shared among many tasks and the partitioning does not change the result.
 
-def _layout_key(places: Iterable[bytes]) -> bytes:
-    return blake2b(b"".join(places), digest_size=16).digest()
+    Repeated rows and other copies of a page count once. Pages without a host or without text take no part, and an empty
+    table gives an empty result.
+    """
 
+    def align_lots(lots: pa.Array) -> dict[str, list[str]]:
+        members = (lot.split("\n") for lot in lots.to_pylist())
+        return {"wrapper": [to_json(align_all(list(map(from_json, own)))) if own[1:] else own[0] for own in members]}
 
-def _read(host: str, markup: str) -> tuple[bytes, str]:
-    """A page's layout, and the parsed page in lines: its host, its tree and then its blocks."""
-    page, blocks = read_page(markup)
-    return _layout_key(locate(page, host)), "\n".join([json.dumps(host), to_json(page), *blocks])
+    trees = parsed.where("host != '' AND blocks != ''").selectExpr("host", "tree AS wrapper")
+    sizes = stage(parsed.groupBy("host").agg(*named(n_lots=f"ceil(count(*) / {LOT_SIZE})")))
+    level = lookup(trees, sizes, "host", "inner").withColumn("lot", F.expr("pmod(xxhash64(wrapper), n_lots)"))
+    in_order = r"array_join(sort_array(collect_set(struct(xxhash64(wrapper), wrapper))).wrapper, '\n')"
+    n_lots = LOT_SIZE * (sizes.agg(F.max("n_lots")).first()[0] or 1)
+    while n_lots > 1:
+        lots = level.groupBy("host", "lot").agg(*named(members=in_order))
+        aligned = with_computed(lots, "wrapper string", align_lots, F.col("members"))
+        level, n_lots = aligned.selectExpr("host", "wrapper", f"lot div {LOT_SIZE} AS lot"), -(-n_lots // LOT_SIZE)
+    return level.drop("lot")
 
 
-def _extract(wrappers: pa.Array, pages: pa.Array) -> dict[str, list[str]]:
-    @lru_cache(64)
-    def load(wrapper: str) -> dict[bytes, Tally]:
-        return {bytes.fromhex(place): Tally(**fields) for place, fields in json.loads(wrapper).items()}
+def extract_main_text(parsed: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The given columns and `text`: the article's blocks in page order, decoded, with single spaces, one to a line.
 
-    def main_text(wrapper: str | None, parsed: str) -> str:
-        host, tree, *blocks = parsed.split("\n")
-        page = from_json(tree)
-        if wrapper:
-            generalize(page, json.loads(host), load(wrapper))
-        return "\n".join(blocks[number] for number in article_blocks(page))
+    A page is matched with its host's wrapper, which may come from an earlier crawl; see `article.main_text` for the
+    choice of slots. A page whose host has no wrapper is judged by itself. Empty markup gives an empty text, repeated
+    rows give the same text, and an empty table stays empty. A given column named `text` is replaced.
+    """
 
-    return {"text": list(map(main_text, wrappers.to_pylist(), pages.to_pylist()))}
+    def extract(wrappers: pa.Array, trees: pa.Array, blocks: pa.Array) -> dict[str, list[str]]:
+        load, texts = lru_cache(256)(from_json), []
+        for wrapper, tree, lines in zip(wrappers, trees.to_pylist(), blocks.to_pylist()):
+            page = match(from_json(tree), load(wrapper.as_py())) if wrapper.is_valid else from_json(tree)
+            texts.append(main_text(page, lines.split("\n")))
+        return {"text": texts}
+
+    keyed = wrappers.selectExpr("host AS key", "wrapper")
+    paired = annotate(parsed, F.col("host"), keyed, lambda found: {"wrapper": found["wrapper"]})
+    extracted = with_computed(paired, "text string", extract, *map(F.col, ("wrapper", "tree", "blocks")))
+    return extracted.select(F.col("given").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -21,13 +21,13 @@ _BLOCKS = HEADINGS | frozenset(
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
 
-# Elements, and words in class, id and role attributes, that mark page furniture.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
-    " cookie cookies copyright discussion footer header hidden masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe"
-    " widget".split()
+# Elements, and words in class, id and role attributes, that mark page furniture; first the words for others' texts.
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+FOREIGN_WORDS = frozenset("ad ads advert advertisement comment comments promo replies sponsor sponsored".split())
+FURNITURE_WORDS = FOREIGN_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright discussion footer"
+    " header hidden masthead menu modal nav navbar navigation newsletter notice pagination popup related share sidebar"
+    " signup social subscribe widget".split()
 )
 
 _TOKEN = re.compile(
@@ -40,6 +40,13 @@ _TOKEN = re.compile(
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$|\s+[\w-]+=)|display:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits. Any with eight that count is beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def checksum(block: str) -> int:
+    """The number by which wrappers remember a text."""
+    return zlib.crc32(block.encode())
 
 
 def read_page(markup: str) -> tuple[Node, list[str]]:
@@ -73,7 +80,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self._muted_by:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += self._in_link * len(text)
 
     def open(self, tag: str, attributes: str) -> None:
@@ -113,7 +120,7 @@ class _Page:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 sizes = {"chars": len(text), "link_chars": min(self._link_chars, len(text))}
-                node = Node(TEXT, **sizes, constant=zlib.crc32(text.encode()), blocks=(len(self.blocks),))
+                node = Node(TEXT, **sizes, texts={checksum(text): 1}, blocks=(len(self.blocks),))
                 self._open[-1][2].append(node)
                 self.blocks.append(text)
             self._pieces, self._link_chars = [], 0

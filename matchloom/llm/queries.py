@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from matchloom.functions.columns import named
 from matchloom.llm.bpe import BpeTokenizer, decode_ids, encode_texts
 from matchloom.llm.decontamination import find_contamination
-from matchloom.llm.exact_dedup import collapse_spaces, find_exact_duplicates
-from matchloom.llm.expressions import text_of
-from matchloom.llm.html_extraction import extract_main_text, infer_wrappers
+from matchloom.llm.exact_dedup import find_exact_duplicates
+from matchloom.llm.html_extraction import extract_main_text, infer_wrappers, parse_pages
 from matchloom.llm.joins import annotate
 from matchloom.llm.language_model import score_pseudo_likelihood, train_language_model
 from matchloom.llm.line_dedup import remove_repeated_lines
@@ -24,6 +23,7 @@ from matchloom.llm.tables import read_documents, read_text_table
 from matchloom.llm.token_alignment import align_tokens, score_links
 from matchloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from matchloom.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
+from matchloom.operators.skew import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -86,7 +86,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without the page's furniture and markup."""
-    pages = read_text_table(spark, data_dir, "pages")
+    pages = parse_pages(spread(read_text_table(spark, data_dir, "pages"), "page_id"))
     extracted = extract_main_text(pages, infer_wrappers(pages))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 

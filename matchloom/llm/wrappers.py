@@ -1,44 +1,56 @@
 """Wrappers: union-free regular expressions over the tags and texts of a site's pages (Crescenzi et al., 2001).
 
 A page is the wrapper that matches only itself. Aligning two wrappers gives one that matches the pages of both: texts
-that differ become slots, adjacent repeats become repeated groups, and what only one side has becomes optional.
-
-The repeats within a page are aligned in pairs. The pages of a site are aligned by the places of their nodes, which
-gives the same in any order and lets the site's wrapper be kept as one `Tally` per place.
+that differ become slots, what follows itself becomes a repeated group, and what only one side has becomes optional.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from difflib import SequenceMatcher
-from functools import lru_cache
-from hashlib import blake2b
-from itertools import groupby
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import accumulate, groupby
 
 TEXT = "#text"
+ANYTHING = "#any"
+
+RARE_SHARE = 1 / 16
+"""Optional parts and texts that a smaller share of pages has are generalised, which bounds a wrapper's size."""
 
-_WIDEST_GROUP = 4
+# Passing over a part costs less if it is already optional.
+_SKIP_COSTS = {True: 1, False: 3}
 
 
 @dataclass(slots=True)
 class Node:
-    """An element, a `TEXT`, or a group of siblings, whose label is the tuple of theirs."""
+    """An element, a `TEXT`, the wildcard `ANYTHING`, or a group of siblings, whose label is the tuple of theirs."""
 
     label: str | tuple
     children: Sequence[Node] = ()
     optional: bool = False
     repeated: bool = False
+    pages: int = 1
     count: int = 1
-    """How often the node was seen."""
+    """How often the node was seen, on all its `pages` together."""
     chars: int = 0
     link_chars: int = 0
-    constant: int | None = None
-    """The checksum of a text that was the same every time. A text without one is a slot."""
+    texts: Mapping[int, int] = field(default_factory=dict)
+    """The checksums of the texts that were seen here and are not rare, each with its number of pages."""
     blocks: tuple[int, ...] = ()
     """Which text blocks of the page at hand fall under this text."""
 
+    @property
+    def tag(self) -> str:
+        """The first word of the label. A group has none."""
+        return self.label.partition(" ")[0] if isinstance(self.label, str) else ""
+
+    @property
+    def names(self) -> list[str]:
+        """The other words of the label."""
+        return self.label.split()[1:] if isinstance(self.label, str) else []
+
     def walk(self) -> Iterator[Node]:
         """This node and all below it."""
         pending = [self]
@@ -52,106 +64,59 @@ class Node:
         for node in reversed(list(self.walk())):
             body = "".join(written[id(child)] for child in node.children)
             if node.label == TEXT:
-                body = "#slot" if node.constant is None else "#fixed"
-            elif isinstance(node.label, str):
-                body = f"<{node.label}>{body}</>"
+                body = "#fixed" if list(node.texts.values()) == [node.count] else "#slot"
+            elif node.tag:
+                body = "." if node.label == ANYTHING else f"<{node.label}>{body}</>"
             quantifier = ("", "?", "+", "*")[node.optional + 2 * node.repeated]
             written[id(node)] = f"({body}){quantifier}" if quantifier else body
         return written[id(self)]
 
 
-@dataclass
-class Tally:
-    """What the pages of a site have at one place."""
-
-    pages: int = 0
-    count: int = 0
-    chars: int = 0
-    link_chars: int = 0
-    repeated: bool = False
-    constants: Collection[int] = ()
-    """The checksums of the texts that each of those pages has there."""
-
-    def add(self, nodes: Sequence[Node]) -> None:
-        """Count one more page, given its nodes at this place."""
-        if self.constants or not self.pages:
-            texts = {node.constant for node in nodes} - {None}
-            self.constants = texts.intersection(self.constants) if self.pages else texts
-        self.pages += 1
-        for node in nodes:
-            self.count += node.count
-            self.chars += node.chars
-            self.link_chars += node.link_chars
-            self.repeated |= node.repeated
-
-
-def locate(page: Node, site: str) -> dict[bytes, list[Node]]:
-    """A page's nodes by their place: a digest of the labels that lead there, each numbered among siblings like it.
-
-    A text is also listed under its path, which leaves out the numbers, so an optional sibling cannot hide a constant.
-    """
-    found: dict[bytes, list[Node]] = {}
-    for node, place, path in _places(page, site):
-        found[place] = [node]
-        if node.label == TEXT:
-            found.setdefault(path, []).append(node)
-    return found
-
-
-def generalize(page: Node, site: str, tallies: Mapping[bytes, Tally]) -> None:
-    """Turn a page into its part of the site's wrapper, by adding what all pages have at its places."""
-    fixed = {(place, constant) for place, tally in tallies.items() for constant in tally.constants}
-    for node, place, path in _places(page, site):
-        if (path, node.constant) in fixed:
-            times = tallies[path].pages + 1
-            node.count, node.chars, node.link_chars = times * node.count, times * node.chars, times * node.link_chars
-        elif tally := tallies.get(place):
-            node.count += tally.count
-            node.chars += tally.chars
-            node.link_chars += tally.link_chars
-            node.repeated |= tally.repeated
-            if (place, node.constant) not in fixed:
-                node.constant = None
+_Pairing = Callable[[Node, Node], Node]
 
 
 def align(one: Node, other: Node) -> Node:
-    """The node that matches whatever either of two nodes with the same label matches."""
-    pending: list[tuple[Node, Node]] = []
+    """The wrapper that matches the pages of both."""
+    fewest = RARE_SHARE * (one.pages + other.pages)
 
-    def pair(ours: Node, theirs: Node) -> Node:
-        both = Node(
-            ours.label,
-            ours.children,
-            ours.optional or theirs.optional,
-            ours.repeated or theirs.repeated,
-            ours.count + theirs.count,
-            ours.chars + theirs.chars,
-            ours.link_chars + theirs.link_chars,
-            ours.constant if ours.constant == theirs.constant else None,
-            ours.blocks + theirs.blocks,
-        )
-        if ours.label != TEXT:
-            pending.append((both, theirs))
-        return both
+    def add_up(ours: Node, theirs: Node) -> Node:
+        pages, texts = ours.pages + theirs.pages, dict(ours.texts)
+        for checksum, seen in theirs.texts.items():
+            texts[checksum] = texts.get(checksum, 0) + seen
+        return _summed(ours, theirs, pages, {text: n for text, n in texts.items() if n >= fewest}, ())
 
-    # Pages may nest deeper than Python can recurse, so the children wait their turn.
-    aligned = pair(one, other)
-    while pending:
-        node, partner = pending.pop()
-        node.children = _align_siblings(node.children, partner.children, pair)
-    return aligned
+    wrapper = _align_trees(one, other, add_up)
+    for node in wrapper.walk() if fewest > 1 else ():
+        node.children = _without_rare(node.children, fewest)
+    return wrapper
+
+
+def align_all(wrappers: Sequence[Node], combine: _Pairing = align) -> Node:
+    """Align neighbours, then the results of neighbours, and so on, until one wrapper is left."""
+    while len(wrappers) > 1:
+        wrappers = [*map(combine, wrappers[0::2], wrappers[1::2]), *wrappers[len(wrappers) // 2 * 2 :]]
+    return wrappers[0]
+
+
+def match(page: Node, wrapper: Node) -> Node:
+    """The part of a wrapper that a page fills, with the page's blocks in its slots and what else the page has."""
+
+    def fill(ours: Node, theirs: Node) -> Node:
+        seen = theirs.pages, theirs.count, theirs.chars, theirs.link_chars, theirs.texts
+        return Node(ours.label, ours.children, theirs.optional, ours.repeated or theirs.repeated, *seen, ours.blocks)
+
+    return _align_trees(page, wrapper, fill, keep_theirs=False)
 
 
 def fold_repeats(siblings: Sequence[Node]) -> Sequence[Node]:
-    """Turn a node, or a few nodes, that follow themselves into one repeated node or group."""
-    if len(siblings) < 2:
-        return siblings
-    siblings = _fold_runs(siblings)
-    for width in range(2, _WIDEST_GROUP + 1):
-        labels = _labels(siblings)
-        starts = range(len(labels) - 2 * width + 1)
-        squares = {unit for at in starts if (unit := labels[at : at + width]) == labels[at + width : at + 2 * width]}
-        siblings = _fold_groups(siblings, squares)
+    """Turn a node, or any number of nodes, that follow themselves into one repeated node or group."""
+    siblings, width = _fold_runs(siblings) if len(siblings) > 1 else siblings, 2
+    labels = _labels(siblings)
+    while 2 * width <= len(labels):
+        if units := set(_squares(labels, width)):
+            siblings = _fold_groups(siblings, units)
+            labels = _labels(siblings)
+        width += 1
     return siblings
 
 
@@ -159,8 +124,8 @@ def to_json(wrapper: Node) -> str:
     """A wrapper as one line of text."""
 
     def fields(node: Node) -> list:
-        shape = [node.label, len(node.children), node.blocks, node.optional, node.repeated]
-        return [*shape, node.count, node.chars, node.link_chars, node.constant]
+        shape = [node.tag and node.label, len(node.children), node.optional + 2 * node.repeated, node.pages, node.count]
+        return shape + ([node.chars, node.link_chars, list(node.texts.items()), node.blocks] if node.chars else [])
 
     return json.dumps(list(map(fields, wrapper.walk())), separators=(",", ":"))
 
@@ -168,69 +133,138 @@ def to_json(wrapper: Node) -> str:
 def from_json(text: str) -> Node:
     """Undo `to_json`."""
     built: list[Node] = []
-    for label, n_children, blocks, *rest in reversed(json.loads(text)):
-        nodes = built[(first := len(built) - n_children) :]
-        built[first:] = [Node(label if isinstance(label, str) else _labels(nodes), nodes, *rest, tuple(blocks))]
+    for label, n_children, flags, pages, count, *of_text in reversed(json.loads(text)):
+        children = built[(first := len(built) - n_children) :]
+        node = Node(label or _labels(children), children, bool(flags & 1), bool(flags & 2), pages, count)
+        if of_text:
+            node.chars, node.link_chars, node.texts, node.blocks = *of_text[:2], dict(of_text[2]), tuple(of_text[3])
+        built[first:] = [node]
     return built[0]
 
 
-def _places(page: Node, site: str) -> Iterator[tuple[Node, bytes, bytes]]:
-    """Each element and text with its place and path. Groups add no step, since a page may have their members once."""
-    pending = [(page, _step(b"place", site, 0), _step(b"path", site, 0), {})]
-    while pending:
-        node, place, path, earlier = pending.pop()
-        if isinstance(label := node.label, str):
-            number = earlier[label] = earlier.get(label, 0) + 1
-            place, path, earlier = _step(place, label, number), _step(path, label, 0), {}
-            yield node, place, path
-        for child in reversed(node.children):
-            pending.append((child, place, path, earlier))
+def _summed(ours: Node, theirs: Node, pages: int, texts: Mapping[int, int], blocks: tuple[int, ...]) -> Node:
+    label = ours.label
+    if label != theirs.label:
+        label = " ".join([ours.tag, *sorted(set(ours.names) & set(theirs.names))])
+    flags = ours.optional or theirs.optional, ours.repeated or theirs.repeated
+    sums = ours.count + theirs.count, ours.chars + theirs.chars, ours.link_chars + theirs.link_chars
+    return Node(label, ours.children, *flags, pages, *sums, texts, blocks)
 
 
-@lru_cache(1 << 14)
-def _step(above: bytes, label: str, number: int) -> bytes:
-    return blake2b(above + f"{number} {label}".encode(), digest_size=16).digest()
+def _without_rare(siblings: Sequence[Node], fewest: float) -> list[Node]:
+    """Siblings with one wildcard for each run of those that fewer than `fewest` pages have."""
+    runs = groupby(siblings, lambda node: node.pages < fewest)
+    return [node for is_rare, run in runs for node in ([Node(ANYTHING, (), True, True, 0, 0)] if is_rare else run)]
 
 
-def _labels(siblings: Sequence[Node]) -> tuple:
-    return tuple([node.label for node in siblings])
+def _align_trees(one: Node, other: Node, combine: _Pairing, keep_theirs: bool = True) -> Node:
+    """Combine two roots and all nodes below them that correspond. Pages may nest deeper than Python can recurse."""
+    pending: list[tuple[Node, Node]] = []
 
+    def pair(ours: Node, theirs: Node) -> Node:
+        both = combine(ours, theirs)
+        if ours.children or theirs.children:
+            pending.append((both, theirs))
+        return both
 
-def _align_siblings(ours: Sequence[Node], theirs: Sequence[Node], pair: Callable[[Node, Node], Node]) -> list[Node]:
-    """Explain a mismatch first as a group that one side repeats, and failing that as something optional."""
+    aligned = pair(one, other)
+    while pending:
+        node, partner = pending.pop()
+        node.children = _align_siblings(node.children, partner.children, pair, keep_theirs)
+    return aligned
+
+
+def _align_siblings(ours: Sequence[Node], theirs: Sequence[Node], pair: _Pairing, keep_theirs: bool) -> list[Node]:
+    """Explain a mismatch as a group that one side repeats, as names that vary, or else as something optional."""
     if _labels(ours) == _labels(theirs):
         return list(map(pair, ours, theirs))
-    units = {node.label for node in (*ours, *theirs) if isinstance(node.label, tuple)}
-    ours, theirs = _fold_groups(ours, units), _fold_groups(theirs, units)
-    aligned, stretches = [], SequenceMatcher(None, _labels(ours), _labels(theirs)).get_opcodes()
-    for outcome, start, end, other_start, other_end in stretches:
-        left, right = ours[start:end], theirs[other_start:other_end]
-        if outcome == "equal":
-            aligned += map(pair, left, right)
-        else:
-            aligned += [replace(node, optional=True) for node in (*left, *right)]
+    units = {node.label for node in (*ours, *theirs) if not node.tag}
+    ours, theirs, aligned = _fold_groups(ours, units), _fold_groups(theirs, units), []
+
+    def add_optional(left: Sequence[Node], right: Sequence[Node]) -> None:
+        aligned.extend(replace(node, optional=True) for node in ([*left, *right] if keep_theirs else left))
+
+    for our_gap, their_gap, equal in _resynchronise(ours, theirs, lambda node: node.label):
+        for left, right, alike in _resynchronise(our_gap, their_gap, lambda node: node.tag or node.label):
+            add_optional(left, right)
+            if alike and (alike[0].tag != "div" or set(alike[0].names) & set(alike[1].names)):
+                aligned.append(pair(*alike))
+            elif alike:
+                add_optional(alike[:1], alike[1:])
+        if equal:
+            aligned.append(pair(*equal))
     return aligned
 
 
+def _resynchronise(
+    ours: Sequence[Node], theirs: Sequence[Node], key: Callable[[Node], Hashable]
+) -> Iterator[tuple[Sequence[Node], Sequence[Node], tuple[Node, ...]]]:
+    """Read two streams side by side. Yields what each must skip to agree again at the least cost, and the two that do.
+
+    Of equally cheap ways, the one that leaves the streams closest to the same remaining length is taken.
+    """
+    places, at, other_at = defaultdict(list), 0, 0
+    for place, node in enumerate(theirs if ours else ()):
+        places[key(node)].append(place)
+    costs, other_costs = ([0, *accumulate(_SKIP_COSTS[node.optional] for node in side)] for side in (ours, theirs))
+    while True:
+        best = None
+        for end in range(at, len(ours) if other_at < len(theirs) else at):
+            if best and costs[end] + other_costs[other_at] > best[0]:
+                break
+            later = places.get(key(ours[end]), ())
+            if (found := bisect_left(later, other_at)) < len(later):
+                other_end = later[found]
+                imbalance = abs(len(ours) - end - (len(theirs) - other_end))
+                way = costs[end] + other_costs[other_end], imbalance, end, other_end
+                best = min(best or way, way)
+        if best is None:
+            yield ours[at:], theirs[other_at:], ()
+            return
+        *_, end, other_end = best
+        yield ours[at:end], theirs[other_at:other_end], (ours[end], theirs[other_end])
+        at, other_at = end + 1, other_end + 1
+
+
+def _labels(siblings: Sequence[Node]) -> tuple:
+    return tuple([node.label for node in siblings])
+
+
+def _squares(labels: tuple, width: int) -> Iterator[tuple]:
+    """The units of this width that follow themselves. Each covers a multiple of the width, so few are tried."""
+    end = 0
+    for at in range(0, len(labels) - width, width):
+        if at >= end and labels[at] == labels[at + width]:
+            start = end = at
+            while start and labels[start - 1] == labels[start - 1 + width]:
+                start -= 1
+            while end + width < len(labels) and labels[end] == labels[end + width]:
+                end += 1
+            if end - start >= width:
+                yield labels[start : start + width]
+
+
 def _fold_groups(siblings: Sequence[Node], units: set[tuple]) -> Sequence[Node]:
     """Make a group of every stretch of siblings whose labels are one of the units."""
     if not units:
         return siblings
-    labels, grouped, at = _labels(siblings), [], 0
+    labels, widths, grouped, at = _labels(siblings), sorted(set(map(len, units))), [], 0
     while at < len(labels):
-        stretches = (labels[at : at + width] for width in range(2, _WIDEST_GROUP + 1))
-        unit = next((stretch for stretch in stretches if stretch in units), None)
-        grouped.append(Node(unit, siblings[at : at + len(unit)]) if unit else siblings[at])
-        at += len(unit) if unit else 1
+        unit = next((stretch for width in widths if (stretch := labels[at : at + width]) in units), None)
+        members = siblings[at : at + len(unit) if unit else at + 1]
+        grouped.append(Node(unit, members, pages=min(node.pages for node in members)) if unit else members[0])
+        at += len(members)
     return _fold_runs(grouped)
 
 
 def _fold_runs(siblings: Sequence[Node]) -> list[Node]:
-    def fold(run: list[Node]) -> Node:
-        if len(run) == 1:
-            return run[0]
-        folded = align(fold(run[: len(run) // 2]), fold(run[len(run) // 2 :]))
-        folded.repeated = True
-        return folded
-
-    return [fold(list(run)) for _, run in groupby(siblings, lambda node: node.label)]
+    def add_up(ours: Node, theirs: Node) -> Node:
+        texts = {**theirs.texts, **{text: max(seen, theirs.texts.get(text, 0)) for text, seen in ours.texts.items()}}
+        return _summed(ours, theirs, max(ours.pages, theirs.pages), texts, ours.blocks + theirs.blocks)
+
+    def repeat(one: Node, other: Node) -> Node:
+        both = _align_trees(one, other, add_up)
+        both.repeated = True
+        return both
+
+    return [align_all(list(run), repeat) for _, run in groupby(siblings, lambda node: node.label)]

@@ -8,12 +8,12 @@ from random import Random
 
 import pytest
 
-from matchloom.llm import queries
-from matchloom.llm.article import article_blocks
-from matchloom.llm.html_extraction import extract_main_text, infer_wrappers
+from matchloom.llm import html_extraction, queries
+from matchloom.llm.article import main_text
+from matchloom.llm.html_extraction import extract_main_text, infer_wrappers, parse_pages
 from matchloom.llm.markup import read_page
 from matchloom.llm.tables import read_text_table
-from matchloom.llm.wrappers import align, from_json, to_json
+from matchloom.llm.wrappers import align, align_all, from_json, to_json
 from tests.llm.corpus import words
 
 LINKS = '<ul><li><a href="/a">{noise}</a><li><a href="/b">Home</a></ul>'
@@ -34,9 +34,11 @@ LAYOUTS = [
 ]
 
 
-def extracted(spark, rows):
+def extracted(spark, rows, with_wrappers=True):
     pages = spark.createDataFrame(rows, "url string, html string").selectExpr("*", "1 AS text", "2 AS host", "3 AS key")
-    return [(row.url, row.text) for row in extract_main_text(pages, infer_wrappers(pages)).collect()]
+    pages = parse_pages(pages)
+    wrappers = infer_wrappers(pages).where(str(with_wrappers))
+    return [(row.url, row.text) for row in extract_main_text(pages, wrappers).collect()]
 
 
 def test_the_query_gives_each_sample_article(spark, sample_dir):
@@ -92,17 +94,18 @@ def sidebar(numbers):
     return "<aside>" + "".join(f"<div class={name}>{name}</div>" for name in names) + "</aside>"
 
 
-def test_large_and_varied_pages_lose_their_template_text_at_any_partitioning(spark):
+def test_large_and_varied_pages_lose_their_template_text_at_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "LOT_SIZE", 3)
     rows = [(n, "http://large.example", sidebar(range(300)) + story(n)) for n in range(6)]
     rows += [(n, "http://varied.example", sidebar(range(200 * n, 200 * n + 200)) + story(n)) for n in range(6, 18)]
     inferred = []
     for partitions in (1, 7):
-        pages = spark.createDataFrame(rows, "number int, url string, html string").repartition(partitions)
+        pages = parse_pages(spark.createDataFrame(rows, "number int, url string, html string").repartition(partitions))
         wrappers = infer_wrappers(pages)
         found = {row.number: row.text for row in extract_main_text(pages, wrappers).collect()}
         assert found == {number: story_text(number) for number in range(18)}
-        assert dict(wrappers.groupBy("host").max("pages").collect()) == {"large.example": 6, "varied.example": 12}
-        inferred.append(sorted(wrappers.collect(), key=lambda row: row.place))
+        inferred.append(sorted(wrappers.collect()))
+        assert [from_json(row.wrapper).pages for row in inferred[-1]] == [6, 12]
     assert inferred[0] == inferred[1]
 
 
@@ -121,12 +124,14 @@ def test_template_text_is_found_behind_an_optional_element_like_it(spark):
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<div class=a><h1>A long title</h1></div><div class=b><p>Short</p></div>", "A long title\nShort"),
+        (f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#x{'f' * 5_000};", "\ufffd A \ufffd"),
+        ("<article class=a><p>one</p></article><article class=b><p>two</p></article>", "one"),
+        ("<div class=ad>Buy now</div><article><h1></h1></article>", ""),
     ],
-    ids=["inline", "skipped", "hidden", "empty", "deep", "short"],
+    ids=["inline", "skipped", "hidden", "empty", "deep", "short", "long reference", "tie", "only an advert"],
 )
 def test_broken_and_inline_markup(markup, text):
-    page, blocks = read_page(markup)
-    assert "\n".join(blocks[number] for number in article_blocks(page)) == text
+    assert main_text(*read_page(markup)) == text
 
 
 @pytest.mark.parametrize("depth", [60, 5_000])
@@ -152,3 +157,48 @@ def test_nulls_copies_long_pages_and_an_empty_table(spark):
     texts = ["", "", "x", "y", *["t\nsame"] * 5, "\n".join(lines)]
     assert sorted(extracted(spark, rows), key=str) == sorted(zip((url for url, _ in rows), texts), key=str)
     assert extracted(spark, []) == []
+
+
+def test_a_repeated_group_may_have_any_width():
+    record = "".join(f"<div class={name}>{name}</div>" for name in "abcdefg")
+    assert str(read_page(f"<h1>t</h1>{record * 3}")[0]).count(")+") == 1
+    assert len(read_page(f"<h1>t</h1>{record * 3}")[0].children) == 2
+
+
+def test_rare_parts_become_a_wildcard_so_that_a_wrapper_stays_small():
+    wrapper = align_all([read_page(sidebar([number]) + story(number))[0] for number in range(256)])
+    assert str(wrapper) == "<page><aside>(.)*</><article><h1>#slot</>(<p>#slot</>)+<div>#fixed</></></>"
+    assert sum(len(node.texts) for node in wrapper.walk()) == 1
+
+
+def site(layout, count=10):
+    """Pages of one host in which each `{}` is a sentence of the article, and each `{noise}` one that is not."""
+    random, host = Random(layout), f"http://site{abs(hash(layout))}.example"
+    for number in range(count):
+        own = [" ".join(words(random, 20)) for _ in range(layout.count("{}"))]
+        markup = layout.format(*own, noise=" ".join(words(random, 6)), name=random.choice(["cookies", "ads", "tea"]))
+        yield (f"{host}/{number}", markup), (f"{host}/{number}", "\n".join(own))
+
+
+def test_names_and_shapes_of_furniture_do_not_cost_article_text(spark):
+    prose, step = "<p>{}</p><p>{}</p>", "<li><h4>{}</h4><p>{}</p></li>"
+    layouts = [
+        f"<article class='post tag-{{name}}'><h2>{{}}</h2>{prose}<div>Thanks for reading.</div></article>",
+        f"<h1>Site</h1><div class=has-sidebar><div><h2>{{}}</h2>{prose}</div><div class=sidebar>{{noise}}</div></div>",
+        f"<h1>Site</h1><div class=has-sidebar><article><h2>{{}}</h2>{prose}</article></div><div>{{noise}}</div>",
+        f"<article><h1>{{}}</h1>{prose}<h2 id=related-work>{{}}</h2><section id=discussion>{prose}</section></article>",
+        f"<article><h1>{{}}</h1>{prose}<section id=comments><h3>Comments</h3><p>{{noise}}</p></section></article>",
+        f"<div><h1>{{}}</h1>{prose}<ol>{step * 3}</ol></div>",
+        f"<article><h1>{{}}</h1>{prose}<h2><a href=x>{{}}</a></h2><p>{{}}</p><ul><li><a href=y>{{}}</a></ul></article>",
+        f"<article><h1>{{}}</h1>{prose}<p>Subscribe to our newsletter today.</p>{prose}</article>",
+        f"<ul><li><a href=x>{{noise}}</a></ul><h1>{{}}</h1>{prose}<div><a href=y>{{noise}}</a></div>",
+    ]
+    rows, expected = zip(*(page for layout in layouts for page in site(layout)))
+    assert dict(extracted(spark, list(rows))) == dict(expected)
+
+
+def test_meaningless_names_need_the_wrapper(spark):
+    about = "".join(f"<p>{f'Part {part} of the story of this site. ' * 20}</p>" for part in range(3))
+    rows, expected = zip(*site(f"<div class=a>{about}</div><div class=b><p>{{}}</p><p>{{}}</p><p>Follow us.</p></div>"))
+    assert sorted(extracted(spark, list(rows))) == sorted(expected)
+    assert set(extracted(spark, list(rows), with_wrappers=False)).isdisjoint(expected)
