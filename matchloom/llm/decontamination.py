@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict, deque
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -40,24 +42,26 @@ def find_contamination(
 
     Every run of `min_match` words is a seed. Documents meet a filter of 2 ** `filter_bits` bits over the benchmark's
     seeds, so only excerpts that may match are shuffled; more bits suit a larger benchmark, and none change the result.
-    Pairs are found by a join on the seeds, and tiled if they share enough of them.
+    Pairs are found by a join on each item's rarer seeds, so a stock phrase joins nothing and no leak is lost, and they
+    are tiled if they share enough seeds.
 
     The verdict depends on the text alone, so copies and repeated rows are tiled once. Null and empty texts are clean,
     with coverage 0, as is everything under an empty benchmark. An item with a null id counts but is not listed. An
     empty table stays empty. Other columns pass through, except that namesakes of the new ones are replaced.
     """
     items = stage(_seeded_items(benchmark, min_match))
-    item_seeds = items.selectExpr("item", "size(words) AS n_words", "explode(seeds) AS seed")
+    item_seeds = items.selectExpr("item", "posexplode(seeds) AS (place, seed)")
     key = F.unhex(F.md5(text_of(text_col)))
     excerpts = stage(_excerpts(docs, text_col, key, _seed_filter(item_seeds, filter_bits), min_match))
 
-    candidates = (
-        lookup(excerpts.selectExpr("key", "explode(seeds) AS seed"), item_seeds, "seed", "inner")
-        .groupBy("key", "item", "n_words")
-        .count()
-        .where(f"count * {min_match} / n_words >= {min_coverage} OR count > {long_match - min_match}")
+    text_seeds = excerpts.selectExpr("key", "explode(seeds) AS seed")
+    telling = _telling_seeds(item_seeds, text_seeds, partial(telling_places, min_match, min_coverage, long_match))
+    candidates = lookup(text_seeds, telling, "seed", "inner").select("key", "item").distinct()
+    met = lookup(candidates.join(excerpts.withColumnRenamed("seeds", "own_seeds"), "key"), items, "item", "inner")
+    met = with_columns_once(met, shared=F.array_intersect("seeds", "own_seeds"))
+    pairs = with_columns_once(met, count="size(filter(seeds, seed -> array_contains(shared, seed)))").where(
+        f"count * {min_match} / n_words >= {min_coverage} OR count > {long_match - min_match}"
     )
-    pairs = lookup(candidates.join(excerpts.drop("seeds"), "key"), items.drop("seeds"), "item", "inner")
 
     def tile_pairs(item_words: pa.Array, excerpt_words: pa.Array) -> pa.Array:
         sides = (map(_hashes, item_words), map(_hashes, excerpt_words))
@@ -82,6 +86,25 @@ def find_contamination(
     return annotate(docs, key, leaks, verdict)
 
 
+def telling_places(min_match: int, min_coverage: float, long_match: int, counts: list[int]) -> list[int]:
+    """The places of those seeds of an item of which any leak must hold one, given how many texts have each seed.
+
+    Seeds are set aside, the commonest first, as long as all of those together could not make a leak.
+    """
+    covered, n_covered, telling = np.zeros(len(counts) + min_match - 1, bool), 0, []
+    # At both ends of each run of seeds that are set aside, its length.
+    runs: dict[int, int] = {}
+    for place in sorted(np.flatnonzero(counts).tolist(), key=lambda place: -counts[place]):
+        before, after = runs.get(place - 1, 0), runs.get(place + 1, 0)
+        would_cover = n_covered + min_match - np.count_nonzero(covered[place : place + min_match])
+        if would_cover / len(covered) >= min_coverage or before + min_match + after >= long_match:
+            telling.append(place)
+        else:
+            covered[place : place + min_match], n_covered = True, would_cover
+            runs[place - before] = runs[place + after] = before + 1 + after
+    return telling
+
+
 def tile_lengths(item: np.ndarray, text: np.ndarray, min_match: int) -> list[int]:
     """Mark the longest common runs of unmarked words again and again, leftmost first; returns their lengths."""
     ours, theirs = _Unmarked(item), _Unmarked(text)
@@ -128,7 +151,19 @@ def _seeded_items(benchmark: DataFrame, min_match: int) -> DataFrame:
         return {"words": [words.view(np.int64) for words in items], "seeds": seeds}
 
     items = with_computed(benchmark, "words array<long>, seeds array<long>", describe, text_of("text"))
-    return items.select(F.monotonically_increasing_id().alias("item"), "item_id", "words", "seeds")
+    return items.selectExpr("monotonically_increasing_id() AS item", "item_id", "words", "size(words) n_words", "seeds")
+
+
+def _telling_seeds(item_seeds: DataFrame, text_seeds: DataFrame, choose: Callable[[list[int]], list[int]]) -> DataFrame:
+    """Each `item` with the seeds that `choose` picks, given how many texts have each of its seeds."""
+    counted = lookup(item_seeds, text_seeds.groupBy("seed").count(), "seed").fillna(0, "count")
+    in_order = counted.groupBy("item").agg(*named(own="sort_array(collect_list(struct(place, seed, count)))"))
+
+    def choose_each(counts: pa.Array) -> pa.Array:
+        return pa.array(map(choose, counts.to_pylist()), pa.list_(pa.int32()))
+
+    chosen = in_order.withColumn("places", F.arrow_udf(choose_each, "array<int>")("own.count"))
+    return chosen.selectExpr("item", "explode(array_distinct(transform(places, place -> own[place].seed))) AS seed")
 
 
 def _seed_filter(item_seeds: DataFrame, bits: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from matchloom.llm import queries
+from matchloom.llm import decontamination, queries
 from matchloom.llm.decontamination import find_contamination, tile_lengths
 from matchloom.llm.tables import read_documents, read_text_table
 from matchloom.llm.words import mix
@@ -79,3 +79,39 @@ def test_reordered_partial_and_odd_rows(spark, filter_bits):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b c d")])).collect() == []
     assert not find_contamination(documents(spark, ["a b c d"]), benchmark(spark, [])).first().contaminated
+
+
+def test_the_query_equals_tiling_all_pairs(spark, tmp_path):
+    random = Random(3)
+    items = [random.choices(range(1, 4), k=random.choice([4, 7, 12, 20, 34])) for _ in range(12)]
+    texts = [random.choices(range(1, 4), k=random.randrange(14)) for _ in range(70)]
+    texts += [[*item[start : start + 13], 9, *item[:4]] for item in items for start in (5, 18)]
+
+    def spelled(rows):
+        return [(number, " ".join(map(str, words))) for number, words in enumerate(rows)]
+
+    def leaks(item, text):
+        tiles = plain_tiling(item, text, 4)
+        return 2 * sum(tiles) >= len(item) or max(tiles, default=0) >= 13
+
+    documents(spark, spelled(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, spelled(items)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = [row.item_ids for row in sorted(queries.benchmark_leaks(spark, str(tmp_path)).collect())]
+    assert found == [[number for number, item in enumerate(items) if leaks(item, text)] for text in texts]
+
+
+def test_a_stock_phrase_joins_no_pairs(spark, monkeypatch):
+    joined, lookup = [], decontamination.lookup
+
+    def counting_lookup(*args):
+        joined.append((rows := lookup(*args)).count())
+        return rows
+
+    def question(name):
+        return f"which of the following is true of {' '.join(f'{name}x{place}' for place in range(9))}"
+
+    monkeypatch.setattr(decontamination, "lookup", counting_lookup)
+    docs = documents(spark, [*(question(f"text{number}") for number in range(500)), question("item7")])
+    found = find_contamination(docs, benchmark(spark, [(number, question(f"item{number}")) for number in range(500)]))
+    assert [(row.doc_id, row.item_ids) for row in found.where("contaminated").collect()] == [(500, [7])]
+    assert max(joined) <= 500 * 13
