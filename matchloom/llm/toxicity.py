@@ -78,22 +78,20 @@ def train_toxicity(
     labelled: DataFrame,
     text_col: str = "text",
     label_col: str = "toxic",
-    max_features: int = 65_536,
     sample_rows: int = 100_000,
     sample_cells: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from texts that are labelled 0 or 1.
 
-    The ratios, and the choice of the `max_features` most telling n-grams, come from all labelled texts. The regression
-    is fitted on a sample, drawn by the texts' hashes, of at most `sample_rows` texts and about `sample_cells` non-zero
-    feature values at most.
+    The ratios, and the choice of the telling n-grams, come from all labelled texts. The regression is fitted on a
+    sample, drawn by the texts' hashes, of at most `sample_rows` texts and about `sample_cells` non-zero feature values.
 
     A null text is empty. Rows with a null or any other label are ignored, as are other columns, and copies of a text
     with the same label count once. Without any labelled text, the model gives every text a score of 0.1.
     """
     examples = labelled.select(F.col(label_col).cast("int").alias("label"), text_of(text_col).alias("text"))
     with scratch(labelled.sparkSession):
-        return _train(stage(examples.where("label IN (0, 1)").distinct()), max_features, sample_rows, sample_cells)
+        return _train(stage(examples.where("label IN (0, 1)").distinct()), sample_rows, sample_cells)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
@@ -110,12 +108,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return with_computed(docs, "score double, predicted int", score, text_of(text_col))
 
 
-def _train(examples: DataFrame, max_features: int, sample_rows: int, sample_cells: int) -> ToxicityModel:
+def _train(examples: DataFrame, sample_rows: int, sample_cells: int) -> ToxicityModel:
     totals = sum_over_partitions(examples, _count_texts, 2 * _BUCKETS + 1)
     counts, n_texts = totals[:-1].reshape(2, _BUCKETS), float(totals[-1])
 
     shares = (counts.sum(axis=1, keepdims=True, dtype=float) + 1) / (counts.sum(dtype=float) + 2)
-    buckets = _telling_buckets(counts, shares, max_features)
+    buckets = _telling_buckets(counts, shares)
     counts = counts[:, buckets]
 
     fraction = min(sample_rows / max(n_texts, 1), sample_cells / max(float(counts.sum()), 1), 1)
@@ -159,12 +157,11 @@ def _log_count_ratios(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.log(toxic / clean)
 
 
-def _telling_buckets(counts: np.ndarray, shares: np.ndarray, most: int) -> np.ndarray:
+def _telling_buckets(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     uneven = np.flatnonzero(np.abs(_log_count_ratios(counts, shares)) >= _MIN_LOG_RATIO)
     seen = counts[:, uneven]
     g = 2 * (seen * np.log(np.maximum(seen, 1) / (seen.sum(axis=0) * shares))).sum(axis=0)
-    best = np.argsort(-g, kind="stable")[:most]
-    return uneven[best[g[best] >= _MIN_G]]
+    return uneven[g >= _MIN_G]
 
 
 def _collect_rates(examples: DataFrame, features: NgramFeatures, most_rows: int) -> list[np.ndarray]:

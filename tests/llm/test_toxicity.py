@@ -1,5 +1,9 @@
 """The toxicity classifier. The insults here are made up for the tests."""
 
+import math
+import re
+from functools import reduce
+
 import pytest
 
 from matchloom.llm import queries
@@ -44,3 +48,23 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     (row,) = score_toxicity(documents(spark, ["anything"]), train_toxicity(labelled(spark, rows))).collect()
     assert 0 < row.score < 0.11
+
+
+def test_a_plain_loop_reproduces_the_scores_of_the_query(spark, small_sample_dir):
+    docs = read_documents(spark, small_sample_dir)
+    model = queries.toxicity_model(docs, read_text_table(spark, small_sample_dir, "labels"))
+    weights = dict(zip(model.features.buckets.tolist(), model.weights))
+
+    def bucket(ngram):
+        return reduce(lambda mixed, letter: (mixed + ord(letter)) * 0x9E3779B1 % 2**32, ngram, 0) >> 11
+
+    def score(text):
+        padded = [f" {word} " for word in re.findall("[a-z0-9]+", text.lower())]
+        ngrams = (word[at : at + size] for word in padded for size in range(3, 9) for at in range(len(word) - size + 1))
+        total = sum(weights.get(bucket(ngram), 0) for ngram in ngrams)
+        return 1 / (1 + math.exp(-model.bias - 1_000 * total / (len(text) + 302)))
+
+    expected = {row.doc_id: score(row.text) for row in docs.collect() if row.text.isascii()}
+    found = {row.doc_id: row.score for row in queries.toxicity_scores(spark, small_sample_dir).collect()}
+    assert weights and expected
+    assert {doc_id: found[doc_id] for doc_id in expected} == pytest.approx(expected)
