@@ -1,7 +1,8 @@
 """From raw documents to token ids: a training-data pipeline in five stages.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder with the `labels` and `benchmark` tables, and
-all but the last return the columns that they were given.
+all but the last return the columns that they were given, whatever their names. Texts of any length are taken whole, and
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,19 +20,27 @@ from matchloom.llm.tables import read_documents, read_text_table
 from matchloom.llm.toxicity import score_toxicity
 from matchloom.session import stage
 
+SCRAP_SHARE = 0.2
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the labelled documents, takes for toxic. Without labels, all stay."""
+    """Drop what a classifier, learned from the labelled documents, takes for toxic.
+
+    Without labels all stay. Each row is judged by its text alone, null as empty, so repeated rows stay or go together.
+    """
     model = toxicity_model(_packed(docs), read_text_table(spark, sf_dir, "labels"))
     return score_toxicity(_packed(docs), model).where("predicted = 0").select("given.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that this leaves blank.
+    """Remove the lines that nearly repeat an earlier one, and the documents of which this leaves only a scrap.
 
-    `n_chars` follows the new text. A text that was null or blank to begin with stays.
+    A near copy loses all but its edited lines here, and the next stage could no longer recognise it. So a document goes
+    if it is left blank or with under a fifth of its characters. `n_chars` follows the new text. A text that was null or
+    blank to begin with stays, as do rows without an id, and repeated rows get the same text.
     """
-    cleaned = remove_repeated_lines(_packed(docs)).where(r"n_removed = 0 OR text RLIKE '\\S'")
+    is_substantial = rf"text RLIKE '\\S' AND length(text) >= {SCRAP_SHARE} * length(given.text)"
+    cleaned = remove_repeated_lines(_packed(docs)).where(f"n_removed = 0 OR ({is_substantial})")
     row = F.col("given").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -51,13 +60,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents into which an item of the benchmark has leaked. Null and empty texts stay."""
+    """Drop the documents into which an item of the benchmark has leaked.
+
+    Null and empty texts stay, as does everything under an empty benchmark. Repeated rows stay or go together.
+    """
     found = find_contamination(_packed(docs), read_text_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("given.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of the decoded ids. A null text is empty."""
+    """Each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of the decoded ids.
+
+    A null text is empty and has no tokens. Repeated rows are each encoded.
+    """
     tokenizer = word_tokenizer()
     return decode_ids(encode_texts(docs, tokenizer), tokenizer).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"

@@ -58,3 +58,12 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
 
 def test_empty_tables(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir([], [], [])).collect() == []
+
+
+def test_a_near_copy_of_many_lines_leaves_no_scrap(spark, data_dir):
+    random = Random(3)
+    lines = [" ".join(words(random, 30)) for _ in range(12)]
+    texts = [lines, [*lines[:5], "a short edit", *lines[6:]], [lines[0], " ".join(words(random, 30))]]
+    folder = data_dir([(number, "\n".join(text)) for number, text in enumerate(texts)], [], [])
+    kept = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {row.doc_id: row.text for row in kept.collect()} == {0: "\n".join(lines), 2: texts[2][1]}
