@@ -18,9 +18,9 @@ from matchloom.operators.documents import FULL, Layout, keep_events, usable_halv
 from matchloom.operators.feeds import PAIR_KEY, pair_records
 from matchloom.operators.match_stats import PLAYER_METRICS, enrich
 from matchloom.operators.skew import fits_broadcast, lookup
-from matchloom.session import run_together, scratch, stage
+from matchloom.session import cached, run_together, scratch, stage
 from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable, read_output
-from matchloom.streaming.halves import read_reached_offsets
+from matchloom.streaming.halves import read_reached_offsets, states_after
 from matchloom.streaming.runner import StreamRun
 
 
@@ -37,22 +37,25 @@ def repair_late_halves(
     the `action` `retracted` or `added` and the number of its `repair`; `read_feed` applies them.
 
     A match is replayed only as far as the stream's committed state has got, so the stream may keep running. Each feed
-    is compared with what it holds now, so a repeated or interrupted repair doubles and loses nothing. The stream goes
-    on from the half that it holds; if the late one would have changed that, the next repair corrects what follows.
+    is compared with what it holds now, so a repeated or interrupted repair doubles and loses nothing. Last, the right
+    state of each match goes to `repaired`. The stream takes it from there, and later repairs skip the match until it
+    gets another envelope.
     """
-    spark = envelopes.sparkSession
-    late = read_output(spark, f"{run.output}/quarantine").where("reason = 'out_of_order'").select("match_id").distinct()
+    spark, repaired = envelopes.sparkSession, _repaired(envelopes.sparkSession, run.output)
+    late = read_output(spark, f"{run.output}/quarantine").where("reason = 'out_of_order'")
+    scope = read_reached_offsets(spark, run).join(late.groupBy("match_id").agg(*named(n_late="count(*)")), "match_id")
+    if earlier := repaired.batches():
+        done = repaired.read().selectExpr("match_id", "reached[0] AS reached", "n_late")
+        scope = scope.join(done, done.columns, "left_anti")
+
     with scratch(spark):
-        scope = stage(read_reached_offsets(spark, run).join(late, "match_id", "left_semi"))
+        scope = stage(scope)
         scope = F.broadcast(scope) if fits_broadcast(scope) else scope
 
         def in_scope(rows: DataFrame, match: str, offset: str) -> DataFrame:
             own = lookup(rows, scope.withColumnRenamed("match_id", match), match, "inner")
             return own.where(f"{offset} <= reached").select(*rows.columns)
 
-        halves = keep_events(usable_halves(in_scope(envelopes, "match_id", "log_offset"), layout)).drop("payload")
-        pairs = stage(enrich(emitted_pairs(settle_halves(stage(halves))), metrics))
-
         def correct(feed: str, due: DataFrame) -> None:
             present = in_scope(read_feed(spark, run.output, feed), "matchId", "pair_offset")
             retracted = present.join(due, PAIR_KEY, "left_anti").withColumn("action", F.lit("retracted"))
@@ -61,7 +64,18 @@ def repair_late_halves(
             repair = max(corrections.batches(), default=-1) + 1
             corrections.append(retracted.unionByName(added).withColumn("repair", F.lit(repair)), repair)
 
-        run_together(spark, *(partial(correct, *feed) for feed in pair_records(pairs, game_key).items()))
+        halves = keep_events(usable_halves(in_scope(envelopes, "match_id", "log_offset"), layout)).drop("payload")
+        settled = stage(settle_halves(stage(halves)))
+        with cached(enrich(emitted_pairs(settled), metrics)) as pairs:
+            run_together(spark, *(partial(correct, *feed) for feed in pair_records(pairs, game_key).items()))
+        states = states_after(settled).join(scope.drop("reached"), "match_id")
+        repaired.append(states.withColumn("revision", F.lit(max(earlier, default=-1) + 1)))
+
+
+def stream_repaired_states(spark: SparkSession, output: str) -> DataFrame:
+    """The states that repairs have worked out, as the amendments of the pairing stream."""
+    schema = "match_id string, revision int, reached array<bigint>, state string, held string"
+    return _repaired(spark, output).stream(schema)
 
 
 def corrections_of(spark: SparkSession, output: str, feed: str) -> OutputTable:
@@ -77,3 +91,7 @@ def read_feed(spark: SparkSession, output: str, feed: str) -> DataFrame:
     last = corrections.read().groupBy(*PAIR_KEY).agg(*named(last="max_by(struct(*), repair)"))
     added = last.select("last.*").where("action = 'added'").select(*published.columns)
     return added.unionByName(published.join(last.select(*PAIR_KEY), PAIR_KEY, "left_anti"))
+
+
+def _repaired(spark: SparkSession, output: str) -> OutputTable:
+    return OutputTable(spark, f"{output}/repaired", rows_per_group=DOCUMENTS_PER_GROUP)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from matchloom.functions.columns import with_columns_once
+from matchloom.functions.columns import named, with_columns_once
 from matchloom.operators.arrivals import CROWD, settle_halves
 from matchloom.operators.documents import FULL, Layout, keep_events, rejected_envelopes, screen_envelopes
 from matchloom.session import cached, run_together
@@ -43,6 +43,7 @@ class WaitingHalf(Fold):
 
     key = "match_id"
     facts = "struct(data_type, obtained_at)"
+    holds_records = True
 
     def summarise(self, facts: list[dict]) -> dict:
         links = [self._could_pair(*neighbours) for neighbours in pairwise(facts)]
@@ -56,7 +57,7 @@ class WaitingHalf(Fold):
         return {"last": summary["last"], "waits": chain % 2 == 1, "paired": paired}
 
     def holds_last(self, state: dict) -> bool:
-        return state["waits"]
+        return state.get("waits", False)
 
     def deadline_ms(self, state: dict) -> int | None:
         if self.evict_after_s is None:
@@ -87,11 +88,12 @@ def start_pairing(
     publish: Callable[[PairedBatch], object],
     layout: Layout = FULL,
     rule: WaitingHalf = WaitingHalf(),
+    amendments: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start pairing envelopes in log order. Unusable ones go to `quarantine` with their reason.
 
     So does, as `out_of_order`, an envelope that comes in a later batch than one with a higher offset of its match;
-    `repair_late_halves` puts those in their place.
+    `repair_late_halves` puts those in their place, and sends `amendments` to the state.
 
     Under eviction, each batch notes the latest `obtained_at` so far in `clock`, and the query reads those ticks back as
     its watermark. A query that works off a backlog sees them when it is next started, so nothing expires in mid-run.
@@ -116,7 +118,7 @@ def start_pairing(
         if ticks is not None and batch.n_records:
             clock.append(_next_tick(halves, clock), batch.number)
 
-    return start_stateful(run, QUERY_NAME, reduced_envelopes(envelopes, layout), rule, handle, ticks)
+    return start_stateful(run, QUERY_NAME, reduced_envelopes(envelopes, layout), rule, handle, ticks, amendments)
 
 
 def reduced_envelopes(envelopes: DataFrame, layout: Layout = FULL) -> DataFrame:
@@ -136,6 +138,18 @@ def read_reached_offsets(spark: SparkSession, run: StreamRun) -> DataFrame:
     return read_states(spark, run, QUERY_NAME, WaitingHalf()).selectExpr("match_id", "reached[0] AS reached")
 
 
+def states_after(settled: DataFrame) -> DataFrame:
+    """The state that each match's whole log leaves, in the form that amends a stream's."""
+    ending = named(last="max_by(struct(*), log_offset)", paired="any(outcome = 'paired')")
+    ends = settled.groupBy("match_id").agg(*ending)
+    return ends.selectExpr("last.*", "paired", "last.outcome = 'waiting' AS waits", "last").selectExpr(
+        "match_id",
+        f"{WaitingHalf.position} AS reached",
+        f"to_json(struct({WaitingHalf.facts} AS last, waits, paired)) AS state",
+        "IF(waits, to_json(last), NULL) AS held",
+    )
+
+
 def _held_halves(states: DataFrame, schema: StructType) -> DataFrame:
     held = with_columns_once(states.where("held IS NOT NULL"), half=F.from_json("held", schema))
     return held.select(*(name if name == "match_id" else f"half.{name}" for name in schema.names))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.columns import named, union_all
 from matchloom.functions.metrics import kda
 from matchloom.jobs.refresh import add_to_totals, monthly_totals
+from matchloom.jobs.repair import stream_repaired_states
 from matchloom.operators.accounts import site_users
 from matchloom.operators.arrivals import ARRIVAL_COLUMNS, MISSING_TYPE, emitted_pairs, refetch_tasks, settle_halves
 from matchloom.operators.documents import FULL, Layout
@@ -69,7 +70,10 @@ def fan_out(
     layout: Layout = FULL,
     metrics: Mapping[str, str] = PLAYER_METRICS,
 ) -> None:
-    """Enrich every emitted pair and append it to the `archive` and to the `player`, `team` and `game` feeds."""
+    """Enrich every emitted pair and append it to the `archive` and to the `player`, `team` and `game` feeds.
+
+    After a `repair_late_halves`, read them with `read_feed`.
+    """
 
     def publish(batch: PairedBatch) -> None:
         spark = batch.settled.sparkSession
@@ -80,7 +84,8 @@ def fan_out(
         with cached(enrich(emitted_pairs(batch.settled), metrics)) as pairs:
             run_together(spark, *(partial(append, *feed) for feed in pair_records(pairs, game_key).items()))
 
-    await_all(start_pairing(envelopes, run, publish, layout))
+    amendments = stream_repaired_states(envelopes.sparkSession, run.output)
+    await_all(start_pairing(envelopes, run, publish, layout, amendments=amendments))
 
 
 def write_hourly_files(

@@ -16,7 +16,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
 
@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -37,6 +38,9 @@ STRETCH_RECORDS = 32
 
 _STORED = {"reached": "array<bigint>", "state": "string", "held": "string"}
 _EMITTED = {"key": "binary", "kind": "string", **_STORED}
+# A note, in JSON, gives the `stretches` of a block, the `position` of its whole record, or the `revision` of a state.
+_NOTES = pa.schema({"key": pa.binary(), "note": pa.string(), "record": pa.string()})
+_NOTES_PER_BATCH = 10_000
 
 
 class Fold:
@@ -55,6 +59,8 @@ class Fold:
     """What `summarise` needs to know of a record."""
     refuses_late = True
     """Whether a record that its key has already passed is left out, or else taken as it comes."""
+    holds_records = False
+    """Whether `holds_last` can ever be true."""
 
     def summarise(self, facts: list[Any]) -> Any:
         """What some consecutive records of a key do to any state."""
@@ -106,10 +112,12 @@ def start_stateful(
     fold: Fold,
     handle: Callable[[StatefulBatch], object],
     ticks: DataFrame | None = None,
+    amendments: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start a query that keeps the fold's state per key, and hands on each batch in which anything happened.
 
     `ticks` is a stream of `tick` times. They alone move the watermark, so no record is ever dropped for its age.
+    `amendments` is a stream of states with a `revision`. Each replaces its key's, unless the key has moved on since.
     """
     # Both branches read every column of this one shuffle, so Spark reuses it, and the records are computed once.
     dealt = records.repartition(fold.key, F.expr(fold.block))
@@ -118,7 +126,10 @@ def start_stateful(
         f"{fold.block} AS block",
         f"to_json(struct({fold.position} AS position, {fold.facts} AS facts)) AS note",
         "to_json(struct(*)) AS record",
-    ).mapInArrow(partial(_summarise, fold, STRETCH_RECORDS), "key binary, note string, record string")
+    ).mapInArrow(partial(_summarise, fold, STRETCH_RECORDS), from_arrow_schema(_NOTES))
+    if amendments is not None:
+        amended = named(key=f"binary({fold.key})", note="to_json(struct(revision, reached, state))", record="held")
+        notes = notes.unionByName(amendments.select(*amended))
     if ticks is not None:
         notes = union_all(notes, ticks).withWatermark("tick", "0 seconds")
     timeout = GroupStateTimeout.NoTimeout if ticks is None else GroupStateTimeout.EventTimeTimeout
@@ -153,64 +164,73 @@ def _described(rows: DataFrame, key: str, stored: str, fold: Fold) -> DataFrame:
 
 
 def _summarise(fold: Fold, stretch_records: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per key, a note of each block's stretches, and those whole records that may be its last.
-
-    Whole records pass through batch by batch; only their positions and facts are gathered.
-    """
-    schema = pa.schema({"key": pa.binary(), "note": pa.string(), "record": pa.string()})
+    """The notes of a partition. Whole records pass through batch by batch; only positions and facts are gathered."""
     gathered = []
     for batch in batches:
         batch = batch.filter(batch["key"].is_valid())
         gathered.append(batch.drop_columns("record"))
-        if type(fold).holds_last is not Fold.holds_last:
-            positions = (json.loads(note)["position"] for note in batch["note"].to_pylist())
-            last = {key: place for _, key, place in sorted(zip(positions, batch["key"].to_pylist(), range(len(batch))))}
-            yield batch.take(pa.array(last.values(), pa.int64())).select(schema.names)
-    if not gathered:
-        return
+        if fold.holds_records:
+            yield _last_records(batch)
+    notes = _block_notes(fold, stretch_records, pa.Table.from_batches(gathered)) if gathered else iter(())
+    while some := list(islice(notes, _NOTES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _NOTES)
+
+
+def _last_records(batch: pa.RecordBatch) -> pa.RecordBatch:
+    positions = (json.loads(note)["position"] for note in batch["note"].to_pylist())
+    last = {key: place for _, key, place in sorted(zip(positions, batch["key"].to_pylist(), range(len(batch))))}
+    return batch.take(pa.array(last.values(), pa.int64())).select(_NOTES.names)
 
-    in_blocks = pa.Table.from_batches(gathered).sort_by([("key", "ascending"), ("block", "ascending")])
-    rows, notes = (row for batch in in_blocks.to_batches(10_000) for row in batch.to_pylist()), []
-    for (key, _), block in groupby(rows, itemgetter("key", "block")):
+
+def _block_notes(fold: Fold, stretch_records: int, records: pa.Table) -> Iterator[dict]:
+    """For each key and block, the first position, last position and summary of each of its stretches."""
+    in_blocks = records.sort_by([("key", "ascending"), ("block", "ascending")]).to_batches(_NOTES_PER_BATCH)
+    for (key, _), block in groupby((row for some in in_blocks for row in some.to_pylist()), itemgetter("key", "block")):
         own = sorted((json.loads(row["note"]) for row in block), key=itemgetter("position"))
         stretches = [
             (some[0]["position"], some[-1]["position"], fold.summarise([record["facts"] for record in some]))
             for some in ([own] if len(own) > stretch_records else [[record] for record in own])
         ]
-        notes.append({"key": key, "note": json.dumps(stretches)})
-        if len(notes) == 10_000:
-            yield pa.RecordBatch.from_pylist(notes, schema)
-            notes = []
-    yield pa.RecordBatch.from_pylist(notes, schema)
+        yield {"key": key, "note": json.dumps({"stretches": stretches})}
 
 
 def _advance(
     fold: Fold, key: bytes | None, chunks: Iterator[pd.DataFrame], stored: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Fold one key's notes into its stored state, and emit that state as it was."""
+    """Bring one key's stored state up to date, and emit the state that the batch found. Ticks have no key."""
     if key is None:
         return
-    kind = "expired" if stored.hasTimedOut else "known" if stored.exists else "new"
-    passed, state_before, held = stored.getOption or ([], "{}", None)
-    stretches, last = [], (passed, held)
-    if kind == "expired":
+    if stored.hasTimedOut:
+        found = "expired", *stored.get
         stored.remove()
     else:
-        for note, record in (row for chunk in chunks for row in zip(chunk["note"], chunk["record"])):
-            if record is None:
-                stretches += json.loads(note)
-            else:
-                last = max(last, (json.loads(note)["position"], record), key=itemgetter(0))
-        state, reached = json.loads(state_before), passed
-        for start, end, summary in sorted(stretches, key=itemgetter(0)):
-            if fold.refuses_late and start <= passed:
-                passed = max(passed, end)
-            else:
-                state = fold.advance(state, summary)
-            reached = max(reached, end)
-        now_held = held if reached == passed else last[1] if fold.holds_last(state) else None
-        stored.update((reached, json.dumps(state), now_held))
-        if (deadline := fold.deadline_ms(state)) is not None:
-            stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs()))
+        notes = ((json.loads(note), record) for chunk in chunks for note, record in zip(chunk["note"], chunk["record"]))
+        found = "known" if stored.exists else "new", *_fold_notes(fold, notes, stored)
     # Spark flushes state updates together with output rows, so even a new key emits one.
-    yield pd.DataFrame([(key, kind, passed, state_before, held)], columns=list(_EMITTED), dtype=object)
+    yield pd.DataFrame([(key, *found)], columns=list(_EMITTED), dtype=object)
+
+
+def _fold_notes(fold: Fold, notes: Iterator[tuple[dict, str | None]], stored: GroupState) -> tuple:
+    """Update a stored state. Returns the position up to which records were late, and the state and record before."""
+    passed, state_before, held = stored.getOption or ([], "{}", None)
+    stretches, last, revision = [], ([], None), -1
+    for note, record in notes:
+        if "stretches" in note:
+            stretches += note["stretches"]
+        elif "position" in note:
+            last = max(last, (note["position"], record), key=itemgetter(0))
+        elif note["reached"] == passed and note["revision"] > revision:
+            revision, state_before, held = note["revision"], note["state"], record
+
+    state, reached = json.loads(state_before), passed
+    for start, end, summary in sorted(stretches, key=itemgetter(0)):
+        if fold.refuses_late and start <= passed:
+            passed = max(passed, end)
+        else:
+            state = fold.advance(state, summary)
+        reached = max(reached, end)
+    now_held = (held if reached == passed else last[1]) if fold.holds_last(state) else None
+    stored.update((reached, json.dumps(state), now_held))
+    if (deadline := fold.deadline_ms(state)) is not None:
+        stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs()))
+    return passed, state_before, held

@@ -10,6 +10,8 @@ from matchloom.jobs.repair import corrections_of, read_feed, repair_late_halves
 from matchloom.operators.feeds import PAIR_KEY
 from matchloom.plans.index import all_statements
 from matchloom.sources.inputs import read_table, stream_table
+from matchloom.sources.outputs import read_output
+from matchloom.streaming.halves import read_waiting_halves, states_after
 from matchloom.streaming.pairing import fan_out
 from tests.builders import add_file, envelope, result, timeline
 from tests.compare import assert_matches_sql
@@ -52,6 +54,7 @@ def test_a_late_result_takes_the_place_of_the_one_that_it_would_have_replaced(sp
         assert [row[1:] for row in corrections(spark, run, feed)] == [("added", 2, 3), ("retracted", 1, 3)]
     games = corrections_of(spark, run.output, "game").read().collect()
     assert {row.action: json.loads(row.data)["team"]["kills"] for row in games} == {"retracted": 20, "added": 70}
+    assert read_output(spark, f"{run.output}/repaired").count() == 1
 
 
 def test_a_retracted_pair_can_come_back(spark, run, deliver, repair):
@@ -69,17 +72,32 @@ def test_a_retracted_pair_can_come_back(spark, run, deliver, repair):
     assert pairs_in(spark, run, "team") == [(1, 2), (3, 4)]
 
 
-def test_a_repair_goes_no_further_than_the_stream_has(spark, run, inbox, deliver):
+def test_a_repair_goes_no_further_than_the_stream_has_and_amends_its_state(spark, run, inbox, deliver):
+    deliver(envelope(2, timeline()), envelope(12, result(), "b"), envelope(13, timeline({9: [1] * 10}), "b"))
+    deliver(envelope(1, result()), envelope(11, timeline(), "b"))
+    add_file(inbox, "match_envelopes", [envelope(23, result()), envelope(24, timeline())])
+    main(["repair-feeds", "--data", inbox, "--output", run.output, "--checkpoint", run.checkpoint])
+    assert pairs_in(spark, run, "archive") == [(1, 2), (12, 11)]
+    deliver()
+    assert pairs_in(spark, run, "archive") == [(1, 2), (12, 11), (23, 24)]
+    assert read_waiting_halves(spark, run).select("log_offset", "timeline.frames.t").collect() == [(13, [9])]
+
+
+def test_a_stream_that_moves_on_during_a_repair_is_set_right_by_the_next(spark, run, deliver, repair, monkeypatch):
+    def overtaken_states(settled):
+        deliver(envelope(3, result()), envelope(4, timeline()))
+        return states_after(settled)
+
     deliver(envelope(2, timeline()))
     deliver(envelope(1, result()))
-    add_file(inbox, "match_envelopes", [envelope(3, result()), envelope(4, timeline())])
-    command = ["repair-feeds", "--data", inbox, "--output", run.output, "--checkpoint", run.checkpoint]
-    main(command)
-    assert pairs_in(spark, run, "archive") == [(1, 2)]
-    # The stream still holds the timeline that the late result should have taken, so its next pair is wrong.
+    with monkeypatch.context() as patch:
+        patch.setattr("matchloom.jobs.repair.states_after", overtaken_states)
+        repair()
     deliver()
-    main(command)
-    assert pairs_in(spark, run, "archive") == [(1, 2), (3, 4)]
+    assert pairs_in(spark, run, "player") == [(1, 2), (3, 2)]
+    assert [row.log_offset for row in read_waiting_halves(spark, run).collect()] == [4]
+    repair()
+    assert pairs_in(spark, run, "player") == [(1, 2), (3, 4)]
 
 
 def test_a_log_delivered_in_any_order_ends_up_as_its_replay(spark, run, inbox, deliver, repair):
