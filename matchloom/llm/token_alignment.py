@@ -26,7 +26,7 @@ LINK_RULES = ("overlap", "end")
 LANE_TOKENS = 512
 """A longer document gets a pointer pair about this often, so that it does not hold up its slab."""
 
-_SLAB_BYTES = 4 << 20
+_REMEMBERED_BYTES = 16 << 20
 _LISTS = ("a_ids", "b_ids", "a_cuts", "b_cuts", "a_linked", "b_linked")
 _SCHEMA = ", ".join([*(f"{name} array<int>" for name in _LISTS), "groups string"])
 # Each link as one number, with the A id in its upper half and the B id in its lower.
@@ -69,7 +69,7 @@ def align_tokens(
     def align(texts: pa.Array) -> dict[str, pa.Array]:
         return align_texts(texts, *vocabularies.value, link_rule)
 
-    return with_computed(docs, _SCHEMA, align, text_of(text_col), slab_bytes=_SLAB_BYTES)
+    return with_computed(docs, _SCHEMA, align, text_of(text_col))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def score_links(aligned: DataFrame, *keep: str) -> DataFrame:
 def align_texts(texts: pa.Array, a: Vocabulary, b: Vocabulary, link_rule: str) -> dict[str, pa.Array]:
     """The columns of `align_tokens` for one slab."""
     spaced = pc.binary_join_element_wise("", texts.cast(pa.string()), " ")
-    encoded = [(vocabulary.encode(spaced), vocabulary) for vocabulary in (a, b)]
+    encoded = [(vocabulary.encode(spaced, _REMEMBERED_BYTES), vocabulary) for vocabulary in (a, b)]
     kept = pc.binary_length(texts).to_numpy() > 0
     for lists, vocabulary in encoded:
         spelled = _joined(vocabulary.spellings.take(lists.values), lists.offsets.to_numpy())

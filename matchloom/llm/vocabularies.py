@@ -20,9 +20,6 @@ from tokenizers import Tokenizer
 from matchloom.llm.batches import bounds_of, utf8_bytes
 from matchloom.llm.bpe import BYTE_OF, regroup
 
-REMEMBERED_BYTES = 48 << 20
-"""How much a vocabulary keeps of the chunks that it has encoded, before it starts afresh."""
-
 _CHUNKS_PER_CALL = 256
 # A made-up text with every kind of cut, to try a tokenizer on.
 _TRIAL = "It's 1,5 times  as long, isn't it...\n\n Yes;\tcafé  x. ,y ǅ 日本語.\r\nend  "
@@ -42,10 +39,15 @@ class Vocabulary(ABC):
             raise ValueError("this tokenizer's tokens reach across spaces or punctuation, which is not supported")
         self._forget()
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each whole text, with nothing added. No text may be null."""
-        if self._chunks.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+    def encode(self, texts: pa.Array, remembered_bytes: int = 48 << 20) -> pa.ListArray:
+        """The token ids of each whole text, with nothing added. No text may be null.
+
+        Once the chunks met so far take more than `remembered_bytes`, the vocabulary starts afresh.
+        """
+        if self._chunks.nbytes + self._ids.nbytes > remembered_bytes:
             self._forget()
+        # The arrays below are copied as they grow, and Arrow would otherwise hold on to the old ones' pages.
+        pa.default_memory_pool().release_unused()
         chunks, text_bounds = _cut(texts)
         chunks = chunks.dictionary_encode()
         wanted_as = pc.index_in(self._chunks, chunks.dictionary).fill_null(-1).to_numpy()

@@ -8,7 +8,6 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from matchloom.llm import vocabularies
 from matchloom.llm.queries import BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE, TOKENIZER_FILE, tokenizer_path
 from matchloom.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 from tests.llm.corpus import hostile_texts
@@ -16,14 +15,13 @@ from tests.llm.corpus import hostile_texts
 
 @pytest.mark.parametrize("plain_specials", [False, True])
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, BYTE_TOKENIZER_FILE])
-def test_byte_level_ids_equal_the_library_whatever_is_remembered(name, plain_specials, monkeypatch):
-    monkeypatch.setattr(vocabularies, "REMEMBERED_BYTES", 200_000)
+def test_byte_level_ids_equal_the_library_whatever_is_remembered(name, plain_specials):
     vocabulary = ByteLevelVocabulary(tokenizer_path(name), plain_specials)
     library = Tokenizer.from_file(str(tokenizer_path(name)))
     library.encode_special_tokens = plain_specials
     for texts in ([], [""], ["a"], *(hostile_texts(Random(seed), 1_000) for seed in range(5))):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-        assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == expected
+        assert vocabulary.encode(pa.array(texts, pa.string()), 200_000).to_pylist() == expected
 
 
 def test_pieces_equal_the_library():
