@@ -32,13 +32,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
     copy = edited(random, original, 1)
     texts |= {
         200: texts[0],
-        201: f"a new line\n{texts[1]}",
+        201: "a new line\nline a new",
         202: " ".join(original),
         203: "\n".join(" ".join(copy[at : at + 50]) for at in range(0, 200, 50)),
         204: " ".join([*words(random, 50), *item[15:], *item[:15]]),
         205: None,
         206: "",
         207: " ".join(words(random, 50_000)),
+        208: f"a scrap\n{texts[1]}",
         None: "no id",
     }
     labels = [(number, int(number in toxic)) for number in range(125)] + [(150, None)]
@@ -46,7 +47,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, expected = docs.dtypes, set(texts)
-    for (_, apply), removed in zip(corpus_pipeline.STAGES, [toxic, {200}, {203}, {204}]):
+    for (_, apply), removed in zip(corpus_pipeline.STAGES, [toxic, {200, 208}, {203}, {204}]):
         docs, expected = stage(apply(spark, docs, folder)), expected - removed
         assert docs.dtypes == columns
         assert {row.doc_id for row in docs.collect()} == expected
