@@ -36,10 +36,12 @@ class KeyedTable(OutputTable):
             return False
         if not (batches := self.batches()):
             return self._rewrite(combine(None, changes), [], batch)
-        with cached(changes):
+        # Spark cannot cache a stream's batch that still carries the sort order of its aggregation.
+        with cached(changes.repartition(*self.keys)) as changes:
             touched = self._buckets_of(changes)
-            folders = [folder for folder in self.folders() if int(folder.rpartition("=")[2]) in touched]
-            return self._rewrite(combine(self._load(folders, batches[-1]).drop(BUCKET), changes), touched, batch)
+            folders = [folder for bucket, folder in self._bucket_folders().items() if bucket in touched]
+            stored = self._load(folders, self._description(batches[-1])).drop(BUCKET)
+            return self._rewrite(combine(stored, changes), touched, batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Insert or replace `rows` by key. No key may come twice."""
@@ -92,9 +94,9 @@ class BucketedTable(OutputTable):
         writer.saveAsTable(name, "parquet", path=self._files.absolute(folder))
         self.spark.sql(f"DROP TABLE {name}")
 
-    def _load(self, folders: list[str], described_by: int) -> DataFrame:
+    def _load(self, folders: list[str], description: dict) -> DataFrame:
         """Enter a version's folder in the session's catalog, once, under a name that follows from it."""
-        folder, schema = self._files.absolute(*folders), StructType.fromJson(self._description(described_by)["schema"])
+        folder, schema = self._files.absolute(*folders), StructType.fromJson(description["schema"])
         name = f"matchloom_{uuid.uuid5(uuid.NAMESPACE_URL, folder + schema.json()).hex}"
         bucketing, columns = schema[self.key].metadata, schema.toNullable().toDDL()
         self.spark.sql(

@@ -70,20 +70,15 @@ class OutputTable:
 
     def folders(self) -> list[str]:
         """The folders of the present content: all batches, the last, or for a `KeyedTable` the last of each bucket."""
-        batches = self._written_batches()
-        mode = self._description(batches[-1])["mode"]
-        if mode == BUCKET:
-            newest = {bucket: batch for batch, bucket in sorted(self._files.numbered_folders(self.path, BATCH, BUCKET))}
-            return [f"{self.folder(batch)}/{BUCKET}={bucket}" for bucket, batch in newest.items()]
-        return [self.folder(batch) for batch in (batches if mode == "append" else batches[-1:])]
+        return self._content()[0]
 
     def read(self) -> DataFrame:
         """The table's present content."""
-        return self._load(self.folders(), self._written_batches()[-1]).drop(BUCKET)
+        return self._load(*self._content()).drop(BUCKET)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._load([self.folder(batch)], batch).drop(BUCKET)
+        return self._load([self.folder(batch)], self._description(batch)).drop(BUCKET)
 
     def stream(self, schema: StructType | str) -> DataFrame:
         """A table that is appended to, as a stream of the given columns. It need not have a batch yet."""
@@ -94,16 +89,22 @@ class OutputTable:
         """Where a batch lies."""
         return f"{self.path}/{BATCH}={batch}"
 
-    def _written_batches(self) -> list[int]:
+    def _content(self) -> tuple[list[str], dict]:
         if not (batches := self.batches()):
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return batches
+        description = self._description(batches[-1])
+        if description["mode"] == BUCKET:
+            return list(self._bucket_folders().values()), description
+        return list(map(self.folder, batches if description["mode"] == "append" else batches[-1:])), description
+
+    def _bucket_folders(self) -> dict[int, str]:
+        written = sorted(self._files.numbered_folders(self.path, BATCH, BUCKET))
+        return {bucket: f"{self.folder(batch)}/{BUCKET}={bucket}" for batch, bucket in written}
 
     def _description(self, batch: int) -> dict:
         return json.loads(self._files.read(f"{self.folder(batch)}/{_SCHEMA_FILE}"))
 
-    def _load(self, folders: list[str], described_by: int) -> DataFrame:
-        description = self._description(described_by)
+    def _load(self, folders: list[str], description: dict) -> DataFrame:
         schema = StructType.fromJson(description["schema"])
         return self.spark.read.load(folders, description["format"], schema, basePath=self.path).select(*schema.names)
 

@@ -119,6 +119,21 @@ def test_a_flood_reaches_its_state_as_a_few_summaries_and_is_computed_once(spark
     assert query.lastProgress.numInputRows == 90_000
 
 
+def test_a_batch_that_is_lost_and_computed_again_advances_the_state_once(spark, run, deliver, written):
+    def lose_cached_rows(halves_and_met, *rule, settle=halves.settle_halves):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached, True)
+        return settle(halves_and_met, *rule)
+
+    deliver([envelope(1, result())])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(halves, "settle_halves", lose_cached_rows)
+        deliver([envelope(2, timeline()), envelope(3, timeline())])
+    assert written("pairs", "result_offset", "timeline_offset").collect() == [(1, 2)]
+    assert written("quarantine", "reason").isEmpty()
+    assert offsets(read_waiting_halves(spark, run)) == [3]
+
+
 def test_each_envelope_is_read_and_parsed_once(spark, run, inbox):
     add_file(inbox, "match_envelopes", [envelope(1, result()), envelope(2, timeline())])
     await_all(query := halves.start_pairing(stream_table(spark, inbox, "match_envelopes"), run, lambda batch: None))
