@@ -12,8 +12,6 @@ those that are left are compared with all the rest. A large group of similar lin
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +23,11 @@ from matchloom.llm.line_outlines import (
     LEVELS_PER_DOUBLING,
     LONG_LINE,
     TOKENS_PER_EXTRA_HIT,
-    arrow_outlines,
     lines_of,
-    native_outlines,
+    outline_lines,
     pieces,
 )
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import estimated_bytes, lookup
 from matchloom.session import stage, staged_result
 
 _CROWD = 16
@@ -45,8 +42,7 @@ def remove_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     percent: int = 80,
-    rarity_bits: int = 19,
-    native: bool = True,
+    rarity_bits: int | None = None,
 ) -> DataFrame:
     """Remove each line whose tokens have a Jaccard similarity of `percent` or more with those of any earlier line.
 
@@ -55,8 +51,8 @@ def remove_repeated_lines(
     exactly. An earlier line counts even if it is removed itself. Blank lines always stay.
 
     Rarity is counted in 2 ** `rarity_bits` hash buckets, a table that goes to every task. More of them make the join
-    cheaper on a large vocabulary; no number changes the result. With `native`, everything is a Spark expression;
-    without it, the two passes over all tokens run in NumPy, which costs less and gives the same result.
+    cheaper on a large vocabulary; no number changes the result. By default there is about one per kilobyte of input,
+    up to a table of 16 MB. Everything is a Spark expression.
 
     Null and empty texts, and rows without an id, stay as they are. Rows that repeat both id and text are one document
     and get the same result; different texts under one id are ordered by their hash. An empty table stays empty. Other
@@ -68,7 +64,7 @@ def remove_repeated_lines(
     document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"))
     texts = docs.where(F.col(id_col).isNotNull()).select(document.alias("doc"), text.alias("text"))
 
-    kept = _kept_lines(texts, native_outlines if native else arrow_outlines, percent, rarity_bits)
+    kept = _kept_lines(texts, percent, rarity_bits or min(max((estimated_bytes(docs) >> 10).bit_length(), 16), 24))
     marked = annotate(docs, document, kept, lambda finding: {"removed_lines": finding["bits"]})
     return _without_lines(marked, id_col, text_col)
 
@@ -79,9 +75,9 @@ def _raw_text(text_col: str) -> Column:
 
 
 @staged_result
-def _kept_lines(texts: DataFrame, outline: Callable[..., DataFrame], percent: int, rarity_bits: int) -> DataFrame:
+def _kept_lines(texts: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     split = texts.select("doc", F.posexplode(lines_of("text")).alias("number", "line"))
-    outlines = outline(split.selectExpr("struct(doc, number) AS node", "line"), percent, rarity_bits)
+    outlines = outline_lines(split.selectExpr("struct(doc, number) AS node", "line"), percent, rarity_bits)
     lines = stage(_different_lines(outlines))
     postings = stage(_open_postings(lines, percent))
     suspects = stage(_lines_at(texts, postings.select("node").distinct()))

@@ -1,26 +1,14 @@
-"""What a set-similarity join needs to know of a line: its rarest tokens, their number, and a parity bitmap.
-
-There are two ways to compute it, which lead to the same matches: Spark expressions, and NumPy on Arrow batches. Both
-take rows of `node` and `line`, count all tokens in hash buckets, and give `node` with the `OUTLINE` columns.
-"""
+"""What a set-similarity join needs to know of a line: its rarest tokens, their number, and a parity bitmap."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
-from matchloom.llm.batches import bounds_of, ranges, sum_over_partitions, with_computed
-from matchloom.llm.words import exact_words, mix
-
-OUTLINE = "digest long, checksum long, size int, parity long, odd_parity long, prefix array<long>"
-"""`digest` and `checksum` together identify the set of tokens. `prefix` holds the keys of the rarest, rarest first."""
 
 # A token's key holds its level of frequency above 56 bits of its hash; a level is a third of a doubling.
 HASH_BITS = 56
@@ -68,8 +56,11 @@ def _frequency_levels(lines: DataFrame, mask: int) -> DataFrame:
     return groups.selectExpr(f"flatten(sort_array(collect_list(struct(id, {levels} AS levels))).levels)")
 
 
-def native_outlines(lines: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
-    """The outlines, without any Python on the executors."""
+def outline_lines(lines: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
+    """For rows of `node` and `line`, each node's `size`, two words of parity, and the `prefix` of its rarest tokens.
+
+    `digest` and `checksum` together identify its set of tokens. Rarity is counted over all lines, in hash buckets.
+    """
     mask = (1 << rarity_bits) - 1
 
     def key(code: Column) -> Column:
@@ -95,46 +86,3 @@ def native_outlines(lines: DataFrame, percent: int, rarity_bits: int) -> DataFra
     # would no longer inline that column, and would copy the array into every row.
     with_levels = lines.withColumn("levels", _frequency_levels(lines, mask).scalar())
     return with_levels.select("node", keys.alias("keys")).select("node", *outline)
-
-
-def arrow_outlines(lines: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
-    """The outlines at a lower cost per token, since Spark interprets the lambdas of its array functions."""
-    mask = (1 << rarity_bits) - 1
-
-    def count(slabs: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(mask + 1, np.uint32)
-        for slab in slabs:
-            np.add.at(counts, exact_words(slab["line"]).hashes.view(np.int64) & mask, np.uint32(1))
-        return counts
-
-    totals = np.maximum(sum_over_partitions(lines.select("line"), count, mask + 1), 1)
-    levels = np.minimum(LEVELS_PER_DOUBLING * np.log2(totals), _HIGHEST_LEVEL).astype(np.uint8)
-
-    def outline(texts: pa.Array) -> dict[str, object]:
-        words = exact_words(texts)
-        owners = np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts))), words.counts)
-        keys = levels[words.hashes.view(np.int64) & mask].astype(np.uint64) << HASH_BITS
-        keys |= words.hashes >> (64 - HASH_BITS)
-        by_key = np.argsort(keys)
-        keys = keys[by_key[np.argsort(owners[by_key], kind="stable")]]
-        is_new = np.ones(len(keys), bool)
-        is_new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-        keys, bounds = keys[is_new], bounds_of(is_new)[words.bounds]
-
-        def xor_per_line(values: np.ndarray) -> np.ndarray:
-            so_far = np.append(0, np.bitwise_xor.accumulate(values.view(np.int64)))[bounds]
-            return so_far[1:] ^ so_far[:-1]
-
-        sizes, scrambled = np.diff(bounds), mix(keys)
-        bits = np.uint64(1) << (scrambled & 63)
-        lengths = np.minimum(sizes, sizes * (100 - percent) // 100 + 1 + sizes // TOKENS_PER_EXTRA_HIT)
-        return {
-            "digest": xor_per_line(scrambled),
-            "checksum": xor_per_line(keys),
-            "size": sizes,
-            "parity": xor_per_line(bits),
-            "odd_parity": xor_per_line(bits * (keys & 1)) * (sizes >= LONG_LINE),
-            "prefix": pa.ListArray.from_arrays(bounds_of(lengths), keys[ranges(bounds[:-1], lengths)].view(np.int64)),
-        }
-
-    return with_computed(lines, OUTLINE, outline, F.col("line")).drop("line")

@@ -5,11 +5,12 @@ from random import Random
 
 import pytest
 
+from matchloom import session
 from matchloom.llm import joins, line_dedup, queries
 from matchloom.llm.line_dedup import remove_repeated_lines
 from matchloom.llm.tables import read_documents
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, edited, words
+from tests.llm.corpus import documents, edited, runs_python, words
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_removed", "removed_lines")
 
@@ -34,9 +35,8 @@ def test_the_query_matches_brute_force(spark, small_sample_dir):
     assert_same_rows(queries.deduplicated_lines(spark, small_sample_dir).collect(), brute_force(rows))
 
 
-@pytest.mark.parametrize("native", [True, False])
 @pytest.mark.parametrize("percent, frequent_level", [(80, 48), (55, 15)])
-def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent, frequent_level, native):
+def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent, frequent_level):
     monkeypatch.setattr(joins, "TILE_ROWS", 32)
     monkeypatch.setattr(line_dedup, "_FIRST_FREQUENT_KEY", frequent_level << line_dedup.HASH_BITS)
     random = Random(percent)
@@ -47,31 +47,35 @@ def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent,
             lines.append(edited(random, original, random.randrange(length // 5 + 1))[random.randrange(length // 4) :])
     random.shuffle(lines)
     rows = [(at, "\n".join(map(" ".join, lines[at : at + 5]))) for at in range(0, len(lines), 5)]
-    result = remove_repeated_lines(documents(spark, rows), percent=percent, rarity_bits=10, native=native)
+    result = remove_repeated_lines(documents(spark, rows), percent=percent, rarity_bits=10)
     assert_same_rows(result.select(*COLUMNS).collect(), brute_force(rows, percent))
 
 
-@pytest.mark.parametrize("native", [True, False])
-def test_nulls_repeats_long_texts_and_clashing_columns(spark, native):
+def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     long = " ".join(map(str, range(50_000)))
     rows = [(1, None), (2, ""), (3, "a b\n\n \nb\ta a\r\n\nA b"), (4, "a b"), (5, long), (6, f"new\n{long} x\n")]
     rows.append((7, "again\n" * 50_000))
     docs = documents(spark, [*rows, rows[2], (None, "a b\na b")]).selectExpr("*", "'x' AS n_lines", "1 AS doc")
     expected = brute_force(rows)
     expected += [expected[2], (None, "a b\na b", 2, 0, [])]
-    result = remove_repeated_lines(docs, rarity_bits=10, native=native)
+    result = remove_repeated_lines(docs, rarity_bits=10)
     assert_same_rows(result.select(*COLUMNS).collect(), expected)
 
 
-@pytest.mark.parametrize("native", [True, False])
-def test_broken_bytes_and_rare_white_space(spark, native):
+def test_broken_bytes_and_rare_white_space(spark):
     # These texts are made up and deliberately corrupted.
     rows = [(1, b"a\xff b c"), (2, b"c\x0bb\x0ca\xfe\nd\te")]
     docs = spark.createDataFrame(rows, "doc_id long, raw binary").selectExpr("doc_id", "string(raw) AS text")
-    result = remove_repeated_lines(docs, rarity_bits=2, native=native)
+    result = remove_repeated_lines(docs, rarity_bits=2)
     assert_same_rows(result.where("n_removed > 0").select(*COLUMNS).collect(), [(2, "d\te", 2, 1, [0])])
 
 
-@pytest.mark.parametrize("native", [True, False])
-def test_an_empty_table(spark, native):
-    assert remove_repeated_lines(documents(spark, []), rarity_bits=4, native=native).collect() == []
+def test_an_empty_table(spark):
+    assert remove_repeated_lines(documents(spark, []), rarity_bits=4).collect() == []
+
+
+def test_no_step_of_the_query_runs_python(spark, small_sample_dir, monkeypatch):
+    steps, count_splits = [], session._input_splits
+    monkeypatch.setattr(session, "_input_splits", lambda rows: steps.append(runs_python(rows)) or count_splits(rows))
+    steps.append(runs_python(queries.deduplicated_lines(spark, small_sample_dir)))
+    assert len(steps) > 5 and not any(steps)
