@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLAB_BYTES = 1 << 20
+PARTITIONS_PER_LOT = 4_096
 
 _ROW_OVERHEAD_BYTES = 64
 _VECTOR_BLOCKS = 128
@@ -67,11 +68,12 @@ class _Parcel(bytes):
 
 
 def sum_over_partitions(
-    rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+    rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, n_partitions: int = 1
 ) -> np.ndarray:
     """The sum of the vectors of a fixed `size` that `measure` gives for each partition's slabs.
 
     Executors add the vectors up block by block, so only the one total is collected however many partitions there are.
+    If there are very many, say about how many, and each block is first added up in lots.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +88,13 @@ def sum_over_partitions(
         return (_block_row(number, total.astype(np.float32)) for number, total in totals.items())
 
     schema = "block long, values binary"
+    parts = rows.mapInArrow(cut, schema)
+    if n_partitions > PARTITIONS_PER_LOT:
+        lot = F.pmod(F.xxhash64("values"), F.lit(-(-n_partitions // PARTITIONS_PER_LOT)))
+        parts = parts.repartition("block", lot).mapInArrow(add, schema)
     total = np.zeros(size, np.float32)
     blocks = np.array_split(total, _VECTOR_BLOCKS)
-    for number, values in rows.mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema).collect():
+    for number, values in parts.repartition("block").mapInArrow(add, schema).collect():
         blocks[number][:] = np.frombuffer(values, np.float32)
     return total
 

@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a model that is trained on the corpus.
 
-Each word is predicted from the words on both sides of it by a `WindowNetwork`. All words that reach a minimum count are
-tokens of their own, so the network grows with the corpus. The others share tokens by their ending, and split their
-token's probability by their corpus counts, so every word of the corpus has a probability of its own.
+Each word is predicted from the words on both sides of it by a `WindowNetwork`, in two steps (Brown et al., 1992). The
+network gives the chance of the word's class, which is the word itself if it is frequent and else its ending. The words
+of a class split that chance by their exact corpus counts, a table that grows with the corpus and stays distributed.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
-from matchloom.llm.batches import slabs, sum_over_partitions, with_computed
+from matchloom.llm.batches import send_to_workers, slabs, sum_over_partitions, with_computed
 from matchloom.llm.expressions import text_of
-from matchloom.llm.window_network import N_TOKENS, TokenTree, Trainer, WindowNetwork
+from matchloom.llm.window_network import N_CLASSES, N_HASHES, Trainer, WindowNetwork
 from matchloom.llm.words import mix, spaced_words
 from matchloom.operators.skew import lookup
 from matchloom.session import scratch, stage, staged_result
@@ -29,7 +29,7 @@ from matchloom.session import scratch, stage, staged_result
 SCHEDULE = ((1, 0.02), (3, 0.01), (12, 0.005))
 """The phases of training: how many parts of the corpus each reads, and its learning rate."""
 
-_SHARED_TOKENS = 1_024
+_ENDINGS = 1_024
 _COUNTING_SLAB_BYTES = 4 << 20
 
 
@@ -40,23 +40,17 @@ class Lexicon:
     words: pd.Index
     """The most frequent words, in falling order."""
     log_counts: np.ndarray
-    tokens: np.ndarray
-    """The token of each ending, followed by those of the words that have their own."""
+    classes: np.ndarray
+    """The class of each ending, followed by those of the words that have their own."""
     totals: np.ndarray
-    """How often each token occurs. A shared one counts one more, for the words that were never seen."""
+    """How often each class occurs. That of an ending counts one more, for the words that were never seen."""
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's token, and its place in the lexicon or -1."""
+        """Each word as the network takes it, and its place in the lexicon or -1."""
         places = self.words.get_indexer(words)
-        has_own = (places >= 0) & (places < len(self.tokens) - _SHARED_TOKENS)
-        return self.tokens[np.where(has_own, _SHARED_TOKENS + places, words & (_SHARED_TOKENS - 1))], places
-
-    def bases(self) -> np.ndarray:
-        """The token that each one's embedding adds to: a rarer word's ending, or else the token itself."""
-        bases, rarer = np.arange(len(self.tokens)), self.tokens[N_TOKENS:]
-        words = self.words.to_numpy()[N_TOKENS - _SHARED_TOKENS :][: len(rarer)]
-        bases[rarer] = self.tokens[words & (_SHARED_TOKENS - 1)]
-        return bases
+        has_own = (places >= 0) & (places < N_CLASSES - _ENDINGS)
+        classes = self.classes[np.where(has_own, _ENDINGS + places, words & (_ENDINGS - 1))]
+        return np.stack([classes, (words >> 32) & (N_HASHES - 1)]).T, places
 
 
 @dataclass(frozen=True)
@@ -66,50 +60,49 @@ class LanguageModel:
     parameters: np.ndarray
     lexicon: Lexicon
     word_counts: DataFrame
-    tree: TokenTree
 
 
 def train_language_model(
     docs: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     lexicon_words: int = 1 << 18,
     schedule: Sequence[tuple[int, float]] = SCHEDULE,
+    shard_words: int = 1 << 21,
     seed: int = 0,
-    min_count: int = 20,
 ) -> LanguageModel:
     """Count all words, then train the network once on every word of every document.
 
-    In each phase, every partition trains a copy of the network on its own texts, and the copies are averaged by the
-    words they saw. The result therefore depends a little on the partitioning.
+    A hash of id and text deals the documents into the phases, and there into shards of about `shard_words` words, and
+    fixes their order. Each shard trains a copy of the network, and every parameter is averaged over the shards that
+    moved it. The model therefore does not depend on how the input is partitioned, and copies of a text spread out.
 
-    Every word that occurs `min_count` times gets a token of its own, however many do; in a small corpus, the next most
-    frequent fill the network's spare outputs. The tasks get the counts of all those words, and of more up to a total of
-    `lexicon_words`. The rest are found by a join, so from a few thousand on that setting does not change any score.
+    The tasks get the counts of at most `lexicon_words` words. The rest are found by a join, so from a few thousand on
+    that setting does not change any score.
 
-    Null and empty texts add nothing, and repeated rows count as often as they occur. An empty table gives a model to
-    which all words are about equally unlikely.
+    Null and empty texts add nothing, and repeated rows count as often as they occur. Other columns are ignored. An
+    empty table gives a model to which all words are about equally unlikely.
     """
-    texts = docs.select(text_of(text_col).alias("text"))
-    counted = texts.mapInArrow(_count_words, "word long, count long")
-    word_counts = stage(counted.groupBy("word").agg(*named(count="sum(count)")))
-    lexicon = _build_lexicon(word_counts, lexicon_words, min_count)
+    spark, text = docs.sparkSession, text_of(text_col)
+    texts = docs.select(F.shiftrightunsigned(F.xxhash64(id_col, text), 1).alias("draw"), text.alias("text"))
+    word_counts = _word_counts(texts.select("text"))
+    lexicon = _build_lexicon(word_counts, lexicon_words)
 
-    network = WindowNetwork.untrained(lexicon.totals, seed, lexicon.bases())
-    parameters, tree = network.parameters, network.tree
-    part, parts_read = F.pmod(F.xxhash64("text"), F.lit(sum(parts for parts, _ in schedule))), 0
+    parameters = WindowNetwork.untrained(lexicon.totals, seed).parameters
+    n_parts, parts_read = sum(parts for parts, _ in schedule), 0
     for parts, learning_rate in schedule:
-        sent = docs.sparkSession.sparkContext.broadcast(parameters)
-        train = partial(_train_copy, sent, tree, lexicon, learning_rate)
-        unread = texts.where(part.between(parts_read, parts_read + parts - 1))
-        with scratch(docs.sparkSession):
-            moved = sum_over_partitions(unread, train, len(parameters) + 1)
-        moved /= max(moved[-1], 1)
-        parameters += moved[:-1]
+        n_shards = -(-int(lexicon.totals.sum()) * parts // (n_parts * shard_words))
+        unread = texts.where((F.col("draw") % n_parts).between(parts_read, parts_read + parts - 1))
+        shards = unread.repartitionById(n_shards, F.expr(f"int(draw div {n_parts} % {n_shards})"))
+        sent = send_to_workers(spark, (parameters, lexicon))
+        with scratch(spark):
+            train = partial(_train_copy, sent, learning_rate)
+            sums = sum_over_partitions(shards.sortWithinPartitions("draw"), train, 2 * len(parameters), n_shards)
+        moves, movers = np.split(sums, 2)
+        parameters = parameters + moves / np.maximum(movers, 1)
         parts_read += parts
-        # The parameters grow with the vocabulary, so no copy of them outlives its phase.
         sent.destroy()
-        del moved
-    return LanguageModel(parameters, lexicon, word_counts, tree)
+    return LanguageModel(parameters, lexicon, word_counts)
 
 
 @staged_result
@@ -125,8 +118,7 @@ def score_pseudo_likelihood(
     Every row is scored on its own, whether its id is null or repeated. A null or empty text has no words, likelihood 0
     and a null perplexity. Other columns are ignored, and an empty table gives an empty result.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model.parameters)
-    score = partial(_score_texts, sent, model.tree, model.lexicon)
+    score = partial(_score_texts, send_to_workers(docs.sparkSession, (model.parameters, model.lexicon)))
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     scored = with_computed(texts, "n_tokens long, known double, unlisted array<long>", score, F.col("text"))
     scored = stage(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
@@ -142,59 +134,60 @@ def score_pseudo_likelihood(
     )
 
 
-def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All words of some texts, and their number in each."""
     words = spaced_words(texts)
-    return (words.hashes * _SHARED_TOKENS + (mix(words.endings) & (_SHARED_TOKENS - 1))).view(np.int64), words.counts
+    return (words.hashes * _ENDINGS + (mix(words.endings) & (_ENDINGS - 1))).view(np.int64), words.counts
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, _COUNTING_SLAB_BYTES):
-        yield pa.record_batch(list(np.unique_counts(_words_of(slab["text"])[0])), ["word", "count"])
+        yield pa.record_batch(list(np.unique_counts(words_of(slab["text"])[0])), ["word", "count"])
+
+
+@staged_result
+def _word_counts(texts: DataFrame) -> DataFrame:
+    counted = texts.mapInArrow(_count_words, "word long, count long")
+    return counted.groupBy("word").agg(*named(count="sum(count)"))
 
 
-def _build_lexicon(word_counts: DataFrame, most_words: int, min_count: int) -> Lexicon:
-    """Collect the words that reach `min_count`, and those above a count that leaves at most `most_words`."""
+def _build_lexicon(word_counts: DataFrame, most_words: int) -> Lexicon:
+    """Collect the words above a count that leaves at most `most_words`, and make the classes."""
     levels = word_counts.groupBy(*named(level="floor(16 * log2(count))")).count().collect()
     reached, lowest = 0, -1
     for level, n_words in sorted(levels, reverse=True):
         if (reached := reached + n_words) > most_words:
             lowest = level
             break
-    listed = word_counts.where(f"count >= {min_count} OR floor(16 * log2(count)) > {lowest}").toArrow()
+    listed = word_counts.where(f"floor(16 * log2(count)) > {lowest}").toArrow()
     words, counts = (column.to_numpy() for column in listed.sort_by([("count", "descending"), ("word", "ascending")]))
 
-    n_own = max(np.count_nonzero(counts >= min_count), N_TOKENS - _SHARED_TOKENS)
-    own_words, own_counts = words[:n_own], counts[:n_own]
-    totals = np.ones(_SHARED_TOKENS + n_own, np.int64)
-    for ending, total in word_counts.groupBy(F.expr(f"word & {_SHARED_TOKENS - 1}")).sum("count").collect():
+    own_words, own_counts = words[: N_CLASSES - _ENDINGS], counts[: N_CLASSES - _ENDINGS]
+    totals = np.ones(N_CLASSES, np.int64)
+    for ending, total in word_counts.groupBy(F.expr(f"word & {_ENDINGS - 1}")).sum("count").collect():
         totals[ending] += total
-    np.subtract.at(totals, own_words & (_SHARED_TOKENS - 1), own_counts)
-    totals[_SHARED_TOKENS : _SHARED_TOKENS + len(own_counts)] = own_counts
+    np.subtract.at(totals, own_words & (_ENDINGS - 1), own_counts)
+    totals[_ENDINGS : _ENDINGS + len(own_counts)] = own_counts
     by_frequency = np.argsort(-totals, kind="stable")
     return Lexicon(pd.Index(words), np.log(counts), np.argsort(by_frequency), totals[by_frequency])
 
 
-def _train_copy(
-    parameters: Broadcast, tree: TokenTree, lexicon: Lexicon, learning_rate: float, texts: Iterator[pa.RecordBatch]
-) -> np.ndarray:
-    """How far the texts move the parameters, times their number of words, followed by that number."""
-    moved, n_words = np.append(parameters.value, np.float32(1)), 0
-    trainer = Trainer(WindowNetwork(moved[:-1], tree), learning_rate)
+def _train_copy(sent: Broadcast, learning_rate: float, texts: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """How far the texts move each parameter, followed by whether they move it at all."""
+    parameters, lexicon = sent.value
+    network = WindowNetwork(parameters.copy())
+    trainer = Trainer(network, learning_rate)
     for slab in texts:
-        words, counts = _words_of(slab["text"])
+        words, counts = words_of(slab["text"])
         trainer.learn(lexicon.look_up(words)[0], counts)
-        n_words += len(words)
-    moved[:-1] -= parameters.value
-    moved *= n_words
-    return moved
+    return np.append(network.parameters - parameters, network.parameters != parameters)
 
 
-def _score_texts(parameters: Broadcast, tree: TokenTree, lexicon: Lexicon, texts: pa.Array) -> dict[str, object]:
+def _score_texts(sent: Broadcast, texts: pa.Array) -> dict[str, object]:
     """Each text's likelihood, short of the log-counts of its `unlisted` words."""
-    words, counts = _words_of(texts)
-    tokens, places = lexicon.look_up(words)
-    scores = WindowNetwork(parameters.value, tree).log_probabilities(tokens, counts) - np.log(lexicon.totals[tokens])
+    (parameters, lexicon), (words, counts) = sent.value, words_of(texts)
+    coded, places = lexicon.look_up(words)
+    scores = WindowNetwork(parameters).log_probabilities(coded, counts) - np.log(lexicon.totals)[coded[:, 0]]
     listed, owners = places >= 0, np.repeat(np.arange(len(texts)), counts)
     scores[listed] += lexicon.log_counts[places[listed]]
     unlisted = pa.ListArray.from_arrays(np.searchsorted(owners[~listed], np.arange(len(texts) + 1)), words[~listed])

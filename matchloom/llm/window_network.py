@@ -1,242 +1,135 @@
-"""A small network that predicts a token from the tokens on both sides of it.
+"""A small network of fixed size that predicts a word's class from the words on both sides of it.
 
-The neighbours' embeddings feed one hidden layer. The output is factored into a group of tokens and the token within
-its group (Goodman, 2001), so a prediction costs two short softmaxes in place of one long one. Where there are
-more tokens than those have outputs, the rarer ones lie below an output in a Huffman tree, with a learned choice at each
-fork (Morin and Bengio, 2005). A prediction's cost thus grows only with the logarithm of the vocabulary.
+A neighbour's embedding is the sum of two rows: that of its class, and one that a hash of the word picks (Svenstrup et
+al., 2017), so any number of words is told apart. The embeddings feed one hidden layer. The output is factored into a
+group of classes and the class within its group (Goodman, 2001): two short softmaxes in place of one long one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
-from math import log1p, prod
+from math import prod
 
 import numpy as np
 
 from matchloom.llm.batches import bounds_of
 
 N_GROUPS, GROUP_SIZE = 64, 64
-N_TOKENS = N_GROUPS * GROUP_SIZE
-"""The outputs of the softmaxes, and so the fewest tokens that a network has."""
+N_CLASSES = N_GROUPS * GROUP_SIZE
+N_HASHES = 1 << 15
+BORDER = N_CLASSES
+"""The class, with hash 0, of what lies beyond the ends of a text."""
 REACH = 2
-"""How many tokens the network sees on each side."""
+"""How many words the network sees on each side."""
 
 _EMBEDDING, _HIDDEN = 12, 24
 _NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 _MEMORY_STEPS = 100
-
-_Rows = tuple[np.ndarray, np.ndarray]
-"""The numbers of some rows of a table, and their values."""
-
-
-@dataclass(frozen=True)
-class TokenTree:
-    """The way from each token up to an output. Its nodes are the tokens followed by the forks."""
-
-    outputs: np.ndarray
-    """The output above each token."""
-    turns: np.ndarray
-    """For each node, twice the number of the fork above it plus its side there, or -1."""
-    log_odds: np.ndarray
-    """How much more frequent each fork's second side is."""
-    bases: np.ndarray
-    """For each token and the border, itself or the token whose embedding it adds to, which helps a rare one."""
-
-    @classmethod
-    def build(cls, counts: np.ndarray, bases: np.ndarray | None = None) -> TokenTree:
-        """Join the rarest nodes in pairs until one is left per output. Counts must be positive."""
-        size = len(counts)
-        nodes, weights, n_forks = np.arange(size), counts.astype(float), 0
-        turns, log_odds = np.full(2 * size - N_TOKENS, -1, np.int32), np.zeros(size - N_TOKENS, np.float32)
-        joined = []
-        while len(nodes) > N_TOKENS:
-            rising = np.argsort(weights, kind="stable")
-            nodes, weights = nodes[rising], weights[rising]
-            pairs = min(len(nodes) - N_TOKENS, np.searchsorted(weights, weights[:2].sum(), "right") // 2)
-            forks, (first, second) = n_forks + np.arange(pairs), weights[: 2 * pairs].reshape(-1, 2).T
-            joined.append(nodes[: 2 * pairs].copy())
-            turns[joined[-1]], log_odds[forks] = 2 * n_forks + np.arange(2 * pairs), np.log(second / first)
-            nodes = np.append(nodes[2 * pairs :], size + forks)
-            weights, n_forks = np.append(weights[2 * pairs :], first + second), n_forks + pairs
-        outputs = np.zeros(len(turns), np.int16)
-        outputs[nodes[np.argsort(-weights, kind="stable")]] = np.arange(N_TOKENS)
-        for below in reversed(joined):
-            outputs[below] = outputs[size + turns[below] // 2]
-        bases = np.arange(size) if bases is None else bases
-        return cls(outputs[:size], turns, log_odds, np.append(bases, size).astype(np.int32))
-
-    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every choice on the way to some tokens: the place of its token among them, its fork, and the side taken."""
-        places, turns = [np.arange(len(tokens))], []
-        nodes = tokens
-        while len(nodes):
-            above = self.turns.take(nodes)
-            climbing = np.flatnonzero(above >= 0)
-            places.append(places[-1].take(climbing))
-            turns.append(above.take(climbing))
-            nodes = len(self.outputs) + (turns[-1] >> 1)
-        taken = np.concatenate(turns, dtype=np.intp)
-        return np.concatenate(places[1:]), taken >> 1, (taken & 1).astype(np.float32)
+_SHAPES = (
+    (N_CLASSES + 1 + N_HASHES, _EMBEDDING),
+    (2 * REACH * _EMBEDDING, _HIDDEN),
+    (N_GROUPS, _HIDDEN),
+    (N_GROUPS, GROUP_SIZE, _HIDDEN),
+)
 
 
 class WindowNetwork:
-    """The layers are views of one vector of `parameters`. The last hidden unit is always 1 and carries the biases."""
+    """The layers are views of one vector of `parameters`. The last hidden unit is always 1 and carries the biases.
+
+    Texts are given as `words`, rows of a class and a hash below `N_HASHES`, and the `counts` of words per text.
+    """
 
-    def __init__(self, parameters: np.ndarray, tree: TokenTree | None = None) -> None:
-        self.parameters, self.tree = np.asarray(parameters, np.float32), tree or TokenTree.build(np.ones(N_TOKENS))
-        shapes = _shapes(self.tree)
-        bounds = bounds_of([prod(shape) for shape in shapes])
-        self.embeddings, self.hidden, self.groups, self.members, self.forks = (
-            self.parameters[start:end].reshape(shape) for (start, end), shape in zip(pairwise(bounds), shapes)
+    def __init__(self, parameters: np.ndarray) -> None:
+        self.parameters = np.asarray(parameters, np.float32)
+        bounds = bounds_of([prod(shape) for shape in _SHAPES])
+        self.embeddings, self.hidden, self.groups, self.members = (
+            self.parameters[start:end].reshape(shape) for (start, end), shape in zip(pairwise(bounds), _SHAPES)
         )
-        # The layers whose size does not depend on the vocabulary.
-        self.core = self.parameters[bounds[1] : bounds[-2]]
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, seed: int, bases: np.ndarray | None = None) -> WindowNetwork:
-        """A network that gives each token about its share of the counts, whatever its neighbours."""
-        tree = TokenTree.build(counts + 1.0, bases)
-        network, random = cls(np.zeros(sum(map(prod, _shapes(tree))), np.float32), tree), np.random.default_rng(seed)
-        is_base = tree.bases == np.arange(len(tree.bases))
-        network.embeddings[is_base] = random.normal(0, 0.1, (is_base.sum(), _EMBEDDING))
-        network.core[:] = random.normal(0, 0.1, len(network.core))
-        by_group = np.bincount(tree.outputs, counts + 1.0).reshape(N_GROUPS, GROUP_SIZE)
+    def untrained(cls, class_counts: np.ndarray, seed: int) -> WindowNetwork:
+        """A network that gives each class about its share of the counts, whatever its neighbours."""
+        network = cls(np.random.default_rng(seed).normal(0, 0.1, sum(map(prod, _SHAPES))))
+        network.embeddings[BORDER + 1 :] = 0
+        by_group = (class_counts + 1.0).reshape(N_GROUPS, GROUP_SIZE)
         network.groups[:, -1] = np.log(by_group.sum(axis=1) / by_group.sum())
         network.members[:, :, -1] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
-        network.forks[:, -1] = tree.log_odds
         return network
 
-    def log_probabilities(self, tokens: np.ndarray, counts: np.ndarray, batch_tokens: int = 4_096) -> np.ndarray:
-        """The log-probability of each token given its neighbours. `counts` holds the number of tokens of each text."""
-        result = np.zeros(len(tokens))
-        for chosen, contexts in _batches(self.tree, tokens, counts, batch_tokens):
-            targets, columns = tokens[chosen], np.arange(len(chosen))
-            outputs = self.tree.outputs.take(targets)
-            _, states, of_group, in_group = self._forward(contexts, outputs)
-            chances = of_group[outputs // GROUP_SIZE, columns].astype(float) * in_group[outputs % GROUP_SIZE, columns]
-            places, forks, sides = self.tree.paths(targets)
-            against = np.einsum("ij,ij->i", self.forks.take(forks, 0), states.take(places, 0)) * (1 - 2 * sides)
-            losses = np.bincount(places, np.maximum(against, 0) + np.log1p(np.exp(-abs(against))), len(chosen))
-            result[chosen] = np.log(np.maximum(chances, np.finfo(np.float32).tiny)) - losses
+    def log_probabilities(self, words: np.ndarray, counts: np.ndarray, batch_words: int = 4_096) -> np.ndarray:
+        """The log-probability of each word's class given its neighbours."""
+        result = np.zeros(len(words))
+        for chosen, contexts, targets in batches_of(words, counts, batch_words):
+            _, _, of_group, in_group = self._forward(contexts, targets)
+            columns = np.arange(len(chosen))
+            chances = of_group[targets // GROUP_SIZE, columns].astype(float) * in_group[targets % GROUP_SIZE, columns]
+            result[chosen] = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
         return result
 
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative log-probabilities of targets, which must be in order of their group."""
-        whole = WindowNetwork(np.zeros_like(self.parameters), self.tree)
-        whole.core[:], *touched = self.slopes(contexts, targets)
-        for table, (rows, values) in zip((whole.embeddings, whole.forks), touched):
-            table[rows] = values
-        return whole.parameters
-
-    def slopes(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, _Rows, _Rows]:
-        """The `gradient` of the core, and of just those embeddings and forks that the batch touches."""
-        outputs, columns = self.tree.outputs.take(targets), np.arange(len(targets))
-        inputs, states, group_errors, member_errors = self._forward(contexts, outputs)
-        group_errors[outputs // GROUP_SIZE, columns] -= 1
-        member_errors[outputs % GROUP_SIZE, columns] -= 1
+    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> WindowNetwork:
+        """The gradient of the summed negative log-probabilities of one of `batches_of`, laid out as a network."""
+        slopes, columns = WindowNetwork(np.zeros_like(self.parameters)), np.arange(len(targets))
+        inputs, states, group_errors, member_errors = self._forward(contexts, targets)
+        group_errors[targets // GROUP_SIZE, columns] -= 1
+        member_errors[targets % GROUP_SIZE, columns] -= 1
 
-        of_members, state_errors = np.zeros_like(self.members), group_errors.T @ self.groups
-        for group, rows in _by_group(outputs):
-            np.matmul(member_errors[:, rows], states[rows], out=of_members[group])
+        state_errors = group_errors.T @ self.groups
+        for group, rows in _by_group(targets):
+            np.matmul(member_errors[:, rows], states[rows], out=slopes.members[group])
             state_errors[rows] += member_errors[:, rows].T @ self.members[group]
-
-        places, forks, sides = self.tree.paths(targets)
-        weights, at_forks = self.forks.take(forks, 0), states.take(places, 0)
-        fork_errors = (0.5 + 0.5 * np.tanh(0.5 * np.einsum("ij,ij->i", weights, at_forks)) - sides)[:, None]
-        _add_rows(state_errors, places, fork_errors * weights)
-        of_forks = _sum_rows(forks, fork_errors * at_forks, len(self.forks))
-
         state_errors *= 1 - states * states
-        input_errors = (state_errors @ self.hidden.T).reshape(-1, _EMBEDDING)
-        seen, adding = self._embedding_rows(contexts)
-        of_seen = _sum_rows(seen, np.concatenate([input_errors, input_errors.take(adding, 0)]), len(self.embeddings))
-        of_core = np.concatenate([inputs.T @ state_errors, group_errors @ states, of_members], axis=None)
-        return of_core, of_seen, of_forks
-
-    def _embedding_rows(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The base of every neighbour followed by the neighbours that add to theirs, and the places of those."""
-        neighbours = contexts.ravel()
-        bases = self.tree.bases.take(neighbours)
-        adding = np.flatnonzero(bases != neighbours)
-        return np.append(bases, neighbours.take(adding)), adding
-
-    def _forward(self, contexts: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, hidden states, and a column per target of the chances of each group and of each output of its own."""
-        seen, adding = self._embedding_rows(contexts)
-        inputs, added = np.split(self.embeddings.take(seen, 0), [contexts.size])
-        _records(inputs).put(adding, _records(inputs.take(adding, 0) + added))
-        inputs = inputs.reshape(len(contexts), -1)
+        slopes.hidden[:], slopes.groups[:] = inputs.T @ state_errors, group_errors @ states
+        input_errors = state_errors @ self.hidden.T
+        for rows in contexts:
+            _add_rows(slopes.embeddings, rows.ravel(), input_errors)
+        return slopes
+
+    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs, hidden states, and a column per target of the chances of each group and of each class of its own."""
+        inputs = (self.embeddings.take(contexts[0], 0) + self.embeddings.take(contexts[1], 0)).reshape(len(targets), -1)
         states = np.tanh(inputs @ self.hidden)
         states[:, -1] = 1
-        in_group = np.empty((GROUP_SIZE, len(outputs)), np.float32)
-        for group, rows in _by_group(outputs):
+        in_group = np.empty((GROUP_SIZE, len(targets)), np.float32)
+        for group, rows in _by_group(targets):
             np.matmul(self.members[group], states[rows].T, out=in_group[:, rows])
         return inputs, states, _softmax(self.groups @ states.T), _softmax(in_group)
 
 
 class Trainer:
-    """Improves a network in place with RMSProp. The mean squares of an embedding or fork catch up when it is used."""
+    """Improves a network in place with RMSProp."""
 
     def __init__(self, network: WindowNetwork, learning_rate: float) -> None:
         self._network, self._learning_rate = network, learning_rate
-        self._mean_squares, self._steps = np.zeros_like(network.core), 0
-        self._tables = [
-            (table, np.zeros(table.shape, np.float32), np.zeros(len(table), np.int32))
-            for table in (network.embeddings, network.forks)
-        ]
+        self._mean_squares, self._steps = np.zeros_like(network.parameters), 0
 
-    def learn(self, tokens: np.ndarray, counts: np.ndarray, batch_tokens: int = 4_096) -> None:
-        """Predict every token once, and follow the gradient after each batch."""
-        for chosen, contexts in _batches(self._network.tree, tokens, counts, batch_tokens):
-            gradient, *touched = self._network.slopes(contexts, tokens[chosen])
+    def learn(self, words: np.ndarray, counts: np.ndarray, batch_words: int = 4_096) -> None:
+        """Predict every word once, and follow the gradient after each batch."""
+        for _, contexts, targets in batches_of(words, counts, batch_words):
+            slopes = self._network.gradient(contexts, targets).parameters
             self._steps += 1
-            memory = min(self._steps, _MEMORY_STEPS)
-            self._mean_squares += (gradient * gradient - self._mean_squares) / memory
-            self._network.core -= self._learning_rate * gradient / np.sqrt(self._mean_squares + 0.01)
-            for (table, mean_squares, last_used), (rows, slopes) in zip(self._tables, touched):
-                squares = mean_squares.take(rows, 0) * _fading(last_used.take(rows), self._steps)[:, None]
-                squares += slopes * slopes / memory
-                _records(mean_squares).put(rows, _records(squares))
-                last_used[rows] = self._steps
-                slopes *= self._learning_rate / np.sqrt(squares + 0.01)
-                _records(table).put(rows, _records(table.take(rows, 0) - slopes))
-
-
-def _fading(since: np.ndarray, step: int) -> np.ndarray:
-    """The share of a mean square that is left at a step: a plain mean at first, and then a moving one."""
-    moving_steps = (max(step, _MEMORY_STEPS) - np.maximum(since, _MEMORY_STEPS)).astype(np.float32)
-    plain = np.minimum(since, _MEMORY_STEPS).astype(np.float32) / min(step, _MEMORY_STEPS)
-    return plain * np.exp(moving_steps * log1p(-1 / _MEMORY_STEPS))
-
-
-def _shapes(tree: TokenTree) -> tuple[tuple[int, ...], ...]:
-    return (
-        (len(tree.outputs) + 1, _EMBEDDING),
-        (2 * REACH * _EMBEDDING, _HIDDEN),
-        (N_GROUPS, _HIDDEN),
-        (N_GROUPS, GROUP_SIZE, _HIDDEN),
-        (len(tree.log_odds), _HIDDEN),
-    )
-
-
-def _batches(
-    tree: TokenTree, tokens: np.ndarray, counts: np.ndarray, batch_tokens: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Deal the tokens out so that each batch draws on all texts. Gives their places, by group, and their neighbours."""
-    places = np.arange(len(tokens)) + REACH * np.repeat(np.arange(1, len(counts) + 1), counts)
-    bordered = np.full(len(tokens) + REACH * (len(counts) + 1), len(tree.outputs), np.int32)
-    bordered[places] = tokens
-    groups, n_batches = (tree.outputs.take(tokens) // GROUP_SIZE).astype(np.uint8), -(-len(tokens) // batch_tokens)
+            scale = slopes * slopes
+            scale -= self._mean_squares
+            scale *= 1 / min(self._steps, _MEMORY_STEPS)
+            self._mean_squares += scale
+            slopes /= np.sqrt(np.add(self._mean_squares, 0.01, out=scale), out=scale)
+            slopes *= self._learning_rate
+            self._network.parameters -= slopes
+
+
+def batches_of(words: np.ndarray, counts: np.ndarray, batch_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Deal the words out so that each batch draws on all texts.
+
+    Gives their places in order of their group, the two embedding rows of each of their neighbours, and their classes.
+    """
+    places = np.arange(len(words)) + REACH * np.repeat(np.arange(1, len(counts) + 1), counts)
+    rows = np.empty((2, len(words) + REACH * (len(counts) + 1)), np.uint16)
+    rows[0], rows[1] = BORDER, BORDER + 1
+    rows[0, places], rows[1, places] = words[:, 0], words[:, 1] + BORDER + 1
+    groups, n_batches = (words[:, 0] // GROUP_SIZE).astype(np.uint8), -(-len(words) // batch_words)
     for first in range(n_batches):
         chosen = first + n_batches * np.argsort(groups[first::n_batches], kind="stable")
-        yield chosen, bordered.take(_NEIGHBOURS[:, None] + places[chosen]).T.astype(np.intp, order="C")
-
-
-def _records(table: np.ndarray) -> np.ndarray:
-    """A view with one item per row, which NumPy copies much faster than the row's numbers."""
-    return table.view(f"V{table.itemsize * table.shape[1]}")
+        yield chosen, rows.take(places[chosen, None] + _NEIGHBOURS, axis=1).astype(np.intp), words[chosen, 0]
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -246,18 +139,6 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     np.add.at(table.reshape(-1).view(np.complex64), cells, values.reshape(-1).view(np.complex64))
 
 
-def _sum_rows(rows: np.ndarray, values: np.ndarray, n_rows: int) -> _Rows:
-    """Each different row with the sum of its values, found without sorting."""
-    slots, order = np.empty(n_rows, np.int32), np.arange(len(rows), dtype=np.int32)
-    slots[rows] = order
-    stands_in = slots.take(rows) == order
-    once, again = np.flatnonzero(stands_in), np.flatnonzero(~stands_in)
-    different, sums = rows.take(once), values.take(once, 0)
-    slots[different] = order[: len(once)]
-    _add_rows(sums, slots.take(rows.take(again)), values.take(again, 0))
-    return different, sums
-
-
 def _by_group(targets: np.ndarray) -> Iterator[tuple[int, slice]]:
     bounds = bounds_of(np.bincount(targets // GROUP_SIZE)).tolist()
     return ((group, slice(start, end)) for group, (start, end) in enumerate(pairwise(bounds)) if start < end)

@@ -1,16 +1,18 @@
 """The masked language model."""
 
 import math
+from collections import Counter
 from random import Random
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from matchloom.llm import queries
-from matchloom.llm.language_model import score_pseudo_likelihood, train_language_model
+from matchloom.llm import batches, queries
+from matchloom.llm.language_model import score_pseudo_likelihood, train_language_model, words_of
 from matchloom.llm.tables import read_documents, read_text_table
-from matchloom.llm.window_network import N_TOKENS, Trainer, WindowNetwork
+from matchloom.llm.window_network import BORDER, N_CLASSES, N_HASHES, Trainer, WindowNetwork, batches_of
 from tests.llm.corpus import documents, words
 
 
@@ -18,55 +20,78 @@ def likelihoods(docs, model):
     return {row.doc_id: row.log_likelihood for row in score_pseudo_likelihood(docs, model).collect()}
 
 
+def unhashed(classes):
+    return np.stack([classes.ravel(), np.zeros(classes.size, int)], axis=1)
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    network = WindowNetwork(WindowNetwork.untrained(np.ones(N_TOKENS), seed=1).parameters * 3)
-    tokens = np.sort(random.integers(N_TOKENS, size=40))
-    bordered = np.pad(tokens, 2, constant_values=N_TOKENS)
-    gradient = network.gradient(np.stack([bordered[at : at + 40] for at in (0, 1, 3, 4)], axis=1), tokens)
+    network = WindowNetwork.untrained(np.ones(N_CLASSES), seed=1)
+    network.parameters += random.normal(0, 0.2, len(network.parameters))
+    text = random.integers([N_CLASSES, N_HASHES], size=(20, 2)).repeat(2, axis=0)
+    ((_, contexts, targets),) = batches_of(text, [40], 40)
+    gradient = network.gradient(contexts, targets).parameters
     for _ in range(5):
         step = random.normal(0, 1e-3, len(gradient))
-        down, up = (WindowNetwork(network.parameters + sign * step).log_probabilities(tokens, [40]) for sign in (-1, 1))
+        down, up = (WindowNetwork(network.parameters + sign * step).log_probabilities(text, [40]) for sign in (-1, 1))
         assert (down - up).sum() / 2 == pytest.approx(gradient @ step, abs=1e-4)
 
 
 def test_chances_sum_to_one_and_both_sides_are_used():
     random = np.random.default_rng(0)
-    network = WindowNetwork.untrained(np.ones(N_TOKENS), seed=1)
+    network = WindowNetwork.untrained(np.ones(N_CLASSES), seed=1)
     left, right = random.integers(4, size=(2, 30_000))
-    Trainer(network, 0.02).learn(np.stack([left, 100 + 4 * left + right, right], axis=1).ravel(), [3] * 30_000, 256)
-    texts = np.array([(2, middle, 3) for middle in range(N_TOKENS)])
-    chances = np.exp(network.log_probabilities(texts.ravel(), [3] * N_TOKENS)[1::3])
+    Trainer(network, 0.02).learn(unhashed(np.stack([left, 100 + 4 * left + right, right], axis=1)), [3] * 30_000, 256)
+    texts = np.array([(2, middle, 3) for middle in range(N_CLASSES)])
+    chances = np.exp(network.log_probabilities(unhashed(texts), [3] * N_CLASSES)[1::3])
     assert chances.sum() == pytest.approx(1, abs=1e-4)
     assert chances[111] > 0.9
 
 
-def test_a_network_with_more_tokens_than_outputs_has_true_chances_and_gradients():
-    random, size = np.random.default_rng(0), 40_000
-    network = WindowNetwork.untrained(1e6 / np.arange(1, size + 1), 1, random.integers(9, size=size))
-    network.parameters += random.normal(0, 0.2, len(network.parameters))
-    texts = np.array([(size - 1, middle, 3) for middle in range(size)])
-    assert np.exp(network.log_probabilities(texts.ravel(), [3] * size)[1::3]).sum() == pytest.approx(1, abs=1e-4)
-
-    tokens = random.integers(size, size=20).repeat(2)
-    tokens = tokens[np.argsort(network.tree.outputs[tokens])]
-    bordered = np.pad(tokens, 2, constant_values=size)
-    gradient = network.gradient(np.stack([bordered[at : at + 40] for at in (0, 1, 3, 4)], axis=1), tokens)
-    for _ in range(5):
-        step = random.normal(0, 1e-3, len(gradient))
-        moved = (WindowNetwork(network.parameters + sign * step, network.tree) for sign in (-1, 1))
-        down, up = (other.log_probabilities(tokens, [40]) for other in moved)
-        assert (down - up).sum() / 2 == pytest.approx(gradient @ step, abs=1e-4)
-
-
-def test_all_words_that_reach_the_minimum_count_are_told_apart(spark):
+def test_rare_words_with_one_ending_are_told_apart(spark):
     common = " ".join(f"w{number}" for number in range(6_000))
     docs = documents(spark, [f"{common} w1 walking w2 w3 talking w4 {common} once{number}" for number in range(60)])
-    model = train_language_model(docs, lexicon_words=5_000)
+    model = train_language_model(docs)
     probes = documents(spark, [(1, "w1 walking w2 w3 talking w4"), (2, "w1 talking w2 w3 walking w4")])
     scores = likelihoods(probes, model)
     assert scores[1] > scores[2] + 0.01
-    assert len(set(model.lexicon.look_up(model.lexicon.words.to_numpy())[0])) == 6_002
+    assert len(model.parameters) == len(train_language_model(probes, schedule=()).parameters)
+
+
+def test_a_plain_loop_reproduces_the_scores_of_the_query(spark, small_sample_dir):
+    docs = read_documents(spark, small_sample_dir)
+    model, texts = train_language_model(docs), {row.doc_id: row.text.encode().lower().split() for row in docs.collect()}
+    network, counts = WindowNetwork(model.parameters), Counter(word for text in texts.values() for word in text)
+    coded = dict(zip(counts, model.lexicon.look_up(words_of(pa.array([b" ".join(counts).decode()]))[0])[0].tolist()))
+    class_counts = Counter()
+    for word, count in counts.items():
+        class_counts[coded[word][0]] += count
+    class_counts.update(model.lexicon.classes[:1_024].tolist())
+
+    def log_softmax(scores, chosen):
+        return float(scores[chosen]) - math.log(sum(map(math.exp, scores)))
+
+    def score(text):
+        padded, total = [(BORDER, 0)] * 2 + [coded[word] for word in text] + [(BORDER, 0)] * 2, 0
+        for place, word in enumerate(text):
+            around = [padded[place + step] for step in (0, 1, 3, 4)]
+            inputs = [network.embeddings[kind] + network.embeddings[BORDER + 1 + hashed] for kind, hashed in around]
+            state, kind = np.append(np.tanh(np.concatenate(inputs) @ network.hidden)[:-1], 1), coded[word][0]
+            total += log_softmax(network.groups @ state, kind // 64) + math.log(counts[word] / class_counts[kind])
+            total += log_softmax(network.members[kind // 64] @ state, kind % 64)
+        return total
+
+    found = {row.doc_id: row.log_likelihood for row in queries.pseudo_likelihoods(spark, small_sample_dir).collect()}
+    assert found == pytest.approx({doc_id: score(text) for doc_id, text in texts.items()}, rel=1e-4)
+
+
+def test_the_partitioning_changes_no_score(spark, sample_dir, monkeypatch):
+    docs, totals = read_documents(spark, sample_dir), []
+    for partitions, per_lot in ((1, 100), (32, 1)):
+        monkeypatch.setattr(batches, "PARTITIONS_PER_LOT", per_lot)
+        totals.append(likelihoods(docs, train_language_model(docs.repartition(partitions), shard_words=100_000)))
+    assert totals[0] == pytest.approx(totals[1], rel=1e-4)
+    assert sum(totals[0].values()) > 0.95 * sum(likelihoods(docs, train_language_model(docs, schedule=())).values())
 
 
 def test_training_beats_word_counts_on_held_out_documents(spark, large_sample_dir):
@@ -76,10 +101,23 @@ def test_training_beats_word_counts_on_held_out_documents(spark, large_sample_di
     assert sum(trained.values()) > 0.92 * sum(counted.values())
 
 
-def test_poor_documents_are_more_perplexing(spark, sample_dir):
-    rows = queries.pseudo_likelihoods(spark, sample_dir).join(read_text_table(spark, sample_dir, "labels"), "doc_id")
-    poor, good = (median(row.pseudo_perplexity for row in rows.collect() if row.quality == mark) for mark in (0, 1))
-    assert poor > good
+def perplexities_by_quality(scored, labels):
+    rows = scored.join(labels, "doc_id").collect()
+    return ([row.pseudo_perplexity for row in rows if row.quality == mark] for mark in (0, 1))
+
+
+def test_poor_documents_are_more_perplexing_to_a_model_of_good_ones(spark, sample_dir):
+    docs, labels = read_documents(spark, sample_dir), read_text_table(spark, sample_dir, "labels")
+    model = train_language_model(docs.join(labels.where("quality = 1 AND doc_id % 3 != 0"), "doc_id"))
+    poor, good = perplexities_by_quality(score_pseudo_likelihood(docs.where("doc_id % 3 = 0"), model), labels)
+    assert median(poor) > median(good)
+
+
+def test_most_poor_documents_lie_outside_the_usual_perplexities_of_the_query(spark, sample_dir):
+    labels = read_text_table(spark, sample_dir, "labels")
+    poor, good = perplexities_by_quality(queries.pseudo_likelihoods(spark, sample_dir), labels)
+    low, high = np.percentile(good, [5, 95])
+    assert sum(low <= perplexity <= high for perplexity in poor) < len(poor) / 3
 
 
 def test_words_outside_the_lexicon_get_their_exact_counts(spark):
