@@ -57,13 +57,16 @@ class Vocabulary(ABC):
         new = chunks.dictionary.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
         self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new.to_pylist())])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
         return regroup(self._ids.take(places), chunks.indices, text_bounds)
 
     @abstractmethod
     def _encode_each(self, chunks: list[str]) -> pa.ListArray:
         """The library's ids for each chunk on its own."""
 
+    def _encode_new(self, chunks: pa.Array) -> pa.ListArray:
+        return self._encode_each(chunks.to_pylist())
+
     def _forget(self) -> None:
         self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
@@ -84,8 +87,15 @@ class ByteLevelVocabulary(Vocabulary):
         entries = {number: entry for entry, number in spec["model"]["vocab"].items() if number not in added}
         spelled = {number: bytes(map(BYTE_OF.get, entry)) for number, entry in entries.items()}
         spelled |= {number: content.encode() for number, content in added.items()}
+        self._plain_words = _PlainWords(self._library, entries)
         super().__init__([spelled.get(number, b"") for number in range(max(spelled) + 1)], list(added.values()))
 
+    def _encode_new(self, chunks: pa.Array) -> pa.ListArray:
+        is_plain = self._plain_words.covers(chunks)
+        plain, others = (chunks.filter(chosen).to_pylist() for chosen in (is_plain, ~is_plain))
+        ids = pa.concat_arrays([self._plain_words.encode(plain), self._encode_each(others)])
+        return ids.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
     def _encode_each(self, chunks: list[str]) -> pa.ListArray:
         ids, counts = [], []
         for some in batched(chunks, _CHUNKS_PER_CALL):
@@ -95,6 +105,37 @@ class ByteLevelVocabulary(Vocabulary):
         return pa.ListArray.from_arrays(bounds_of(counts), np.array(ids, np.int32))
 
 
+class _PlainWords:
+    """A short way for chunks of nothing but Latin letters, where normalising and splitting would cost the most.
+
+    Their letters are rewritten by a table and given straight to the library's model. The table is read off the
+    tokenizer, and a kind of chunk is covered only if the tokenizer makes just that one word of the whole alphabet.
+    """
+
+    def __init__(self, library: Tokenizer, entries: dict[int, str]) -> None:
+        def words_of(text: str) -> list[str]:
+            normal = library.normalizer.normalize_str(text) if library.normalizer else text
+            return [word for word, _ in library.pre_tokenizer.pre_tokenize_str(normal)]
+
+        letters = "".join(letter for letter in map(chr, range(0x41, 0x100)) if letter.isalpha())
+        self._table = {ord(character): "".join(words_of(character)) for character in f" \n{letters}"}
+        samples = {lead: lead + letters for lead in ("", " ", "\n")}
+        leads = [lead for lead, sample in samples.items() if words_of(sample) == [sample.translate(self._table)]]
+        self._pattern = "|".join(f"^{lead}[{letters}]+$" for lead in leads) or "^$"
+        self._library, self._suffix = library, library.model.end_of_word_suffix or ""
+        self._widths = np.array([len(entries.get(number, "")) for number in range(max(entries) + 1)])
+
+    def covers(self, chunks: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(chunks, self._pattern).to_numpy(zero_copy_only=False)
+
+    def encode(self, chunks: list[str]) -> pa.ListArray:
+        bare, words, ids = Tokenizer(self._library.model), [chunk.translate(self._table) for chunk in chunks], []
+        for some in batched(words, _CHUNKS_PER_CALL):
+            ids += bare.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids, word_bounds = np.array(ids, np.int32), bounds_of([len(word) + len(self._suffix) for word in words])
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._widths[ids]), word_bounds), ids)
+
+
 class PieceVocabulary(Vocabulary):
     """A SentencePiece model. Its library puts a space before every text; here that is left to the caller."""
 
