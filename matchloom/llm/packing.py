@@ -10,8 +10,8 @@ classes of pieces are placed at once, in supersteps over a table of waiting piec
    get different ranks, and a piece takes the gap of its own rank.
 3. The gaps shrink by what they took, and the rest waits for the next superstep.
 
-The number of supersteps follows the logarithm of the capacity and not the number of documents. The driver sees only how
-many pieces and gaps there are of each size.
+The number of supersteps follows the logarithm of the capacity and not the number of documents. Nothing is collected
+but how many pieces and gaps there are of each size.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ CAPACITY = 2_048
 TOKEN_TYPE = np.dtype("<u4")
 """How `tokens` holds ids: `np.frombuffer(tokens, TOKEN_TYPE)` reads them."""
 
-RANGE_ROWS = 1_000_000
-"""A size with more pieces or gaps than this is dealt over several ranges of the line."""
+RANGE_ROWS = 1_000
+"""A size with more pieces or slots than this, and than a task's share, is dealt over several ranges of the line."""
 
 _SLAB_BYTES = 8 << 20
 
@@ -91,22 +91,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "
         )
     )
     placed, n_sequences = [state.selectExpr("id", "id AS sequence_id", "size AS offset").limit(0)], 0
-    while True:
-        waiting, gaps = _count_sizes(state, capacity)
-        if not waiting.any():
-            break
-        n_new = sequences_needed(waiting, gaps)
-        opened = spark.range(n_sequences, n_sequences + n_new, numPartitions=1 + n_new // RANGE_ROWS)
-        state = state.unionByName(opened.select("id", *named(size=f"{capacity}L", is_piece="false", tie="id")))
-        n_sequences += n_new
-        gaps[capacity] += n_new
-
-        longest = int(np.flatnonzero(waiting)[-1])
-        takes_part = F.col("size") > longest // 2
-        shards = 1 + int(max(waiting.max(), gaps.max() * (capacity // longest))) // RANGE_ROWS
-        outcome = stage(_fill(_sweep(state.where(takes_part), longest, shards), capacity))
+    while (counts := _count_sizes(state, capacity))[0].any():
+        waiting, gaps = counts
+        if n_new := sequences_needed(waiting, gaps):
+            opened = spark.range(n_sequences, n_sequences + n_new, numPartitions=1 + (n_new >> 20))
+            state = state.unionByName(opened.select("id", *named(size=f"{capacity}L", is_piece="false", tie="id")))
+            n_sequences += n_new
+            gaps[capacity] += n_new
+
+        shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
+        filled = _fill(_sweep(state, waiting, gaps, longest), capacity)
+        outcome = stage(union_all(filled, state.where(f"size BETWEEN {shortest} AND {longest // 2}")))
         placed.append(outcome.where("placed IS NOT NULL").select("placed.*"))
-        state = state.where(~takes_part).unionByName(outcome.where("size > 0").drop("placed"))
+        state = outcome.where("size > 0").drop("placed")
 
     packed = keyed.join(union_all(*placed), "id", "left")
     own = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
@@ -143,14 +140,18 @@ def _count_sizes(state: DataFrame, capacity: int) -> np.ndarray:
     return counts
 
 
-def _sweep(state: DataFrame, longest: int, shards: int) -> DataFrame:
+def _sweep(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray, longest: int) -> DataFrame:
     """Each slot of a gap with the piece that it has `taken`, if any, and the pieces that found none.
 
     A gap has a slot for each time that it holds the longest piece, and at least one, so its slots never overfill it.
     """
     n_slots = f"IF(is_piece, 1, greatest(size div {longest}, 1))"
-    line = state.withColumn("slot", F.expr(f"explode(sequence(1, {n_slots}))"))
-    size_range = f"(int(is_piece) - 2 * size) * {shards} + pmod(tie, {shards})"
+    line = state.where(f"size > {longest // 2}").withColumn("slot", F.expr(f"explode(sequence(1, {n_slots}))"))
+    sizes = np.arange(len(gaps))
+    loads = (waiting + gaps * np.maximum(sizes // longest, 1)) * (sizes > longest // 2)
+    share = max(loads.sum() // int(state.sparkSession.conf.get("spark.sql.shuffle.partitions")), RANGE_ROWS)
+    crowded = "".join(f", {size}, {loads[size] // share + 1}" for size in np.flatnonzero(loads > share))
+    size_range = f"((int(is_piece) - 2 * size) << 32) + pmod(tie, nvl(try_element_at(map(0L, 1{crowded}), size), 1))"
     swept = running(line, [], ["tie", "id", "slot"], size_range, free=(F.sum, "IF(is_piece, -1L, 1L)"))
     # The count of free slots moves one way within a size and kind, so a rank has at most two rows per size.
     same_rank = "OVER (PARTITION BY free + int(is_piece) ORDER BY size DESC, is_piece)"

@@ -61,7 +61,7 @@ def test_the_query_packs_the_library_ids_as_tightly_as_best_fit(spark, sample_di
 
 @pytest.mark.parametrize("kind", LENGTHS)
 def test_packings_are_sound_and_within_a_percent_of_best_fit(spark, monkeypatch, kind):
-    monkeypatch.setattr(packing, "RANGE_ROWS", 200)
+    monkeypatch.setattr(packing, "RANGE_ROWS", 20)
     random = Random(1)
     lengths = [LENGTHS[kind](random) for _ in range(3_000)]
     rows = pack_pieces(pieces_of(spark, lengths), 100).collect()
