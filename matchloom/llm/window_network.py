@@ -26,11 +26,12 @@ REACH = 2
 _EMBEDDING, _HIDDEN = 12, 24
 _NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 _MEMORY_STEPS = 100
+_STEPS_PER_HASHED_STEP = 16
 _SHAPES = (
-    (N_CLASSES + 1 + N_HASHES, _EMBEDDING),
     (2 * REACH * _EMBEDDING, _HIDDEN),
     (N_GROUPS, _HIDDEN),
     (N_GROUPS, GROUP_SIZE, _HIDDEN),
+    (N_CLASSES + 1 + N_HASHES, _EMBEDDING),
 )
 
 
@@ -43,7 +44,7 @@ class WindowNetwork:
     def __init__(self, parameters: np.ndarray) -> None:
         self.parameters = np.asarray(parameters, np.float32)
         bounds = bounds_of([prod(shape) for shape in _SHAPES])
-        self.embeddings, self.hidden, self.groups, self.members = (
+        self.hidden, self.groups, self.members, self.embeddings = (
             self.parameters[start:end].reshape(shape) for (start, end), shape in zip(pairwise(bounds), _SHAPES)
         )
 
@@ -67,23 +68,23 @@ class WindowNetwork:
             result[chosen] = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
         return result
 
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> WindowNetwork:
-        """The gradient of the summed negative log-probabilities of one of `batches_of`, laid out as a network."""
-        slopes, columns = WindowNetwork(np.zeros_like(self.parameters)), np.arange(len(targets))
+    def add_gradient(self, contexts: np.ndarray, targets: np.ndarray, slopes: WindowNetwork) -> None:
+        """Add the gradient of the summed negative log-probabilities of one of `batches_of` to `slopes`."""
+        columns = np.arange(len(targets))
         inputs, states, group_errors, member_errors = self._forward(contexts, targets)
         group_errors[targets // GROUP_SIZE, columns] -= 1
         member_errors[targets % GROUP_SIZE, columns] -= 1
 
         state_errors = group_errors.T @ self.groups
         for group, rows in _by_group(targets):
-            np.matmul(member_errors[:, rows], states[rows], out=slopes.members[group])
+            slopes.members[group] += member_errors[:, rows] @ states[rows]
             state_errors[rows] += member_errors[:, rows].T @ self.members[group]
         state_errors *= 1 - states * states
-        slopes.hidden[:], slopes.groups[:] = inputs.T @ state_errors, group_errors @ states
+        slopes.hidden += inputs.T @ state_errors
+        slopes.groups += group_errors @ states
         input_errors = state_errors @ self.hidden.T
         for rows in contexts:
             _add_rows(slopes.embeddings, rows.ravel(), input_errors)
-        return slopes
 
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Inputs, hidden states, and a column per target of the chances of each group and of each class of its own."""
@@ -97,24 +98,39 @@ class WindowNetwork:
 
 
 class Trainer:
-    """Improves a network in place with RMSProp."""
+    """Improves a network in place. A batch touches few of the hashed rows, so those follow every few batches."""
 
     def __init__(self, network: WindowNetwork, learning_rate: float) -> None:
-        self._network, self._learning_rate = network, learning_rate
-        self._mean_squares, self._steps = np.zeros_like(network.parameters), 0
+        self._network, self._slopes = network, WindowNetwork(np.zeros_like(network.parameters))
+        parts = (np.split(vector.parameters, [-N_HASHES * _EMBEDDING]) for vector in (network, self._slopes))
+        self._shared, self._hashed = (_RmsProp(*part, learning_rate) for part in zip(*parts))
 
     def learn(self, words: np.ndarray, counts: np.ndarray, batch_words: int = 4_096) -> None:
-        """Predict every word once, and follow the gradient after each batch."""
-        for _, contexts, targets in batches_of(words, counts, batch_words):
-            slopes = self._network.gradient(contexts, targets).parameters
-            self._steps += 1
-            scale = slopes * slopes
-            scale -= self._mean_squares
-            scale *= 1 / min(self._steps, _MEMORY_STEPS)
-            self._mean_squares += scale
-            slopes /= np.sqrt(np.add(self._mean_squares, 0.01, out=scale), out=scale)
-            slopes *= self._learning_rate
-            self._network.parameters -= slopes
+        """Predict every word once, and follow the gradient."""
+        for step, (_, contexts, targets) in enumerate(batches_of(words, counts, batch_words), start=1):
+            self._network.add_gradient(contexts, targets, self._slopes)
+            self._shared.step()
+            if step % _STEPS_PER_HASHED_STEP == 0:
+                self._hashed.step()
+        self._hashed.step()
+
+
+class _RmsProp:
+    def __init__(self, parameters: np.ndarray, slopes: np.ndarray, learning_rate: float) -> None:
+        self._parameters, self._slopes, self._learning_rate, self._steps = parameters, slopes, learning_rate, 0
+        self._mean_squares, self._spare = np.zeros_like(parameters), np.empty_like(parameters)
+
+    def step(self) -> None:
+        """Move against the slopes that have been gathered, and clear them."""
+        self._steps += 1
+        change = np.square(self._slopes, out=self._spare)
+        change -= self._mean_squares
+        change *= 1 / min(self._steps, _MEMORY_STEPS)
+        self._mean_squares += change
+        self._slopes /= np.sqrt(np.add(self._mean_squares, 0.01, out=self._spare), out=self._spare)
+        self._slopes *= self._learning_rate
+        self._parameters -= self._slopes
+        self._slopes[:] = 0
 
 
 def batches_of(words: np.ndarray, counts: np.ndarray, batch_words: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -30,7 +30,8 @@ def test_the_gradient_matches_finite_differences():
     network.parameters += random.normal(0, 0.2, len(network.parameters))
     text = random.integers([N_CLASSES, N_HASHES], size=(20, 2)).repeat(2, axis=0)
     ((_, contexts, targets),) = batches_of(text, [40], 40)
-    gradient = network.gradient(contexts, targets).parameters
+    gradient = np.zeros_like(network.parameters)
+    network.add_gradient(contexts, targets, WindowNetwork(gradient))
     for _ in range(5):
         step = random.normal(0, 1e-3, len(gradient))
         down, up = (WindowNetwork(network.parameters + sign * step).log_probabilities(text, [40]) for sign in (-1, 1))
