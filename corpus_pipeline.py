@@ -74,7 +74,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is empty and has no tokens. Repeated rows are each encoded.
     """
     tokenizer = word_tokenizer()
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).selectExpr(
+    # The earlier stages have grown the executors' heaps, so little memory is left for Python.
+    return decode_ids(encode_texts(docs, tokenizer, slab_bytes=2 << 20), tokenizer).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 

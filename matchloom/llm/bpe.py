@@ -136,18 +136,20 @@ class BpeTokenizer:
         return pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
 
 
-def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer, text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: BpeTokenizer, text_col: str = "text", slab_bytes: int = _SLAB_BYTES
+) -> DataFrame:
     """Add `token_ids`, the encoding of the whole text, with nothing added, cut off or padded.
 
     The string of a special token in a text becomes that token. Every row is encoded on its own, repeated rows too. A
     null or empty text has no ids, and an empty table stays empty. Other columns pass through, except that one named
-    `token_ids` is replaced.
+    `token_ids` is replaced. A task encodes about `slab_bytes` of text at a time; less saves memory and costs time.
     """
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
         return {"token_ids": tokenizer.encode(texts)}
 
-    return with_computed(docs, "token_ids array<int>", encode, text_of(text_col), slab_bytes=_SLAB_BYTES)
+    return with_computed(docs, "token_ids array<int>", encode, text_of(text_col), slab_bytes=slab_bytes)
 
 
 def decode_ids(rows: DataFrame, tokenizer: BpeTokenizer, ids_col: str = "token_ids") -> DataFrame:
