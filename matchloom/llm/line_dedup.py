@@ -33,8 +33,8 @@ from matchloom.session import stage, staged_result
 _CROWD = 16
 _EXTRA_HITS = f"(least(a.size, b.size) div {TOKENS_PER_EXTRA_HIT})"
 
-# A token below this key occurs under 2 ** 16 times, so one task can hold its list.
-_FIRST_FREQUENT_KEY = (16 * LEVELS_PER_DOUBLING) << HASH_BITS
+# A list of 2 ** this many postings or more is not compared in one task, but in tiles.
+_LONG_LIST_BITS = 12
 
 
 def remove_repeated_lines(
@@ -156,20 +156,36 @@ def _filters(percent: int) -> str:
     )
 
 
+def _long_lists(lines: DataFrame) -> DataFrame:
+    """The `key` of each list that is too long for one task. Only tokens that occur that often need to be counted."""
+    lowest = (_LONG_LIST_BITS * LEVELS_PER_DOUBLING) << HASH_BITS
+    posted = lines.where(f"try_element_at(prefix, -1) >= {lowest}").selectExpr("explode(prefix) AS key")
+    lengths = posted.where(f"key >= {lowest}").groupBy("key").count()
+    return stage(lengths.where(f"count >= {1 << _LONG_LIST_BITS}").select("key"))
+
+
 def _open_postings(lines: DataFrame, percent: int) -> DataFrame:
     """The prefix postings that may lead to a match, each with its line's `node` and `copies`.
 
     Most postings have no partner that passes the filters, and a semi-join, which stops at the first, finds that out.
-    The lists of frequent tokens may be too long for a task: their postings meet only their own line, and all go on.
+    The postings of a long list meet only their own line here, and all go on.
     """
     outline = ["row", "size", "parity", "odd_parity"]
     # Nothing here is null, but Parquet cannot say so, and the join would test each column of each pair.
     posted = lines.selectExpr(*outline, "posexplode(prefix) AS (place, list)").fillna(0)
-    postings = posted.selectExpr("list", *outline, "size - place AS rest")
-    meet = " = ".join(f"if({side}.list < {_FIRST_FREQUENT_KEY}, {side}.list, ~{side}.row)" for side in "ab")
-    goes_on = F.expr(f"{meet} AND ({_filters(percent)} AND a.row != b.row OR a.list >= {_FIRST_FREQUENT_KEY})")
+    # No key is negative, so the complement marks a long list without widening the shuffled rows.
+    key, complement = F.col("list"), F.bitwise_not("list")
+    postings = annotate(
+        posted.selectExpr("list", *outline, "size - place AS rest"),
+        key,
+        _long_lists(lines),
+        lambda long_list: {"list": F.when(long_list.isNull(), key).otherwise(complement)},
+    )
+    meet = " = ".join(f"if({side}.list < 0, ~{side}.row, {side}.list)" for side in "ab")
+    goes_on = F.expr(f"{meet} AND ({_filters(percent)} AND a.row != b.row OR a.list < 0)")
     screened = postings.alias("a").join(postings.alias("b"), goes_on, "left_semi")
-    return screened.join(lines.select("row", "node", "copies"), "row").drop("row")
+    unmarked = screened.withColumn("list", F.greatest(key, complement))
+    return unmarked.join(lines.select("row", "node", "copies"), "row").drop("row")
 
 
 def _lines_at(texts: DataFrame, nodes: DataFrame) -> DataFrame:

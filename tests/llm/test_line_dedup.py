@@ -35,10 +35,10 @@ def test_the_query_matches_brute_force(spark, small_sample_dir):
     assert_same_rows(queries.deduplicated_lines(spark, small_sample_dir).collect(), brute_force(rows))
 
 
-@pytest.mark.parametrize("percent, frequent_level", [(80, 48), (55, 15)])
-def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent, frequent_level):
+@pytest.mark.parametrize("percent, long_list_bits", [(80, 16), (80, 2), (55, 5)])
+def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent, long_list_bits):
     monkeypatch.setattr(joins, "TILE_ROWS", 32)
-    monkeypatch.setattr(line_dedup, "_FIRST_FREQUENT_KEY", frequent_level << line_dedup.HASH_BITS)
+    monkeypatch.setattr(line_dedup, "_LONG_LIST_BITS", long_list_bits)
     random = Random(percent)
     lines = [words(random, random.randrange(8), vocabulary=12) for _ in range(500)]
     for length in (5, 9, 10, 20, 45, 100, 130, 400, 900):
@@ -51,6 +51,16 @@ def test_crowds_of_similar_lines_match_brute_force(spark, monkeypatch, percent,
     assert_same_rows(result.select(*COLUMNS).collect(), brute_force(rows, percent))
 
 
+def test_a_list_is_screened_by_its_length_however_frequent_its_token(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LONG_LIST_BITS", 3)
+    short, long = (60 << line_dedup.HASH_BITS) + 1, (60 << line_dedup.HASH_BITS) + 2
+    # No two bitmaps are alike, so the screen lets through nothing that it looks at.
+    rows = [(row, row, 1, 4, 15 << 4 * row, 0, [short if row < 7 else long]) for row in range(15)]
+    schema = "row long, node long, copies long, size int, parity long, odd_parity long, prefix array<long>"
+    postings = line_dedup._open_postings(spark.createDataFrame(rows, schema), 80)
+    assert_same_rows(postings.select("list", "node").collect(), [(long, row) for row in range(7, 15)])
+
+
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     long = " ".join(map(str, range(50_000)))
     rows = [(1, None), (2, ""), (3, "a b\n\n \nb\ta a\r\n\nA b"), (4, "a b"), (5, long), (6, f"new\n{long} x\n")]
