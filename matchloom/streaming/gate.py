@@ -1,7 +1,8 @@
 """Admitting one download per user at a time, as the requests stream in.
 
 The gate remembers its own decisions: Spark's state store holds the request that opened each user's download, so a
-double click is blocked before any status of the first has been logged.
+double click is blocked before any status of the first has been logged. A user leaves the store when their download
+closes, so its size follows the downloads in progress and not the users ever seen.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ class OpenDownload(Fold):
         stays_open = state.get("opened_by") is not None and not summary["closes"]
         return state if stays_open else {"opened_by": summary["opened_by"]}
 
+    def forgets(self, state: dict) -> bool:
+        return state.get("opened_by") is None
+
 
 def gate_downloads(
     requests: DataFrame,

@@ -74,6 +74,10 @@ class Fold:
         """Whether the key's last record is kept whole with this state."""
         return False
 
+    def forgets(self, state: dict) -> bool:
+        """Whether a key in this state behaves like a new one, and so can leave the store."""
+        return False
+
     def deadline_ms(self, state: dict) -> int | None:
         """Once the clock's ticks pass this time, the state expires."""
         return None
@@ -229,8 +233,11 @@ def _fold_notes(fold: Fold, notes: Iterator[tuple[dict, str | None]], stored: Gr
         else:
             state = fold.advance(state, summary)
         reached = max(reached, end)
-    now_held = (held if reached == passed else last[1]) if fold.holds_last(state) else None
-    stored.update((reached, json.dumps(state), now_held))
-    if (deadline := fold.deadline_ms(state)) is not None:
-        stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs()))
+    if fold.forgets(state):
+        stored.remove()
+    else:
+        now_held = (held if reached == passed else last[1]) if fold.holds_last(state) else None
+        stored.update((reached, json.dumps(state), now_held))
+        if (deadline := fold.deadline_ms(state)) is not None:
+            stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs()))
     return passed, state_before, held

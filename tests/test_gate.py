@@ -10,7 +10,7 @@ from matchloom.plans.backfill import queries
 from matchloom.plans.index import all_statements
 from matchloom.sources.outputs import read_output
 from matchloom.streaming import state
-from matchloom.streaming.gate import read_open_downloads
+from matchloom.streaming.gate import QUERY_NAME, OpenDownload, read_open_downloads
 from tests.builders import add_file, epoch
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
@@ -91,6 +91,18 @@ def test_late_records_count_as_they_come(deliver):
     assert outcomes == [("planned", None, 1), ("blocked", 1, None), ("planned", None, None)]
 
 
+@pytest.mark.usefixtures("one_new_match")
+def test_only_users_with_an_open_download_stay_in_the_state(spark, run, deliver):
+    def stored_users():
+        return sorted(row.user_id for row in state.read_states(spark, run, QUERY_NAME, OpenDownload()).collect())
+
+    deliver([request(1, 0), request(2, 0, user="other"), status(1, 1, "FAILED", user="never asked")])
+    assert stored_users() == ["other", "u"]
+    deliver([status(2, 2, "COMPLETED"), request(3, 3, user="quick"), status(3, 4, "COMPLETED", user="quick")])
+    assert stored_users() == ["other"]
+    assert deliver([request(4, 5)]).where("log_offset = 4").first().outcome == "planned"
+
+
 def test_odd_logs_cut_anywhere_and_a_crash_equal_one_pass(inbox, deliver, crash_after, monkeypatch):
     monkeypatch.setattr(state, "STRETCH_RECORDS", 1)
     monkeypatch.setattr(skew, "_crowded", lambda rows, keys: F.lit(True))
