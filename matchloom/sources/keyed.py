@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,19 +15,35 @@ from matchloom.operators.skew import BUCKET_COUNT
 from matchloom.session import cached
 from matchloom.sources.outputs import BUCKET, OutputTable
 
+BUCKETS_SETTING = "spark.matchloom.keyBuckets"
 KEY_BUCKETS = 16
+# A bucket without rows costs nothing, so months or days get enough of them that they rarely share one.
+CLUSTER_BUCKETS = 4_096
 
 
 class KeyedTable(OutputTable):
     """A Parquet table with one row per key, partitioned by a hash. A batch writes the buckets that it changes anew.
 
-    Changes to many keys touch every bucket. Where they cluster, as in recent months, name those keys in `bucket_by`.
+    Changes to many keys touch every bucket. Where they cluster, as in recent months, name those keys in `bucket_by`,
+    and the cost of a batch no longer grows with the table's history.
+
+    `BUCKETS_SETTING` gives a new table another number of buckets. A table keeps the number that it began with.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path, partition_by=[BUCKET])
         self.keys = list(keys)
-        self._bucket = F.pmod(F.hash(*map(F.expr, bucket_by or keys)), F.lit(KEY_BUCKETS))
+        self.bucket_by = list(bucket_by)
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets."""
+        if batches := self.batches():
+            return self._description(batches[-1]).get(BUCKET_COUNT, KEY_BUCKETS)
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(CLUSTER_BUCKETS if self.bucket_by else KEY_BUCKETS)))
+        if count < 1:
+            raise ValueError(f"{BUCKETS_SETTING} must be at least 1")
+        return count
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], batch: int | None = None
@@ -63,6 +80,13 @@ class KeyedTable(OutputTable):
         differing = self._buckets_of(both.groupBy(*both.columns).count().where("count = 1"))
         return bool(differing) and self._rewrite(rows.where(self._bucket.isin(differing)), differing, None)
 
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*map(F.expr, self.bucket_by or self.keys)), F.lit(self.buckets))
+
+    def _describe(self, rows: DataFrame, mode: str) -> dict:
+        return {**super()._describe(rows, mode), BUCKET_COUNT: self.buckets}
+
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
 

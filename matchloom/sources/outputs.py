@@ -111,6 +111,9 @@ class OutputTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
 
+    def _describe(self, rows: DataFrame, mode: str) -> dict:
+        return {"mode": mode, "format": self.file_format, "schema": rows.schema.jsonValue()}
+
     def _commit(self, rows: DataFrame, batch: int | None, mode: str, subfolders: Sequence[str] = ()) -> bool:
         """Publish a batch, which has the given `subfolders` even if no rows fall into them."""
         batch = max(self.batches(), default=-1) + 1 if batch is None else batch
@@ -120,8 +123,7 @@ class OutputTable:
         self._write(rows, staging)
         for name in subfolders:
             self._files.make_folder(f"{staging}/{name}")
-        description = {"mode": mode, "format": self.file_format, "schema": rows.schema.jsonValue()}
-        self._files.write(f"{staging}/{_SCHEMA_FILE}", json.dumps(description))
+        self._files.write(f"{staging}/{_SCHEMA_FILE}", json.dumps(self._describe(rows, mode)))
         self._files.rename(staging, self.folder(batch))
         return True
 

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from matchloom.session import CHECKPOINT_SETTING, shared_folder
-from matchloom.sources.keyed import KeyedTable
+from matchloom.sources.keyed import BUCKETS_SETTING, KeyedTable
 from matchloom.sources.outputs import OutputTable, read_output
 from tests.compare import final_plan
 
@@ -87,6 +87,27 @@ def test_a_change_rewrites_only_its_bucket_and_reading_merges_nothing(spark, row
     assert "Exchange" not in final_plan(table.read())
 
 
+def test_a_change_to_one_day_leaves_the_other_days_alone(spark, output):
+    table = KeyedTable(spark, output, ["hour"], bucket_by=["hour div 24"])
+    table.upsert(spark.range(40 * 24).selectExpr("id AS hour", "0 AS value"))
+    table.upsert(spark.range(1).selectExpr("39L * 24 AS hour", "1 AS value"))
+    assert sorted(row.hour for row in table.read_batch(1).collect()) == list(range(39 * 24, 40 * 24))
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (40 * 24, 1)
+
+
+def test_a_table_keeps_the_buckets_that_it_began_with(spark, rows, output):
+    first_session = spark.newSession()
+    first_session.conf.set(BUCKETS_SETTING, "0")
+    with pytest.raises(ValueError, match=BUCKETS_SETTING):
+        KeyedTable(first_session, output, ["key"]).upsert(rows(a=1))
+    first_session.conf.set(BUCKETS_SETTING, "3")
+    KeyedTable(first_session, output, ["key"]).upsert(rows(a=1, b=1, c=1, d=1, e=1))
+    reopened = KeyedTable(spark, output, ["key"])
+    reopened.upsert(rows(a=2, b=2, c=2, d=2))
+    assert reopened.buckets == 3
+    assert content(reopened.read()) == [("a", 2), ("b", 2), ("c", 2), ("d", 2), ("e", 1)]
+
+
 def test_sync_writes_only_differences(spark, rows, output):
     table = KeyedTable(spark, output, ["key"], bucket_by=["ascii(key)"])
     assert table.sync(rows(a=1, b=2, c=3))
