@@ -88,6 +88,11 @@ def _read(variant: str, schema: Schema) -> str:
 def _write(value: str, schema: Schema) -> str:
     """SQL for a value as JSON text. `to_json` alone would write a union's unused branches, or drop null fields."""
     kind = kind_of(schema)
+    if kind == "record" and all(kind_of(field["type"]) in (*_PLAIN_TYPES, "bytes") for field in schema["fields"]):
+        # One call spares long documents the copies that trimming and joining their texts would make.
+        members = [(field["name"], _plain(f"{value}.`{field['name']}`", field["type"])) for field in schema["fields"]]
+        listed = ", ".join(f"'{name}', {member}" for name, member in members)
+        return f"to_json(named_struct({listed}), map('ignoreNullFields', 'false'))"
     if kind == "record":
         members = [_entry(field["name"], f"{value}.`{field['name']}`", field["type"]) for field in schema["fields"]]
         return "concat('{', concat_ws(',', " + ", ".join(members) + "), '}')"
@@ -104,8 +109,11 @@ def _write(value: str, schema: Schema) -> str:
     if kind == "map":
         entry = f"(key, item) -> concat({_write('key', 'string')}, ':', {_write('item', schema['values'])})"
         return f"concat('{{', array_join(map_values(transform_values({value}, {entry})), ','), '}}')"
-    plain = f"decode({value}, 'ISO-8859-1')" if kind == "bytes" else value
-    return f"btrim(to_json(array({plain})), '[]')"
+    return f"btrim(to_json(array({_plain(value, schema)})), '[]')"
+
+
+def _plain(value: str, schema: Schema) -> str:
+    return f"decode({value}, 'ISO-8859-1')" if kind_of(schema) == "bytes" else value
 
 
 def _entry(key: str, value: str, schema: Schema) -> str:

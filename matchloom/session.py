@@ -10,7 +10,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.sources.filesystem import FileSystem
@@ -37,6 +37,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Parquet options for a copy that is read again at once: small row groups let every core take a share of a few files.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scratch_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
 
@@ -132,15 +135,30 @@ def _input_splits(rows: DataFrame) -> int:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while a block writes several outputs from them. Lost parts are recomputed."""
-    rows.persist()
+def cached(rows: DataFrame, on_disk: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while a block writes several outputs from them. Lost parts are recomputed.
+
+    Whole documents belong `on_disk`: Spark caches them uncompressed, in arrays that can take twice their size in heap.
+    """
+    rows.persist(StorageLevel.DISK_ONLY if on_disk else StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in a new folder for the length of a block, whose readers each take only their columns."""
+    spark = rows.sparkSession
+    path = work_folder(spark, "staged")
+    try:
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        FileSystem(spark, path).remove(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -24,6 +24,8 @@ BATCH = "batch"
 BUCKET = "key_bucket"
 # The `rows_per_group` of tables whose rows are whole documents.
 DOCUMENTS_PER_GROUP = 1_024
+# The same for framed messages, in which an archived document takes seven bytes for each character.
+MESSAGES_PER_GROUP = 256
 
 _SCHEMA_FILE = "_schema.json"
 

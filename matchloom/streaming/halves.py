@@ -108,7 +108,8 @@ def start_pairing(
         paired_before = batch.before.where("get_json_object(state, '$.paired') = 'true'").select("match_id")
         reduced = F.expr("IF(reason = 'out_of_order', coalesce(to_json(result), to_json(timeline)), payload)")
         refused = rejected_envelopes(screened.withColumn("payload", reduced))
-        with cached(settle_halves(met, rule.max_wait_s, CROWD if batch.n_records > CROWD else None)) as settled:
+        crowd = CROWD if batch.n_records > CROWD else None
+        with cached(settle_halves(met, rule.max_wait_s, crowd), on_disk=True) as settled:
             outcome = PairedBatch(batch.number, settled, _held_halves(batch.expired, halves.schema), paired_before)
             run_together(
                 spark,

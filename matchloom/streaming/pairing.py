@@ -81,7 +81,7 @@ def fan_out(
         def append(feed: str, records: DataFrame) -> None:
             OutputTable(spark, f"{run.output}/{feed}", rows_per_group=DOCUMENTS_PER_GROUP).append(records, batch.number)
 
-        with cached(enrich(emitted_pairs(batch.settled), metrics)) as pairs:
+        with cached(enrich(emitted_pairs(batch.settled), metrics), on_disk=True) as pairs:
             run_together(spark, *(partial(append, *feed) for feed in pair_records(pairs, game_key).items()))
 
     amendments = stream_repaired_states(envelopes.sparkSession, run.output)

@@ -147,7 +147,7 @@ def start_stateful(
         def states_of(kind: str) -> DataFrame:
             return _described(rows.where(F.col("_state.kind") == kind), "_state.key", "_state", fold)
 
-        with cached(rows):
+        with cached(rows, on_disk=True):
             counts = dict(rows.groupBy("_state.kind").count().collect())
             if counts or number == 0:
                 own = rows.where("_state IS NULL").drop("_state")

@@ -17,9 +17,9 @@ from matchloom.operators.messages import screen_statuses, status_records
 from matchloom.operators.schema_check import IS_READABLE, classify_frames
 from matchloom.operators.skew import numbered, offset_block
 from matchloom.operators.wire import encode_feed, pair_feeds
-from matchloom.session import cached, run_together
+from matchloom.session import cached, run_together, staged
 from matchloom.sources.keyed import KeyedTable
-from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable, claim_output, read_output
+from matchloom.sources.outputs import MESSAGES_PER_GROUP, OutputTable, claim_output, read_output
 from matchloom.sources.registry import STANDARD_REGISTRY, STATUS_TOPIC, Registry
 from matchloom.sources.topics import MAX_PARTITIONS, MESSAGE_COLUMNS
 from matchloom.streaming.halves import PairedBatch, start_pairing
@@ -73,7 +73,7 @@ def publish_topics(
     def send_pairs(batch: PairedBatch) -> None:
         pairs = emitted_pairs(batch.settled).withColumn("timestamp", F.timestamp_seconds("obtained_at"))
         placed = _place(pairs, "match_id", "pair_offset", partitions, f"{run.output}/match_ends", batch.number)
-        with cached(enrich(placed)) as enriched:
+        with staged(enrich(placed)) as enriched:
             send = partial(_send, output=run.output, batch=batch.number, registry=registry)
             run_together(pairs.sparkSession, *(partial(send, *feed) for feed in pair_feeds(enriched, *_PLACE).items()))
 
@@ -149,12 +149,15 @@ def _place(rows: DataFrame, key: str, order: str, partitions: int, ends_path: st
 
 
 def _send(topic: str, records: DataFrame, output: str, batch: int, registry: Registry) -> None:
-    """Append placed records to their topic, and any that do not fit the registry's schema to `unsent`."""
+    """Append placed records to their topic, and any that do not fit the registry's schema to `unsent`.
+
+    Messages are many times the size of their records, so they go straight to their files and are never cached.
+    """
 
     def table(kind: str) -> OutputTable:
-        return OutputTable(records.sparkSession, f"{output}/{kind}/{topic}", rows_per_group=DOCUMENTS_PER_GROUP)
+        return OutputTable(records.sparkSession, f"{output}/{kind}/{topic}", rows_per_group=MESSAGES_PER_GROUP)
 
-    with cached(encode_feed(records, topic, registry)) as messages:
-        table("topics").append(messages.where(F.col("topic") == topic).select(*MESSAGE_COLUMNS), batch)
-        if not (unsent := messages.where(F.col("topic") != topic)).isEmpty():
-            table("unsent").append(unsent, batch)
+    messages = encode_feed(records, topic, registry)
+    table("topics").append(messages.where(F.col("topic") == topic).select(*MESSAGE_COLUMNS), batch)
+    if (unsent := messages.where(F.col("topic") != topic)).count():
+        table("unsent").append(unsent, batch)

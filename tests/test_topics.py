@@ -2,7 +2,9 @@
 
 import json
 from collections import defaultdict
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,11 +12,11 @@ from matchloom.cli import main
 from matchloom.plans.index import all_statements
 from matchloom.plans.messages import queries
 from matchloom.sources.inputs import stream_table
-from matchloom.sources.outputs import read_output
+from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.sources.topics import MAX_PARTITIONS, MESSAGE_SCHEMA, in_sending_order, read_topic
 from matchloom.streaming.runner import StreamRun
 from matchloom.streaming.topics import publish_topics
-from tests.builders import add_file
+from tests.builders import add_file, envelopes_of, result
 from tests.compare import run_sql
 from tests.odd_tables import odd_tables
 
@@ -75,6 +77,26 @@ def test_a_status_that_comes_after_a_later_one_of_its_user_is_refused(spark, tmp
     assert read_output(spark, f"{run.output}/refused").select("log_offset", "reason").collect() == [(3, "out_of_order")]
 
 
+def test_no_message_is_cached_and_no_document_stays_in_memory(spark, run, inbox, monkeypatch):
+    def note_caches(table, rows, batch, append=OutputTable.append):
+        written = append(table, rows, batch)
+        if table.path.endswith("topics/match-to-store"):
+            stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+            seen["memory"] = sum(cache.memSize() for cache in stored if "timeline" in cache.name())
+            seen["from_cache"] = "InMemoryRelation" in rows._jdf.queryExecution().optimizedPlan().toString()
+            seen["files"] = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        return written
+
+    seen = {}
+    monkeypatch.setattr(OutputTable, "append", note_caches)
+    add_file(inbox, "download_statuses", [])
+    add_file(inbox, "match_envelopes", envelopes_of([result(), result()]))
+    publish_topics(*(stream_table(spark, inbox, log) for log in ("download_statuses", "match_envelopes")), run)
+    assert read_topic(spark, f"{run.output}/topics", "match-to-store").count() == 2
+    assert (seen["memory"], seen["from_cache"]) == (0, False)
+    assert seen["files"] and not any(file.exists() for file in seen["files"])
+
+
 def test_a_slow_partition_is_exported_whole(spark, tmp_path, output):
     for places in ([(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (1, 0)], [(1, 1), (1, 2), (1, 3)]):
         send(spark, tmp_path, [(*place, envelope_message(str(place))) for place in places])
