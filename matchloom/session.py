@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
@@ -104,6 +104,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """A block in which a task writes to a few partition folders at once, and need not sort and spill its rows first."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(folders + 1))
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """A block that gives its disk space back: each action's shuffle files at once, and its staged tables at the end."""

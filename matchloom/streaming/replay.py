@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.session import work_folder
+from matchloom.session import SMALL_ROW_GROUPS, unsorted_writes, work_folder
 from matchloom.sources.filesystem import FileSystem
 
 
@@ -19,7 +19,9 @@ def replay_log(log: DataFrame, instalment: Column, count: int) -> Iterator[DataF
     spark = log.sparkSession
     folder = work_folder(spark, "replay")
     files = FileSystem(spark, folder)
-    log.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{folder}/coming")
+    with unsorted_writes(spark, count):
+        writer = log.withColumn("instalment", instalment).write.options(**SMALL_ROW_GROUPS)
+        writer.partitionBy("instalment").parquet(f"{folder}/coming")
     log = log.drop("instalment")
     # An empty file makes even the first run over an empty log write its outputs.
     log.limit(0).write.parquet(f"{folder}/inbox/0")

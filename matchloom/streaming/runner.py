@@ -23,11 +23,15 @@ class StreamRun:
 
     Without an `interval` the job works off all input that is there and returns. With one, such as "30 seconds", it
     keeps running and starts a batch that often. Either way, the same two folders resume it.
+
+    Keyed state is kept in `state_groups` rows, a number that is fixed for a checkpoint. A batch pays a few milliseconds
+    for each group that it touches and rewrites it, so aim at no more than a few thousand keys in a group.
     """
 
     output: str
     checkpoint: str
     interval: str | None = None
+    state_groups: int = 2_048
 
     def checkpoint_of(self, name: str) -> str:
         """Where one of the job's queries keeps its read position and state."""

@@ -7,18 +7,22 @@ A stateful function that got all records of its key would put a hot key into one
 3. The batch handler gets the records together with those states, and applies the job's rule with batch operators,
    which spread a hot key over many tasks.
 
+Calling a stateful Python function costs far more than folding a key. So keys share the store's rows, in groups by their
+hash, and one call serves a whole group. A group's timer is the earliest deadline of its keys.
+
 Spark commits the state together with the read position, so a replayed batch finds the states as they were before it.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
-from typing import Any
+from typing import Any, NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -31,18 +35,30 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from matchloom.functions.columns import ddl, named, union_all
 from matchloom.operators.skew import OFFSET_BLOCK, lookup
 from matchloom.session import cached
+from matchloom.sources.outputs import claim_output
 from matchloom.streaming.runner import StreamRun
 
 STRETCH_RECORDS = 32
 """A key with more records than this in one block of one batch has them summarised together, and not one by one."""
 
-_STORED = {"reached": "array<bigint>", "state": "string", "held": "string"}
-_EMITTED = {"key": "binary", "kind": "string", **_STORED}
+_STATE = {"reached": "array<bigint>", "state": "string", "held": "string"}
+_STORED = f"entries array<struct<key binary, {ddl(_STATE)}, deadline bigint>>"
+# The kind of a key is `new`, `known`, `late` if it is known and some of its records were left out, or `expired`.
+_EMITTED = {"key": "binary", "kind": "string", **_STATE}
 # A note, in JSON, gives the `stretches` of a block, the `position` of its whole record, or the `revision` of a state.
 _NOTES = pa.schema({"key": pa.binary(), "note": pa.string(), "record": pa.string()})
 _NOTES_PER_BATCH = 10_000
 
 
+class _Entry(NamedTuple):
+    """What a group stores of one key."""
+
+    reached: list[int]
+    state: str
+    held: str | None
+    deadline: int | None
+
+
 class Fold:
     """How a key's state follows from its records. This one only remembers how far each key has got.
 
@@ -88,12 +104,14 @@ class StatefulBatch:
     """A batch's `records`, the states that their keys had `before` it, and the states that `expired` in it.
 
     A state has the key, the position `reached`, and as JSON the fold's `state` and the record `held`, if any.
+    `late` has those of `before` whose key got records too late, and is None if there are none.
     """
 
     number: int
     records: DataFrame
     before: DataFrame
     expired: DataFrame
+    late: DataFrame | None
     n_records: int
     n_before: int
 
@@ -102,10 +120,10 @@ class StatefulBatch:
 
         Where more than `STRETCH_RECORDS` were summarised together, they are all left out if the first is late.
         """
-        if not self.n_before:
+        if self.late is None:
             return self.records
         reason = F.expr(f"IF({fold.takes_part} AND {fold.position} <= reached, 'out_of_order', reason)")
-        compared = lookup(self.records, self.before.select(fold.key, "reached"), fold.key)
+        compared = lookup(self.records, self.late.select(fold.key, "reached"), fold.key)
         return compared.withColumn("reason", reason).select(*self.records.columns)
 
 
@@ -123,6 +141,10 @@ def start_stateful(
     `ticks` is a stream of `tick` times. They alone move the watermark, so no record is ever dropped for its age.
     `amendments` is a stream of states with a `revision`. Each replaces its key's, unless the key has moved on since.
     """
+    if run.state_groups < 1:
+        raise ValueError("state needs at least one group")
+    if not claim_output(records.sparkSession, run.checkpoint, f"{name}.groups", str(run.state_groups)):
+        raise ValueError("this checkpoint has another number of state groups; changing it would lose the keys' states")
     # Both branches read every column of this one shuffle, so Spark reuses it, and the records are computed once.
     dealt = records.repartition(fold.key, F.expr(fold.block))
     notes = dealt.selectExpr(
@@ -134,25 +156,28 @@ def start_stateful(
     if amendments is not None:
         amended = named(key=f"binary({fold.key})", note="to_json(struct(revision, reached, state))", record="held")
         notes = notes.unionByName(amendments.select(*amended))
+    notes = notes.withColumn("state_group", F.pmod(F.xxhash64("key"), F.lit(run.state_groups)))
     if ticks is not None:
         notes = union_all(notes, ticks).withWatermark("tick", "0 seconds")
     timeout = GroupStateTimeout.NoTimeout if ticks is None else GroupStateTimeout.EventTimeTimeout
 
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        return _advance(fold, key[0], chunks, stored)
+    def advance(group: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        # Ticks have no group.
+        return iter(()) if pd.isna(group[0]) else _advance(fold, chunks, stored)
 
-    states = notes.groupBy("key").applyInPandasWithState(advance, ddl(_EMITTED), ddl(_STORED), "append", timeout)
+    states = notes.groupBy("state_group").applyInPandasWithState(advance, ddl(_EMITTED), _STORED, "append", timeout)
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        def states_of(kind: str) -> DataFrame:
-            return _described(rows.where(F.col("_state.kind") == kind), "_state.key", "_state", fold)
+        def states_of(*kinds: str) -> DataFrame:
+            return _described(rows.select("_state.*").where(F.col("kind").isin(*kinds)), fold)
 
         with cached(rows, on_disk=True):
             counts = dict(rows.groupBy("_state.kind").count().collect())
             if counts or number == 0:
                 own = rows.where("_state IS NULL").drop("_state")
-                sizes = counts.get(None, 0), counts.get("known", 0)
-                handle(StatefulBatch(number, own, states_of("known"), states_of("expired"), *sizes))
+                late = states_of("late") if "late" in counts else None
+                sizes = counts.get(None, 0), counts.get("known", 0) + counts.get("late", 0)
+                handle(StatefulBatch(number, own, states_of("known", "late"), states_of("expired"), late, *sizes))
 
     return run.start_batches(union_all(states.selectExpr("struct(*) AS _state"), dealt), name, handle_batch)
 
@@ -160,11 +185,11 @@ def start_stateful(
 def read_states(spark: SparkSession, run: StreamRun, name: str, fold: Fold) -> DataFrame:
     """The states that a query has committed, read from its checkpoint, in the form of a `StatefulBatch`'s."""
     stored = spark.read.format("statestore").load(run.checkpoint_of(name))
-    return _described(stored, "key.key", "value.groupState", fold)
+    return _described(stored.select(F.inline("value.groupState.entries")), fold)
 
 
-def _described(rows: DataFrame, key: str, stored: str, fold: Fold) -> DataFrame:
-    return rows.select(*named(**{fold.key: f"string({key})"}), f"{stored}.reached", f"{stored}.state", f"{stored}.held")
+def _described(states: DataFrame, fold: Fold) -> DataFrame:
+    return states.select(*named(**{fold.key: "string(key)"}), *_STATE)
 
 
 def _summarise(fold: Fold, stretch_records: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,46 +223,67 @@ def _block_notes(fold: Fold, stretch_records: int, records: pa.Table) -> Iterato
         yield {"key": key, "note": json.dumps({"stretches": stretches})}
 
 
-def _advance(
-    fold: Fold, key: bytes | None, chunks: Iterator[pd.DataFrame], stored: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Bring one key's stored state up to date, and emit the state that the batch found. Ticks have no key."""
-    if key is None:
-        return
-    if stored.hasTimedOut:
-        found = "expired", *stored.get
-        stored.remove()
+def _advance(fold: Fold, chunks: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring a group's stored states up to date, and emit those that the batch found and those that expired."""
+    entries = {bytes(key): _Entry(*entry) for key, *entry in (stored.get[0] if stored.exists else ())}
+    notes, found = {} if stored.hasTimedOut else _notes_by_key(chunks), []
+    for key, entry in list(entries.items()):
+        if key not in notes and entry.deadline is not None and entry.deadline < stored.getCurrentWatermarkMs():
+            found.append((key, "expired", entry.reached, entry.state, entry.held))
+            del entries[key]
+    for key, own in notes.items():
+        before, after = _fold_notes(fold, own, entries.pop(key, None))
+        # Spark flushes state updates together with output rows, so even a new key emits one.
+        found.append((key, *before))
+        if after and after.deadline is not None:
+            after = after._replace(deadline=max(after.deadline, stored.getCurrentWatermarkMs()))
+        if after:
+            entries[key] = after
+
+    if entries:
+        stored.update(([(key, *entry) for key, entry in entries.items()],))
     else:
-        notes = ((json.loads(note), record) for chunk in chunks for note, record in zip(chunk["note"], chunk["record"]))
-        found = "known" if stored.exists else "new", *_fold_notes(fold, notes, stored)
-    # Spark flushes state updates together with output rows, so even a new key emits one.
-    yield pd.DataFrame([(key, *found)], columns=list(_EMITTED), dtype=object)
-
-
-def _fold_notes(fold: Fold, notes: Iterator[tuple[dict, str | None]], stored: GroupState) -> tuple:
-    """Update a stored state. Returns the position up to which records were late, and the state and record before."""
-    passed, state_before, held = stored.getOption or ([], "{}", None)
-    stretches, last, revision = [], ([], None), -1
+        stored.remove()
+    if deadlines := [entry.deadline for entry in entries.values() if entry.deadline is not None]:
+        stored.setTimeoutTimestamp(min(deadlines))
+    yield pd.DataFrame(found, columns=list(_EMITTED), dtype=object)
+
+
+def _notes_by_key(chunks: Iterator[pd.DataFrame]) -> dict[bytes, list[tuple[dict, str | None]]]:
+    """Each key's notes with their records. Of its whole records only the last is kept."""
+    notes, last = defaultdict(list), {}
+    for chunk in chunks:
+        for key, note, record in zip(chunk["key"], map(json.loads, chunk["note"]), chunk["record"]):
+            if "position" not in note:
+                notes[key].append((note, record))
+            elif key not in last or last[key][0]["position"] < note["position"]:
+                last[key] = note, record
+    for key, whole in last.items():
+        notes[key].append(whole)
+    return notes
+
+
+def _fold_notes(fold: Fold, notes: list[tuple[dict, str | None]], known: _Entry | None) -> tuple[tuple, _Entry | None]:
+    """What a key emits (its kind, the position up to which records were late, its old state and record), and stores."""
+    passed, state_before, held, _ = known or _Entry([], "{}", None, None)
+    stretches, last, revision = [], None, -1
     for note, record in notes:
         if "stretches" in note:
             stretches += note["stretches"]
         elif "position" in note:
-            last = max(last, (note["position"], record), key=itemgetter(0))
+            last = record
         elif note["reached"] == passed and note["revision"] > revision:
             revision, state_before, held = note["revision"], note["state"], record
 
-    state, reached = json.loads(state_before), passed
+    kind, state, reached = "known" if known else "new", json.loads(state_before), passed
     for start, end, summary in sorted(stretches, key=itemgetter(0)):
         if fold.refuses_late and start <= passed:
-            passed = max(passed, end)
+            kind, passed = "late", max(passed, end)
         else:
             state = fold.advance(state, summary)
         reached = max(reached, end)
+    before = kind, passed, state_before, held
     if fold.forgets(state):
-        stored.remove()
-    else:
-        now_held = (held if reached == passed else last[1]) if fold.holds_last(state) else None
-        stored.update((reached, json.dumps(state), now_held))
-        if (deadline := fold.deadline_ms(state)) is not None:
-            stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs()))
-    return passed, state_before, held
+        return before, None
+    now_held = (held if reached == passed else last) if fold.holds_last(state) else None
+    return before, _Entry(reached, json.dumps(state), now_held, fold.deadline_ms(state))

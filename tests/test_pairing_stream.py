@@ -173,6 +173,33 @@ def test_lone_halves_expire_at_the_end_of_a_run_and_leave_the_state(spark, run,
     assert offsets(read_waiting_halves(spark, run)) == [2, 4, 6]
 
 
+def test_many_matches_share_few_state_rows_and_a_punctual_batch_needs_no_join(spark, run, inbox):
+    def start(groups):
+        records = halves.reduced_envelopes(stream_table(spark, inbox, "match_envelopes"))
+        return start_stateful(replace(run, state_groups=groups), halves.QUERY_NAME, records, WaitingHalf(), note)
+
+    def note(batch):
+        seen.append((batch.n_before, batch.refusing_late(WaitingHalf()) is batch.records))
+
+    seen = []
+    for first in (0, 50):
+        add_file(inbox, "match_envelopes", [envelope(first + n, result(), f"KR_{n:010}") for n in range(50)])
+        await_all(query := start(4))
+        assert query.lastProgress.stateOperators[0].numRowsUpdated == 4
+    assert seen == [(0, True), (50, True)]
+    assert offsets(read_waiting_halves(spark, run)) == list(range(50, 100))
+    with pytest.raises(ValueError, match="another number of state groups"):
+        start(5)
+
+
+def test_matches_of_one_state_group_expire_each_at_its_own_time(spark, run, inbox, written):
+    for seconds, expired, waiting in (([0, 50, 120], [0], [50, 120]), ([1, 151], [0, 1, 50], [120, 151])):
+        add_file(inbox, "match_envelopes", [envelope(s, result(), f"KR_{s:010}", obtained_at=s) for s in seconds])
+        log_pairs(stream_table(spark, inbox, "match_envelopes"), replace(run, state_groups=1), evict_after_s=100)
+        assert offsets(written("released", "log_offset")) == expired
+        assert offsets(read_waiting_halves(spark, run)) == waiting
+
+
 @pytest.mark.parametrize("fatal_write", [5, 7])
 def test_a_crash_around_the_eviction_doubles_and_loses_no_task(spark, run, deliver, written, crash_after, fatal_write):
     with crash_after(fatal_write):
