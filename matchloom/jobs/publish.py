@@ -16,9 +16,9 @@ from matchloom.operators.messages import encode_statuses, screen_statuses
 from matchloom.operators.pairing import paired_matches
 from matchloom.operators.profiles import ITEMS_LAYOUT, SPIDER_KEYS, SPIDER_LAYOUT, club_profiles, profile_rows
 from matchloom.operators.wire import encode_feed, log_feeds, statistics_feeds
-from matchloom.session import cached, materialize, run_together
+from matchloom.session import cached, materialize, run_together, unsorted_writes
 from matchloom.sources.keyed import KeyedTable
-from matchloom.sources.outputs import DOCUMENTS_PER_GROUP, OutputTable
+from matchloom.sources.outputs import MESSAGES_PER_GROUP, OutputTable
 from matchloom.sources.registry import STANDARD_REGISTRY, Registry
 
 
@@ -76,5 +76,7 @@ def publish_feeds(
     enriched = materialize(enrich(keep_events(paired_matches(envelopes))))
     feeds = {**log_feeds(requests, statuses, envelopes), **statistics_feeds(enriched, players)}
     messages = union_all(*(encode_feed(records, topic, registry) for topic, records in feeds.items()))
-    layout = {"partition_by": ["topic"], "rows_per_group": DOCUMENTS_PER_GROUP}
-    OutputTable(envelopes.sparkSession, f"{output}/messages", **layout).replace(messages)
+    layout = {"partition_by": ["topic"], "rows_per_group": MESSAGES_PER_GROUP}
+    # A task holds one feed, and so writes to that topic and to the one for rejected records.
+    with unsorted_writes(envelopes.sparkSession, 2):
+        OutputTable(envelopes.sparkSession, f"{output}/messages", **layout).replace(messages)

@@ -1,10 +1,13 @@
 """The framed feeds, checked against the Apache Avro library that ships inside Spark."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import datetime, timezone
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +163,16 @@ def test_the_envelope_log_survives_the_wire_and_nothing_vanishes(spark, odd_dir,
     assert len(reasons) + sent.count() == log.count()
 
 
+def test_messages_are_written_compactly_and_without_a_sort(spark, odd_dir, output):
+    tables = read_tables(spark, odd_dir, "download_requests", "download_statuses", "match_envelopes", "players")
+    publish_feeds(*tables, output)
+    files = Path(output).glob("messages/batch=0/*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(1).compression for file in files} == {"ZSTD"}
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and not re.search(r"topic#\d+ ASC", plan)
+
+
 def test_the_exchange_accounts_for_every_record(spark, odd_dir):
     def rows_of(name):
         return len(run_sql(all_statements()[name], odd_dir)[1])
