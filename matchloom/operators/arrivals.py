@@ -141,7 +141,9 @@ def _settle_whole_matches(halves: DataFrame, max_wait_s: int | None) -> DataFram
 def _settle_in_blocks(halves: DataFrame, max_wait_s: int | None) -> DataFrame:
     traced = trace_pairing(halves.select(*ARRIVAL_COLUMNS), max_wait_s)
     in_pair = "OVER (PARTITION BY greatest(log_offset, partner_offset) ORDER BY log_offset)"
-    return _merge_pairs(halves.join(traced.select("log_offset", "outcome", "partner_offset"), "log_offset"), in_pair)
+    # Both sides grow with the flood, and copies look small in Parquet, so neither may be broadcast.
+    outcomes = traced.select("log_offset", "outcome", "partner_offset").hint("merge")
+    return _merge_pairs(halves.join(outcomes, "log_offset"), in_pair)
 
 
 def _merge_pairs(traced: DataFrame, window: str) -> DataFrame:

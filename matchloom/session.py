@@ -153,12 +153,12 @@ def cached(rows: DataFrame, on_disk: bool = False) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Keep `rows` as Parquet in a new folder for the length of a block, whose readers each take only their columns."""
     spark = rows.sparkSession
     path = work_folder(spark, "staged")
     try:
-        rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
+        rows.write.options(**SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
         FileSystem(spark, path).remove(path)

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice
@@ -34,7 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchloom.functions.columns import ddl, named, union_all
 from matchloom.operators.skew import OFFSET_BLOCK, lookup
-from matchloom.session import cached
+from matchloom.session import staged, unsorted_writes
 from matchloom.sources.outputs import claim_output
 from matchloom.streaming.runner import StreamRun
 
@@ -168,13 +169,20 @@ def start_stateful(
     states = notes.groupBy("state_group").applyInPandasWithState(advance, ddl(_EMITTED), _STORED, "append", timeout)
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        def states_of(*kinds: str) -> DataFrame:
-            return _described(rows.select("_state.*").where(F.col("kind").isin(*kinds)), fold)
+        # A task that descends from the stateful operator, even through a cache, reports metrics for every partition of
+        # the store. Files end that descent, so this is paid once and not in each of the handler's passes.
+        marked = rows.withColumn("_is_state", F.expr("int(_state IS NOT NULL)"))
+        with ExitStack() as files:
+            with unsorted_writes(rows.sparkSession, 2):
+                kept = files.enter_context(staged(marked, "_is_state"))
+            own = kept.where("_is_state = 0").drop("_state", "_is_state")
+            found = kept.where("_is_state = 1").select("_state.*")
+            counts = dict(kept.groupBy("_state.kind").count().collect())
+
+            def states_of(*kinds: str) -> DataFrame:
+                return _described(found.where(F.col("kind").isin(*kinds)), fold)
 
-        with cached(rows, on_disk=True):
-            counts = dict(rows.groupBy("_state.kind").count().collect())
             if counts or number == 0:
-                own = rows.where("_state IS NULL").drop("_state")
                 late = states_of("late") if "late" in counts else None
                 sizes = counts.get(None, 0), counts.get("known", 0) + counts.get("late", 0)
                 handle(StatefulBatch(number, own, states_of("known", "late"), states_of("expired"), late, *sizes))

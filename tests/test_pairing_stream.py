@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchloom.domain import DATA_TYPES, RESULT, TIMELINE
 from matchloom.plans.index import all_statements
-from matchloom.sources.inputs import stream_table
+from matchloom.sources.inputs import read_table, stream_table
 from matchloom.sources.outputs import OutputTable, read_output
 from matchloom.streaming import halves, pairing, state
 from matchloom.streaming.halves import WaitingHalf, read_reached_offsets, read_waiting_halves
@@ -23,7 +23,7 @@ from matchloom.streaming.pairing import log_pairs, write_hourly_files
 from matchloom.streaming.runner import await_all
 from matchloom.streaming.state import Fold, read_states, start_stateful
 from tests.builders import MATCH, USER, add_file, envelope, epoch, result, timeline
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.odd_tables import odd_tables
 
 REPLAYED_PAIRS = f"SELECT result_offset, timeline_offset FROM ({all_statements()['pair_replay']})"
@@ -134,6 +134,26 @@ def test_a_batch_that_is_lost_and_computed_again_advances_the_state_once(spark,
     assert offsets(read_waiting_halves(spark, run)) == [3]
 
 
+def test_passes_over_a_batch_do_not_descend_from_the_state_store(spark, run, inbox):
+    def note_descent(batch):
+        for rows in (batch.records, batch.before, batch.expired):
+            descents.append(rows._jdf.queryExecution().toRdd().toDebugString())
+
+    descents = []
+    add_file(inbox, "match_envelopes", [envelope(1, result())])
+    records = halves.reduced_envelopes(stream_table(spark, inbox, "match_envelopes"))
+    await_all(start_stateful(run, "descent", records, WaitingHalf(), note_descent))
+    assert ["StateStoreRDD" in descent for descent in descents] == [False] * 3
+
+
+def test_the_halves_of_a_flood_meet_their_outcomes_without_a_broadcast(spark, inbox):
+    add_file(inbox, "match_envelopes", [envelope(n, timeline() if n % 2 else result()) for n in range(8)])
+    flood = halves.reduced_envelopes(read_table(spark, inbox, "match_envelopes")).drop("payload", "reason")
+    settled = halves.settle_halves(flood, crowd=4)
+    assert offsets(settled) == [1, 3, 5, 7]
+    assert "BroadcastHashJoin [log_offset" not in final_plan(settled)
+
+
 def test_each_envelope_is_read_and_parsed_once(spark, run, inbox):
     add_file(inbox, "match_envelopes", [envelope(1, result()), envelope(2, timeline())])
     await_all(query := halves.start_pairing(stream_table(spark, inbox, "match_envelopes"), run, lambda batch: None))
