@@ -99,6 +99,12 @@ def sum_over_partitions(
     return total
 
 
+def release_freed_memory() -> None:
+    """Hand the space of freed Arrow and NumPy arrays back to the system. Their allocators would keep it for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
     """For each start, its count of evenly spaced integers from there on, all in one array."""
     before = np.cumsum(counts) - counts

@@ -48,9 +48,11 @@ class BpeTokenizer:
     """A byte-level BPE tokenizer, with or without word-end marks, from a `tokenizer.json` file."""
 
     def __init__(self, path: str | Path) -> None:
-        description = Path(path).read_text(encoding="utf-8")
-        spec, library = json.loads(description), Tokenizer.from_str(description)
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_supported(spec)
+        # The library only normalises and splits, so it needs no copy of the vocabulary.
+        steps = {step: spec[step] for step in ("normalizer", "pre_tokenizer")}
+        library = Tokenizer.from_str(json.dumps({**steps, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._decodes_bytes = spec["decoder"] is not None
@@ -62,7 +64,8 @@ class BpeTokenizer:
         for character in BYTE_OF:
             self._symbols[:, ord(character)] = ids[character], ids[character + suffix]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self.merges = MergeTable(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]), len(self._tokens))
+        merges = np.fromiter(((ids[a], ids[b], ids[a + b]) for a, b in pairs), np.dtype((np.int64, 3)))
+        self.merges = MergeTable(merges, len(self._tokens))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

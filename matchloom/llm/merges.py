@@ -12,6 +12,7 @@ from matchloom.llm.batches import bounds_of
 
 _NEVER = np.iinfo(np.int64).max
 _INSIDE_TOKEN = -1
+_TOKENS_PER_LOT = 4_096
 
 
 class MergeTable:
@@ -26,7 +27,7 @@ class MergeTable:
         self._born[self._merged], self._left[self._merged], self._right[self._merged] = ranks, lefts, rights
         if (self._born[self._merged] != ranks).any() or (self._born[merges[:, :2]] >= ranks[:, None]).any():
             raise ValueError("every token must come from one merge, ranked after those of its parts")
-        self._edges, self._token_at = self._build_trie(merges)
+        self._edges, self._token_at = self._build_trie()
 
     def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words in one array, and the bounds of each word in it. No word may be empty."""
@@ -105,23 +106,35 @@ class MergeTable:
         """The rank of each pair's merge. Clearing the sign turns the -1 of an unknown pair into `_NEVER`."""
         return self._pairs.get_indexer(left * self._n_ids + right) & _NEVER
 
-    def _build_trie(self, merges: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    def _build_trie(self) -> tuple[pd.Index, np.ndarray]:
         """The edges of a trie of the tokens that are their own encoding, and the token, if any, that each completes.
 
         A single symbol is its own node, and edge number e leads to node `n_ids + e`.
         """
-        spellings: dict[int, list[int]] = {}
-        for left, right, merged in merges.tolist():
-            spellings[merged] = spellings.get(left, [left]) + spellings.get(right, [right])
-        lengths = np.array([len(spelling) for spelling in spellings.values()], np.int64)
-        symbols = np.array([symbol for spelling in spellings.values() for symbol in spelling], np.int64)
-        reachable = self.merge(symbols, lengths)[bounds_of(lengths)[:-1]] == self._merged
-
-        edges: dict[int, int] = {}
-        token_at = np.full(len(symbols), -1)
-        for token in self._merged[reachable].tolist():
-            node, *rest = spellings[token]
-            for symbol in rest:
-                node = self._n_ids + edges.setdefault(node * self._n_ids + symbol, len(edges))
-            token_at[node - self._n_ids] = token
-        return pd.Index(np.fromiter(edges, np.int64)), token_at[: len(edges)]
+        symbols, lengths = self._spell(self._merged)
+        starts = bounds_of(lengths)[:-1]
+        lots = zip(np.split(symbols, starts[_TOKENS_PER_LOT::_TOKENS_PER_LOT]), range(0, len(starts), _TOKENS_PER_LOT))
+        encoded = np.concatenate([self.merge(some, lengths[at : at + _TOKENS_PER_LOT]) for some, at in lots])
+        reachable = encoded[starts] == self._merged
+        tokens, places, ends = self._merged[reachable], starts[reachable], (starts + lengths - 1)[reachable]
+
+        nodes, n_nodes, edges, token_at = symbols[places], self._n_ids, [], []
+        while len(places):
+            places = places + 1
+            level, taken = np.unique(nodes * self._n_ids + symbols[places], return_inverse=True)
+            going_on = places < ends
+            edges.append(level)
+            token_at.append(np.full(len(level), -1))
+            token_at[-1][taken[~going_on]] = tokens[~going_on]
+            nodes, n_nodes = n_nodes + taken[going_on], n_nodes + len(level)
+            tokens, places, ends = tokens[going_on], places[going_on], ends[going_on]
+        return pd.Index(np.concatenate(edges)), np.concatenate(token_at)
+
+    def _spell(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The single symbols of all tokens in one array, and their number per token."""
+        symbols, owners = tokens, np.arange(len(tokens))
+        while (merged := self._born[symbols] >= 0).any():
+            wholes, firsts = symbols[merged], bounds_of(1 + merged)[:-1][merged]
+            symbols, owners = np.repeat(symbols, 1 + merged), np.repeat(owners, 1 + merged)
+            symbols[firsts], symbols[firsts + 1] = self._left[wholes], self._right[wholes]
+        return symbols, np.bincount(owners)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.columns import named
+from matchloom.llm.batches import release_freed_memory
 from matchloom.llm.bpe import BpeTokenizer, decode_ids, encode_texts
 from matchloom.llm.decontamination import find_contamination
 from matchloom.llm.exact_dedup import find_exact_duplicates
@@ -47,7 +48,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
 
 def word_tokenizer(folder: str | None = None) -> BpeTokenizer:
     """The tokenizer of the ready-made queries."""
-    return BpeTokenizer(tokenizer_path(TOKENIZER_FILE, folder))
+    tokenizer = BpeTokenizer(tokenizer_path(TOKENIZER_FILE, folder))
+    release_freed_memory()
+    return tokenizer
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.llm.batches import distinct, sum_over_partitions, with_computed
+from matchloom.llm.batches import distinct, release_freed_memory, sum_over_partitions, with_computed
 from matchloom.llm.expressions import text_of
 from matchloom.llm.words import plain_characters
 from matchloom.session import scratch, stage
@@ -25,6 +25,7 @@ SHORTEST_NGRAM, LONGEST_NGRAM = 3, 8
 
 _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
+_BUCKET_LOTS = 32
 _SMOOTHING = 2.0
 _SHORT_TEXT_CHARS = 300
 _WEIGHT_PENALTY = 10.0
@@ -91,7 +92,9 @@ def train_toxicity(
     """
     examples = labelled.select(F.col(label_col).cast("int").alias("label"), text_of(text_col).alias("text"))
     with scratch(labelled.sparkSession):
-        return _train(stage(examples.where("label IN (0, 1)").distinct()), sample_rows, sample_cells)
+        model = _train(stage(examples.where("label IN (0, 1)").distinct()), sample_rows, sample_cells)
+    release_freed_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
@@ -158,7 +161,8 @@ def _log_count_ratios(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def _telling_buckets(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    uneven = np.flatnonzero(np.abs(_log_count_ratios(counts, shares)) >= _MIN_LOG_RATIO)
+    lots = np.array_split(counts, _BUCKET_LOTS, axis=1)
+    uneven = np.flatnonzero(np.concatenate([np.abs(_log_count_ratios(lot, shares)) >= _MIN_LOG_RATIO for lot in lots]))
     seen = counts[:, uneven]
     g = 2 * (seen * np.log(np.maximum(seen, 1) / (seen.sum(axis=0) * shares))).sum(axis=0)
     return uneven[g >= _MIN_G]

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -60,6 +61,19 @@ def test_exactly_the_wrong_proposals_are_refuted():
     assert (table.refute(proposed, lengths) == wrong).all()
 
 
+def test_a_merge_table_is_built_in_little_memory():
+    model = json.loads(tokenizer_path(queries.TOKENIZER_FILE).read_text())["model"]
+    ids, pairs = model["vocab"], (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+    tracemalloc.start()
+    try:
+        MergeTable(merges, len(ids))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 << 20
+
+
 def test_nulls_repeats_clashing_columns_and_an_empty_table(spark, tokenizers):
     ours, library = tokenizers
     rows = [(1, None), (2, ""), (None, "Héllo  😀<|endoftext|>"), (3, "twice"), (3, "twice"), (4, "word " * 200_000)]
