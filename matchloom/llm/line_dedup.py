@@ -1,7 +1,7 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-1. Tokens are counted over all lines, and each line's tokens are ordered rarest first.
-2. Of the lines with the same set of tokens, only the first goes on.
+1. Each line is split and its tokens are hashed, once. Of the lines with the same set of tokens, only the first goes on.
+2. Tokens are counted over all of these sets, and each set is ordered rarest first.
 3. Each line is posted under the tokens of its prefix. Lines that share a list must then pass the length and
    positional filters (Xiao et al., 2008) and a parity bitmap filter (Sandes et al., 2020), none of which loses a match.
 4. The remaining pairs are verified on their tokens, and the later line of each match is removed.
@@ -24,8 +24,9 @@ from matchloom.llm.line_outlines import (
     LONG_LINE,
     TOKENS_PER_EXTRA_HIT,
     lines_of,
-    outline_lines,
+    outline_sets,
     pieces,
+    token_sets,
 )
 from matchloom.operators.skew import estimated_bytes, lookup
 from matchloom.session import stage, staged_result
@@ -77,8 +78,8 @@ def _raw_text(text_col: str) -> Column:
 @staged_result
 def _kept_lines(texts: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     split = texts.select("doc", F.posexplode(lines_of("text")).alias("number", "line"))
-    outlines = outline_lines(split.selectExpr("struct(doc, number) AS node", "line"), percent, rarity_bits)
-    lines = stage(_different_lines(outlines))
+    sets = token_sets(split.selectExpr("struct(doc, number) AS node", "line"))
+    lines = stage(outline_sets(sets, percent, rarity_bits).withColumn("row", F.monotonically_increasing_id()))
     postings = stage(_open_postings(lines, percent))
     suspects = stage(_lines_at(texts, postings.select("node").distinct()))
 
@@ -111,19 +112,18 @@ def _without_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             is_kept = F.getbit(F.col("removed_lines")[F.shiftright(number, 6)], number % 64) == 1
             return F.when(is_kept | F.col(id_col).isNull(), True).otherwise(~line.rlike(r"\S"))
 
-        def without(gone: Column) -> Column:
-            rest = F.when(F.size(gone) > 0, F.concat_ws("\n", F.filter(lines, stays)))
-            return F.struct(*named(rest=rest, gone=gone, total=F.size(lines)))
+        def describe(left: Column) -> Column:
+            gone = F.filter(F.sequence(F.lit(0), F.size(left) - 1), lambda number: left[number].isNull())
+            return F.struct(*named(rest=F.concat_ws("\n", left), gone=gone, total=F.size(left)))
 
-        numbers = F.transform(lines, lambda line, number: F.when(~stays(line, number), number))
-        return let(F.array_compact(numbers), without)
+        return let(F.transform(lines, lambda line, number: F.when(stays(line, number), line)), describe)
 
     # Unlike a plain column, a generator is not copied into later filters, so each text is sifted once.
     once = F.explode(F.array(let(F.split(_raw_text(text_col), "\n"), sift)))
     sifted, given = F.col("removed_lines"), F.col(text_col)
     return docs.withColumn("removed_lines", once).withColumns(
         {
-            text_col: F.coalesce(sifted["rest"], given),
+            text_col: F.when(F.size(sifted["gone"]) > 0, sifted["rest"]).otherwise(given),
             "n_lines": F.when(given != "", sifted["total"]).otherwise(0),
             "n_removed": F.size(sifted["gone"]),
             "removed_lines": sifted["gone"],
@@ -131,16 +131,6 @@ def _without_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _different_lines(outlines: DataFrame) -> DataFrame:
-    """A numbered `row` per set of tokens, with the outline of its first line and the number of its `copies`."""
-    return (
-        outlines.groupBy("digest", "checksum")
-        .agg(*named(first="min(struct(node, size, parity, odd_parity, prefix))", copies="count(*)"))
-        .where("first.size > 0")
-        .selectExpr("first.*", "copies", "monotonically_increasing_id() AS row")
-    )
-
-
 def _filters(percent: int) -> str:
     """SQL for the bitmap, length and positional filters on `a` and `b`, whose `rest` starts at the posted token.
 

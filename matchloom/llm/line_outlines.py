@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.columns import named
+from matchloom.functions.columns import named, with_columns_once
 
 # A token's key holds its level of frequency above 56 bits of its hash; a level is a third of a doubling.
 HASH_BITS = 56
@@ -17,7 +17,7 @@ _HIGHEST_LEVEL = 127
 _LANE_BITS = 3
 _OTHER_BLANKS = "\t\v\f\r"
 
-# From this many tokens on, a line has a second word of bitmap, for the half of the tokens whose keys have bit 6 set.
+# From this many tokens on, a line has a second word of bitmap, for the half of the tokens whose codes are negative.
 LONG_LINE = 56
 
 # That still says little about the longest lines. Per so many tokens, a prefix is one longer and must share one more.
@@ -26,7 +26,8 @@ TOKENS_PER_EXTRA_HIT = 64
 
 def lines_of(text: str) -> Column:
     """A text's lines, with a space for each other kind of white space. Most texts have none and are not rewritten."""
-    has_other_blanks = reduce(or_, (F.col(text).contains(blank) for blank in _OTHER_BLANKS))
+    as_bytes = F.col(text).cast("binary")
+    has_other_blanks = reduce(or_, (F.contains(as_bytes, F.lit(blank.encode())) for blank in _OTHER_BLANKS))
     spaced = F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")
     return F.split(F.when(has_other_blanks, spaced).otherwise(F.col(text)), "\n")
 
@@ -36,30 +37,43 @@ def pieces(line: str) -> Column:
     return F.split(line, " ")
 
 
-def _frequency_levels(lines: DataFrame, mask: int) -> DataFrame:
-    """One row with an array of each hash bucket's level of frequency. That of the empty string is the highest.
+def token_sets(lines: DataFrame) -> DataFrame:
+    """For rows of `node` and `line`, each different set of tokens: its sorted `codes`, first `node` and `copies`."""
+    # Whatever feeds a lambda is interpreted, so the set operations come last, where they are compiled.
+    all_codes = F.transform(pieces("line"), lambda piece: F.xxhash64(piece))
+    codes = F.sort_array(F.array_except(all_codes, F.array(F.xxhash64(F.lit("")))))
+    # The filter names both aggregates so that no reader prunes one. All readers of a query then share one shuffle.
+    return (
+        lines.select("node", codes.alias("codes"))
+        .groupBy(*named(digest="xxhash64(codes)", checksum="xxhash64(1, codes)"))
+        .agg(*named(first="min(struct(node, codes))", copies="count(*)"))
+        .where("size(first.codes) > 0 AND copies > 0")
+        .select("first.*", "copies")
+    )
+
+
+def _frequency_levels(sets: DataFrame, mask: int) -> DataFrame:
+    """One row with an array of each hash bucket's level of frequency.
 
     Neighbouring buckets are counted in the columns of one group, which keeps the table of counts small and fast.
     """
-    tokens = lines.select(F.explode(pieces("line")).alias("token"))
-    buckets = tokens.selectExpr(f"int(xxhash64(token) & {mask}) AS bucket")
+    buckets = sets.selectExpr("explode(codes) AS code").selectExpr(f"int(code & {mask}) AS bucket")
     lanes = range(1 << _LANE_BITS)
     counts = (
         buckets.select(*named(id=f"shiftright(bucket, {_LANE_BITS})", lane=f"shiftleft(1L, bucket & {lanes[-1]})"))
         .groupBy("id")
         .agg(F.array(*(F.expr(f"sum(shiftright(lane, {lane}) & 1)") for lane in lanes)).alias("counts"))
     )
-    is_empty = f"id * {len(lanes)} + lane = xxhash64('') & {mask}"
-    level = f"least(if({is_empty}, NULL, {LEVELS_PER_DOUBLING} * log2(greatest(counts[lane], 1))), {_HIGHEST_LEVEL})"
+    level = f"least({LEVELS_PER_DOUBLING} * log2(greatest(counts[lane], 1)), {_HIGHEST_LEVEL})"
     levels = f"transform(sequence(0, {lanes[-1]}), lane -> tinyint({level}))"
-    groups = lines.sparkSession.range((mask >> _LANE_BITS) + 1).join(counts, "id", "left")
+    groups = sets.sparkSession.range((mask >> _LANE_BITS) + 1).join(counts, "id", "left")
     return groups.selectExpr(f"flatten(sort_array(collect_list(struct(id, {levels} AS levels))).levels)")
 
 
-def outline_lines(lines: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
-    """For rows of `node` and `line`, each node's `size`, two words of parity, and the `prefix` of its rarest tokens.
+def outline_sets(sets: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
+    """Replace the codes of `token_sets` by their `size`, two words of parity, and the `prefix` of the rarest tokens.
 
-    `digest` and `checksum` together identify its set of tokens. Rarity is counted over all lines, in hash buckets.
+    Rarity is counted over all sets, in hash buckets.
     """
     mask = (1 << rarity_bits) - 1
 
@@ -68,21 +82,19 @@ def outline_lines(lines: DataFrame, percent: int, rarity_bits: int) -> DataFrame
         rank = F.coalesce(F.col("levels")[code.bitwiseAND(mask)].cast("long"), F.lit(0))
         return F.shiftleft(rank, HASH_BITS).bitwiseOR(F.shiftrightunsigned(code, 64 - HASH_BITS))
 
-    # Whatever feeds a lambda is interpreted, so the set operations come last, where they are compiled.
-    all_keys = F.transform(F.transform(pieces("line"), lambda piece: F.xxhash64(piece)), key)
-    empty = f"shiftleft({_HIGHEST_LEVEL}L, {HASH_BITS}) | shiftrightunsigned(xxhash64(''), {64 - HASH_BITS})"
-    keys = F.sort_array(F.array_except(all_keys, F.array(F.expr(empty))))
-    odd_parity = "aggregate(keys, 0L, (word, key) -> word ^ shiftleft(shiftright(key, 6) & 1, int(key & 63)))"
-    prefix_length = f"size(keys) * {100 - percent}L div 100 + 1 + size(keys) div {TOKENS_PER_EXTRA_HIT}"
+    def parity(codes: str) -> str:
+        return f"aggregate({codes}, 0L, (word, code) -> word ^ shiftleft(1L, int(code & 63)))"
+
+    negatives = "int(array_position(sort_array(concat(codes, array(0L))), 0L)) - 1"
+    halved = with_columns_once(sets, n_odd=f"if(size(codes) < {LONG_LINE}, 0, {negatives})")
+    prefix_length = f"int(size(codes) * {100 - percent}L div 100 + 1 + size(codes) div {TOKENS_PER_EXTRA_HIT})"
     outline = named(
-        digest="xxhash64(keys)",
-        checksum="xxhash64(1, keys)",
-        size="size(keys)",
-        parity="aggregate(keys, 0L, (word, key) -> word ^ shiftleft(1L, int(key & 63)))",
-        odd_parity=f"if(size(keys) < {LONG_LINE}, 0, {odd_parity})",
-        prefix=f"slice(keys, 1, int({prefix_length}))",
+        size="size(codes)",
+        even_parity=parity("slice(codes, n_odd + 1, size(codes))"),
+        odd_parity=parity("slice(codes, 1, n_odd)"),
+        prefix=F.slice(F.sort_array(F.transform("codes", key)), 1, F.expr(prefix_length)),
     )
     # A lambda may not hold a subquery, but it may refer to a column that is one. With a second reference, the optimizer
     # would no longer inline that column, and would copy the array into every row.
-    with_levels = lines.withColumn("levels", _frequency_levels(lines, mask).scalar())
-    return with_levels.select("node", keys.alias("keys")).select("node", *outline)
+    outlines = halved.withColumn("levels", _frequency_levels(sets, mask).scalar()).select("node", "copies", *outline)
+    return outlines.selectExpr("node", "size", "even_parity ^ odd_parity AS parity", "odd_parity", "prefix", "copies")

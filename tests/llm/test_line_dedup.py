@@ -4,10 +4,12 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchloom import session
 from matchloom.llm import joins, line_dedup, queries
 from matchloom.llm.line_dedup import remove_repeated_lines
+from matchloom.llm.line_outlines import outline_sets, token_sets
 from matchloom.llm.tables import read_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, edited, runs_python, words
@@ -80,6 +82,20 @@ def test_broken_bytes_and_rare_white_space(spark):
     assert_same_rows(result.where("n_removed > 0").select(*COLUMNS).collect(), [(2, "d\te", 2, 1, [0])])
 
 
+def test_counting_and_ordering_tokens_split_each_line_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def line(number):
+        reads.add(1)
+        return f"a b c d{number % 20} a"
+
+    lines = spark.range(30).select(F.col("id").alias("node"), F.udf(line)("id").alias("line"))
+    outlines = outline_sets(token_sets(lines), percent=80, rarity_bits=10).collect()
+    assert reads.value == 30
+    assert sorted((row.node, row.size, row.copies) for row in outlines) == [(n, 4, 1 + (n < 10)) for n in range(20)]
+    assert len({key for row in outlines for key in row.prefix}) == 20
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, []), rarity_bits=4).collect() == []
 
