@@ -49,6 +49,7 @@ def with_computed(
         for slab in slabs(map(pa.RecordBatch.from_struct_array, batches), slab_bytes):
             computed = compute(*slab.columns)
             yield pa.StructArray.from_arrays([pa.array(computed[f.name], f.type) for f in fields], fields=fields)
+        release_freed_memory()
 
     function = F.arrow_udf(compute_slabs, added)
     # Unlike a plain column, a generator is not copied into the filters on it, so the function runs once per row.
@@ -77,8 +78,9 @@ def sum_over_partitions(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = np.array_split(measure(slabs(batches)).astype(np.float32, copy=False), _VECTOR_BLOCKS)
-        return (_block_row(number, values) for number, values in enumerate(blocks) if values.any())
+        blocks = np.array_split(measure(slabs(batches)), _VECTOR_BLOCKS)
+        release_freed_memory()
+        return (_block_row(number, values.astype(np.float32)) for number, values in enumerate(blocks) if values.any())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.llm.batches import distinct, release_freed_memory, sum_over_partitions, with_computed
+from matchloom.llm.batches import distinct, release_freed_memory, slabs, sum_over_partitions, with_computed
 from matchloom.llm.expressions import text_of
 from matchloom.llm.words import plain_characters
 from matchloom.session import scratch, stage
@@ -35,6 +35,9 @@ _PRIOR_LOG_ODDS = float(np.log(1 / 9))
 _MIN_LOG_RATIO = float(np.log(2))
 _MIN_G = 10.83
 
+# Counting holds every n-gram of a slab, which takes dozens of bytes per character.
+_COUNTING_SLAB_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class NgramFeatures:
@@ -146,7 +149,7 @@ def _ngrams(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _count_texts(examples: Iterator[pa.RecordBatch]) -> np.ndarray:
     """The number of texts per label and bucket, followed by the number of all texts."""
     counts = np.zeros(2 * _BUCKETS + 1, np.int32)
-    for slab in examples:
+    for slab in slabs(examples, _COUNTING_SLAB_BYTES):
         codes, lengths = plain_characters(slab["text"])
         owners = np.repeat((2 * np.arange(len(slab)) + slab["label"].to_numpy()) * _BUCKETS, lengths)
         present = distinct(np.concatenate([owners[places] + buckets for places, buckets in _ngrams(codes)]))

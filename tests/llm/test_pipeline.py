@@ -5,10 +5,12 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from matchloom.llm import batches
 from matchloom.session import stage
 from tests.llm.corpus import edited, words
 
 SCHEMA = "doc_id long, text string, n_chars long, score string, kept string, contaminated string, given string"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -57,6 +59,30 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
     assert all(row.n_tokens == len(row.token_ids) and bool(row.n_tokens) == bool(texts[row.doc_id]) for row in tokens)
 
 
+@pytest.mark.parametrize("name", ["toxicity", "bpe"])
+def test_python_gets_a_large_partition_in_small_batches(spark, data_dir, settings, monkeypatch, name):
+    cut = batches.slabs
+
+    def cut_small(arriving, *size):
+        for batch in arriving:
+            if batch.nbytes > 5 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from cut([batch], *size)
+
+    monkeypatch.setattr(batches, "slabs", cut_small)
+    settings({BATCH_SETTING: "64m", "spark.sql.shuffle.partitions": "1"})
+    folder = data_dir([], [(number, number % 2) for number in range(500)], [])
+    docs = spark.range(500, numPartitions=1).selectExpr("id AS doc_id", "concat(id, repeat(' word', 4000)) AS text")
+    assert stage(dict(corpus_pipeline.STAGES)[name](spark, docs, folder)).count() <= 500
+
+
+def test_a_run_leaves_the_batch_size_as_it_was(spark, data_dir, settings, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    settings({BATCH_SETTING: "64m"})
+    assert corpus_pipeline.run(spark, data_dir([(1, "a text")], [], [])).count() == 1
+    assert spark.conf.get(BATCH_SETTING) == "64m"
+
+
 def test_empty_tables(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir([], [], [])).collect() == []
 
